@@ -51,12 +51,11 @@ def free_address_ranges(devices: DataFrame, as_of: datetime) -> DataFrame:
     ends = F.array(F.lit(_NETWORK_HOST), F.lit(_BROADCAST_HOST))
     fenced = subnets.agg(F.sort_array(F.array_union(F.collect_set(used_host.cast("int")), ends)).alias("fences"))
     neighbours = F.arrays_zip(F.col("fences").alias("below"), F.slice("fences", 2, _BROADCAST_HOST).alias("above"))
-    gaps = fenced.select("base", F.inline(neighbours)).withColumn("addresses", F.col("above") - F.col("below") - 1)
+    gaps = fenced.select("base", F.inline(neighbours)).selectExpr(
+        "base", "base + below + 1 AS low", "base + above - 1 AS high", "above - below - 1 AS addresses"
+    )
     return gaps.filter(F.col("addresses") > 0).select(
-        dotted("base").alias("subnet"),
-        dotted(F.col("base") + F.col("below") + 1).alias("first_ip"),
-        dotted(F.col("base") + F.col("above") - 1).alias("last_ip"),
-        "addresses",
+        dotted("base").alias("subnet"), dotted("low").alias("first_ip"), dotted("high").alias("last_ip"), "addresses"
     )
 
 

@@ -56,10 +56,9 @@ def approx_chatty_macs(leases: DataFrame, share: float = 0.002) -> DataFrame:
         F.call_function("approx_top_k_accumulate", F.col("mac_key"), tracked).alias("sketch"),
         F.count("*").alias("total"),
     )
-    merged = groups.agg(
+    # Without a grouping key, a task with no rows would emit an empty combined sketch, which Spark can't serialise.
+    merged = groups.groupBy(F.lit(True)).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"), F.sum("total").alias("total")
     )
-    top = merged.filter(F.col("total") > 0).select(
-        F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), listed)), "total"
-    )
+    top = merged.select(F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), listed)), "total")
     return top.toDF("mac_key", "leases", "total").filter(F.col("leases") >= F.col("total") * (0.75 * share))

@@ -1,40 +1,40 @@
-"""IPv4 addresses. They are stored as unsigned 32-bit numbers, so they sort and group numerically."""
+"""IPv4 addresses. They are stored as unsigned 32-bit numbers, so they sort and group numerically.
+
+The functions take the name of a column.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from leaselens.functions.columns import ColumnOrName, column, holds
-
 HIGHEST_ADDRESS = 2**32 - 1
 SUBNET_PREFIX_LENGTH = 24
 
-_OCTET = "(?:[01]?[0-9]?[0-9]|2[0-4][0-9]|25[0-5])"
-_DOTTED = rf"\A{_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}\z"
-_OCTET_SHIFTS = (24, 16, 8, 0)
+# Four groups of one to three digits, each at most 255.
+DOTTED_PATTERN = r"\A" + r"\.".join(["(?:[01]?[0-9]?[0-9]|2[0-4][0-9]|25[0-5])"] * 4) + r"\z"
 
-
-def is_dotted(text: ColumnOrName) -> Column:
-    """Whether the text is four groups of one to three digits, each at most 255. Never null."""
-    return holds(column(text).rlike(_DOTTED))
+_OCTET_SHIFTS = (24, 16, 8, 0)
 
 
-def parse_address(text: ColumnOrName) -> Column:
+def parse_address(text: str) -> Column:
     """The number of a dotted address, null for anything else. Leading zeros are decimal."""
-    octets = F.split(F.when(is_dotted(text), column(text)), r"\.")
-    return sum(F.shiftleft(octets[place].cast("long"), shift) for place, shift in enumerate(_OCTET_SHIFTS))
+    octets = [
+        f"shiftleft(bigint(substring_index(substring_index({text}, '.', {place}), '.', -1)), {shift})"
+        for place, shift in enumerate(_OCTET_SHIFTS, start=1)
+    ]
+    return F.expr(f"CASE WHEN {text} RLIKE r'{DOTTED_PATTERN}' THEN {' + '.join(octets)} END")
 
 
-def is_address(number: ColumnOrName = "ip_num") -> Column:
+def is_address(number: str = "ip_num") -> Column:
     """Whether the number lies in the IPv4 range. Never null."""
-    return holds(column(number).between(0, HIGHEST_ADDRESS))
+    return F.expr(f"{number} IS NOT NULL AND {number} >= 0 AND {number} <= {HIGHEST_ADDRESS}")
 
 
-def dotted(number: ColumnOrName = "ip_num") -> Column:
+def dotted(number: str = "ip_num") -> Column:
     """The dotted form of an address number, null where the number is no address."""
-    octets = [F.shiftright(number, shift).bitwiseAND(255).cast("string") for shift in _OCTET_SHIFTS]
-    return F.when(is_address(number), F.concat_ws(".", *octets))
+    octets = [f"string(shiftright({number}, {shift}) & 255)" for shift in _OCTET_SHIFTS]
+    return F.when(is_address(number), F.expr(f"concat_ws('.', {', '.join(octets)})"))
 
 
-def network_of(number: ColumnOrName = "ip_num", prefix_length: int = SUBNET_PREFIX_LENGTH) -> Column:
+def network_of(number: str = "ip_num", prefix_length: int = SUBNET_PREFIX_LENGTH) -> Column:
     """The number of the first address in the network of this prefix length."""
-    return column(number).bitwiseAND(-(1 << (32 - prefix_length)))
+    return F.col(number).bitwiseAND(-(1 << (32 - prefix_length)))

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from leaselens.functions.columns import ColumnOrName, column, holds
+from leaselens.functions.columns import ColumnOrName, column
 
 # The lease time of a reservation, an entry that the firewall reports without a time.
 RESERVED = datetime(1970, 1, 1, 0, 0, 1)
@@ -21,24 +21,21 @@ _RELEASE_DATE = r"\A(?!0000)[0-9]{4}/[0-9]{2}/[0-9]{2}"
 
 
 def moment(value: datetime) -> Column:
-    """A zoneless timestamp literal."""
-    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+    """A zoneless timestamp literal with the wall-clock time of ``value``."""
+    return F.expr(f"TIMESTAMP_NTZ '{value.replace(tzinfo=None).isoformat()}'")
 
 
-def parse_lease_time(text: ColumnOrName) -> Column:
-    """The time in a text like ``Fri Jan  5 10:00:00 2024``; null unless it names a real date and time.
+def parse_lease_time(text: str) -> Column:
+    """The time in the column ``text``, like ``Fri Jan  5 10:00:00 2024``; null unless it is a real date and time.
 
-    Without its spaces the text reads ``FriJan510:00:002024``. There every field but the day has a
-    fixed place from one end, which is much cheaper to cut than to hand to a date formatter.
+    Without spaces and colons, all that follows the month is a single number: ``5 10 00 00 2024``.
+    Taking the fields from its digits is much cheaper than running a date formatter.
     """
-    packed = F.when(column(text).rlike(_LEASE_TIME), F.replace(text, F.lit(" ")))
-
-    def number(start: int, length: int | Column) -> Column:
-        return F.substring(packed, start, length).cast("int")
-
-    month = F.find_in_set(F.lower(F.substring(packed, 4, 3)), F.lit(_MONTHS.replace("|", ",")))
-    day = number(7, F.length(packed) - len("FriJan10:00:002024"))
-    return F.try_make_timestamp_ntz(number(-4, 4), month, day, number(-12, 2), number(-9, 2), number(-6, 2))
+    packed = f"CASE WHEN {text} RLIKE r'{_LEASE_TIME}' THEN replace({text}, ' ') END"
+    month = f"find_in_set(lower(substr({packed}, 4, 3)), '{_MONTHS.replace('|', ',')}')"
+    digits = f"bigint(replace(substr({packed}, 7), ':'))"
+    day, hour, minute, second = (f"int({digits} DIV {10**places} % 100)" for places in (10, 8, 6, 4))
+    return F.expr(f"try_make_timestamp_ntz(int({digits} % 10000), {month}, {day}, {hour}, {minute}, {second})")
 
 
 def parse_release_date(text: ColumnOrName) -> Column:
@@ -48,7 +45,7 @@ def parse_release_date(text: ColumnOrName) -> Column:
 
 def is_reserved(time: ColumnOrName = "lease_time") -> Column:
     """Whether the time marks a reservation. Never null."""
-    return holds(column(time) == moment(RESERVED))
+    return F.equal_null(time, moment(RESERVED))
 
 
 def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:

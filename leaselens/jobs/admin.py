@@ -13,16 +13,16 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leaselens.distributed.scratch import materialize
 from leaselens.operators import additions, deletions, edits
 from leaselens.operators import forms as actions
 from leaselens.operators.form_batches import EDITED_TABLES, apply_in_order
 from leaselens.operators.forms import accepted_forms, is_action, rejected_forms
 from leaselens.sources.quarantine import quarantine
-from leaselens.sources.registry import key_marks, load_registry, save_registry
+from leaselens.sources.registry import ADDED_ROWS, key_marks, load_registry, save_registry
 from leaselens.sources.store import Store
 
 HANDLED_FORMS = "handled_forms"
-ADDED_ROWS = "added_rows"
 
 _FORM_KEY = ["form_table", "seq"]
 
@@ -31,17 +31,19 @@ _FORM_KEY = ["form_table", "seq"]
 def _handling(registry: Store, forms: DataFrame) -> Iterator[DataFrame]:
     """Open a transaction on the forms not handled yet; they count as handled once it is published."""
     with registry.transaction():
+        pending = forms.dropDuplicates(_FORM_KEY)
         if registry.paths(HANDLED_FORMS):
-            forms = forms.join(registry.read(HANDLED_FORMS), _FORM_KEY, "left_anti")
-        quarantine(registry, "forms", rejected_forms(forms))
-        registry.append(HANDLED_FORMS, forms.select(*_FORM_KEY))
-        yield forms
+            pending = pending.join(registry.read(HANDLED_FORMS), _FORM_KEY, "left_anti")
+        pending = materialize(pending)
+        quarantine(registry, "forms", rejected_forms(pending))
+        registry.append(HANDLED_FORMS, pending.select(*_FORM_KEY))
+        yield pending
 
 
-def _record_additions(registry: Store, name: str, table: DataFrame) -> DataFrame:
-    added = table.filter(F.isnotnull("form_seq"))
-    registry.append(ADDED_ROWS, added.select(F.lit(name).alias("table_name"), "uid", "form_seq"))
-    return added
+def _record(registry: Store, name: str, addition: additions.Addition) -> None:
+    registry.append(ADDED_ROWS, addition.rows.select(F.lit(name).alias("table_name"), "uid", "form_seq"))
+    if addition.refused is not None:
+        quarantine(registry, "forms", addition.refused)
 
 
 def apply_admin_changes(
@@ -53,9 +55,8 @@ def apply_admin_changes(
         marks = key_marks(registry, *EDITED_TABLES, new_links=wanted_groups)
         result = apply_in_order(load_registry(registry), pending, as_of, marks, known_up_to)
         save_registry(registry, result.tables)
-        quarantine(registry, "forms", result.refused)
-        for name, table in result.tables.items():
-            _record_additions(registry, name, table)
+        for name, addition in result.additions.items():
+            _record(registry, name, addition)
 
 
 def apply_bulk_change(registry: Store, forms: DataFrame, action: str, as_of: datetime) -> None:
@@ -64,10 +65,9 @@ def apply_bulk_change(registry: Store, forms: DataFrame, action: str, as_of: dat
     def mark(name: str) -> int:
         return key_marks(registry, name)[name]
 
-    def save_added(name: str, table: DataFrame, refused: DataFrame | None = None) -> None:
-        registry.append(name, _record_additions(registry, name, table))
-        if refused is not None:
-            quarantine(registry, "forms", refused)
+    def save_added(name: str, addition: additions.Addition) -> None:
+        registry.append(name, addition.rows)
+        _record(registry, name, addition)
 
     def save_survivors(**tables: DataFrame) -> None:
         key_marks(registry, *tables)
@@ -77,11 +77,11 @@ def apply_bulk_change(registry: Store, forms: DataFrame, action: str, as_of: dat
         devices, groups, links = map(registry.read, EDITED_TABLES)
         match action:
             case actions.ADD_STATIC:
-                save_added("devices", *additions.add_static_devices(devices, pending, as_of, mark("devices")))
+                save_added("devices", additions.add_static_devices(devices, pending, as_of, mark("devices")))
             case actions.ADD_GROUP:
                 save_added("device_groups", additions.add_groups(groups, pending, mark("device_groups")))
             case actions.ADD_MEMBER:
-                save_added("memberships", *additions.add_members(links, devices, pending, mark("memberships")))
+                save_added("memberships", additions.add_members(links, devices, pending, mark("memberships")))
             case actions.EDIT_STATIC:
                 registry.replace("devices", edits.edit_static_devices(devices, pending, as_of))
             case actions.SET_DISPLAY_NAME:

@@ -10,37 +10,47 @@ from pyspark.sql import DataFrame
 
 from leaselens.distributed.ranges import even_cuts, range_conditions
 from leaselens.jobs import intake
-from leaselens.operators.leases import ALL_INTERFACES, BY_DOCUMENT, BY_SEQ, filter_interface, merge_leases
+from leaselens.operators.leases import (
+    ALL_INTERFACES,
+    BY_DOCUMENT,
+    BY_SEQ,
+    filter_interface,
+    lease_winners,
+    merge_winners,
+    sift_entries,
+)
 from leaselens.operators.status import merge_status
 from leaselens.operators.vendors import enrich_vendors
 from leaselens.sources.registry import create_registry, key_marks
 from leaselens.sources.store import Store
 
 
-def _upsert_devices(registry: Store, leases: DataFrame, arrival: Sequence[str], vendors: DataFrame | None) -> None:
-    merged = merge_leases(registry.read("devices"), leases, arrival, key_marks(registry, "devices")["devices"])
-    registry.replace("devices", merged if vendors is None else enrich_vendors(merged, vendors))
+def _upsert_devices(
+    registry: Store, feed: str, entries: DataFrame, arrival: Sequence[str], vendors: DataFrame | None
+) -> None:
+    with registry.transaction():
+        winners = intake.admit(registry, feed, lease_winners(sift_entries(entries), arrival))
+        merged = merge_winners(registry.read("devices"), winners, key_marks(registry, "devices")["devices"])
+        registry.replace("devices", merged if vendors is None else enrich_vendors(merged, vendors))
 
 
 def collect_leases(registry: Store, documents: DataFrame, vendors: DataFrame, interface: str = ALL_INTERFACES) -> None:
     """Upsert the devices from the lease responses of one interface, or of all, and fill in makers."""
-    with registry.transaction():
-        leases = intake.admit_lease_documents(registry, filter_interface(documents, interface))
-        _upsert_devices(registry, leases, BY_DOCUMENT, vendors)
+    entries = intake.split_feed("lease_docs", filter_interface(documents, interface))
+    _upsert_devices(registry, "lease_docs", entries, BY_DOCUMENT, vendors)
 
 
 def collect_firewall_status(registry: Store, documents: DataFrame) -> None:
     """Upsert the stored status of each firewall from system responses."""
     with registry.transaction():
-        snapshots = intake.admit_system_documents(registry, documents)
+        snapshots = intake.admit_latest_snapshots(registry, documents)
         mark = key_marks(registry, "firewall_status")["firewall_status"]
         registry.replace("firewall_status", merge_status(registry.read("firewall_status"), snapshots, mark))
 
 
 def merge_history(registry: Store, entries: DataFrame, vendors: DataFrame | None = None) -> None:
     """Upsert the devices from a table of text entries; with ``vendors``, fill in makers too."""
-    with registry.transaction():
-        _upsert_devices(registry, intake.admit_entries(registry, entries), BY_SEQ, vendors)
+    _upsert_devices(registry, "raw_leases", entries, BY_SEQ, vendors)
 
 
 def fill_vendors(registry: Store, vendors: DataFrame) -> None:

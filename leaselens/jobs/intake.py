@@ -1,60 +1,49 @@
-"""The door for all feeds: good rows are handed on, and bad ones go to the store's quarantine."""
+"""Taking in feeds without changing the registry. Bad input goes to the quarantine of its feed."""
 
 from pyspark.sql import DataFrame
 
 from leaselens.distributed.scratch import materialize
-from leaselens.operators.leases import accepted_leases, rejected_entries
-from leaselens.operators.status import accepted_snapshots, rejected_snapshots
+from leaselens.operators.leases import sift_entries
+from leaselens.operators.status import latest_and_rejected
 from leaselens.schemas import FEEDS
 from leaselens.sources.quarantine import quarantine
-from leaselens.sources.responses import (
-    LEASE_ENTRY,
-    SYSTEM_INFO,
-    Layout,
-    parsed_rows,
-    split_responses,
-    unusable_documents,
-)
+from leaselens.sources.responses import LEASE_ENTRY, SYSTEM_INFO, parsed_rows, split_responses
 from leaselens.sources.store import Store
 
 LEASE_ARCHIVE = "leases"
 
-
-def _split(store: Store, feed: str, documents: DataFrame, layout: Layout) -> DataFrame:
-    split = materialize(split_responses(documents.select(*FEEDS[feed].names), layout))
-    quarantine(store, feed, unusable_documents(split, layout))
-    return parsed_rows(split)
+_LAYOUTS = {"lease_docs": LEASE_ENTRY, "system_docs": SYSTEM_INFO}
 
 
-def split_lease_documents(store: Store, documents: DataFrame) -> DataFrame:
-    """The text entries of lease responses. Unusable documents are quarantined as ``lease_docs``."""
-    return _split(store, "lease_docs", documents, LEASE_ENTRY)
+def split_feed(feed: str, documents: DataFrame) -> DataFrame:
+    """``split_responses`` for the documents of ``lease_docs`` or ``system_docs``."""
+    return split_responses(documents.select(*FEEDS[feed].names), _LAYOUTS[feed])
 
 
-def split_system_documents(store: Store, documents: DataFrame) -> DataFrame:
-    """The snapshots in system responses. Unusable documents are quarantined as ``system_docs``."""
-    return _split(store, "system_docs", documents, SYSTEM_INFO)
-
+def extract_rows(store: Store, feed: str, documents: DataFrame) -> DataFrame:
+    """The text rows in a feed's responses, not yet validated. Unusable documents are quarantined."""
+    split = materialize(split_feed(feed, documents))
+    quarantine(store, feed, split.dropna(subset="reject_reason"))
+    return parsed_rows(split)
 
-def admit_entries(store: Store, entries: DataFrame, feed: str = "raw_leases") -> DataFrame:
-    """The typed leases among text entries. The others are quarantined under ``feed``."""
-    quarantine(store, feed, rejected_entries(entries))
-    return accepted_leases(entries)
 
+def admit(store: Store, feed: str, sifted: DataFrame) -> DataFrame:
+    """Quarantine the ``rejected`` structs among sifted rows, and return the other rows.
 
-def admit_lease_documents(store: Store, documents: DataFrame) -> DataFrame:
-    """The typed leases in lease responses. Bad entries are quarantined as ``lease_entries``."""
-    return admit_entries(store, split_lease_documents(store, documents), "lease_entries")
+    Both come from one checkpoint, so the feed is read and parsed once. Callers reduce the rows
+    first where they can, which keeps the checkpoint small.
+    """
+    sifted = materialize(sifted)
+    quarantine(store, feed, sifted.filter("rejected IS NOT NULL").select("rejected.*"))
+    return sifted.filter("rejected IS NULL").drop("rejected")
 
 
-def admit_system_documents(store: Store, documents: DataFrame) -> DataFrame:
-    """The usable snapshots in system responses. The others are quarantined as ``snapshots``."""
-    snapshots = split_system_documents(store, documents)
-    quarantine(store, "snapshots", rejected_snapshots(snapshots))
-    return accepted_snapshots(snapshots)
+def admit_latest_snapshots(store: Store, documents: DataFrame) -> DataFrame:
+    """Each firewall's last snapshot in system responses. Bad documents and snapshots are quarantined."""
+    return admit(store, "system_docs", latest_and_rejected(split_feed("system_docs", documents)))
 
 
 def archive_entries(archive: Store, entries: DataFrame) -> None:
     """Rewrite a history of text entries as the typed table ``leases``, which is far cheaper to scan."""
     with archive.transaction():
-        archive.replace(LEASE_ARCHIVE, admit_entries(archive, entries))
+        archive.replace(LEASE_ARCHIVE, admit(archive, "raw_leases", sift_entries(entries)))

@@ -25,20 +25,25 @@ STATIC_MAC_PREFIX = "st"
 
 
 class Addition(NamedTuple):
-    """The ``table`` afterwards, where new rows carry their ``form_seq``, and the valid forms it ``refused``."""
+    """The new ``rows``, each with the ``form_seq`` that asked for it, and any valid forms that were ``refused``."""
 
-    table: DataFrame
-    refused: DataFrame
+    rows: DataFrame
+    refused: DataFrame | None = None
 
+    def appended_to(self, table: DataFrame) -> DataFrame:
+        """The table with the new rows."""
+        return table.unionByName(self.rows.select(*table.columns))
 
-def _append(table: DataFrame, rows: DataFrame, above: int | None) -> DataFrame:
-    keyed = assign_uids(table, rows.withColumnRenamed("seq", "form_seq"), ["form_seq"], above)
-    return table.unionByName(keyed, allowMissingColumns=True)
 
+def _new_rows(table: DataFrame, granted: DataFrame, above: int | None) -> DataFrame:
+    """The granted requests as rows of the table: with keys, and null in the columns they don't set."""
+    keyed = assign_uids(table, granted.withColumnRenamed("seq", "form_seq"), ["form_seq"], above)
+    return table.limit(0).unionByName(keyed, allowMissingColumns=True)
 
-def _outcome(table: DataFrame, requests: DataFrame, reason: str) -> Addition:
-    granted = table.filter(F.isnotnull("form_seq")).select(F.col("form_seq").alias("seq"))
-    return Addition(table, requests.join(granted, "seq", "left_anti").withColumn("reject_reason", F.lit(reason)))
+
+def _refusing_the_rest(requests: DataFrame, rows: DataFrame, reason: str) -> Addition:
+    refused = requests.join(rows.select("form_seq"), F.col("seq") == F.col("form_seq"), "left_anti")
+    return Addition(rows, refused.withColumn("reject_reason", F.lit(reason)))
 
 
 def _with_deletion_time(devices: DataFrame, deletions: DataFrame | None) -> DataFrame:
@@ -58,7 +63,7 @@ def add_static_devices(
     owners = _with_deletion_time(devices, deletions).select(folded("mac").alias("mac_key"), "device_uid", "deleted_at")
     is_free = F.isnull("device_uid") | (F.col("deleted_at") < F.col("seq"))
     winners = best_per_key(lookup(wanted, owners, "mac_key", "left").filter(is_free), ["mac_key"], descending("seq"))
-    rows = winners.select(
+    granted = winners.select(
         "seq",
         "mac",
         "display_name",
@@ -66,12 +71,13 @@ def add_static_devices(
         moment(as_of).alias("lease_time"),
         F.lit(MANUAL).alias("source"),
     )
-    return _outcome(_append(devices, rows, above), requests, "name_taken")
+    return _refusing_the_rest(requests, _new_rows(devices, granted, above), "name_taken")
 
 
-def add_groups(groups: DataFrame, forms: DataFrame, above: int | None = None) -> DataFrame:
-    """Create one group per valid form; names may repeat. New rows carry their ``form_seq``."""
-    return _append(groups, accepted_forms(forms, ADD_GROUP).select("seq", "group_name", "description"), above)
+def add_groups(groups: DataFrame, forms: DataFrame, above: int | None = None) -> Addition:
+    """Create one group per valid form. Names may repeat, so none is refused."""
+    requests = accepted_forms(forms, ADD_GROUP)
+    return Addition(_new_rows(groups, requests.select("seq", "group_name", "description"), above))
 
 
 def add_members(
@@ -85,5 +91,5 @@ def add_members(
     requests = accepted_forms(forms, ADD_MEMBER)
     known = _with_deletion_time(devices, deletions).select("device_uid", "deleted_at")
     granted = lookup(requests, known, "device_uid").filter(~holds(F.col("deleted_at") <= F.col("seq")))
-    rows = granted.select("seq", "device_uid", "group_uid")
-    return _outcome(_append(memberships, rows, above), requests, "unknown_device")
+    rows = _new_rows(memberships, granted.select("seq", "device_uid", "group_uid"), above)
+    return _refusing_the_rest(requests, rows, "unknown_device")

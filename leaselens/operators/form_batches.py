@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from leaselens.distributed.ordering import with_earlier_max
 from leaselens.distributed.scratch import materialize
-from leaselens.functions.columns import holds
 from leaselens.operators import additions, deletions, edits
 from leaselens.operators.forms import (
     DELETE_DHCP,
@@ -31,10 +30,10 @@ EDITED_TABLES = ("devices", "device_groups", "memberships")
 
 
 class BatchResult(NamedTuple):
-    """The three ``tables`` by name, where new rows carry their ``form_seq``, and the valid forms ``refused``."""
+    """By table name: the ``tables`` afterwards, and the ``additions``, even those that a later form undid."""
 
     tables: dict[str, DataFrame]
-    refused: DataFrame
+    additions: dict[str, additions.Addition]
 
 
 def apply_in_order(
@@ -54,27 +53,27 @@ def apply_in_order(
     devices, groups, memberships = (tables[name] for name in EDITED_TABLES)
 
     def within_reach(rows: DataFrame, table: str) -> DataFrame:
-        return rows.filter(holds(F.col("uid") <= known_up_to[table]))
+        return rows.filter(F.col("uid") <= known_up_to[table])
 
     device_forms, group_forms, member_forms = (within_reach(forms, name) for name in EDITED_TABLES)
     gone = materialize(_device_deletions(devices, device_forms))
     known_devices = within_reach(devices, "devices")
-    more_devices, more_groups, more_links = run_together(
+    new_devices, new_groups, new_links = added = run_together(
         forms.sparkSession,
         lambda: additions.add_static_devices(devices, forms, as_of, above["devices"], gone),
         lambda: additions.add_groups(groups, forms, above["device_groups"]),
         lambda: additions.add_members(memberships, known_devices, forms, above["memberships"], gone),
     )
 
-    edited_devices = edits.edit_devices(more_devices.table, device_forms, as_of)
-    edited_groups = edits.edit_groups(more_groups, group_forms)
-    links = deletions.remove_members(more_links.table, member_forms)
-    final_devices, links = deletions.delete_devices(edited_devices, links, gone)
-    final_groups, links = deletions.delete_groups(edited_groups, links, group_forms, added_at="form_seq")
-    return BatchResult(
-        {"devices": final_devices, "device_groups": final_groups, "memberships": links},
-        more_devices.refused.unionByName(more_links.refused),
+    links = deletions.remove_members(memberships, member_forms).unionByName(new_links.rows, allowMissingColumns=True)
+    kept_devices, links = deletions.delete_devices(devices, links, gone)
+    kept_groups, links = deletions.delete_groups(groups, links, group_forms, added_at="form_seq")
+    results = (
+        new_devices.appended_to(edits.edit_devices(kept_devices, device_forms, as_of)),
+        new_groups.appended_to(edits.edit_groups(kept_groups, group_forms)),
+        links.drop("form_seq"),
     )
+    return BatchResult(dict(zip(EDITED_TABLES, results, strict=True)), dict(zip(EDITED_TABLES, added, strict=True)))
 
 
 def _device_deletions(devices: DataFrame, forms: DataFrame) -> DataFrame:

@@ -6,8 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leaselens.functions.addresses import is_dotted
-from leaselens.functions.columns import holds
+from leaselens.functions.addresses import DOTTED_PATTERN
 from leaselens.schemas import FORMS
 
 ADD_STATIC = "add_static"
@@ -30,6 +29,19 @@ ACTIONS = {
 
 MAX_NAME_LENGTH = 50
 
+_IS_KNOWN = " OR ".join(f"(form_table = '{table}' AND action IN {actions})" for table, actions in ACTIONS.items())
+_IS_STATIC = f"action IN ('{ADD_STATIC}', '{EDIT_STATIC}')"
+_REJECT_REASON = f"""
+    CASE
+        WHEN ({_IS_KNOWN}) IS NOT TRUE THEN 'unknown_action'
+        WHEN action = '{ADD_MEMBER}' AND (group_uid IS NULL OR device_uid IS NULL) THEN 'missing_key'
+        WHEN action NOT IN ('{ADD_STATIC}', '{ADD_GROUP}', '{ADD_MEMBER}') AND uid IS NULL THEN 'missing_key'
+        WHEN {_IS_STATIC} AND (length(display_name) BETWEEN 1 AND {MAX_NAME_LENGTH}) IS NOT TRUE THEN 'bad_name'
+        WHEN action = '{ADD_GROUP}' AND (length(group_name) BETWEEN 1 AND {MAX_NAME_LENGTH}) IS NOT TRUE THEN 'bad_name'
+        WHEN {_IS_STATIC} AND (ip RLIKE r'{DOTTED_PATTERN}') IS NOT TRUE THEN 'bad_ip'
+    END
+"""
+
 
 def combine_forms(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Stack form tables, given by name, in the layout that the edit operators take."""
@@ -46,29 +58,12 @@ def is_action(*actions: str) -> Column:
     return F.col("action").isin(*actions)
 
 
-def _reject_reason() -> Column:
-    def bad_name(name: str) -> Column:
-        return ~holds(F.length(name).between(1, MAX_NAME_LENGTH))
-
-    known = F.lit(False)
-    for table, actions in ACTIONS.items():
-        known |= (F.col("form_table") == table) & is_action(*actions)
-    static = is_action(ADD_STATIC, EDIT_STATIC)
-    return (
-        F.when(~holds(known), "unknown_action")
-        .when(is_action(ADD_MEMBER) & (F.isnull("group_uid") | F.isnull("device_uid")), "missing_key")
-        .when(~is_action(ADD_STATIC, ADD_GROUP, ADD_MEMBER) & F.isnull("uid"), "missing_key")
-        .when((static & bad_name("display_name")) | (is_action(ADD_GROUP) & bad_name("group_name")), "bad_name")
-        .when(static & ~is_dotted("ip"), "bad_ip")
-    )
-
-
 def validate_changes(forms: DataFrame) -> DataFrame:
     """Add a ``reject_reason``: ``unknown_action``, ``missing_key``, ``bad_name``, ``bad_ip`` or null.
 
     Values are judged as submitted, without trimming and without looking at the registry.
     """
-    return forms.withColumn("reject_reason", _reject_reason())
+    return forms.withColumn("reject_reason", F.expr(_REJECT_REASON))
 
 
 def rejected_forms(forms: DataFrame) -> DataFrame:
@@ -78,7 +73,7 @@ def rejected_forms(forms: DataFrame) -> DataFrame:
 
 def accepted_forms(forms: DataFrame, *actions: str) -> DataFrame:
     """The valid forms that ask for one of these actions."""
-    return forms.filter(is_action(*actions) & _reject_reason().isNull())
+    return forms.filter(is_action(*actions) & F.expr(_REJECT_REASON).isNull())
 
 
 def device_mentions(forms: DataFrame) -> DataFrame:

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from leaselens.distributed.ordering import best_per_key
 from leaselens.distributed.scratch import materialize
 from leaselens.functions.addresses import parse_address
-from leaselens.functions.columns import descending, holds
+from leaselens.functions.columns import ColumnOrName, descending
 from leaselens.functions.devices import COLLECTED
-from leaselens.functions.text import BLANK, folded, or_blank, or_empty, stripped
+from leaselens.functions.text import BLANK, folded, or_blank, stripped
 from leaselens.functions.times import RESERVED, is_reserved, moment, parse_lease_time
 from leaselens.operators.keys import assign_uids
+from leaselens.operators.rejects import as_rejected, with_reject_reason
 
 ALL_INTERFACES = "all"
 BY_SEQ = ("seq",)
@@ -25,6 +26,14 @@ BY_DOCUMENT = ("doc_id", "entry_no")
 # The device columns that a newer lease overwrites.
 _LEASED = ("ip_num", "hostname", "lease_time")
 
+_REJECT_REASON = """
+    CASE
+        WHEN _ip IS NULL OR _ip = '' THEN 'missing_ip'
+        WHEN ip_num IS NULL THEN 'bad_ip'
+        WHEN lease_time IS NULL THEN 'bad_time'
+    END
+"""
+
 
 def filter_interface(rows: DataFrame, interface: str) -> DataFrame:
     """Keep the entries or responses of exactly this interface, or everything for ``all``."""
@@ -33,7 +42,7 @@ def filter_interface(rows: DataFrame, interface: str) -> DataFrame:
 
 def _judged(entries: DataFrame) -> DataFrame:
     """The entries as reported, beside ``clean_mac``, ``ip_num``, ``lease_time`` and ``reject_reason``."""
-    texts = entries.withColumns({"_ip": or_empty(stripped("ip")), "_time": stripped("leasetime")})
+    texts = entries.withColumns({"_ip": stripped("ip"), "_time": stripped("leasetime")})
     parsed = texts.withColumns(
         {
             "clean_mac": or_blank("mac"),
@@ -41,15 +50,15 @@ def _judged(entries: DataFrame) -> DataFrame:
             "lease_time": F.coalesce(parse_lease_time("_time"), F.when(F.isnull("_time"), moment(RESERVED))),
         }
     )
-    reason = (
-        F.when(F.col("_ip") == "", "missing_ip")
-        .when(F.isnull("ip_num"), "bad_ip")
-        .when(F.isnull("lease_time"), "bad_time")
-    )
     # Filters aren't pushed through a generator. Without it, each filter on these columns would
     # get its own copy of the parsing expressions and run them all again.
-    verdict = F.struct("clean_mac", "ip_num", "lease_time", reason.alias("reject_reason"))
-    return parsed.select(*entries.columns, F.inline(F.array(verdict)))
+    verdict = F.expr("inline(array(struct(clean_mac, ip_num, lease_time, reject_reason)))")
+    return with_reject_reason(parsed, F.expr(_REJECT_REASON)).select(*entries.drop("reject_reason").columns, verdict)
+
+
+def _typed_columns(entries: DataFrame) -> list[ColumnOrName]:
+    passing = entries.drop("ip", "mac", "hostname", "leasetime", "xml", "reject_reason").columns
+    return [*passing, "ip_num", F.col("clean_mac").alias("mac"), or_blank("hostname").alias("hostname"), "lease_time"]
 
 
 def normalize_leases(entries: DataFrame) -> DataFrame:
@@ -58,25 +67,19 @@ def normalize_leases(entries: DataFrame) -> DataFrame:
     A missing MAC or hostname becomes ``blank``, and a missing time marks a reservation. A bad entry
     stays, with a ``reject_reason`` of ``missing_ip``, ``bad_ip`` or ``bad_time``.
     """
-    return _judged(entries).select(
-        *entries.drop("ip", "mac", "hostname", "leasetime").columns,
-        "ip_num",
-        F.col("clean_mac").alias("mac"),
-        or_blank("hostname").alias("hostname"),
-        "lease_time",
-        "reject_reason",
-    )
-
-
-def rejected_entries(entries: DataFrame) -> DataFrame:
-    """The bad entries in their original text, with a ``reject_reason``."""
-    return _judged(entries).filter(F.isnotnull("reject_reason")).select(*entries.columns, "reject_reason")
+    return _judged(entries).select(*_typed_columns(entries), "reject_reason")
 
 
 def accepted_leases(entries: DataFrame) -> DataFrame:
     """The good entries as typed leases, with ``mac_key``, the folded MAC that identifies a device."""
-    leases = normalize_leases(entries).filter(F.isnull("reject_reason")).drop("reject_reason")
-    return leases.withColumn("mac_key", folded("mac"))
+    good = _judged(entries).filter(F.isnull("reject_reason"))
+    return good.select(*_typed_columns(entries), folded("clean_mac").alias("mac_key"))
+
+
+def sift_entries(entries: DataFrame) -> DataFrame:
+    """Like ``accepted_leases``, but bad entries stay, with their original text and reason in ``rejected``."""
+    columns = [*_typed_columns(entries), folded("clean_mac").alias("mac_key")]
+    return _judged(entries).select(*columns, as_rejected(entries))
 
 
 def has_mac() -> Column:
@@ -115,8 +118,12 @@ def classify_leases(leases: DataFrame, devices: DataFrame, arrival: Sequence[str
 
 
 def lease_winners(leases: DataFrame, arrival: Sequence[str] = BY_SEQ) -> DataFrame:
-    """Per ``mac_key``, the values of its ``newest`` lease and the arrival and spelling of its ``first``."""
-    return leases.groupBy("mac_key").agg(
+    """Per ``mac_key``, the values of its ``newest`` lease and the arrival and spelling of its ``first``.
+
+    The ``rejected`` entries of ``sift_entries`` compete with nothing; each comes out once.
+    """
+    keys = [name for name in ("mac_key", "rejected") if name in leases.columns]
+    return leases.groupBy(*keys).agg(
         F.max_by(F.struct(*_LEASED), F.struct(*newest_first(arrival))).alias("newest"),
         F.min(F.struct(*arrival, "mac")).alias("first"),
     )
@@ -125,7 +132,7 @@ def lease_winners(leases: DataFrame, arrival: Sequence[str] = BY_SEQ) -> DataFra
 def renewed_devices(devices: DataFrame, winners: DataFrame) -> DataFrame:
     """The stored devices, each with its winning lease if that is strictly newer. A null time never renews."""
     matched = devices.join(winners, folded("mac") == F.col("mac_key"), "left")
-    is_newer = holds(F.col("newest.lease_time") > F.col("lease_time"))
+    is_newer = F.col("newest.lease_time") > F.col("lease_time")
     renewed = {name: F.when(is_newer, F.col("newest")[name]).otherwise(F.col(name)) for name in _LEASED}
     return matched.withColumns(renewed).select(*devices.columns)
 
@@ -138,14 +145,18 @@ def unseen_devices(devices: DataFrame, winners: DataFrame) -> DataFrame:
     return unseen.select("first", "first.mac", "newest.*").withColumns(fixed)
 
 
+def merge_winners(devices: DataFrame, winners: DataFrame, above: int | None = None) -> DataFrame:
+    """The renewed devices and the unseen ones, which get keys in order of their first lease."""
+    inserted = assign_uids(devices, unseen_devices(devices, winners), ["first"], above).drop("first")
+    return renewed_devices(devices, winners).unionByName(inserted)
+
+
 def merge_leases(
     devices: DataFrame, leases: DataFrame, arrival: Sequence[str] = BY_SEQ, above: int | None = None
 ) -> DataFrame:
-    """Upsert leases into the devices by MAC. New devices get keys in order of their first lease.
+    """Upsert typed leases into the devices by MAC.
 
     Merging the same leases again changes nothing. A reservation is dated 1970, so it can insert a
     device but doesn't overwrite one.
     """
-    winners = materialize(lease_winners(leases, arrival))
-    inserted = assign_uids(devices, unseen_devices(devices, winners), ["first"], above).drop("first")
-    return renewed_devices(devices, winners).unionByName(inserted)
+    return merge_winners(devices, materialize(lease_winners(leases, arrival)), above)

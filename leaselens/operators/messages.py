@@ -44,16 +44,15 @@ def login_messages(exported: DataFrame, max_logins: int | None = DEFAULT_MAX_LOG
     there is one message per /24 instead, named by its first address.
     """
     if max_logins is None:
-        chunk = dotted(network_of())
+        start, chunk = network_of(), dotted("start")
     elif max_logins > 0:
-        chunk = (F.col("uid") - F.pmod("uid", F.lit(max_logins))).cast("string")
+        start, chunk = F.col("uid") - F.pmod("uid", F.lit(max_logins)), F.col("start").cast("string")
     else:
         raise ValueError("a message must be allowed at least one login")
-    login = F.struct("ip_num", "uid", xml_safe(device_name()).alias("name"), dotted().alias("ip"))
-    chunks = exported.filter(is_address()).groupBy(chunk.alias("chunk"))
-    batches = chunks.agg(F.sort_array(F.collect_list(login)).alias("logins"))
-    entries = F.transform("logins", lambda row: F.struct(row["name"].alias("_name"), row["ip"].alias("_ip")))
-    return batches.select(_message("login", F.col("chunk"), F.size("logins"), "login", entries))
+    login = F.struct(xml_safe(device_name()).alias("_name"), dotted().alias("_ip"))
+    in_order = F.sort_array(F.collect_list(F.struct("ip_num", "uid", login.alias("login"))))
+    batches = exported.filter(is_address()).groupBy(start.alias("start")).agg(in_order["login"].alias("logins"))
+    return batches.select(_message("login", chunk, F.size("logins"), "login", F.col("logins")))
 
 
 def group_messages(rosters: DataFrame) -> DataFrame:

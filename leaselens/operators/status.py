@@ -1,32 +1,38 @@
 """The status of each firewall, known by its serial number. The last report to arrive wins."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leaselens.distributed.ordering import best_per_key
 from leaselens.distributed.scratch import materialize
-from leaselens.functions.text import or_empty
 from leaselens.operators.keys import assign_uids
+from leaselens.operators.rejects import as_rejected, with_reject_reason
 from leaselens.schemas import STATUS_FIELDS
 
-
-def _reject_reason() -> Column:
-    return F.when(or_empty("serial") == "", "missing_serial").when(or_empty("hostname") == "", "missing_hostname")
+_REJECT_REASON = """
+    CASE
+        WHEN serial IS NULL OR serial = '' THEN 'missing_serial'
+        WHEN hostname IS NULL OR hostname = '' THEN 'missing_hostname'
+    END
+"""
+_ARRIVAL = ("doc_id", "entry_no")
 
 
 def accepted_snapshots(snapshots: DataFrame) -> DataFrame:
     """The snapshots that say which firewall they are from."""
-    return snapshots.filter(_reject_reason().isNull())
-
-
-def rejected_snapshots(snapshots: DataFrame) -> DataFrame:
-    """The other snapshots, with a ``reject_reason``."""
-    return snapshots.withColumn("reject_reason", _reject_reason()).dropna(subset="reject_reason")
+    return snapshots.filter(F.expr(_REJECT_REASON).isNull())
 
 
 def latest_firewall_status(snapshots: DataFrame) -> DataFrame:
     """The accepted snapshot of each serial that arrived last, whatever time it was polled."""
-    return best_per_key(accepted_snapshots(snapshots), ["serial"], "doc_id", "entry_no").select(*snapshots.columns)
+    return best_per_key(accepted_snapshots(snapshots), ["serial"], *_ARRIVAL).select(*snapshots.columns)
+
+
+def latest_and_rejected(snapshots: DataFrame) -> DataFrame:
+    """Like ``latest_firewall_status``, but each bad snapshot stays too, with its reason in ``rejected``."""
+    columns = [*_ARRIVAL, "polled_at", *STATUS_FIELDS]
+    sifted = with_reject_reason(snapshots, F.expr(_REJECT_REASON)).select(*columns, as_rejected(snapshots))
+    return best_per_key(sifted, ["serial", "rejected"], *_ARRIVAL).select(*columns, "rejected")
 
 
 def current_status(stored: DataFrame, snapshots: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ def _snapshots(spark: SparkSession, data_dir: str, keep_copies: bool) -> DataFra
 def read_system_info(spark: SparkSession, data_dir: str) -> DataFrame:
     """One snapshot of 13 texts per system response. Unusable documents are quarantined."""
     documents = responses.distinct_documents(read_documents(spark, data_dir, "system_docs"))
-    return intake.split_system_documents(trial_store(spark), documents)
+    return intake.extract_rows(trial_store(spark), "system_docs", documents)
 
 
 def latest_firewall_status(spark: SparkSession, data_dir: str) -> DataFrame:

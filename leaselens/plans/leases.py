@@ -17,7 +17,7 @@ from leaselens.sources.tables import read_table, read_tables
 def read_leases(spark: SparkSession, data_dir: str) -> DataFrame:
     """One text row per entry of the lease responses. Unusable documents are quarantined."""
     documents = distinct_documents(read_documents(spark, data_dir, "lease_docs"))
-    return intake.split_lease_documents(trial_store(spark), documents).drop("polled_at")
+    return intake.extract_rows(trial_store(spark), "lease_docs", documents).drop("polled_at")
 
 
 def filter_interface(spark: SparkSession, data_dir: str, interface: str = "ethernet1/2") -> DataFrame:
@@ -29,7 +29,7 @@ def normalize_leases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the good entries and quarantine the bad; every entry typed, with its reject reason."""
     archive = trial_store(spark)
     intake.archive_entries(archive, read_entries(spark, data_dir))
-    rejected = leases.normalize_leases(read_quarantine(archive, "raw_leases").drop("reject_reason"))
+    rejected = leases.normalize_leases(read_quarantine(archive, "raw_leases"))
     return archive.read(intake.LEASE_ARCHIVE).drop("mac_key").unionByName(rejected, allowMissingColumns=True)
 
 

@@ -13,12 +13,10 @@ from leaselens.operators import retention
 from leaselens.operators.retention import Retention
 from leaselens.plans.workspace import AS_OF, surviving_keys, trial_registry, trial_store
 from leaselens.schemas import REGISTRY
-from leaselens.sources.database import Database, embedded_database
+from leaselens.sources.database import configured_database, database_settings, embedded_database
 from leaselens.sources.registry import describe_registry
 from leaselens.sources.tables import read_table, read_tables
 
-JDBC_URL_SETTING = "spark.leaselens.jdbc.url"
-
 
 def setup_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create an empty registry, load the tables and create it again; the size of each table after each stage."""
@@ -34,12 +32,11 @@ def setup_registry(spark: SparkSession, data_dir: str) -> DataFrame:
 def registry_database_copy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the four tables into a relational database and back; the devices as they return.
 
-    The database is the one at ``spark.leaselens.jdbc.url``. Without that setting it is an embedded
-    one, which works on a single machine only.
+    The database is the one at ``spark.leaselens.jdbc.url``, whose four tables are replaced. Without
+    that setting it is an embedded one, which works on a single machine only.
     """
-    url = spark.conf.get(JDBC_URL_SETTING, None)
     restored = trial_store(spark)
-    with nullcontext(Database(url)) if url else embedded_database(spark) as database:
+    with nullcontext(configured_database(spark)) if database_settings(spark) else embedded_database(spark) as database:
         setup.copy_to_database(trial_registry(spark, data_dir, *REGISTRY), database)
         setup.copy_from_database(restored, database)
     return restored.read("devices")

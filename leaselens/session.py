@@ -12,6 +12,10 @@ T = TypeVar("T")
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Recording a Python call site for every expression doubles the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One cycle generates more classes than the default cache holds, so every batch would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Long-running streams checkpoint in every batch; let Spark drop the files once they are unused.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The live tables never forget a key, so their state has to live off the heap.

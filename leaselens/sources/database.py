@@ -33,6 +33,9 @@ LEGACY_NAMES = {
     "firewall_status": TableNames("FWdata", {name: name.replace("_", "") for name in STATUS_FIELDS}),
 }
 
+# Session settings with this prefix are JDBC options, like spark.leaselens.jdbc.url or .user.
+SETTINGS_PREFIX = "spark.leaselens.jdbc."
+
 _ROWS_PER_TRIP = "10000"
 
 # The SQL state with which Derby confirms that it has dropped a database.
@@ -87,11 +90,26 @@ class Database:
         return f"{quote}{identifier}{quote}"
 
 
+def database_settings(spark: SparkSession) -> dict[str, str]:
+    """The JDBC options among the session's settings."""
+    ours = {key: value for key, value in spark.conf.getAll.items() if key.startswith(SETTINGS_PREFIX)}
+    return {key.removeprefix(SETTINGS_PREFIX): value for key, value in ours.items()}
+
+
+def configured_database(spark: SparkSession) -> Database:
+    """The database that the session's settings name. Their ``numPartitions`` is the number of connections."""
+    options = database_settings(spark)
+    if "url" not in options:
+        raise ValueError(f"set {SETTINGS_PREFIX}url to the database's JDBC URL")
+    url, connections = options.pop("url"), int(options.pop("numPartitions", Database.connections))
+    return Database(url, options, connections)
+
+
 @contextmanager
 def embedded_database(spark: SparkSession) -> Iterator[Database]:
     """An in-memory Derby database for trials, gone after the block. Only this process can see it."""
     if not is_single_machine(spark):
-        raise RuntimeError("executors can't reach an embedded database; give the JDBC URL of a shared one")
+        raise RuntimeError(f"executors can't reach an embedded database; set {SETTINGS_PREFIX}url to a shared one")
     # Otherwise Derby leaves a log file in the working folder.
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     url = f"jdbc:derby:memory:leaselens-{uuid4().hex}"

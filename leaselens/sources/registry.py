@@ -1,6 +1,6 @@
 """The registry: devices, groups, memberships and firewall status, kept in a ``Store``."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -10,6 +10,9 @@ from leaselens.functions.text import folded
 from leaselens.schemas import REGISTRY
 from leaselens.sources.store import Store
 
+# The ledger of keys that forms were given: table_name, uid and form_seq.
+ADDED_ROWS = "added_rows"
+
 # The membership column that points at each table.
 _POINTERS = {"devices": "device_uid", "device_groups": "group_uid"}
 
@@ -54,19 +57,22 @@ def check_keys(tables: Mapping[str, DataFrame]) -> None:
 def key_marks(registry: Store, *names: str, new_links: DataFrame | None = None) -> dict[str, int]:
     """For each named table, the key above which new rows must be numbered.
 
-    A mark covers the table's keys, the keys that memberships (and ``new_links``) point at, and all
-    earlier marks, and it is saved for next time. So a new row never picks up an orphaned
-    membership, and a job that takes the marks before it deletes rows retires their keys for good.
+    A mark covers the keys that the table has or that forms were given, the keys that memberships
+    (and ``new_links``) point at, and the mark saved last time. So a new row never picks up an
+    orphaned membership, and a job that takes the marks before it deletes rows retires their keys.
     """
+
+    def keys_in_use(name: str) -> Iterator[DataFrame]:
+        yield registry.read(name).select("uid")
+        if registry.paths(ADDED_ROWS):
+            yield registry.read(ADDED_ROWS).filter(F.col("table_name") == name).select("uid")
+        for links in (registry.read("memberships"), new_links):
+            if links is not None and _POINTERS.get(name) in links.columns:
+                yield links.select(_POINTERS[name]).filter(F.col(_POINTERS[name]) < _UNREACHABLE_KEY)
+
     with registry.transaction():
-        links = [rows for rows in (registry.read("memberships"), new_links) if rows is not None]
-        keys = []
-        for name in names:
-            keys.append(registry.read(name).select(F.lit(name), "uid"))
-            pointer = _POINTERS.get(name)
-            pointing = [rows for rows in links if pointer in rows.columns]
-            keys += [rows.select(F.lit(name), pointer).filter(F.col(pointer) < _UNREACHABLE_KEY) for rows in pointing]
-        highest = dict(reduce(DataFrame.union, keys).toDF("table", "key").groupBy("table").max("key").collect())
+        keys = [part.toDF("key").withColumn("table", F.lit(name)) for name in names for part in keys_in_use(name)]
+        highest = dict(reduce(DataFrame.union, keys).groupBy("table").max("key").collect())
         marks = {name: max(highest.get(name, 0), registry.recall(f"key_mark.{name}", 0)) for name in names}
         for name, mark in marks.items():
             registry.note(f"key_mark.{name}", mark)

@@ -34,7 +34,7 @@ SYSTEM_INFO = Layout(
     "system", {name: name.replace("_date", "_release_date").replace("_", "-") for name in STATUS_FIELDS}
 )
 
-_FILE_NAME = r"\A([0-9]+)(?:_([0-9]{4}-[0-9]{2}-[0-9]{2})T([0-9]{2}-[0-9]{2}-[0-9]{2}))?\.xml\z"
+_FILE_NAME = r"\A(-?[0-9]+)(?:_([0-9-]+)T([0-9.-]+))?\.xml\z"
 
 
 def read_response_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
@@ -47,7 +47,7 @@ def read_response_files(reader: DataFrameReader | DataStreamReader, folder: str)
     files = reader.text(folder, wholetext=True, pathGlobFilter="*.xml", recursiveFileLookup=True)
     number, day, clock = (F.regexp_extract("_metadata.file_name", _FILE_NAME, group) for group in (1, 2, 3))
     named_time = F.concat_ws(" ", day, F.translate(clock, "-", ":")).try_cast("timestamp_ntz")
-    interface = F.nullif(F.regexp_extract("_metadata.file_path", "/interface=([^/]+)/", 1), F.lit(""))
+    interface = F.get(F.regexp_extract_all("_metadata.file_path", F.lit("/interface=([^/]*)/")), 0)
     return files.select(
         number.try_cast("long").alias("doc_id"),
         # The path is a URI, so the escapes in the folder's name are escaped once more.
@@ -70,8 +70,8 @@ def distinct_documents(documents: DataFrame) -> DataFrame:
 def split_responses(documents: DataFrame, layout: Layout) -> DataFrame:
     """One row per element, numbered by ``entry_no``, and one per unusable document, with a ``reject_reason``.
 
-    A column is null if its child is missing and empty if the child is. Take the result apart with
-    ``parsed_rows`` and ``unusable_documents``.
+    A column is null if its child is missing and empty if the child is. Only unusable documents keep
+    their ``xml``.
     """
     element, columns, tags = layout.element, list(layout.children), list(layout.children.values())
 
@@ -95,7 +95,7 @@ def split_responses(documents: DataFrame, layout: Layout) -> DataFrame:
                 found, reason = parse(doc_id.as_py(), xml.as_py())
                 nodes = [ElementTree.Element(element)] if reason else found
                 sources += [index] * len(nodes)
-                numbers += range(1, len(nodes) + 1)
+                numbers += [None] if reason else range(1, len(nodes) + 1)
                 reasons += [reason] * len(nodes)
                 for tag, values in zip(tags, texts, strict=True):
                     values += [node.findtext(tag) for node in nodes]
@@ -120,11 +120,6 @@ def parsed_rows(split: DataFrame) -> DataFrame:
     return split.filter(F.isnull("reject_reason")).select("doc_id", "entry_no", *rest)
 
 
-def unusable_documents(split: DataFrame, layout: Layout) -> DataFrame:
-    """The documents that ``split_responses`` could not use, whole and with a ``reject_reason``."""
-    return split.dropna(subset="reject_reason").drop("entry_no", *layout.children)
-
-
 def read_leases(documents: DataFrame, keep_copies: bool = False) -> DataFrame:
     """One text row per lease entry of each well-formed document. Nothing is validated yet.
 

@@ -11,14 +11,9 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read any path with the schema of the table ``name``."""
-    return spark.read.schema(TABLES[name]).parquet(path)
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table from a folder of tables."""
-    return read_parquet(spark, table_path(data_dir, name), name)
+    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

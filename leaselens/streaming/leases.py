@@ -26,6 +26,7 @@ NEWEST_LEASES = LiveTable("newest_leases", ("mac_key",))
 IP_HOLDERS = LiveTable("ip_holders", ("ip_num",))
 NEW_DEVICES = LiveTable("new_devices", ("mac_key",))
 LEASE_ACTIVITY = LiveTable("lease_activity", ("hour_start", "interface"))
+LIVE_TABLES = {table.name: table for table in (NEWEST_LEASES, IP_HOLDERS, NEW_DEVICES, LEASE_ACTIVITY)}
 
 
 def stream_newest_lease(entries: DataFrame, store: Store, schedule: Schedule) -> StreamingQuery:

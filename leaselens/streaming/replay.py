@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from leaselens.distributed.ranges import even_cuts, range_conditions
 from leaselens.session import run_together
-from leaselens.streaming.runner import read_landing
+from leaselens.streaming.runner import landing_reader
 
 
 class Recording(NamedTuple):
@@ -21,7 +21,7 @@ class Recording(NamedTuple):
 
     def stream(self) -> DataFrame:
         """The landing folder as a stream."""
-        return read_landing(self.rows.sparkSession, self.landing, self.rows.schema)
+        return landing_reader(self.rows.sparkSession).schema(self.rows.schema).parquet(self.landing)
 
 
 def replay(recordings: Sequence[Recording], start: Callable[[], StreamingQuery], instalments: int) -> None:

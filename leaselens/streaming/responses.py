@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from leaselens.distributed.scratch import materialize
-from leaselens.jobs.intake import LEASE_ARCHIVE, admit_lease_documents, admit_system_documents
+from leaselens.jobs.intake import LEASE_ARCHIVE, admit, admit_latest_snapshots, split_feed
+from leaselens.operators.leases import sift_entries
 from leaselens.operators.status import latest_firewall_status
 from leaselens.sources.responses import distinct_documents
 from leaselens.sources.store import Store
@@ -26,8 +26,7 @@ def first_deliveries(store: Store, feed: str, documents: DataFrame) -> DataFrame
     if store.paths(ledger):
         lowest, highest = documents.agg(F.min("doc_id"), F.max("doc_id")).first()
         fresh = fresh.join(store.read(ledger).filter(F.col("doc_id").between(lowest, highest)), "doc_id", "left_anti")
-    fresh = materialize(fresh)
-    store.append(ledger, fresh.select("doc_id"))
+    store.append(ledger, fresh.select("doc_id").dropna())
     return fresh
 
 
@@ -35,7 +34,8 @@ def stream_lease_ingest(documents: DataFrame, archive: Store, schedule: Schedule
     """Append every accepted entry of every lease response to the table ``leases``, exactly once."""
 
     def ingest(batch: DataFrame) -> None:
-        archive.append(LEASE_ARCHIVE, admit_lease_documents(archive, first_deliveries(archive, "lease_docs", batch)))
+        entries = split_feed("lease_docs", first_deliveries(archive, "lease_docs", batch))
+        archive.append(LEASE_ARCHIVE, admit(archive, "lease_docs", sift_entries(entries)))
 
     return schedule.start(documents, once_per_batch(archive, "ingest", ingest))
 
@@ -44,7 +44,7 @@ def stream_firewall_status(documents: DataFrame, store: Store, schedule: Schedul
     """Keep ``status_board``: the snapshot of each firewall that arrived last, in whatever order they land."""
 
     def update(batch: DataFrame) -> None:
-        snapshots = admit_system_documents(store, batch)
+        snapshots = admit_latest_snapshots(store, batch)
         if store.paths(STATUS_BOARD):
             snapshots = snapshots.unionByName(store.read(STATUS_BOARD))
         store.replace(STATUS_BOARD, latest_firewall_status(snapshots))

@@ -4,8 +4,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from leaselens.sources.store import Store
 
@@ -29,11 +28,11 @@ class Schedule:
         return writer.start(checkpointLocation=self.checkpoint)
 
 
-def read_landing(spark: SparkSession, folder: str, schema: StructType, max_files: int | None = None) -> DataFrame:
-    """The Parquet files that land in a folder as a stream, oldest first and ``max_files`` to a batch."""
+def landing_reader(spark: SparkSession, max_files: int | None = None) -> DataStreamReader:
+    """A reader for the files that land in a folder: oldest first, and ``max_files`` to a batch."""
     limit = {} if max_files is None else {"maxFilesPerTrigger": max_files}
     # By default Spark skips a file that is over a week older than the newest it has seen.
-    return spark.readStream.schema(schema).options(maxFileAge="36500d", **limit).parquet(folder)
+    return spark.readStream.options(maxFileAge="36500d", **limit)
 
 
 def stream_id(spark: SparkSession) -> str:
@@ -50,9 +49,14 @@ def once_per_batch(store: Store, step: str, work: Callable[[DataFrame], None]) -
 
     def handle(batch: DataFrame, number: int) -> None:
         key = f"last_batch.{step}.{stream_id(store.spark)}"
-        with store.transaction():
-            if number > store.recall(key, -1):
+        if number <= store.recall(key, -1):
+            return
+        batch.persist()
+        try:
+            with store.transaction():
                 work(batch)
                 store.note(key, number)
+        finally:
+            batch.unpersist()
 
     return handle
