@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leaselens.distributed.ordering import with_earlier_max
-from leaselens.distributed.scratch import materialize
+from leaselens.distributed.scratch import scratch_table
 from leaselens.functions.text import BLANK, folded, or_empty
 from leaselens.functions.times import day_of, hour_of, is_reserved
 from leaselens.operators.leases import has_mac, normalize_leases
@@ -37,7 +37,7 @@ def ingest_quality_report(entries: DataFrame) -> DataFrame:
         folded("mac").alias("mac_key"),
         *("seq", "ip_num", "lease_time", "reject_reason"),
     )
-    judged = materialize(judged)
+    judged = scratch_table(judged)
     leases = judged.filter(F.isnull("reject_reason")).drop("reject_reason")
     compared = with_earlier_max(leases, "mac_key", ["seq"], newest_before=F.col("lease_time"))
     originals = leases.groupBy("mac_key", "ip_num", "lease_time").agg(F.min_by("slot", "seq").alias("slot"))

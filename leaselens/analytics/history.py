@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from leaselens.distributed.joins import lookup
 from leaselens.distributed.ordering import best_per_key, collapse_runs, with_previous
-from leaselens.distributed.scratch import materialize
+from leaselens.distributed.scratch import scratch_table
 from leaselens.functions.addresses import dotted, network_of
 from leaselens.functions.columns import descending, holds
 from leaselens.functions.devices import FRESH_DAYS
@@ -63,8 +63,7 @@ def device_sessions(leases: DataFrame, days: int = FRESH_DAYS) -> DataFrame:
     """
     silence = days * SECONDS_PER_DAY
     sightings = traceable_leases(leases).select("mac_key", "lease_time", "ip_num")
-    visits = sightings.withColumn("period", F.floor(epoch_seconds("lease_time") / silence))
-    visits = materialize(visits)
+    visits = scratch_table(sightings.withColumn("period", F.floor(epoch_seconds("lease_time") / silence)))
 
     periods = visits.groupBy("mac_key", "period").agg(
         F.min("lease_time").alias("first"), F.max("lease_time").alias("last")
@@ -88,14 +87,13 @@ def multi_subnet_macs(leases: DataFrame, seconds: int = CONCURRENT_SECONDS) -> D
     """The MACs seen in different /24s at most ``seconds`` apart: trunked hosts, docks or clones."""
     if not 0 <= seconds < SECONDS_PER_DAY:
         raise ValueError("sightings count as concurrent only within less than a day")
-    sightings = traceable_leases(leases).select("mac_key", "lease_time", network_of().alias("subnet"))
-    sightings = materialize(sightings.distinct())
-    marked = lookup(sightings, _concurrent_moments(sightings, seconds), ["mac_key", "lease_time"], "left")
-    concurrent = F.isnotnull("concurrent")
-    per_subnet = marked.groupBy("mac_key", "subnet").agg(
+    # The set of one MAC and one second nearly always has one element, and the address space bounds it.
+    moments = traceable_leases(leases).groupBy("mac_key", "lease_time").agg(F.collect_set(network_of()).alias("subnets"))
+    sightings = _with_concurrency(moments, seconds).withColumn("subnet", F.explode("subnets"))
+    per_subnet = sightings.groupBy("mac_key", "subnet").agg(
         F.count("*").alias("sightings"),
-        F.count_if(concurrent).alias("concurrent"),
-        F.min(F.when(concurrent, F.col("lease_time"))).alias("first"),
+        F.count_if("concurrent").alias("concurrent"),
+        F.min(F.when(F.col("concurrent"), F.col("lease_time"))).alias("first"),
     )
     per_mac = per_subnet.groupBy("mac_key").agg(
         F.sum("sightings").alias("sightings"),
@@ -106,10 +104,10 @@ def multi_subnet_macs(leases: DataFrame, seconds: int = CONCURRENT_SECONDS) -> D
     return per_mac.filter(F.col("concurrent") > 0)
 
 
-def _concurrent_moments(sightings: DataFrame, seconds: int) -> DataFrame:
-    """The ``(mac_key, lease_time)`` that have a sighting in another subnet at most ``seconds`` away.
+def _with_concurrency(moments: DataFrame, seconds: int) -> DataFrame:
+    """Add ``concurrent``: whether the MAC was also in another subnet at most ``seconds`` away.
 
-    The nearest such sighting lies just across the nearest switch of subnet, so one pass in each
+    The nearest such moment lies just across the nearest switch of subnet, so one pass in each
     direction finds it without pairing. Moments near midnight are copied into the neighbouring day.
     """
 
@@ -117,16 +115,12 @@ def _concurrent_moments(sightings: DataFrame, seconds: int) -> DataFrame:
         return F.floor(second / SECONDS_PER_DAY)
 
     second = F.col("second")
-    moments = sightings.groupBy("mac_key", "lease_time").agg(
-        F.when(F.min("subnet") == F.max("subnet"), F.min("subnet")).alias("only_subnet")
-    )
     blocks = moments.withColumn("second", epoch_seconds("lease_time"))
     blocks = blocks.withColumn("day", F.explode(F.sequence(day(second - seconds), day(second + seconds))))
     for name, order in (("before", second.asc()), ("after", second.desc())):
         walk = Window.partitionBy("mac_key", "day").orderBy(order)
-        switched = ~holds(F.lag("only_subnet").over(walk) == F.col("only_subnet"))
+        switched = F.lag("subnets").over(walk) != F.col("subnets")
         blocks = blocks.withColumn(name, F.when(switched, F.lag(second).over(walk)))
         blocks = blocks.withColumn(name, F.abs(second - F.last(name, ignorenulls=True).over(walk)))
-    is_concurrent = F.isnull("only_subnet") | (F.least("before", "after") <= seconds)
-    found = blocks.filter((F.col("day") == day(second)) & is_concurrent)
-    return found.select("mac_key", "lease_time", F.lit(True).alias("concurrent"))
+    concurrent = (F.size("subnets") > 1) | holds(F.least("before", "after") <= seconds)
+    return blocks.filter(F.col("day") == day(second)).select(*moments.columns, concurrent.alias("concurrent"))

@@ -40,10 +40,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def scratch_table(rows: DataFrame) -> DataFrame:
-    """Like ``materialize``, but as Parquet, so that later plans see the true size.
+    """Like ``materialize``, but as Parquet: slower to set up, far cheaper to read, and of known size.
 
-    Loops need this: a checkpoint keeps the size estimate of its plan, and estimates multiply in
-    every join until planning itself takes longer than the work.
+    That suits copies of a whole feed, and loops: a checkpoint keeps the size estimate of its plan,
+    and estimates multiply in every join until planning takes longer than the work.
     """
     path = f"{scratch_folder(rows.sparkSession)}/rows"
     rows.write.parquet(path)

@@ -1,10 +1,13 @@
 """Exact Jaccard similarity between sets, given as distinct ``(set_id, item)`` rows.
 
-No set is ever gathered into an array. Candidates come from prefix and position filtering (Xiao et
-al., "Efficient Similarity Joins for Near Duplicate Detection", 2008): with the rarest items first,
-two similar sets must share an item near the front of both. An item that is in very many sets
-stands last in each and pairs nothing. Every candidate is then checked against the whole sets.
-The rows are read several times, so pass a stored or checkpointed table.
+No set is ever gathered into an array. Exact copies are first folded into one original. Candidates
+then come from prefix and position filtering (Xiao et al., "Efficient Similarity Joins for Near
+Duplicate Detection", 2008): with the rarest items first, two similar sets must share an item near
+the front of both. An item that is in very many sets stands last in each and pairs nothing. Every
+candidate is checked against the whole sets.
+
+The rows are read several times, so pass a stored or checkpointed table. Within this module an
+original is a struct of its ``size``, its ``set_id`` and its number of ``copies``.
 """
 
 from fractions import Fraction
@@ -17,49 +20,89 @@ from leaselens.distributed.joins import lookup
 from leaselens.distributed.ordering import best_per_key, rank_within
 from leaselens.distributed.scratch import materialize
 
-# The sets that share an item are dealt into tiles of about this many, each a join key of its own.
-_TILE_SETS = 1024
+# The sets that share an item or an original are dealt into tiles of about this many, each its own join key.
+_TILE_SETS = 128
 
 
 def similar_pairs(members: DataFrame, threshold: Fraction) -> DataFrame:
     """Every pair of sets at or above the threshold: ``a`` < ``b``, ``size_a``, ``size_b`` and ``shared``."""
+    copies, members = _fold_copies(members)
     prefixes = _prefixes(members, threshold)
-    return _verified(_candidates(prefixes.filter("leading"), prefixes, threshold), members, threshold)
+    between = _verified(_candidates(prefixes.filter("leading"), prefixes, threshold), members, threshold)
+    families = copies.filter("set_id = original.set_id AND original.copies > 1")
+    within = families.selectExpr("original AS small", "original AS large", "original.size AS shared")
+    return _unfold_copies(between.unionByName(within), copies)
 
 
 def similarity_components(members: DataFrame, threshold: Fraction) -> DataFrame:
     """For each ``set_id``, the smallest set that a chain of similar sets links it to, as ``component``.
 
-    A large family of copies has a square number of similar pairs, and this lists none of them.
-    Exact copies are folded into one original. Near copies are first tied to a single pivot each,
-    and the complete search then looks only at pairs that aren't yet known to be connected.
+    A large family of near copies has a square number of similar pairs, and this doesn't list them.
+    Each set is first tied to a few pivots, and the complete search then leaves out the pairs that
+    are already known to be connected.
     """
-    copies = materialize(_originals(members))
-    originals = copies.filter(F.col("set_id") == F.col("original")).select("set_id")
-    members = materialize(lookup(members, originals, "set_id", "left_semi"))
-    prefixes = _prefixes(members, threshold)
 
-    ties = materialize(_verified(_pivot_candidates(prefixes, threshold), members, threshold))
-    bridges = _verified(_bridge_candidates(prefixes, connected_components(ties), threshold), members, threshold)
-    components = connected_components(ties.unionByName(bridges)).withColumnRenamed("node", "original")
-    labelled = lookup(copies, components, "original", "left")
-    return labelled.select("set_id", F.coalesce("component", "original").alias("component"))
+    def links(candidates: DataFrame) -> DataFrame:
+        return _verified(candidates, members, threshold).selectExpr("small.set_id AS a", "large.set_id AS b")
+
+    copies, members = _fold_copies(members)
+    prefixes = _prefixes(members, threshold)
+    ties = materialize(links(_pivot_candidates(prefixes, threshold)))
+    bridges = links(_bridge_candidates(prefixes, connected_components(ties), threshold))
+    components = connected_components(ties.unionByName(bridges))
+    labelled = lookup(copies.withColumn("node", F.col("original.set_id")), components, "node", "left")
+    return labelled.select("set_id", F.coalesce("component", "node").alias("component"))
 
 
 def _at_least(part: Column, share: Fraction, whole: Column) -> Column:
     return part * share.denominator >= whole * share.numerator
 
 
-def _originals(members: DataFrame) -> DataFrame:
-    """Each ``set_id`` with the smallest set that has the same items, by size and a 128-bit fingerprint."""
+def _tiles(sets: str) -> Column:
+    return F.ceil(F.col(sets) / _TILE_SETS).alias("tiles")
+
+
+def _meet(visitors: DataFrame, hosts: DataFrame, key: str) -> DataFrame:
+    """Join on a key that both sides may repeat. A host sits in one of the key's ``tiles``; a visitor goes to all."""
+    touring = visitors.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+    seated = hosts.withColumn("tile", F.pmod(F.xxhash64(*hosts.columns), "tiles"))
+    return touring.drop("tiles").join(seated.drop("tiles"), [key, "tile"])
+
+
+def _fold_copies(members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each ``set_id`` with its ``original``, and the originals' members with their ``copies``.
+
+    The original is the smallest set with the same size and the same 128-bit fingerprint of its items.
+    """
     halves = [F.sum(F.xxhash64(F.lit(seed), "item").cast("decimal(38, 0)")) for seed in (1, 2)]
-    sets = members.groupBy("set_id").agg(F.struct(F.count("*"), *halves).alias("fingerprint"))
-    firsts = sets.groupBy("fingerprint").agg(F.min("set_id").alias("original"))
-    return lookup(sets, firsts, "fingerprint").drop("fingerprint")
+    sets = members.groupBy("set_id").agg(F.count("*").alias("size"), F.struct(*halves).alias("fingerprint"))
+    original = F.struct("size", F.min("set_id").alias("set_id"), F.count("*").alias("copies"))
+    families = sets.groupBy("size", "fingerprint").agg(original.alias("original"))
+    copies = materialize(lookup(sets, families, ["size", "fingerprint"]).select("set_id", "original"))
+    originals = copies.filter("set_id = original.set_id").select("set_id", "original.copies")
+    return copies, materialize(lookup(members, originals, "set_id"))
+
+
+def _unfold_copies(pairs: DataFrame, copies: DataFrame) -> DataFrame:
+    """The pairs of sets behind pairs of originals. The larger family is multiplied out last, after all shuffles."""
+    sides = pairs.selectExpr(
+        "IF(small.copies <= large.copies, small, large) AS few",
+        "IF(small.copies <= large.copies, large, small) AS many",
+        "shared",
+    )
+    visitors = sides.join(copies.toDF("one", "few"), "few").select("*", _tiles("many.copies"))
+    met = _meet(visitors, copies.toDF("other", "many").select("*", _tiles("many.copies")), "many")
+    return met.filter("few != many OR one < other").selectExpr(
+        "least(one, other) AS a",
+        "greatest(one, other) AS b",
+        "IF(one < other, few.size, many.size) AS size_a",
+        "IF(one < other, many.size, few.size) AS size_b",
+        "shared",
+    )
 
 
 def _prefixes(members: DataFrame, threshold: Fraction) -> DataFrame:
-    """The shared items at the front of each set, with the number of items ``remaining`` from there on.
+    """The shared items at the front of each set. Their ``owner`` is the ``original`` and its ``remaining`` items.
 
     ``leading`` marks the shorter front that suffices for the smaller set of a pair.
     """
@@ -67,68 +110,51 @@ def _prefixes(members: DataFrame, threshold: Fraction) -> DataFrame:
         raise ValueError("the similarity threshold must be above 0 and at most 1")
     frequencies = members.groupBy("item").agg(F.count("*").alias("frequency"))
     ranked = rank_within(lookup(members, frequencies, "item"), "set_id", ["frequency", "item"])
-    size, remaining = F.col("size"), F.col("size") - F.col("position") + 1
+    size, remaining = F.col("size"), F.expr("size - position + 1")
     fronts = ranked.filter((F.col("frequency") > 1) & _at_least(remaining, threshold, size))
-    return materialize(
-        fronts.select(
-            "item",
-            F.struct("size", "set_id", remaining.alias("remaining")).alias("owner"),
-            _at_least(remaining, 2 * threshold / (1 + threshold), size).alias("leading"),
-            F.ceil(F.col("frequency") / _TILE_SETS).alias("tiles"),
-        )
-    )
+    owner = F.struct(F.struct("size", "set_id", "copies").alias("original"), remaining.alias("remaining"))
+    leading = _at_least(remaining, 2 * threshold / (1 + threshold), size)
+    return materialize(fronts.select("item", owner.alias("owner"), leading.alias("leading"), _tiles("frequency")))
 
 
 def _feasible(meetings: DataFrame, threshold: Fraction) -> DataFrame:
     """Of two sets that meet on an item, ``owner`` and ``other``, the pairs that can still reach the threshold."""
-    one, other = F.col("owner"), F.col("other")
-    room = F.least(one["remaining"], other["remaining"])
+    one, other = F.col("owner.original"), F.col("other.original")
+    room = F.least("owner.remaining", "other.remaining")
     enough = _at_least(room, threshold / (1 + threshold), one["size"] + other["size"])
-    small, large = F.least(one, other), F.greatest(one, other)
-    return meetings.filter((one["set_id"] != other["set_id"]) & enough).select(
-        small["set_id"].alias("small"),
-        small["size"].alias("small_size"),
-        large["set_id"].alias("large"),
-        large["size"].alias("large_size"),
-    )
+    pairs = meetings.filter((one != other) & enough)
+    return pairs.select(F.least(one, other).alias("small"), F.greatest(one, other).alias("large"))
 
 
 def _candidates(visitors: DataFrame, hosts: DataFrame, threshold: Fraction) -> DataFrame:
-    """Pairs of sets with an item in both fronts. A host sits in one tile of the item; a visitor goes to all."""
-    touring = visitors.select("item", "owner", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile"))
-    seat = F.pmod(F.xxhash64("owner.set_id"), "tiles")
-    seated = hosts.select("item", F.col("owner").alias("other"), seat.alias("tile"))
-    return _feasible(touring.join(seated, ["item", "tile"]), threshold)
+    """The feasible pairs of sets that have an item in both their fronts."""
+    others = hosts.select("item", "tiles", F.col("owner").alias("other"))
+    return _feasible(_meet(visitors.select("item", "tiles", "owner"), others, "item"), threshold)
 
 
 def _pivot_candidates(prefixes: DataFrame, threshold: Fraction) -> DataFrame:
     """Pair each set with one set per front item, drawn by hash, so the largest family usually supplies it."""
-    draw = F.xxhash64("item", "owner.set_id")
+    draw = F.xxhash64("item", "owner")
     pivots = prefixes.filter("leading").groupBy("item").agg(F.min_by("owner", draw).alias("other"))
     return _feasible(lookup(prefixes, pivots, "item"), threshold)
 
 
 def _bridge_candidates(prefixes: DataFrame, known: DataFrame, threshold: Fraction) -> DataFrame:
     """All candidates, except those within the one known component that is commonest on their item."""
-    labelled = lookup(prefixes.withColumn("node", F.col("owner.set_id")), known, "node", "left")
+    labelled = lookup(prefixes.withColumn("node", F.col("owner.original.set_id")), known, "node", "left")
     labelled = materialize(labelled.withColumn("component", F.coalesce("component", "node")))
     commonest = best_per_key(labelled.groupBy("item", "component").count(), ["item"], "count", "component")
     sides = materialize(lookup(labelled, commonest.select("item", F.col("component").alias("commonest")), "item"))
-    inside = sides.filter(F.col("component") == F.col("commonest"))
-    outside = sides.filter(F.col("component") != F.col("commonest"))
+    inside, outside = sides.filter("component = commonest"), sides.filter("component != commonest")
     return _candidates(outside.filter("leading"), sides, threshold).unionByName(
         _candidates(outside, inside.filter("leading"), threshold)
     )
 
 
 def _verified(candidates: DataFrame, members: DataFrame, threshold: Fraction) -> DataFrame:
-    """Count the smaller set's items that the larger one has too, and keep the pairs that qualify."""
-    wanted = candidates.distinct().join(members.withColumnRenamed("set_id", "small"), "small")
-    found = lookup(wanted, members.withColumnRenamed("set_id", "large"), ["large", "item"], "left_semi")
-    counted = found.groupBy(*candidates.columns).agg(F.count("*").alias("shared"))
-    union = F.col("small_size") + F.col("large_size") - F.col("shared")
-    ends = [F.struct(F.col(end).alias("id"), F.col(f"{end}_size").alias("size")) for end in ("small", "large")]
-    a, b = F.least(*ends), F.greatest(*ends)
-    return counted.filter(_at_least(F.col("shared"), threshold, union)).select(
-        a["id"].alias("a"), b["id"].alias("b"), a["size"].alias("size_a"), b["size"].alias("size_b"), "shared"
-    )
+    """Count the ``shared`` items of each ``small`` and ``large`` set, and keep the pairs that qualify."""
+    items = members.select("set_id", "item")
+    wanted = candidates.distinct().withColumn("set_id", F.col("small.set_id")).join(items, "set_id")
+    found = lookup(wanted.withColumn("set_id", F.col("large.set_id")), items, ["set_id", "item"], "left_semi")
+    counted = found.groupBy("small", "large").agg(F.count("*").alias("shared"))
+    return counted.filter(_at_least(F.col("shared"), threshold, F.expr("small.size + large.size - shared")))

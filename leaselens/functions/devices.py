@@ -35,7 +35,7 @@ def is_named() -> Column:
 
 def is_fresh(as_of: datetime, days: int = FRESH_DAYS) -> Column:
     """Whether the last lease is less than ``days`` old. Times in the future are fresh."""
-    return holds(F.col("lease_time") > moment(as_of - timedelta(days=days)))
+    return F.isnotnull("lease_time") & (F.col("lease_time") > moment(as_of - timedelta(days=days)))
 
 
 def is_active(as_of: datetime, days: int = FRESH_DAYS) -> Column:

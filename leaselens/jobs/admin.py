@@ -36,12 +36,12 @@ def _handling(registry: Store, forms: DataFrame) -> Iterator[DataFrame]:
             pending = pending.join(registry.read(HANDLED_FORMS), _FORM_KEY, "left_anti")
         pending = materialize(pending)
         quarantine(registry, "forms", rejected_forms(pending))
-        registry.append(HANDLED_FORMS, pending.select(*_FORM_KEY))
+        registry.log(HANDLED_FORMS, pending.select(*_FORM_KEY))
         yield pending
 
 
 def _record(registry: Store, name: str, addition: additions.Addition) -> None:
-    registry.append(ADDED_ROWS, addition.rows.select(F.lit(name).alias("table_name"), "uid", "form_seq"))
+    registry.log(ADDED_ROWS, addition.rows.select(F.lit(name).alias("table_name"), "uid", "form_seq"))
     if addition.refused is not None:
         quarantine(registry, "forms", addition.refused)
 

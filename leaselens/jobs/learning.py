@@ -12,13 +12,13 @@ from leaselens.sources.store import Store
 # Tables.
 VENDOR_RULES = "vendor_rules"
 VENDOR_PREDICTIONS = "vendor_predictions"
+BEHAVIOUR_CENTRES = "behaviour_centres"
 BEHAVIOUR_CLASSES = "behaviour_classes"
 GROUP_SUGGESTIONS = "group_suggestions"
 UNUSUAL_DEVICES = "unusual_devices"
 
 # Notes, to be read with Store.recall.
 VENDOR_ACCURACY = "vendor_accuracy"
-BEHAVIOUR_CENTRES = "behaviour_centres"
 SUGGESTION_RECALL = "suggestion_recall"
 BEHAVIOUR_NORMS = "behaviour_norms"
 
@@ -44,7 +44,7 @@ def learn_behaviour_classes(store: Store, leases: DataFrame) -> None:
     profiles = materialize(behaviour.behaviour_profiles(leases).filter(F.col("sightings") >= behaviour.MIN_SIGHTINGS))
     centres = behaviour.fit_centres(profiles)
     with store.transaction():
-        store.note(BEHAVIOUR_CENTRES, centres)
+        store.replace(BEHAVIOUR_CENTRES, behaviour.centre_table(store.spark, centres))
         store.replace(BEHAVIOUR_CLASSES, behaviour.assign_classes(profiles, centres))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from leaselens.distributed.joins import lookup
 from leaselens.distributed.ordering import number_rows
-from leaselens.distributed.scratch import materialize
+from leaselens.distributed.scratch import materialize, scratch_table
 from leaselens.functions.text import BLANK, folded
 from leaselens.models.behaviour import behaviour_profiles
 from leaselens.operators.leases import traceable_leases
@@ -39,7 +39,7 @@ def device_traits(leases: DataFrame, devices: DataFrame) -> DataFrame:
 
     ``foreign_hostname`` is the share of its named leases under another hostname than the registered one.
     """
-    traced = materialize(traceable_leases(leases).select("mac_key", "ip_num", "lease_time", "hostname"))
+    traced = scratch_table(traceable_leases(leases).select("mac_key", "ip_num", "lease_time", "hostname"))
     hostname = F.nullif(folded("hostname"), F.lit(BLANK))
     stored = devices.select(folded("mac").alias("mac_key"), F.col("uid").alias("device_uid"), hostname.alias("expected"))
     announced = lookup(traced.groupBy("mac_key", hostname.alias("name_key")).count(), stored, "mac_key", "left")

@@ -3,9 +3,10 @@
 import math
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leaselens.distributed.scratch import materialize
@@ -90,6 +91,13 @@ def _is_same_point(one: Sequence[float], other: Sequence[float]) -> bool:
     return math.dist(one, other) < 1e-9
 
 
+def centre_table(spark: SparkSession, centres: Centres) -> DataFrame:
+    """The centres as rows of ``cluster`` and the three shares."""
+    shares = pa.schema([("cluster", pa.int32()), *((name, pa.float64()) for name in FEATURES)])
+    rows = [dict(zip(shares.names, (number, *centre), strict=True)) for number, centre in enumerate(centres)]
+    return spark.createDataFrame(pa.Table.from_pylist(rows, shares))
+
+
 def assign_classes(profiles: DataFrame, centres: Centres) -> DataFrame:
     """Each MAC with its three shares and the ``cluster`` of the nearest centre."""
     cluster = _nearest(centres)["cluster"] if centres else F.lit(None).cast("int")

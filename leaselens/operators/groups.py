@@ -9,8 +9,8 @@ from leaselens.distributed.joins import lookup, repeat_rows
 from leaselens.functions.devices import device_name, is_named, name_and_ip
 from leaselens.functions.text import folded
 
-# Devices are dealt into this many tiles when each of them has to meet every requested group.
-_DEVICE_TILES = 4096
+# Devices are dealt into this many tiles per core when each has to meet every requested group.
+_TILES_PER_CORE = 8
 
 
 def device_keys(devices: DataFrame) -> DataFrame:
@@ -48,9 +48,10 @@ def group_candidates(devices: DataFrame, memberships: DataFrame, groups: DataFra
     The answer has a row for nearly every device and requested group, so ask only for the groups you
     need. They meet in a join on device tiles, which is even whatever the size of either side.
     """
-    tile = F.pmod(F.hash("uid"), F.lit(_DEVICE_TILES)) + 1
+    tiles = F.lit(_TILES_PER_CORE * devices.sparkSession.sparkContext.defaultParallelism)
+    tile = F.pmod(F.hash("uid"), tiles) + 1
     named = devices.filter(is_named()).select("uid", "ip_num", *name_and_ip(), tile.alias("tile"))
-    offers = named.join(repeat_rows(group_keys(groups), F.lit(_DEVICE_TILES), "tile"), "tile")
+    offers = named.join(repeat_rows(group_keys(groups), tiles, "tile"), "tile")
     taken = lookup(memberships, group_keys(groups), "group_uid", "left_semi")
     taken = taken.select("group_uid", F.col("device_uid").alias("uid")).distinct()
     open_offers = offers.join(taken, ["group_uid", "uid"], "left_anti")

@@ -5,6 +5,10 @@ holds ``payload/groups/entry`` with the group's ``name`` and one ``members/entry
 are no logouts: the firewall lets a mapping lapse unless it is sent again.
 """
 
+from collections.abc import Iterator
+from xml.etree import ElementTree
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,13 +19,7 @@ from leaselens.functions.text import xml_safe
 DEFAULT_MAX_LOGINS = 1000
 
 _WRITE_OPTIONS = {"rowTag": "uid-message", "indent": ""}
-_READ_OPTIONS = {"ignoreSurroundingSpaces": "false", "mode": "FAILFAST"}
-_MESSAGE_SCHEMA = """
-    payload struct<
-        login: struct<entry: array<struct<_name: string, _ip: string>>>,
-        groups: struct<entry: array<struct<_name: string, members: struct<entry: array<struct<_name: string>>>>>>
-    >
-"""
+_ENTRY_COLUMNS = ("kind", "group_name", "name", "ip")
 
 
 def _message(kind: str, chunk: Column, count: Column, section: str, entries: Column) -> list[Column]:
@@ -75,18 +73,26 @@ def with_encoded_form(messages: DataFrame) -> DataFrame:
 
 
 def message_entries(messages: DataFrame) -> DataFrame:
-    """Read messages back: one row per ``login``, ``group`` and ``member`` entry in their ``xml``."""
-    nothing = F.lit(None).cast("string")
+    """Read messages back: one row per ``login``, ``group`` and ``member`` entry in their ``xml``.
 
-    def entry(kind: str, group: Column = nothing, name: Column = nothing, ip: Column = nothing) -> Column:
-        return F.struct(F.lit(kind).alias("kind"), group.alias("group_name"), name.alias("name"), ip.alias("ip"))
-
-    def group_entries(group: Column) -> Column:
-        names = F.coalesce(group["members"]["entry"]["_name"], F.array())
-        members = F.transform(names, lambda name: entry("member", group["_name"], name))
-        return F.concat(F.array(entry("group", group["_name"])), members)
+    This shows what a firewall would be told, and fails on a message that isn't well-formed. It avoids
+    ``from_xml``, whose time grows with the square of a group's members.
+    """
 
-    parsed = messages.select(F.inline(F.array(F.from_xml("xml", _MESSAGE_SCHEMA, _READ_OPTIONS))))
-    logins = F.transform("payload.login.entry", lambda login: entry("login", name=login["_name"], ip=login["_ip"]))
-    groups = F.flatten(F.transform("payload.groups.entry", group_entries))
-    return parsed.select(F.inline(F.concat(F.coalesce(logins, F.array()), F.coalesce(groups, F.array()))))
+    # Both are nested, so that they are shipped by value and executors don't need this package.
+    def entries(xml: str) -> Iterator[tuple[str | None, ...]]:
+        root = ElementTree.fromstring(xml)
+        for login in root.iterfind("payload/login/entry"):
+            yield "login", None, login.get("name"), login.get("ip")
+        for group in root.iterfind("payload/groups/entry"):
+            yield "group", group.get("name"), None, None
+            for member in group.iterfind("members/entry"):
+                yield "member", group.get("name"), member.get("name"), None
+
+    def read_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        row_type = pa.struct([(name, pa.string()) for name in _ENTRY_COLUMNS])
+        for batch in batches:
+            rows = [entry for xml in batch["xml"].to_pylist() for entry in entries(xml)]
+            yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
+
+    return messages.select("xml").mapInArrow(read_back, ", ".join(f"{name} string" for name in _ENTRY_COLUMNS))

@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leaselens.distributed.joins import lookup
-from leaselens.functions.columns import holds
 from leaselens.functions.times import is_reserved, moment
 from leaselens.operators.groups import device_keys
 
@@ -34,8 +33,13 @@ class Retention:
 
     def is_expired(self, as_of: datetime) -> Column:
         """Whether a device's last lease is strictly older than its limit. Never null."""
-        cutoff = moment(as_of) - F.make_ym_interval(months=self.limit())
-        return holds(F.col("lease_time") < cutoff) & ~is_reserved()
+
+        def older_than(months: int) -> Column:
+            return F.col("lease_time") < moment(as_of) - F.make_ym_interval(months=F.lit(months))
+
+        nameless = F.isnull("display_name")
+        too_old = (nameless & older_than(self.months)) | (~nameless & older_than(self.named_months))
+        return F.isnotnull("lease_time") & too_old & ~is_reserved()
 
 
 DEFAULT_RETENTION = Retention()

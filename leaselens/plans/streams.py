@@ -20,16 +20,14 @@ from leaselens.sources.outbox import read_outbox
 from leaselens.sources.store import Store
 from leaselens.sources.tables import read_forms, read_table, read_tables
 from leaselens.streaming import leases, registry, responses
-from leaselens.streaming.replay import Recording, replay
+from leaselens.streaming.replay import replay
 from leaselens.streaming.runner import Schedule
 
 _StreamJob = Callable[[DataFrame, Store, Schedule], StreamingQuery]
 
 
 def _replayed(job: _StreamJob, rows: DataFrame, order: str, store: Store, instalments: int) -> Store:
-    recording = Recording(rows, order, f"{store.location}/landing")
-    schedule = Schedule(f"{store.location}/checkpoint")
-    replay([recording], lambda: job(recording.stream(), store, schedule), instalments)
+    replay([rows], order, instalments, lambda stream, schedule: job(stream, store, schedule))
     return store
 
 
@@ -86,21 +84,12 @@ def stream_admin_changes(
 def stream_refresh(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, instalments: int = 2) -> DataFrame:
     """Run the polling cycle on every batch of landed responses; the entries of the last export."""
     store, outbox = trial_registry(spark, data_dir, *REGISTRY), trial_store(spark)
-    lease_docs, system_docs = (
-        Recording(read_documents(spark, data_dir, feed), "doc_id", f"{store.location}/landing/{feed}")
-        for feed in ("lease_docs", "system_docs")
-    )
-
-    def start() -> StreamingQuery:
-        return registry.stream_refresh(
-            store,
-            outbox,
-            Schedule(f"{store.location}/checkpoint"),
-            lease_docs=lease_docs.stream(),
-            system_docs=system_docs.stream(),
-            vendors=read_table(spark, data_dir, "mac_vendors"),
-            clock=lambda: as_of,
-        )
-
-    replay([lease_docs, system_docs], start, instalments)
+    vendors = read_table(spark, data_dir, "mac_vendors")
+
+    def start(lease_docs: DataFrame, system_docs: DataFrame, schedule: Schedule) -> StreamingQuery:
+        inputs = {"lease_docs": lease_docs, "system_docs": system_docs, "vendors": vendors}
+        return registry.stream_refresh(store, outbox, schedule, **inputs, clock=lambda: as_of)
+
+    feeds = [read_documents(spark, data_dir, feed) for feed in ("lease_docs", "system_docs")]
+    replay(feeds, "doc_id", instalments, start)
     return message_entries(read_outbox(outbox))

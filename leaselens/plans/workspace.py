@@ -28,7 +28,7 @@ def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_documents(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     """The responses of ``lease_docs`` or ``system_docs``."""
-    return spread(read_table(spark, data_dir, feed), "doc_id")
+    return spread(read_table(spark, data_dir, feed))
 
 
 def trial_store(spark: SparkSession) -> Store:

@@ -30,17 +30,23 @@ def read_last(spark: SparkSession, pattern: str) -> str | None:
         stream.close()
 
 
+def move(spark: SparkSession, source: str, path: str) -> None:
+    """Give a finished file or folder its public name. Raises FileExistsError if the name is taken."""
+    file_system, target = _resolve(spark, path)
+    if file_system.exists(target) or not file_system.rename(_resolve(spark, source)[1], target):
+        raise FileExistsError(path)
+
+
 def publish(spark: SparkSession, path: str, text: str) -> None:
     """Make a small file appear whole or not at all. Raises FileExistsError if the name is taken."""
-    file_system, target = _resolve(spark, path)
-    draft = target.suffix(f".{uuid4().hex}.draft")
-    stream = file_system.create(draft, False)
+    draft = f"{path}.{uuid4().hex}.draft"
+    file_system, target = _resolve(spark, draft)
+    stream = file_system.create(target, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    if file_system.exists(target) or not file_system.rename(draft, target):
-        raise FileExistsError(path)
+    move(spark, draft, path)
 
 
 def temporary_folder(spark: SparkSession, parent: str) -> str:

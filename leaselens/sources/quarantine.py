@@ -13,9 +13,9 @@ def quarantine(store: Store, feed: str, rejected: DataFrame) -> None:
     """Keep each rejected row once, however often its input is delivered or its job is run."""
     if store.paths(_table(feed)):
         known = read_quarantine(store, feed)
-        store.append(_table(feed), rejected.select(*known.columns).subtract(known))
+        store.log(_table(feed), rejected.select(*known.columns).subtract(known))
     else:
-        store.append(_table(feed), rejected.distinct())
+        store.log(_table(feed), rejected.distinct())
 
 
 def read_quarantine(store: Store, feed: str) -> DataFrame:

@@ -8,7 +8,10 @@ folder, and a small JSON manifest, published last, says which folders make up ea
 
 Readers follow the newest manifest, so a job that stops halfway leaves nothing they can see. A
 manifest also carries *notes*, where jobs record their progress in the same step as their data.
-One job should write to a location at a time. Nothing is ever deleted; see ``unused_folders``.
+Nothing is ever deleted; see ``unused_folders``.
+
+Of two overlapping writers the slower one fails. Only a file system whose rename refuses to overwrite,
+such as HDFS, makes that certain; elsewhere, run one writer per location.
 """
 
 import json
@@ -27,6 +30,12 @@ from pyspark.sql.types import StructType
 from leaselens.session import run_together
 from leaselens.sources import files
 
+MAX_LOG_PARTS = 32
+
+
+class WriteConflict(Exception):
+    """Another job published a version first. Nothing was changed, and the work can be done again."""
+
 
 @dataclass
 class _Table:
@@ -51,7 +60,7 @@ class _Transaction:
 
 
 class Store:
-    """The tables kept under one location."""
+    """The tables kept under one location. An instance holds its open transaction, so give each job its own."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark = spark
@@ -63,7 +72,7 @@ class Store:
         """Publish all changes made in the block as one version, or none if it fails.
 
         Tables read inside the block are as they were when it began. A nested block joins the outer
-        one, so jobs can be combined into a single step. Raises FileExistsError if another writer
+        one, so jobs can be combined into a single step. Raises WriteConflict if another writer
         has published in the meantime.
         """
         if self._open is not None:
@@ -129,6 +138,13 @@ class Store:
             columns = [F.col(column).cast(kind) for column, kind in change.draft.tables[name].columns.items()]
             change.writes.setdefault(name, []).append(rows.select(*columns))
 
+    def log(self, name: str, rows: DataFrame) -> None:
+        """Like ``append``, for small tables that grow in every batch: now and then their parts are folded into one."""
+        with self.transaction() as change:
+            if name not in change.writes and len(self.paths(name)) >= MAX_LOG_PARTS:
+                self.replace(name, self.read(name))
+            self.append(name, rows)
+
     def replace(self, name: str, rows: DataFrame) -> None:
         """Make the rows the whole content of a table, creating it if need be."""
         with self.transaction() as change:
@@ -168,5 +184,8 @@ class Store:
             rows = reduce(DataFrame.unionByName, parts)
             saves.append(partial(rows.write.save, f"{self.location}/{folder}", table.format))
         run_together(self.spark, *saves)
-        manifest_path = f"{self.location}/_versions/{draft.version:08d}.json"
-        files.publish(self.spark, manifest_path, json.dumps(asdict(draft), indent=1))
+        manifest = json.dumps(asdict(draft), indent=1)
+        try:
+            files.publish(self.spark, f"{self.location}/_versions/{draft.version:08d}.json", manifest)
+        except FileExistsError as taken:
+            raise WriteConflict(f"version {draft.version} of {self.location} was written by another job") from taken

@@ -1,42 +1,48 @@
-"""Feeding stored tables through a streaming job, to seed its state or to rehearse it on past data."""
+"""Feeding stored tables through a streaming job, to rehearse it on past data."""
 
 from collections.abc import Callable, Sequence
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from leaselens.distributed.ranges import even_cuts, range_conditions
+from leaselens.distributed.scratch import scratch_folder
 from leaselens.session import run_together
-from leaselens.streaming.runner import landing_reader
+from leaselens.sources import files
+from leaselens.streaming.runner import Schedule, landing_reader
 
+# Small row groups let many tasks share an instalment that only a few have written.
+_ROW_GROUP_BYTES = 2 * 1024 * 1024
 
-class Recording(NamedTuple):
-    """The stored ``rows`` of a feed, the column that gives their arrival ``order``, and where to land them."""
 
-    rows: DataFrame
-    order: str
-    landing: str
+def replay(feeds: Sequence[DataFrame], order: str, instalments: int, start: Callable[..., StreamingQuery]) -> None:
+    """Land the feeds' rows unchanged, in instalments of the column ``order``, and run a job after each.
 
-    def stream(self) -> DataFrame:
-        """The landing folder as a stream."""
-        return landing_reader(self.rows.sparkSession).schema(self.rows.schema).parquet(self.landing)
-
-
-def replay(recordings: Sequence[Recording], start: Callable[[], StreamingQuery], instalments: int) -> None:
-    """Land the recordings unchanged, in instalments of arrival order, and run the job after each.
-
-    ``start`` must start a job that stops once it has caught up. Every run after the first resumes
-    from the job's checkpoint, as scheduled runs do.
+    ``start`` gets one stream per feed and then a ``Schedule``. The job stops once it has caught up,
+    so every run after the first resumes from its checkpoint, as scheduled runs do.
     """
-    spark = recordings[0].rows.sparkSession
-    cuts = run_together(spark, *(partial(even_cuts, each.rows, each.order, instalments) for each in recordings))
-    ranges = [range_conditions(each.order, its_cuts) for each, its_cuts in zip(recordings, cuts, strict=True)]
-    for instalment in zip(*ranges, strict=True):
-        landings = [
-            partial(each.rows.filter(due).write.parquet, each.landing, mode="append")
-            for each, due in zip(recordings, instalment, strict=True)
-        ]
-        run_together(spark, *landings)
-        start().awaitTermination()
+    spark = feeds[0].sparkSession
+    folders = run_together(spark, *(partial(_stage, rows, order, instalments) for rows in feeds))
+    streams = [
+        landing_reader(spark).schema(rows.schema).parquet(f"{folder}/landing", recursiveFileLookup=True)
+        for rows, folder in zip(feeds, folders, strict=True)
+    ]
+    schedule = Schedule(scratch_folder(spark))
+    for number in range(instalments):
+        for folder in folders:
+            for staged in files.matching_paths(spark, f"{folder}/staged/instalment={number}"):
+                files.move(spark, staged, f"{folder}/landing/{number}")
+        start(*streams, schedule).awaitTermination()
+
+
+def _stage(rows: DataFrame, order: str, instalments: int) -> str:
+    """Write all instalments in one pass, beside a landing folder that so far holds a file without rows."""
+    folder = scratch_folder(rows.sparkSession)
+    ranges = range_conditions(order, even_cuts(rows, order, instalments))
+    instalment = F.coalesce(*(F.when(due, number) for number, due in enumerate(ranges)))
+    writer = rows.withColumn("instalment", instalment).write.option("parquet.block.size", _ROW_GROUP_BYTES)
+    writer.parquet(f"{folder}/staged", partitionBy="instalment")
+    rows.limit(0).write.parquet(f"{folder}/landing")
+    return folder

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from leaselens.distributed.scratch import materialize
 from leaselens.jobs.intake import LEASE_ARCHIVE, admit, admit_latest_snapshots, split_feed
 from leaselens.operators.leases import sift_entries
 from leaselens.operators.status import latest_firewall_status
@@ -22,11 +23,11 @@ def first_deliveries(store: Store, feed: str, documents: DataFrame) -> DataFrame
     range are read back, which in an orderly feed is next to none.
     """
     ledger = f"seen_{feed}"
-    fresh = distinct_documents(documents)
+    fresh = materialize(distinct_documents(documents))
     if store.paths(ledger):
-        lowest, highest = documents.agg(F.min("doc_id"), F.max("doc_id")).first()
+        lowest, highest = fresh.agg(F.min("doc_id"), F.max("doc_id")).first()
         fresh = fresh.join(store.read(ledger).filter(F.col("doc_id").between(lowest, highest)), "doc_id", "left_anti")
-    store.append(ledger, fresh.select("doc_id").dropna())
+    store.log(ledger, fresh.select("doc_id").dropna())
     return fresh
 
 

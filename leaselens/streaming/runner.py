@@ -1,15 +1,18 @@
 """Starting a stream, and making its batches take effect exactly once."""
 
 from collections.abc import Callable
+from contextlib import suppress
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from leaselens.sources.store import Store
+from leaselens.sources.store import Store, WriteConflict
 
 BatchHandler = Callable[[DataFrame, int], None]
 
+_RETRIES = 3
+
 
 @dataclass(frozen=True)
 class Schedule:
@@ -44,19 +47,21 @@ def once_per_batch(store: Store, step: str, work: Callable[[DataFrame], None]) -
     """A handler that publishes ``work`` on a store together with the batch's number, and skips it if done.
 
     Spark repeats the last batch after a stop. Numbers are kept per stream and ``step``, so a stream
-    with a new checkpoint isn't mistaken for a repeat.
+    with a new checkpoint isn't mistaken for a repeat. If another job, such as the nightly sweep,
+    changes the store in the meantime, the work is done again on top of that change.
     """
 
-    def handle(batch: DataFrame, number: int) -> None:
+    def attempt(batch: DataFrame, number: int) -> None:
         key = f"last_batch.{step}.{stream_id(store.spark)}"
-        if number <= store.recall(key, -1):
-            return
-        batch.persist()
-        try:
-            with store.transaction():
+        with store.transaction():
+            if number > store.recall(key, -1):
                 work(batch)
                 store.note(key, number)
-        finally:
-            batch.unpersist()
+
+    def handle(batch: DataFrame, number: int) -> None:
+        for _ in range(_RETRIES):
+            with suppress(WriteConflict):
+                return attempt(batch, number)
+        return attempt(batch, number)
 
     return handle

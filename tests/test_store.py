@@ -7,7 +7,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from leaselens.sources.quarantine import quarantine, read_quarantine
-from leaselens.sources.store import Store
+from leaselens.sources.store import Store, WriteConflict
 from tests.helpers import values
 
 
@@ -45,7 +45,7 @@ def test_nested_transactions_are_one_version(spark, store):
 
 
 def test_the_slower_of_two_writers_fails(spark, store):
-    with pytest.raises(FileExistsError), store.transaction():
+    with pytest.raises(WriteConflict), store.transaction():
         store.replace("a", spark.range(1))
         Store(spark, store.location).replace("a", spark.range(5, 6))
     assert numbers(store, "a") == [5]
@@ -70,6 +70,15 @@ def test_superseded_folders_are_listed_but_kept(spark, store):
     assert Path(old).exists()
 
 
+def test_a_log_folds_its_parts_without_losing_rows(spark, store, monkeypatch):
+    monkeypatch.setattr("leaselens.sources.store.MAX_LOG_PARTS", 2)
+    for start in (0, 2, 4):
+        with store.transaction():
+            store.log("a", spark.range(start, start + 1))
+            store.log("a", spark.range(start + 1, start + 2))
+    assert (numbers(store, "a"), len(store.paths("a"))) == ([0, 1, 2, 3, 4, 5], 1)
+
+
 def test_reading_an_unknown_table_says_so(store):
     with pytest.raises(LookupError, match="devices"):
         store.read("devices")
