@@ -27,7 +27,8 @@ def login_map_delta(devices: DataFrame, leases: DataFrame, as_of: datetime) -> D
     def claims(rows: DataFrame, is_after: bool, is_stored: bool, number: str) -> DataFrame:
         login = F.when(is_named() & is_active(as_of), device_name())
         rank = [F.col("lease_time"), F.lit(is_stored).alias("is_stored"), descending(number).alias("precedence")]
-        return rows.select("ip_num", F.lit(is_after).alias("after"), F.struct(*rank, login.alias("name")).alias("claim"))
+        claim = F.struct(*rank, login.alias("name"))
+        return rows.select("ip_num", F.lit(is_after).alias("after"), claim.alias("claim"))
 
     def holder(side: Column) -> Column:
         return F.max(F.when(side, F.col("claim")))["name"]

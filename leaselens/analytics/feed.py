@@ -52,7 +52,7 @@ def ingest_quality_report(entries: DataFrame) -> DataFrame:
         (~is_reserved() & (F.col("newest_before") > F.col("lease_time"))).cast("int").alias("late"),
     )
     counts = tallies.drop("slot").columns
-    for more in (originals.select("slot", F.lit(-1).alias("repeated")), judged.select("slot", "reject_reason").dropna()):
+    for more in (originals.selectExpr("slot", "-1 AS repeated"), judged.select("slot", "reject_reason").dropna()):
         tallies = tallies.unionByName(more, allowMissingColumns=True)
     return tallies.groupBy("slot.day", "slot.interface").agg(
         (F.count("reject_reason") + F.count("accepted")).alias("entries"),

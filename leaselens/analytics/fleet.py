@@ -59,5 +59,7 @@ def poll_gaps(snapshots: DataFrame, mapping_life: int = MAPPING_LIFE_SECONDS) ->
     periods = accepted_snapshots(snapshots).groupBy("serial", period)
     ends = periods.agg(F.min("polled_at").alias("gap_end"), F.max("polled_at").alias("last"))
     gaps = ends.withColumn("gap_start", F.lag("last").over(Window.partitionBy("serial").orderBy("period")))
-    measured = gaps.select("serial", "gap_start", "gap_end", seconds_between("gap_start", "gap_end").alias("gap_seconds"))
-    return measured.filter(F.col("gap_seconds") > advised).withColumn("lapsed", F.col("gap_seconds") > mapping_life)
+    length = seconds_between("gap_start", "gap_end")
+    return gaps.filter(length > advised).select(
+        "serial", "gap_start", "gap_end", length.alias("gap_seconds"), (length > mapping_life).alias("lapsed")
+    )

@@ -87,8 +87,9 @@ def multi_subnet_macs(leases: DataFrame, seconds: int = CONCURRENT_SECONDS) -> D
     """The MACs seen in different /24s at most ``seconds`` apart: trunked hosts, docks or clones."""
     if not 0 <= seconds < SECONDS_PER_DAY:
         raise ValueError("sightings count as concurrent only within less than a day")
+    per_second = traceable_leases(leases).groupBy("mac_key", "lease_time")
     # The set of one MAC and one second nearly always has one element, and the address space bounds it.
-    moments = traceable_leases(leases).groupBy("mac_key", "lease_time").agg(F.collect_set(network_of()).alias("subnets"))
+    moments = per_second.agg(F.collect_set(network_of()).alias("subnets"))
     sightings = _with_concurrency(moments, seconds).withColumn("subnet", F.explode("subnets"))
     per_subnet = sightings.groupBy("mac_key", "subnet").agg(
         F.count("*").alias("sightings"),

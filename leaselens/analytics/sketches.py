@@ -36,7 +36,8 @@ def approx_active_devices(leases: DataFrame) -> DataFrame:
 
 def approx_renewal_quantiles(leases: DataFrame, vendors: DataFrame) -> DataFrame:
     """Per maker, the median and the 90th and 99th percentile of the seconds between a device's leases."""
-    makers = with_maker(renewal_gaps(leases), vendors, "mac_key", "vendor").groupBy(folded("vendor").alias("vendor_key"))
+    gaps = with_maker(renewal_gaps(leases), vendors, "mac_key", "vendor")
+    makers = gaps.groupBy(folded("vendor").alias("vendor_key"))
     shares = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     quantiles = F.percentile_approx("gap", list(shares.values()), _QUANTILE_ACCURACY)
     return makers.agg(F.count("*").alias("gaps"), *(quantiles[index].alias(name) for index, name in enumerate(shares)))

@@ -1,6 +1,7 @@
 """Connected components by repeated contraction."""
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -8,7 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leaselens.distributed.joins import lookup
-from leaselens.distributed.scratch import materialize, scratch_table
+from leaselens.distributed.scratch import scratch_table
+
+# Arrow batches of links that a task works on at once: a million links by default.
+_BATCHES_IN_MEMORY = 100
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,14 +23,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     long chain loses a fixed share of its nodes at each level. The loop ends only when no link is
     left, and no task ever has to hold a whole component or all edges of one node.
     """
-    levels = []
-    links = edges.select("a", "b").distinct()
-    while not levels or not links.isEmpty():
-        stars = scratch_table(_local_stars(links))
-        labels = stars.groupBy("node").agg(F.min_by("root", F.struct("priority", "root")).alias("label"))
-        levels.append(labels)
-        clashes = lookup(stars, labels, "node").filter(F.col("root") != F.col("label"))
-        links = materialize(clashes.select(F.col("label").alias("a"), F.col("root").alias("b")).distinct())
+    levels, links = [], edges.select("a", "b")
+    while True:
+        stars = scratch_table(_local_stars(links.distinct()))
+        nodes = stars.groupBy("node").agg(
+            F.min_by("root", F.struct("priority", "root")).alias("label"),
+            (F.min("root") != F.max("root")).alias("torn"),
+        )
+        levels.append(nodes.drop("torn"))
+        torn = nodes.filter("torn")
+        if torn.isEmpty():
+            break
+        links = lookup(stars, torn, "node").filter("root != label").selectExpr("label AS a", "root AS b")
 
     labels = levels.pop()
     for finer in reversed(levels):
@@ -39,25 +47,27 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _local_stars(links: DataFrame) -> DataFrame:
-    """Point each node of a partition at the ``root`` of its component within that partition."""
-
-    # Nested, so that it is shipped by value and executors don't need this package.
-    def contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held = [batch.to_numpy() for batch in batches]
-        if not held:
-            return
-        ends, nodes = pd.factorize(np.concatenate(held).ravel())
+    """Point each node in a portion of the links at the ``root`` of its component within that portion."""
+
+    # Both are nested, so that they are shipped by value and executors don't need this package.
+    def stars_of(pairs: np.ndarray) -> pd.DataFrame:
+        ends, nodes = pd.factorize(pairs.ravel())
         priority = pd.util.hash_array(nodes).view(np.int64)
         by_priority = np.argsort(priority)
         a, b = np.argsort(by_priority)[ends].reshape(-1, 2).T
         root = np.arange(len(nodes))
+        # Hook the later root of every link onto the earlier one, then flatten the trees.
         while (apart := root[a] != root[b]).any():
             a, b = a[apart], b[apart]
             np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
             while (root[root] != root).any():
                 root = root[root]
         nodes, priority = nodes[by_priority], priority[by_priority]
-        yield pd.DataFrame({"node": nodes, "root": nodes[root], "priority": priority[root]})
+        return pd.DataFrame({"node": nodes, "root": nodes[root], "priority": priority[root]})
+
+    def shrink(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        while portion := list(islice(batches, _BATCHES_IN_MEMORY)):
+            yield stars_of(pd.concat(portion).to_numpy())
 
     kind = links.schema["a"].dataType.simpleString()
-    return links.mapInPandas(contract, f"node {kind}, root {kind}, priority bigint")
+    return links.mapInPandas(shrink, f"node {kind}, root {kind}, priority bigint")

@@ -8,7 +8,7 @@ in parallel, and pass only a row or two per block across the cuts.
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from leaselens.distributed.joins import lookup
@@ -55,24 +55,25 @@ def with_earlier_max(rows: DataFrame, key: str, order: Sequence[str], **values:
     """Add, for each named value, its maximum over the earlier rows of the same key.
 
     With a struct that starts with the order, this carries the last known value forward. The blocks
-    are the partitions of a range shuffle, so they are even whatever the data. Only a block's last
-    key can go on in later blocks, so the carry that is broadcast has one row per partition.
+    are the partitions of a range shuffle, so they are even whatever the data. Only a block's first
+    key can have rows in earlier blocks, so the carry that is broadcast has one row per partition.
     """
-    ranged = rows.withColumns(values).repartitionByRange(key, *order)
-    blocks = materialize(ranged.withColumn("_block", F.spark_partition_id()))
 
-    tails = blocks.groupBy("_block").agg(*(F.max(F.struct(key, name)).alias(name) for name in values))
-    earlier_blocks = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    carry = F.struct(*(F.max(name).over(earlier_blocks).alias(name) for name in values))
-    carried = blocks.join(F.broadcast(tails.select("_block", carry.alias("_carry"))), "_block")
+    def earlier(window: WindowSpec) -> WindowSpec:
+        return window.rowsBetween(Window.unboundedPreceding, -1)
 
-    earlier_rows = Window.partitionBy(key, "_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    ranged = rows.withColumns(values).repartitionByRange(key, *order)
+    blocks = materialize(ranged.withColumn("_block", F.spark_partition_id()))
 
-    def maximum(name: str) -> Column:
-        tail = F.col("_carry")[name]
-        return F.greatest(F.max(name).over(earlier_rows), F.when(tail[key].eqNullSafe(F.col(key)), tail[name]))
+    maxima = blocks.groupBy(key, "_block").agg(*(F.max(name).alias(name) for name in values))
+    across = earlier(Window.partitionBy(key).orderBy("_block"))
+    carry = F.when(F.count("*").over(across) > 0, F.struct(*(F.max(name).over(across).alias(name) for name in values)))
+    carries = maxima.select(key, "_block", carry.alias("_carry")).filter(F.isnotnull("_carry"))
+    carried = lookup(blocks, F.broadcast(carries), [key, "_block"], "left", match_nulls=True)
 
-    return carried.withColumns({name: maximum(name) for name in values}).drop("_block", "_carry")
+    inside = earlier(Window.partitionBy(key, "_block").orderBy(*order))
+    maximum = {name: F.greatest(F.max(name).over(inside), F.col("_carry")[name]) for name in values}
+    return carried.withColumns(maximum).drop("_block", "_carry")
 
 
 def with_previous(rows: DataFrame, key: str, order: str, block: Column, value: str, name: str) -> DataFrame:
@@ -89,6 +90,7 @@ def with_previous(rows: DataFrame, key: str, order: str, block: Column, value: s
             "_closes": F.lead(order).over(inside).isNull(),
         }
     )
+    # The edges of a key's blocks move to one block of their own, null. The other rows are settled and stay apart.
     regrouped = local.withColumn("_block", F.when(~F.col("_opens") & ~F.col("_closes"), F.col("_block")))
     previous = F.when(F.col("_opens"), F.lag(value).over(inside)).otherwise(F.col(name))
     return regrouped.withColumn(name, previous).drop("_block", "_opens", "_closes")
@@ -113,6 +115,7 @@ def collapse_runs(rows: DataFrame, key: str, order: Sequence[str], block: Column
         F.lit(1).alias("length"),
     )
     local = _join_pieces(pieces, key)
+    # The edges of a key's blocks move to one block of their own, null. The other runs are settled and stay apart.
     is_inner = (F.col("_run") > 0) & F.col("next").isNotNull()
     whole = _join_pieces(local.withColumn("_block", F.when(is_inner, F.col("_block"))), key)
     return whole.select(key, "_state.*", "first", "last", "next", "length")

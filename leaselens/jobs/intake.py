@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 
 from leaselens.distributed.scratch import materialize
-from leaselens.operators.leases import sift_entries
+from leaselens.operators.leases import accepted_leases, sift_entries
+from leaselens.operators.rejects import rejected_rows
 from leaselens.operators.status import latest_and_rejected
 from leaselens.schemas import FEEDS
 from leaselens.sources.quarantine import quarantine
@@ -34,7 +35,7 @@ def admit(store: Store, feed: str, sifted: DataFrame) -> DataFrame:
     first where they can, which keeps the checkpoint small.
     """
     sifted = materialize(sifted)
-    quarantine(store, feed, sifted.filter("rejected IS NOT NULL").select("rejected.*"))
+    quarantine(store, feed, rejected_rows(sifted))
     return sifted.filter("rejected IS NULL").drop("rejected")
 
 
@@ -44,6 +45,10 @@ def admit_latest_snapshots(store: Store, documents: DataFrame) -> DataFrame:
 
 
 def archive_entries(archive: Store, entries: DataFrame) -> None:
-    """Rewrite a history of text entries as the typed table ``leases``, which is far cheaper to scan."""
+    """Rewrite a history of text entries as the typed table ``leases``, which is far cheaper to scan.
+
+    Nothing shrinks here, so reading the entries twice costs less than a checkpoint of all of them.
+    """
     with archive.transaction():
-        archive.replace(LEASE_ARCHIVE, admit(archive, "raw_leases", sift_entries(entries)))
+        archive.replace(LEASE_ARCHIVE, accepted_leases(entries))
+        quarantine(archive, "raw_leases", rejected_rows(sift_entries(entries)))

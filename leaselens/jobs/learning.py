@@ -22,12 +22,12 @@ VENDOR_ACCURACY = "vendor_accuracy"
 SUGGESTION_RECALL = "suggestion_recall"
 BEHAVIOUR_NORMS = "behaviour_norms"
 
-_log = logging.getLogger(__name__)
+_logger = logging.getLogger(__name__)
 
 
 def _report(store: Store, note: str, measures: DataFrame) -> None:
     values = measures.first().asDict()
-    _log.info("%s: %s", note, values)
+    _logger.info("%s: %s", note, values)
     store.note(note, values)
 
 

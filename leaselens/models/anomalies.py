@@ -41,7 +41,7 @@ def device_traits(leases: DataFrame, devices: DataFrame) -> DataFrame:
     """
     traced = scratch_table(traceable_leases(leases).select("mac_key", "ip_num", "lease_time", "hostname"))
     hostname = F.nullif(folded("hostname"), F.lit(BLANK))
-    stored = devices.select(folded("mac").alias("mac_key"), F.col("uid").alias("device_uid"), hostname.alias("expected"))
+    stored = devices.select(folded("mac"), "uid", hostname).toDF("mac_key", "device_uid", "expected")
     announced = lookup(traced.groupBy("mac_key", hostname.alias("name_key")).count(), stored, "mac_key", "left")
     names = announced.groupBy("mac_key").agg(
         F.max("device_uid").alias("device_uid"),

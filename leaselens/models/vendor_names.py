@@ -40,7 +40,8 @@ def _fragments() -> Column:
 
 def train_vendor_rules(examples: DataFrame) -> DataFrame:
     """Learn from the ``train`` rows: per ``fragment``, the ``predicted`` maker and the ``confidence`` in it."""
-    votes = examples.filter(F.col("split") == "train").select(_fragments(), "label").groupBy("fragment", "label").count()
+    training = examples.filter(F.col("split") == "train")
+    votes = training.select(_fragments(), "label").groupBy("fragment", "label").count()
     tallies = votes.groupBy("fragment").agg(F.max(F.struct("count", "label")).alias("top"), F.sum("count").alias("all"))
     supported = tallies.filter((F.col("top.count") > 1) | (F.col("fragment") == _ANY_HOSTNAME))
     confidence = F.col("top.count") / (F.col("all") + _DOUBT)

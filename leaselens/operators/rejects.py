@@ -14,3 +14,8 @@ def as_rejected(original: DataFrame) -> Column:
     """The struct ``rejected``: a bad row's ``original`` columns and its reason. It is null for a good row."""
     row = F.struct(*original.drop("reject_reason").columns, "reject_reason")
     return F.when(F.isnotnull("reject_reason"), row).alias("rejected")
+
+
+def rejected_rows(sifted: DataFrame) -> DataFrame:
+    """The ``rejected`` structs as rows of their own."""
+    return sifted.filter(F.isnotnull("rejected")).select("rejected.*")

@@ -13,7 +13,8 @@ WITH texts AS (
                 THEN octets[1] * 16777216 + octets[2] * 65536 + octets[3] * 256 + octets[4] END AS ip_num,
            CASE WHEN leasetime IS NULL THEN TIMESTAMP '1970-01-01 00:00:01'
                 WHEN t.year <> '0000'
-                THEN try_strptime(concat_ws(' ', t.year, t.month, t.day, t.clock), '%Y %b %d %H:%M:%S') END AS lease_time
+                THEN try_strptime(concat_ws(' ', t.year, t.month, t.day, t.clock), '%Y %b %d %H:%M:%S')
+           END AS lease_time
     FROM pieces
 )
 SELECT seq, interface, polled_at, ip_num,

@@ -1,5 +1,6 @@
 WITH leases AS $accepted_leases
-SELECT f.seq, submitted_at, concat_ws('.', f.ip_num >> 24, f.ip_num >> 16 & 255, f.ip_num >> 8 & 255, f.ip_num & 255) AS ip,
+SELECT f.seq, submitted_at,
+       concat_ws('.', f.ip_num >> 24, f.ip_num >> 16 & 255, f.ip_num >> 8 & 255, f.ip_num & 255) AS ip,
        mac_key AS holder_mac, l.hostname AS holder_hostname, lease_time,
        f.ip_num IN (SELECT ip_num FROM leases WHERE reserved) AS reserved
 FROM $device_forms f

@@ -111,13 +111,13 @@ def split_responses(documents: DataFrame, layout: Layout) -> DataFrame:
     passing = [f"`{name}` {kind}" for name, kind in documents.drop("xml").dtypes]
     added = ["entry_no int", *(f"{name} string" for name in columns), "xml binary", "reject_reason string"]
     rows = documents.withColumn("xml", F.col("xml").cast("binary")).mapInArrow(split, ", ".join(passing + added))
-    return rows.withColumn("xml", F.col("xml").cast("string"))
+    rest = rows.drop("doc_id", "entry_no").columns
+    return rows.withColumn("xml", F.col("xml").cast("string")).select("doc_id", "entry_no", *rest)
 
 
 def parsed_rows(split: DataFrame) -> DataFrame:
     """The element rows of ``split_responses``."""
-    rest = split.drop("doc_id", "entry_no", "xml", "reject_reason").columns
-    return split.filter(F.isnull("reject_reason")).select("doc_id", "entry_no", *rest)
+    return split.filter(F.isnull("reject_reason")).drop("xml", "reject_reason")
 
 
 def read_leases(documents: DataFrame, keep_copies: bool = False) -> DataFrame:

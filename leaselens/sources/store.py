@@ -15,6 +15,7 @@ such as HDFS, makes that certain; elsewhere, run one writer per location.
 """
 
 import json
+import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 from copy import deepcopy
@@ -32,6 +33,8 @@ from leaselens.sources import files
 
 MAX_LOG_PARTS = 32
 
+_logger = logging.getLogger(__name__)
+
 
 class WriteConflict(Exception):
     """Another job published a version first. Nothing was changed, and the work can be done again."""
@@ -189,3 +192,4 @@ class Store:
             files.publish(self.spark, f"{self.location}/_versions/{draft.version:08d}.json", manifest)
         except FileExistsError as taken:
             raise WriteConflict(f"version {draft.version} of {self.location} was written by another job") from taken
+        _logger.info("published version %d of %s with %s", draft.version, self.location, list(change.writes))

@@ -5,7 +5,6 @@ batches are cut, and which folds a hot key's rows in every task before the shuff
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from leaselens.analytics.feed import hourly_activity

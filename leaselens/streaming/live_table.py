@@ -39,4 +39,6 @@ class LiveTable:
         return self._current(store).drop("_version")
 
     def _current(self, store: Store) -> DataFrame:
-        return best_per_key(store.read(self.name), self.keys, "_version")
+        with store.transaction():
+            rows = store.read(self.name)
+            return rows if len(store.paths(self.name)) == 1 else best_per_key(rows, self.keys, "_version")

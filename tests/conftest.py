@@ -27,6 +27,16 @@ SCATTERED = {
 }
 
 
+def pytest_addoption(parser):
+    parser.addoption("--thorough", action="store_true", help="also run every plan on the sample and on empty tables")
+
+
+def pytest_collection_modifyitems(config, items):
+    if not config.getoption("thorough"):
+        config.hook.pytest_deselected(items=[item for item in items if item.get_closest_marker("thorough")])
+        items[:] = [item for item in items if not item.get_closest_marker("thorough")]
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = SparkSession.builder.master("local[4]").config(map={**SETTINGS, **TEST_SETTINGS}).getOrCreate()
@@ -57,7 +67,7 @@ def odd_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("odd"), odd_tables.build(seed=1))
 
 
-@pytest.fixture(params=["odd", "sample"])
+@pytest.fixture(params=["odd", pytest.param("sample", marks=pytest.mark.thorough)])
 def data_dir(request):
     """The odd tables, planned as large ones, and then the sample tables under Spark's defaults."""
     if request.param == "odd":

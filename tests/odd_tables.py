@@ -105,8 +105,8 @@ class _Tables(Random):
         for group in range(13, 25):
             start = 1 + (group - 13) // 2
             pairs += [(device, group) for device in range(start, start + self.choice([9, 10, 10]))]
-        uids = self.sample(range(-2, 230), len(pairs))
-        return [{"uid": uid, "device_uid": pair[0], "group_uid": pair[1]} for uid, pair in zip(uids, pairs, strict=True)]
+        keyed = zip(self.sample(range(-2, 230), len(pairs)), pairs, strict=True)
+        return [{"uid": uid, "device_uid": device, "group_uid": group} for uid, (device, group) in keyed]
 
     def status(self):
         dates = ["2024/01/23 13:00:00 UTC", "2024/02/02", "2023/02/30 01:00:00 UTC", "2024/1/3", "unknown", None, ""]

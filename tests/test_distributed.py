@@ -179,7 +179,8 @@ def test_large_families_are_connected_without_listing_their_pairs(spark):
     number, item = F.col("id"), F.col("item")
     rows = spark.range(40_000).select("id", F.explode(F.sequence(F.lit(0), F.lit(9))).alias("item"))
     near_copy = F.when(item == 0, 100 + number).otherwise(item)
-    families = rows.select(number.alias("set_id"), F.when(number % 2 == 0, near_copy).otherwise(20 + item).alias("item"))
+    exact_copy = 20 + item
+    families = rows.select(number, F.when(number % 2 == 0, near_copy).otherwise(exact_copy)).toDF("set_id", "item")
 
     found = defaultdict(set)
     for set_id, component in similarity_components(families, Fraction(4, 5)).collect():

@@ -50,7 +50,8 @@ def test_active_devices_beyond_the_range_where_the_sketch_is_exact(spark):
 
 
 def test_renewal_quantiles(spark, data_dir, entries):
-    makers, times, gaps = dict(run_sql(data_dir, sql.statement("prefix_makers"))[1]), defaultdict(set), defaultdict(list)
+    makers = dict(run_sql(data_dir, sql.statement("prefix_makers"))[1])
+    times, gaps = defaultdict(set), defaultdict(list)
     for lease in row_model.traceable(entries):
         times[lease["mac_key"]].add(lease["lease_time"])
     for mac, seen in times.items():

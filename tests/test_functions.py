@@ -33,7 +33,8 @@ def test_addresses_survive_being_dotted(spark, numbers):
 
 
 def test_every_spelling_of_an_octet(spark):
-    octets = [f"{value:0{width}}" for value in range(1000) for width in (1, 2, 3, 4)] + ["", "+1", "-1", " 1", "1\n", "٣"]
+    octets = [f"{value:0{width}}" for value in range(1000) for width in (1, 2, 3, 4)]
+    octets += ["", "+1", "-1", " 1", "1\n", "٣"]
     texts = [f"1.2.3.{octet}" for octet in octets] + [f"{octet}.2.3.4" for octet in octets] + [None, "1.2.3", "1..2.3"]
     assert evaluate(spark, parse_address("value"), texts) == [row_model.ip_number(text) for text in texts]
 

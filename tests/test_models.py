@@ -118,7 +118,8 @@ def test_suggestions_are_the_best_of_all_groups(spark, data_dir):
 
     expected = []
     for device, anchor in anchors.items():
-        merits = [(-together[frozenset((anchor, group))], -sizes[group], group) for group in sizes.keys() - known[device]]
+        eligible = sizes.keys() - known[device]
+        merits = [(-together[frozenset((anchor, group))], -sizes[group], group) for group in eligible]
         for place, (*_, group) in enumerate(sorted(merits)[:3], start=1):
             expected.append((device, place, group, (device, group) in hidden))
 

@@ -15,7 +15,8 @@ def documents(spark, *texts):
 
 def land_as_files(folder, rows):
     for row in rows:
-        parent = folder / f"interface={quote(row['interface'], safe='')}" if row.get("interface") is not None else folder
+        interface = row.get("interface")
+        parent = folder if interface is None else folder / f"interface={quote(interface, safe='')}"
         parent.mkdir(exist_ok=True)
         stamp = row["polled_at"].isoformat().replace(":", "-")
         (parent / f"{row['doc_id']}_{stamp}.xml").write_bytes((row["xml"] or "").encode())
