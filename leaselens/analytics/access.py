@@ -1,6 +1,6 @@
 """Where the exported mapping is about to change, or doesn't say what an administrator would expect."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from leaselens.distributed.joins import lookup
 from leaselens.distributed.scratch import materialize
 from leaselens.functions.addresses import dotted, is_address
 from leaselens.functions.columns import descending
-from leaselens.functions.devices import device_name, is_active, is_named
+from leaselens.functions.devices import FRESH_DAYS, MANUAL, device_name, has_source, is_active, is_named, name_and_ip
 from leaselens.functions.text import folded
 from leaselens.functions.times import is_reserved
 from leaselens.operators.groups import roster_links
@@ -46,6 +46,16 @@ def login_map_delta(devices: DataFrame, leases: DataFrame, as_of: datetime) -> D
     return differing.select(dotted().alias("ip"), "old_name", "new_name", change.alias("change"))
 
 
+def lapsing_logins(devices: DataFrame, as_of: datetime, horizon: timedelta = timedelta(days=1)) -> DataFrame:
+    """The logins that age out of the export within the ``horizon`` unless they are renewed.
+
+    A ``manual`` device gets no leases, so it will lose its access until somebody edits it.
+    """
+    lapsing = exported_devices(devices, as_of).filter(is_address() & ~is_active(as_of + horizon))
+    lapses_at = F.col("lease_time") + F.lit(timedelta(days=FRESH_DAYS))
+    return lapsing.select("uid", *name_and_ip(), has_source(MANUAL).alias("manual"), lapses_at.alias("lapses_at"))
+
+
 def ip_conflicts(devices: DataFrame, as_of: datetime) -> DataFrame:
     """The addresses that the export hands to several names, and how many of their logins are superseded."""
     logins = with_address_time(exported_devices(devices, as_of).filter(is_address()), devices)

@@ -40,7 +40,7 @@ def ingest_quality_report(entries: DataFrame) -> DataFrame:
     judged = scratch_table(judged)
     leases = judged.filter(F.isnull("reject_reason")).drop("reject_reason")
     compared = with_earlier_max(leases, "mac_key", ["seq"], newest_before=F.col("lease_time"))
-    originals = leases.groupBy("mac_key", "ip_num", "lease_time").agg(F.min_by("slot", "seq").alias("slot"))
+    originals = leases.groupBy("lease_time", "ip_num", "mac_key").agg(F.min_by("slot", "seq").alias("slot"))
 
     # Every accepted lease is counted as repeated, and each original takes one off again.
     tallies = compared.select(

@@ -41,11 +41,10 @@ def ip_holder_history(leases: DataFrame) -> DataFrame:
 def hostname_changes(leases: DataFrame) -> DataFrame:
     """The leases at which a device announced another hostname than before. Missing names and case don't count."""
     named = traceable_leases(leases).filter(folded("hostname") != BLANK)
-    keys = ["mac_key", "lease_time"]
-    announced = best_per_key(named.select(*keys, "seq", "hostname"), keys, descending("seq")).drop("seq")
+    announced = named.groupBy("lease_time", "mac_key").agg(F.min_by("hostname", "seq").alias("hostname"))
     paired = with_previous(announced, "mac_key", "lease_time", day_of("lease_time"), "hostname", "old_hostname")
     changes = paired.filter(folded("old_hostname") != folded("hostname"))
-    return changes.select(*keys, "old_hostname", F.col("hostname").alias("new_hostname"))
+    return changes.select("mac_key", "lease_time", "old_hostname", F.col("hostname").alias("new_hostname"))
 
 
 def renewal_gaps(leases: DataFrame) -> DataFrame:

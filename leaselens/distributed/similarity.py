@@ -66,7 +66,8 @@ def _meet(visitors: DataFrame, hosts: DataFrame, key: str) -> DataFrame:
     """Join on a key that both sides may repeat. A host sits in one of the key's ``tiles``; a visitor goes to all."""
     touring = visitors.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
     seated = hosts.withColumn("tile", F.pmod(F.xxhash64(*hosts.columns), "tiles"))
-    return touring.drop("tiles").join(seated.drop("tiles"), [key, "tile"])
+    # A broadcast would leave all the multiplying to the few tasks that hold the other side.
+    return touring.drop("tiles").join(seated.drop("tiles").hint("merge"), [key, "tile"])
 
 
 def _fold_copies(members: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -1,9 +1,11 @@
 """How the registry cleans and compares text."""
 
+from itertools import chain
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from leaselens.functions.columns import ColumnOrName
+from leaselens.functions.columns import ColumnOrName, column
 
 # Stands for a MAC or hostname that the firewall did not report.
 BLANK = "blank"
@@ -11,6 +13,10 @@ WHITE_SPACE = " \t\r\n"
 
 # Everything outside the characters that XML 1.0 allows.
 _FORBIDDEN_IN_XML = r"[^\t\n\r\x{20}-\x{D7FF}\x{E000}-\x{FFFD}\x{10000}-\x{10FFFF}]"
+# Most names look like this and need no escaping.
+_PLAIN = r"\A[\w .-]*\z"
+# Markup, and the white space that a parser would turn into plain spaces inside an attribute.
+_XML_ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", '"': "&quot;", "\t": "&#9;", "\n": "&#10;", "\r": "&#13;"}
 
 
 def folded(text: ColumnOrName) -> Column:
@@ -33,6 +39,15 @@ def or_empty(text: ColumnOrName) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
-def xml_safe(text: ColumnOrName) -> Column:
-    """The text without the control characters that no XML document may hold."""
-    return F.regexp_replace(text, _FORBIDDEN_IN_XML, "")
+def filled(template: str, *values: Column) -> Column:
+    """The template with a value in place of each ``%s``. Several times faster than ``format_string``."""
+    first, *rest = map(F.lit, template.split("%s"))
+    return F.concat(first, *chain.from_iterable(zip(values, rest, strict=True)))
+
+
+def xml_attribute(text: ColumnOrName) -> Column:
+    """The text as it must stand between double quotes in XML. Characters that XML forbids are dropped."""
+    escaped = F.regexp_replace(text, _FORBIDDEN_IN_XML, "")
+    for character, entity in _XML_ESCAPES.items():
+        escaped = F.replace(escaped, F.lit(character), F.lit(entity))
+    return F.when(column(text).rlike(_PLAIN), column(text)).otherwise(escaped)

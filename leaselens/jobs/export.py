@@ -5,7 +5,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from leaselens.operators.groups import group_rosters
+from leaselens.operators.groups import roster_parts
 from leaselens.operators.identity import exported_devices
 from leaselens.operators.messages import DEFAULT_MAX_LOGINS, build_update_messages
 from leaselens.sources.outbox import write_outbox, write_xml_messages
@@ -15,10 +15,16 @@ from leaselens.sources.store import Store
 
 @dataclass(frozen=True)
 class ExportSettings:
-    """``per_ip`` allows one login per address. ``max_logins`` bounds a message; None gives one per /24."""
+    """What to export, and in which portions.
+
+    ``per_ip`` allows only one login per address. ``max_logins`` bounds a login message; None gives one
+    per /24. ``part_size`` is the number of members beyond which a group's message is stored in several
+    rows; None keeps every message in one.
+    """
 
     per_ip: bool = False
     max_logins: int | None = DEFAULT_MAX_LOGINS
+    part_size: int | None = 100_000
 
 
 DEFAULT_EXPORT = ExportSettings()
@@ -27,7 +33,7 @@ DEFAULT_EXPORT = ExportSettings()
 def current_messages(registry: Store, as_of: datetime, settings: ExportSettings = DEFAULT_EXPORT) -> DataFrame:
     """The update messages that carry the registry's full mapping."""
     tables = load_registry(registry)
-    rosters = group_rosters(tables["devices"], tables["device_groups"], tables["memberships"])
+    rosters = roster_parts(tables["devices"], tables["device_groups"], tables["memberships"], settings.part_size)
     logins = exported_devices(tables["devices"], as_of, settings.per_ip)
     return build_update_messages(logins, rosters, settings.max_logins)
 

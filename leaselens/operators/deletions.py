@@ -42,12 +42,45 @@ def confirmed_device_deletions(requests: DataFrame) -> DataFrame:
     )
 
 
+def confirmed_group_deletions(groups: DataFrame, forms: DataFrame) -> DataFrame:
+    """For each ``group_uid`` that a form confirms by name, the ``seq`` of the first such form as ``deleted_at``."""
+    names = groups.select("uid", folded("group_name").alias("current_name"))
+    requests = lookup(accepted_forms(forms, DELETE_GROUP), names, "uid")
+    confirmed = requests.filter(folded("group_name") == F.col("current_name"))
+    return confirmed.groupBy(F.col("uid").alias("group_uid")).agg(F.min("seq").alias("deleted_at"))
+
+
+def confirmed_removals(memberships: DataFrame, forms: DataFrame) -> DataFrame:
+    """The same for each membership ``uid``. One without a device can't be removed."""
+    return _with_removal(memberships, forms).select("uid", "deleted_at").dropna()
+
+
+def _with_removal(memberships: DataFrame, forms: DataFrame) -> DataFrame:
+    requests = accepted_forms(forms, REMOVE_MEMBER).groupBy("uid").agg(F.min("seq").alias("deleted_at"))
+    matched = memberships.join(requests, "uid", "left")
+    return matched.withColumn("deleted_at", F.when(_is_set("device_uid"), F.col("deleted_at")))
+
+
+def with_device_cascade(memberships: DataFrame, deletions: DataFrame) -> DataFrame:
+    """Add ``device_cascade``: when a membership goes with its device. A delete by hostname spares groupless ones."""
+    cascade = F.when(F.col("as_static") | _is_set("group_uid"), F.col("deleted_at")).alias("device_cascade")
+    return lookup(memberships, deletions, "device_uid", "left").select(*memberships.columns, cascade)
+
+
+def with_group_cascade(memberships: DataFrame, deletions: DataFrame) -> DataFrame:
+    """Add ``group_cascade``: when a membership goes with its group. One without a device stays."""
+    cascade = F.when(_is_set("device_uid"), F.col("deleted_at")).alias("group_cascade")
+    return lookup(memberships, deletions, "group_uid", "left").select(*memberships.columns, cascade)
+
+
+def _surviving(rows: DataFrame, end: str) -> DataFrame:
+    return rows.filter(F.isnull(end)).drop(end)
+
+
 def delete_devices(devices: DataFrame, memberships: DataFrame, deletions: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Devices and memberships after confirmed deletions. Deleting by hostname spares memberships without a group."""
+    """Devices and memberships after the ``confirmed_device_deletions``."""
     survivors = devices.join(deletions, F.col("uid") == F.col("device_uid"), "left_anti")
-    cascades = F.isnotnull("deleted_at") & (F.col("as_static") | _is_set("group_uid"))
-    links = lookup(memberships, deletions, "device_uid", "left").filter(~cascades)
-    return survivors, links.select(*memberships.columns)
+    return survivors, _surviving(with_device_cascade(memberships, deletions), "device_cascade")
 
 
 def _delete_by(
@@ -75,19 +108,14 @@ def delete_groups(
     ``added_at`` may name a column with the ``seq`` of the form that added a membership; one that
     was added after its group went isn't touched.
     """
-    names = groups.select("uid", folded("group_name").alias("current_name"))
-    requests = lookup(accepted_forms(forms, DELETE_GROUP), names, "uid")
-    confirmed = requests.filter(folded("group_name") == F.col("current_name"))
-    deletions = confirmed.groupBy(F.col("uid").alias("group_uid")).agg(F.min("seq").alias("deleted_at"))
-
-    cascades = F.isnotnull("deleted_at") & _is_set("device_uid")
+    deletions = confirmed_group_deletions(groups, forms)
+    spared = F.isnull("group_cascade")
     if added_at is not None:
-        cascades &= ~holds(F.col(added_at) >= F.col("deleted_at"))
-    links = lookup(memberships, deletions, "group_uid", "left").filter(~cascades)
-    return groups.join(deletions, F.col("uid") == F.col("group_uid"), "left_anti"), links.select(*memberships.columns)
+        spared |= F.col(added_at) >= F.col("group_cascade")
+    links = with_group_cascade(memberships, deletions).filter(spared).drop("group_cascade")
+    return groups.join(deletions, F.col("uid") == F.col("group_uid"), "left_anti"), links
 
 
 def remove_members(memberships: DataFrame, forms: DataFrame) -> DataFrame:
     """Delete memberships by key, except those without a device."""
-    keys = accepted_forms(forms, REMOVE_MEMBER).select(F.col("uid").alias("removed")).distinct()
-    return memberships.join(keys, (F.col("uid") == F.col("removed")) & _is_set("device_uid"), "left_anti")
+    return _surviving(_with_removal(memberships, forms), "deleted_at")

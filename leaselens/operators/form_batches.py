@@ -56,7 +56,7 @@ def apply_in_order(
         return rows.filter(F.col("uid") <= known_up_to[table])
 
     device_forms, group_forms, member_forms = (within_reach(forms, name) for name in EDITED_TABLES)
-    gone = materialize(_device_deletions(devices, device_forms))
+    gone = materialize(device_deletions(devices, device_forms))
     known_devices = within_reach(devices, "devices")
     new_devices, new_groups, new_links = added = run_together(
         forms.sparkSession,
@@ -76,7 +76,7 @@ def apply_in_order(
     return BatchResult(dict(zip(EDITED_TABLES, results, strict=True)), dict(zip(EDITED_TABLES, added, strict=True)))
 
 
-def _device_deletions(devices: DataFrame, forms: DataFrame) -> DataFrame:
+def device_deletions(devices: DataFrame, forms: DataFrame) -> DataFrame:
     """When each device is deleted, with every request checked against the edits that came before it."""
     history = accepted_forms(forms, EDIT_STATIC, SET_DISPLAY_NAME, DELETE_STATIC, DELETE_DHCP)
     history = with_earlier_max(

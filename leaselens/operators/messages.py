@@ -3,6 +3,10 @@
 A login message holds ``payload/login/entry`` elements with a ``name`` and an ``ip``. A group message
 holds ``payload/groups/entry`` with the group's ``name`` and one ``members/entry`` per member. There
 are no logouts: the firewall lets a mapping lapse unless it is sent again.
+
+The firewall replaces a group with the list it is sent, so a group is always whole in one message.
+The text of a huge group's message wouldn't fit in one row, though. It is rendered by many tasks as
+several rows, numbered by ``part``, which joined in that order are the one document.
 """
 
 from collections.abc import Iterator
@@ -14,56 +18,75 @@ from pyspark.sql import functions as F
 
 from leaselens.functions.addresses import dotted, is_address, network_of
 from leaselens.functions.devices import device_name
-from leaselens.functions.text import xml_safe
+from leaselens.functions.text import filled, xml_attribute
 
 DEFAULT_MAX_LOGINS = 1000
 
-_WRITE_OPTIONS = {"rowTag": "uid-message", "indent": ""}
-_ENTRY_COLUMNS = ("kind", "group_name", "name", "ip")
+# The fixed texts of the message format; %s stands for a value.
+_OPEN = "<uid-message><type>update</type><payload>"
+_CLOSE = "</payload></uid-message>"
+_LOGIN_MESSAGE = f"{_OPEN}<login>%s</login>{_CLOSE}"
+_LOGIN = '<entry name="%s" ip="%s"/>'
+_GROUP_HEAD = f'{_OPEN}<groups><entry name="%s"><members>'
+_MEMBER = '<entry name="%s"/>'
+_GROUP_TAIL = f"</members></entry></groups>{_CLOSE}"
 
+# A later part repeats the head in a comment, in hexadecimal, so that it can be read on its own.
+_CONTINUED = "<!--%s-->"
 
-def _message(kind: str, chunk: Column, count: Column, section: str, entries: Column) -> list[Column]:
-    """The columns of one message. Its XML is a single line: line breaks in names are escaped."""
-    payload = F.struct(F.struct(entries.alias("entry")).alias(section))
-    xml = F.to_xml(F.struct(F.lit("update").alias("type"), payload.alias("payload")), _WRITE_OPTIONS)
-    return [
-        F.lit(kind).alias("kind"),
-        chunk.alias("chunk"),
-        count.cast("long").alias("entries"),
-        F.replace(xml, F.lit("\n")).alias("xml"),
-    ]
+_ENTRY_COLUMNS = ("kind", "group_name", "name", "ip")
 
 
 def login_messages(exported: DataFrame, max_logins: int | None = DEFAULT_MAX_LOGINS) -> DataFrame:
     """Messages for the exported devices that have an address, each in address order.
 
     A message takes the devices of one span of ``max_logins`` keys, and its ``chunk`` is the span's
-    first key. Keys are unique, so the bound holds however many devices share an address. With None
+    number. Keys are unique, so the bound holds however many devices share an address. With None
     there is one message per /24 instead, named by its first address.
     """
     if max_logins is None:
-        start, chunk = network_of(), dotted("start")
+        span, chunk = network_of(), dotted("span")
     elif max_logins > 0:
-        start, chunk = F.col("uid") - F.pmod("uid", F.lit(max_logins)), F.col("start").cast("string")
+        span, chunk = F.expr(f"uid DIV {max_logins} - int(uid % {max_logins} < 0)"), F.col("span").cast("string")
     else:
         raise ValueError("a message must be allowed at least one login")
-    login = F.struct(xml_safe(device_name()).alias("_name"), dotted().alias("_ip"))
+    login = filled(_LOGIN, xml_attribute(device_name()), dotted())
     in_order = F.sort_array(F.collect_list(F.struct("ip_num", "uid", login.alias("login"))))
-    batches = exported.filter(is_address()).groupBy(start.alias("start")).agg(in_order["login"].alias("logins"))
-    return batches.select(_message("login", chunk, F.size("logins"), "login", F.col("logins")))
+    spans = exported.filter(is_address()).groupBy(span.alias("span")).agg(in_order["login"].alias("logins"))
+    return spans.select(
+        F.lit("login").alias("kind"),
+        chunk.alias("chunk"),
+        F.lit(1).alias("part"),
+        F.size("logins").cast("long").alias("entries"),
+        filled(_LOGIN_MESSAGE, F.array_join("logins", "")).alias("xml"),
+    )
 
 
 def group_messages(rosters: DataFrame) -> DataFrame:
-    """One message per roster, empty ones too. Its ``chunk`` is the group's name."""
-    members = F.transform("members", lambda name: F.struct(xml_safe(name).alias("_name")))
-    group = F.struct(xml_safe("group_name").alias("_name"), F.struct(members.alias("entry")).alias("members"))
-    return rosters.select(_message("group", F.col("group_name"), F.size("members"), "groups", F.array(group)))
+    """One message per group of ``roster_parts``, empty ones too. Its ``chunk`` is the group's name."""
+
+    def member(name: Column) -> Column:
+        return filled(_MEMBER, xml_attribute(name))
+
+    head = filled(_GROUP_HEAD, xml_attribute("group_name"))
+    xml = F.concat(
+        F.when(F.col("part") == 1, head).otherwise(filled(_CONTINUED, F.hex(head))),
+        F.array_join(F.transform("members", member), ""),
+        F.when(F.col("part") == F.col("parts"), _GROUP_TAIL).otherwise(""),
+    )
+    return rosters.select(
+        F.lit("group").alias("kind"),
+        F.col("group_name").alias("chunk"),
+        "part",
+        F.size("members").cast("long").alias("entries"),
+        xml.alias("xml"),
+    )
 
 
 def build_update_messages(
     exported: DataFrame, rosters: DataFrame, max_logins: int | None = DEFAULT_MAX_LOGINS
 ) -> DataFrame:
-    """All messages of one export, as ``kind``, ``chunk``, the number of ``entries`` and the ``xml``."""
+    """All messages of one export: ``kind``, ``chunk``, ``part``, the number of ``entries`` and one line of ``xml``."""
     return login_messages(exported, max_logins).unionByName(group_messages(rosters))
 
 
@@ -81,11 +104,14 @@ def message_entries(messages: DataFrame) -> DataFrame:
 
     # Both are nested, so that they are shipped by value and executors don't need this package.
     def entries(xml: str) -> Iterator[tuple[str | None, ...]]:
-        root = ElementTree.fromstring(xml)
+        is_first = xml.startswith(_OPEN)
+        head = "" if is_first else bytes.fromhex(xml[len("<!--") : xml.index("-->")]).decode()
+        root = ElementTree.fromstring(head + xml + ("" if xml.endswith(_CLOSE) else _GROUP_TAIL))
         for login in root.iterfind("payload/login/entry"):
             yield "login", None, login.get("name"), login.get("ip")
         for group in root.iterfind("payload/groups/entry"):
-            yield "group", group.get("name"), None, None
+            if is_first:
+                yield "group", group.get("name"), None, None
             for member in group.iterfind("members/entry"):
                 yield "member", group.get("name"), member.get("name"), None
 

@@ -4,6 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from leaselens.analytics import forms as form_reports
 from leaselens.jobs import admin
 from leaselens.operators import forms, listings
 from leaselens.operators.form_batches import EDITED_TABLES
@@ -44,6 +45,12 @@ def apply_admin_changes(spark: SparkSession, data_dir: str, as_of: datetime = AS
     return admin.rows_with_origin(registry)
 
 
+def form_outcomes(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """For every form, whether it takes effect when all are applied in order, and if not, why."""
+    tables = {name: read_table(spark, data_dir, name) for name in EDITED_TABLES}
+    return form_reports.form_outcomes(tables, read_forms(spark, data_dir), as_of)
+
+
 def _after(action: str, spark: SparkSession, data_dir: str, *tables: str, as_of: datetime = AS_OF) -> Store:
     """A trial registry with the named tables, after the forms of one action."""
     registry = trial_registry(spark, data_dir, *tables)

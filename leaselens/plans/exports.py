@@ -30,8 +30,8 @@ def build_update_messages(spark: SparkSession, data_dir: str, as_of: datetime =
 def write_outbox(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Fill an outbox with one message per /24 and one per group; the messages with their encoded form."""
     registry, outbox = trial_registry(spark, data_dir, *_TABLES), trial_store(spark)
-    export.fill_outbox(registry, outbox, as_of, export.ExportSettings(max_logins=None))
-    return read_outbox(outbox)
+    export.fill_outbox(registry, outbox, as_of, export.ExportSettings(max_logins=None, part_size=None))
+    return read_outbox(outbox).drop("part")
 
 
 def refresh_cycle(

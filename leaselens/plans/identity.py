@@ -75,6 +75,11 @@ def login_map_delta(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
     return access.login_map_delta(read_table(spark, data_dir, "devices"), read_history(spark, data_dir), as_of)
 
 
+def lapsing_logins(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The logins that drop out of the export within a day unless they are renewed."""
+    return access.lapsing_logins(read_table(spark, data_dir, "devices"), as_of)
+
+
 def ip_conflicts(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The addresses that the export would hand to more than one user at once."""
     return access.ip_conflicts(read_table(spark, data_dir, "devices"), as_of)

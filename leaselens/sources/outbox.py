@@ -18,18 +18,18 @@ def write_outbox(outbox: Store, messages: DataFrame) -> None:
 
 
 def read_outbox(outbox: Store) -> DataFrame:
-    """The current messages: ``kind``, ``chunk``, ``entries``, ``xml`` and ``encoded``."""
+    """The current messages. Send the ``encoded`` texts of each ``kind`` and ``chunk`` as one, in ``part`` order."""
     return outbox.read(_OUTBOX)
 
 
 def write_xml_messages(folder: Store, messages: DataFrame) -> None:
-    """Store the messages as text files with one complete XML document on each line."""
-    documents = messages.select("xml")
+    """Store the messages as text files, one XML document to a line. A huge group's goes on over the next lines."""
+    documents = messages.repartition("kind", "chunk").sortWithinPartitions("kind", "chunk", "part").select("xml")
     with folder.transaction():
         folder.create(_XML_MESSAGES, documents.schema, "text")
         folder.replace(_XML_MESSAGES, documents)
 
 
 def read_xml_messages(folder: Store) -> DataFrame:
-    """The current XML documents, as the column ``xml``."""
+    """The lines of the current XML files, as the column ``xml``."""
     return folder.read(_XML_MESSAGES)

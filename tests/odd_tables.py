@@ -187,7 +187,9 @@ class _Tables(Random):
         devices = [self.device(uid, mac) for uid, mac in zip([*range(27), -3], macs, strict=True)]
         # Two exported names on one address: the older lease is as new as the newest on another address.
         clash = [("nas", "10.5.0.1", AS_OF), ("TV ", "10.5.0.1", AS_OF - SECOND), ("tv", "10.5.0.2", AS_OF - SECOND)]
-        for device, (name, ip, time) in zip(devices[-3:], clash, strict=True):
+        # One login that is a week old exactly a day from now, and one a second later.
+        ageing = [("nas", "10.5.0.3", datetime(2024, 1, 25)), ("tv", "10.5.0.4", datetime(2024, 1, 25) + SECOND)]
+        for device, (name, ip, time) in zip(devices[-5:], clash + ageing, strict=True):
             device.update(display_name=name, ip_num=address(ip), lease_time=time)
         groups = [{"uid": uid, "group_name": self.choice(GROUP_NAMES), "description": self.name()} for uid in range(26)]
         prefixes = ["02:00:0a", "02:00:0A ", "02:00:0b", "02:00:0c", " 02:00:0d", "02-00-0a", "blank", None, ""]

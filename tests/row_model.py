@@ -9,6 +9,7 @@ from xml.dom import minidom
 from xml.parsers.expat import ExpatError
 
 from leaselens.functions.times import RESERVED
+from leaselens.operators.forms import ACTIONS
 from leaselens.sources.responses import LEASE_ENTRY, SYSTEM_INFO
 from tests.helpers import AS_OF
 
@@ -90,8 +91,17 @@ def name_of(device):
     return device.get("hostname") if device.get("display_name") is None else device["display_name"]
 
 
-def is_valid_name(name):
-    return name is not None and 1 <= len(name) <= 50
+def form_problem(table, form):
+    action = form["action"]
+    if action not in ACTIONS[table]:
+        return "unknown_action"
+    keys = {"add_static": [], "add_group": [], "add_member": ["group_uid", "device_uid"]}.get(action, ["uid"])
+    if any(form[key] is None for key in keys):
+        return "missing_key"
+    name = {"add_static": "display_name", "edit_static": "display_name", "add_group": "group_name"}.get(action)
+    if name and not 1 <= len(form[name] or "") <= 50:
+        return "bad_name"
+    return "bad_ip" if name == "display_name" and ip_number(form["ip"]) is None else None
 
 
 class Registry:
@@ -103,6 +113,7 @@ class Registry:
             {row["uid"]: dict(row) for row in tables[name]} for name in ("devices", "device_groups", "memberships")
         )
         self.keys = count(10**15)
+        self.outcomes = []
 
     def insert(self, rows, **row):
         uid = next(self.keys)
@@ -131,49 +142,65 @@ class Registry:
         return self
 
     def apply_forms(self):
-        handlers = (self.device_form, self.group_form, self.member_form)
         forms = [(form["seq"], rank, form) for rank, name in enumerate(FORM_TABLES) for form in self.tables[name]]
+        stored = [set(self.devices), set(self.groups), set(self.links)]
         for _, rank, form in sorted(forms, key=lambda item: item[:2]):
-            handlers[rank](form["action"], form)
+            row = (self.devices, self.groups, self.links)[rank].get(form["uid"])
+            outcome = form_problem(FORM_TABLES[rank], form)
+            if not outcome and not form["action"].startswith("add_") and row is None:
+                outcome = "already_deleted" if form["uid"] in stored[rank] else "unknown_row"
+            outcome = outcome or getattr(self, form["action"])(form, row) or "applied"
+            self.outcomes.append({**form, "form_table": FORM_TABLES[rank], "outcome": outcome})
         return self
 
-    def device_form(self, action, form):
-        uid, name, number = form["uid"], form["display_name"], ip_number(form["ip"])
-        device = self.devices.get(uid)
-        static = {"display_name": name, "ip_num": number, "lease_time": AS_OF}
-        complete = is_valid_name(name) and number is not None
-        if action == "add_static" and complete:
-            if not any(same(other["mac"], "st" + name) for other in self.devices.values()):
-                self.insert(self.devices, seq=form["seq"], mac="st" + name, source="form", **static)
-        elif device is None:
-            return
-        elif action == "edit_static" and complete:
-            device.update(static)
-        elif action == "set_display_name":
-            device["display_name"] = name
-        elif action == "delete_static" and number is not None:
-            if same(name, device["display_name"]) and number == device["ip_num"]:
-                del self.devices[uid]
-                self.unlink(lambda link: link["device_uid"] == uid)
-        elif action == "delete_dhcp" and same(form["hostname"], device["hostname"]):
-            del self.devices[uid]
-            self.unlink(lambda link: link["device_uid"] == uid and link["group_uid"])
-
-    def group_form(self, action, form):
-        uid, group = form["uid"], self.groups.get(form["uid"])
-        if action == "add_group" and is_valid_name(form["group_name"]):
-            self.insert(self.groups, seq=form["seq"], group_name=form["group_name"], description=form["description"])
-        elif action == "edit_group" and group:
-            group["description"] = form["description"]
-        elif action == "delete_group" and group and same(form["group_name"], group["group_name"]):
-            del self.groups[uid]
-            self.unlink(lambda link: link["group_uid"] == uid and link["device_uid"])
-
-    def member_form(self, action, form):
-        if action == "add_member" and form["group_uid"] is not None and form["device_uid"] in self.devices:
-            self.insert(self.links, seq=form["seq"], device_uid=form["device_uid"], group_uid=form["group_uid"])
-        elif action == "remove_member" and self.links.get(form["uid"], {}).get("device_uid"):
-            del self.links[form["uid"]]
+    def add_static(self, form, _):
+        mac = "st" + form["display_name"]
+        if any(same(device["mac"], mac) for device in self.devices.values()):
+            return "name_taken"
+        return self.edit_static(form, self.insert(self.devices, seq=form["seq"], mac=mac, source="form"))
+
+    def edit_static(self, form, device):
+        device.update(display_name=form["display_name"], ip_num=ip_number(form["ip"]), lease_time=AS_OF)
+
+    def set_display_name(self, form, device):
+        device["display_name"] = form["display_name"]
+
+    def delete_static(self, form, device):
+        number = ip_number(form["ip"])
+        if number is None or number != device["ip_num"] or not same(form["display_name"], device["display_name"]):
+            return "not_confirmed"
+        del self.devices[form["uid"]]
+        return self.unlink(lambda link: link["device_uid"] == form["uid"])
+
+    def delete_dhcp(self, form, device):
+        if not same(form["hostname"], device["hostname"]):
+            return "not_confirmed"
+        del self.devices[form["uid"]]
+        return self.unlink(lambda link: link["device_uid"] == form["uid"] and link["group_uid"])
+
+    def add_group(self, form, _):
+        self.insert(self.groups, seq=form["seq"], group_name=form["group_name"], description=form["description"])
+
+    def edit_group(self, form, group):
+        group["description"] = form["description"]
+
+    def delete_group(self, form, group):
+        if not same(form["group_name"], group["group_name"]):
+            return "not_confirmed"
+        del self.groups[form["uid"]]
+        return self.unlink(lambda link: link["group_uid"] == form["uid"] and link["device_uid"])
+
+    def add_member(self, form, _):
+        if form["device_uid"] not in self.devices:
+            return "unknown_device"
+        self.insert(self.links, seq=form["seq"], device_uid=form["device_uid"], group_uid=form["group_uid"])
+        return None
+
+    def remove_member(self, form, link):
+        if not link["device_uid"]:
+            return "not_confirmed"
+        del self.links[form["uid"]]
+        return None
 
     def sweep(self):
         def is_expired(device):

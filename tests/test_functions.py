@@ -1,14 +1,14 @@
 """The column expressions, against Python's own parsers. The malformed texts are made up for these tests."""
 
 from datetime import date, datetime
+from xml.etree import ElementTree
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from leaselens.functions.addresses import dotted, network_of, parse_address
-from leaselens.functions.text import folded, or_blank, xml_safe
+from leaselens.functions.text import folded, or_blank, xml_attribute
 from leaselens.functions.times import hour_of, moment, parse_lease_time, parse_release_date, seconds_between
 from tests import row_model
 
@@ -81,5 +81,7 @@ def test_missing_text_becomes_blank(spark):
     assert evaluate(spark, or_blank("value"), [None, "", " \t\r\n", " a b\n"]) == ["blank", "blank", "blank", "a b"]
 
 
-def test_only_characters_that_xml_forbids_are_dropped(spark):
-    assert evaluate(spark, xml_safe(F.col("value")), ["a\x00\x0b￿\t\n<📶\x85"]) == ["a\t\n<📶\x85"]
+def test_an_attribute_loses_only_the_characters_that_xml_forbids(spark):
+    allowed = " a\t\r\n<>&amp;\"'%s📶\x85 "
+    [escaped] = evaluate(spark, xml_attribute("value"), ["\x00\x0b\uffff" + allowed])
+    assert ElementTree.fromstring(f'<entry name="{escaped}"/>').get("name") == allowed

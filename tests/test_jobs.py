@@ -1,7 +1,8 @@
 """What jobs promise beyond their rows: quarantines, safe reruns, resuming, and keys that are never reused."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from pathlib import Path
+from urllib.parse import unquote_plus
 from xml.etree import ElementTree
 
 import pytest
@@ -141,6 +142,25 @@ def test_an_export_replaces_the_one_before_with_whole_documents(spark, registry,
     assert ElementTree.fromstring(line).find("payload/login/entry").attrib == {"name": "two\nlines", "ip": "0.0.0.1"}
 
 
+def test_a_group_rendered_in_parts_is_still_one_document(spark, registry, store, odd_dir, scattered):
+    tiny_parts, model = export.ExportSettings(part_size=3), row_model.Registry(load_tables(odd_dir))
+    export.export_update_messages(registry, store, AS_OF, tiny_parts)
+    export.fill_outbox(registry, store, AS_OF, tiny_parts)
+    assert_rows(message_entries(read_xml_messages(store)), model.message_entries())
+
+    requests, parts = defaultdict(str), read_outbox(store).orderBy("part").collect()
+    for row in parts:
+        requests[row.kind, row.chunk] += row.encoded
+    [folder] = store.paths("xml_messages")
+    sent = [ElementTree.fromstring(unquote_plus(request)) for request in requests.values()]
+    filed = [ElementTree.fromstring(b"<file>%s</file>" % path.read_bytes()) for path in Path(folder).glob("*.txt")]
+
+    assert parts[-1].part > 2
+    for documents in (sent, filed):
+        sizes = [len(members) for document in documents for members in document.iter("members")]
+        assert sorted(sizes) == sorted(map(len, model.rosters().values()))
+
+
 def test_forms_see_the_state_left_by_earlier_ones_and_count_once(spark, store):
     nas = {"uid": 1, "mac": "stnas", "display_name": "nas", "ip_num": 1}
     fill_registry(store, devices=[nas, {"uid": 2, "mac": "aa"}], device_groups=[{"uid": 5, "group_name": "lab"}])

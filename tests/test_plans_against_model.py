@@ -126,6 +126,10 @@ def test_forms_take_effect_one_after_another(spark, data_dir, tables, plan):
         assert uids[0] > max(row["uid"] for row in tables[name])
 
 
+def test_form_outcomes(spark, data_dir, tables):
+    assert_rows(admin.form_outcomes(spark, data_dir), Registry(tables).apply_forms().outcomes)
+
+
 @pytest.mark.parametrize("plan", [exports.refresh_cycle, streams.stream_refresh])
 def test_polling_cycle(spark, data_dir, tables, plan):
     assert_rows(plan(spark, data_dir), Registry(tables).collect_leases().message_entries())
