@@ -20,14 +20,9 @@ def form_outcomes(tables: Mapping[str, DataFrame], forms: DataFrame, as_of: date
     That is ``applied``, its reject reason if it is invalid, ``name_taken`` or ``unknown_device`` for a
     refused addition, and otherwise ``unknown_row``, ``already_deleted`` or ``not_confirmed``.
     """
-    devices, groups, memberships = (tables[name] for name in EDITED_TABLES)
+    devices, memberships = tables["devices"], tables["memberships"]
     gone_devices = materialize(device_deletions(devices, forms))
-    gone_groups = deletions.confirmed_group_deletions(groups, forms)
-    fates = (
-        _fates("device_changes", devices, gone_devices.withColumnRenamed("device_uid", "uid"))
-        .union(_fates("group_changes", groups, gone_groups.withColumnRenamed("group_uid", "uid")))
-        .union(_membership_fates(memberships, forms, gone_devices, gone_groups))
-    )
+    fates = _fates(tables, forms, gone_devices)
     refusals = additions.add_static_devices(devices, forms, as_of, 0, gone_devices).refused.union(
         additions.add_members(memberships, devices, forms, 0, gone_devices).refused
     )
@@ -47,21 +42,20 @@ def form_outcomes(tables: Mapping[str, DataFrame], forms: DataFrame, as_of: date
     return lookup(judged, fates, ["form_table", "uid"], "left").select(*key, "action", outcome)
 
 
-def _fates(form_table: str, rows: DataFrame, gone: DataFrame) -> DataFrame:
-    """Each stored row with the form that deletes it directly, and the one whose cascade takes it along."""
-    cascaded_at = F.col("cascaded_at") if "cascaded_at" in rows.columns else F.lit(None).cast("long")
-    return rows.join(gone, "uid", "left").select(
-        F.lit(form_table).alias("form_table"),
-        "uid",
-        F.lit(True).alias("stored"),
-        "deleted_at",
-        cascaded_at.alias("cascaded_at"),
-    )
+def _fates(tables: Mapping[str, DataFrame], forms: DataFrame, gone_devices: DataFrame) -> DataFrame:
+    """Each stored row by ``form_table`` and ``uid``: when a form deletes it, and when a cascade takes it along."""
 
+    def fates(form_table: str, rows: DataFrame, gone: DataFrame, cascaded_at: str = "NULL") -> DataFrame:
+        return rows.join(gone, "uid", "left").selectExpr(
+            f"'{form_table}' AS form_table", "uid", "true AS stored", "deleted_at", f"{cascaded_at} AS cascaded_at"
+        )
 
-def _membership_fates(
-    memberships: DataFrame, forms: DataFrame, gone_devices: DataFrame, gone_groups: DataFrame
-) -> DataFrame:
+    devices, groups, memberships = (tables[name] for name in EDITED_TABLES)
+    gone_groups = deletions.confirmed_group_deletions(groups, forms)
+    gone_links = deletions.confirmed_removals(memberships, forms)
     links = deletions.with_group_cascade(deletions.with_device_cascade(memberships, gone_devices), gone_groups)
-    cascading = links.withColumn("cascaded_at", F.least("device_cascade", "group_cascade"))
-    return _fates("member_changes", cascading, deletions.confirmed_removals(memberships, forms))
+    return (
+        fates("device_changes", devices, gone_devices.withColumnRenamed("device_uid", "uid"))
+        .union(fates("group_changes", groups, gone_groups.withColumnRenamed("group_uid", "uid")))
+        .union(fates("member_changes", links, gone_links, "least(device_cascade, group_cascade)"))
+    )

@@ -8,17 +8,16 @@ lie at any depth and their order across depths decides ties; the file source kee
 before the break in a cut-off document. So each task runs a strict parser over Arrow batches.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from typing import NamedTuple
 from xml.etree import ElementTree
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from leaselens.functions.text import WHITE_SPACE
+from leaselens.functions.text import stripped
 from leaselens.schemas import STATUS_FIELDS
 
 
@@ -67,52 +66,52 @@ def distinct_documents(documents: DataFrame) -> DataFrame:
     return documents.withColumn("_text", unnumbered).dropDuplicates(["doc_id", "_text"]).drop("_text")
 
 
-def split_responses(documents: DataFrame, layout: Layout) -> DataFrame:
-    """One row per element, numbered by ``entry_no``, and one per unusable document, with a ``reject_reason``.
-
-    A column is null if its child is missing and empty if the child is. Only unusable documents keep
-    their ``xml``.
-    """
-    element, columns, tags = layout.element, list(layout.children), list(layout.children.values())
+def _parsed(xml: Column, layout: Layout) -> Column:
+    """A struct of a document's ``elements``, each with its children's texts, or else its ``defect``."""
+    element, tags = layout.element, tuple(layout.children.values())
+    fields = ", ".join(f"{name}: string" for name in layout.children)
+    texts = pa.struct([(name, pa.string()) for name in layout.children])
+    result = pa.struct([("elements", pa.list_(texts)), ("defect", pa.string())])
 
     # Both are nested, so that they are shipped by value and executors don't need this package.
-    def parse(doc_id: int | None, xml: bytes | None) -> tuple[list[ElementTree.Element], str | None]:
-        if doc_id is None:
-            return [], "missing_doc_id"
-        if not xml or xml.isspace():
+    def parse(document: bytes | None) -> tuple[list[tuple], str | None]:
+        if not document or document.isspace():
             return [], "empty_document"
         try:
-            root = ElementTree.fromstring(xml, ElementTree.XMLParser(encoding="utf-8"))
+            root = ElementTree.fromstring(document, ElementTree.XMLParser(encoding="utf-8"))
         except ElementTree.ParseError:
             return [], "malformed_xml"
-        found = list(root.iter(element))
+        found = [tuple(map(node.findtext, tags)) for node in root.iter(element)]
         return found, "error_response" if not found and root.get("status") == "error" else None
 
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sources, numbers, reasons, texts = [], [], [], [[] for _ in tags]
-            for index, (doc_id, xml) in enumerate(zip(batch["doc_id"], batch["xml"], strict=True)):
-                found, reason = parse(doc_id.as_py(), xml.as_py())
-                nodes = [ElementTree.Element(element)] if reason else found
-                sources += [index] * len(nodes)
-                numbers += [None] if reason else range(1, len(nodes) + 1)
-                reasons += [reason] * len(nodes)
-                for tag, values in zip(tags, texts, strict=True):
-                    values += [node.findtext(tag) for node in nodes]
-            origin, reason_column = pa.array(sources, pa.int32()), pa.array(reasons, pa.string())
-            kept = batch.drop_columns("xml").take(origin)
-            fields = [pc.utf8_trim(pa.array(values, pa.string()), WHITE_SPACE) for values in texts]
-            rejected_xml = batch["xml"].take(pc.if_else(reason_column.is_valid(), origin, None))
-            yield pa.record_batch(
-                [*kept.columns, pa.array(numbers, pa.int32()), *fields, rejected_xml, reason_column],
-                [*kept.schema.names, "entry_no", *columns, "xml", "reject_reason"],
-            )
-
-    passing = [f"`{name}` {kind}" for name, kind in documents.drop("xml").dtypes]
-    added = ["entry_no int", *(f"{name} string" for name in columns), "xml binary", "reject_reason string"]
-    rows = documents.withColumn("xml", F.col("xml").cast("binary")).mapInArrow(split, ", ".join(passing + added))
-    rest = rows.drop("doc_id", "entry_no").columns
-    return rows.withColumn("xml", F.col("xml").cast("string")).select("doc_id", "entry_no", *rest)
+    @F.arrow_udf(f"elements array<struct<{fields}>>, defect string")
+    def parse_documents(documents: pa.Array) -> pa.Array:
+        return pa.array([parse(document) for document in documents.to_pylist()], result)
+
+    # Marked as nondeterministic only so that no filter gets a copy of the parser.
+    return parse_documents.asNondeterministic()(xml.cast("binary"))
+
+
+def split_responses(documents: DataFrame, layout: Layout) -> DataFrame:
+    """One row per element, numbered by ``entry_no``, and one per unusable document, with a ``reject_reason``.
+
+    A column is null if its child is missing and empty if the child is. Only unusable documents keep
+    their ``xml``.
+    """
+    passing = documents.drop("doc_id", "xml").columns
+    reason = F.when(F.isnull("doc_id"), "missing_doc_id").otherwise(F.col("parsed.defect"))
+    judged = documents.withColumn("parsed", _parsed(F.col("xml"), layout)).select(
+        "doc_id",
+        *passing,
+        F.when(reason.isNull(), F.col("parsed.elements")).alias("elements"),
+        F.when(reason.isNotNull(), F.col("xml")).alias("xml"),
+        reason.alias("reject_reason"),
+    )
+    rows = judged.select("*", F.posexplode_outer("elements").alias("index", "element"))
+    texts = [stripped(F.col("element")[name]).alias(name) for name in layout.children]
+    return rows.dropna(how="all", subset=["index", "reject_reason"]).select(
+        "doc_id", (F.col("index") + 1).alias("entry_no"), *passing, *texts, "xml", "reject_reason"
+    )
 
 
 def parsed_rows(split: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import pytest
 
-from leaselens.plans import groups, history, identity, leases
+from leaselens.plans import firewalls, groups, history, identity, leases
 from leaselens.sources.tables import spread
 
 
@@ -49,6 +49,10 @@ def test_filters_do_not_repeat_the_parsing(spark, odd_dir, explain):
     assert explain(history.hostname_changes(spark, odd_dir)).count("make_timestamp") == 1
 
 
+def test_documents_are_parsed_once(spark, odd_dir, explain):
+    assert explain(firewalls.poll_gaps(spark, odd_dir), "simple").count("ArrowEvalPython") == 1
+
+
 def test_winners_are_picked_before_the_shuffle(spark, odd_dir, explain):
     physical = explain(leases.newest_lease_per_mac(spark, odd_dir))
     assert "partial_max_by" in physical
