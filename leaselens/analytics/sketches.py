@@ -52,8 +52,8 @@ def approx_chatty_macs(leases: DataFrame, share: float = 0.002) -> DataFrame:
     if not 0.0001 <= share <= 1:
         raise ValueError("the share must lie between 0.0001 and 1")
     tracked, listed = F.lit(ceil(16 / share)), F.lit(ceil(2 / share))
-    # Neighbouring rows go to the same group, so each task keeps only a few sketches.
-    groups = leases.groupBy(F.pmod(F.shiftright("seq", 24), F.lit(_MERGE_GROUPS))).agg(
+    dealt = leases.select("mac_key", (F.spark_partition_id() % _MERGE_GROUPS).alias("group"))
+    groups = dealt.groupBy("group").agg(
         F.call_function("approx_top_k_accumulate", F.col("mac_key"), tracked).alias("sketch"),
         F.count("*").alias("total"),
     )

@@ -21,6 +21,7 @@ from leaselens.operators.leases import (
 )
 from leaselens.operators.status import merge_status
 from leaselens.operators.vendors import enrich_vendors
+from leaselens.session import run_together
 from leaselens.sources.registry import create_registry, key_marks
 from leaselens.sources.store import Store
 
@@ -29,8 +30,13 @@ def _upsert_devices(
     registry: Store, feed: str, entries: DataFrame, arrival: Sequence[str], vendors: DataFrame | None
 ) -> None:
     with registry.transaction():
-        winners = intake.admit(registry, feed, lease_winners(sift_entries(entries), arrival))
-        merged = merge_winners(registry.read("devices"), winners, key_marks(registry, "devices")["devices"])
+        devices = registry.read("devices")
+        marks, winners = run_together(
+            registry.spark,
+            lambda: key_marks(registry, "devices"),
+            lambda: intake.admit(registry, feed, lease_winners(sift_entries(entries), arrival)),
+        )
+        merged = merge_winners(devices, winners, marks["devices"])
         registry.replace("devices", merged if vendors is None else enrich_vendors(merged, vendors))
 
 
@@ -43,8 +49,8 @@ def collect_leases(registry: Store, documents: DataFrame, vendors: DataFrame, in
 def collect_firewall_status(registry: Store, documents: DataFrame) -> None:
     """Upsert the stored status of each firewall from system responses."""
     with registry.transaction():
-        snapshots = intake.admit_latest_snapshots(registry, documents)
         mark = key_marks(registry, "firewall_status")["firewall_status"]
+        snapshots = intake.admit_latest_snapshots(registry, documents)
         registry.replace("firewall_status", merge_status(registry.read("firewall_status"), snapshots, mark))
 
 

@@ -39,7 +39,8 @@ def pytest_collection_modifyitems(config, items):
 
 @pytest.fixture(scope="session")
 def spark():
-    session = SparkSession.builder.master("local[4]").config(map={**SETTINGS, **TEST_SETTINGS}).getOrCreate()
+    """Four cores, and as on a cluster, a task that fails is tried again."""
+    session = SparkSession.builder.master("local[4, 2]").config(map={**SETTINGS, **TEST_SETTINGS}).getOrCreate()
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

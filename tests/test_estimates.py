@@ -81,7 +81,7 @@ def test_chatty_macs_on_the_limits_among_far_more_macs_than_the_sketch_holds(spa
         .when((number % 1000 == 1) & (number > 2000), "too quiet")
         .otherwise(number.cast("string"))
     )
-    leases = spark.range(600_000).select((number * 1000).alias("seq"), mac.alias("mac_key"))
+    leases = spark.range(600_000).select(mac.alias("mac_key"))
     counts = Counter(dict(leases.filter(F.col("mac_key") > "a").groupBy("mac_key").count().collect()))
     counts.update(range(600_000 - counts.total()))
     assert (counts["steady"], counts["burst"], counts["too quiet"]) == (1200, 1200, 598)

@@ -6,10 +6,12 @@ from urllib.parse import unquote_plus
 from xml.etree import ElementTree
 
 import pytest
+from pyspark import TaskContext
 
 from leaselens.jobs import admin, collect, cycles, export, maintenance, setup
 from leaselens.operators.forms import combine_forms
 from leaselens.operators.messages import message_entries
+from leaselens.plans.sql import statement
 from leaselens.plans.workspace import trial_registry
 from leaselens.schemas import FORM_TABLES, REGISTRY
 from leaselens.sources.outbox import read_outbox, read_xml_messages
@@ -17,7 +19,7 @@ from leaselens.sources.quarantine import read_quarantine
 from leaselens.sources.store import Store
 from leaselens.sources.tables import read_forms, read_table, read_tables
 from tests import row_model
-from tests.helpers import AS_OF, assert_rows, bag, entry, fill_registry, load_tables, table, values
+from tests.helpers import AS_OF, assert_rows, bag, entry, fill_registry, load_tables, run_sql, table, values
 
 
 class Stopped(Exception):
@@ -93,6 +95,17 @@ def test_leases_and_status_are_saved_together(spark, registry, odd_dir, monkeypa
     assert registry.version == 1
 
 
+def test_tasks_that_die_halfway_change_nothing(spark, store, odd_dir):
+    def dying_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("lost executor")
+
+    entries, vendors = read_tables(spark, odd_dir, "raw_leases", "mac_vendors")
+    collect.backfill_registry(store, entries.repartition(3).mapInArrow(dying_once, entries.schema), vendors, 1)
+    assert bag(store.read("devices").collect()) == bag(run_sql(odd_dir, statement("backfill_registry"))[1])
+
+
 def test_collecting_one_interface(spark, registry, odd_dir):
     collect.collect_leases(registry, *read_tables(spark, odd_dir, "lease_docs", "mac_vendors"), "ethernet1/2")
 

@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import KMeansModel
 
 from leaselens.jobs import learning
 from leaselens.models import behaviour, vendor_names
@@ -82,6 +83,14 @@ def test_as_many_classes_are_used_as_the_points_allow(spark, nights):
     assert {row.cluster for row in classes} == set(range(min(4, len(set(nights)))))
 
 
+def test_a_centre_without_points_is_moved_to_where_it_is_needed(spark, monkeypatch):
+    stranded = [np.array([night, 0.0, 0.0]) for night in (0.0, 0.5, 9.0)]
+    monkeypatch.setattr(KMeansModel, "clusterCenters", lambda _: stranded)
+    rows = [(night, 0.0, 0.0) for night in (0.0, 0.02, 0.3, 0.32, 0.6, 0.62, 0.98, 1.0)]
+    centres = behaviour.fit_centres(spark.createDataFrame(rows, behaviour.FEATURES))
+    assert [centre[0] for centre in centres] == pytest.approx([0.01, 0.31, 0.61, 0.99])
+
+
 def test_demand_forecast_is_the_least_squares_fit(spark, data_dir):
     days = [AS_OF.date() + timedelta(days=offset) for offset in range(-30, 7)]
     design = np.array([(1, number, day.weekday() >= 5) for number, day in enumerate(days)], float)
