@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from leaselens.distributed.ordering import collapse_runs, rank_within
 from leaselens.distributed.scratch import materialize
-from leaselens.functions.times import epoch_seconds, hour_of, parse_release_date, seconds_between
+from leaselens.functions.times import epoch_seconds, parse_release_date, seconds_between
 from leaselens.operators.status import accepted_snapshots
 from leaselens.schemas import CONTENTS, VERSION_FIELDS
 
@@ -17,8 +17,8 @@ MAPPING_LIFE_SECONDS = 45 * 60
 
 def firewall_version_history(snapshots: DataFrame) -> DataFrame:
     """The numbered periods during which a firewall reported the same software and content versions."""
-    order = ["polled_at", "doc_id", "entry_no"]
-    runs = collapse_runs(accepted_snapshots(snapshots), "serial", order, hour_of("polled_at"), VERSION_FIELDS)
+    order, minute = ["polled_at", "doc_id", "entry_no"], F.floor(epoch_seconds("polled_at") / 60)
+    runs = collapse_runs(accepted_snapshots(snapshots), "serial", order, minute, VERSION_FIELDS)
     return rank_within(runs.drop("next"), "serial", ["first"]).select(
         "serial",
         F.col("position").cast("int").alias("run_no"),

@@ -118,7 +118,7 @@ def test_lookup_between_two_aggregates_still_splits_a_hot_key(spark, many_partit
     assert "skew=true" in result._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("kind", ["long", "string"])
+@pytest.mark.parametrize("kind", ["long", pytest.param("string", marks=pytest.mark.thorough)])
 def test_components_of_a_long_chain_a_hub_and_scraps(spark, many_partitions, kind):
     random, node = Random(2), {"long": int, "string": str}[kind]
     chain, hub = list(pairwise(range(400))), [(1000, leaf) for leaf in range(1001, 1300)]
