@@ -16,7 +16,7 @@ _BATCHES_IN_MEMORY = 100
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For each ``node`` of the edges ``(a, b)``: its ``component``'s smallest node and ``component_size``.
+    """Each ``node`` of the edges ``(a, b)`` with its ``component`` (its smallest node) and ``component_size``.
 
     Every task shrinks the edges it holds to stars. A node that ends up in several stars links
     their roots, and those links are the next, smaller graph. Roots are picked by hash, so even a
