@@ -116,6 +116,7 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
     connect = spark._jvm.java.sql.DriverManager.getConnection
     connect(f"{url};create=true").close()
     try:
+        # More writers only contend for the same pages in this one process.
         yield Database(url, connections=2)
     finally:
         try:
