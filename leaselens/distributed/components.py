@@ -46,28 +46,32 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return lookup(labels, summary, "label").drop("label")
 
 
+def merge_roots(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Add the links ``a[i]``-``b[i]`` to a forest in which every node points at the lowest node of its tree."""
+    # Hook the later root of every link onto the earlier one, then flatten the trees.
+    while (apart := root[a] != root[b]).any():
+        a, b = a[apart], b[apart]
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
+def _stars_of(pairs: np.ndarray) -> pd.DataFrame:
+    ends, nodes = pd.factorize(pairs.ravel())
+    priority = pd.util.hash_array(nodes).view(np.int64)
+    by_priority = np.argsort(priority)
+    root = merge_roots(np.arange(len(nodes)), *np.argsort(by_priority)[ends].reshape(-1, 2).T)
+    nodes, priority = nodes[by_priority], priority[by_priority]
+    return pd.DataFrame({"node": nodes, "root": nodes[root], "priority": priority[root]})
+
+
 def _local_stars(links: DataFrame) -> DataFrame:
     """Point each node in a portion of the links at the ``root`` of its component within that portion."""
 
-    # Both are nested, so that they are shipped by value and executors don't need this package.
-    def stars_of(pairs: np.ndarray) -> pd.DataFrame:
-        ends, nodes = pd.factorize(pairs.ravel())
-        priority = pd.util.hash_array(nodes).view(np.int64)
-        by_priority = np.argsort(priority)
-        a, b = np.argsort(by_priority)[ends].reshape(-1, 2).T
-        root = np.arange(len(nodes))
-        # Hook the later root of every link onto the earlier one, then flatten the trees.
-        while (apart := root[a] != root[b]).any():
-            a, b = a[apart], b[apart]
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root[root] != root).any():
-                root = root[root]
-        nodes, priority = nodes[by_priority], priority[by_priority]
-        return pd.DataFrame({"node": nodes, "root": nodes[root], "priority": priority[root]})
-
     def shrink(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         while portion := list(islice(batches, _BATCHES_IN_MEMORY)):
-            yield stars_of(pd.concat(portion).to_numpy())
+            yield _stars_of(pd.concat(portion).to_numpy())
 
     kind = links.schema["a"].dataType.simpleString()
     return links.mapInPandas(shrink, f"node {kind}, root {kind}, priority bigint")

@@ -1,7 +1,5 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
-import tempfile
-
 from pyspark.sql import DataFrame, SparkSession
 
 from leaselens.sources.files import temporary_folder
@@ -16,13 +14,11 @@ def is_single_machine(spark: SparkSession) -> bool:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a single machine may leave it unset."""
+    """The folder named by ``spark.checkpoint.dir``; without one, a new folder in the session's warehouse."""
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not is_single_machine(spark):
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="leaselens-")
+        folder = temporary_folder(spark, spark.conf.get("spark.sql.warehouse.dir"))
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
