@@ -24,9 +24,9 @@ class TrainingSettings:
     filters_per_width: int = 8
     dimensions: int = 8
     min_texts: int = 3
-    steps: int = 400
+    steps: int = 300
     batch_size: int = 32
-    learning_rate: float = 0.01
+    learning_rate: float = 0.003
     embedding_rate: float = 0.02
     word_dropout: float = 0.2
     seed: int = 0
@@ -126,16 +126,31 @@ def _untrained(
 def _marker_chances(texts: Sequence[np.ndarray], labels: np.ndarray, min_texts: int) -> tuple[np.ndarray, np.ndarray]:
     """The frequent buckets, and the chance that each marks class 1 rather than occurring regardless of class.
 
-    Beforehand one bucket in a thousand is taken for a marker, and 95% of a marker's texts are of class 1.
+    Beforehand one bucket in a thousand is taken for a marker, and 95% of a marker's texts are of
+    class 1. Markers are picked strongest first, and a word has to share the credit for a text with
+    those already found in it, so one that merely accompanies markers doesn't become one.
     """
-    distinct = [np.unique(text) for text in texts]
-    buckets, counts = np.unique(np.concatenate([np.empty(0, np.uint32), *distinct]), return_counts=True)
+    distinct, nothing = [np.unique(text) for text in texts], np.empty(0, np.uint32)
+    buckets, counts = np.unique(np.concatenate([nothing, *distinct]), return_counts=True)
     buckets, counts = buckets[counts >= min_texts], counts[counts >= min_texts]
-    marked = np.sort(np.concatenate([np.empty(0, np.uint32), *(distinct[i] for i in np.flatnonzero(labels))]))
-    positive = np.searchsorted(marked, buckets, side="right") - np.searchsorted(marked, buckets)
+
+    marked = [distinct[i] for i in np.flatnonzero(labels)]
+    words = pd.Index(buckets).get_indexer(np.concatenate([nothing, *marked]))
+    owners = np.repeat(np.arange(len(marked)), [len(text) for text in marked])[words >= 0]
+    words = words[words >= 0]
+    positive = np.bincount(words, minlength=len(buckets))
     usual = (positive.sum() + 1) / (counts.sum() + 2)
-    evidence = positive * np.log(0.95 / usual) + (counts - positive) * np.log(0.05 / (1 - usual))
-    return buckets, _sigmoid(evidence + np.log(0.001))
+    per_text, against = np.log(0.95 / usual), (counts - positive) * np.log(0.05 / (1 - usual)) + np.log(0.001)
+
+    chances, sharers = np.zeros(len(buckets)), np.ones(len(marked))
+    while len(words):
+        log_odds = np.bincount(words, 1 / sharers[owners])[words] * per_text + against[words]
+        strongest = words[log_odds.argmax()]
+        chances[strongest] = _sigmoid(log_odds.max())
+        sharers[owners[words == strongest]] += chances[strongest]
+        is_open = (log_odds > -3) & (words != strongest)
+        words, owners = words[is_open], owners[is_open]
+    return buckets, chances
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
