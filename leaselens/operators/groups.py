@@ -76,33 +76,18 @@ def roster_links(groups: DataFrame, memberships: DataFrame) -> DataFrame:
     return lookup(memberships, keyed, "group_uid").select("group_key", "device_uid")
 
 
-def roster_parts(devices: DataFrame, groups: DataFrame, memberships: DataFrame, part_size: int | None) -> DataFrame:
-    """The rosters, with the ``members`` of a large one dealt into ``parts`` rows, numbered by ``part`` from 1.
-
-    A part gets about ``part_size`` names at most, so no task or row has to hold a huge group. With
-    None every roster is a single part.
-    """
-    named = groups.withColumn("group_key", folded("group_name")).dropna(subset="group_key")
-    titles = named.groupBy("group_key").agg(F.min("group_name").alias("group_name"))
-    names = _distinct_names(devices, roster_links(groups, memberships), "group_key")
-    rows = titles.unionByName(names, allowMissingColumns=True)
-    if part_size is None:
-        rows = rows.withColumn("parts", F.lit(1))
-    else:
-        sizes = memberships.groupBy(F.col("group_uid").alias("uid")).count().join(named, "uid")
-        needs = sizes.groupBy("group_key").agg(F.ceil(F.sum("count") / part_size).cast("int").alias("parts"))
-        rows = lookup(rows, needs.filter("parts > 1"), "group_key", "left").fillna({"parts": 1})
-    # A title goes to every part of its roster, and a name to one.
-    part = F.expr("explode(IF(name IS NULL, sequence(1, parts), array(1 + pmod(hash(name), parts))))")
-    gathered = rows.withColumn("part", part).groupBy("group_key", "part", "parts")
-    members = F.sort_array(F.collect_list("name"))
-    return gathered.agg(F.min("group_name").alias("group_name"), members.alias("members")).drop("group_key")
+def roster_names(devices: DataFrame, groups: DataFrame, memberships: DataFrame) -> DataFrame:
+    """Each ``group_key`` of ``roster_links`` with each of its distinct member names."""
+    return _distinct_names(devices, roster_links(groups, memberships), "group_key")
 
 
 def group_rosters(devices: DataFrame, groups: DataFrame, memberships: DataFrame) -> DataFrame:
     """Each ``group_name`` with its sorted, distinct ``members``, as the firewall receives it. Empty groups stay.
 
-    Joining and removing repeats are spread by member, but the finished list has to fit in its row.
-    ``roster_parts`` and ``group_member_names`` have no such limit.
+    Joining and removing repeats are spread by member, and a group is gathered only in the last step.
+    The finished list has to fit in its row; ``roster_names`` has no such limit.
     """
-    return roster_parts(devices, groups, memberships, part_size=None).select("group_name", "members")
+    titles = groups.select(folded("group_name").alias("group_key"), "group_name").dropna()
+    rows = titles.unionByName(roster_names(devices, groups, memberships), allowMissingColumns=True)
+    members = F.sort_array(F.collect_list("name")).alias("members")
+    return rows.groupBy("group_key").agg(F.min("group_name").alias("group_name"), members).drop("group_key")

@@ -4,9 +4,8 @@ A login message holds ``payload/login/entry`` elements with a ``name`` and an ``
 holds ``payload/groups/entry`` with the group's ``name`` and one ``members/entry`` per member. There
 are no logouts: the firewall lets a mapping lapse unless it is sent again.
 
-The firewall replaces a group with the list it is sent, so a group is always whole in one message.
-The text of a huge group's message wouldn't fit in one row, though. It is rendered by many tasks as
-several rows, numbered by ``part``, which joined in that order are the one document.
+The firewall replaces a group with the list it is sent, so a group is always whole in one message,
+and every message is one row. A message beyond Spark's 2 GB for a row fails the job; it is never cut.
 """
 
 from collections.abc import Iterator
@@ -31,9 +30,6 @@ _GROUP_HEAD = f'{_OPEN}<groups><entry name="%s"><members>'
 _MEMBER = '<entry name="%s"/>'
 _GROUP_TAIL = f"</members></entry></groups>{_CLOSE}"
 
-# A later part repeats the head in a comment, in hexadecimal, so that it can be read on its own.
-_CONTINUED = "<!--%s-->"
-
 _ENTRY_COLUMNS = ("kind", "group_name", "name", "ip")
 
 
@@ -56,28 +52,22 @@ def login_messages(exported: DataFrame, max_logins: int | None = DEFAULT_MAX_LOG
     return spans.select(
         F.lit("login").alias("kind"),
         chunk.alias("chunk"),
-        F.lit(1).alias("part"),
         F.size("logins").cast("long").alias("entries"),
         filled(_LOGIN_MESSAGE, F.array_join("logins", "")).alias("xml"),
     )
 
 
 def group_messages(rosters: DataFrame) -> DataFrame:
-    """One message per group of ``roster_parts``, empty ones too. Its ``chunk`` is the group's name."""
+    """One message per group of ``group_rosters``, empty ones too. Its ``chunk`` is the group's name."""
 
     def member(name: Column) -> Column:
         return filled(_MEMBER, xml_attribute(name))
 
     head = filled(_GROUP_HEAD, xml_attribute("group_name"))
-    xml = F.concat(
-        F.when(F.col("part") == 1, head).otherwise(filled(_CONTINUED, F.hex(head))),
-        F.array_join(F.transform("members", member), ""),
-        F.when(F.col("part") == F.col("parts"), _GROUP_TAIL).otherwise(""),
-    )
+    xml = F.concat(head, F.array_join(F.transform("members", member), ""), F.lit(_GROUP_TAIL))
     return rosters.select(
         F.lit("group").alias("kind"),
         F.col("group_name").alias("chunk"),
-        "part",
         F.size("members").cast("long").alias("entries"),
         xml.alias("xml"),
     )
@@ -86,7 +76,7 @@ def group_messages(rosters: DataFrame) -> DataFrame:
 def build_update_messages(
     exported: DataFrame, rosters: DataFrame, max_logins: int | None = DEFAULT_MAX_LOGINS
 ) -> DataFrame:
-    """All messages of one export: ``kind``, ``chunk``, ``part``, the number of ``entries`` and one line of ``xml``."""
+    """All messages of one export: ``kind``, ``chunk``, the number of ``entries`` and one line of ``xml``."""
     return login_messages(exported, max_logins).unionByName(group_messages(rosters))
 
 
@@ -101,24 +91,21 @@ def message_entries(messages: DataFrame) -> DataFrame:
     This shows what a firewall would be told, and fails on a message that isn't well-formed. It avoids
     ``from_xml``, whose time grows with the square of a group's members.
     """
+    return messages.select("xml").mapInArrow(_read_back, ", ".join(f"{name} string" for name in _ENTRY_COLUMNS))
+
+
+def _entries(xml: str) -> Iterator[tuple[str | None, ...]]:
+    root = ElementTree.fromstring(xml)
+    for login in root.iterfind("payload/login/entry"):
+        yield "login", None, login.get("name"), login.get("ip")
+    for group in root.iterfind("payload/groups/entry"):
+        yield "group", group.get("name"), None, None
+        for member in group.iterfind("members/entry"):
+            yield "member", group.get("name"), member.get("name"), None
+
 
-    # Both are nested, so that they are shipped by value and executors don't need this package.
-    def entries(xml: str) -> Iterator[tuple[str | None, ...]]:
-        is_first = xml.startswith(_OPEN)
-        head = "" if is_first else bytes.fromhex(xml[len("<!--") : xml.index("-->")]).decode()
-        root = ElementTree.fromstring(head + xml + ("" if xml.endswith(_CLOSE) else _GROUP_TAIL))
-        for login in root.iterfind("payload/login/entry"):
-            yield "login", None, login.get("name"), login.get("ip")
-        for group in root.iterfind("payload/groups/entry"):
-            if is_first:
-                yield "group", group.get("name"), None, None
-            for member in group.iterfind("members/entry"):
-                yield "member", group.get("name"), member.get("name"), None
-
-    def read_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        row_type = pa.struct([(name, pa.string()) for name in _ENTRY_COLUMNS])
-        for batch in batches:
-            rows = [entry for xml in batch["xml"].to_pylist() for entry in entries(xml)]
-            yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
-
-    return messages.select("xml").mapInArrow(read_back, ", ".join(f"{name} string" for name in _ENTRY_COLUMNS))
+def _read_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    row_type = pa.struct([(name, pa.string()) for name in _ENTRY_COLUMNS])
+    for batch in batches:
+        rows = [entry for xml in batch["xml"].to_pylist() for entry in _entries(xml)]
+        yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))

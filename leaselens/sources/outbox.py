@@ -18,13 +18,13 @@ def write_outbox(outbox: Store, messages: DataFrame) -> None:
 
 
 def read_outbox(outbox: Store) -> DataFrame:
-    """The current messages. Send the ``encoded`` texts of each ``kind`` and ``chunk`` as one, in ``part`` order."""
+    """The current messages. Each ``encoded`` text is one request to the firewall."""
     return outbox.read(_OUTBOX)
 
 
 def write_xml_messages(folder: Store, messages: DataFrame) -> None:
-    """Store the messages as text files, one XML document to a line. A huge group's goes on over the next lines."""
-    documents = messages.repartition("kind", "chunk").sortWithinPartitions("kind", "chunk", "part").select("xml")
+    """Store the messages as text files, one XML document to a line."""
+    documents = messages.select("xml")
     with folder.transaction():
         folder.create(_XML_MESSAGES, documents.schema, "text")
         folder.replace(_XML_MESSAGES, documents)

@@ -38,9 +38,10 @@ def pytest_collection_modifyitems(config, items):
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     """Four cores, and as on a cluster, a task that fails is tried again."""
-    session = SparkSession.builder.master("local[4, 2]").config(map={**SETTINGS, **TEST_SETTINGS}).getOrCreate()
+    shared = {"spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared"))}
+    session = SparkSession.builder.master("local[4, 2]").config(map=SETTINGS | TEST_SETTINGS | shared).getOrCreate()
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -188,7 +188,11 @@ def test_large_families_are_connected_without_listing_their_pairs(spark):
     assert found == {0: set(range(0, 40_000, 2)), 1: set(range(1, 40_000, 2))}
 
 
-def test_a_cluster_never_falls_back_to_a_local_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+def test_the_shared_folder_comes_from_the_settings(spark, monkeypatch):
+    assert shared_folder(spark) == spark.conf.get("spark.checkpoint.dir")
+
+    chosen = []
+    context = SimpleNamespace(getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
+    session = SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "hdfs://cluster/warehouse"})
+    monkeypatch.setattr("leaselens.distributed.scratch.temporary_folder", lambda _, parent: f"{parent}/new")
+    assert [shared_folder(session)] == chosen == ["hdfs://cluster/warehouse/new"]

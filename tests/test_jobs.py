@@ -1,12 +1,13 @@
 """What jobs promise beyond their rows: quarantines, safe reruns, resuming, and keys that are never reused."""
 
-from collections import Counter, defaultdict
+from collections import Counter
 from pathlib import Path
 from urllib.parse import unquote_plus
 from xml.etree import ElementTree
 
 import pytest
 from pyspark import TaskContext
+from pyspark.errors import PythonException
 
 from leaselens.jobs import admin, collect, cycles, export, maintenance, setup
 from leaselens.operators.forms import combine_forms
@@ -155,23 +156,26 @@ def test_an_export_replaces_the_one_before_with_whole_documents(spark, registry,
     assert ElementTree.fromstring(line).find("payload/login/entry").attrib == {"name": "two\nlines", "ip": "0.0.0.1"}
 
 
-def test_a_group_rendered_in_parts_is_still_one_document(spark, registry, store, odd_dir, scattered):
-    tiny_parts, model = export.ExportSettings(part_size=3), row_model.Registry(load_tables(odd_dir))
-    export.export_update_messages(registry, store, AS_OF, tiny_parts)
-    export.fill_outbox(registry, store, AS_OF, tiny_parts)
-    assert_rows(message_entries(read_xml_messages(store)), model.message_entries())
+def test_a_huge_group_is_one_whole_document_in_every_form(spark, store, tmp_path, scattered):
+    numbers, outbox = spark.range(150_000), Store(spark, tmp_path / "outbox")
+    fill_registry(store, device_groups=[{"uid": 1, "group_name": "everyone"}, {"uid": 2, "group_name": "nobody"}])
+    devices = numbers.selectExpr("id AS uid", "string(id) AS mac", "concat('host-', id) AS hostname")
+    store.replace("devices", table(spark, "devices").unionByName(devices, allowMissingColumns=True))
+    store.replace("memberships", numbers.selectExpr("id AS uid", "id AS device_uid", "1 AS group_uid"))
+    export.export_update_messages(store, outbox, AS_OF)
+    export.fill_outbox(store, outbox, AS_OF)
+
+    [folder] = outbox.paths("xml_messages")
+    lines = [line for path in Path(folder).glob("*.txt") for line in path.read_text().splitlines()]
+    for texts in (lines, map(unquote_plus, values(read_outbox(outbox), "encoded"))):
+        sizes = [len(ElementTree.fromstring(text).find("payload/groups/entry/members")) for text in texts]
+        assert sorted(sizes) == [0, 150_000]
 
-    requests, parts = defaultdict(str), read_outbox(store).orderBy("part").collect()
-    for row in parts:
-        requests[row.kind, row.chunk] += row.encoded
-    [folder] = store.paths("xml_messages")
-    sent = [ElementTree.fromstring(unquote_plus(request)) for request in requests.values()]
-    filed = [ElementTree.fromstring(b"<file>%s</file>" % path.read_bytes()) for path in Path(folder).glob("*.txt")]
 
-    assert parts[-1].part > 2
-    for documents in (sent, filed):
-        sizes = [len(members) for document in documents for members in document.iter("members")]
-        assert sorted(sizes) == sorted(map(len, model.rosters().values()))
+def test_a_cut_off_message_is_an_error(registry):
+    cut_off = export.current_messages(registry, AS_OF).selectExpr("substring_index(xml, '</members>', 1) AS xml")
+    with pytest.raises(PythonException, match="ParseError"):
+        message_entries(cut_off).collect()
 
 
 def test_forms_see_the_state_left_by_earlier_ones_and_count_once(spark, store):
