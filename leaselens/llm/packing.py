@@ -127,7 +127,7 @@ def _cut(documents: pa.RecordBatch, schedule: Schedule, window: int, dtype: str)
     ids = from_binary(documents["ids"], dtype)
     queues, places, sizes = documents["queue"].to_numpy(), documents["place"].to_numpy(), np.diff(ids.bounds)
 
-    owners, rounds = _spans(schedule.round_of(queues, places), schedule.round_of(queues, places + sizes - 1))
+    owners, rounds = _sending_rounds(schedule, queues, places, sizes)
     sent_before, sent_after = schedule.sent(queues[owners], rounds), schedule.sent(queues[owners], rounds + 1)
     to_stream = schedule.turn_start(queues[owners], rounds) - sent_before
     begins = np.maximum(sent_before, places[owners]) + to_stream
@@ -151,6 +151,22 @@ def _cut(documents: pa.RecordBatch, schedule: Schedule, window: int, dtype: str)
     )
 
 
+def _sending_rounds(
+    schedule: Schedule, queues: np.ndarray, places: np.ndarray, sizes: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each document's index with each round that sends some of its tokens.
+
+    A tiny source sends in hardly any round, so a document with fewer tokens than rounds looks them up by token.
+    """
+    firsts, lasts = schedule.round_of(queues, places), schedule.round_of(queues, places + sizes - 1)
+    owners, steps = _spans(np.zeros_like(sizes), np.minimum(lasts - firsts, sizes - 1))
+    rounds, by_token = firsts[owners] + steps, (lasts - firsts >= sizes)[owners]
+    rounds[by_token] = schedule.round_of(queues[owners][by_token], (places[owners] + steps)[by_token])
+    is_new = (steps == 0) | (np.diff(rounds, prepend=0) > 0)
+    sends = schedule.sent(queues[owners], rounds + 1) > schedule.sent(queues[owners], rounds)
+    return owners[is_new & sends], rounds[is_new & sends]
+
+
 def _spans(firsts: np.ndarray, lasts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Every number from each first to its last, both included, after the index of the pair it comes from."""
     counts = lasts - firsts + 1
