@@ -3,8 +3,9 @@
 No set is ever gathered into an array. Exact copies are first folded into one original. Candidates
 then come from prefix and position filtering (Xiao et al., "Efficient Similarity Joins for Near
 Duplicate Detection", 2008): with the rarest items first, two similar sets must share an item near
-the front of both. An item that is in very many sets stands last in each and pairs nothing. Every
-candidate is checked against the whole sets.
+the front of both. An item that is in very many sets stands last in each and pairs nothing. A bitmap
+of each set rules out most of the remaining pairs (Sandes et al., "Bitmap Filter", 2017), and the
+rest are checked against the whole sets.
 
 The rows are read several times, so pass a stored or checkpointed table. Within this module an
 original is a struct of its ``size``, its ``set_id`` and its number of ``copies``.
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from leaselens.distributed.components import connected_components
 from leaselens.distributed.joins import lookup
-from leaselens.distributed.ordering import best_per_key, rank_within
+from leaselens.distributed.ordering import rank_within
 from leaselens.distributed.scratch import materialize
 
 # The sets that share an item or an original are dealt into tiles of about this many, each its own join key.
@@ -38,8 +39,8 @@ def similarity_components(members: DataFrame, threshold: Fraction) -> DataFrame:
     """For each ``set_id``, the smallest set that a chain of similar sets links it to, as ``component``.
 
     A large family of near copies has a square number of similar pairs, and this doesn't list them.
-    Each set is first tied to a few pivots, and the complete search then leaves out the pairs that
-    are already known to be connected.
+    Each set is first tied to a few pivots, and the complete search then looks only for bridges
+    between the components that this gives.
     """
 
     def links(candidates: DataFrame) -> DataFrame:
@@ -48,7 +49,7 @@ def similarity_components(members: DataFrame, threshold: Fraction) -> DataFrame:
     copies, members = _fold_copies(members)
     prefixes = _prefixes(members, threshold)
     ties = materialize(links(_pivot_candidates(prefixes, threshold)))
-    bridges = links(_bridge_candidates(prefixes, connected_components(ties), threshold))
+    bridges = links(_bridge_candidates(prefixes, members, connected_components(ties), threshold))
     components = connected_components(ties.unionByName(bridges))
     labelled = lookup(copies.withColumn("node", F.col("original.set_id")), components, "node", "left")
     return labelled.select("set_id", F.coalesce("component", "node").alias("component"))
@@ -58,30 +59,39 @@ def _at_least(part: Column, share: Fraction, whole: Column) -> Column:
     return part * share.denominator >= whole * share.numerator
 
 
+def _suffices(shared: Column, sizes: Column, threshold: Fraction) -> Column:
+    """Whether two sets, of these sizes taken together, reach the threshold by sharing so many items."""
+    return _at_least(shared, threshold / (1 + threshold), sizes)
+
+
 def _tiles(sets: str) -> Column:
     return F.ceil(F.col(sets) / _TILE_SETS).alias("tiles")
 
 
-def _meet(visitors: DataFrame, hosts: DataFrame, key: str) -> DataFrame:
+def _meet(visitors: DataFrame, hosts: DataFrame, *key: str) -> DataFrame:
     """Join on a key that both sides may repeat. A host sits in one of the key's ``tiles``; a visitor goes to all."""
     touring = visitors.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
     seated = hosts.withColumn("tile", F.pmod(F.xxhash64(*hosts.columns), "tiles"))
     # A broadcast would leave all the multiplying to the few tasks that hold the other side.
-    return touring.drop("tiles").join(seated.drop("tiles").hint("merge"), [key, "tile"])
+    return touring.drop("tiles").join(seated.drop("tiles").hint("merge"), [*key, "tile"])
 
 
 def _fold_copies(members: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each ``set_id`` with its ``original``, and the originals' members with their ``copies``.
+    """Each ``set_id`` with its ``original``, and the originals' members with their ``copies`` and ``bitmap``.
 
     The original is the smallest set with the same size and the same 128-bit fingerprint of its items.
     """
     halves = [F.sum(F.xxhash64(F.lit(seed), "item").cast("decimal(38, 0)")) for seed in (1, 2)]
-    sets = members.groupBy("set_id").agg(F.count("*").alias("size"), F.struct(*halves).alias("fingerprint"))
+    # Each item flips one of 128 bits, so two sets differ in at least as many items as their bitmaps do in bits.
+    bitmap = [F.expr(f"bit_xor(shiftleft(bigint((hash(item) & 64) = {word}), hash(item) & 63))") for word in (0, 64)]
+    sets = members.groupBy("set_id").agg(
+        F.count("*").alias("size"), F.struct(*halves).alias("fingerprint"), F.array(*bitmap).alias("bitmap")
+    )
     original = F.struct("size", F.min("set_id").alias("set_id"), F.count("*").alias("copies"))
     families = sets.groupBy("size", "fingerprint").agg(original.alias("original"))
-    copies = materialize(lookup(sets, families, ["size", "fingerprint"]).select("set_id", "original"))
-    originals = copies.filter("set_id = original.set_id").select("set_id", "original.copies")
-    return copies, materialize(lookup(members, originals, "set_id"))
+    copies = materialize(lookup(sets, families, ["size", "fingerprint"]).select("set_id", "original", "bitmap"))
+    originals = copies.filter("set_id = original.set_id").select("set_id", "original.copies", "bitmap")
+    return copies.drop("bitmap"), materialize(lookup(members, originals, "set_id"))
 
 
 def _unfold_copies(pairs: DataFrame, copies: DataFrame) -> DataFrame:
@@ -113,7 +123,7 @@ def _prefixes(members: DataFrame, threshold: Fraction) -> DataFrame:
     ranked = rank_within(lookup(members, frequencies, "item"), "set_id", ["frequency", "item"])
     size, remaining = F.col("size"), F.expr("size - position + 1")
     fronts = ranked.filter((F.col("frequency") > 1) & _at_least(remaining, threshold, size))
-    owner = F.struct(F.struct("size", "set_id", "copies").alias("original"), remaining.alias("remaining"))
+    owner = F.struct(F.struct("size", "set_id", "copies").alias("original"), remaining.alias("remaining"), "bitmap")
     leading = _at_least(remaining, 2 * threshold / (1 + threshold), size)
     return materialize(fronts.select("item", owner.alias("owner"), leading.alias("leading"), _tiles("frequency")))
 
@@ -121,8 +131,10 @@ def _prefixes(members: DataFrame, threshold: Fraction) -> DataFrame:
 def _feasible(meetings: DataFrame, threshold: Fraction) -> DataFrame:
     """Of two sets that meet on an item, ``owner`` and ``other``, the pairs that can still reach the threshold."""
     one, other = F.col("owner.original"), F.col("other.original")
-    room = F.least("owner.remaining", "other.remaining")
-    enough = _at_least(room, threshold / (1 + threshold), one["size"] + other["size"])
+    sizes = one["size"] + other["size"]
+    differing = sum(F.bit_count(F.expr(f"owner.bitmap[{word}] ^ other.bitmap[{word}]")) for word in (0, 1))
+    room = F.least("owner.remaining", "other.remaining", F.shiftright(sizes - differing, 1))
+    enough = _suffices(room, sizes, threshold)
     pairs = meetings.filter((one != other) & enough)
     return pairs.select(F.least(one, other).alias("small"), F.greatest(one, other).alias("large"))
 
@@ -140,16 +152,39 @@ def _pivot_candidates(prefixes: DataFrame, threshold: Fraction) -> DataFrame:
     return _feasible(lookup(prefixes, pivots, "item"), threshold)
 
 
-def _bridge_candidates(prefixes: DataFrame, known: DataFrame, threshold: Fraction) -> DataFrame:
-    """All candidates, except those within the one known component that is commonest on their item."""
-    labelled = lookup(prefixes.withColumn("node", F.col("owner.original.set_id")), known, "node", "left")
-    labelled = materialize(labelled.withColumn("component", F.coalesce("component", "node")))
-    commonest = best_per_key(labelled.groupBy("item", "component").count(), ["item"], "count", "component")
-    sides = materialize(lookup(labelled, commonest.select("item", F.col("component").alias("commonest")), "item"))
-    inside, outside = sides.filter("component = commonest"), sides.filter("component != commonest")
-    return _candidates(outside.filter("leading"), sides, threshold).unionByName(
-        _candidates(outside, inside.filter("leading"), threshold)
+def _bridge_candidates(prefixes: DataFrame, members: DataFrame, known: DataFrame, threshold: Fraction) -> DataFrame:
+    """The candidates between sets of different known components. No two sets of one component ever meet.
+
+    A set's ``home`` is its component, and it looks for partners only in greater ones, its ``target``s. It
+    can't share more with any set there than with all of them together, and that bound costs one
+    check per target. Only a set that passes it goes on to meet the target's sets one by one.
+    """
+    homes = materialize(known.select(F.col("node").alias("set_id"), F.struct("component_size", "component").alias("home")))
+
+    def with_home(rows: DataFrame) -> DataFrame:
+        alone = F.struct(F.lit(1).cast("long").alias("component_size"), F.col("set_id").alias("component"))
+        return lookup(rows, homes, "set_id", "left").withColumn("home", F.coalesce("home", alone))
+
+    fronts = with_home(prefixes.select("item", "owner", "owner.original.set_id", "owner.original.size"))
+    targets = fronts.groupBy("item", F.col("home").alias("target")).agg(
+        F.count("*").alias("sets"), F.min("size").alias("smallest"), F.max("owner.remaining").alias("most_remaining")
     )
+    targets = materialize(targets)
+    contested = targets.groupBy("item").count().filter("count > 1").select("item", _tiles("count"))
+    met = _meet(lookup(fronts, contested, "item"), lookup(targets, contested, "item"), "item")
+    sizes = F.col("size") + F.col("smallest")
+    has_room = _suffices(F.least("owner.remaining", "most_remaining"), sizes, threshold)
+    visits = materialize(met.filter((F.col("home") < F.col("target")) & has_room))
+
+    trips = visits.filter("target.component_size > 1").groupBy("set_id", "size", "target")
+    carried = trips.agg(F.min("smallest").alias("smallest")).join(members.select("set_id", "item"), "set_id")
+    stock = with_home(members).select(F.col("home").alias("target"), "item").distinct()
+    found = lookup(carried, stock, ["target", "item"], "left_semi").groupBy("set_id", "size", "target", "smallest").count()
+    hopeless = found.filter(~_suffices(F.col("count"), sizes, threshold)).select("set_id", "target")
+
+    guests = lookup(visits, hopeless, ["set_id", "target"], "left_anti").select("item", "target", "owner", _tiles("sets"))
+    hosts = lookup(fronts.withColumnsRenamed({"home": "target", "owner": "other"}), targets, ["item", "target"])
+    return _feasible(_meet(guests, hosts.select("item", "target", "other", _tiles("sets")), "item", "target"), threshold)
 
 
 def _verified(candidates: DataFrame, members: DataFrame, threshold: Fraction) -> DataFrame:
