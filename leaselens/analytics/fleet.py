@@ -5,8 +5,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from leaselens.distributed.ordering import collapse_runs, rank_within
-from leaselens.distributed.scratch import materialize
+from leaselens.distributed.ordering import collapse_runs, even_blocks, rank_within
+from leaselens.distributed.scratch import materialize, scratch_table
 from leaselens.functions.times import epoch_seconds, parse_release_date, seconds_between
 from leaselens.operators.status import accepted_snapshots
 from leaselens.schemas import CONTENTS, VERSION_FIELDS
@@ -17,8 +17,10 @@ MAPPING_LIFE_SECONDS = 45 * 60
 
 def firewall_version_history(snapshots: DataFrame) -> DataFrame:
     """The numbered periods during which a firewall reported the same software and content versions."""
-    order, minute = ["polled_at", "doc_id", "entry_no"], F.floor(epoch_seconds("polled_at") / 60)
-    runs = collapse_runs(accepted_snapshots(snapshots), "serial", order, minute, VERSION_FIELDS)
+    order = ["polled_at", "doc_id", "entry_no"]
+    # A range shuffle samples its input first, which would parse every response twice.
+    versions = scratch_table(accepted_snapshots(snapshots).select("serial", *order, *VERSION_FIELDS))
+    runs = collapse_runs(even_blocks(versions, "serial", order), "serial", order, F.col("_block"), VERSION_FIELDS)
     return rank_within(runs.drop("next"), "serial", ["first"]).select(
         "serial",
         F.col("position").cast("int").alias("run_no"),

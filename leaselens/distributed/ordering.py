@@ -51,20 +51,23 @@ def rank_within(rows: DataFrame, key: str, order: Sequence[ColumnOrName]) -> Dat
     return ranked.withColumn("position", F.col("_number") - F.col("_first") + 1).drop("_number", "_first")
 
 
+def even_blocks(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """Add ``_block``: the partition of a range shuffle, so blocks are even whatever the data. They are checkpointed."""
+    return materialize(rows.repartitionByRange(key, *order).withColumn("_block", F.spark_partition_id()))
+
+
 def with_earlier_max(rows: DataFrame, key: str, order: Sequence[str], **values: Column) -> DataFrame:
     """Add, for each named value, its maximum over the earlier rows of the same key.
 
-    With a struct that starts with the order, this carries the last known value forward. The blocks
-    are the partitions of a range shuffle, so they are even whatever the data. Only a block's first
-    key can have rows in earlier blocks, so the carry that is broadcast has one row per partition.
+    With a struct that starts with the order, this carries the last known value forward. Only the
+    first key of each of the ``even_blocks`` can have rows in earlier ones, so the carry that is
+    broadcast has one row per partition.
     """
 
     def earlier(window: WindowSpec) -> WindowSpec:
         return window.rowsBetween(Window.unboundedPreceding, -1)
 
-    ranged = rows.withColumns(values).repartitionByRange(key, *order)
-    blocks = materialize(ranged.withColumn("_block", F.spark_partition_id()))
-
+    blocks = even_blocks(rows.withColumns(values), key, order)
     maxima = blocks.groupBy(key, "_block").agg(*(F.max(name).alias(name) for name in values))
     across = earlier(Window.partitionBy(key).orderBy("_block"))
     carry = F.when(F.count("*").over(across) > 0, F.struct(*(F.max(name).over(across).alias(name) for name in values)))
