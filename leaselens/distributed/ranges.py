@@ -23,3 +23,12 @@ def range_conditions(order: str, cuts: list[int]) -> list[Column]:
         return above if high is None else above & (F.col(order) <= high)
 
     return [between(low, high) for low, high in pairwise([None, *cuts, None])]
+
+
+def within_range_of(batch: DataFrame, order: str) -> Column:
+    """A condition that every row of a batch meets: its ``order`` is null or between the batch's least and greatest.
+
+    Parquet scans skip what lies outside, so comparing an orderly feed with its history reads next to nothing.
+    """
+    lowest, highest = batch.agg(F.min(order), F.max(order)).first()
+    return F.col(order).between(lowest, highest) | F.isnull(order)

@@ -17,13 +17,16 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(glob) or []]
 
 
-def read_last(spark: SparkSession, pattern: str) -> str | None:
-    """The text of the last file by name that matches a glob, or None if nothing matches."""
-    file_system, glob = _resolve(spark, pattern)
-    matches = file_system.globStatus(glob)
-    if not matches:
-        return None
-    stream = file_system.open(matches[len(matches) - 1].getPath())
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder of this name."""
+    file_system, target = _resolve(spark, path)
+    return file_system.exists(target)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    file_system, target = _resolve(spark, path)
+    stream = file_system.open(target)
     try:
         return bytes(stream.readAllBytes()).decode()
     finally:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from leaselens.distributed.ranges import within_range_of
 from leaselens.sources.store import Store
 
 
@@ -10,14 +11,23 @@ def _table(feed: str) -> str:
 
 
 def quarantine(store: Store, feed: str, rejected: DataFrame) -> None:
-    """Keep each rejected row once, however often its input is delivered or its job is run."""
+    """Keep each rejected row once, however often its input is delivered or its job is run.
+
+    Rows are compared only with earlier ones in their own range of ``seq``, or of ``doc_id`` for responses.
+    """
     if store.paths(_table(feed)):
-        known = read_quarantine(store, feed)
+        arrival = "seq" if "seq" in rejected.columns else "doc_id"
+        known = read_quarantine(store, feed).filter(within_range_of(rejected, arrival))
         store.log(_table(feed), rejected.select(*known.columns).subtract(known))
     else:
         store.log(_table(feed), rejected.distinct())
 
 
+def replace_quarantine(store: Store, feed: str, rejected: DataFrame) -> None:
+    """Keep just these rows, for a job that judges all of its input anew in every run."""
+    store.replace(_table(feed), rejected)
+
+
 def read_quarantine(store: Store, feed: str) -> DataFrame:
     """All rows refused from one feed so far."""
     return store.read(_table(feed))

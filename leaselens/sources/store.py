@@ -33,6 +33,8 @@ from leaselens.sources import files
 
 MAX_LOG_PARTS = 32
 
+_PARTITION = "partition"
+
 _logger = logging.getLogger(__name__)
 
 
@@ -46,6 +48,8 @@ class _Table:
     format: str = "parquet"
     folders: list[str] = field(default_factory=list)
     linked: list[str] = field(default_factory=list)
+    partitioning: str | None = None
+    folded: int = 0
 
 
 @dataclass
@@ -69,6 +73,7 @@ class Store:
         self.spark = spark
         self.location = str(location).rstrip("/")
         self._open: _Transaction | None = None
+        self._last_seen = 0
 
     @contextmanager
     def transaction(self) -> Iterator[_Transaction]:
@@ -103,16 +108,16 @@ class Store:
         table = self._manifest().tables.get(name)
         return self._paths(table) if table else []
 
-    def read(self, name: str) -> DataFrame:
-        """A table as it is now. The DataFrame stays valid and unchanged after later writes."""
+    def read(self, name: str, partitions: str | None = None) -> DataFrame:
+        """A table as it is now, or only the ``partitions`` that match a glob. Later writes don't disturb the result."""
         table = self._manifest().tables.get(name)
         if table is None:
             raise LookupError(f"there is no table {name!r} in {self.location}")
-        if paths := self._paths(table):
-            schema = ", ".join(f"`{column}` {kind}" for column, kind in table.columns.items())
-            return self.spark.read.load(paths, table.format, schema)
-        nulls = [F.lit(None).cast(kind).alias(column) for column, kind in table.columns.items()]
-        return self.spark.range(0).select(*nulls).limit(0)
+        paths = self._paths(table)
+        if partitions is not None:
+            patterns = [f"{path}/{_PARTITION}={partitions}" for path in paths]
+            paths = [path for pattern in patterns for path in files.matching_paths(self.spark, pattern)]
+        return self._load(table, paths)
 
     def recall(self, key: str, default: Any = None) -> Any:
         """The value of a note, including one made earlier in the open transaction."""
@@ -123,11 +128,14 @@ class Store:
         with self.transaction() as change:
             change.draft.notes[key] = value
 
-    def create(self, name: str, schema: StructType, format: str = "parquet") -> None:
-        """Create an empty table unless it exists. Later writes are cast to this schema."""
+    def create(self, name: str, schema: StructType, format: str = "parquet", partitioning: str | None = None) -> None:
+        """Create an empty table unless it exists. Later writes are cast to this schema.
+
+        ``partitioning`` is a SQL expression. Each write puts the rows of each of its values in a folder of their own.
+        """
         with self.transaction() as change:
             columns = {column.name: column.dataType.simpleString() for column in schema}
-            change.draft.tables.setdefault(name, _Table(columns, format))
+            change.draft.tables.setdefault(name, _Table(columns, format, partitioning=partitioning))
 
     def link(self, name: str, path: str) -> None:
         """Add existing files to a table without copying them. They are only ever read."""
@@ -142,19 +150,22 @@ class Store:
             change.writes.setdefault(name, []).append(rows.select(*columns))
 
     def log(self, name: str, rows: DataFrame) -> None:
-        """Like ``append``, for small tables that grow in every batch: now and then their parts are folded into one."""
+        """Like ``append``, for tables that grow in every batch. Recent parts are folded into one, which then stays."""
         with self.transaction() as change:
-            if name not in change.writes and len(self.paths(name)) >= MAX_LOG_PARTS:
-                self.replace(name, self.read(name))
             self.append(name, rows)
+            table = change.draft.tables[name]
+            if len(recent := table.folders[table.folded :]) >= MAX_LOG_PARTS:
+                self.append(name, self._load(table, [f"{self.location}/{folder}" for folder in recent]))
+                del table.folders[table.folded :]
+                table.folded += 1
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Make the rows the whole content of a table, creating it if need be."""
         with self.transaction() as change:
             change.writes.pop(name, None)
             self.append(name, rows)
-            change.draft.tables[name].folders.clear()
-            change.draft.tables[name].linked.clear()
+            table = change.draft.tables[name]
+            table.folders, table.linked, table.folded = [], [], 0
 
     def unused_folders(self) -> list[str]:
         """Folders of older versions and failed runs. They can be removed once no job is running."""
@@ -162,16 +173,37 @@ class Store:
         written = files.matching_paths(self.spark, f"{self.location}/*/{'[0-9]' * 8}-{'[0-9a-f]' * 8}")
         return [path for path in written if not path.endswith(used)]
 
+    def _load(self, table: _Table, paths: list[str]) -> DataFrame:
+        if paths:
+            schema = ", ".join(f"`{column}` {kind}" for column, kind in table.columns.items())
+            return self.spark.read.load(paths, table.format, schema, recursiveFileLookup=bool(table.partitioning))
+        nulls = [F.lit(None).cast(kind).alias(column) for column, kind in table.columns.items()]
+        return self.spark.range(0).select(*nulls).limit(0)
+
     def _paths(self, table: _Table) -> list[str]:
         return table.linked + [f"{self.location}/{folder}" for folder in table.folders]
 
+    def _manifest_path(self, version: int) -> str:
+        return f"{self.location}/_versions/{version:08d}.json"
+
+    def _newest_version(self) -> int:
+        """Versions have no gaps, so the newest is found by striding on from the last one seen, without a listing."""
+        version, stride = self._last_seen, 1
+        while stride:
+            if files.exists(self.spark, self._manifest_path(version + stride)):
+                version, stride = version + stride, stride * 2
+            else:
+                stride //= 2
+        self._last_seen = version
+        return version
+
     def _manifest(self) -> _Manifest:
         if self._open is not None:
             return self._open.base
-        text = files.read_last(self.spark, f"{self.location}/_versions/*.json")
-        if text is None:
+        version = self._newest_version()
+        if not version:
             return _Manifest()
-        stored = json.loads(text)
+        stored = json.loads(files.read_text(self.spark, self._manifest_path(version)))
         tables = {name: _Table(**table) for name, table in stored["tables"].items()}
         return _Manifest(stored["version"], tables, stored["notes"])
 
@@ -185,11 +217,14 @@ class Store:
             table, folder = draft.tables[name], f"{name}/{draft.version:08d}-{uuid4().hex[:8]}"
             table.folders.append(folder)
             rows = reduce(DataFrame.unionByName, parts)
-            saves.append(partial(rows.write.save, f"{self.location}/{folder}", table.format))
+            writer = rows.write
+            if table.partitioning:
+                writer = rows.withColumn(_PARTITION, F.expr(table.partitioning)).write.partitionBy(_PARTITION)
+            saves.append(partial(writer.save, f"{self.location}/{folder}", table.format))
         run_together(self.spark, *saves)
         manifest = json.dumps(asdict(draft), indent=1)
         try:
-            files.publish(self.spark, f"{self.location}/_versions/{draft.version:08d}.json", manifest)
+            files.publish(self.spark, self._manifest_path(draft.version), manifest)
         except FileExistsError as taken:
             raise WriteConflict(f"version {draft.version} of {self.location} was written by another job") from taken
         _logger.info("published version %d of %s with %s", draft.version, self.location, list(change.writes))

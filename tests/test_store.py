@@ -70,13 +70,23 @@ def test_superseded_folders_are_listed_but_kept(spark, store):
     assert Path(old).exists()
 
 
-def test_a_log_folds_its_parts_without_losing_rows(spark, store, monkeypatch):
+def test_a_log_folds_only_its_recent_parts_and_loses_no_row(spark, store, monkeypatch):
     monkeypatch.setattr("leaselens.sources.store.MAX_LOG_PARTS", 2)
-    for start in (0, 2, 4):
+    history = []
+    for start in range(0, 12, 2):
         with store.transaction():
             store.log("a", spark.range(start, start + 1))
             store.log("a", spark.range(start + 1, start + 2))
-    assert (numbers(store, "a"), len(store.paths("a"))) == ([0, 1, 2, 3, 4, 5], 1)
+        history.append(store.paths("a"))
+    assert (numbers(store, "a"), [len(paths) for paths in history]) == (list(range(12)), [1, 2, 1, 2, 3, 2])
+    assert history[2][0] == history[-1][0]
+
+
+def test_the_newest_version_is_found_without_a_listing(spark, store, monkeypatch):
+    monkeypatch.delattr("leaselens.sources.files.matching_paths")
+    for number in range(1, 14):
+        Store(spark, store.location).note("number", number)
+        assert (store.version, Store(spark, store.location).recall("number")) == (number, number)
 
 
 def test_reading_an_unknown_table_says_so(store):
@@ -85,6 +95,14 @@ def test_reading_an_unknown_table_says_so(store):
 
 
 def test_quarantine_holds_each_row_once(spark, store):
-    for rows in ([(1, None), (1, None)], [(1, None), (2, "x")]):
-        quarantine(store, "feed", spark.createDataFrame(rows, "id long, text string"))
-    assert sorted(values(read_quarantine(store, "feed"), "id")) == [1, 2]
+    for rows in ([(1, None), (1, None), (None, "y")], [(1, None), (2, "x"), (None, "y")]):
+        quarantine(store, "feed", spark.createDataFrame(rows, "seq long, text string"))
+    assert sorted(values(read_quarantine(store, "feed"), "seq"), key=str) == [1, 2, None]
+
+
+def test_a_batch_reads_only_its_own_range_of_the_quarantine(spark, store, capsys):
+    quarantine(store, "feed", spark.range(100).toDF("seq"))
+    with store.transaction() as change:
+        quarantine(store, "feed", spark.range(500, 510).toDF("seq"))
+        change.writes["quarantine_feed"][0].explain("formatted")
+    assert "And(GreaterThanOrEqual(seq,500),LessThanOrEqual(seq,509))" in capsys.readouterr().out
