@@ -71,9 +71,13 @@ def exported_devices(devices: DataFrame, as_of: datetime, per_ip: bool = False)
     """The devices that are logged in: current on their address, named and active.
 
     Currency is judged among all devices, so an older named device never steps in for a newer
-    unnamed one.
+    unnamed one. A stale lease can outdo nothing but a reservation, so stale devices take part
+    only where their address holds one.
     """
-    current = _holders(devices) if per_ip else latest_leases(devices)
+    reserved = devices.filter(is_reserved()).select("ip_num").distinct()
+    rivals = lookup(devices.filter(~is_active(as_of)), reserved, "ip_num", "left_semi", match_nulls=True)
+    contenders = active_leases(devices, as_of).unionByName(rivals)
+    current = _holders(contenders) if per_ip else lookup(devices, _newest_times(contenders), "lease_time", "left_semi")
     return active_leases(current, as_of).filter(is_named())
 
 
@@ -91,11 +95,16 @@ def force_preview(devices: DataFrame) -> DataFrame:
     return _in_address_order(latest_leases(devices).filter(is_named()))
 
 
+def overview_devices(devices: DataFrame, as_of: datetime) -> DataFrame:
+    """The fresh, named, latest leases together with every manual device and reservation."""
+    flagged = with_presence(devices, _newest_times(devices.filter(is_fresh(as_of))), "current")
+    live_lease = F.col("current") & is_named() & has_source(COLLECTED)
+    return flagged.filter(live_lease | has_source(MANUAL) | is_reserved()).drop("current")
+
+
 def firewall_list(devices: DataFrame, as_of: datetime) -> DataFrame:
-    """The overview: fresh, named, latest leases together with every manual device and reservation."""
-    flagged = with_presence(devices, _newest_times(devices), "latest")
-    live_lease = F.col("latest") & is_named() & is_fresh(as_of) & has_source(COLLECTED)
-    return _in_address_order(flagged.filter(live_lease | has_source(MANUAL) | is_reserved()))
+    """The ``name`` and ``ip`` of the ``overview_devices``, in address order."""
+    return _in_address_order(overview_devices(devices, as_of))
 
 
 def with_export_flags(devices: DataFrame, as_of: datetime) -> DataFrame:

@@ -37,5 +37,5 @@ def with_maker(rows: DataFrame, vendors: DataFrame, mac: str, name: str) -> Data
 
 def enrich_vendors(devices: DataFrame, vendors: DataFrame) -> DataFrame:
     """Fill in the maker of collected devices that have none. A stored maker is never replaced."""
-    vendor = F.when(_awaits_vendor(), F.col("maker")).otherwise(F.col("vendor"))
-    return with_maker(devices, vendors, "mac", "maker").withColumn("vendor", vendor).drop("maker")
+    looked_up = with_maker(devices.filter(_awaits_vendor()).drop("vendor"), vendors, "mac", "vendor")
+    return devices.filter(~_awaits_vendor()).unionByName(looked_up)
