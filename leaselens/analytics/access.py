@@ -14,7 +14,7 @@ from leaselens.functions.text import folded
 from leaselens.functions.times import is_reserved
 from leaselens.operators.groups import roster_links
 from leaselens.operators.identity import exported_devices, with_address_time, with_export_flags
-from leaselens.operators.leases import has_mac, lease_winners, renewed_devices, unseen_devices
+from leaselens.operators.leases import has_mac, lease_winners, match_winners, renewed_devices, unseen_devices
 
 
 def login_map_delta(devices: DataFrame, leases: DataFrame, as_of: datetime) -> DataFrame:
@@ -33,11 +33,11 @@ def login_map_delta(devices: DataFrame, leases: DataFrame, as_of: datetime) -> D
     def holder(side: Column) -> Column:
         return F.max(F.when(side, F.col("claim")))["name"]
 
-    winners = materialize(lease_winners(leases))
+    matched = materialize(match_winners(devices, lease_winners(leases)))
     everything = (
         claims(devices, is_after=False, is_stored=True, number="uid")
-        .union(claims(renewed_devices(devices, winners), is_after=True, is_stored=True, number="uid"))
-        .union(claims(unseen_devices(devices, winners), is_after=True, is_stored=False, number="first.seq"))
+        .union(claims(renewed_devices(matched), is_after=True, is_stored=True, number="uid"))
+        .union(claims(unseen_devices(matched), is_after=True, is_stored=False, number="first.seq"))
     )
     addresses = everything.filter(is_address()).groupBy("ip_num")
     names = addresses.agg(holder(~F.col("after")).alias("old_name"), holder(F.col("after")).alias("new_name"))

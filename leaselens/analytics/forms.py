@@ -12,6 +12,7 @@ from leaselens.operators import additions, deletions
 from leaselens.operators import forms as actions
 from leaselens.operators.form_batches import EDITED_TABLES, device_deletions
 from leaselens.operators.forms import is_action, validate_changes
+from leaselens.operators.rejects import rejected_rows
 
 
 def form_outcomes(tables: Mapping[str, DataFrame], forms: DataFrame, as_of: datetime) -> DataFrame:
@@ -20,11 +21,11 @@ def form_outcomes(tables: Mapping[str, DataFrame], forms: DataFrame, as_of: date
     That is ``applied``, its reject reason if it is invalid, ``name_taken`` or ``unknown_device`` for a
     refused addition, and otherwise ``unknown_row``, ``already_deleted`` or ``not_confirmed``.
     """
-    devices, memberships = tables["devices"], tables["memberships"]
+    devices = tables["devices"]
     gone_devices = materialize(device_deletions(devices, forms))
     fates = _fates(tables, forms, gone_devices)
-    refusals = additions.add_static_devices(devices, forms, as_of, 0, gone_devices).refused.union(
-        additions.add_members(memberships, devices, forms, 0, gone_devices).refused
+    refusals = rejected_rows(additions.static_requests(devices, forms, as_of, gone_devices)).union(
+        rejected_rows(additions.member_requests(devices, forms, gone_devices))
     )
 
     key = ["form_table", "seq"]

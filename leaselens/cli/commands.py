@@ -1,17 +1,20 @@
 """One function per command. Its name is the command, and its docstring the help text."""
 
 from collections.abc import Callable
+from datetime import timedelta
 from inspect import signature
+from itertools import islice
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from leaselens.cli.options import Invocation
-from leaselens.jobs import admin, collect, cycles, export, intake, learning, maintenance, setup
+from leaselens.jobs import admin, collect, cycles, export, intake, learning, maintenance, migration, setup, traffic
+from leaselens.jobs.browse import browse as browse_registry
 from leaselens.operators.leases import accepted_leases
 from leaselens.plans.catalog import all_plans
 from leaselens.schemas import REGISTRY
-from leaselens.sources.database import LEGACY_NAMES, STANDARD_NAMES, configured_database
+from leaselens.sources.database import configured_database
 from leaselens.sources.registry import describe_registry, load_registry
 from leaselens.sources.tables import read_forms, read_table
 from leaselens.streaming import leases as lease_streams
@@ -59,24 +62,44 @@ def setup_registry(call: Invocation) -> None:
     describe_registry(registry).show()
 
 
-@_command("--registry")
+@_command("--registry", "--overwrite")
 def to_database(call: Invocation) -> None:
     """Copy the registry into the database named by the spark.leaselens.jdbc.* settings."""
-    setup.copy_to_database(call.store("registry"), configured_database(call.spark))
+    setup.copy_to_database(call.store("registry"), configured_database(call.spark), call.options.overwrite)
 
 
-@_command("--registry", "--legacy-names")
+@_command("--registry")
 def from_database(call: Invocation) -> None:
     """Replace the registry with the tables of the database named by the spark.leaselens.jdbc.* settings."""
-    names = LEGACY_NAMES if call.options.legacy_names else STANDARD_NAMES
-    setup.copy_from_database(call.store("registry"), configured_database(call.spark), names)
+    setup.copy_from_database(call.store("registry"), configured_database(call.spark))
+
+
+@_command("--registry", "--dumps")
+def import_installation(call: Invocation) -> None:
+    """Start a registry from the four tables of an existing single-server installation."""
+    migration.import_installation(call.store("registry"), call.installation())
+    describe_registry(call.store("registry")).show()
+
+
+@_command("--registry", "--dumps", "--overwrite")
+def write_back(call: Invocation) -> None:
+    """Write the registry to an existing installation in its own layout. Rows that don't fit are quarantined."""
+    report = migration.write_back(call.store("registry"), call.installation(), call.options.overwrite)
+    report.groupBy("table_name", "action").count().orderBy("table_name", "action").show()
+
+
+@_command("listing", "--registry", "--group", "--as-of", "--output")
+def browse(call: Invocation) -> None:
+    """List the registry's devices or groups, or one group's members or candidates."""
+    rows = browse_registry(call.store("registry"), call.as_of(), [call.options.listing], call.options.group)
+    _deliver(call, rows.drop("listing").orderBy("position"))
 
 
 @_command("--registry", *_LEASES)
 def collect_leases(call: Invocation) -> None:
-    """Upsert the devices from landed lease responses and fill in their makers."""
+    """Upsert the devices from the landed lease responses that no earlier run took, and fill in their makers."""
     documents, vendors = call.feed("lease_docs"), call.feed("mac_vendors")
-    collect.collect_leases(call.store("registry"), documents, vendors, call.options.interface)
+    collect.collect_new_responses(call.store("registry"), documents, vendors, call.options.interface)
 
 
 @_command("--registry", "--system-docs", "--xml-files")
@@ -127,6 +150,13 @@ def fill_outbox(call: Invocation) -> None:
     export.fill_outbox(call.store("registry"), call.store("outbox"), call.as_of(), call.export_settings())
 
 
+@_command("--registry", "--outbox", "--every", "--stop-after", "--per-ip", "--max-logins")
+def export_on_timer(call: Invocation) -> None:
+    """Add the full mapping to the timed outbox at a fixed interval, whether or not anything has landed."""
+    ticks = islice(export.clock_ticks(timedelta(seconds=call.options.every)), call.options.stop_after)
+    export.export_on_timer(call.store("registry"), call.store("outbox"), ticks, call.export_settings())
+
+
 @_command("--registry", "--outbox", "--system-docs", *_LEASES, *_EXPORT)
 def refresh(call: Invocation) -> None:
     """Run one polling cycle: collect leases and status, then fill the outbox."""
@@ -226,7 +256,15 @@ def archive(call: Invocation) -> None:
     """Save lease entries as a typed table, and from it the history of who held each address."""
     store = call.store()
     intake.archive_entries(store, call.feed("raw_leases"))
-    maintenance.write_holder_history(store, store.read(intake.LEASE_ARCHIVE))
+    maintenance.write_holder_history(store, intake.read_archive(store))
+
+
+@_command("--store", "--registry", "--traffic", "--raw-leases")
+def attribute_traffic(call: Invocation) -> None:
+    """Save the device and user behind each traffic record, and the daily usage of users and groups."""
+    store, registry = call.store(), call.store("registry")
+    traffic.write_attributed_traffic(store, registry, call.feed("traffic"), call.feed("raw_leases"))
+    traffic.write_usage_report(store, registry, store.read(traffic.ATTRIBUTED_TRAFFIC))
 
 
 @_command("--store", "--registry", "--raw-leases", "--hide-every")
@@ -261,6 +299,8 @@ def show(call: Invocation) -> None:
     store, name = call.store(), call.options.table
     if name is None:
         print("\n".join(store.tables()))
+    elif name == intake.LEASE_ARCHIVE:
+        _deliver(call, intake.read_archive(store))
     elif name in lease_streams.LIVE_TABLES:
         _deliver(call, lease_streams.LIVE_TABLES[name].read(store))
     else:

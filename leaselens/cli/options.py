@@ -7,13 +7,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from leaselens.jobs.export import ExportSettings
+from leaselens.jobs.browse import LISTINGS
+from leaselens.jobs.export import EXPORT_INTERVAL, ExportSettings
 from leaselens.operators.forms import ACTIONS
 from leaselens.operators.leases import ALL_INTERFACES
 from leaselens.operators.messages import DEFAULT_MAX_LOGINS
 from leaselens.operators.retention import DEFAULT_RETENTION, Retention
 from leaselens.plans.catalog import all_plans
 from leaselens.schemas import FORMS, TABLES
+from leaselens.sources.database import configured_database
+from leaselens.sources.installation import DumpFolder, Installation, InstalledDatabase
 from leaselens.sources.responses import read_response_files
 from leaselens.sources.store import Store
 from leaselens.streaming.runner import Schedule, landing_reader
@@ -63,13 +66,18 @@ OPTIONS = {
     "--per-ip": _flag("export at most one login per address"),
     "--max-logins": _number("most logins in a message; 0 gives one message per /24", DEFAULT_MAX_LOGINS),
     "--instalments": _number("ranges to cut the archive into", 8),
-    "--stop-after": _number("end this run after so many ranges"),
+    "--stop-after": _number("end this run after so many ranges or ticks"),
     "--hide-every": _number("hide one membership in so many, and report how many are found again"),
     "--checkpoint": _path("the stream's checkpoint folder"),
     "--interval": {"help": "time between batches, like '10 minutes'; without it, stop once caught up"},
     "--max-files": _number("most landed files in one batch"),
     "--reach-new-rows": _flag("let forms refer to rows that earlier batches of this stream added"),
-    "--legacy-names": _flag("the database uses the table names of a single-server MySQL installation"),
+    "--dumps": _path("folder of the installation's dumps; without it, the spark.leaselens.jdbc.* database", required=False),
+    "--overwrite": _flag("replace the tables that are there"),
+    "--traffic": _path("logged traffic records, as Parquet"),
+    "--every": _number("seconds between exports", int(EXPORT_INTERVAL.total_seconds())),
+    "--group": {"help": "the group whose members or candidates to list"},
+    "listing": {"choices": LISTINGS, "help": "the list to show"},
     "table": {"nargs": "?", "help": "the table to show; without it, all tables are listed"},
     "name": {"metavar": "NAME", "choices": list(all_plans()), "help": "one of the names that list-plans prints"},
 }
@@ -98,6 +106,12 @@ class Invocation:
         """The landing forms."""
         return landing_reader(self.spark, self.options.max_files).schema(FORMS).parquet(self.options.form_landing)
 
+    def installation(self) -> Installation:
+        """The folder of dumps, or else the database that the session's settings name."""
+        if self.options.dumps:
+            return DumpFolder(self.spark, self.options.dumps)
+        return InstalledDatabase(self.spark, configured_database(self.spark))
+
     def as_of(self) -> datetime:
         """The given time, or else the time of the call."""
         return self.options.as_of or datetime.now().replace(microsecond=0)

@@ -13,17 +13,22 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leaselens.distributed.joins import lookup
 from leaselens.distributed.scratch import materialize
 from leaselens.operators import additions, deletions, edits
 from leaselens.operators import forms as actions
 from leaselens.operators.form_batches import EDITED_TABLES, apply_in_order
 from leaselens.operators.forms import accepted_forms, is_action, rejected_forms
+from leaselens.operators.groups import group_keys
 from leaselens.sources.quarantine import quarantine
-from leaselens.sources.registry import ADDED_ROWS, key_marks, load_registry, save_registry
+from leaselens.sources.registry import ADDED_ROWS, DETACHED_MEMBERSHIPS, key_marks, load_registry, save_registry
 from leaselens.sources.store import Store
 
 HANDLED_FORMS = "handled_forms"
 
+# How far the keys of groups that a stream adds stay from those that a slip of the finger could give.
+GROUP_KEY_GAP = 1_000_000
+
 _FORM_KEY = ["form_table", "seq"]
 
 
@@ -40,23 +45,34 @@ def _handling(registry: Store, forms: DataFrame) -> Iterator[DataFrame]:
         yield pending
 
 
-def _record(registry: Store, name: str, addition: additions.Addition) -> None:
-    registry.log(ADDED_ROWS, addition.rows.select(F.lit(name).alias("table_name"), "uid", "form_seq"))
-    if addition.refused is not None:
-        quarantine(registry, "forms", addition.refused)
+def _record(registry: Store, added: Mapping[str, additions.Addition]) -> None:
+    for name, addition in added.items():
+        registry.log(ADDED_ROWS, addition.rows.select(F.lit(name).alias("table_name"), "uid", "form_seq"))
+    quarantine(registry, "forms", reduce(DataFrame.union, (addition.refused for addition in added.values())))
 
 
 def apply_admin_changes(
     registry: Store, forms: DataFrame, as_of: datetime, known_up_to: Mapping[str, int] | None = None
 ) -> None:
-    """Apply forms of every kind in arrival order (see ``apply_in_order``) and save the three tables."""
+    """Apply forms of every kind in arrival order (see ``apply_in_order``) and save the three tables.
+
+    New groups get keys that none of the forms names. With ``known_up_to`` more forms are to come, so
+    the keys also lie far from any that a form has named. A later form that hits one all the same
+    gets its membership, but that is noted as detached and gives no access (see ``load_groups``).
+    """
     with _handling(registry, forms) as pending:
         wanted_groups = accepted_forms(pending, actions.ADD_MEMBER).select("group_uid")
+        if known_up_to:
+            nearby = wanted_groups.union(registry.spark.range(1).select(F.lit(known_up_to["device_groups"])))
+            wanted_groups = nearby.select(F.try_add("group_uid", F.lit(GROUP_KEY_GAP)).alias("group_uid"))
         marks = key_marks(registry, *EDITED_TABLES, new_links=wanted_groups)
         result = apply_in_order(load_registry(registry), pending, as_of, marks, known_up_to)
         save_registry(registry, result.tables)
-        for name, addition in result.additions.items():
-            _record(registry, name, addition)
+        _record(registry, result.additions)
+        if known_up_to:
+            out_of_reach = group_keys(registry.read("device_groups").filter(F.col("uid") > known_up_to["device_groups"]))
+            strays = lookup(result.additions["memberships"].rows, out_of_reach, "group_uid", "left_semi")
+            registry.log(DETACHED_MEMBERSHIPS, strays.select("uid"))
 
 
 def apply_bulk_change(registry: Store, forms: DataFrame, action: str, as_of: datetime) -> None:
@@ -67,7 +83,7 @@ def apply_bulk_change(registry: Store, forms: DataFrame, action: str, as_of: dat
 
     def save_added(name: str, addition: additions.Addition) -> None:
         registry.append(name, addition.rows)
-        _record(registry, name, addition)
+        _record(registry, {name: addition})
 
     def save_survivors(**tables: DataFrame) -> None:
         key_marks(registry, *tables)

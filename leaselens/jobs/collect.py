@@ -16,27 +16,29 @@ from leaselens.operators.leases import (
     BY_SEQ,
     filter_interface,
     lease_winners,
-    merge_winners,
+    match_winners,
+    merge_matched,
     sift_entries,
 )
-from leaselens.operators.status import merge_status
+from leaselens.operators.status import last_arrivals, merge_status, newer_snapshots
 from leaselens.operators.vendors import enrich_vendors
 from leaselens.session import run_together
 from leaselens.sources.registry import create_registry, key_marks
 from leaselens.sources.store import Store
 
+# Which snapshot each firewall's stored status came from: serial, doc_id and entry_no.
+_STATUS_ARRIVALS = "status_arrivals"
+
 
 def _upsert_devices(
     registry: Store, feed: str, entries: DataFrame, arrival: Sequence[str], vendors: DataFrame | None
 ) -> None:
     with registry.transaction():
-        devices = registry.read("devices")
-        marks, winners = run_together(
-            registry.spark,
-            lambda: key_marks(registry, "devices"),
-            lambda: intake.admit(registry, feed, lease_winners(sift_entries(entries), arrival)),
+        matches = match_winners(registry.read("devices"), lease_winners(sift_entries(entries), arrival))
+        marks, matched = run_together(
+            registry.spark, lambda: key_marks(registry, "devices"), lambda: intake.admit(registry, feed, matches)
         )
-        merged = merge_winners(devices, winners, marks["devices"])
+        merged = merge_matched(matched, marks["devices"])
         registry.replace("devices", merged if vendors is None else enrich_vendors(merged, vendors))
 
 
@@ -46,12 +48,27 @@ def collect_leases(registry: Store, documents: DataFrame, vendors: DataFrame, in
     _upsert_devices(registry, "lease_docs", entries, BY_DOCUMENT, vendors)
 
 
+def collect_new_responses(
+    registry: Store, landed: DataFrame, vendors: DataFrame, interface: str = ALL_INTERFACES
+) -> None:
+    """``collect_leases`` on the landed documents that no earlier run took, which are noted in the same step.
+
+    So a landing place that keeps everything costs no parsing twice, and brings no deleted device back.
+    """
+    with registry.transaction():
+        documents = intake.first_deliveries(registry, "lease_docs", filter_interface(landed, interface))
+        collect_leases(registry, documents, vendors)
+
+
 def collect_firewall_status(registry: Store, documents: DataFrame) -> None:
-    """Upsert the stored status of each firewall from system responses."""
+    """Upsert the stored status of each firewall from system responses. One that lands late displaces no newer one."""
     with registry.transaction():
         mark = key_marks(registry, "firewall_status")["firewall_status"]
         snapshots = intake.admit_latest_snapshots(registry, documents)
-        registry.replace("firewall_status", merge_status(registry.read("firewall_status"), snapshots, mark))
+        noted = registry.read(_STATUS_ARRIVALS) if registry.paths(_STATUS_ARRIVALS) else snapshots.limit(0)
+        merged = merge_status(registry.read("firewall_status"), newer_snapshots(snapshots, noted), mark)
+        registry.replace("firewall_status", merged)
+        registry.replace(_STATUS_ARRIVALS, last_arrivals(snapshots, noted))
 
 
 def merge_history(registry: Store, entries: DataFrame, vendors: DataFrame | None = None) -> None:

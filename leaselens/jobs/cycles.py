@@ -5,8 +5,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from leaselens.jobs.admin import apply_admin_changes
-from leaselens.jobs.collect import collect_firewall_status, collect_leases
+from leaselens.jobs.collect import collect_firewall_status, collect_new_responses
 from leaselens.jobs.export import DEFAULT_EXPORT, ExportSettings, export_update_messages, fill_outbox
+from leaselens.jobs.intake import first_deliveries
 from leaselens.jobs.maintenance import retention_sweep
 from leaselens.operators.leases import ALL_INTERFACES
 from leaselens.operators.retention import DEFAULT_RETENTION, Retention
@@ -17,12 +18,12 @@ from leaselens.sources.store import Store
 def collect_responses(
     registry: Store, lease_docs: DataFrame, system_docs: DataFrame, vendors: DataFrame, interface: str = ALL_INTERFACES
 ) -> None:
-    """Collect leases and firewall status side by side, and publish both as one version."""
+    """Collect the lease and system responses that no earlier run took, and publish both as one version."""
     with registry.transaction():
         run_together(
             registry.spark,
-            lambda: collect_leases(registry, lease_docs, vendors, interface),
-            lambda: collect_firewall_status(registry, system_docs),
+            lambda: collect_new_responses(registry, lease_docs, vendors, interface),
+            lambda: collect_firewall_status(registry, first_deliveries(registry, "system_docs", system_docs)),
         )
 
 
@@ -61,7 +62,7 @@ def nightly_cycle(
     """
     jobs = {
         "forms": lambda: apply_admin_changes(registry, forms, as_of),
-        "leases": lambda: collect_leases(registry, lease_docs, vendors, interface),
+        "leases": lambda: collect_new_responses(registry, lease_docs, vendors, interface),
         "retention": lambda: retention_sweep(registry, as_of, retention),
         "export": lambda: export_update_messages(registry, export_folder, as_of, settings),
     }

@@ -1,15 +1,17 @@
 """Telling the firewall who is logged in and who is in which group."""
 
+import time
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
 from leaselens.operators.groups import group_rosters
 from leaselens.operators.identity import exported_devices
 from leaselens.operators.messages import DEFAULT_MAX_LOGINS, build_update_messages
-from leaselens.sources.outbox import write_outbox, write_xml_messages
-from leaselens.sources.registry import load_registry
+from leaselens.sources.outbox import add_timed_export, write_outbox, write_xml_messages
+from leaselens.sources.registry import load_groups
 from leaselens.sources.store import Store
 
 
@@ -27,12 +29,14 @@ class ExportSettings:
 
 DEFAULT_EXPORT = ExportSettings()
 
+# Half of the 45 minutes after which a firewall forgets a mapping.
+EXPORT_INTERVAL = timedelta(seconds=1350)
+
 
 def current_messages(registry: Store, as_of: datetime, settings: ExportSettings = DEFAULT_EXPORT) -> DataFrame:
     """The update messages that carry the registry's full mapping."""
-    tables = load_registry(registry)
-    rosters = group_rosters(tables["devices"], tables["device_groups"], tables["memberships"])
-    logins = exported_devices(tables["devices"], as_of, settings.per_ip)
+    devices, groups, memberships = load_groups(registry)
+    logins, rosters = exported_devices(devices, as_of, settings.per_ip), group_rosters(devices, groups, memberships)
     return build_update_messages(logins, rosters, settings.max_logins)
 
 
@@ -46,3 +50,35 @@ def export_update_messages(
 def fill_outbox(registry: Store, outbox: Store, as_of: datetime, settings: ExportSettings = DEFAULT_EXPORT) -> None:
     """Put the full mapping into the outbox, ready to be sent, replacing what was there."""
     write_outbox(outbox, current_messages(registry, as_of, settings))
+
+
+def export_on_timer(
+    registry: Store, outbox: Store, ticks: Iterable[datetime], settings: ExportSettings = DEFAULT_EXPORT
+) -> None:
+    """At every tick, add the full mapping of the registry as then saved to the timed outbox, changed or not.
+
+    So logins don't lapse on the firewall while the feed is quiet, and edits and ageing still reach it.
+    A tick is saved together with its export, and is skipped unless it is later than the last one, so a restart
+    doubles nothing. Use a clock without daylight saving, or exports pause while an hour repeats.
+    """
+    for tick in ticks:
+        with outbox.transaction():
+            if tick.isoformat() > outbox.recall("last_tick", ""):
+                add_timed_export(outbox, tick, current_messages(registry, tick, settings))
+                outbox.note("last_tick", tick.isoformat())
+
+
+def clock_ticks(
+    interval: timedelta = EXPORT_INTERVAL,
+    now: Callable[[], datetime] = datetime.now,
+    sleep: Callable[[float], None] = time.sleep,
+) -> Iterator[datetime]:
+    """The start of the current interval, then of each next one when it comes. Ticks that work overruns are left out."""
+    last = None
+    while True:
+        present = now()
+        tick = present - (present - datetime.min) % interval
+        if tick == last:
+            sleep((tick + interval - present).total_seconds())
+        else:
+            yield (last := tick)

@@ -1,9 +1,15 @@
 """Taking in feeds without changing the registry. Bad input goes to the quarantine of its feed."""
 
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from leaselens.distributed.scratch import materialize
-from leaselens.operators.leases import accepted_leases, sift_entries
+from leaselens.distributed.joins import lookup
+from leaselens.distributed.ranges import within_range_of
+from leaselens.distributed.scratch import materialize, scratch_table
+from leaselens.operators.leases import sift_entries
 from leaselens.operators.rejects import rejected_rows
 from leaselens.operators.status import latest_and_rejected
 from leaselens.schemas import FEEDS
@@ -15,6 +21,24 @@ LEASE_ARCHIVE = "leases"
 
 _LAYOUTS = {"lease_docs": LEASE_ENTRY, "system_docs": SYSTEM_INFO}
 
+# The archive has a partition for each polling day, like day-2024-01-30.
+_BY_DAY = "concat_ws('-', 'day', date(polled_at))"
+
+
+def first_deliveries(store: Store, feed: str, documents: DataFrame) -> DataFrame:
+    """The documents, with their copies, that the store never took. They are taken once its transaction is published.
+
+    The ids are kept in a table, so they serve batch runs and streams alike and outlive a lost
+    checkpoint. They are compared before any XML is read, and the scan is then narrowed to the new ones.
+    """
+    ledger, ids = f"seen_{feed}", documents.select("doc_id").distinct()
+    if store.paths(ledger):
+        taken = store.read(ledger).filter(within_range_of(documents, "doc_id"))
+        ids = scratch_table(ids.join(taken, "doc_id", "left_anti"))
+        documents = lookup(documents.filter(within_range_of(ids, "doc_id")), ids, "doc_id", "left_semi", match_nulls=True)
+    store.log(ledger, ids.dropna())
+    return documents
+
 
 def split_feed(feed: str, documents: DataFrame) -> DataFrame:
     """``split_responses`` for the documents of ``lease_docs`` or ``system_docs``."""
@@ -23,8 +47,8 @@ def split_feed(feed: str, documents: DataFrame) -> DataFrame:
 
 def extract_rows(store: Store, feed: str, documents: DataFrame) -> DataFrame:
     """The text rows in a feed's responses, not yet validated. Unusable documents are quarantined."""
-    split = materialize(split_feed(feed, documents))
-    quarantine(store, feed, split.dropna(subset="reject_reason"))
+    split = scratch_table(split_feed(feed, documents))
+    quarantine(store, feed, split.filter(F.isnotnull("reject_reason")))
     return parsed_rows(split)
 
 
@@ -47,8 +71,23 @@ def admit_latest_snapshots(store: Store, documents: DataFrame) -> DataFrame:
 def archive_entries(archive: Store, entries: DataFrame) -> None:
     """Rewrite a history of text entries as the typed table ``leases``, which is far cheaper to scan.
 
-    Nothing shrinks here, so reading the entries twice costs less than a checkpoint of all of them.
+    The entries are parsed and written once. Bad ones go to a partition of their own, and from there to the quarantine.
     """
+    sifted = sift_entries(entries)
     with archive.transaction():
-        archive.replace(LEASE_ARCHIVE, accepted_leases(entries))
-        quarantine(archive, "raw_leases", rejected_rows(sift_entries(entries)))
+        archive.create(LEASE_ARCHIVE, sifted.schema, partitioning=f"IF(rejected IS NULL, {_BY_DAY}, 'rejected')")
+        archive.replace(LEASE_ARCHIVE, sifted)
+    quarantine(archive, "raw_leases", rejected_rows(archive.read(LEASE_ARCHIVE, "rejected")))
+
+
+def extend_archive(archive: Store, leases: DataFrame) -> None:
+    """Add typed leases to the table ``leases``."""
+    with archive.transaction():
+        archive.create(LEASE_ARCHIVE, leases.schema, partitioning=_BY_DAY)
+        archive.log(LEASE_ARCHIVE, leases)
+
+
+def read_archive(archive: Store, days: Iterable[date] | None = None) -> DataFrame:
+    """The archived leases, or only those polled on these days. The files of other days aren't even listed."""
+    partitions = "day*" if days is None else f"day-{{{','.join(day.isoformat() for day in days)}}}"
+    return archive.read(LEASE_ARCHIVE, partitions).drop("rejected")

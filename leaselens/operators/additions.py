@@ -4,46 +4,70 @@ New rows get keys in form order, above ``above`` if it is given (see ``assign_ui
 batch also deletes devices, ``deletions`` (from ``confirmed_device_deletions``) says when each goes.
 """
 
+from collections.abc import Mapping
 from datetime import datetime
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leaselens.distributed.joins import lookup
-from leaselens.distributed.ordering import best_per_key
+from leaselens.distributed.ordering import number_rows
+from leaselens.distributed.scratch import materialize
 from leaselens.functions.addresses import parse_address
-from leaselens.functions.columns import descending, holds
 from leaselens.functions.devices import MANUAL
 from leaselens.functions.text import folded
 from leaselens.functions.times import moment
 from leaselens.operators.forms import ADD_GROUP, ADD_MEMBER, ADD_STATIC, accepted_forms
-from leaselens.operators.keys import assign_uids
+from leaselens.operators.keys import highest_uid
+from leaselens.operators.rejects import rejected_rows
+from leaselens.schemas import FORMS
 
 # A manual device has no hardware address; its name behind this prefix stands in for one.
 STATIC_MAC_PREFIX = "st"
 
 
 class Addition(NamedTuple):
-    """The new ``rows``, each with the ``form_seq`` that asked for it, and any valid forms that were ``refused``."""
+    """The new ``rows``, each with the ``form_seq`` that asked for it, and the valid forms that were ``refused``."""
 
     rows: DataFrame
-    refused: DataFrame | None = None
+    refused: DataFrame
 
     def appended_to(self, table: DataFrame) -> DataFrame:
         """The table with the new rows."""
         return table.unionByName(self.rows.select(*table.columns))
 
 
-def _new_rows(table: DataFrame, granted: DataFrame, above: int | None) -> DataFrame:
-    """The granted requests as rows of the table: with keys, and null in the columns they don't set."""
-    keyed = assign_uids(table, granted.withColumnRenamed("seq", "form_seq"), ["form_seq"], above)
-    return table.limit(0).unionByName(keyed, allowMissingColumns=True)
+def grant(
+    tables: Mapping[str, DataFrame], requests: Mapping[str, DataFrame], above: Mapping[str, int]
+) -> dict[str, Addition]:
+    """Turn the requests for each table into its new rows. One sort numbers those of all tables."""
+    labelled = [
+        rows.select("seq", "rejected", F.when(F.isnull("rejected"), name).alias("table"), F.col("row").alias(name))
+        for name, rows in requests.items()
+    ]
+    stacked = reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), labelled)
+    numbered = number_rows(materialize(stacked), ["table", "seq"], "number")
+    firsts = dict(numbered.groupBy("table").min("number").collect())
 
+    def addition(name: str) -> Addition:
+        uid = F.col("number") + (above[name] + 1 - firsts.get(name, 0))
+        granted = numbered.filter(F.col("table") == name).select(uid.alias("uid"), f"{name}.*", F.expr("seq AS form_seq"))
+        rows = tables[name].limit(0).unionByName(granted, allowMissingColumns=True)
+        return Addition(rows, rejected_rows(numbered.filter(F.isnotnull(name))))
 
-def _refusing_the_rest(requests: DataFrame, rows: DataFrame, reason: str) -> Addition:
-    refused = requests.join(rows.select("form_seq"), F.col("seq") == F.col("form_seq"), "left_anti")
-    return Addition(rows, refused.withColumn("reject_reason", F.lit(reason)))
+    return {name: addition(name) for name in requests}
+
+
+def _grant_one(name: str, table: DataFrame, requests: DataFrame, above: int | None) -> Addition:
+    return grant({name: table}, {name: requests}, {name: highest_uid(table) if above is None else above})[name]
+
+
+def _requests(judged: DataFrame, row: Column, refusal: Column) -> DataFrame:
+    """Each form's ``seq``, the ``row`` that it asks for, and the form itself as ``rejected`` if there is a refusal."""
+    rejected = F.when(refusal.isNotNull(), F.struct(*FORMS.names, refusal.alias("reject_reason")))
+    return judged.select("seq", row.alias("row"), rejected.alias("rejected"))
 
 
 def _with_deletion_time(devices: DataFrame, deletions: DataFrame | None) -> DataFrame:
@@ -53,43 +77,50 @@ def _with_deletion_time(devices: DataFrame, deletions: DataFrame | None) -> Data
     return devices.join(deletions, "device_uid", "left")
 
 
-def add_static_devices(
-    devices: DataFrame, forms: DataFrame, as_of: datetime, above: int | None = None, deletions: DataFrame | None = None
-) -> Addition:
-    """Register manual devices, dated ``as_of``. The first form gets a free name; others are ``name_taken``."""
-    requests = accepted_forms(forms, ADD_STATIC)
+def static_requests(
+    devices: DataFrame, forms: DataFrame, as_of: datetime, deletions: DataFrame | None = None
+) -> DataFrame:
+    """The requests for manual devices, dated ``as_of``. The first form gets a free name; others are ``name_taken``."""
     mac = F.concat(F.lit(STATIC_MAC_PREFIX), "display_name")
-    wanted = requests.select("seq", "display_name", "ip", mac.alias("mac"), folded(mac).alias("mac_key"))
-    owners = _with_deletion_time(devices, deletions).select(folded("mac").alias("mac_key"), "device_uid", "deleted_at")
-    is_free = F.isnull("device_uid") | (F.col("deleted_at") < F.col("seq"))
-    winners = best_per_key(lookup(wanted, owners, "mac_key", "left").filter(is_free), ["mac_key"], descending("seq"))
-    granted = winners.select(
-        "seq",
-        "mac",
+    wanted = accepted_forms(forms, ADD_STATIC).withColumn("mac_key", folded(mac))
+    owners = _with_deletion_time(devices, deletions).select(
+        folded("mac").alias("mac_key"), F.col("device_uid").alias("owner"), "deleted_at"
+    )
+    free = lookup(wanted, owners, "mac_key", "left").filter(F.isnull("owner") | (F.col("deleted_at") < F.col("seq")))
+    judged = lookup(wanted, free.groupBy("mac_key").agg(F.min("seq").alias("winner")), "mac_key", "left")
+    row = F.struct(
+        mac.alias("mac"),
         "display_name",
         parse_address("ip").alias("ip_num"),
         moment(as_of).alias("lease_time"),
         F.lit(MANUAL).alias("source"),
     )
-    return _refusing_the_rest(requests, _new_rows(devices, granted, above), "name_taken")
+    return _requests(judged, row, F.when(~F.col("winner").eqNullSafe(F.col("seq")), "name_taken"))
+
+
+def group_requests(forms: DataFrame) -> DataFrame:
+    """The requests for groups. Names may repeat, so none is refused."""
+    return _requests(accepted_forms(forms, ADD_GROUP), F.struct("group_name", "description"), F.lit(None).cast("string"))
+
+
+def member_requests(devices: DataFrame, forms: DataFrame, deletions: DataFrame | None = None) -> DataFrame:
+    """The requests for memberships. Pairs may repeat and the group isn't checked, but an ``unknown_device`` is refused."""
+    known = _with_deletion_time(devices, deletions).select("device_uid", "deleted_at", F.lit(True).alias("is_known"))
+    judged = lookup(accepted_forms(forms, ADD_MEMBER), known, "device_uid", "left")
+    refusal = F.when(F.isnull("is_known") | (F.col("deleted_at") <= F.col("seq")), "unknown_device")
+    return _requests(judged, F.struct("device_uid", "group_uid"), refusal)
+
+
+def add_static_devices(devices: DataFrame, forms: DataFrame, as_of: datetime, above: int | None = None) -> Addition:
+    """Register the manual devices of ``static_requests``."""
+    return _grant_one("devices", devices, static_requests(devices, forms, as_of), above)
 
 
 def add_groups(groups: DataFrame, forms: DataFrame, above: int | None = None) -> Addition:
-    """Create one group per valid form. Names may repeat, so none is refused."""
-    requests = accepted_forms(forms, ADD_GROUP)
-    return Addition(_new_rows(groups, requests.select("seq", "group_name", "description"), above))
-
-
-def add_members(
-    memberships: DataFrame,
-    devices: DataFrame,
-    forms: DataFrame,
-    above: int | None = None,
-    deletions: DataFrame | None = None,
-) -> Addition:
-    """Put devices into groups. Pairs may repeat and the group isn't checked, but an ``unknown_device`` is refused."""
-    requests = accepted_forms(forms, ADD_MEMBER)
-    known = _with_deletion_time(devices, deletions).select("device_uid", "deleted_at")
-    granted = lookup(requests, known, "device_uid").filter(~holds(F.col("deleted_at") <= F.col("seq")))
-    rows = _new_rows(memberships, granted.select("seq", "device_uid", "group_uid"), above)
-    return _refusing_the_rest(requests, rows, "unknown_device")
+    """Create one group per valid form."""
+    return _grant_one("device_groups", groups, group_requests(forms), above)
+
+
+def add_members(memberships: DataFrame, devices: DataFrame, forms: DataFrame, above: int | None = None) -> Addition:
+    """Put devices into groups, as ``member_requests`` allows."""
+    return _grant_one("memberships", memberships, member_requests(devices, forms), above)

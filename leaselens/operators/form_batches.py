@@ -24,7 +24,6 @@ from leaselens.operators.forms import (
     accepted_forms,
     is_action,
 )
-from leaselens.session import run_together
 
 EDITED_TABLES = ("devices", "device_groups", "memberships")
 
@@ -57,13 +56,13 @@ def apply_in_order(
 
     device_forms, group_forms, member_forms = (within_reach(forms, name) for name in EDITED_TABLES)
     gone = materialize(device_deletions(devices, device_forms))
-    known_devices = within_reach(devices, "devices")
-    new_devices, new_groups, new_links = added = run_together(
-        forms.sparkSession,
-        lambda: additions.add_static_devices(devices, forms, as_of, above["devices"], gone),
-        lambda: additions.add_groups(groups, forms, above["device_groups"]),
-        lambda: additions.add_members(memberships, known_devices, forms, above["memberships"], gone),
-    )
+    requests = {
+        "devices": additions.static_requests(devices, forms, as_of, gone),
+        "device_groups": additions.group_requests(forms),
+        "memberships": additions.member_requests(within_reach(devices, "devices"), forms, gone),
+    }
+    added = additions.grant(tables, requests, above)
+    new_devices, new_groups, new_links = added.values()
 
     links = deletions.remove_members(memberships, member_forms).unionByName(new_links.rows, allowMissingColumns=True)
     kept_devices, links = deletions.delete_devices(devices, links, gone)
@@ -73,7 +72,7 @@ def apply_in_order(
         new_groups.appended_to(edits.edit_groups(kept_groups, group_forms)),
         links.drop("form_seq"),
     )
-    return BatchResult(dict(zip(EDITED_TABLES, results, strict=True)), dict(zip(EDITED_TABLES, added, strict=True)))
+    return BatchResult(dict(zip(EDITED_TABLES, results, strict=True)), added)
 
 
 def device_deletions(devices: DataFrame, forms: DataFrame) -> DataFrame:

@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 from leaselens.distributed.ordering import number_rows
 
 
+def highest_uid(rows: DataFrame) -> int:
+    """The highest key, or 0 if there is no positive one."""
+    return rows.agg(F.greatest(F.max("uid"), F.lit(0))).first()[0]
+
+
 def assign_uids(existing: DataFrame, new_rows: DataFrame, order: Sequence[str], above: int | None = None) -> DataFrame:
     """Give new rows consecutive positive keys in ``order``, as the column ``uid``.
 
@@ -15,5 +20,5 @@ def assign_uids(existing: DataFrame, new_rows: DataFrame, order: Sequence[str],
     deleted rows passes its own mark as ``above``, so that those aren't handed out again.
     """
     if above is None:
-        above = existing.agg(F.greatest(F.max("uid"), F.lit(0))).first()[0]
+        above = highest_uid(existing)
     return number_rows(new_rows, order, "uid", start=above + 1)

@@ -129,26 +129,33 @@ def lease_winners(leases: DataFrame, arrival: Sequence[str] = BY_SEQ) -> DataFra
     )
 
 
-def renewed_devices(devices: DataFrame, winners: DataFrame) -> DataFrame:
+def match_winners(devices: DataFrame, winners: DataFrame) -> DataFrame:
+    """Every device and every winner, side by side where their MACs agree. This is the only join of a merge."""
+    key = F.col("mac_key")
+    if "rejected" in winners.columns:
+        # No folded MAC ends in a space, so these keys match nothing, and they spread the rejected entries evenly.
+        key = F.when(F.isnull("rejected"), key).otherwise(F.concat(F.hash("rejected"), F.lit(" ")))
+    return devices.join(winners, folded("mac") == key, "full").drop("mac_key")
+
+
+def renewed_devices(matched: DataFrame) -> DataFrame:
     """The stored devices, each with its winning lease if that is strictly newer. A null time never renews."""
-    matched = devices.join(winners, folded("mac") == F.col("mac_key"), "left")
     is_newer = F.col("newest.lease_time") > F.col("lease_time")
     renewed = {name: F.when(is_newer, F.col("newest")[name]).otherwise(F.col(name)) for name in _LEASED}
-    return matched.withColumns(renewed).select(*devices.columns)
+    return matched.filter(F.isnotnull("uid")).withColumns(renewed).drop("newest", "first")
 
 
-def unseen_devices(devices: DataFrame, winners: DataFrame) -> DataFrame:
-    """A device, still without a key, for each winner whose MAC isn't stored. ``first`` orders them."""
-    unseen = winners.join(devices.select(folded("mac").alias("mac_key")), "mac_key", "left_anti")
+def unseen_devices(matched: DataFrame) -> DataFrame:
+    """A device, still without a key, for each winner that ``match_winners`` left alone. ``first`` orders them."""
     unset = F.lit(None).cast("string")
     fixed = {"vendor": unset, "display_name": unset, "source": F.lit(COLLECTED)}
-    return unseen.select("first", "first.mac", "newest.*").withColumns(fixed)
+    return matched.filter(F.isnull("uid")).select("first", "first.mac", "newest.*").withColumns(fixed)
 
 
-def merge_winners(devices: DataFrame, winners: DataFrame, above: int | None = None) -> DataFrame:
+def merge_matched(matched: DataFrame, above: int | None = None) -> DataFrame:
     """The renewed devices and the unseen ones, which get keys in order of their first lease."""
-    inserted = assign_uids(devices, unseen_devices(devices, winners), ["first"], above).drop("first")
-    return renewed_devices(devices, winners).unionByName(inserted)
+    renewed = renewed_devices(matched)
+    return renewed.unionByName(assign_uids(renewed, unseen_devices(matched), ["first"], above).drop("first"))
 
 
 def merge_leases(
@@ -159,4 +166,4 @@ def merge_leases(
     Merging the same leases again changes nothing. A reservation is dated 1970, so it can insert a
     device but doesn't overwrite one.
     """
-    return merge_winners(devices, materialize(lease_winners(leases, arrival)), above)
+    return merge_matched(materialize(match_winners(devices, lease_winners(leases, arrival))), above)

@@ -85,13 +85,21 @@ def with_encoded_form(messages: DataFrame) -> DataFrame:
     return messages.withColumn("encoded", F.url_encode("xml"))
 
 
-def message_entries(messages: DataFrame) -> DataFrame:
-    """Read messages back: one row per ``login``, ``group`` and ``member`` entry in their ``xml``.
+def message_entries(messages: DataFrame, *passing: str) -> DataFrame:
+    """Read messages back: one row per ``login``, ``group`` and ``member`` entry, after the ``passing`` columns.
 
     This shows what a firewall would be told, and fails on a message that isn't well-formed. It avoids
     ``from_xml``, whose time grows with the square of a group's members.
     """
-    return messages.select("xml").mapInArrow(_read_back, ", ".join(f"{name} string" for name in _ENTRY_COLUMNS))
+
+    @F.arrow_udf(f"array<struct<{', '.join(f'{name}: string' for name in _ENTRY_COLUMNS)}>>")
+    def read_back(texts: pa.Array) -> pa.Array:
+        entry = pa.struct([(name, pa.string()) for name in _ENTRY_COLUMNS])
+        return pa.array([list(_entries(xml)) for xml in texts.to_pylist()], pa.list_(entry))
+
+    # Marked as nondeterministic only so that no filter gets a copy of the parser.
+    parsed = messages.select(*passing, read_back.asNondeterministic()("xml").alias("parsed"))
+    return parsed.select(*passing, F.inline("parsed"))
 
 
 def _entries(xml: str) -> Iterator[tuple[str | None, ...]]:
@@ -102,10 +110,3 @@ def _entries(xml: str) -> Iterator[tuple[str | None, ...]]:
         yield "group", group.get("name"), None, None
         for member in group.iterfind("members/entry"):
             yield "member", group.get("name"), member.get("name"), None
-
-
-def _read_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    row_type = pa.struct([(name, pa.string()) for name in _ENTRY_COLUMNS])
-    for batch in batches:
-        rows = [entry for xml in batch["xml"].to_pylist() for entry in _entries(xml)]
-        yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))

@@ -1,10 +1,13 @@
 """The status of each firewall, known by its serial number. The last report to arrive wins."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leaselens.distributed.ordering import best_per_key
 from leaselens.distributed.scratch import materialize
+from leaselens.functions.columns import holds
 from leaselens.operators.keys import assign_uids
 from leaselens.operators.rejects import as_rejected, with_reject_reason
 from leaselens.schemas import STATUS_FIELDS
@@ -35,6 +38,18 @@ def latest_and_rejected(snapshots: DataFrame) -> DataFrame:
     return best_per_key(sifted, ["serial", "rejected"], *_ARRIVAL).select(*columns, "rejected")
 
 
+def newer_snapshots(snapshots: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The snapshots that arrived after the one which ``last_arrivals`` has noted for their serial."""
+    noted = arrivals.select("serial", F.struct(*_ARRIVAL).alias("noted"))
+    return snapshots.join(noted, "serial", "left").filter(~holds(F.struct(*_ARRIVAL) <= F.col("noted"))).drop("noted")
+
+
+def last_arrivals(*reports: DataFrame) -> DataFrame:
+    """For each ``serial`` in snapshots or earlier results, the ``doc_id`` and ``entry_no`` of its last snapshot."""
+    arrivals = reduce(DataFrame.union, (rows.select("serial", *_ARRIVAL) for rows in reports))
+    return best_per_key(arrivals, ["serial"], *_ARRIVAL)
+
+
 def current_status(stored: DataFrame, snapshots: DataFrame) -> DataFrame:
     """One row per serial: its last snapshot, else its newest stored row. ``uid`` is null for a new serial."""
     reports = stored.filter(F.col("serial") != "").unionByName(accepted_snapshots(snapshots), allowMissingColumns=True)

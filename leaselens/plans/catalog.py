@@ -5,9 +5,21 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from leaselens.plans import admin, exports, firewalls, groups, history, identity, leases, models, registry, streams
+from leaselens.plans import (
+    admin,
+    exports,
+    firewalls,
+    groups,
+    history,
+    identity,
+    leases,
+    models,
+    registry,
+    streams,
+    traffic,
+)
 
-_MODULES = (registry, leases, identity, groups, admin, firewalls, exports, history, streams, models)
+_MODULES = (registry, leases, identity, groups, admin, firewalls, exports, history, traffic, streams, models)
 
 
 def all_plans() -> dict[str, Callable[..., DataFrame]]:

@@ -1,15 +1,17 @@
 """Plans that end in update messages. Most return the entries of the messages, read back from what was written."""
 
+from collections.abc import Iterator
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leaselens.jobs import cycles, export
+from leaselens.jobs import admin, cycles, export
 from leaselens.operators.leases import ALL_INTERFACES
 from leaselens.operators.messages import message_entries
-from leaselens.plans.workspace import AS_OF, read_documents, trial_registry, trial_store
+from leaselens.plans.workspace import AS_OF, trial_registry, trial_store
 from leaselens.schemas import REGISTRY
-from leaselens.sources.outbox import read_outbox, read_xml_messages
+from leaselens.sources.outbox import read_outbox, read_timed_outbox, read_xml_messages
+from leaselens.sources.store import Store
 from leaselens.sources.tables import read_forms, read_table
 
 _TABLES = ("devices", "device_groups", "memberships")
@@ -34,6 +36,24 @@ def write_outbox(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) ->
     return read_outbox(outbox)
 
 
+def export_on_timer(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Export at three ticks from ``as_of`` on, without waiting; the entries of each tick's messages.
+
+    The forms are applied after the first tick. After the second the job restarts, and meets that tick again.
+    """
+    registry, outbox = trial_registry(spark, data_dir, *_TABLES), trial_store(spark)
+    first, second, third = (as_of + number * export.EXPORT_INTERVAL for number in range(3))
+
+    def until_the_stop() -> Iterator[datetime]:
+        yield first
+        admin.apply_admin_changes(registry, read_forms(spark, data_dir), as_of)
+        yield second
+
+    for ticks in (until_the_stop(), [second, third]):
+        export.export_on_timer(Store(spark, registry.location), Store(spark, outbox.location), ticks)
+    return message_entries(read_timed_outbox(outbox), "tick")
+
+
 def refresh_cycle(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, interface: str = ALL_INTERFACES
 ) -> DataFrame:
@@ -43,8 +63,8 @@ def refresh_cycle(
         trial_registry(spark, data_dir, *REGISTRY),
         outbox,
         as_of,
-        lease_docs=read_documents(spark, data_dir, "lease_docs"),
-        system_docs=read_documents(spark, data_dir, "system_docs"),
+        lease_docs=read_table(spark, data_dir, "lease_docs"),
+        system_docs=read_table(spark, data_dir, "system_docs"),
         vendors=read_table(spark, data_dir, "mac_vendors"),
         interface=interface,
     )
@@ -59,7 +79,7 @@ def nightly_cycle(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -
         folder,
         as_of,
         forms=read_forms(spark, data_dir),
-        lease_docs=read_documents(spark, data_dir, "lease_docs"),
+        lease_docs=read_table(spark, data_dir, "lease_docs"),
         vendors=read_table(spark, data_dir, "mac_vendors"),
     )
     return message_entries(read_xml_messages(folder))

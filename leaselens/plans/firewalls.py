@@ -7,18 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from leaselens.analytics import fleet
 from leaselens.jobs import collect, intake
 from leaselens.operators import status
-from leaselens.plans.workspace import AS_OF, read_documents, trial_registry, trial_store
+from leaselens.plans.workspace import AS_OF, trial_registry, trial_store
 from leaselens.sources import responses
 from leaselens.sources.tables import read_table
 
 
 def _snapshots(spark: SparkSession, data_dir: str, keep_copies: bool) -> DataFrame:
-    return responses.read_system_info(read_documents(spark, data_dir, "system_docs"), keep_copies)
+    return responses.read_system_info(read_table(spark, data_dir, "system_docs"), keep_copies)
 
 
 def read_system_info(spark: SparkSession, data_dir: str) -> DataFrame:
     """One snapshot of 13 texts per system response. Unusable documents are quarantined."""
-    documents = responses.distinct_documents(read_documents(spark, data_dir, "system_docs"))
+    documents = responses.distinct_documents(read_table(spark, data_dir, "system_docs"))
     return intake.extract_rows(trial_store(spark), "system_docs", documents)
 
 
@@ -30,7 +30,7 @@ def latest_firewall_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def collect_firewall_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the system responses and upsert the status of each firewall; the saved status."""
     registry = trial_registry(spark, data_dir, "firewall_status")
-    collect.collect_firewall_status(registry, read_documents(spark, data_dir, "system_docs"))
+    collect.collect_firewall_status(registry, read_table(spark, data_dir, "system_docs"))
     return registry.read("firewall_status")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leaselens.analytics import addresses, feed, history, machines, sketches
 from leaselens.jobs import maintenance
-from leaselens.plans.workspace import AS_OF, read_entries, read_history, trial_store
+from leaselens.plans.workspace import AS_OF, read_history, trial_store
 from leaselens.sources.tables import read_forms, read_table
 
 
@@ -55,7 +55,7 @@ def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day and interface, how many entries were bad, anonymous, repeated or late."""
-    return feed.ingest_quality_report(read_entries(spark, data_dir))
+    return feed.ingest_quality_report(read_table(spark, data_dir, "raw_leases"))
 
 
 def approx_active_devices(spark: SparkSession, data_dir: str) -> DataFrame:

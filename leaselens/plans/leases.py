@@ -3,20 +3,24 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from leaselens.analytics import audit
-from leaselens.jobs import collect, intake
+from leaselens.functions.times import moment
+from leaselens.jobs import admin, collect, intake
 from leaselens.operators import keys, leases, vendors
-from leaselens.plans.workspace import AS_OF, read_documents, read_entries, read_history, trial_registry, trial_store
+from leaselens.operators.forms import DELETE_DHCP
+from leaselens.plans.workspace import AS_OF, read_history, trial_registry, trial_store
 from leaselens.sources.quarantine import read_quarantine
+from leaselens.sources.registry import key_marks
 from leaselens.sources.responses import distinct_documents
 from leaselens.sources.store import Store
-from leaselens.sources.tables import read_table, read_tables
+from leaselens.sources.tables import read_forms, read_table, read_tables
 
 
 def read_leases(spark: SparkSession, data_dir: str) -> DataFrame:
     """One text row per entry of the lease responses. Unusable documents are quarantined."""
-    documents = distinct_documents(read_documents(spark, data_dir, "lease_docs"))
+    documents = distinct_documents(read_table(spark, data_dir, "lease_docs"))
     return intake.extract_rows(trial_store(spark), "lease_docs", documents).drop("polled_at")
 
 
@@ -28,9 +32,9 @@ def filter_interface(spark: SparkSession, data_dir: str, interface: str = "ether
 def normalize_leases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the good entries and quarantine the bad; every entry typed, with its reject reason."""
     archive = trial_store(spark)
-    intake.archive_entries(archive, read_entries(spark, data_dir))
+    intake.archive_entries(archive, read_table(spark, data_dir, "raw_leases"))
     rejected = leases.normalize_leases(read_quarantine(archive, "raw_leases"))
-    return archive.read(intake.LEASE_ARCHIVE).drop("mac_key").unionByName(rejected, allowMissingColumns=True)
+    return intake.read_archive(archive).drop("mac_key").unionByName(rejected, allowMissingColumns=True)
 
 
 def newest_lease_per_mac(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,30 +49,57 @@ def classify_leases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assign_uids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key that each MAC missing from the devices would get, in order of its first lease."""
-    devices = read_table(spark, data_dir, "devices")
-    unseen = leases.unseen_devices(devices, leases.lease_winners(read_history(spark, data_dir)))
-    return keys.assign_uids(devices, unseen.select("first.seq", "mac"), ["seq"]).select("uid", "mac", "seq")
+    registry = trial_registry(spark, data_dir, "devices", "memberships")
+    devices, mark = registry.read("devices"), key_marks(registry, "devices")["devices"]
+    unseen = leases.unseen_devices(leases.match_winners(devices, leases.lease_winners(read_history(spark, data_dir))))
+    return keys.assign_uids(devices, unseen.select("first.seq", "mac"), ["seq"], mark).select("uid", "mac", "seq")
 
 
 def merge_leases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the lease history into the devices, where only a strictly newer lease wins; the saved devices."""
     registry = trial_registry(spark, data_dir, "devices")
-    collect.merge_history(registry, read_entries(spark, data_dir))
+    collect.merge_history(registry, read_table(spark, data_dir, "raw_leases"))
     return registry.read("devices")
 
 
 def collect_leases(spark: SparkSession, data_dir: str, interface: str = leases.ALL_INTERFACES) -> DataFrame:
     """Read the lease responses, upsert the devices and fill in their makers; the saved devices."""
     registry = trial_registry(spark, data_dir, "devices")
-    documents = read_documents(spark, data_dir, "lease_docs")
+    documents = read_table(spark, data_dir, "lease_docs")
     collect.collect_leases(registry, documents, read_table(spark, data_dir, "mac_vendors"), interface)
     return registry.read("devices")
 
 
+def collect_new_responses(
+    spark: SparkSession, data_dir: str, first_run: datetime = datetime(2024, 1, 30, 7)
+) -> DataFrame:
+    """Collect three times from one landing place that keeps everything; the devices, with the run that added each.
+
+    The first run finds the responses polled before ``first_run``. Then the forms that delete collected
+    devices are applied, and the other responses land. The third run finds nothing new.
+    """
+    documents, makers = read_tables(spark, data_dir, "lease_docs", "mac_vendors")
+    registry, landing = trial_registry(spark, data_dir, "devices", "memberships"), trial_store(spark)
+    deletions = read_forms(spark, data_dir, "device_changes").join(registry.read("devices"), "uid", "left_semi")
+    is_early, marks = F.col("polled_at") < moment(first_run), []
+
+    def run() -> None:
+        marks.append(key_marks(registry, "devices")["devices"])
+        collect.collect_new_responses(registry, landing.read("lease_docs"), makers)
+
+    landing.append("lease_docs", documents.filter(is_early))
+    run()
+    admin.apply_bulk_change(registry, deletions, DELETE_DHCP, first_run)
+    landing.append("lease_docs", documents.filter(~is_early))
+    run()
+    run()
+    return registry.read("devices").withColumn("added_run", sum((F.col("uid") > mark).cast("int") for mark in marks))
+
+
 def backfill_registry(spark: SparkSession, data_dir: str, instalments: int = 2) -> DataFrame:
     """Rebuild the devices from the lease history alone: one instalment, then a second run for the rest."""
     location = trial_store(spark).location
-    entries, makers = read_entries(spark, data_dir), read_table(spark, data_dir, "mac_vendors")
+    entries, makers = read_table(spark, data_dir, "raw_leases"), read_table(spark, data_dir, "mac_vendors")
     collect.backfill_registry(Store(spark, location), entries, makers, instalments, stop_after=1)
     collect.backfill_registry(Store(spark, location), entries, makers, instalments)
     return Store(spark, location).read("devices")

@@ -1,6 +1,5 @@
-"""Plans that set up, move, check and thin out the registry."""
+"""Plans that set up, move, browse, check and thin out the registry."""
 
-from contextlib import nullcontext
 from datetime import datetime
 from functools import reduce
 
@@ -8,13 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leaselens.analytics import audit
-from leaselens.jobs import maintenance, setup
+from leaselens.distributed.scratch import scratch_folder
+from leaselens.jobs import browse, collect, maintenance, migration, setup
 from leaselens.operators import retention
 from leaselens.operators.retention import Retention
 from leaselens.plans.workspace import AS_OF, surviving_keys, trial_registry, trial_store
 from leaselens.schemas import REGISTRY
-from leaselens.sources.database import configured_database, database_settings, embedded_database
-from leaselens.sources.registry import describe_registry
+from leaselens.sources.database import embedded_database
+from leaselens.sources.installation import DumpFolder
+from leaselens.sources.registry import describe_registry, load_registry
 from leaselens.sources.tables import read_table, read_tables
 
 
@@ -32,16 +33,38 @@ def setup_registry(spark: SparkSession, data_dir: str) -> DataFrame:
 def registry_database_copy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the four tables into a relational database and back; the devices as they return.
 
-    The database is the one at ``spark.leaselens.jdbc.url``, whose four tables are replaced. Without
-    that setting it is an embedded one, which works on a single machine only.
+    The database is an embedded one, so this trial works on a single machine only and touches no real data.
     """
     restored = trial_store(spark)
-    with nullcontext(configured_database(spark)) if database_settings(spark) else embedded_database(spark) as database:
+    with embedded_database(spark) as database:
         setup.copy_to_database(trial_registry(spark, data_dir, *REGISTRY), database)
         setup.copy_from_database(restored, database)
     return restored.read("devices")
 
 
+def import_existing_installation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the dumps of an existing installation into a new registry; the rows of its four tables."""
+    registry = trial_store(spark)
+    migration.import_installation(registry, DumpFolder(spark, data_dir))
+    return migration.stack_tables(load_registry(registry))
+
+
+def write_back_installation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring a copy of an installation's dumps in line with the registry; what became of each row."""
+    copy = DumpFolder(spark, scratch_folder(spark))
+    copy.write(DumpFolder(spark, data_dir).read())
+    return migration.write_back(trial_registry(spark, data_dir, *REGISTRY), copy, overwrite=True)
+
+
+def browse_live_registry(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, interface: str = "ethernet1/2", group: str = "staff"
+) -> DataFrame:
+    """Collect one interface; then the saved device and group lists, and one group's members and candidates."""
+    registry = trial_registry(spark, data_dir, "devices", "device_groups", "memberships")
+    collect.collect_leases(registry, *read_tables(spark, data_dir, "lease_docs", "mac_vendors"), interface)
+    return browse.browse(registry, as_of, group=group)
+
+
 def registry_integrity_audit(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The broken links, repeats and unusable rows that a registry without foreign keys collects."""
     tables = read_tables(spark, data_dir, "devices", "device_groups", "memberships")

@@ -1,3 +1,3 @@
-SELECT (SELECT greatest(max(uid), 0) FROM devices) + row_number() OVER (ORDER BY seq) AS uid, mac, seq
-FROM $first_lease_per_mac
-WHERE mac_key NOT IN (SELECT mac_key FROM $device_facts)
+WITH used AS (SELECT uid FROM devices UNION ALL SELECT device_uid FROM memberships WHERE device_uid < 2 ** 62)
+SELECT (SELECT greatest(max(uid), 0) FROM used) + number AS uid, mac, seq
+FROM $unseen_macs

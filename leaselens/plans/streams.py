@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from leaselens.jobs.admin import rows_with_origin
-from leaselens.jobs.intake import LEASE_ARCHIVE
+from leaselens.jobs.intake import read_archive
 from leaselens.operators.form_batches import EDITED_TABLES
 from leaselens.operators.messages import message_entries
-from leaselens.plans.workspace import AS_OF, read_documents, read_entries, trial_registry, trial_store
+from leaselens.plans.workspace import AS_OF, trial_registry, trial_store
 from leaselens.schemas import REGISTRY
 from leaselens.sources.outbox import read_outbox
 from leaselens.sources.store import Store
@@ -31,13 +31,15 @@ def _replayed(job: _StreamJob, rows: DataFrame, order: str, store: Store, instal
     return store
 
 
-def _after_entries(job: _StreamJob, spark: SparkSession, data_dir: str, instalments: int) -> Store:
-    return _replayed(job, read_entries(spark, data_dir), "seq", trial_store(spark), instalments)
+def _after_entries(job: _StreamJob, spark: SparkSession, data_dir: str, instalments: int, *unused: str) -> Store:
+    entries = read_table(spark, data_dir, "raw_leases").drop(*unused)
+    return _replayed(job, entries, "seq", trial_store(spark), instalments)
 
 
 def stream_newest_lease(spark: SparkSession, data_dir: str, instalments: int = 3) -> DataFrame:
     """Keep the newest lease of every MAC up to date as entries arrive; the final table."""
-    return leases.NEWEST_LEASES.read(_after_entries(leases.stream_newest_lease, spark, data_dir, instalments))
+    store = _after_entries(leases.stream_newest_lease, spark, data_dir, instalments, "polled_at")
+    return leases.NEWEST_LEASES.read(store)
 
 
 def stream_lease_activity(spark: SparkSession, data_dir: str, instalments: int = 3) -> DataFrame:
@@ -47,7 +49,7 @@ def stream_lease_activity(spark: SparkSession, data_dir: str, instalments: int =
 
 def stream_ip_holders(spark: SparkSession, data_dir: str, instalments: int = 3) -> DataFrame:
     """Keep the device that most recently leased each address; the final holders under their registered names."""
-    store = _after_entries(leases.stream_ip_holders, spark, data_dir, instalments)
+    store = _after_entries(leases.stream_ip_holders, spark, data_dir, instalments, "polled_at", "interface")
     return leases.named_ip_holders(store, read_table(spark, data_dir, "devices"))
 
 
@@ -60,14 +62,14 @@ def stream_new_devices(spark: SparkSession, data_dir: str, instalments: int = 3)
 
 def stream_lease_ingest(spark: SparkSession, data_dir: str, instalments: int = 3) -> DataFrame:
     """Turn lease responses into a typed archive that holds each entry exactly once; the archive."""
-    documents = read_documents(spark, data_dir, "lease_docs")
+    documents = read_table(spark, data_dir, "lease_docs")
     archive = _replayed(responses.stream_lease_ingest, documents, "doc_id", trial_store(spark), instalments)
-    return archive.read(LEASE_ARCHIVE).drop("mac_key")
+    return read_archive(archive).drop("mac_key")
 
 
 def stream_firewall_status(spark: SparkSession, data_dir: str, instalments: int = 3) -> DataFrame:
     """Keep a board with the last reported status of each firewall; the final board."""
-    documents = read_documents(spark, data_dir, "system_docs")
+    documents = read_table(spark, data_dir, "system_docs")
     store = _replayed(responses.stream_firewall_status, documents, "doc_id", trial_store(spark), instalments)
     return store.read(responses.STATUS_BOARD).drop("entry_no")
 
@@ -90,6 +92,6 @@ def stream_refresh(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF,
         inputs = {"lease_docs": lease_docs, "system_docs": system_docs, "vendors": vendors}
         return registry.stream_refresh(store, outbox, schedule, **inputs, clock=lambda: as_of)
 
-    feeds = [read_documents(spark, data_dir, feed) for feed in ("lease_docs", "system_docs")]
+    feeds = [read_table(spark, data_dir, feed) for feed in ("lease_docs", "system_docs")]
     replay(feeds, "doc_id", instalments, start)
     return message_entries(read_outbox(outbox))

@@ -10,25 +10,15 @@ from leaselens.distributed.scratch import scratch_folder
 from leaselens.operators.leases import accepted_leases
 from leaselens.sources.registry import create_registry
 from leaselens.sources.store import Store
-from leaselens.sources.tables import read_table, spread, table_path
+from leaselens.sources.tables import read_table, table_path
 
 # The moment at which plans look at the tables unless they are given another.
 AS_OF = datetime(2024, 1, 31)
 
 
-def read_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The text entries of ``raw_leases``."""
-    return spread(read_table(spark, data_dir, "raw_leases"), "seq")
-
-
 def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accepted, typed leases of ``raw_leases``."""
-    return accepted_leases(read_entries(spark, data_dir))
-
-
-def read_documents(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
-    """The responses of ``lease_docs`` or ``system_docs``."""
-    return spread(read_table(spark, data_dir, feed))
+    return accepted_leases(read_table(spark, data_dir, "raw_leases"))
 
 
 def trial_store(spark: SparkSession) -> Store:

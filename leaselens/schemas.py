@@ -1,6 +1,9 @@
 """Fixed schemas of the registry tables and of the feeds that change them."""
 
-from pyspark.sql.types import DataType, LongType, StringType, StructField, StructType, TimestampNTZType
+from collections.abc import Mapping
+from typing import NamedTuple
+
+from pyspark.sql.types import DataType, DecimalType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 _NUMBER = LongType()
 _TEXT = StringType()
@@ -39,6 +42,7 @@ FEEDS = {
     "lease_docs": _schema(doc_id=_NUMBER, interface=_TEXT, polled_at=_TIME, xml=_TEXT),
     "system_docs": _schema(doc_id=_NUMBER, polled_at=_TIME, xml=_TEXT),
     "mac_vendors": _schema(prefix=_TEXT, vendor=_TEXT),
+    "traffic": _schema(record_id=_NUMBER, seen_at=_TIME, src_ip=_TEXT, bytes=_NUMBER),
 }
 
 _FORM_HEAD = {"seq": _NUMBER, "submitted_at": _TIME, "action": _TEXT, "uid": _NUMBER}
@@ -55,4 +59,49 @@ FORM_TABLES = {
 # Forms of all three tables side by side; form_table says where each came from.
 FORMS = _schema(form_table=_TEXT, **_FORM_HEAD, **_DEVICE_FORM, **_GROUP_FORM, **_MEMBER_FORM)
 
-TABLES = {**REGISTRY, **FEEDS, **FORM_TABLES}
+
+class TableLayout(NamedTuple):
+    """How a database holds a registry table: its name there, and its columns in the registry's order.
+
+    ``widths`` has the most characters that fit, by the registry's name of the column. ``dump`` names its Parquet copy.
+    """
+
+    table: str
+    schema: StructType
+    widths: Mapping[str, int] = {}
+    dump: str | None = None
+
+
+# The names, types and widths that existing single-server MySQL installations use.
+ADDRESS_DIGITS = 11
+INSTALLATION = {
+    "devices": TableLayout(
+        "DHCP",
+        _schema(
+            UID=_NUMBER,
+            MacAddr=_TEXT,
+            Vendor=_TEXT,
+            IPaddr=DecimalType(ADDRESS_DIGITS, 0),
+            Hostname=_TEXT,
+            DisplayName=_TEXT,
+            LeaseTime=_TIME,
+            Source=_TEXT,
+        ),
+        {"mac": 20, "vendor": 50, "hostname": 50, "display_name": 50, "source": 20},
+        "old_dhcp",
+    ),
+    "device_groups": TableLayout(
+        "GROUPS", _schema(UID=_NUMBER, GName=_TEXT, Desc=_TEXT), {"group_name": 50, "description": 100}, "old_groups"
+    ),
+    "memberships": TableLayout(
+        "Group_User_Map", _schema(UID=_NUMBER, DHCP_UID=_NUMBER, Group_UID=_NUMBER), {}, "old_group_user_map"
+    ),
+    "firewall_status": TableLayout(
+        "FWdata",
+        _schema(UID=_NUMBER, **{name.replace("_", ""): _TEXT for name in STATUS_FIELDS}),
+        dict.fromkeys(STATUS_FIELDS, 50) | {"hostname": 40, "uptime": 20},
+        "old_fwdata",
+    ),
+}
+
+TABLES = {**REGISTRY, **FEEDS, **FORM_TABLES, **{layout.dump: layout.schema for layout in INSTALLATION.values()}}

@@ -1,37 +1,26 @@
-"""The registry in a relational database, over JDBC."""
+"""The registry in a relational database (MySQL, MariaDB or Derby), over JDBC.
+
+Times travel as ISO text, and the database converts them. A JDBC timestamp would pass through the
+JVM's time zone, where some wall-clock times don't exist and others occur twice.
+"""
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
-from typing import NamedTuple
+from functools import partial
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, TimestampNTZType
 
 from leaselens.distributed.scratch import is_single_machine
-from leaselens.schemas import REGISTRY, STATUS_FIELDS
-
-
-class TableNames(NamedTuple):
-    """What a database calls a registry ``table``, and those of its ``columns`` that it calls differently."""
-
-    table: str
-    columns: Mapping[str, str] = {}
+from leaselens.schemas import REGISTRY, TableLayout
+from leaselens.session import run_together
 
-
-STANDARD_NAMES = {name: TableNames(name) for name in REGISTRY}
-
-# The table and column names used by existing single-server MySQL installations.
-LEGACY_NAMES = {
-    "devices": TableNames(
-        "DHCP", {"mac": "MacAddr", "ip_num": "IPaddr", "display_name": "DisplayName", "lease_time": "LeaseTime"}
-    ),
-    "device_groups": TableNames("GROUPS", {"group_name": "GName", "description": "Desc"}),
-    "memberships": TableNames("Group_User_Map", {"device_uid": "DHCP_UID", "group_uid": "Group_UID"}),
-    "firewall_status": TableNames("FWdata", {name: name.replace("_", "") for name in STATUS_FIELDS}),
-}
+OWN_LAYOUT = {name: TableLayout(name, schema) for name, schema in REGISTRY.items()}
 
 # Session settings with this prefix are JDBC options, like spark.leaselens.jdbc.url or .user.
 SETTINGS_PREFIX = "spark.leaselens.jdbc."
@@ -50,43 +39,120 @@ class Database:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
 
-    def write(self, name: str, rows: DataFrame) -> None:
-        """Make the rows the whole content of a registry table, which is created if it is absent.
+    def has_table(self, spark: SparkSession, table: str) -> bool:
+        """Whether there is a table of exactly this name."""
+        with self._transaction(spark) as connection:
+            return connection.getMetaData().getTables(connection.getCatalog(), None, table, None).next()
 
-        Times are stored as ISO text. A JDBC timestamp passes through the JVM's time zone, where some
-        wall-clock times don't exist and others occur twice.
-        """
-        typed = rows.to(REGISTRY[name])
-        as_text = {column: F.col(column).cast("string") for column, kind in typed.dtypes if kind == "timestamp_ntz"}
-        writer = typed.withColumns(as_text).repartition(self.connections, "uid").write.format("jdbc")
-        writer.options(truncate=True, batchsize=_ROWS_PER_TRIP).options(**self.options)
-        writer.options(url=self.url, dbtable=self._quoted(name)).save(mode="overwrite")
+    def replace(
+        self, spark: SparkSession, tables: Mapping[str, DataFrame], layouts: Mapping[str, TableLayout] = OWN_LAYOUT
+    ) -> None:
+        """Make the rows the whole content of these registry tables, together or not at all. Absent tables are created.
 
-    def read(self, spark: SparkSession, name: str, names: Mapping[str, TableNames] = STANDARD_NAMES) -> DataFrame:
+        Tasks fill new staging tables. Once each has the right number of rows, one transaction of the
+        database moves them all over, so a failure at any point leaves the old rows in place.
+        """
+        staging = {name: f"leaselens_{uuid4().hex}" for name in tables}
+        try:
+            run_together(spark, *(partial(self._stage, tables[name].to(REGISTRY[name]), staging[name]) for name in tables))
+            absent = [name for name in tables if not self.has_table(spark, layouts[name].table)]
+            self._execute(spark, [self._creation(name, layouts[name]) for name in absent])
+            self._execute(spark, [each for name in tables for each in self._refill(name, layouts[name], staging[name])])
+        finally:
+            staged = [table for table in staging.values() if self.has_table(spark, table)]
+            self._execute(spark, [f"DROP TABLE {self._quoted(table)}" for table in staged])
+
+    def read(self, spark: SparkSession, name: str, layouts: Mapping[str, TableLayout] = OWN_LAYOUT) -> DataFrame:
         """A registry table under its fixed schema, read in parallel by ranges of ``uid``."""
-        table = self._quoted(names[name].table)
-        spelling = {column.lower(): column for column in self._reader(spark).load(dbtable=table).columns}
-        key = self._quoted(spelling["uid"])
+
+        def fetched(column: StructField) -> str:
+            quoted = self._quoted(column.name)
+            return f"CAST({quoted} AS CHAR(29)) AS {quoted}" if column.dataType == TimestampNTZType() else quoted
+
+        table, columns = self._quoted(layouts[name].table), layouts[name].schema
+        key = self._quoted(columns[0].name)
         bounds = f"SELECT MIN({key}) AS lowest, MAX({key}) AS highest FROM {table}"
         lowest, highest = self._reader(spark).load(query=bounds).first()
         rows = self._reader(spark).load(
-            dbtable=table,
-            partitionColumn=spelling["uid"],
+            dbtable=f"(SELECT {', '.join(map(fetched, columns))} FROM {table}) AS fetched",
+            partitionColumn=columns[0].name,
             lowerBound=lowest or 0,
             upperBound=highest or 0,
             numPartitions=self.connections,
         )
-        renamed = names[name].columns
-        return rows.select(
-            *(F.col(renamed.get(each.name, each.name)).cast(each.dataType).alias(each.name) for each in REGISTRY[name])
-        )
+        pairs = zip(rows.columns, REGISTRY[name], strict=True)
+        return rows.select(*(F.col(column).cast(ours.dataType).alias(ours.name) for column, ours in pairs))
+
+    def _stage(self, rows: DataFrame, table: str) -> None:
+        as_text = {column: F.col(column).cast("string") for column, kind in rows.dtypes if kind == "timestamp_ntz"}
+        writer = rows.withColumns(as_text).repartition(self.connections, "uid").write.format("jdbc")
+        writer.option("batchsize", _ROWS_PER_TRIP).options(**self.options).save(url=self.url, dbtable=self._quoted(table))
+        counted = self._reader(rows.sparkSession).load(query=f"SELECT COUNT(*) AS staged FROM {self._quoted(table)}")
+        if (arrived := counted.first()[0]) != (sent := rows.count()):
+            raise RuntimeError(f"sent {sent} rows, but {arrived} arrived")
+
+    def _column_types(self, name: str, layout: TableLayout) -> list[str]:
+        def sql_type(ours: str, column: StructField) -> str:
+            if ours in layout.widths:
+                return f"VARCHAR({layout.widths[ours]})"
+            if column.dataType == StringType():
+                return "LONGTEXT" if self._is_mysql else "CLOB"
+            if column.dataType == TimestampNTZType():
+                return "DATETIME(6)" if self._is_mysql else "TIMESTAMP"
+            return column.dataType.simpleString().upper()
+
+        return list(map(sql_type, REGISTRY[name].names, layout.schema))
+
+    def _creation(self, name: str, layout: TableLayout) -> str:
+        # Texts of unlimited length can't be indexed, so only a MAC of limited width is declared unique.
+        rules = {"uid": " NOT NULL PRIMARY KEY", "mac": " NOT NULL UNIQUE" if "mac" in layout.widths else ""}
+        parts = zip(REGISTRY[name].names, layout.schema.names, self._column_types(name, layout), strict=True)
+        columns = ", ".join(f"{self._quoted(column)} {kind}{rules.get(ours, '')}" for ours, column, kind in parts)
+        return f"CREATE TABLE {self._quoted(layout.table)} ({columns})"
+
+    def _refill(self, name: str, layout: TableLayout, staging: str) -> list[str]:
+        def converted(ours: str, kind: str) -> str:
+            value = self._quoted(ours)
+            # MySQL converts on its own; Derby has to be told, and reads a time only from a short text.
+            if self._is_mysql or not kind.startswith(("VARCHAR", "TIMESTAMP")):
+                return value
+            text = f"CAST({value} AS VARCHAR(32000))"
+            return f"CAST({text} AS TIMESTAMP)" if kind == "TIMESTAMP" else text
+
+        table, columns = self._quoted(layout.table), ", ".join(map(self._quoted, layout.schema.names))
+        values = ", ".join(map(converted, REGISTRY[name].names, self._column_types(name, layout)))
+        return [f"DELETE FROM {table}", f"INSERT INTO {table} ({columns}) SELECT {values} FROM {self._quoted(staging)}"]
+
+    def _execute(self, spark: SparkSession, statements: list[str]) -> None:
+        with self._transaction(spark) as connection:
+            for statement in statements:
+                connection.createStatement().execute(statement)
+
+    @contextmanager
+    def _transaction(self, spark: SparkSession) -> Iterator[JavaObject]:
+        """A connection made as Spark makes its own, so that it finds the same driver. It commits if the block ends well."""
+        jdbc = spark._jvm.org.apache.spark.sql.execution.datasources.jdbc
+        options = jdbc.JDBCOptions(spark._jvm.PythonUtils.toScalaMap({**self.options, "url": self.url, "dbtable": "-"}))
+        driver = jdbc.DriverRegistry.get(options.driverClass())
+        connection = driver.connect(self.url, options.asConnectionProperties())
+        try:
+            connection.setAutoCommit(False)
+            yield connection
+            connection.commit()
+        finally:
+            connection.rollback()
+            connection.close()
+
+    @property
+    def _is_mysql(self) -> bool:
+        return self.url.startswith(("jdbc:mysql", "jdbc:mariadb"))
 
     def _reader(self, spark: SparkSession) -> DataFrameReader:
-        reader = spark.read.format("jdbc").options(fetchsize=_ROWS_PER_TRIP, preferTimestampNTZ=True)
+        reader = spark.read.format("jdbc").option("fetchsize", _ROWS_PER_TRIP)
         return reader.options(**self.options).option("url", self.url)
 
     def _quoted(self, identifier: str) -> str:
-        quote = "`" if self.url.startswith(("jdbc:mysql", "jdbc:mariadb")) else '"'
+        quote = "`" if self._is_mysql else '"'
         return f"{quote}{identifier}{quote}"
 
 

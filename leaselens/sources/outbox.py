@@ -1,14 +1,18 @@
-"""Where update messages wait for delivery. Each export replaces the one before it in a single step.
+"""Where update messages wait for delivery. Each export appears in a single step.
 
 The library sends nothing and stores no credentials; delivery is left to whatever holds the API key.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 
+from leaselens.functions.times import moment
 from leaselens.operators.messages import with_encoded_form
 from leaselens.sources.store import Store
 
 _OUTBOX = "outbox"
+_TIMED_OUTBOX = "timed_outbox"
 _XML_MESSAGES = "xml_messages"
 
 
@@ -22,6 +26,16 @@ def read_outbox(outbox: Store) -> DataFrame:
     return outbox.read(_OUTBOX)
 
 
+def add_timed_export(outbox: Store, tick: datetime, messages: DataFrame) -> None:
+    """Keep the messages of one tick beside those of earlier ticks, each with its ``tick`` and URL-encoded form."""
+    outbox.log(_TIMED_OUTBOX, with_encoded_form(messages).withColumn("tick", moment(tick)))
+
+
+def read_timed_outbox(outbox: Store) -> DataFrame:
+    """The messages of all ticks. A sender takes those of the latest."""
+    return outbox.read(_TIMED_OUTBOX)
+
+
 def write_xml_messages(folder: Store, messages: DataFrame) -> None:
     """Store the messages as text files, one XML document to a line."""
     documents = messages.select("xml")

@@ -13,6 +13,9 @@ from leaselens.sources.store import Store
 # The ledger of keys that forms were given: table_name, uid and form_seq.
 ADDED_ROWS = "added_rows"
 
+# The uid of each membership whose form named a group that was added only after its stream began.
+DETACHED_MEMBERSHIPS = "detached_memberships"
+
 # The membership column that points at each table.
 _POINTERS = {"devices": "device_uid", "device_groups": "group_uid"}
 
@@ -33,6 +36,15 @@ def load_registry(registry: Store) -> dict[str, DataFrame]:
         return {name: registry.read(name) for name in REGISTRY}
 
 
+def load_groups(registry: Store) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The devices, the groups and the memberships that count for access, all from the same version."""
+    with registry.transaction():
+        devices, groups, memberships = map(registry.read, ("devices", "device_groups", "memberships"))
+        if registry.paths(DETACHED_MEMBERSHIPS):
+            memberships = memberships.join(registry.read(DETACHED_MEMBERSHIPS), "uid", "left_anti")
+        return devices, groups, memberships
+
+
 def save_registry(registry: Store, tables: Mapping[str, DataFrame]) -> None:
     """Replace the given tables, together or not at all."""
     with registry.transaction():
@@ -54,6 +66,18 @@ def check_keys(tables: Mapping[str, DataFrame]) -> None:
         raise ValueError(f"missing or repeated keys: {details}")
 
 
+def check_row_counts(sent: Mapping[str, DataFrame], arrived: Mapping[str, DataFrame]) -> None:
+    """Raise RuntimeError unless each table has as many rows on both sides."""
+    signed = [
+        side[name].select(F.lit(name).alias("table"), F.lit(sign).alias("sign"))
+        for name in sent
+        for side, sign in ((sent, -1), (arrived, 1))
+    ]
+    balances = reduce(DataFrame.union, signed).groupBy("table").sum("sign").collect()
+    if faults := [f"{name} {balance:+d}" for name, balance in sorted(balances) if balance]:
+        raise RuntimeError(f"the copy has other row counts than its source: {', '.join(faults)}")
+
+
 def key_marks(registry: Store, *names: str, new_links: DataFrame | None = None) -> dict[str, int]:
     """For each named table, the key above which new rows must be numbered.
 

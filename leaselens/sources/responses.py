@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from leaselens.distributed.scratch import scratch_table
 from leaselens.functions.text import stripped
 from leaselens.schemas import STATUS_FIELDS
 
@@ -33,7 +34,8 @@ SYSTEM_INFO = Layout(
     "system", {name: name.replace("_date", "_release_date").replace("_", "-") for name in STATUS_FIELDS}
 )
 
-_FILE_NAME = r"\A(-?[0-9]+)(?:_([0-9-]+)T([0-9.-]+))?\.xml\z"
+_XML_FILES = {"pathGlobFilter": "*.xml", "recursiveFileLookup": True}
+_FILE_NAME = r"/(-?[0-9]+)(?:_([0-9-]+)T([0-9.-]+))?\.xml\z"
 
 
 def read_response_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
@@ -41,52 +43,80 @@ def read_response_files(reader: DataFrameReader | DataStreamReader, folder: str)
 
     A file is named ``17.xml`` or ``17_2024-01-30T10-00-00.xml``: its ``doc_id``, then ``polled_at``,
     which otherwise is the time the file was written. A parent folder like ``interface=ethernet1%2F2``
-    gives the ``interface``.
+    gives the ``interface``. A file without a single byte is an empty document; a stream never sees one.
     """
-    files = reader.text(folder, wholetext=True, pathGlobFilter="*.xml", recursiveFileLookup=True)
-    number, day, clock = (F.regexp_extract("_metadata.file_name", _FILE_NAME, group) for group in (1, 2, 3))
+    scan = reader.text(folder, wholetext=True, **_XML_FILES)
+    files = scan.select("_metadata.file_path", "_metadata.file_modification_time", F.col("value").alias("xml"))
+    if not scan.isStreaming:
+        files = files.unionByName(_empty_files(scan, folder), allowMissingColumns=True)
+    number, day, clock = (F.regexp_extract("file_path", _FILE_NAME, group) for group in (1, 2, 3))
     named_time = F.concat_ws(" ", day, F.translate(clock, "-", ":")).try_cast("timestamp_ntz")
-    interface = F.get(F.regexp_extract_all("_metadata.file_path", F.lit("/interface=([^/]*)/")), 0)
+    interface = F.get(F.regexp_extract_all("file_path", F.lit("/interface=([^/]*)/")), 0)
     return files.select(
         number.try_cast("long").alias("doc_id"),
         # The path is a URI, so the escapes in the folder's name are escaped once more.
         _unescaped(_unescaped(interface)).alias("interface"),
-        F.coalesce(named_time, F.col("_metadata.file_modification_time").cast("timestamp_ntz")).alias("polled_at"),
-        F.col("value").alias("xml"),
+        F.coalesce(named_time, F.col("file_modification_time").cast("timestamp_ntz")).alias("polled_at"),
+        "xml",
     )
 
 
+def _empty_files(scan: DataFrame, folder: str) -> DataFrame:
+    """The ``file_path`` of the files that Spark lists but leaves out of every scan. No file is opened."""
+    spark = scan.sparkSession
+    listed = spark.createDataFrame(pa.table({"file_path": pa.array(scan.inputFiles(), pa.string())}))
+    filled = spark.read.load(folder, "binaryFile", **_XML_FILES).select("_metadata.file_path")
+    # The two spell the scheme with different numbers of slashes.
+    place = F.regexp_replace("file_path", r"\A\w+:/+", "").alias("place")
+    return listed.select("*", place).join(filled.select(place), "place", "left_anti").drop("place")
+
+
 def _unescaped(text: Column) -> Column:
     return F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
 def distinct_documents(documents: DataFrame) -> DataFrame:
-    """Each delivery once. Copies collapse in every task before the shuffle."""
-    unnumbered = F.when(F.isnull("doc_id"), F.col("xml"))
-    return documents.withColumn("_text", unnumbered).dropDuplicates(["doc_id", "_text"]).drop("_text")
+    """Each delivery once. Repeats are found by their ids alone, and only their documents are shuffled."""
+    repeated = scratch_table(documents.groupBy("doc_id").count().filter("count > 1").select("doc_id"))
+    copies = documents.join(repeated, "doc_id", "left_semi")
+    return documents.join(repeated, "doc_id", "left_anti").unionByName(copies.dropDuplicates(["doc_id"]))
+
+
+def _local_name(node: ElementTree.Element) -> str:
+    return node.tag.rpartition("}")[2]
+
+
+def _own_text(node: ElementTree.Element | None) -> str | None:
+    if node is None:
+        return None
+    text = node.text or ""
+    return "".join([text, *(inner.tail or "" for inner in node)]) if len(node) else text
+
+
+def _parse(document: bytes | None, layout: Layout) -> tuple[list[tuple], str | None]:
+    if not document or document.isspace():
+        return [], "empty_document"
+    try:
+        root = ElementTree.fromstring(document, ElementTree.XMLParser(encoding="utf-8"))
+    except ElementTree.ParseError:
+        return [], "malformed_xml"
+    if b"xmlns" in document:
+        for node in root.iter():
+            node.tag = _local_name(node)
+    tags = layout.children.values()
+    found = [tuple(map(_own_text, map(node.find, tags))) for node in root.iter(layout.element)]
+    return found, "error_response" if not found and root.get("status") == "error" else None
 
 
 def _parsed(xml: Column, layout: Layout) -> Column:
     """A struct of a document's ``elements``, each with its children's texts, or else its ``defect``."""
-    element, tags = layout.element, tuple(layout.children.values())
     fields = ", ".join(f"{name}: string" for name in layout.children)
     texts = pa.struct([(name, pa.string()) for name in layout.children])
     result = pa.struct([("elements", pa.list_(texts)), ("defect", pa.string())])
 
-    # Both are nested, so that they are shipped by value and executors don't need this package.
-    def parse(document: bytes | None) -> tuple[list[tuple], str | None]:
-        if not document or document.isspace():
-            return [], "empty_document"
-        try:
-            root = ElementTree.fromstring(document, ElementTree.XMLParser(encoding="utf-8"))
-        except ElementTree.ParseError:
-            return [], "malformed_xml"
-        found = [tuple(map(node.findtext, tags)) for node in root.iter(element)]
-        return found, "error_response" if not found and root.get("status") == "error" else None
-
     @F.arrow_udf(f"elements array<struct<{fields}>>, defect string")
     def parse_documents(documents: pa.Array) -> pa.Array:
-        return pa.array([parse(document) for document in documents.to_pylist()], result)
+        return pa.array([_parse(document, layout) for document in documents.to_pylist()], result)
 
     # Marked as nondeterministic only so that no filter gets a copy of the parser.
     return parse_documents.asNondeterministic()(xml.cast("binary"))
@@ -95,8 +125,8 @@ def _parsed(xml: Column, layout: Layout) -> Column:
 def split_responses(documents: DataFrame, layout: Layout) -> DataFrame:
     """One row per element, numbered by ``entry_no``, and one per unusable document, with a ``reject_reason``.
 
-    A column is null if its child is missing and empty if the child is. Only unusable documents keep
-    their ``xml``.
+    Elements are known by their local names, in any namespace. A column has all text that stands
+    directly in its child, and is null if the child is missing. Only unusable documents keep their ``xml``.
     """
     passing = documents.drop("doc_id", "xml").columns
     reason = F.when(F.isnull("doc_id"), "missing_doc_id").otherwise(F.col("parsed.defect"))
@@ -122,7 +152,7 @@ def parsed_rows(split: DataFrame) -> DataFrame:
 def read_leases(documents: DataFrame, keep_copies: bool = False) -> DataFrame:
     """One text row per lease entry of each well-formed document. Nothing is validated yet.
 
-    Where repeated rows can't change the answer, ``keep_copies`` saves shuffling the XML.
+    Where repeated rows can't change the answer, ``keep_copies`` saves looking for them.
     """
     return parsed_rows(split_responses(documents if keep_copies else distinct_documents(documents), LEASE_ENTRY))
 

@@ -24,13 +24,3 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 def read_forms(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
     """Read form tables, by default all three, as one table of forms."""
     return combine_forms({name: read_table(spark, data_dir, name) for name in names or FORM_TABLES})
-
-
-def spread(rows: DataFrame, *unique_key: str) -> DataFrame:
-    """Deal a scan out over all cores if its few splits would leave most of them idle during parsing.
-
-    A large input has enough splits of its own and is returned as it is, without a shuffle. Dealing by
-    a ``unique_key``, where there is one, is cheaper than dealing in turn.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *unique_key) if 2 * rows.rdd.getNumPartitions() < cores else rows

@@ -1,18 +1,18 @@
 """Live tables over a stream of text lease entries.
 
-Each is a streaming aggregate whose result depends neither on the order of the entries nor on where
+Each is an aggregate whose result depends neither on the order of the entries nor on where
 batches are cut, and which folds a hot key's rows in every task before the shuffle.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from leaselens.analytics.feed import hourly_activity
 from leaselens.distributed.joins import lookup
 from leaselens.distributed.ordering import best_per_key
-from leaselens.distributed.scratch import materialize
 from leaselens.functions.addresses import dotted
-from leaselens.functions.columns import descending
+from leaselens.functions.columns import descending, holds
 from leaselens.functions.devices import device_name
 from leaselens.functions.text import folded
 from leaselens.operators.leases import accepted_leases, has_mac, newest_first, newest_lease_per_mac
@@ -54,15 +54,20 @@ def named_ip_holders(store: Store, devices: DataFrame) -> DataFrame:
 def stream_new_devices(
     entries: DataFrame, store: Store, schedule: Schedule, devices: DataFrame, vendors: DataFrame
 ) -> StreamingQuery:
-    """Keep ``NEW_DEVICES``: the first lease and the maker of each MAC that ``devices`` doesn't know."""
+    """Keep ``NEW_DEVICES``: the first lease and the maker of each MAC that ``devices`` doesn't know.
+
+    The reports themselves are the only state, so nothing is remembered about the many known MACs.
+    """
     leases = accepted_leases(entries).filter(has_mac())
     sightings = leases.select("mac_key", "seq", "polled_at", "interface", "ip_num", "hostname")
     known = devices.select(folded("mac").alias("mac_key"))
 
-    def report(first_sightings: DataFrame, _: int) -> None:
-        # Computed on its own, so that no join plan can skip a state partition or run one twice.
-        unknown = materialize(first_sightings).join(known, "mac_key", "left_anti")
+    def report(batch: DataFrame, _: int) -> None:
+        unknown = best_per_key(batch, NEW_DEVICES.keys, descending("seq")).join(known, "mac_key", "left_anti")
+        if store.paths(NEW_DEVICES.name):
+            reported = NEW_DEVICES.read(store).select("mac_key", F.col("seq").alias("reported_seq"))
+            unknown = unknown.join(reported, "mac_key", "left").filter(~holds(F.col("reported_seq") <= F.col("seq")))
         shown = unknown.select("mac_key", "seq", "polled_at", "interface", dotted().alias("ip"), "hostname")
         NEW_DEVICES.upsert(store, with_maker(shown, vendors, "mac_key", "vendor"))
 
-    return schedule.start(best_per_key(sightings, NEW_DEVICES.keys, descending("seq")), report, "update")
+    return schedule.start(sightings, report)

@@ -12,10 +12,8 @@ from leaselens.jobs.cycles import collect_responses
 from leaselens.jobs.export import DEFAULT_EXPORT, ExportSettings, fill_outbox
 from leaselens.operators.form_batches import EDITED_TABLES
 from leaselens.operators.leases import ALL_INTERFACES, filter_interface
-from leaselens.session import run_together
 from leaselens.sources.registry import key_marks
 from leaselens.sources.store import Store
-from leaselens.streaming.responses import first_deliveries
 from leaselens.streaming.runner import Schedule, once_per_batch, stream_id
 
 
@@ -34,16 +32,13 @@ def stream_refresh(
     """Run the polling cycle on two streams of responses; every batch exports the full mapping.
 
     The registry and the outbox each remember their last batch, so a stop between the two repeats
-    only the export.
+    only the export. While nothing lands there is no batch, so run ``export_on_timer`` beside it.
     """
     leases = filter_interface(lease_docs, interface).withColumn("feed", F.lit("lease_docs"))
     landed = leases.unionByName(system_docs.withColumn("feed", F.lit("system_docs")), allowMissingColumns=True)
 
     def collect(batch: DataFrame) -> None:
-        def unseen(feed: str) -> DataFrame:
-            return first_deliveries(registry, feed, batch.filter(F.col("feed") == feed))
-
-        documents = run_together(registry.spark, lambda: unseen("lease_docs"), lambda: unseen("system_docs"))
+        documents = (batch.filter(F.col("feed") == feed) for feed in ("lease_docs", "system_docs"))
         collect_responses(registry, *documents, vendors)
 
     collect_once = once_per_batch(registry, "collect", collect)

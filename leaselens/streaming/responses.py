@@ -1,11 +1,9 @@
 """Streams of landed XML responses: the lease archive and the status board."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from leaselens.distributed.scratch import materialize
-from leaselens.jobs.intake import LEASE_ARCHIVE, admit, admit_latest_snapshots, split_feed
+from leaselens.jobs.intake import admit, admit_latest_snapshots, extend_archive, first_deliveries, split_feed
 from leaselens.operators.leases import sift_entries
 from leaselens.operators.status import latest_firewall_status
 from leaselens.sources.responses import distinct_documents
@@ -15,28 +13,12 @@ from leaselens.streaming.runner import Schedule, once_per_batch
 STATUS_BOARD = "status_board"
 
 
-def first_deliveries(store: Store, feed: str, documents: DataFrame) -> DataFrame:
-    """The documents that the store has never seen. They count as seen once its transaction is published.
-
-    The ids are kept in a table, not in stream state, so that they outlive a lost checkpoint and
-    copies of one document don't all have to travel to one task. Only the ids within the batch's own
-    range are read back, which in an orderly feed is next to none.
-    """
-    ledger = f"seen_{feed}"
-    fresh = materialize(distinct_documents(documents))
-    if store.paths(ledger):
-        lowest, highest = fresh.agg(F.min("doc_id"), F.max("doc_id")).first()
-        fresh = fresh.join(store.read(ledger).filter(F.col("doc_id").between(lowest, highest)), "doc_id", "left_anti")
-    store.log(ledger, fresh.select("doc_id").dropna())
-    return fresh
-
-
 def stream_lease_ingest(documents: DataFrame, archive: Store, schedule: Schedule) -> StreamingQuery:
-    """Append every accepted entry of every lease response to the table ``leases``, exactly once."""
+    """Append every accepted entry of every lease response to the archive (see ``read_archive``), exactly once."""
 
     def ingest(batch: DataFrame) -> None:
-        entries = split_feed("lease_docs", first_deliveries(archive, "lease_docs", batch))
-        archive.append(LEASE_ARCHIVE, admit(archive, "lease_docs", sift_entries(entries)))
+        entries = split_feed("lease_docs", distinct_documents(first_deliveries(archive, "lease_docs", batch)))
+        extend_archive(archive, admit(archive, "lease_docs", sift_entries(entries)))
 
     return schedule.start(documents, once_per_batch(archive, "ingest", ingest))
 

@@ -16,6 +16,30 @@ from leaselens.sources.registry import save_registry
 
 AS_OF = datetime(2024, 1, 31)
 
+# For each column, the XML element that a firewall reports it in.
+LEASE_TAGS = {"ip": "ip", "mac": "mac", "hostname": "hostname", "leasetime": "leasetime"}
+SYSTEM_TAGS = {
+    "hostname": "hostname",
+    "uptime": "uptime",
+    "model": "model",
+    "serial": "serial",
+    "sw_version": "sw-version",
+    "app_version": "app-version",
+    "av_version": "av-version",
+    "threat_version": "threat-version",
+    "wildfire_version": "wildfire-version",
+    "app_date": "app-release-date",
+    "av_date": "av-release-date",
+    "threat_date": "threat-release-date",
+    "wildfire_date": "wildfire-release-date",
+}
+
+# The columns of results that several tests look at.
+STATUS = " ".join(SYSTEM_TAGS)
+ENTRIES = "kind group_name name ip"
+DEVICE = "mac vendor ip_num hostname display_name lease_time source"
+ARCHIVED = "doc_id entry_no interface polled_at ip_num mac hostname lease_time"
+
 
 def address(text):
     return int(IPv4Address(text))
@@ -75,8 +99,9 @@ def bag(rows):
     return Counter(tuple(map(_comparable, row)) for row in rows)
 
 
-def assert_rows(frame, expected):
-    """The DataFrame holds exactly the expected dicts, in any order. Their other keys are ignored."""
+def assert_rows(frame, columns, expected):
+    """The DataFrame has just these columns, and in them exactly the values of the expected dicts, in any order."""
+    assert frame.columns == columns.split()
     assert bag(frame.collect()) == bag([row.get(name) for name in frame.columns] for row in expected)
 
 

@@ -10,8 +10,7 @@ from xml.sax.saxutils import escape
 
 from leaselens.functions.times import RESERVED
 from leaselens.operators.forms import ACTIONS
-from leaselens.sources.responses import SYSTEM_INFO
-from tests.helpers import AS_OF, address
+from tests.helpers import AS_OF, SYSTEM_TAGS, address
 
 MACS = [f"02:00:{maker:02x}:00:00:{unit:02x}" for maker in (10, 11, 12, 13) for unit in range(10, 22)]
 ODD_MACS = [None, "", " ", "blank", "BLANK", MACS[0].upper(), f" {MACS[1]}\t", MACS[2].replace(":", "-"), "stnas"]
@@ -110,7 +109,7 @@ class _Tables(Random):
 
     def status(self):
         dates = ["2024/01/23 13:00:00 UTC", "2024/02/02", "2023/02/30 01:00:00 UTC", "2024/1/3", "unknown", None, ""]
-        fields = {name: self.mostly(["1.0"], ["2.0", "", None], 0.93) for name in SYSTEM_INFO.children}
+        fields = {name: self.mostly(["1.0"], ["2.0", "", None], 0.93) for name in SYSTEM_TAGS}
         fields.update({name: self.choice(dates) for name in fields if name.endswith("_date")})
         fields["serial"] = self.mostly(["007", "007", "7", "0a", "0A"], [None, "", " 007 ", "42"])
         fields["hostname"] = self.mostly(["gate", "r&d"], [None, "", "Gate"], 0.9)
@@ -138,7 +137,7 @@ class _Tables(Random):
 
     def system_document(self):
         reports = [self.status() for _ in range(self.choice([0, 1, 1, 1, 2]))]
-        tagged = [{tag: report[name] for name, tag in SYSTEM_INFO.children.items()} for report in reports]
+        tagged = [{tag: report[name] for name, tag in SYSTEM_TAGS.items()} for report in reports]
         seconds = 1350 * self.randrange(40) + self.choice([0, 0, 0.5, 1])
         return {
             "polled_at": datetime(2024, 3, 9, 20) + seconds * SECOND,
@@ -212,4 +211,21 @@ class _Tables(Random):
             "device_changes": self.forms("device_changes", 150, lambda: self.device_form(devices)),
             "group_changes": self.forms("group_changes", 50, lambda: self.group_form(groups)),
             "member_changes": self.forms("member_changes", 170, self.member_form),
+            "traffic": [
+                {"record_id": number, "seen_at": self.time(), "src_ip": self.ip(), "bytes": self.choice([None, 7, 2**40])}
+                for number in range(400)
+            ],
+            **self.installation(devices),
+        }
+
+    def installation(self, devices):
+        names = ("UID", "MacAddr", "Vendor", "IPaddr", "Hostname", "DisplayName", "LeaseTime", "Source")
+        status = {name.replace("_", ""): name for name in SYSTEM_TAGS}
+        return {
+            "old_dhcp": [dict(zip(names, device.values(), strict=True)) for device in devices[3:]],
+            "old_groups": [{"UID": uid, "GName": self.choice(GROUP_NAMES), "Desc": self.name()} for uid in range(9)],
+            "old_group_user_map": [
+                {"UID": uid, "DHCP_UID": self.choice(KEYS), "Group_UID": self.choice(KEYS)} for uid in range(30)
+            ],
+            "old_fwdata": [{"UID": 1, "hostname": "temp"}, {"UID": 2, "hostname": "Temp"}, {"UID": 3, **status}],
         }

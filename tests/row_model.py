@@ -10,8 +10,7 @@ from xml.parsers.expat import ExpatError
 
 from leaselens.functions.times import RESERVED
 from leaselens.operators.forms import ACTIONS
-from leaselens.sources.responses import LEASE_ENTRY, SYSTEM_INFO
-from tests.helpers import AS_OF
+from tests.helpers import AS_OF, LEASE_TAGS, SYSTEM_TAGS
 
 SPACE = " \t\r\n"
 FORM_TABLES = ("device_changes", "group_changes", "member_changes")
@@ -45,10 +44,10 @@ def lease_time(text):
         return None
 
 
-def _elements(documents, layout):
+def _elements(documents, element_name, tags):
     for document in sorted({row["doc_id"]: row for row in documents}.values(), key=lambda row: row["doc_id"]):
         try:
-            elements = minidom.parseString(document["xml"] or "").getElementsByTagName(layout.element)
+            elements = minidom.parseString(document["xml"] or "").getElementsByTagName(element_name)
         except ExpatError:
             continue
         for number, element in enumerate(elements, start=1):
@@ -56,15 +55,15 @@ def _elements(documents, layout):
             for child in element.childNodes:
                 text = "".join(part.data for part in child.childNodes if isinstance(part, minidom.Text))
                 texts.setdefault(child.nodeName, text.strip(SPACE))
-            yield {**document, "entry_no": number, **{name: texts.get(tag) for name, tag in layout.children.items()}}
+            yield {**document, "entry_no": number, **{name: texts.get(tag) for name, tag in tags.items()}}
 
 
 def lease_entries(documents):
-    return list(_elements(documents, LEASE_ENTRY))
+    return list(_elements(documents, "entry", LEASE_TAGS))
 
 
 def snapshots(documents):
-    return list(_elements(documents, SYSTEM_INFO))
+    return list(_elements(documents, "system", SYSTEM_TAGS))
 
 
 def good_snapshots(documents):
@@ -91,6 +90,10 @@ def name_of(device):
     return device.get("hostname") if device.get("display_name") is None else device["display_name"]
 
 
+def is_named(device):
+    return device.get("display_name") is not None or fold(device["hostname"]) not in (None, "blank")
+
+
 def form_problem(table, form):
     action = form["action"]
     if action not in ACTIONS[table]:
@@ -220,17 +223,38 @@ class Registry:
                 origin = {"origin": "added" if "seq" in row else "stored", "origin_id": row.get("seq", row["uid"])}
                 yield {**row, **origin, "table_name": table, "name": row.get("display_name", row.get("group_name"))}
 
-    def logins(self):
+    def current_times(self, as_of):
         newest = {}
         for device in self.devices.values():
             if device["lease_time"] is not None:
                 newest[device["ip_num"]] = max(device["lease_time"], newest.get(device["ip_num"], datetime.min))
-        current = {time for time in newest.values() if time == RESERVED or time > AS_OF - timedelta(days=7)}
+        return {time for time in newest.values() if time == RESERVED or time > as_of - timedelta(days=7)}
+
+    def logins(self, as_of=AS_OF):
+        current = self.current_times(as_of)
         for device in self.devices.values():
-            named = device.get("display_name") is not None or fold(device["hostname"]) not in (None, "blank")
-            if named and device["lease_time"] in current and ip_text(device["ip_num"]):
+            if is_named(device) and device["lease_time"] in current and ip_text(device["ip_num"]):
                 yield name_of(device), ip_text(device["ip_num"])
 
+    def listings(self, group_name):
+        def in_overview(row):
+            is_live = is_named(row) and row["lease_time"] in current and same(row["source"], "FW")
+            return is_live or same(row["source"], "form") or row["lease_time"] == RESERVED
+
+        current = self.current_times(AS_OF)
+        shown = {uid: {**row, "name": name_of(row), "ip": ip_text(row["ip_num"])} for uid, row in self.devices.items()}
+        ordered = sorted(shown.values(), key=lambda row: (row["ip_num"] is not None, row["ip_num"], row["uid"]))
+        group = min(uid for uid, row in self.groups.items() if same(row["group_name"], group_name))
+        members = [link["device_uid"] for _, link in sorted(self.links.items()) if link["group_uid"] == group]
+        return {
+            "firewall_list": list(filter(in_overview, ordered)),
+            "static_devices": [row for row in ordered if same(row["source"], "form")],
+            "dhcp_devices": [row for row in ordered if same(row["source"], "FW")],
+            "list_groups": [{**row, "name": row["group_name"]} for uid, row in sorted(self.groups.items()) if uid > 0],
+            "group_members": [shown[uid] for uid in members if uid in shown],
+            "group_candidates": [row for row in ordered if is_named(row) and row["uid"] not in members],
+        }
+
     def rosters(self):
         titles, members = defaultdict(list), defaultdict(lambda: defaultdict(list))
         for group in self.groups.values():
@@ -242,11 +266,11 @@ class Registry:
         titles.pop(None, None)
         return {min(names): [min(spellings) for spellings in members[key].values()] for key, names in titles.items()}
 
-    def message_entries(self):
+    def message_entries(self, as_of=AS_OF):
         def sendable(text):
             return re.sub("[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff]", "", text)
 
-        entries = [{"kind": "login", "name": sendable(name), "ip": ip} for name, ip in self.logins()]
+        entries = [{"kind": "login", "name": sendable(name), "ip": ip} for name, ip in self.logins(as_of)]
         for title, members in self.rosters().items():
             entries.append({"kind": "group", "group_name": sendable(title)})
             entries += [{"kind": "member", "group_name": sendable(title), "name": sendable(name)} for name in members]

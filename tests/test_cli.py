@@ -7,7 +7,7 @@ import pytest
 from leaselens.cli import main
 from leaselens.operators.messages import message_entries
 from leaselens.sources.database import SETTINGS_PREFIX, embedded_database
-from leaselens.sources.outbox import read_outbox, read_xml_messages
+from leaselens.sources.outbox import read_outbox, read_timed_outbox, read_xml_messages
 from leaselens.sources.store import Store
 from leaselens.sources.tables import read_forms
 from tests.helpers import AS_OF, entry, settings, values, write_tables
@@ -19,6 +19,7 @@ TABLES = {
     "mac_vendors": [{"prefix": "02:00:0a", "vendor": "Acme"}],
     "raw_leases": [entry(1, "02:00:0b:00:00:02", "10.0.0.6", AS_OF, "laptop")],
     "group_changes": [{"seq": 1, "action": "add_group", "group_name": "lab"}],
+    "traffic": [{"record_id": 1, "seen_at": AS_OF, "src_ip": "10.0.0.6", "bytes": 5}],
 }
 
 REGISTRY = "--registry @/registry"
@@ -117,6 +118,21 @@ def test_database_commands(spark, run, opened):
     assert values(opened("copy").read("devices"), "mac") == ["old"]
 
 
+def test_installation_commands(run, opened):
+    assert "insert" in run(f"write-back {REGISTRY} --dumps @ --overwrite")
+    run("import-installation --registry @/copy --dumps @")
+    assert values(opened("copy").read("devices"), "mac") == ["old"]
+
+
+def test_browsing_the_timer_and_traffic(run, opened):
+    run(f"apply-forms {REGISTRY} --forms @ --action add_group")
+    assert "0.0.0.9" in run(f"browse group_candidates {REGISTRY} --group LAB {NOW}")
+    run(f"export-on-timer {REGISTRY} --outbox @/outbox --every 1 --stop-after 2")
+    assert names(read_timed_outbox(opened("outbox"))) == ["lab", "lab"]
+    run(f"attribute-traffic --store @/results {REGISTRY} --traffic @/traffic.parquet --raw-leases @/raw_leases.parquet")
+    assert values(opened("results").read("traffic_usage"), "subject") == ["laptop"]
+
+
 def test_plans(run):
     assert "login_map: The name behind each address" in run("list-plans")
     assert "0.0.0.9" in run("plan login_map --data-dir @ --as-of 2020-02-01")

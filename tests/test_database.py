@@ -3,12 +3,15 @@
 from datetime import datetime
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
+from leaselens.jobs.migration import import_installation
 from leaselens.jobs.setup import copy_from_database, copy_to_database
 from leaselens.schemas import REGISTRY, STATUS_FIELDS
-from leaselens.sources.database import LEGACY_NAMES, SETTINGS_PREFIX, configured_database, embedded_database
+from leaselens.sources.database import SETTINGS_PREFIX, configured_database, embedded_database
+from leaselens.sources.installation import InstalledDatabase
 from leaselens.sources.store import Store
-from tests.helpers import assert_rows, fill_registry, load_tables, settings
+from tests.helpers import assert_rows, fill_registry, load_tables, settings, values
 
 
 def test_copying_twice_loses_and_doubles_nothing(spark, store, odd_dir, tmp_path):
@@ -17,12 +20,26 @@ def test_copying_twice_loses_and_doubles_nothing(spark, store, odd_dir, tmp_path
     restored = Store(spark, tmp_path / "restored")
     with embedded_database(spark) as database:
         copy_to_database(fill_registry(store, **tables), database)
-        copy_to_database(store, database)
+        with pytest.raises(FileExistsError):
+            copy_to_database(store, database)
+        copy_to_database(store, database, overwrite=True)
         copy_from_database(restored, database)
 
     for name, schema in REGISTRY.items():
         assert restored.read(name).schema == schema
-        assert_rows(restored.read(name), tables[name])
+        assert_rows(restored.read(name), " ".join(schema.names), tables[name])
+
+
+def test_a_failed_copy_leaves_the_old_rows_and_no_staging_table(spark, store):
+    with embedded_database(spark) as database:
+        copy_to_database(fill_registry(store, devices=[{"uid": 1, "mac": "old"}]), database)
+        fill_registry(store, devices=[{"uid": 1, "mac": "new"}], memberships=[{"uid": 1}, {"uid": 1}])
+        with pytest.raises(Py4JJavaError, match="duplicate key"):
+            copy_to_database(store, database, overwrite=True)
+
+        assert values(database.read(spark, "devices"), "mac") == ["old"]
+        listed = spark.read.jdbc(database.url, "SYS.SYSTABLES").filter("TABLETYPE = 'T'")
+        assert sorted(values(listed, "TABLENAME")) == sorted(REGISTRY)
 
 
 def test_an_existing_installation_can_be_imported(spark, store):
@@ -42,7 +59,7 @@ def test_an_existing_installation_can_be_imported(spark, store):
         for statement in statements:
             connection.createStatement().execute(statement)
         connection.close()
-        copy_from_database(store, database, LEGACY_NAMES)
+        import_installation(store, InstalledDatabase(spark, database))
 
     nas = (4, "stnas", None, 3232235784, None, "nas", datetime(2024, 1, 10, 8), "form")
     assert [store.read(name).collect() for name in REGISTRY] == [[nas], [(2, "staff", "everyone")], [(9, 4, 2)], []]

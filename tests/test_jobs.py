@@ -1,6 +1,7 @@
 """What jobs promise beyond their rows: quarantines, safe reruns, resuming, and keys that are never reused."""
 
 from collections import Counter
+from datetime import date, timedelta
 from pathlib import Path
 from urllib.parse import unquote_plus
 from xml.etree import ElementTree
@@ -9,7 +10,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.errors import PythonException
 
-from leaselens.jobs import admin, collect, cycles, export, maintenance, setup
+from leaselens.jobs import admin, browse, collect, cycles, export, intake, maintenance, setup
 from leaselens.operators.forms import combine_forms
 from leaselens.operators.messages import message_entries
 from leaselens.plans.sql import statement
@@ -20,7 +21,20 @@ from leaselens.sources.quarantine import read_quarantine
 from leaselens.sources.store import Store
 from leaselens.sources.tables import read_forms, read_table, read_tables
 from tests import row_model
-from tests.helpers import AS_OF, assert_rows, bag, entry, fill_registry, load_tables, run_sql, table, values
+from tests.helpers import (
+    AS_OF,
+    DEVICE,
+    ENTRIES,
+    STATUS,
+    assert_rows,
+    bag,
+    entry,
+    fill_registry,
+    load_tables,
+    run_sql,
+    table,
+    values,
+)
 
 
 class Stopped(Exception):
@@ -76,17 +90,18 @@ def test_a_cycle_can_be_rerun_and_accounts_for_every_entry(spark, registry, stor
 
     tables = load_tables(odd_dir)
     assert contents(registry) == saved_before_export
-    assert_rows(message_entries(read_outbox(store)), row_model.Registry(tables).collect_leases().message_entries())
+    sent = row_model.Registry(tables).collect_leases().message_entries()
+    assert_rows(message_entries(read_outbox(store)), ENTRIES, sent)
 
     entries, documents = row_model.lease_entries(tables["lease_docs"]), tables["system_docs"]
-    for feed, everything, good in (
-        ("lease_docs", entries, row_model.good_leases(entries)),
-        ("system_docs", row_model.snapshots(documents), row_model.good_snapshots(documents)),
+    for feed, columns, everything, good in (
+        ("lease_docs", "interface polled_at ip mac hostname leasetime", entries, row_model.good_leases(entries)),
+        ("system_docs", f"polled_at {STATUS}", row_model.snapshots(documents), row_model.good_snapshots(documents)),
     ):
         accepted = {(row["doc_id"], row["entry_no"]) for row in good}
         rejected = read_quarantine(registry, feed).dropna(subset=["entry_no", "reject_reason"])
         expected = [row for row in everything if (row["doc_id"], row["entry_no"]) not in accepted]
-        assert_rows(rejected.drop("xml", "reject_reason"), expected)
+        assert_rows(rejected.drop("xml", "reject_reason"), f"doc_id entry_no {columns}", expected)
 
 
 def test_leases_and_status_are_saved_together(spark, registry, odd_dir, monkeypatch):
@@ -112,7 +127,8 @@ def test_collecting_one_interface(spark, registry, odd_dir):
 
     tables = load_tables(odd_dir)
     tables["lease_docs"] = [row for row in tables["lease_docs"] if row["interface"] == "ethernet1/2"]
-    assert_rows(registry.read("devices").drop("uid"), row_model.Registry(tables).collect_leases().devices.values())
+    expected = row_model.Registry(tables).collect_leases().devices.values()
+    assert_rows(registry.read("devices").drop("uid"), DEVICE, expected)
 
 
 def test_backfill_resumes_and_keeps_its_keys(spark, store, odd_dir):
@@ -143,7 +159,7 @@ def test_a_stopped_night_resumes_at_the_first_unfinished_job(spark, registry, st
     assert night() == []
 
     expected = row_model.Registry(load_tables(odd_dir)).apply_forms().collect_leases().sweep().message_entries()
-    assert_rows(message_entries(read_xml_messages(store)), expected)
+    assert_rows(message_entries(read_xml_messages(store)), ENTRIES, expected)
 
 
 def test_an_export_replaces_the_one_before_with_whole_documents(spark, registry, store):
@@ -238,3 +254,67 @@ def test_sweeping_and_enriching_twice_changes_nothing(spark, registry, odd_dir):
         collect.fill_vendors(registry, read_table(spark, odd_dir, "mac_vendors"))
         results.append(contents(registry))
     assert results[0] == results[1]
+
+
+def test_a_second_cycle_parses_only_new_responses_and_revives_no_device(spark, store, monkeypatch):
+    def cycle(*numbers):
+        texts = [{"doc_id": n, "xml": f"<entry><ip>10.0.0.{n}</ip><mac>m{n}</mac></entry>" * (n < 9)} for n in numbers]
+        cycles.collect_responses(store, table(spark, "lease_docs", texts), table(spark, "system_docs"), table(spark, "mac_vendors"))
+
+    def watched(feed, documents, split=intake.split_feed):
+        parsed.extend(values(documents, "doc_id"))
+        return split(feed, documents)
+
+    parsed = []
+    fill_registry(store)
+    cycle(3, 5, 9)
+    store.replace("devices", store.read("devices").filter("mac != 'm3'"))
+    monkeypatch.setattr(intake, "split_feed", watched)
+    cycle(1, 3, 4, 5, 9)
+
+    assert sorted(parsed) == [1, 4]
+    assert dict(store.read("devices").select("uid", "mac").collect()) == {2: "m5", 3: "m1", 4: "m4"}
+    assert values(read_quarantine(store, "lease_docs"), "doc_id") == [9]
+
+
+def test_an_older_status_in_a_later_run_displaces_nothing(spark, store):
+    fill_registry(store)
+    for number in (9, 3):
+        report = f"<system><hostname>gate</hostname><serial>7</serial><sw-version>{number}</sw-version></system>"
+        collect.collect_firewall_status(store, table(spark, "system_docs", [{"doc_id": number, "xml": report}]))
+    assert values(store.read("firewall_status"), "sw_version") == ["9"]
+
+
+def test_the_archive_is_written_once_and_read_by_day(spark, store):
+    good, early = entry(1, "aa", "10.0.0.1", AS_OF), {**entry(2, "bb", "10.0.0.2", None), "polled_at": AS_OF.replace(day=5)}
+    intake.archive_entries(store, table(spark, "raw_leases", [good, early, entry(3, " cc", "nowhere ", AS_OF)]))
+
+    one_day = intake.read_archive(store, [date(2024, 1, 5), date(2024, 1, 6)])
+    assert (values(one_day, "seq"), len(one_day.inputFiles())) == ([2], 1)
+    assert sorted(values(intake.read_archive(store), "seq")) == [1, 2]
+    assert read_quarantine(store, "raw_leases").select("mac", "ip", "reject_reason").collect() == [(" cc", "nowhere ", "bad_ip")]
+
+
+@pytest.mark.parametrize(
+    ("action", "refused"),
+    [("add_static", {2: "name_taken", 3: "bad_ip"}), ("add_member", {4: "unknown_device"}), ("edit_group", {5: "missing_key"})],
+)
+def test_a_single_action_quarantines_only_its_own_bad_forms(spark, store, action, refused):
+    static = [{"seq": seq, "action": "add_static", "display_name": "nas", "ip": f"1.2.3.{seq}00"} for seq in (1, 2, 3)]
+    member = {"seq": 4, "action": "add_member", "device_uid": 5, "group_uid": 1}
+    submitted = forms(spark, device_changes=static, member_changes=[member], group_changes=[{"seq": 5, "action": "edit_group"}])
+    admin.apply_bulk_change(fill_registry(store), submitted, action, AS_OF)
+    assert dict(read_quarantine(store, "forms").select("seq", "reject_reason").collect()) == refused
+
+
+def test_browsing_an_unknown_group_lists_nothing_and_changes_nothing(registry):
+    assert browse.browse(registry, AS_OF, ["group_members", "group_candidates"], "nobody").collect() == []
+    assert registry.version == 1
+
+
+def test_the_clock_waits_for_each_tick_and_leaves_out_those_it_missed():
+    elapsed = [100]
+    ticks = export.clock_ticks(now=lambda: AS_OF + timedelta(seconds=sum(elapsed)), sleep=elapsed.append)
+    assert [next(ticks), next(ticks), elapsed] == [AS_OF, AS_OF + timedelta(seconds=1350), [100, 1250]]
+    elapsed.append(3000)
+    assert next(ticks) == AS_OF + timedelta(seconds=3 * 1350)

@@ -10,6 +10,7 @@ from pyspark.ml.clustering import KMeansModel
 from leaselens.jobs import learning
 from leaselens.models import behaviour, vendor_names
 from leaselens.plans import models
+from leaselens.plans.workspace import read_history
 from leaselens.sources.tables import read_table, read_tables
 from tests import row_model
 from tests.helpers import AS_OF, address, bag, leases, load_tables, run_sql, table
@@ -75,6 +76,14 @@ def test_behaviour_classes(spark, data_dir):
     assert np.mean(np.linalg.norm(points[:, None] - means, axis=2).argmin(axis=1) == clusters) >= 0.99
 
 
+def test_the_saved_centres_are_those_of_the_saved_classes(spark, store, odd_dir):
+    learning.learn_behaviour_classes(store, read_history(spark, odd_dir))
+    centres = np.array([row[1:] for row in sorted(store.read(learning.BEHAVIOUR_CENTRES).collect())])
+    classes = store.read(learning.BEHAVIOUR_CLASSES).collect()
+    assert len(centres) == 4
+    assert all(np.linalg.norm(centres - row[1:4], axis=1).argmin() == row.cluster for row in classes)
+
+
 @pytest.mark.parametrize("nights", [[0.5], [0.0, 0.5, 0.5, 1.0], [0.0, 1e-6, 2e-6, 3e-6, 0.01, 1.0]])
 def test_as_many_classes_are_used_as_the_points_allow(spark, nights):
     rows = [(str(number), night, 0.0, 0.0) for number, night in enumerate(nights)]

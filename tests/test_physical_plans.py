@@ -2,8 +2,10 @@
 
 import pytest
 
+from leaselens.operators.leases import lease_winners, match_winners, merge_leases
 from leaselens.plans import firewalls, groups, history, identity, leases
-from leaselens.sources.tables import spread
+from leaselens.plans.workspace import read_history
+from leaselens.sources.tables import read_table
 
 
 @pytest.fixture
@@ -59,7 +61,13 @@ def test_winners_are_picked_before_the_shuffle(spark, odd_dir, explain):
     assert "Window" not in physical
 
 
-def test_an_input_with_enough_splits_is_not_reshuffled(spark):
-    narrow, wide = spark.range(100, numPartitions=1), spark.range(100, numPartitions=64)
-    assert spread(narrow, "id").rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    assert spread(wide, "id") is wide
+def test_a_merge_scans_and_joins_each_side_once(spark, odd_dir, explain):
+    devices, accepted = read_table(spark, odd_dir, "devices"), read_history(spark, odd_dir)
+    before = explain(match_winners(devices, lease_winners(accepted)), "simple")
+    after = explain(merge_leases(devices, accepted), "simple")
+    assert [(plan.count("FileScan"), plan.count("Join")) for plan in (before, after)] == [(2, 1), (0, 0)]
+
+
+def test_every_scan_of_the_login_map_is_filtered(spark, odd_dir, explain):
+    physical = explain(identity.login_map(spark, odd_dir))
+    assert physical.count("ReadSchema") == physical.count("PushedFilters")

@@ -1,7 +1,7 @@
 """The plans that read XML or apply forms in order agree with the row-by-row model."""
 
 from collections import Counter, defaultdict
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from itertools import groupby, pairwise
 from operator import itemgetter
 from re import fullmatch
@@ -11,10 +11,10 @@ from xml.etree import ElementTree
 import pytest
 
 from leaselens.operators.messages import DEFAULT_MAX_LOGINS
-from leaselens.plans import admin, exports, firewalls, leases, streams
+from leaselens.plans import admin, exports, firewalls, leases, registry, streams
 from leaselens.schemas import CONTENTS, VERSION_FIELDS
 from tests import row_model
-from tests.helpers import AS_OF, address, assert_rows, bag, load_tables
+from tests.helpers import ARCHIVED, AS_OF, DEVICE, ENTRIES, STATUS, address, assert_rows, bag, load_tables
 from tests.row_model import Registry
 
 
@@ -37,36 +37,40 @@ def polls_by_serial(tables):
 
 
 def test_read_leases(spark, data_dir, tables):
-    assert_rows(leases.read_leases(spark, data_dir), row_model.lease_entries(tables["lease_docs"]))
+    columns = "doc_id entry_no interface ip mac hostname leasetime"
+    assert_rows(leases.read_leases(spark, data_dir), columns, row_model.lease_entries(tables["lease_docs"]))
 
 
 def test_read_system_info(spark, data_dir, tables):
-    assert_rows(firewalls.read_system_info(spark, data_dir), row_model.snapshots(tables["system_docs"]))
+    columns = f"doc_id entry_no polled_at {STATUS}"
+    assert_rows(firewalls.read_system_info(spark, data_dir), columns, row_model.snapshots(tables["system_docs"]))
 
 
 def test_stream_lease_ingest(spark, data_dir, tables):
     expected = row_model.good_leases(row_model.lease_entries(tables["lease_docs"]))
-    assert_rows(streams.stream_lease_ingest(spark, data_dir), expected)
+    assert_rows(streams.stream_lease_ingest(spark, data_dir), ARCHIVED, expected)
 
 
 def test_collect_leases(spark, data_dir, tables):
     saved = leases.collect_leases(spark, data_dir)
     expected = sorted(Registry(tables).collect_leases().devices.values(), key=itemgetter("uid"))
-    assert_rows(saved.drop("uid"), expected)
+    assert_rows(saved.drop("uid"), DEVICE, expected)
 
     macs = dict(saved.select("uid", "mac").collect())
     assert [macs[uid] for uid in sorted(macs)] == [device["mac"] for device in expected]
     assert all(macs[device["uid"]] == device["mac"] for device in tables["devices"])
 
 
-@pytest.mark.parametrize("plan", [firewalls.latest_firewall_status, streams.stream_firewall_status])
-def test_last_snapshot_per_firewall(spark, data_dir, tables, plan):
-    assert_rows(plan(spark, data_dir), last_snapshots(tables).values())
+@pytest.mark.parametrize(
+    ("plan", "keys"), [(firewalls.latest_firewall_status, "doc_id entry_no"), (streams.stream_firewall_status, "doc_id")]
+)
+def test_last_snapshot_per_firewall(spark, data_dir, tables, plan, keys):
+    assert_rows(plan(spark, data_dir), f"{keys} polled_at {STATUS}", last_snapshots(tables).values())
 
 
 def test_collect_firewall_status(spark, data_dir, tables):
     saved, stored = firewalls.collect_firewall_status(spark, data_dir), stored_status(tables)
-    assert_rows(saved.drop("uid"), {**stored, **last_snapshots(tables)}.values())
+    assert_rows(saved.drop("uid"), STATUS, {**stored, **last_snapshots(tables)}.values())
 
     uids = dict(saved.select("serial", "uid").collect())
     highest = max(row["uid"] for row in tables["firewall_status"])
@@ -81,7 +85,8 @@ def test_firewall_version_history(spark, data_dir, tables):
             run = list(run)
             span = {"first_polled": run[0]["polled_at"], "last_polled": run[-1]["polled_at"]}
             expected.append({**run[0], **span, "run_no": number, "snapshots": len(run)})
-    assert_rows(firewalls.firewall_version_history(spark, data_dir), expected)
+    columns = f"serial run_no {' '.join(VERSION_FIELDS)} first_polled last_polled snapshots"
+    assert_rows(firewalls.firewall_version_history(spark, data_dir), columns, expected)
 
 
 def test_poll_gaps(spark, data_dir, tables):
@@ -115,7 +120,8 @@ def test_firewall_content_lag(spark, data_dir, tables):
 @pytest.mark.parametrize("plan", [admin.apply_admin_changes, streams.stream_admin_changes])
 def test_forms_take_effect_one_after_another(spark, data_dir, tables, plan):
     result = plan(spark, data_dir)
-    assert_rows(result.drop("uid"), Registry(tables).apply_forms().rows_with_origin())
+    columns = "table_name origin origin_id mac name ip_num lease_time description device_uid group_uid"
+    assert_rows(result.drop("uid"), columns, Registry(tables).apply_forms().rows_with_origin())
 
     added = defaultdict(list)
     for name, uid in result.filter("origin = 'added'").orderBy("origin_id").select("table_name", "uid").collect():
@@ -127,17 +133,47 @@ def test_forms_take_effect_one_after_another(spark, data_dir, tables, plan):
 
 
 def test_form_outcomes(spark, data_dir, tables):
-    assert_rows(admin.form_outcomes(spark, data_dir), Registry(tables).apply_forms().outcomes)
+    expected = Registry(tables).apply_forms().outcomes
+    assert_rows(admin.form_outcomes(spark, data_dir), "form_table seq action outcome", expected)
 
 
 @pytest.mark.parametrize("plan", [exports.refresh_cycle, streams.stream_refresh])
 def test_polling_cycle(spark, data_dir, tables, plan):
-    assert_rows(plan(spark, data_dir), Registry(tables).collect_leases().message_entries())
+    assert_rows(plan(spark, data_dir), ENTRIES, Registry(tables).collect_leases().message_entries())
 
 
 def test_nightly_cycle(spark, data_dir, tables):
     expected = Registry(tables).apply_forms().collect_leases().sweep().message_entries()
-    assert_rows(exports.nightly_cycle(spark, data_dir), expected)
+    assert_rows(exports.nightly_cycle(spark, data_dir), ENTRIES, expected)
+
+
+def test_every_tick_exports_the_registry_as_it_then_is(spark, data_dir, tables):
+    edited = Registry(tables).apply_forms()
+    states = {AS_OF + timedelta(seconds=1350 * number): state for number, state in enumerate([Registry(tables), edited, edited])}
+    expected = [{"tick": tick, **row} for tick, state in states.items() for row in state.message_entries(tick)]
+    assert_rows(exports.export_on_timer(spark, data_dir), f"tick {ENTRIES}", expected)
+
+
+def test_each_response_is_collected_only_once(spark, data_dir, tables):
+    model, added_in = Registry(tables), dict.fromkeys((device["uid"] for device in tables["devices"]), 0)
+    deletions = [form for form in tables["device_changes"] if form["action"] == "delete_dhcp"]
+    for run, forms in ((1, deletions), (2, [])):
+        landed = [row for row in tables["lease_docs"] if (row["polled_at"] < datetime(2024, 1, 30, 7)) == (run == 1)]
+        model.tables = {**tables, "lease_docs": landed, "device_changes": forms, "group_changes": [], "member_changes": []}
+        added_in = dict.fromkeys(model.collect_leases().apply_forms().devices, run) | added_in
+
+    saved = leases.collect_new_responses(spark, data_dir)
+    expected = [{**device, "added_run": added_in[uid]} for uid, device in sorted(model.devices.items())]
+    assert_rows(saved.drop("uid"), f"{DEVICE} added_run", expected)
+    assert [row.mac for row in sorted(saved.collect())] == [device["mac"] for device in expected]
+
+
+def test_listings_of_the_saved_registry(spark, data_dir, tables):
+    tables["lease_docs"] = [row for row in tables["lease_docs"] if row["interface"] == "ethernet1/2"]
+    listings = Registry(tables).collect_leases().listings("staff")
+    expected = [{**row, "listing": name, "position": at} for name, rows in listings.items() for at, row in enumerate(rows, 1)]
+    assert all(listings.values())
+    assert_rows(registry.browse_live_registry(spark, data_dir), "listing position name ip mac lease_time description", expected)
 
 
 @pytest.mark.parametrize("plan", [exports.write_outbox, exports.build_update_messages])

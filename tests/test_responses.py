@@ -32,6 +32,11 @@ def test_entries_at_any_depth_come_in_document_order(spark):
     assert rows == [("1", "", None), (None, None, None), (None, None, "<a> & é")]
 
 
+def test_namespaces_and_mixed_content_hide_nothing(spark):
+    texts = ['<r xmlns="urn:x"><entry><hostname>a<b/>c</hostname></entry></r>', '<x:entry xmlns:x="urn:x"><x:ip>1</x:ip></x:entry>']
+    assert read_leases(documents(spark, *texts)).orderBy("doc_id").select("ip", "hostname").collect() == [(None, "ac"), ("1", None)]
+
+
 def test_unusable_documents_are_quarantined_whole(spark, store):
     laughs = "".join(f'<!ENTITY e{level + 1} "{f"&e{level};" * 10}">' for level in range(9))
     reasons = {
@@ -54,15 +59,15 @@ def test_files_give_the_same_rows_as_a_table(spark, odd_dir, tmp_path):
         assert bag(from_files.select(from_table.columns).collect()) == bag(from_table.collect())
 
 
-def test_a_misnamed_or_undecodable_file_costs_only_itself(spark, store, tmp_path):
+def test_a_misnamed_empty_or_undecodable_file_costs_only_itself(spark, store, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
     files = {"1.xml": b"\xef\xbb\xbf<entry/>", "2.xml": b"<entry>\xff</entry>", "x.xml": b"<entry/>", "y.xml": b"<r/>"}
-    for name, content in files.items():
+    for name, content in (files | {"3.xml": b""}).items():
         (landing / name).write_bytes(content)
 
     rows = extract_rows(store, "lease_docs", distinct_documents(read_response_files(spark.read, str(landing))))
     assert [(row.doc_id, row.polled_at is None) for row in rows.collect()] == [(1, False)]
     assert bag(read_quarantine(store, "lease_docs").select("doc_id", "reject_reason").collect()) == bag(
-        [(2, "malformed_xml"), (None, "missing_doc_id"), (None, "missing_doc_id")]
+        [(2, "malformed_xml"), (3, "empty_document"), (None, "missing_doc_id"), (None, "missing_doc_id")]
     )
