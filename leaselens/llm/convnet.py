@@ -126,7 +126,7 @@ def _untrained(
 def _marker_chances(texts: Sequence[np.ndarray], labels: np.ndarray, min_texts: int) -> tuple[np.ndarray, np.ndarray]:
     """The frequent buckets, and the chance that each marks class 1 rather than occurring regardless of class.
 
-    Beforehand one bucket in a thousand is taken for a marker, and 95% of a marker's texts are of
+    Beforehand one bucket in a hundred is taken for a marker, and 95% of a marker's texts are of
     class 1. Markers are picked strongest first, and a word has to share the credit for a text with
     those already found in it, so one that merely accompanies markers doesn't become one.
     """
@@ -140,7 +140,7 @@ def _marker_chances(texts: Sequence[np.ndarray], labels: np.ndarray, min_texts:
     words = words[words >= 0]
     positive = np.bincount(words, minlength=len(buckets))
     usual = (positive.sum() + 1) / (counts.sum() + 2)
-    per_text, against = np.log(0.95 / usual), (counts - positive) * np.log(0.05 / (1 - usual)) + np.log(0.001)
+    per_text, against = np.log(0.95 / usual), (counts - positive) * np.log(0.05 / (1 - usual)) + np.log(0.01)
 
     chances, sharers = np.zeros(len(buckets)), np.ones(len(marked))
     while len(words):
