@@ -8,7 +8,7 @@ SUFFIX = ".warc.gz"
 
 
 def locate(path: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a path as Spark writes it (mounted, ``hdfs://``, ``s3a://``, ``gs://``), and the path there."""
+    """The file system of one of Spark's paths (mounted, ``hdfs://``, ``s3a://``, ``gs://``), and the path there."""
     if path.startswith("file:") or "://" not in path:
         return fs.LocalFileSystem(), re.sub("^file:(//)?", "", path)
     return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", path))

@@ -95,7 +95,7 @@ LAYOUTS = (
 def canonical_turns(
     records: DataFrame, keys: Sequence[str], record: ColumnOrName = "record", layouts: Sequence[Layout] = LAYOUTS
 ) -> DataFrame:
-    """For each row: its ``keys``, and the ``fingerprint``, ``layout`` and ``turns`` (role, text) of its JSON ``record``.
+    """For each row: its ``keys``, and the ``fingerprint``, ``layout`` and ``turns`` of its JSON ``record``.
 
     Top-level fields that no layout mentions are taken for metadata and ignored. An unknown field
     within a known one could hold content, so such a record gets no layout and no turns; its fingerprint

@@ -34,7 +34,8 @@ class ChatTemplate:
 
     def render(self, turns: ColumnOrName) -> Column:
         """The text of a list of turns."""
-        return F.array_join(F.transform(self._pieces(turns), lambda each: F.concat(each.head, each.body, each.tail)), "")
+        texts = F.transform(self._pieces(turns), lambda piece: F.concat(piece.head, piece.body, piece.tail))
+        return F.array_join(texts, "")
 
     def loss_spans(self, turns: ColumnOrName) -> Column:
         """The ``start`` (from 0) and ``length``, in code points, of each trained turn's text in the rendered text."""
@@ -45,15 +46,18 @@ class ChatTemplate:
             spans = F.when(piece.is_trained, longer).otherwise(state.spans)
             return F.struct((start + length + F.length(piece.tail)).alias("position"), spans.alias("spans"))
 
-        nothing = F.struct(F.lit(0), F.array()).cast("struct<position: int, spans: array<struct<start: int, length: int>>>")
+        no_spans = F.array().cast("array<struct<start: int, length: int>>")
+        nothing = F.struct(F.lit(0).alias("position"), no_spans.alias("spans"))
         return F.aggregate(self._pieces(turns), nothing, add, lambda state: state.spans)
 
     def parse(self, text: ColumnOrName) -> Column:
         """The turns of a rendered text."""
         openers = "|".join(re.escape(opener) for opener, _ in self.markers.values())
         closers = "|".join(re.escape(closer) for *_, closer in [*self.markers.values(), self.other])
-        pattern = F.lit(rf"(?s)(?:({openers})|{re.escape(self.other[0])}(.*?){re.escape(self.other[1])})(.*?)(?:{closers})\n")
-        groups = (F.regexp_extract_all(text, pattern, n).alias(name) for n, name in enumerate(["head", "role", "body"], 1))
+        named = "(.*?)".join(map(re.escape, self.other[:2]))
+        pattern = F.lit(rf"(?s)(?:({openers})|{named})(.*?)(?:{closers})\n")
+        numbered = enumerate(["head", "role", "body"], 1)
+        groups = (F.regexp_extract_all(text, pattern, number).alias(name) for number, name in numbered)
         roles = _as_map({opener: role for role, (opener, _) in self.markers.items()})
 
         def turn(found: Column) -> Column:

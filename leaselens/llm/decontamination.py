@@ -98,7 +98,7 @@ def contamination_report(documents: DataFrame, benchmark: DataFrame, rule: Overl
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
-    """The documents, unchanged, that overlap with no benchmark item. Rows that share an id, or lack one, go together."""
+    """The documents, unchanged, that overlap with no benchmark item. Rows with one id, or none, go together."""
     leaked = scratch_table(find_overlaps(documents, benchmark, rule).select("doc_id").distinct())
     return documents.join(leaked, documents["doc_id"].eqNullSafe(leaked["doc_id"]), "left_anti")
 

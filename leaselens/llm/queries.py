@@ -69,7 +69,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's toxicity: ``predicted`` at 0.5, ``flagged`` by language. A fifth of the labels is ``held_out``."""
+    """Every document's toxicity: ``predicted`` at 0.5, ``flagged`` by language. A fifth is ``held_out``."""
     held_out = in_fold("doc_id", 0, 5)
     labels = read_table(spark, data_dir, "labels").filter(~held_out)
     judged = flag_toxic(read_table(spark, data_dir, "documents"), labels)

@@ -57,7 +57,8 @@ def fit_classifier(
     for label in (0, 1):
         drawn = candidates.filter(F.col("toxic") == label).orderBy("draw", "size").limit(max_examples // 2).collect()
         chosen += [row for row, total in zip(drawn, accumulate(row.size for row in drawn)) if total <= max_bytes // 2]
-    sample = texts.join(F.broadcast(documents.sparkSession.createDataFrame(chosen, candidates.schema)), ["doc_id", "draw"])
+    wanted = documents.sparkSession.createDataFrame(chosen, candidates.schema)
+    sample = texts.join(F.broadcast(wanted), ["doc_id", "draw"])
     hashed = sample.select("draw", "toxic", _word_buckets(F.col("text")).alias("words"))
     examples = sorted(hashed.distinct().collect())
     words = [np.frombuffer(example.words, np.uint32) for example in examples]
@@ -87,8 +88,9 @@ def calibrate_thresholds(examples: DataFrame, min_examples: int = 20) -> DataFra
     )
     is_flagged = (F.col("bin") >= F.col("step")).cast("int")
     trials = bins.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(_STEPS - 1)))).groupBy("lang", "step")
+    caught, flagged = F.sum(is_flagged * F.col("toxic")), F.sum(is_flagged * F.col("texts"))
     outcomes = trials.agg(
-        F.try_divide(2 * F.sum(is_flagged * F.col("toxic")), F.sum(is_flagged * F.col("texts") + F.col("toxic"))).alias("f1"),
+        F.try_divide(2 * caught, flagged + F.sum("toxic")).alias("f1"),
         F.least(F.sum("toxic"), F.sum(F.col("texts") - F.col("toxic"))).alias("rarer_class"),
     )
     threshold = F.col("step") / _STEPS

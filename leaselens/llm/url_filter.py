@@ -31,7 +31,8 @@ def judge_urls(
     """
     entries = scratch_table(_entries(rules, blocklist))
     candidates = _candidates(pages.select("url").distinct(), entries)
-    possible = build_filter(entries.select("is_rule", "entry"), bits_per_entry).possible_hits(candidates, "is_rule", "entry")
+    bloom_filter = build_filter(entries.select("is_rule", "entry"), bits_per_entry)
+    possible = bloom_filter.possible_hits(candidates, "is_rule", "entry")
     hits = lookup(possible, entries.hint("shuffle_hash"), ["is_rule", "entry"])
 
     strength = F.struct(F.length("entry"), "verdict", "entry")
@@ -50,7 +51,7 @@ def judge_urls(
 
 
 def _entries(rules: DataFrame, blocklist: DataFrame | None) -> DataFrame:
-    """Each distinct ``entry`` with its ``verdict``; a rule also has the ``labels`` of its host and its ``path_length``."""
+    """Each distinct ``entry`` with its ``verdict``; a rule also has its host's ``labels`` and its ``path_length``."""
     host, path = lower_ascii("host"), F.coalesce("path", F.lit(""))
     # No URL has such a host or path, and joined together they could pass for another rule.
     can_fit = host.rlike(r"\A[^/]+\z") & path.rlike(r"\A(/|\z)")

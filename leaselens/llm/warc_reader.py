@@ -102,7 +102,7 @@ class ArchiveScanner:
         self._buffer, self._buffer_start = b"", 0
 
     def records(self, start: int, end: int) -> Iterator[dict[str, Any]]:
-        """The rows for a range of bytes. Neighbouring ranges hand over at the same offset, so none is lost or doubled."""
+        """The rows for a range of bytes. Neighbouring ranges hand over at one offset, so none is lost or doubled."""
         offset = self._next_trusted(start, min(end, self._size)) if start else 0
         if offset >= end:
             return

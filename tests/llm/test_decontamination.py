@@ -49,7 +49,9 @@ def test_random_passages_agree_with_brute_force(spark):
         for item_id, item in enumerate(items)
         for span in overlaps_by_brute_force(text, item)
     ]
-    found = find_overlaps(numbered(spark, map(", ".join, texts)), benchmark(spark, (" ".join(item).upper() for item in items)))
+    found = find_overlaps(
+        numbered(spark, map(", ".join, texts)), benchmark(spark, (" ".join(item).upper() for item in items))
+    )
     assert 50 < len({row[0] for row in expected}) < 200
     assert bag(found.collect()) == bag(expected)
 
@@ -88,9 +90,14 @@ def test_empty_tables(spark):
 
 def test_the_sample_documents_that_quote_an_item_are_found(spark, sample_dir):
     def spaced(table):
-        return {row[0]: f" {' '.join(words_of(row.text))} " for row in queries.read_table(spark, sample_dir, table).collect()}
+        return {
+            row[0]: f" {' '.join(words_of(row.text))} "
+            for row in queries.read_table(spark, sample_dir, table).collect()
+        }
 
     items = spaced("benchmark").values()
     expected = {number: any(item in text for item in items) for number, text in spaced("documents").items()}
     assert any(expected.values())
-    assert dict(queries.benchmark_contamination(spark, sample_dir).select("doc_id", "contaminated").collect()) == expected
+    assert dict(
+        queries.benchmark_contamination(spark, sample_dir).select("doc_id", "contaminated").collect()
+    ) == expected

@@ -59,7 +59,9 @@ def test_texts_without_letters_are_undetermined(spark, profiles):
 
 
 def test_partitioning_changes_nothing_and_ties_go_by_name(spark, profiles):
-    assert np.allclose(learn_profiles(documents(spark, TRAINING).coalesce(1)).prototypes, profiles.prototypes, atol=1e-5)
+    assert np.allclose(
+        learn_profiles(documents(spark, TRAINING).coalesce(1)).prototypes, profiles.prototypes, atol=1e-5
+    )
     twins = learn_profiles(documents(spark, [(1, "a", "zz"), (2, "a", "mm")]))
     assert guesses(spark, ["a"], twins)[0][0] == "mm"
 

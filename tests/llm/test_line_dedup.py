@@ -35,7 +35,9 @@ def test_random_sites_agree_with_sql(spark):
     def text():
         return "\n".join(writer.choices(pool, [1 / (rank + 1) for rank in range(len(pool))], k=writer.randrange(15)))
 
-    rows = documents(spark, [(number, text() if number % 20 else None, None, writer.choice(sources)) for number in range(200)])
+    rows = documents(
+        spark, [(number, text() if number % 20 else None, None, writer.choice(sources)) for number in range(200)]
+    )
     cleaned = drop_boilerplate(rows.select("doc_id", "source", "text"), "source", count_as="lines_dropped")
     assert bag(cleaned.collect()) == bag(sql_rows(queries.TEXTS_WITHOUT_BOILERPLATE_SQL, documents=rows))
 

@@ -94,7 +94,9 @@ def test_a_schedule_stays_exact_for_trillions_of_tokens():
     totals = np.array([10**13, 2 * 10**13 + 7, 12_345])
     schedule, queues = plan_rounds(totals, totals.astype(float), 1024), np.arange(3)
     last_rounds = schedule.round_of(queues, totals - 1)
-    assert (schedule.turn_start(queues, last_rounds) + totals - schedule.sent(queues, last_rounds)).max() == totals.sum()
+    assert (
+        schedule.turn_start(queues, last_rounds) + totals - schedule.sent(queues, last_rounds)
+    ).max() == totals.sum()
 
 
 def test_odd_rows_and_many_sources_are_packed_although_tasks_fail(spark, ids_of):
@@ -119,11 +121,15 @@ def test_every_window_of_the_sample_has_the_mixture_of_the_corpus(spark, sample_
     windows, corpus = defaultdict(Counter), Counter()
     for piece in queries.packed_pieces(spark, sample_dir).collect():
         own = ids[piece.doc_id]
-        assert (piece.doc_tokens, piece.ids_crc32) == (len(own), crc32(np.array(own[piece.start :][: piece.length], "<u4")))
+        assert (piece.doc_tokens, piece.ids_crc32) == (
+            len(own), crc32(np.array(own[piece.start :][: piece.length], "<u4"))
+        )
         windows[piece.sequence_id][piece.source] += piece.length
         corpus[piece.source] += piece.length
 
     assert corpus.total() == sum(map(len, ids.values()))
     for number in range(len(windows) - 1):
         assert windows[number].total() == 1024
-        assert all(abs(windows[number][name] - 1024 * size / corpus.total()) < len(corpus) for name, size in corpus.items())
+        assert all(
+            abs(windows[number][name] - 1024 * size / corpus.total()) < len(corpus) for name, size in corpus.items()
+        )

@@ -22,7 +22,9 @@ SURVIVORS = [*CLEAN, (300, STORY), (300, STORY)]
 
 @pytest.fixture
 def folder(spark, tmp_path):
-    frame(spark, [(1, QUESTION), (2, None)], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    frame(
+        spark, [(1, QUESTION), (2, None)], "item_id bigint, text string"
+    ).write.parquet(f"{tmp_path}/benchmark.parquet")
     return str(tmp_path)
 
 

@@ -34,7 +34,9 @@ def network(spark):
 
 
 def scores(spark, texts, network):
-    return [row.score for row in sorted(flag_toxic(numbered(spark, texts), frame(spark, [], LABELS), network).collect())]
+    return [
+        row.score for row in sorted(flag_toxic(numbered(spark, texts), frame(spark, [], LABELS), network).collect())
+    ]
 
 
 def probabilities(network, texts):
@@ -61,7 +63,9 @@ def test_odd_rows_are_all_scored_by_their_text_alone(spark, network):
 
 @pytest.mark.parametrize("rows", [[], [(1, "ka lo", "aa", 0)]], ids=["empty", "one class"])
 def test_too_few_labels_flag_nothing(spark, rows):
-    assert [0 < score < 0.5 for score in scores(spark, ["ka", None], fit_classifier(*tables(spark, rows)))] == [True] * 2
+    assert [
+        0 < score < 0.5 for score in scores(spark, ["ka", None], fit_classifier(*tables(spark, rows)))
+    ] == [True] * 2
 
 
 def test_the_sample_keeps_its_bounds(spark, monkeypatch):

@@ -18,11 +18,15 @@ PAGES = "page_id bigint, url string, html string"
 
 
 def member(block, level=6):
-    return gzip.compress(b"WARC/1.0\r\nwarc-type: resource\r\nContent-Length: %d\r\n\r\n%b\r\n\r\n" % (len(block), block), level)
+    return gzip.compress(
+        b"WARC/1.0\r\nwarc-type: resource\r\nContent-Length: %d\r\n\r\n%b\r\n\r\n" % (len(block), block), level
+    )
 
 
 def scan(archive, step):
-    ranges = (ArchiveScanner(pa.BufferReader(archive)).records(start, start + step) for start in range(0, len(archive), step))
+    ranges = (
+        ArchiveScanner(pa.BufferReader(archive)).records(start, start + step) for start in range(0, len(archive), step)
+    )
     return [row for rows in ranges for row in rows]
 
 
@@ -71,7 +75,9 @@ def test_odd_pages_come_back_although_every_task_fails_once(spark, tmp_path, sca
     assert write_archives(rows, folder, queries.CAPTURED_AT) == 7
 
     records = read_archives(spark, folder, range_bytes=50_000)
-    found = resolve_revisits(records).select(page_id_of("record_id"), "payload_bytes", "payload_digest", page_id_of("refers_to"))
+    found = resolve_revisits(records).select(
+        page_id_of("record_id"), "payload_bytes", "payload_digest", page_id_of("refers_to")
+    )
     assert bag(found.collect()) == bag((number, *facts(html), {7: -3, 2: 1}.get(number)) for number, _, html in pages)
     [stored] = records.filter("record_id = '<urn:page:-3>'").collect()
     assert (stored.url, stored.payload.decode()) == ("http://a.example/%20x%0D%0AWARC-Type:%20forged", pages[1][2])
@@ -83,7 +89,9 @@ def test_small_payloads_are_never_revisits_and_files_are_plain_gzip(spark, tmp_p
     pages = frame(spark, [(1, "u", "ab"), (2, "u", "ab"), (3, "u", "abc"), (4, "u", "abc")], PAGES)
     write_archives(pages, str(tmp_path), queries.CAPTURED_AT, min_revisit_bytes=3)
     text = b"".join(gzip.decompress(path.read_bytes()) for path in tmp_path.iterdir())
-    assert (text.count(b"WARC/1.1\r\nWARC-Type: response\r\n"), text.count(b"WARC-Refers-To: <urn:page:3>\r\n")) == (3, 1)
+    assert (
+        text.count(b"WARC/1.1\r\nWARC-Type: response\r\n"), text.count(b"WARC-Refers-To: <urn:page:3>\r\n")
+    ) == (3, 1)
 
 
 def test_no_pages_give_no_records(spark, tmp_path):
