@@ -2,7 +2,8 @@
 
 The documents of a source wait in a queue of tokens. Deficit round-robin (see ``mixture``) merges
 the queues into one stream, and the stream is cut into windows, so only the very last is not full.
-A task needs only its own documents and their places in the queues; the tokens are never shuffled.
+A task needs only its own documents and their places in the queues. Those come from a table with a
+row per partition and queue, so the tokens stay where they are as long as Spark can broadcast it.
 """
 
 from collections.abc import Iterator, Mapping
@@ -61,7 +62,6 @@ def pack_documents(
     # Once written, partition numbers and places can't change, whichever executor is lost.
     queued = scratch_table(encoded.withColumn("part", F.spark_partition_id()))
 
-    # At most max_queues rows for each partition.
     sizes = queued.groupBy("queue", "part").agg(F.sum("doc_tokens").alias("size"))
     so_far = F.sum("size").over(Window.partitionBy("queue").orderBy("part"))
     parts = scratch_table(sizes.withColumn("earlier", so_far - F.col("size")))
@@ -70,7 +70,7 @@ def pack_documents(
         totals[queue] = total
     targets = np.array([*map(weights.get, sources), other_weight], float) if weights else totals.astype(float)
 
-    placed = lookup(queued, F.broadcast(parts), ["queue", "part"])
+    placed = lookup(queued, parts, ["queue", "part"])
     places = placed.select("doc_id", "source", "queue", (F.col("earlier") + F.col("ahead")).alias("place"), "ids")
     numbers = ", ".join(f"{name} bigint" for name in ("start", "length", "doc_tokens", "sequence_id", "offset"))
     cut = partial(_cut_partition, plan_rounds(totals, targets, window), window, dtype)
