@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from itertools import islice
+from math import ceil
 
 import numpy as np
 import pandas as pd
@@ -15,17 +16,20 @@ from leaselens.distributed.scratch import scratch_table
 _BATCHES_IN_MEMORY = 100
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, links_per_task: int = 250_000) -> DataFrame:
     """Each ``node`` of the edges ``(a, b)`` with its ``component`` (its smallest node) and ``component_size``.
 
     Every task shrinks the edges it holds to stars. A node that ends up in several stars links
     their roots, and those links are the next, smaller graph. Roots are picked by hash, so even a
     long chain loses a fixed share of its nodes at each level. The loop ends only when no link is
-    left, and no task ever has to hold a whole component or all edges of one node.
+    left, and no task ever has to hold a whole component or all edges of one node. The fuller the
+    tasks, the more each level shrinks, so their number follows the links that are left.
     """
     levels, links = [], edges.select("a", "b")
     while True:
-        stars = scratch_table(_local_stars(links.distinct()))
+        links = scratch_table(links)
+        tasks = max(ceil(links.count() / links_per_task), 1)
+        stars = scratch_table(_local_stars(links.repartition(tasks)))
         nodes = stars.groupBy("node").agg(
             F.min_by("root", F.struct("priority", "root")).alias("label"),
             (F.min("root") != F.max("root")).alias("torn"),
