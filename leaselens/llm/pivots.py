@@ -43,7 +43,7 @@ def reference_fingerprints(max_distance: int) -> tuple[int, list[list[int]]]:
 
 
 def spanning_links(fingerprints: DataFrame, max_distance: int, slice_size: int = 256) -> DataFrame:
-    """Links ``(a, b)`` that connect the distinct values of ``fingerprint`` just as all close pairs would.
+    """Links ``(a, b)`` that connect the ``node`` ids, each with its own ``fingerprint``, as all close pairs would.
 
     A task returns a spanning forest of the pairs that it verified, so a cloud of near copies gives a
     linear number of links. A crowded cell is cut into slices of about ``slice_size``, and every two
@@ -57,7 +57,7 @@ def spanning_links(fingerprints: DataFrame, max_distance: int, slice_size: int =
     members = lookup(cells, shared, "cell").withColumn("slice", F.pmod(F.xxhash64("fingerprint"), F.col("slices")))
     partners = members.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
     tiles = partners.withColumns({"low": F.least("slice", "partner"), "high": F.greatest("slice", "partner")})
-    ordered = tiles.select(*_TILE, "slice", "fingerprint").repartition(*_TILE).sortWithinPartitions(*_TILE)
+    ordered = tiles.select(*_TILE, "slice", "node", "fingerprint").repartition(*_TILE).sortWithinPartitions(*_TILE)
     pivots = np.array([base, *np.ravel(families)], np.int64).view(np.uint64)
     return ordered.mapInPandas(partial(_link_tiles, pivots, max_distance), "a bigint, b bigint")
 
@@ -69,9 +69,9 @@ def _cells(fingerprints: DataFrame, base: int, families: list[list[int]]) -> Dat
         F.xxhash64(F.lit(number), *(F.bit_count(F.col("fingerprint").bitwiseXOR(pivot)) - to_base for pivot in family))
         for number, family in enumerate(families)
     ]
-    table = fingerprints.select("fingerprint", *(each.alias(f"family_{n}") for n, each in enumerate(signatures)))
-    cells = [F.xxhash64(*chosen) for chosen in combinations(table.columns[1:], _AGREEING_FAMILIES)]
-    return table.select("fingerprint", F.explode(F.array(*cells)).alias("cell"))
+    named = {f"family_{number}": signature for number, signature in enumerate(signatures)}
+    cells = [F.xxhash64(*chosen) for chosen in combinations(named, _AGREEING_FAMILIES)]
+    return fingerprints.withColumns(named).select("node", "fingerprint", F.explode(F.array(*cells)).alias("cell"))
 
 
 def _link_tiles(pivots: np.ndarray, max_distance: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -87,7 +87,7 @@ def _link_tiles(pivots: np.ndarray, max_distance: int, batches: Iterator[pd.Data
 
 
 def _forest(rows: pd.DataFrame, pivots: np.ndarray, max_distance: int) -> pd.DataFrame:
-    values, nodes = np.unique(rows["fingerprint"].to_numpy(), return_inverse=True)
+    values, nodes = np.unique(rows["node"].to_numpy(), return_inverse=True)
     root = np.arange(len(values))
     for left, right in _close_pairs(rows, pivots, max_distance):
         root = merge_roots(root, nodes[left], nodes[right])

@@ -37,23 +37,19 @@ def find_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_dista
     """For each row: ``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id``, the smallest id it can reach.
 
     Documents are linked if their fingerprints differ in at most ``max_distance`` bits; empty and null
-    texts are linked like any other. A repeated row gets the same answer each time. A null id takes
-    part in links but names no component, unless the component has no other id.
+    texts are linked like any other. A repeated row gets the same answer each time. A row without
+    an id links nothing, and has a component only if a row with an id has its fingerprint.
 
     Documents with one fingerprint are searched as one, so a huge group of copies costs nothing.
     """
     prints = scratch_table(documents.select("doc_id", simhash("text", shingle_words).alias("fingerprint")))
-    distinct = scratch_table(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-
-    linked = connected_components(spanning_links(distinct.select("fingerprint"), max_distance))
-    placed = lookup(distinct, linked.select(F.col("node").alias("fingerprint"), "component"), "fingerprint", "left")
-    classes = scratch_table(placed)
-    names = classes.dropna(subset="component").groupBy("component").agg(F.min("first_id").alias("component_id"))
-    shared = lookup(classes.dropna(subset="component"), names, "component").select("fingerprint", "component_id")
-    alone = classes.filter(F.isnull("component")).select("fingerprint", F.col("first_id").alias("component_id"))
-
-    as_hex = F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint")
-    return lookup(prints, shared.unionByName(alone), "fingerprint").select("doc_id", as_hex, "component_id")
+    distinct = scratch_table(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
+    linked = connected_components(spanning_links(distinct.dropna(), max_distance))
+    return lookup(lookup(prints, distinct, "fingerprint"), linked, "node", "left").select(
+        "doc_id",
+        F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
+        F.coalesce("component", "node").alias("component_id"),
+    )
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:

@@ -16,7 +16,9 @@ pytestmark = pytest.mark.usefixtures("scattered")
 
 
 def fingerprint(text):
-    lowered = "".join(each.lower() if "A" <= each <= "Z" else " " if "\t" <= each <= "\r" else each for each in text or "")
+    lowered = "".join(
+        each.lower() if "A" <= each <= "Z" else " " if "\t" <= each <= "\r" else each for each in text or ""
+    )
     words = [word for word in lowered.split(" ") if word]
     shingles = [" ".join(words[at : at + 3]) for at in range(max(len(words) - 2, bool(words)))]
     hashes = np.array([xxh64_intdigest(shingle.encode(), 42) for shingle in shingles], np.uint64)
@@ -32,7 +34,9 @@ def smallest_reachable(nodes, links):
 
 
 def components_of_all_pairs(prints, limit):
-    return smallest_reachable(prints, ((a, b) for a in prints for b in prints if (prints[a] ^ prints[b]).bit_count() <= limit))
+    return smallest_reachable(
+        prints, ((a, b) for a in prints for b in prints if (prints[a] ^ prints[b]).bit_count() <= limit)
+    )
 
 
 def expected_rows(rows):
@@ -65,13 +69,15 @@ def test_no_close_pair_is_missed_and_no_other_is_linked(spark, limit, slice_size
         made |= {start, start ^ sum(1 << bit for bit in random.sample(range(64), random.choice([limit, limit + 1])))}
     made |= {start ^ sum(1 << bit for bit in random.sample(range(20), 5)) for _ in range(200)}
     prints = {each - (each >> 63 << 64): each for each in made}
-    links = spanning_links(frame(spark, zip(prints), "fingerprint bigint"), limit, slice_size).collect()
+    links = spanning_links(
+        frame(spark, zip(prints, prints), "node bigint, fingerprint bigint"), limit, slice_size
+    ).collect()
     assert smallest_reachable(prints, links) == components_of_all_pairs(prints, limit)
 
 
 def test_a_dense_cloud_gives_far_fewer_links_than_pairs(spark):
     """Each of these 4,096 fingerprints is close to 298 others."""
-    links = spanning_links(spark.range(4096).toDF("fingerprint"), 3).collect()
+    links = spanning_links(spark.range(4096).selectExpr("id AS node", "id AS fingerprint"), 3).collect()
     assert set(smallest_reachable(range(4096), links).values()) == {0}
     assert len(links) < 4096 * 15
 
