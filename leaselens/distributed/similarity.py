@@ -12,6 +12,7 @@ original is a struct of its ``size``, its ``set_id`` and its number of ``copies`
 """
 
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,11 +20,15 @@ from pyspark.sql import functions as F
 from leaselens.distributed.components import connected_components
 from leaselens.distributed.joins import lookup
 from leaselens.distributed.ordering import rank_within
-from leaselens.distributed.scratch import materialize
+from leaselens.distributed.scratch import materialize, scratch_table
 
 # The sets that share an item or an original are dealt into tiles of about this many, each its own join key.
 _TILE_SETS = 128
 
+# Untied sets get new pivots where this many share an item, as long as a round leaves at most this share of them.
+_CROWD = 32
+_WORTH_ANOTHER_ROUND = 0.9
+
 
 def similar_pairs(members: DataFrame, threshold: Fraction) -> DataFrame:
     """Every pair of sets at or above the threshold: ``a`` < ``b``, ``size_a``, ``size_b`` and ``shared``."""
@@ -39,8 +44,8 @@ def similarity_components(members: DataFrame, threshold: Fraction) -> DataFrame:
     """For each ``set_id``, the smallest set that a chain of similar sets links it to, as ``component``.
 
     A large family of near copies has a square number of similar pairs, and this doesn't list them.
-    Each set is first tied to a few pivots, and the complete search then looks only for bridges
-    between the components that this gives.
+    Each set is first tied to a few pivots, in further rounds if a family got none. The complete
+    search then looks only for bridges between the components that this gives.
     """
 
     def links(candidates: DataFrame) -> DataFrame:
@@ -48,7 +53,13 @@ def similarity_components(members: DataFrame, threshold: Fraction) -> DataFrame:
 
     copies, members = _fold_copies(members)
     prefixes = _prefixes(members, threshold)
-    ties = materialize(links(_pivot_candidates(prefixes, threshold)))
+    rounds, loose, left = [], prefixes, prefixes.count()
+    while True:
+        rounds.append(scratch_table(links(_pivot_candidates(loose, threshold))))
+        loose, before = scratch_table(_crowds_still_loose(loose, rounds[-1])), left
+        if not 0 < (left := loose.count()) <= before * _WORTH_ANOTHER_ROUND:
+            break
+    ties = reduce(DataFrame.union, rounds)
     bridges = links(_bridge_candidates(prefixes, members, connected_components(ties), threshold))
     components = connected_components(ties.unionByName(bridges))
     labelled = lookup(copies.withColumn("node", F.col("original.set_id")), components, "node", "left")
@@ -128,12 +139,15 @@ def _prefixes(members: DataFrame, threshold: Fraction) -> DataFrame:
     return materialize(fronts.select("item", owner.alias("owner"), leading.alias("leading"), _tiles("frequency")))
 
 
+def _differing_bits() -> Column:
+    return sum(F.bit_count(F.expr(f"owner.bitmap[{word}] ^ other.bitmap[{word}]")) for word in (0, 1))
+
+
 def _feasible(meetings: DataFrame, threshold: Fraction) -> DataFrame:
     """Of two sets that meet on an item, ``owner`` and ``other``, the pairs that can still reach the threshold."""
     one, other = F.col("owner.original"), F.col("other.original")
     sizes = one["size"] + other["size"]
-    differing = sum(F.bit_count(F.expr(f"owner.bitmap[{word}] ^ other.bitmap[{word}]")) for word in (0, 1))
-    room = F.least("owner.remaining", "other.remaining", F.shiftright(sizes - differing, 1))
+    room = F.least("owner.remaining", "other.remaining", F.shiftright(sizes - _differing_bits(), 1))
     enough = _suffices(room, sizes, threshold)
     pairs = meetings.filter((one != other) & enough)
     return pairs.select(F.least(one, other).alias("small"), F.greatest(one, other).alias("large"))
@@ -146,10 +160,22 @@ def _candidates(visitors: DataFrame, hosts: DataFrame, threshold: Fraction) -> D
 
 
 def _pivot_candidates(prefixes: DataFrame, threshold: Fraction) -> DataFrame:
-    """Pair each set with one set per front item, drawn by hash, so the largest family usually supplies it."""
-    draw = F.xxhash64("item", "owner")
-    pivots = prefixes.filter("leading").groupBy("item").agg(F.min_by("owner", draw).alias("other"))
-    return _feasible(lookup(prefixes, pivots, "item"), threshold)
+    """Pair each set with two sets per front item: one drawn by hash, and the one whose bitmap is farthest from that.
+
+    So the largest family on an item usually supplies the first pivot, and another family, if any, the second.
+    """
+    leaders = prefixes.filter("leading")
+    drawn = materialize(leaders.groupBy("item").agg(F.min_by("owner", F.xxhash64("item", "owner")).alias("other")))
+    farthest = F.max_by("owner", F.struct(_differing_bits(), "owner")).alias("other")
+    pivots = drawn.union(lookup(leaders, drawn, "item").groupBy("item").agg(farthest)).distinct()
+    return _feasible(prefixes.join(pivots, "item"), threshold)
+
+
+def _crowds_still_loose(prefixes: DataFrame, ties: DataFrame) -> DataFrame:
+    """The front items of the sets without a tie, where a crowd of those shares them."""
+    tied = ties.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    loose = lookup(prefixes.withColumn("node", F.col("owner.original.set_id")), tied, "node", "left_anti").drop("node")
+    return lookup(loose, loose.groupBy("item").count().filter(F.col("count") >= _CROWD), "item", "left_semi")
 
 
 def _bridge_candidates(prefixes: DataFrame, members: DataFrame, known: DataFrame, threshold: Fraction) -> DataFrame:
@@ -159,32 +185,33 @@ def _bridge_candidates(prefixes: DataFrame, members: DataFrame, known: DataFrame
     can't share more with any set there than with all of them together, and that bound costs one
     check per target. Only a set that passes it goes on to meet the target's sets one by one.
     """
-    homes = materialize(known.select(F.col("node").alias("set_id"), F.struct("component_size", "component").alias("home")))
+    homes = materialize(known.selectExpr("node AS set_id", "struct(component_size, component) AS home"))
 
     def with_home(rows: DataFrame) -> DataFrame:
-        alone = F.struct(F.lit(1).cast("long").alias("component_size"), F.col("set_id").alias("component"))
+        alone = F.expr("struct(1L AS component_size, set_id AS component)")
         return lookup(rows, homes, "set_id", "left").withColumn("home", F.coalesce("home", alone))
 
     fronts = with_home(prefixes.select("item", "owner", "owner.original.set_id", "owner.original.size"))
-    targets = fronts.groupBy("item", F.col("home").alias("target")).agg(
-        F.count("*").alias("sets"), F.min("size").alias("smallest"), F.max("owner.remaining").alias("most_remaining")
-    )
-    targets = materialize(targets)
+    summary = F.count("*").alias("sets"), F.min("size").alias("smallest"), F.max("owner.remaining").alias("room")
+    targets = materialize(fronts.groupBy("item", F.col("home").alias("target")).agg(*summary))
     contested = targets.groupBy("item").count().filter("count > 1").select("item", _tiles("count"))
     met = _meet(lookup(fronts, contested, "item"), lookup(targets, contested, "item"), "item")
-    sizes = F.col("size") + F.col("smallest")
-    has_room = _suffices(F.least("owner.remaining", "most_remaining"), sizes, threshold)
+    has_room = _suffices(F.least("owner.remaining", "room"), F.expr("size + smallest"), threshold)
     visits = materialize(met.filter((F.col("home") < F.col("target")) & has_room))
 
-    trips = visits.filter("target.component_size > 1").groupBy("set_id", "size", "target")
-    carried = trips.agg(F.min("smallest").alias("smallest")).join(members.select("set_id", "item"), "set_id")
-    stock = with_home(members).select(F.col("home").alias("target"), "item").distinct()
-    found = lookup(carried, stock, ["target", "item"], "left_semi").groupBy("set_id", "size", "target", "smallest").count()
-    hopeless = found.filter(~_suffices(F.col("count"), sizes, threshold)).select("set_id", "target")
-
-    guests = lookup(visits, hopeless, ["set_id", "target"], "left_anti").select("item", "target", "owner", _tiles("sets"))
+    guests = lookup(visits, _hopeless(visits, with_home(members), threshold), ["set_id", "target"], "left_anti")
     hosts = lookup(fronts.withColumnsRenamed({"home": "target", "owner": "other"}), targets, ["item", "target"])
-    return _feasible(_meet(guests, hosts.select("item", "target", "other", _tiles("sets")), "item", "target"), threshold)
+    place = ["item", "target", _tiles("sets")]
+    return _feasible(_meet(guests.select("owner", *place), hosts.select("other", *place), "item", "target"), threshold)
+
+
+def _hopeless(visits: DataFrame, members: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each ``set_id`` and ``target`` where even all items of the target's sets together leave too few to share."""
+    trips = visits.filter("target.component_size > 1").groupBy("set_id", "target")
+    carried = trips.agg(F.expr("min(size + smallest) AS sizes")).join(members.select("set_id", "item"), "set_id")
+    stock = members.select(F.col("home").alias("target"), "item").distinct()
+    found = lookup(carried, stock, ["target", "item"], "left_semi").groupBy("set_id", "target", "sizes").count()
+    return found.filter(~_suffices(F.col("count"), F.col("sizes"), threshold)).select("set_id", "target")
 
 
 def _verified(candidates: DataFrame, members: DataFrame, threshold: Fraction) -> DataFrame:

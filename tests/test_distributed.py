@@ -11,9 +11,17 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from leaselens.distributed import similarity
 from leaselens.distributed.components import connected_components
 from leaselens.distributed.joins import lookup, repeat_rows
-from leaselens.distributed.ordering import collapse_runs, number_rows, rank_within, with_earlier_max, with_previous
+from leaselens.distributed.ordering import (
+    collapse_runs,
+    even_blocks,
+    number_rows,
+    rank_within,
+    with_earlier_max,
+    with_previous,
+)
 from leaselens.distributed.ranges import even_cuts, range_conditions
 from leaselens.distributed.scratch import shared_folder
 from leaselens.distributed.similarity import similar_pairs, similarity_components
@@ -89,6 +97,13 @@ def test_runs_do_not_depend_on_the_blocks(events, width):
     assert bag(runs.select("key", "value", "first.time", "last.time", "next.time", "length").collect()) == bag(expected)
 
 
+@pytest.mark.parametrize("seconds_apart", [0, 1200])
+def test_blocks_are_even_for_a_flood_and_for_slow_polls(spark, many_partitions, seconds_apart):
+    polls = spark.range(5500).selectExpr("'one serial' AS key", f"id * {seconds_apart} AS time", "id")
+    sizes = [row["count"] for row in even_blocks(polls, "key", ["time", "id"]).groupBy("_block").count().collect()]
+    assert (len(sizes), max(sizes) < 700) == (11, True)
+
+
 def test_ranges_cover_every_row_once(events):
     counts = [events.filter(part).count() for part in range_conditions("time", even_cuts(events, "time", 3))]
     assert sum(counts) == 600
@@ -125,7 +140,7 @@ def test_components_of_a_long_chain_a_hub_and_scraps(spark, many_partitions, kin
     scraps = [(random.randrange(2000, 2200), random.randrange(2000, 2200)) for _ in range(110)]
     edges = [(node(a), node(b)) for a, b in [*chain, *hub, *scraps, *scraps[:9], (2**62 + 1, 2**62 + 1)]]
 
-    result = connected_components(spark.createDataFrame(edges, f"a {kind}, b {kind}"))
+    result = connected_components(spark.createDataFrame(edges, f"a {kind}, b {kind}"), links_per_task=70)
     expected = [(member, min(found), len(found)) for member, found in components_by_search(edges).items()]
     assert bag(result.collect()) == bag(expected)
 
@@ -188,6 +203,23 @@ def test_large_families_are_connected_without_listing_their_pairs(spark):
     assert found == {0: set(range(0, 40_000, 2)), 1: set(range(1, 40_000, 2))}
 
 
+def test_candidates_grow_in_proportion_to_a_ring_of_families(spark, monkeypatch):
+    """A set has its family's 20 items and one of its own, and neighbouring families share 10."""
+
+    def counting(meetings, threshold, feasible=similarity._feasible):
+        counts[-1] += meetings.count()
+        return feasible(meetings, threshold)
+
+    counts = []
+    monkeypatch.setattr(similarity, "_feasible", counting)
+    for size in (400, 800):
+        ring = {number: {100 + number, *((10 * number + step) % 40 for step in range(20))} for number in range(size)}
+        counts.append(0)
+        found = similarity_components(members(spark, ring), Fraction(4, 5)).collect()
+        assert dict(found) == {number: number % 4 for number in ring}
+    assert counts[1] < 2.3 * counts[0]
+
+
 def test_the_shared_folder_comes_from_the_settings(spark, monkeypatch):
     assert shared_folder(spark) == spark.conf.get("spark.checkpoint.dir")
 
