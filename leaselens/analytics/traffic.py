@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leaselens.distributed.joins import lookup
@@ -29,18 +29,25 @@ def attribute_traffic(traffic: DataFrame, leases: DataFrame, devices: DataFrame,
     address is neither handled by one task nor pairs its records with all its claims.
     """
     records = traffic.withColumn("address", stripped("src_ip")).select(
-        parse_address("address").alias("ip_num"), F.col("seen_at").alias("time"), F.col("record_id").alias("number"), "bytes"
+        parse_address("address").alias("ip_num"),
+        F.col("seen_at").alias("time"),
+        F.col("record_id").alias("number"),
+        F.lit(True).alias("asks"),
+        "bytes",
     )
     stored = devices.filter(is_address()).dropna(subset="lease_time")
     claims = _claims(leases, "seq", is_lease=True).union(_claims(stored, "uid", is_lease=False))
     # A range shuffle samples its input first, which would parse both feeds twice.
-    timeline = scratch_table(records.unionByName(claims, allowMissingColumns=True)).withColumn("asks", F.isnull("claim"))
+    timeline = scratch_table(records.unionByName(claims, allowMissingColumns=True)).fillna({"asks": False})
     answered = with_earlier_max(timeline, "ip_num", ["time", "asks", "number"], claim=F.col("claim")).filter("asks")
 
     claimed_at = F.col("claim.lease_time")
     is_held = (claimed_at == moment(RESERVED)) | (claimed_at > F.col("time") - F.lit(timedelta(days=days)))
     status = (
-        F.when(F.isnull("ip_num"), "bad_ip").when(F.isnull("claim"), "unclaimed").when(is_held, "held").otherwise("lapsed")
+        F.when(F.isnull("ip_num"), "bad_ip")
+        .when(F.isnull("claim"), "unclaimed")
+        .when(is_held, "held")
+        .otherwise("lapsed")
     )
     holder = {name: F.when(is_held, F.col("claim")[name]) for name in ("lease_time", "mac_key", "hostname")}
     registered = devices.select(folded("mac").alias("mac_key"), F.col("uid").alias("device_uid"), "display_name")

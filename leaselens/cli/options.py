@@ -72,7 +72,7 @@ OPTIONS = {
     "--interval": {"help": "time between batches, like '10 minutes'; without it, stop once caught up"},
     "--max-files": _number("most landed files in one batch"),
     "--reach-new-rows": _flag("let forms refer to rows that earlier batches of this stream added"),
-    "--dumps": _path("folder of the installation's dumps; without it, the spark.leaselens.jdbc.* database", required=False),
+    "--dumps": _path("folder of the installation's dumps; without it, the configured database", required=False),
     "--overwrite": _flag("replace the tables that are there"),
     "--traffic": _path("logged traffic records, as Parquet"),
     "--every": _number("seconds between exports", int(EXPORT_INTERVAL.total_seconds())),

@@ -70,8 +70,8 @@ def apply_admin_changes(
         save_registry(registry, result.tables)
         _record(registry, result.additions)
         if known_up_to:
-            out_of_reach = group_keys(registry.read("device_groups").filter(F.col("uid") > known_up_to["device_groups"]))
-            strays = lookup(result.additions["memberships"].rows, out_of_reach, "group_uid", "left_semi")
+            out_of_reach = registry.read("device_groups").filter(F.col("uid") > known_up_to["device_groups"])
+            strays = lookup(result.additions["memberships"].rows, group_keys(out_of_reach), "group_uid", "left_semi")
             registry.log(DETACHED_MEMBERSHIPS, strays.select("uid"))
 
 

@@ -35,7 +35,8 @@ def first_deliveries(store: Store, feed: str, documents: DataFrame) -> DataFrame
     if store.paths(ledger):
         taken = store.read(ledger).filter(within_range_of(documents, "doc_id"))
         ids = scratch_table(ids.join(taken, "doc_id", "left_anti"))
-        documents = lookup(documents.filter(within_range_of(ids, "doc_id")), ids, "doc_id", "left_semi", match_nulls=True)
+        nearby = documents.filter(within_range_of(ids, "doc_id"))
+        documents = lookup(nearby, ids, "doc_id", "left_semi", match_nulls=True)
     store.log(ledger, ids.dropna())
     return documents
 

@@ -43,15 +43,15 @@ def write_back(registry: Store, destination: Installation, overwrite: bool = Fal
     The rows that this run refused are the registry's quarantine ``write_back``. Raises FileExistsError
     if the destination holds tables already, unless told to ``overwrite`` them.
     """
-    current, exists = load_registry(registry), destination.exists()
+    spark, current, exists = registry.spark, load_registry(registry), destination.exists()
     if exists and not overwrite:
         raise FileExistsError("the installation exists, and overwriting it wasn't asked for")
     installed = destination.read() if exists else {name: rows.limit(0) for name, rows in current.items()}
-    changes = _materialized(registry.spark, {name: reconcile(name, current[name], installed[name]) for name in REGISTRY})
+    changes = _materialized(spark, {name: reconcile(name, current[name], installed[name]) for name in REGISTRY})
 
     tables = {name: rows.dropna(subset="row").select("row.*") for name, rows in changes.items()}
     refused = stack_tables({name: rejected_rows(rows) for name, rows in changes.items()})
-    run_together(registry.spark, lambda: check_keys(tables), lambda: replace_quarantine(registry, "write_back", refused))
+    run_together(spark, lambda: check_keys(tables), lambda: replace_quarantine(registry, "write_back", refused))
     destination.write(tables)
     check_row_counts(tables, destination.read())
 

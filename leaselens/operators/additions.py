@@ -53,7 +53,8 @@ def grant(
 
     def addition(name: str) -> Addition:
         uid = F.col("number") + (above[name] + 1 - firsts.get(name, 0))
-        granted = numbered.filter(F.col("table") == name).select(uid.alias("uid"), f"{name}.*", F.expr("seq AS form_seq"))
+        own = numbered.filter(F.col("table") == name)
+        granted = own.select(uid.alias("uid"), f"{name}.*", F.col("seq").alias("form_seq"))
         rows = tables[name].limit(0).unionByName(granted, allowMissingColumns=True)
         return Addition(rows, rejected_rows(numbered.filter(F.isnotnull(name))))
 
@@ -100,11 +101,12 @@ def static_requests(
 
 def group_requests(forms: DataFrame) -> DataFrame:
     """The requests for groups. Names may repeat, so none is refused."""
-    return _requests(accepted_forms(forms, ADD_GROUP), F.struct("group_name", "description"), F.lit(None).cast("string"))
+    row = F.struct("group_name", "description")
+    return _requests(accepted_forms(forms, ADD_GROUP), row, F.lit(None).cast("string"))
 
 
 def member_requests(devices: DataFrame, forms: DataFrame, deletions: DataFrame | None = None) -> DataFrame:
-    """The requests for memberships. Pairs may repeat and the group isn't checked, but an ``unknown_device`` is refused."""
+    """The requests for memberships. Only an ``unknown_device`` is refused: pairs may repeat."""
     known = _with_deletion_time(devices, deletions).select("device_uid", "deleted_at", F.lit(True).alias("is_known"))
     judged = lookup(accepted_forms(forms, ADD_MEMBER), known, "device_uid", "left")
     refusal = F.when(F.isnull("is_known") | (F.col("deleted_at") <= F.col("seq")), "unknown_device")

@@ -1,4 +1,4 @@
-"""Bringing the tables of a single-server installation in line with the registry. Both sides use the registry's names."""
+"""Bringing a single-server installation's tables in line with the registry. Both sides use the registry's names."""
 
 from functools import reduce
 from operator import and_

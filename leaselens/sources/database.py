@@ -53,8 +53,9 @@ class Database:
         database moves them all over, so a failure at any point leaves the old rows in place.
         """
         staging = {name: f"leaselens_{uuid4().hex}" for name in tables}
+        loads = [partial(self._stage, rows.to(REGISTRY[name]), staging[name]) for name, rows in tables.items()]
         try:
-            run_together(spark, *(partial(self._stage, tables[name].to(REGISTRY[name]), staging[name]) for name in tables))
+            run_together(spark, *loads)
             absent = [name for name in tables if not self.has_table(spark, layouts[name].table)]
             self._execute(spark, [self._creation(name, layouts[name]) for name in absent])
             self._execute(spark, [each for name in tables for each in self._refill(name, layouts[name], staging[name])])
@@ -86,7 +87,8 @@ class Database:
     def _stage(self, rows: DataFrame, table: str) -> None:
         as_text = {column: F.col(column).cast("string") for column, kind in rows.dtypes if kind == "timestamp_ntz"}
         writer = rows.withColumns(as_text).repartition(self.connections, "uid").write.format("jdbc")
-        writer.option("batchsize", _ROWS_PER_TRIP).options(**self.options).save(url=self.url, dbtable=self._quoted(table))
+        writer.option("batchsize", _ROWS_PER_TRIP).options(**self.options)
+        writer.save(url=self.url, dbtable=self._quoted(table))
         counted = self._reader(rows.sparkSession).load(query=f"SELECT COUNT(*) AS staged FROM {self._quoted(table)}")
         if (arrived := counted.first()[0]) != (sent := rows.count()):
             raise RuntimeError(f"sent {sent} rows, but {arrived} arrived")
@@ -130,7 +132,7 @@ class Database:
 
     @contextmanager
     def _transaction(self, spark: SparkSession) -> Iterator[JavaObject]:
-        """A connection made as Spark makes its own, so that it finds the same driver. It commits if the block ends well."""
+        """A connection made the way Spark makes its own. It commits if the block ends well."""
         jdbc = spark._jvm.org.apache.spark.sql.execution.datasources.jdbc
         options = jdbc.JDBCOptions(spark._jvm.PythonUtils.toScalaMap({**self.options, "url": self.url, "dbtable": "-"}))
         driver = jdbc.DriverRegistry.get(options.driverClass())

@@ -212,7 +212,12 @@ class _Tables(Random):
             "group_changes": self.forms("group_changes", 50, lambda: self.group_form(groups)),
             "member_changes": self.forms("member_changes", 170, self.member_form),
             "traffic": [
-                {"record_id": number, "seen_at": self.time(), "src_ip": self.ip(), "bytes": self.choice([None, 7, 2**40])}
+                {
+                    "record_id": number,
+                    "seen_at": self.time(),
+                    "src_ip": self.ip(),
+                    "bytes": self.choice([None, 7, 2**40]),
+                }
                 for number in range(400)
             ],
             **self.installation(devices),

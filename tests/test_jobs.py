@@ -259,7 +259,9 @@ def test_sweeping_and_enriching_twice_changes_nothing(spark, registry, odd_dir):
 def test_a_second_cycle_parses_only_new_responses_and_revives_no_device(spark, store, monkeypatch):
     def cycle(*numbers):
         texts = [{"doc_id": n, "xml": f"<entry><ip>10.0.0.{n}</ip><mac>m{n}</mac></entry>" * (n < 9)} for n in numbers]
-        cycles.collect_responses(store, table(spark, "lease_docs", texts), table(spark, "system_docs"), table(spark, "mac_vendors"))
+        cycles.collect_responses(
+            store, table(spark, "lease_docs", texts), table(spark, "system_docs"), table(spark, "mac_vendors")
+        )
 
     def watched(feed, documents, split=intake.split_feed):
         parsed.extend(values(documents, "doc_id"))
@@ -286,23 +288,33 @@ def test_an_older_status_in_a_later_run_displaces_nothing(spark, store):
 
 
 def test_the_archive_is_written_once_and_read_by_day(spark, store):
-    good, early = entry(1, "aa", "10.0.0.1", AS_OF), {**entry(2, "bb", "10.0.0.2", None), "polled_at": AS_OF.replace(day=5)}
+    good, early = entry(1, "aa", "10.0.0.1", AS_OF), {
+        **entry(2, "bb", "10.0.0.2", None), "polled_at": AS_OF.replace(day=5)
+    }
     intake.archive_entries(store, table(spark, "raw_leases", [good, early, entry(3, " cc", "nowhere ", AS_OF)]))
 
     one_day = intake.read_archive(store, [date(2024, 1, 5), date(2024, 1, 6)])
     assert (values(one_day, "seq"), len(one_day.inputFiles())) == ([2], 1)
     assert sorted(values(intake.read_archive(store), "seq")) == [1, 2]
-    assert read_quarantine(store, "raw_leases").select("mac", "ip", "reject_reason").collect() == [(" cc", "nowhere ", "bad_ip")]
+    assert read_quarantine(store, "raw_leases").select("mac", "ip", "reject_reason").collect() == [
+        (" cc", "nowhere ", "bad_ip")
+    ]
 
 
 @pytest.mark.parametrize(
     ("action", "refused"),
-    [("add_static", {2: "name_taken", 3: "bad_ip"}), ("add_member", {4: "unknown_device"}), ("edit_group", {5: "missing_key"})],
+    [
+        ("add_static", {2: "name_taken", 3: "bad_ip"}),
+        ("add_member", {4: "unknown_device"}),
+        ("edit_group", {5: "missing_key"}),
+    ],
 )
 def test_a_single_action_quarantines_only_its_own_bad_forms(spark, store, action, refused):
     static = [{"seq": seq, "action": "add_static", "display_name": "nas", "ip": f"1.2.3.{seq}00"} for seq in (1, 2, 3)]
     member = {"seq": 4, "action": "add_member", "device_uid": 5, "group_uid": 1}
-    submitted = forms(spark, device_changes=static, member_changes=[member], group_changes=[{"seq": 5, "action": "edit_group"}])
+    submitted = forms(
+        spark, device_changes=static, member_changes=[member], group_changes=[{"seq": 5, "action": "edit_group"}]
+    )
     admin.apply_bulk_change(fill_registry(store), submitted, action, AS_OF)
     assert dict(read_quarantine(store, "forms").select("seq", "reject_reason").collect()) == refused
 

@@ -105,5 +105,7 @@ def test_the_old_layout_survives_a_round_trip_through_a_database(spark, store, d
         import_installation(restored, InstalledDatabase(spark, database))
         stored = spark.read.jdbc(database.url, '"DHCP"').dtypes
 
-    assert (stored[1], stored[3], stored[6]) == (("MacAddr", "string"), ("IPaddr", "decimal(11,0)"), ("LeaseTime", "timestamp"))
+    assert (stored[1], stored[3], stored[6]) == (
+        ("MacAddr", "string"), ("IPaddr", "decimal(11,0)"), ("LeaseTime", "timestamp")
+    )
     assert all(bag(restored.read(name).collect()) == bag(store.read(name).collect()) for name in restored.tables())

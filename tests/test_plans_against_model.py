@@ -62,7 +62,9 @@ def test_collect_leases(spark, data_dir, tables):
 
 
 @pytest.mark.parametrize(
-    ("plan", "keys"), [(firewalls.latest_firewall_status, "doc_id entry_no"), (streams.stream_firewall_status, "doc_id")]
+    ("plan", "keys"), [
+        (firewalls.latest_firewall_status, "doc_id entry_no"), (streams.stream_firewall_status, "doc_id")
+    ]
 )
 def test_last_snapshot_per_firewall(spark, data_dir, tables, plan, keys):
     assert_rows(plan(spark, data_dir), f"{keys} polled_at {STATUS}", last_snapshots(tables).values())
@@ -149,7 +151,10 @@ def test_nightly_cycle(spark, data_dir, tables):
 
 def test_every_tick_exports_the_registry_as_it_then_is(spark, data_dir, tables):
     edited = Registry(tables).apply_forms()
-    states = {AS_OF + timedelta(seconds=1350 * number): state for number, state in enumerate([Registry(tables), edited, edited])}
+    states = {
+        AS_OF + timedelta(seconds=1350 * number): state
+        for number, state in enumerate([Registry(tables), edited, edited])
+    }
     expected = [{"tick": tick, **row} for tick, state in states.items() for row in state.message_entries(tick)]
     assert_rows(exports.export_on_timer(spark, data_dir), f"tick {ENTRIES}", expected)
 
@@ -159,7 +164,9 @@ def test_each_response_is_collected_only_once(spark, data_dir, tables):
     deletions = [form for form in tables["device_changes"] if form["action"] == "delete_dhcp"]
     for run, forms in ((1, deletions), (2, [])):
         landed = [row for row in tables["lease_docs"] if (row["polled_at"] < datetime(2024, 1, 30, 7)) == (run == 1)]
-        model.tables = {**tables, "lease_docs": landed, "device_changes": forms, "group_changes": [], "member_changes": []}
+        model.tables = {
+            **tables, "lease_docs": landed, "device_changes": forms, "group_changes": [], "member_changes": []
+        }
         added_in = dict.fromkeys(model.collect_leases().apply_forms().devices, run) | added_in
 
     saved = leases.collect_new_responses(spark, data_dir)
@@ -171,9 +178,13 @@ def test_each_response_is_collected_only_once(spark, data_dir, tables):
 def test_listings_of_the_saved_registry(spark, data_dir, tables):
     tables["lease_docs"] = [row for row in tables["lease_docs"] if row["interface"] == "ethernet1/2"]
     listings = Registry(tables).collect_leases().listings("staff")
-    expected = [{**row, "listing": name, "position": at} for name, rows in listings.items() for at, row in enumerate(rows, 1)]
+    expected = [
+        {**row, "listing": name, "position": at} for name, rows in listings.items() for at, row in enumerate(rows, 1)
+    ]
     assert all(listings.values())
-    assert_rows(registry.browse_live_registry(spark, data_dir), "listing position name ip mac lease_time description", expected)
+    assert_rows(
+        registry.browse_live_registry(spark, data_dir), "listing position name ip mac lease_time description", expected
+    )
 
 
 @pytest.mark.parametrize("plan", [exports.write_outbox, exports.build_update_messages])

@@ -33,8 +33,13 @@ def test_entries_at_any_depth_come_in_document_order(spark):
 
 
 def test_namespaces_and_mixed_content_hide_nothing(spark):
-    texts = ['<r xmlns="urn:x"><entry><hostname>a<b/>c</hostname></entry></r>', '<x:entry xmlns:x="urn:x"><x:ip>1</x:ip></x:entry>']
-    assert read_leases(documents(spark, *texts)).orderBy("doc_id").select("ip", "hostname").collect() == [(None, "ac"), ("1", None)]
+    texts = [
+        '<r xmlns="urn:x"><entry><hostname>a<b/>c</hostname></entry></r>',
+        '<x:entry xmlns:x="urn:x"><x:ip>1</x:ip></x:entry>',
+    ]
+    assert read_leases(documents(spark, *texts)).orderBy("doc_id").select("ip", "hostname").collect() == [
+        (None, "ac"), ("1", None)
+    ]
 
 
 def test_unusable_documents_are_quarantined_whole(spark, store):

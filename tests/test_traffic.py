@@ -32,7 +32,9 @@ def attributed(spark):
         {"record_id": number, "src_ip": ip, "seen_at": time, "bytes": 10**number if number else None}
         for number, (ip, time, _) in enumerate(CASES)
     ]
-    return attribute_traffic(table(spark, "traffic", records), leases(spark, SIGHTINGS), table(spark, "devices", DEVICES))
+    return attribute_traffic(
+        table(spark, "traffic", records), leases(spark, SIGHTINGS), table(spark, "devices", DEVICES)
+    )
 
 
 def test_the_latest_claim_counts_and_no_older_one_steps_in(attributed):

@@ -29,7 +29,9 @@ TABLES = {
         entry(4, "dd", "10.0.0.2", TUESDAY, "dan"),
         entry(5, "ee", "10.0.0.999", TUESDAY),
     ],
-    "device_changes": [{"seq": 1, "action": "set_display_name", "uid": 3}, {"seq": 2, "action": "delete_dhcp", "uid": 99}],
+    "device_changes": [
+        {"seq": 1, "action": "set_display_name", "uid": 3}, {"seq": 2, "action": "delete_dhcp", "uid": 99}
+    ],
     "group_changes": [{"seq": 3, "action": "add_group", "group_name": "EMPTY "}],
     "member_changes": [{"seq": seq, "action": "remove_member", "uid": seq - 1} for seq in (4, 5)],
 }
@@ -38,11 +40,17 @@ CASES = {
     leases.assign_uids: ("uid mac", [(9, "dd")]),
     identity.login_map_delta: (
         "ip old_name new_name change",
-        [("10.0.0.1", "ann", None, "removed"), ("10.0.0.2", "ANN", "dan", "changed"), ("10.0.0.9", None, "ann", "added")],
+        [
+            ("10.0.0.1", "ann", None, "removed"),
+            ("10.0.0.2", "ANN", "dan", "changed"),
+            ("10.0.0.9", None, "ann", "added"),
+        ],
     ),
     identity.inherited_group_access: ("group_key name_key member_logins inherited_logins", [("staff", "ann", 1, 1)]),
     identity.missed_reservations: ("uid reserved_ip wrong_address not_reserved", [(2, "10.0.0.7", True, True)]),
-    groups.group_health: ("uid memberships orphans devices logged_in expiring", [(1, 4, 1, 2, 1, 1), (2, 0, 0, 0, 0, 0)]),
+    groups.group_health: (
+        "uid memberships orphans devices logged_in expiring", [(1, 4, 1, 2, 1, 1), (2, 0, 0, 0, 0, 0)]
+    ),
     history.ingest_quality_report: ("entries bad_ip reserved repeated", [(5, 1, 1, 1)]),
     admin.lookup_devices: ("seq uid name ip", [(1, 3, "old", "10.0.0.3")]),
     admin.lookup_groups: ("uid by_uid by_name", [(2, False, True)]),
