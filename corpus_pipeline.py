@@ -5,6 +5,8 @@ Each stage takes all that the one before it kept, and all but the last return th
 so a lost executor costs only its tasks of the current stage. No documents give no rows at any stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,9 +14,10 @@ from leaselens.distributed.scratch import scratch_table
 from leaselens.llm.decontamination import drop_contaminated
 from leaselens.llm.language import keep_identified, learn_profiles
 from leaselens.llm.line_dedup import drop_boilerplate
-from leaselens.llm.packing import pack_documents
+from leaselens.llm.packing import assemble_sequences, pack_documents
 from leaselens.llm.queries import read_table
 from leaselens.llm.simhash import drop_near_duplicates
+from leaselens.session import build_session
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,3 +61,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = scratch_table(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline and save the finished sequences."""
+    parser = argparse.ArgumentParser(description="Clean a corpus and pack it into training sequences.")
+    parser.add_argument("--data-dir", required=True, help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("--output", required=True, help="new Parquet folder for the sequences")
+    options = parser.parse_args()
+    assemble_sequences(run(build_session("corpus pipeline"), options.data_dir)).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
