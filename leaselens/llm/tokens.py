@@ -7,6 +7,7 @@ of the parts are remembered. The result is the same as encoding whole texts, sev
 
 import json
 import os
+import re
 from pathlib import Path
 
 import numpy as np
@@ -40,9 +41,9 @@ def read_tokenizer(path: str | None = None) -> str:
         parts["normalizer"]
         or (splitter.get("type"), splitter.get("add_prefix_space")) != ("ByteLevel", False)
         or not splitter.get("use_regex", True)
-        or not all(token["special"] for token in parts["added_tokens"])
+        or any(token[flag] for token in parts["added_tokens"] for flag in ("lstrip", "rstrip", "single_word"))
     ):
-        raise ValueError("only a byte-level tokenizer without normalizer, prefix space or added words is supported")
+        raise ValueError("only a byte-level tokenizer that neither normalizes, adds nor strips spaces is supported")
     return definition
 
 
@@ -52,11 +53,11 @@ def id_dtype(definition: str) -> str:
 
 
 class WordEncoder:
-    """Encodes texts for one task. The name of a special token in a text is ordinary text, so no text can forge one."""
+    """Encodes texts for one task. As in the tokenizer itself, a special token's name in a text gives its id."""
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
+        self._special = [token.content.encode() for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._forget()
@@ -64,7 +65,7 @@ class WordEncoder:
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of texts in valid UTF-8, none of them null."""
         data = from_binary(texts, np.uint8)
-        cuts = _safe_cuts(data)
+        cuts = _safe_cuts(data, self._special)
         ids = self._ids_of(Ragged(data.values, cuts).to_binary())
         return Ragged(ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, data.bounds)])
 
@@ -98,7 +99,7 @@ def _byte_spelling() -> list[int]:
     return [256 + invisible.index(byte) if byte in invisible else byte for byte in range(256)]
 
 
-def _safe_cuts(texts: Ragged) -> np.ndarray:
+def _safe_cuts(texts: Ragged, special_tokens: list[bytes]) -> np.ndarray:
     """The ends of the texts, and places within them where the tokenizer cuts whatever else surrounds them."""
     byte = np.arange(256)
     is_letter = np.array([chr(each).isalpha() for each in byte]) & (byte < 128)
@@ -107,9 +108,12 @@ def _safe_cuts(texts: Ragged) -> np.ndarray:
     data = texts.values
     letters, solid, ascii_only = is_letter[data], is_solid[data], data < 128
     cut = np.zeros(len(data) + 1, bool)
-    cut[texts.bounds] = True
     # Before the space that opens a word, after a word's last letter, and after a lone line feed.
     cut[:-2] |= (data[:-1] == ord(" ")) & solid[1:]
     cut[1:-1] |= letters[:-1] & ~letters[1:] & ascii_only[1:]
     cut[2:-1] |= solid[:-2] & ascii_only[:-2] & (data[1:-1] == ord("\n")) & solid[2:]
+    for token in special_tokens:
+        for found in re.finditer(re.escape(token), data.data):
+            cut[max(found.start() - 1, 0) : found.end()] = False
+    cut[texts.bounds] = True
     return np.flatnonzero(cut)

@@ -25,7 +25,6 @@ SCRAPS += ["\u3000", "世", "😀", "\0", "×", "—", "<|endoftext|>"]
 @pytest.fixture(scope="module")
 def ids_of():
     tokenizer = Tokenizer.from_str(read_tokenizer())
-    tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
