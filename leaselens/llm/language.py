@@ -26,6 +26,9 @@ UNDETERMINED = "und"
 # A trigram is one number: three code points of this many bits, where zero is the edge of a word.
 _POINT_BITS = 21
 
+# The weight of a trigram that occurs once.
+_WEIGHT_STEPS = 256
+
 _TEXTS_AT_ONCE = 256
 _LETTERS_AT_ONCE = 1 << 20
 _TRIGRAMS_AT_ONCE = 512
@@ -58,7 +61,7 @@ def learn_profiles(documents: DataFrame, dimensions: int = 2048, max_languages:
     found = sorted(vectors.limit(max_languages + 1).collect())
     if len(found) > max_languages:
         raise ValueError(f"the documents have more than {max_languages} languages")
-    prototypes = np.array([row.vector for row in found], np.float32).reshape(-1, dimensions)
+    prototypes = np.array([row.vector for row in found]).reshape(-1, dimensions)
     return LanguageProfiles(tuple(row.lang for row in found), _unit_rows(prototypes))
 
 
@@ -121,14 +124,17 @@ def _bind(trigrams: np.ndarray, dimensions: int) -> np.ndarray:
 
 
 def _bundle(counts: pd.DataFrame, dimensions: int) -> np.ndarray:
-    """One profile for each column of trigram counts."""
-    weights = np.sqrt(counts.to_numpy(np.float32)).T
+    """One profile for each column of trigram counts. Weights are whole numbers, so every sum is exact in any order."""
+    weights = np.rint(_WEIGHT_STEPS * np.sqrt(counts.to_numpy(np.float32))).T
+    # Single precision is twice as fast, but exact only up to 2 ** 24.
+    if weights.max(initial=0) * _TRIGRAMS_AT_ONCE > 1 << 24:
+        weights = weights.astype(np.float64)
     vectors = _bind(counts.index.to_numpy(np.int64), dimensions).view(np.uint8)
-    negative = np.zeros((len(weights), dimensions), np.float32)
+    negative = np.zeros((len(weights), dimensions))
     for start in range(0, len(vectors), _TRIGRAMS_AT_ONCE):
         part = slice(start, start + _TRIGRAMS_AT_ONCE)
-        negative += weights[:, part] @ np.unpackbits(vectors[part], axis=1).astype(np.float32)
-    return weights.sum(axis=1, keepdims=True) - 2 * negative
+        negative += weights[:, part] @ np.unpackbits(vectors[part], axis=1).astype(weights.dtype)
+    return weights.sum(axis=1, keepdims=True, dtype=np.float64) - 2 * negative
 
 
 def _unit_rows(vectors: np.ndarray) -> np.ndarray:
@@ -157,7 +163,8 @@ def _closest(texts: pa.Array, profiles: LanguageProfiles) -> pa.StructArray:
     if profiles.languages:
         counts = _trigram_counts(texts)
         has_letters = counts.to_numpy().any(axis=0)
-        cosines = _unit_rows(_bundle(counts, profiles.prototypes.shape[1]))[has_letters] @ profiles.prototypes.T
+        vectors = _unit_rows(_bundle(counts, profiles.prototypes.shape[1]))
+        cosines = (vectors[has_letters] @ profiles.prototypes.T).round(6)
         names[has_letters] = np.array(profiles.languages, object)[cosines.argmax(axis=1)]
         scores[has_letters] = cosines.max(axis=1).clip(0, 1)
     return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores)], ["lang_pred", "score"])

@@ -58,10 +58,8 @@ def test_texts_without_letters_are_undetermined(spark, profiles):
     assert guesses(spark, [None, "", " \n", "12 + 3 😀", "\0"], profiles) == [("und", 0.0)] * 5
 
 
-def test_partitioning_changes_nothing_and_ties_go_by_name(spark, profiles):
-    assert np.allclose(
-        learn_profiles(documents(spark, TRAINING).coalesce(1)).prototypes, profiles.prototypes, atol=1e-5
-    )
+def test_partitioning_changes_nothing_and_ties_go_by_name(spark, profiles, scattered):
+    assert np.array_equal(learn_profiles(documents(spark, TRAINING).coalesce(1)).prototypes, profiles.prototypes)
     twins = learn_profiles(documents(spark, [(1, "a", "zz"), (2, "a", "mm")]))
     assert guesses(spark, ["a"], twins)[0][0] == "mm"
 
