@@ -1,7 +1,8 @@
 """The Spark session that the command line uses, and running independent Spark actions side by side."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -9,6 +10,14 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+# The live tables never forget a key, so their state has to live off the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -18,11 +27,7 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Long-running streams checkpoint in every batch; let Spark drop the files once they are unused.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # The live tables never forget a key, so their state has to live off the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    **STATE_SETTINGS,
 }
 
 
@@ -31,6 +36,19 @@ def build_session(app_name: str = "leaselens") -> SparkSession:
     return SparkSession.builder.appName(app_name).config(map=SETTINGS).getOrCreate()
 
 
+@contextmanager
+def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, use these values for the settings that the session's owner hasn't chosen."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def run_together(spark: SparkSession, *tasks: Callable[[], T]) -> list[T]:
     """Run independent actions at once and return their results in order.
 

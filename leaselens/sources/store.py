@@ -115,6 +115,8 @@ class Store:
             raise LookupError(f"there is no table {name!r} in {self.location}")
         paths = self._paths(table)
         if partitions is not None:
+            if not table.partitioning:
+                raise ValueError(f"the table {name!r} has no partitions")
             patterns = [f"{path}/{_PARTITION}={partitions}" for path in paths]
             paths = [path for pattern in patterns for path in files.matching_paths(self.spark, pattern)]
         return self._load(table, paths)

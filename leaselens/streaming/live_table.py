@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from leaselens.distributed.ordering import best_per_key
+from leaselens.session import STATE_SETTINGS, default_settings
 from leaselens.sources.store import Store
 from leaselens.streaming.runner import Schedule
 
@@ -24,8 +25,9 @@ class LiveTable:
     max_parts: int = 16
 
     def follow(self, aggregate: DataFrame, store: Store, schedule: Schedule) -> StreamingQuery:
-        """Start keeping the table equal to a streaming aggregate over the same keys."""
-        return schedule.start(aggregate, lambda changed, _: self.upsert(store, changed), "update")
+        """Start keeping the table equal to a streaming aggregate over the same keys, with its state off the heap."""
+        with default_settings(aggregate.sparkSession, STATE_SETTINGS):
+            return schedule.start(aggregate, lambda changed, _: self.upsert(store, changed), "update")
 
     def upsert(self, store: Store, changed: DataFrame) -> None:
         """Make these the current rows of their keys. Repeating a batch writes the same rows, which is harmless."""
