@@ -8,6 +8,8 @@ of the parts are remembered. The result is the same as encoding whole texts, sev
 import json
 import os
 import re
+from itertools import chain, pairwise
+from operator import attrgetter
 from pathlib import Path
 
 import numpy as np
@@ -20,6 +22,14 @@ from leaselens.llm.arrays import Ragged, from_binary
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 _MAX_REMEMBERED = 1 << 20
+_WORDS_PER_CALL = 32
+
+# The code point for each byte in a byte-level vocabulary: its own if it is visible, else the next from U+0100 on.
+_INVISIBLE = np.array([not chr(byte).isprintable() or chr(byte) == " " for byte in range(256)])
+_SPELLING = np.where(_INVISIBLE, 255 + _INVISIBLE.cumsum(), np.arange(256)).astype("<u2")
+
+# UTF-8 never holds this byte, so no tokenizer has learned to merge it with another.
+_SEPARATOR = 0xFF
 
 # One word to the tokenizer: letters of the Basic Latin and Latin-1 blocks, perhaps after a space.
 _PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
@@ -82,21 +92,21 @@ class WordEncoder:
         return self._ids.take(numbered.indices[known:])
 
     def _encode_new(self, words: pa.Array) -> pa.Array:
-        """A plain word needs no further cutting and goes straight to the model, which is far cheaper."""
-        merge, encode, spelling = self._tokenizer.model.tokenize, self._tokenizer.encode, _byte_spelling()
-        ids = (
-            [token.id for token in merge(word.encode().decode("latin-1").translate(spelling))]
-            if is_plain
-            else encode(word, add_special_tokens=False).ids
-            for word, is_plain in zip(words.to_pylist(), pc.match_substring_regex(words, _PLAIN_WORD).to_pylist())
-        )
-        return pa.array(ids, self._ids.type, size=len(words))
-
-
-def _byte_spelling() -> list[int]:
-    """The code point for each byte in a byte-level vocabulary: its own if visible, else the next from U+0100 on."""
-    invisible = [byte for byte in range(256) if not chr(byte).isprintable() or chr(byte) == " "]
-    return [256 + invisible.index(byte) if byte in invisible else byte for byte in range(256)]
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        encode = self._tokenizer.encode
+        others = [encode(word, add_special_tokens=False).ids for word in words.filter(~is_plain).to_pylist()]
+        ids = pa.concat_arrays([pa.array(others, self._ids.type), self._encode_plain(words.filter(is_plain))])
+        return ids.take(np.argsort(np.argsort(is_plain, kind="stable")))
+
+    def _encode_plain(self, words: pa.Array) -> pa.Array:
+        """Plain words need no cutting and go straight to the model, several at a time, which is far cheaper."""
+        data = from_binary(words, np.uint8)
+        text = _SPELLING[np.insert(data.values, data.bounds[1:], _SEPARATOR)].tobytes().decode("utf-16-le")
+        starts = (data.bounds + np.arange(len(data.bounds)))[:-1:_WORDS_PER_CALL].tolist()
+        calls = (self._tokenizer.model.tokenize(text[start:end]) for start, end in pairwise([*starts, len(text)]))
+        ids = np.fromiter(map(attrgetter("id"), chain.from_iterable(calls)), np.uint32)
+        ends = np.flatnonzero(ids == self._tokenizer.token_to_id(chr(_SPELLING[_SEPARATOR])))
+        return pa.LargeListArray.from_arrays(np.append(0, ends - np.arange(len(ends))), np.delete(ids, ends))
 
 
 def _safe_cuts(texts: Ragged, special_tokens: list[bytes]) -> np.ndarray:
