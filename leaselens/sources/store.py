@@ -8,7 +8,7 @@ folder, and a small JSON manifest, published last, says which folders make up ea
 
 Readers follow the newest manifest, so a job that stops halfway leaves nothing they can see. A
 manifest also carries *notes*, where jobs record their progress in the same step as their data.
-Nothing is ever deleted; see ``unused_folders``.
+Nothing is ever deleted. Data folders can be (see ``unused_folders``), but all manifests must stay.
 
 Of two overlapping writers the slower one fails. Only a file system whose rename refuses to overwrite,
 such as HDFS, makes that certain; elsewhere, run one writer per location.
