@@ -18,6 +18,7 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructField, Stru
 
 from leaselens.functions.columns import ColumnOrName, column
 from leaselens.llm.columns import text_bytes
+from leaselens.llm.memory import use_small_batches
 
 _FINGERPRINT_DIGITS = 16
 _JSON_OPTIONS = {"maxStringLen": str(2**31 - 1)}
@@ -112,6 +113,7 @@ def canonical_turns(
     def fingerprints(texts: pa.Array) -> pa.Array:
         return pa.array([_fingerprint(text.as_py(), top_fields) for text in texts], pa.string())
 
+    use_small_batches(records.sparkSession)
     hashed = records.select(
         F.struct(*keys).alias("keys"),
         column(record).alias("record"),

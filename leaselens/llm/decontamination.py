@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from leaselens.distributed.scratch import scratch_table
 from leaselens.llm.arrays import GOLDEN, Ragged, blocks, from_binary, mix, word_hashes
 from leaselens.llm.columns import text_bytes
+from leaselens.llm.memory import use_small_batches
 
 # The sieve has a 64-bit word for each benchmark seed, up to this many (32 MB). Beyond that it only lets more through.
 _MAX_SIEVE_WORDS = 1 << 22
@@ -71,10 +72,12 @@ def find_overlaps(documents: DataFrame, benchmark: DataFrame, rule: OverlapRule
     The corpus is read once and never shuffled. A sieve of bounded size drops nearly all its seeds in
     the task that made them, and those that pass carry along the few words needed to verify them.
     """
+    use_small_batches(documents.sparkSession)
     items = benchmark.select(F.col("item_id").alias("id"), "text").distinct()
     item_seeds = scratch_table(_seeds(items, rule)).toDF("item_id", "seed", "item_at", "item_words", "item_context")
     texts = documents.select(F.col("doc_id").alias("id"), "text")
-    document_seeds = _seeds(texts, rule, _sieve(item_seeds)).withColumnRenamed("id", "doc_id")
+    # Written first, because a task that both made and verified seeds would need two Python workers.
+    document_seeds = scratch_table(_seeds(texts, rule, _sieve(item_seeds))).withColumnRenamed("id", "doc_id")
 
     hits = document_seeds.join(item_seeds, "seed").withColumn("span", _verified_span(rule)).dropna(subset="span")
     shift = (F.col("at") - F.col("item_at")).alias("shift")

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from leaselens.functions.columns import ColumnOrName
 from leaselens.llm.arrays import GOLDEN, Ragged, blocks, folded_points, mix
 from leaselens.llm.columns import text_bytes, unused_name
+from leaselens.llm.memory import use_small_batches
 
 UNDETERMINED = "und"
 
@@ -51,6 +52,7 @@ def learn_profiles(documents: DataFrame, dimensions: int = 2048, max_languages:
     """
     if dimensions < 256 or dimensions % 64:
         raise ValueError("dimensions must be a multiple of 64, and 256 at least")
+    use_small_batches(documents.sparkSession)
     labelled = documents.dropna(subset="lang").select("lang", text_bytes("text").alias("text"))
     counts = labelled.mapInArrow(_count_by_language, "lang string, trigram bigint, count bigint")
     totals = counts.groupBy("lang", "trigram").agg(F.sum("count").alias("count"))
@@ -89,6 +91,7 @@ def keep_identified(documents: DataFrame, profiles: LanguageProfiles, min_score:
     """
     if not profiles.languages:
         return documents.filter(F.col("text").rlike(r"\p{L}"))
+    use_small_batches(documents.sparkSession)
     guess = unused_name(documents, "guess")
     judged = documents.withColumn(guess, identify_language("text", profiles))
     return judged.filter((F.col(guess).lang_pred != UNDETERMINED) & (F.col(guess).score >= min_score)).drop(guess)

@@ -19,6 +19,7 @@ from leaselens.distributed.joins import lookup
 from leaselens.distributed.scratch import scratch_table
 from leaselens.llm.arrays import Ragged, blocks, bounds_of, from_binary
 from leaselens.llm.columns import text_bytes
+from leaselens.llm.memory import release_memory, use_small_batches
 from leaselens.llm.mixture import Schedule, plan_rounds
 from leaselens.llm.tokens import WordEncoder, id_dtype, read_tokenizer
 
@@ -51,6 +52,7 @@ def pack_documents(
     """
     if window < 1 or max_queues < 1 or min([other_weight, *(weights or {}).values()]) <= 0:
         raise ValueError("window, max_queues and all weights must be positive")
+    use_small_batches(documents.sparkSession)
     definition = read_tokenizer(tokenizer_path)
     dtype = id_dtype(definition) if end_id < 1 << 16 else "<u4"
     sources = sorted(weights or _largest_sources(documents, max_queues - 1))
@@ -105,6 +107,7 @@ def _encode_partition(
         for rows in blocks(batch["text"], _TEXT_BYTES_AT_ONCE, len(batch)):
             block = batch[rows]
             text_ids = encoder.encode(block["text"])
+            release_memory()
             sizes = np.diff(text_ids.bounds) + 1
             ids = Ragged(np.insert(text_ids.values.astype(dtype), text_ids.bounds[1:], end_id), bounds_of(sizes))
             queues = pd.Index(sources).get_indexer(block["source"].to_pandas()) % len(queue_sizes)
@@ -112,6 +115,8 @@ def _encode_partition(
             np.add.at(queue_sizes, queues, sizes)
             columns = {"queue": queues.astype(np.int32), "ahead": ahead, "doc_tokens": sizes, "ids": ids.to_binary()}
             yield pa.record_batch({"doc_id": block["doc_id"], "source": block["source"], **columns})
+    del encoder
+    release_memory()
 
 
 def _cut_partition(

@@ -13,6 +13,7 @@ from leaselens.distributed.joins import lookup
 from leaselens.distributed.scratch import scratch_table
 from leaselens.functions.columns import ColumnOrName
 from leaselens.llm.columns import text_bytes
+from leaselens.llm.memory import use_small_batches
 from leaselens.llm.pivots import spanning_links
 
 _SEED = 42
@@ -42,6 +43,7 @@ def find_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_dista
 
     Documents with one fingerprint are searched as one, so a huge group of copies costs nothing.
     """
+    use_small_batches(documents.sparkSession)
     prints = scratch_table(documents.select("doc_id", simhash("text", shingle_words).alias("fingerprint")))
     distinct = scratch_table(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
     linked = connected_components(spanning_links(distinct.dropna(), max_distance))

@@ -13,6 +13,7 @@ from leaselens.functions.columns import ColumnOrName
 from leaselens.llm.arrays import Ragged, blocks, word_hashes
 from leaselens.llm.columns import text_bytes
 from leaselens.llm.convnet import ConvNet, TrainingSettings, train
+from leaselens.llm.memory import use_small_batches
 
 DEFAULT_THRESHOLD = 0.5
 
@@ -67,6 +68,7 @@ def fit_classifier(
 
 def toxicity_score(spark: SparkSession, text: ColumnOrName, network: ConvNet) -> Column:
     """The network's probability that a whole text is toxic. Its size is bounded by that of the training sample."""
+    use_small_batches(spark)
     weights = spark.sparkContext.broadcast(vars(network))
 
     @F.arrow_udf("double")

@@ -23,6 +23,7 @@ from leaselens.functions.columns import ColumnOrName
 from leaselens.llm.archive_files import SUFFIX, locate
 from leaselens.llm.arrays import blocks
 from leaselens.llm.columns import text_bytes
+from leaselens.llm.memory import use_small_batches
 from leaselens.sources.files import matching_paths
 
 # The profile by which the standard marks a record whose payload is stored in another.
@@ -45,6 +46,7 @@ def write_archives(pages: DataFrame, folder: str, captured_at: datetime, min_rev
     """
     if matching_paths(pages.sparkSession, f"{folder}/*{SUFFIX}"):
         raise FileExistsError(f"{folder} already holds archives")
+    use_small_batches(pages.sparkSession)
     rows = pages.select("page_id", "url", text_bytes("html").alias("payload"))
     # Not the SHA-1 that records carry, for which different payloads with one digest are known.
     content = F.unhex(F.sha2("payload", 256))
