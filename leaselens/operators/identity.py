@@ -71,14 +71,20 @@ def exported_devices(devices: DataFrame, as_of: datetime, per_ip: bool = False)
     """The devices that are logged in: current on their address, named and active.
 
     Currency is judged among all devices, so an older named device never steps in for a newer
-    unnamed one. A stale lease can outdo nothing but a reservation, so stale devices take part
-    only where their address holds one.
+    unnamed one.
     """
+    if per_ip:
+        current = _holders(devices)
+    else:
+        current = lookup(devices, _newest_times(_contenders(devices, as_of)), "lease_time", "left_semi")
+    return active_leases(current, as_of).filter(is_named())
+
+
+def _contenders(devices: DataFrame, as_of: datetime) -> DataFrame:
+    """The active devices and those that could outdo one. A stale lease can outdo nothing but a reservation."""
     reserved = devices.filter(is_reserved()).select("ip_num").distinct()
     rivals = lookup(devices.filter(~is_active(as_of)), reserved, "ip_num", "left_semi", match_nulls=True)
-    contenders = active_leases(devices, as_of).unionByName(rivals)
-    current = _holders(contenders) if per_ip else lookup(devices, _newest_times(contenders), "lease_time", "left_semi")
-    return active_leases(current, as_of).filter(is_named())
+    return active_leases(devices, as_of).unionByName(rivals)
 
 
 def _in_address_order(devices: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ import pytest
 from leaselens.operators.messages import DEFAULT_MAX_LOGINS
 from leaselens.plans import admin, exports, firewalls, leases, registry, streams
 from leaselens.schemas import CONTENTS, VERSION_FIELDS
+from leaselens.sources.quarantine import read_quarantine
 from tests import row_model
 from tests.helpers import ARCHIVED, AS_OF, DEVICE, ENTRIES, STATUS, address, assert_rows, bag, load_tables
 from tests.row_model import Registry
@@ -134,6 +135,14 @@ def test_forms_take_effect_one_after_another(spark, data_dir, tables, plan):
         assert uids[0] > max(row["uid"] for row in tables[name])
 
 
+def test_validating_quarantines_every_invalid_form(spark, data_dir, tables, store, monkeypatch):
+    monkeypatch.setattr(admin, "trial_store", lambda _: store)
+    admin.validate_changes(spark, data_dir)
+    forms = [(name, form) for name in row_model.FORM_TABLES for form in tables[name]]
+    expected = [(name, form["seq"], reason) for name, form in forms if (reason := row_model.form_problem(name, form))]
+    assert bag(read_quarantine(store, "forms").select("form_table", "seq", "reject_reason").collect()) == bag(expected)
+
+
 def test_form_outcomes(spark, data_dir, tables):
     expected = Registry(tables).apply_forms().outcomes
     assert_rows(admin.form_outcomes(spark, data_dir), "form_table seq action outcome", expected)
