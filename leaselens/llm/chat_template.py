@@ -52,10 +52,10 @@ class ChatTemplate:
 
     def parse(self, text: ColumnOrName) -> Column:
         """The turns of a rendered text."""
-        openers = "|".join(re.escape(opener) for opener, _ in self.markers.values())
-        closers = "|".join(re.escape(closer) for *_, closer in [*self.markers.values(), self.other])
-        named = "(.*?)".join(map(re.escape, self.other[:2]))
-        pattern = F.lit(rf"(?s)(?:({openers})|{named})(.*?)(?:{closers})\n")
+        openers = _any_of([opener for opener, _ in self.markers.values()])
+        named = re.escape(self.other[0]) + _up_to([self.other[1]])
+        body = _up_to([f"{closer}\n" for *_, closer in [*self.markers.values(), self.other]])
+        pattern = F.lit(f"(?s)(?:({openers})|{named}){body}")
         numbered = enumerate(["head", "role", "body"], 1)
         groups = (F.regexp_extract_all(text, pattern, number).alias(name) for number, name in numbered)
         roles = _as_map({opener: role for role, (opener, _) in self.markers.items()})
@@ -73,8 +73,8 @@ class ChatTemplate:
 
     def escape(self, text: Column) -> Column:
         """The text without any control string."""
-        controls = "|".join(map(re.escape, self._controls()))
-        return F.regexp_replace(text, rf"(?s)\\|(?={controls}).", r"$0\\")
+        escaped = ["\\", *self._controls()]
+        return F.regexp_replace(text, f"(?s)(?=[{_initials(escaped)}])(?={_any_of(escaped)}).", r"$0\\")
 
     def unescape(self, text: Column) -> Column:
         """The inverse of ``escape``."""
@@ -120,5 +120,19 @@ def format_chats(
     )
 
 
+def _any_of(strings: Sequence[str]) -> str:
+    return "|".join(map(re.escape, strings))
+
+
+def _initials(strings: Sequence[str]) -> str:
+    """The strings' first characters, for a character class. Testing that first is far cheaper than trying each."""
+    return re.escape("".join(sorted({string[0] for string in strings})))
+
+
+def _up_to(ends: Sequence[str]) -> str:
+    """A pattern that captures all before the first of ``ends`` and skips that. It never backtracks."""
+    return f"((?:[^{_initials(ends)}]++|(?!{_any_of(ends)}).)*+)(?:{_any_of(ends)})"
+
+
 def _as_map(pairs: Mapping[str, str]) -> Column:
     return F.create_map(*(F.lit(text) for pair in pairs.items() for text in pair))
