@@ -3,6 +3,10 @@
 A *seed* hashes the words that a fixed mask selects from a short stretch of text and ignores the
 others, so it survives a replacement at an ignored position. Documents and benchmark items are
 joined on their seeds, and the words around each hit are then compared.
+
+A phrase that many items share, like a common instruction, would pair all of them with every document
+that uses it. Its seeds are *crowded*, and both sides replace them by *full seeds*: hashes of the whole
+windows around them, one for each choice of ignored words. Those meet only where texts really overlap.
 See Ma, Tromp and Li, "PatternHunter" (2002), and Kucherov, Noé and Roytberg, "Multiseed Lossless Filtration" (2005).
 """
 
@@ -10,6 +14,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import combinations
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +31,9 @@ from leaselens.llm.memory import use_small_batches
 # The sieve has a 64-bit word for each benchmark seed, up to this many (32 MB). Beyond that it only lets more through.
 _MAX_SIEVE_WORDS = 1 << 22
 
+# A seed is crowded if the benchmark has it in more places than this. No result depends on the number.
+_MAX_SEED_PLACES = 32
+
 
 @dataclass(frozen=True)
 class OverlapRule:
@@ -56,6 +64,12 @@ class OverlapRule:
         """How many words before a seed a window around it can begin."""
         return self.window - min(map(len, self.masks))
 
+    def full_masks(self) -> Iterator[str]:
+        """The masks that span a whole overlap: a window with each choice of substitutions, or all of a short item."""
+        for replaced in combinations(range(self.window), self.substitutions):
+            yield "".join("0" if place in replaced else "1" for place in range(self.window))
+        yield from ("1" * length for length in range(self.window - self.lead, self.window))
+
 
 def _counted(mask: str) -> list[int]:
     return [place for place, symbol in enumerate(mask) if symbol == "1"]
@@ -71,41 +85,68 @@ def find_overlaps(documents: DataFrame, benchmark: DataFrame, rule: OverlapRule
 
     The corpus is read once and never shuffled. A sieve of bounded size drops nearly all its seeds in
     the task that made them, and those that pass carry along the few words needed to verify them.
+    A passage that n documents share with m items makes n * m rows; ``contamination_report`` avoids that.
     """
-    use_small_batches(documents.sparkSession)
-    items = benchmark.select(F.col("item_id").alias("id"), "text").distinct()
-    item_seeds = scratch_table(_seeds(items, rule)).toDF("item_id", "seed", "item_at", "item_words", "item_context")
-    texts = documents.select(F.col("doc_id").alias("id"), "text")
-    # Written first, because a task that both made and verified seeds would need two Python workers.
-    document_seeds = scratch_table(_seeds(texts, rule, _sieve(item_seeds))).withColumnRenamed("id", "doc_id")
-
-    hits = document_seeds.join(item_seeds, "seed").withColumn("span", _verified_span(rule)).dropna(subset="span")
+    hits = _verified_hits(*_seed_tables(documents, benchmark, rule), rule)
     shift = (F.col("at") - F.col("item_at")).alias("shift")
-    alignments = hits.groupBy("doc_id", "item_id", shift).agg(
-        F.min(F.col("at") + F.col("span.begin")).alias("first_word"),
-        F.max(F.col("at") + F.col("span.end")).alias("end_word"),
-    )
+    alignments = hits.groupBy("doc_id", "item_id", shift).agg(*_extent())
     return alignments.withColumn("item_word", F.col("first_word") - F.col("shift")).drop("shift")
 
 
 def contamination_report(documents: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
-    """For each row: ``doc_id``, ``contaminated``, its ``n_items``, and its ``longest_overlap`` in words."""
-    found = find_overlaps(documents, benchmark, rule).groupBy(F.col("doc_id").alias("found_id"))
-    summary = found.agg(
-        F.count_distinct(F.struct("item_id")).alias("n_items"),
-        F.max(F.col("end_word") - F.col("first_word")).alias("longest_overlap"),
-    )
-    report = documents.select("doc_id").join(summary, F.col("doc_id").eqNullSafe(F.col("found_id")), "left")
-    filled = report.fillna(0, ["n_items", "longest_overlap"])
-    return filled.select("doc_id", (F.col("n_items") > 0).alias("contaminated"), "n_items", "longest_overlap")
+    """For each row: ``doc_id``, and whether it is ``contaminated`` by an overlap as in ``find_overlaps``.
+
+    If so, ``item_id`` is the smallest id among its items, and all its overlaps lie from ``first_word`` up
+    to ``end_word``; else these are null. Rows with one id, or none, get one answer. The work for a
+    document doesn't grow with the number of items that share a passage with it.
+    """
+    leaks = _leaks(documents, benchmark, rule).withColumnRenamed("doc_id", "leaked_id")
+    report = documents.select("doc_id").join(leaks, F.col("doc_id").eqNullSafe(F.col("leaked_id")), "left")
+    return report.select("doc_id", F.isnotnull("first_word").alias("contaminated"), "item_id", "first_word", "end_word")
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
     """The documents, unchanged, that overlap with no benchmark item. Rows with one id, or none, go together."""
-    leaked = scratch_table(find_overlaps(documents, benchmark, rule).select("doc_id").distinct())
+    leaked = scratch_table(_leaks(documents, benchmark, rule).select("doc_id"))
     return documents.join(leaked, documents["doc_id"].eqNullSafe(leaked["doc_id"]), "left_anti")
 
 
+def _leaks(documents: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
+    """A row for each contaminated id. A full seed proves an overlap with all its items, so the first is enough."""
+    document_seeds, item_seeds = _seed_tables(documents, benchmark, rule)
+    first = F.min_by(F.struct(*item_seeds.columns), F.struct(F.isnull("item_id"), "item_id")).alias("first")
+    firsts = item_seeds.filter("is_full").groupBy("seed").agg(first).select("first.*")
+    hits = _verified_hits(document_seeds, item_seeds.filter("NOT is_full").union(firsts), rule)
+    return hits.groupBy("doc_id").agg(F.min("item_id").alias("item_id"), *_extent())
+
+
+def _seed_tables(documents: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> tuple[DataFrame, DataFrame]:
+    """The documents' seeds that may be in the benchmark, and the benchmark's own, with full seeds for crowded ones."""
+    use_small_batches(documents.sparkSession)
+    items = benchmark.select(F.col("item_id").alias("id"), "text").distinct()
+    places = scratch_table(_seeds(items, rule).groupBy("seed").count())
+    # A seed that is taken for crowded by mistake is so on both sides, and loses nothing.
+    crowded = _sieve(places.filter(F.col("count") > _MAX_SEED_PLACES))
+    item_seeds = scratch_table(_seeds(items, rule, crowded))
+    known = _sieve(places.select("seed").union(item_seeds.filter("is_full").select("seed")))
+
+    # Written first, because a task that both made and verified seeds would need two Python workers.
+    document_seeds = scratch_table(_seeds(documents.select(F.col("doc_id").alias("id"), "text"), rule, crowded, known))
+    return (
+        document_seeds.select(F.col("id").alias("doc_id"), "seed", "at", "context"),
+        item_seeds.withColumnsRenamed({name: f"item_{name}" for name in ("id", "at", "words", "context")}),
+    )
+
+
+def _verified_hits(document_seeds: DataFrame, item_seeds: DataFrame, rule: OverlapRule) -> DataFrame:
+    return document_seeds.join(item_seeds, "seed").withColumn("span", _verified_span(rule)).dropna(subset="span")
+
+
+def _extent() -> tuple[Column, Column]:
+    begin, end = F.col("at") + F.col("span.begin"), F.col("at") + F.col("span.end")
+    return F.min(begin).alias("first_word"), F.max(end).alias("end_word")
+
+
 def _sieve(seeds: DataFrame) -> Broadcast:
     """A Bloom filter in which each seed sets three bits of one word. Spark fills the words; ``_passes`` reads them."""
     size = min(1 << seeds.count().bit_length(), _MAX_SIEVE_WORDS)
@@ -119,44 +160,80 @@ def _sieve(seeds: DataFrame) -> Broadcast:
 
 def _passes(sieve: np.ndarray, seeds: np.ndarray) -> np.ndarray:
     words = sieve[(seeds >> 32) & (len(sieve) - 1)]
-    return (words >> (seeds & 63)) & (words >> (seeds >> 6 & 63)) & (words >> (seeds >> 12 & 63)) & 1
+    return (words >> (seeds & 63)) & (words >> (seeds >> 6 & 63)) & (words >> (seeds >> 12 & 63)) & 1 == 1
+
 
+def _seeds(
+    texts: DataFrame, rule: OverlapRule, crowded: Broadcast | None = None, known: Broadcast | None = None
+) -> DataFrame:
+    """Each ``seed`` with its text's ``id`` and number of ``words``, the word it is ``at``, and its ``context``.
 
-def _seeds(texts: DataFrame, rule: OverlapRule, sieve: Broadcast | None = None) -> DataFrame:
-    """Each ``seed`` with its text's ``id`` and number of ``words``, the word it is ``at``, and its ``context``."""
-    schema = f"id {texts.schema['id'].dataType.simpleString()}, seed bigint, at bigint, words bigint, context binary"
-    return texts.withColumn("text", text_bytes("text")).mapInArrow(partial(_seed_batches, rule, sieve), schema)
+    Seeds that pass the sieve ``crowded`` give way to full ones, marked ``is_full``. Documents keep only the seeds
+    that pass ``known``; without that sieve, the texts are benchmark items.
+    """
+    id_type = texts.schema["id"].dataType.simpleString()
+    schema = f"id {id_type}, seed bigint, at bigint, words bigint, context binary, is_full boolean"
+    return texts.withColumn("text", text_bytes("text")).mapInArrow(partial(_seed_batches, rule, crowded, known), schema)
 
 
 def _seed_batches(
-    rule: OverlapRule, sieve: Broadcast | None, batches: Iterator[pa.RecordBatch]
+    rule: OverlapRule, crowded: Broadcast | None, known: Broadcast | None, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in blocks(batch["text"]):
             words = word_hashes(batch["text"][rows])
-            for mask in rule.masks:
-                seeds = _hash_under(mask, words.values)
-                starts = np.flatnonzero(_passes(sieve.value, seeds)) if sieve else np.arange(len(seeds))
-                starts = starts[starts + len(mask) <= words.bounds[words.owners(starts) + 1]]
+            for seeds, starts, is_full in _seeds_by_mask(words, rule, crowded, known):
                 if len(starts):
                     owners = words.owners(starts)
                     yield pa.record_batch(
                         {
                             "id": batch["id"][rows].take(owners),
-                            "seed": seeds[starts],
+                            "seed": seeds,
                             "at": starts - words.bounds[owners],
                             "words": np.diff(words.bounds)[owners],
                             "context": _contexts(words, starts, rule),
+                            "is_full": pa.repeat(is_full, len(starts)),
                         }
                     )
 
 
-def _hash_under(mask: str, words: np.ndarray) -> np.ndarray:
-    """The seed at every position where the mask fits. The mask is hashed too, so only like meets like."""
-    seeds = np.full(max(len(words) - len(mask) + 1, 0), int(mask, 2), np.uint64)
+def _seeds_by_mask(
+    words: Ragged, rule: OverlapRule, crowded: Broadcast | None, known: Broadcast | None
+) -> Iterator[tuple[np.ndarray, np.ndarray, bool]]:
+    """For each mask in turn: its seeds, the words they start at, and whether they are full."""
+    windows = sliding_window_view(np.pad(words.values, (0, rule.window)), rule.window)[:-1]
+    sizes = np.diff(words.bounds)
+    words_left = np.repeat(words.bounds[1:], sizes) - np.arange(len(windows))
+
+    def wanted(seeds: np.ndarray, fits: np.ndarray) -> np.ndarray:
+        return np.flatnonzero(fits & _passes(known.value, seeds) if known else fits)
+
+    crowded_starts = []
+    for mask in rule.masks:
+        seeds = _hash_under(mask, windows)
+        starts = wanted(seeds, words_left >= len(mask))
+        is_crowded = _passes(crowded.value, seeds[starts]) if crowded else np.zeros(len(starts), bool)
+        crowded_starts.append(starts[is_crowded])
+        yield seeds[starts[~is_crowded]], starts[~is_crowded], False
+
+    nearby = np.unique((np.concatenate(crowded_starts)[:, None] - np.arange(rule.lead + 1)).clip(0))
+    if not len(nearby):
+        return
+    windows, words_left, text_sizes = windows[nearby], words_left[nearby], sizes[words.owners(nearby)]
+    for mask in rule.full_masks():
+        seeds, fits = _hash_under(mask, windows), words_left >= len(mask)
+        if not known and len(mask) < rule.window:
+            fits &= text_sizes == len(mask)
+        chosen = wanted(seeds, fits)
+        yield seeds[chosen], nearby[chosen], True
+
+
+def _hash_under(mask: str, windows: np.ndarray) -> np.ndarray:
+    """The seed at the start of each row of words. The mask is hashed too, so only like meets like."""
+    seeds = np.full(len(windows), crc32(mask.encode()), np.uint64)
     for place in _counted(mask):
         seeds *= GOLDEN
-        seeds += words[place : place + len(seeds)]
+        seeds += windows[:, place]
     return mix(seeds).view(np.int64)
 
 

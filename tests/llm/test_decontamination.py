@@ -5,7 +5,7 @@ from itertools import combinations
 
 import pytest
 
-from leaselens.llm import queries
+from leaselens.llm import decontamination, queries
 from leaselens.llm.decontamination import OverlapRule, contamination_report, drop_contaminated, find_overlaps
 from tests.helpers import bag, values
 from tests.llm.corpus import Writer, documents, frame, numbered, with_extra_columns
@@ -35,7 +35,16 @@ def overlaps_by_brute_force(text, item):
             yield min(covered), max(covered) + 1, min(covered) - shift
 
 
-def test_random_passages_agree_with_brute_force(spark):
+def report_by_brute_force(texts, items):
+    for doc_id, text in enumerate(texts):
+        found = [(item_id, *span) for item_id, item in enumerate(items) for span in overlaps_by_brute_force(text, item)]
+        item_ids, firsts, ends, _ = zip(*found) if found else [[None]] * 4
+        yield doc_id, bool(found), min(item_ids), min(firsts), max(ends)
+
+
+@pytest.mark.parametrize("max_places", [0, 32], ids=["all seeds crowded", "none crowded"])
+def test_random_passages_agree_with_brute_force(spark, monkeypatch, max_places):
+    monkeypatch.setattr(decontamination, "_MAX_SEED_PLACES", max_places)
     writer = Writer(1)
     items, texts = [writer.words(count) for count in (3, 6, 7, 12, 13, 14, 20, 40)] + [["ha"] * 15], []
     for _ in range(250):
@@ -56,6 +65,29 @@ def test_random_passages_agree_with_brute_force(spark):
     assert bag(found.collect()) == bag(expected)
 
 
+def test_an_instruction_in_every_item_costs_no_pair_of_document_and_item(spark, monkeypatch):
+    writer, compared, verified_hits = Writer(2), [], decontamination._verified_hits
+
+    def counting(document_seeds, item_seeds, rule):
+        compared.append(document_seeds.join(item_seeds, "seed").count())
+        return verified_hits(document_seeds, item_seeds, rule)
+
+    monkeypatch.setattr(decontamination, "_verified_hits", counting)
+    instruction = writer.words(16)
+    items = [instruction + [f"q{number}x{place}" for place in range(9)] for number in range(200)]
+    items[5] = instruction[2:11]
+    quotes = [instruction, instruction[:10], instruction[1:11], instruction[5:], instruction[6:], items[30][8:]]
+    quotes += [["other" if place in (3, 9) else word for place, word in enumerate(quote)] for quote in quotes]
+    texts = [writer.words(padding) + quote + writer.words(padding) for quote in quotes for padding in (0, 1, 8)]
+
+    for count in (50, 200):
+        rows = numbered(spark, map(" ".join, texts))
+        report = sorted(contamination_report(rows, benchmark(spark, map(" ".join, items[:count]))).collect())
+        assert report == list(report_by_brute_force(texts, items[:count]))
+    assert {row.item_id for row in report} == {None, 0, 5, 30}
+    assert compared[1] <= 1.1 * compared[0]
+
+
 @pytest.mark.parametrize("sieve_words", [1, 1 << 22])
 def test_any_two_substitutions_are_caught_and_no_three(spark, monkeypatch, sieve_words):
     monkeypatch.setattr("leaselens.llm.decontamination._MAX_SIEVE_WORDS", sieve_words)
@@ -76,9 +108,11 @@ def test_odd_rows(spark):
     rows = with_extra_columns(documents(spark, rows), "id", "seed", "contaminated")
     items = frame(spark, [(None, item), (1, item), (1, item), (2, None), (3, "")], "item_id bigint, text string")
 
-    clean, leaked = (False, 0, 0), (True, 2, 13)
-    expected = [(number, *clean) for number in (1, 2, 5, 5)] + [(number, *leaked) for number in (3, 3, 4, None)]
-    assert bag(contamination_report(rows, items).collect()) == bag(expected)
+    clean = [(number, False, None, None, None) for number in (1, 2, 5, 5)]
+    leaked = [(number, True, 1, 0, 13) for number in (3, 3, None)] + [(4, True, 1, 300_000, 300_013)]
+    assert bag(contamination_report(rows, items).collect()) == bag(clean + leaked)
+    pairs = [(doc_id, item_id) for doc_id in (3, 4, None) for item_id in (1, None)]
+    assert bag(find_overlaps(rows, items).select("doc_id", "item_id").collect()) == bag(pairs)
     kept = drop_contaminated(rows, items)
     assert (kept.columns, sorted(values(kept, "doc_id"))) == (rows.columns, [1, 2, 5, 5])
 
