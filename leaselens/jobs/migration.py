@@ -13,7 +13,7 @@ from leaselens.schemas import REGISTRY
 from leaselens.session import run_together
 from leaselens.sources.installation import Installation
 from leaselens.sources.quarantine import replace_quarantine
-from leaselens.sources.registry import check_keys, check_row_counts, load_registry, save_registry
+from leaselens.sources.registry import check_keys, check_row_counts, load_groups, load_registry, save_registry
 from leaselens.sources.store import Store
 
 
@@ -42,8 +42,13 @@ def write_back(registry: Store, destination: Installation, overwrite: bool = Fal
 
     The rows that this run refused are the registry's quarantine ``write_back``. Raises FileExistsError
     if the destination holds tables already, unless told to ``overwrite`` them.
+
+    Detached memberships (see ``load_groups``) are left out: an installation can't mark them, and would grant access.
     """
-    spark, current, exists = registry.spark, load_registry(registry), destination.exists()
+    with registry.transaction():
+        *_, memberships = load_groups(registry)
+        current = load_registry(registry) | {"memberships": memberships}
+    spark, exists = registry.spark, destination.exists()
     if exists and not overwrite:
         raise FileExistsError("the installation exists, and overwriting it wasn't asked for")
     installed = destination.read() if exists else {name: rows.limit(0) for name, rows in current.items()}

@@ -9,6 +9,7 @@ from leaselens.sources import files
 from leaselens.sources.database import embedded_database
 from leaselens.sources.installation import DumpFolder, InstalledDatabase
 from leaselens.sources.quarantine import read_quarantine
+from leaselens.sources.registry import DETACHED_MEMBERSHIPS
 from leaselens.sources.store import Store
 from tests.helpers import bag, fill_registry, load_tables, values, write_tables
 
@@ -82,6 +83,15 @@ def test_every_action_of_a_write_back(store, dumps):
     assert set(values(write_back(store, dumps, overwrite=True), "action")) == {"keep", "refuse"}
 
 
+def test_a_detached_membership_gives_no_access_in_the_installation(spark, store, dumps):
+    links = [{"uid": uid, "device_uid": uid, "group_uid": 1} for uid in (1, 2)]
+    fill_registry(store, **(CURRENT | {"memberships": links}))
+    with store.transaction():
+        store.log(DETACHED_MEMBERSHIPS, spark.range(2, 3).toDF("uid"))
+    write_back(store, dumps, overwrite=True)
+    assert load_tables(dumps.folder)["old_group_user_map"] == [{"UID": 1, "DHCP_UID": 1, "Group_UID": 1}]
+
+
 @pytest.mark.parametrize(("moves", "expected"), [(0, (5, ["old"])), (2, (0, [])), (3, (0, []))])
 def test_interrupted_dumps_are_all_old_or_all_new(dumps, monkeypatch, moves, expected):
     def state():
