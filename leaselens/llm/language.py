@@ -9,7 +9,8 @@ See Joshi, Halseth and Kanerva, "Language Geometry using Random Indexing" (2016)
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -33,6 +34,7 @@ _WEIGHT_STEPS = 256
 _TEXTS_AT_ONCE = 256
 _LETTERS_AT_ONCE = 1 << 20
 _TRIGRAMS_AT_ONCE = 512
+_COUNTS_AT_ONCE = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -76,7 +78,7 @@ def identify_language(text: ColumnOrName, profiles: LanguageProfiles) -> Column:
 
     @F.arrow_udf("lang_pred string, score double")
     def identify(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_closest(texts[rows], profiles) for rows in blocks(texts, max_rows=_TEXTS_AT_ONCE)])
+        return pa.concat_arrays([_closest(counts, profiles) for counts in count_trigrams(texts)])
 
     # Marked as nondeterministic only so that a filter on the result doesn't get a second copy of the work.
     return identify.asNondeterministic()(text_bytes(text))
@@ -97,22 +99,44 @@ def keep_identified(documents: DataFrame, profiles: LanguageProfiles, min_score:
     return judged.filter((F.col(guess).lang_pred != UNDETERMINED) & (F.col(guess).score >= min_score)).drop(guess)
 
 
-def _trigram_counts(texts: pa.Array) -> pd.DataFrame:
-    """How often each trigram (rows) occurs in each text (columns). No trigram spans two words."""
-    letters = folded_points(texts, str.isalpha)
-    parts = (_count_from(letters, start) for start in range(0, len(letters.values), _LETTERS_AT_ONCE))
-    return reduce(partial(pd.DataFrame.add, fill_value=0), parts)
+def count_trigrams(texts: pa.Array, max_texts: int = _TEXTS_AT_ONCE) -> Iterator[pd.DataFrame]:
+    """How often each trigram (rows) occurs in each text (columns), for one run of UTF-8 texts after another.
 
-
-def _count_from(letters: Ragged, start: int) -> pd.DataFrame:
+    No trigram spans two words. Texts in a script with thousands of letters share few trigrams, so their
+    table would be huge and nearly all zeros. Such runs are halved until it is small, which changes no count.
+    """
+    for rows in blocks(texts, max_rows=max_texts):
+        letters, size = folded_points(texts[rows], str.isalpha), rows.stop - rows.start
+        portions = (_occurrences(letters, start) for start in range(0, len(letters.values), _LETTERS_AT_ONCE))
+        first = next(portions)
+        if size > 1 and size * len(first.trigrams) > _COUNTS_AT_ONCE:
+            yield from count_trigrams(texts[rows], (size + 1) // 2)
+            continue
+        counts = first.table(size)
+        for portion in portions:
+            counts = counts.add(portion.table(size), fill_value=0)
+        yield counts
+
+
+class _Occurrences(NamedTuple):
+    """Distinct ``trigrams``, and for each place in the letters its text (``owners``) and trigram (``numbers``)."""
+
+    owners: np.ndarray
+    numbers: np.ndarray
+    trigrams: np.ndarray
+
+    def table(self, texts: int) -> pd.DataFrame:
+        width = len(self.trigrams)
+        counts = np.bincount(self.owners * width + self.numbers, minlength=texts * width).reshape(texts, width)
+        in_word = (self.trigrams >> _POINT_BITS) % (1 << _POINT_BITS) != 0
+        return pd.DataFrame(counts[:, in_word].T, index=self.trigrams[in_word])
+
+
+def _occurrences(letters: Ragged, start: int) -> _Occurrences:
     points = letters.values[start : start + _LETTERS_AT_ONCE + 2].astype(np.int64)
     codes = points[:-2] << 2 * _POINT_BITS | points[1:-1] << _POINT_BITS | points[2:]
-    texts = len(letters.bounds) - 1
-    owners = np.repeat(np.arange(texts), np.diff(np.clip(letters.bounds - start, 0, len(codes))))
-    numbers, trigrams = pd.factorize(codes, size_hint=1 << 13)
-    counts = np.bincount(owners * len(trigrams) + numbers, minlength=texts * len(trigrams))
-    in_word = (trigrams >> _POINT_BITS) % (1 << _POINT_BITS) != 0
-    return pd.DataFrame(counts.reshape(texts, len(trigrams))[:, in_word].T, index=trigrams[in_word])
+    sizes = np.diff(np.clip(letters.bounds - start, 0, len(codes)))
+    return _Occurrences(np.repeat(np.arange(len(sizes)), sizes), *pd.factorize(codes, size_hint=1 << 13))
 
 
 def _bind(trigrams: np.ndarray, dimensions: int) -> np.ndarray:
@@ -148,8 +172,7 @@ def _unit_rows(vectors: np.ndarray) -> np.ndarray:
 def _count_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for language, rows in pd.Series(range(len(batch))).groupby(batch["lang"].to_pandas()):
-            texts = batch["text"].take(rows.to_numpy())
-            parts = [_trigram_counts(texts[block]).sum(axis=1) for block in blocks(texts, max_rows=_TEXTS_AT_ONCE)]
+            parts = [counts.sum(axis=1) for counts in count_trigrams(batch["text"].take(rows.to_numpy()))]
             totals = pd.concat(parts).groupby(level=0).sum()
             columns = [pa.repeat(language, len(totals)), totals.index.to_numpy(np.int64), totals.to_numpy(np.int64)]
             yield pa.record_batch(columns, ["lang", "trigram", "count"])
@@ -161,10 +184,9 @@ def _bundle_by_language(dimensions: int, batches: Iterator[pd.DataFrame]) -> Ite
             yield pd.DataFrame({"lang": language, "vector": _bundle(counts[["count"]], dimensions).tolist()})
 
 
-def _closest(texts: pa.Array, profiles: LanguageProfiles) -> pa.StructArray:
-    names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
+def _closest(counts: pd.DataFrame, profiles: LanguageProfiles) -> pa.StructArray:
+    names, scores = np.full(len(counts.columns), UNDETERMINED, object), np.zeros(len(counts.columns))
     if profiles.languages:
-        counts = _trigram_counts(texts)
         has_letters = counts.to_numpy().any(axis=0)
         vectors = _unit_rows(_bundle(counts, profiles.prototypes.shape[1]))
         cosines = (vectors[has_letters] @ profiles.prototypes.T).round(6)

@@ -5,10 +5,11 @@ from math import sqrt
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from leaselens.llm import queries
-from leaselens.llm.language import identify_language, keep_identified, learn_profiles
+from leaselens.llm.language import count_trigrams, identify_language, keep_identified, learn_profiles
 from tests.helpers import values
 from tests.llm.corpus import SYLLABLES, Writer, documents, numbered, with_extra_columns
 
@@ -54,6 +55,16 @@ def test_a_very_long_text_is_judged_as_a_whole(spark, profiles):
     assert (guess, score) == ("bb", pytest.approx(expected, abs=1e-4))
 
 
+def test_a_script_with_thousands_of_letters_is_counted_exactly_in_small_tables():
+    writer, script = Writer(5), [chr(0x4E00 + number) for number in range(5000)]
+    texts = ["".join(writer.choices(script, k=300)) for _ in range(255)] + [""]
+    tables = list(count_trigrams(pa.array([text.encode() for text in texts])))
+
+    assert max(table.size for table in tables) <= 1 << 20
+    found = [sorted(counts[counts > 0]) for table in tables for counts in table.to_numpy().T]
+    assert found == [sorted(Counter(f" {text} "[at : at + 3] for at in range(len(text))).values()) for text in texts]
+
+
 def test_texts_without_letters_are_undetermined(spark, profiles):
     assert guesses(spark, [None, "", " \n", "12 + 3 😀", "\0"], profiles) == [("und", 0.0)] * 5
 
