@@ -9,10 +9,13 @@ of one family differ from the base only within the family's own share of the bit
 two fingerprints apart changes their distances relative to the base in one family only. With three
 families more than the limit, close fingerprints therefore agree entirely in some three, and share
 that *cell*. No close pair is missed, and unrelated fingerprints almost never meet.
+
+Many variants of one text crowd a cell. It is then divided in the same way by further pivots, in one
+family more than the limit, and so on, so that the work for a fingerprint doesn't grow with its crowd.
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import combinations
 
 import numpy as np
@@ -26,52 +29,79 @@ from leaselens.distributed.scratch import scratch_table
 
 MAX_DISTANCE = 10
 
+_BASE = int(np.random.PCG64(0).random_raw(1).view(np.int64)[0])
 _AGREEING_FAMILIES = 3
 _FAMILY_SIZE = 8
 _TILE = ["cell", "low", "high"]
 
+# A cell that is still crowded at this level goes to the tiles as it is. No result depends on the number.
+_LEVELS = 8
 
-def reference_fingerprints(max_distance: int) -> tuple[int, list[list[int]]]:
-    """The base pivot and the families of pivots for this limit, as signed numbers. They are the same in every run."""
-    if not 0 <= max_distance <= MAX_DISTANCE:
-        raise ValueError(f"max_distance must lie between 0 and {MAX_DISTANCE}")
-    families = max_distance + _AGREEING_FAMILIES
-    shares = np.array([sum(1 << bit for bit in range(family, 64, families)) for family in range(families)], np.uint64)
-    base, *flips = np.random.PCG64(0).random_raw(1 + families * _FAMILY_SIZE)
-    pivots = base ^ (np.reshape(flips, (families, _FAMILY_SIZE)) & shares[:, None])
-    return int(base.view(np.int64)), pivots.view(np.int64).tolist()
+
+def pivot_families(count: int, level: int = 0) -> list[list[int]]:
+    """Families of pivots, as signed numbers. Each level shares out the 64 bits anew, but alike in every run."""
+    numbers = np.random.PCG64(level).random_raw(1 + count * _FAMILY_SIZE + 64)[1:]
+    flips, bits = numbers[:-64].reshape(count, _FAMILY_SIZE), np.argsort(numbers[-64:]).tolist()
+    shares = np.array([sum(1 << bit for bit in bits[family::count]) for family in range(count)], np.uint64)
+    return (_BASE ^ (flips & shares[:, None]).view(np.int64)).tolist()
 
 
 def spanning_links(fingerprints: DataFrame, max_distance: int, slice_size: int = 256) -> DataFrame:
     """Links ``(a, b)`` that connect the ``node`` ids, each with its own ``fingerprint``, as all close pairs would.
 
-    A task returns a spanning forest of the pairs that it verified, so a cloud of near copies gives a
-    linear number of links. A crowded cell is cut into slices of about ``slice_size``, and every two
-    slices meet as a *tile*: memory stays bounded and the work is spread, but nothing is left out.
+    A task returns a spanning forest of the pairs that it verified in its ``meeting_tiles``, so a cloud of
+    near copies gives a linear number of links.
     """
-    base, families = reference_fingerprints(max_distance)
-    cells = _cells(fingerprints, base, families)
-    sizes = cells.groupBy("cell").count().filter(F.col("count") > 1)
-    shared = scratch_table(sizes.select("cell", F.ceil(F.col("count") / slice_size).alias("slices")))
-
-    members = lookup(cells, shared, "cell").withColumn("slice", F.pmod(F.xxhash64("fingerprint"), F.col("slices")))
-    partners = members.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
-    tiles = partners.withColumns({"low": F.least("slice", "partner"), "high": F.greatest("slice", "partner")})
-    ordered = tiles.select(*_TILE, "slice", "node", "fingerprint").repartition(*_TILE).sortWithinPartitions(*_TILE)
-    pivots = np.array([base, *np.ravel(families)], np.int64).view(np.uint64)
+    ordered = meeting_tiles(fingerprints, max_distance, slice_size).repartition(*_TILE).sortWithinPartitions(*_TILE)
+    pivots = np.array([_BASE, *np.ravel(pivot_families(max_distance + _AGREEING_FAMILIES))], np.int64).view(np.uint64)
     return ordered.mapInPandas(partial(_link_tiles, pivots, max_distance), "a bigint, b bigint")
 
 
-def _cells(fingerprints: DataFrame, base: int, families: list[list[int]]) -> DataFrame:
-    """Each fingerprint with its cells: hashes of its relative distances to every three families."""
-    to_base = F.bit_count(F.col("fingerprint").bitwiseXOR(base))
+def meeting_tiles(fingerprints: DataFrame, max_distance: int, slice_size: int = 256) -> DataFrame:
+    """Each ``node`` and ``fingerprint`` in all its tiles (``cell``, ``low``, ``high``). Every close pair shares one.
+
+    A cell is cut into slices of about ``slice_size``, and every two slices meet as a tile: memory stays
+    bounded and the work is spread, but nothing is left out.
+    """
+    if not 0 <= max_distance <= MAX_DISTANCE:
+        raise ValueError(f"max_distance must lie between 0 and {MAX_DISTANCE}")
+    slices = F.ceil(F.col("count") / slice_size)
+    members = _shared_cells(fingerprints, max_distance, slice_size)
+    sliced = members.withColumn("slice", F.pmod(F.xxhash64("fingerprint"), slices))
+    partners = sliced.withColumn("partner", F.explode(F.sequence(F.lit(0), slices - 1)))
+    tiles = partners.withColumns({"low": F.least("slice", "partner"), "high": F.greatest("slice", "partner")})
+    return tiles.select(*_TILE, "slice", "node", "fingerprint")
+
+
+def _shared_cells(fingerprints: DataFrame, max_distance: int, slice_size: int) -> DataFrame:
+    """Each fingerprint with every ``cell`` in which it isn't alone, and that cell's ``count``; crowded ones divided."""
+    # Dividing by n families copies m rows n times, and shrinks even the densest cell by the n-th root of m.
+    # It pays once that root is well above n.
+    finer = max_distance + 1
+    is_crowded = F.col("count") > max(slice_size, (2 * finer) ** finer)
+
+    families = pivot_families(max_distance + _AGREEING_FAMILIES)
+    cells, settled = _divide(fingerprints.withColumn("cell", F.lit(0)), families, _AGREEING_FAMILIES), []
+    for level in range(1, _LEVELS + 1):
+        sizes = scratch_table(cells.groupBy("cell").count().filter(F.col("count") > 1))
+        if level == _LEVELS or sizes.filter(is_crowded).count() == 0:
+            break
+        settled.append(lookup(cells, sizes.filter(~is_crowded), "cell"))
+        crowds = scratch_table(lookup(cells, sizes.filter(is_crowded), "cell", "left_semi"))
+        cells = _divide(crowds, pivot_families(finer, level), 1)
+    return reduce(DataFrame.union, settled, lookup(cells, sizes, "cell"))
+
+
+def _divide(members: DataFrame, families: list[list[int]], agreeing: int) -> DataFrame:
+    """Give each member of a cell a finer ``cell`` for every choice of families: a hash of its relative distances."""
+    to_base = F.bit_count(F.col("fingerprint").bitwiseXOR(_BASE))
     signatures = [
         F.xxhash64(F.lit(number), *(F.bit_count(F.col("fingerprint").bitwiseXOR(pivot)) - to_base for pivot in family))
         for number, family in enumerate(families)
     ]
     named = {f"family_{number}": signature for number, signature in enumerate(signatures)}
-    cells = [F.xxhash64(*chosen) for chosen in combinations(named, _AGREEING_FAMILIES)]
-    return fingerprints.withColumns(named).select("node", "fingerprint", F.explode(F.array(*cells)).alias("cell"))
+    cells = [F.xxhash64("cell", *chosen) for chosen in combinations(named, agreeing)]
+    return members.withColumns(named).select("node", "fingerprint", F.explode(F.array(*cells)).alias("cell"))
 
 
 def _link_tiles(pivots: np.ndarray, max_distance: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -7,7 +7,7 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from leaselens.llm import queries
-from leaselens.llm.pivots import spanning_links
+from leaselens.llm.pivots import meeting_tiles, pivot_families, spanning_links
 from leaselens.llm.simhash import drop_near_duplicates, find_near_duplicates
 from tests.helpers import bag, values
 from tests.llm.corpus import Writer, documents, frame, with_extra_columns
@@ -82,6 +82,22 @@ def test_a_dense_cloud_gives_far_fewer_links_than_pairs(spark):
     assert len(links) < 4096 * 15
 
 
+def test_a_crowded_cell_is_divided_and_loses_no_link(spark):
+    """All 12,000 fingerprints agree in three families, so undivided each would be in 47 tiles of that cell."""
+    families = np.array(pivot_families(6)[:3]).view(np.uint64)
+    varying = int(np.bitwise_or.reduce(families ^ families[:, :1], axis=None))
+    random, bits, made = Random(1), [1 << bit for bit in range(63) if varying >> bit & 1], set()
+    for _ in range(6000):
+        start = random.getrandbits(63) & varying
+        made |= {start, start ^ sum(random.sample(bits, random.choice([3, 4])))}
+    prints = frame(spark, zip(made, made), "node bigint, fingerprint bigint")
+
+    others = np.array(list(made))
+    close = [(each, int(other)) for each in made for other in others[np.bitwise_count(others ^ each) <= 3]]
+    assert smallest_reachable(made, spanning_links(prints, 3).collect()) == smallest_reachable(made, close)
+    assert meeting_tiles(prints, 3).count() < 20 * len(made)
+
+
 def test_one_row_of_each_group_stays_unchanged(spark):
     rows = documents(spark, [(5, "a b c"), (3, "A b  c"), (3, "A b  c"), (8, None), (9, ""), (None, "x"), (7, "other")])
     rows = with_extra_columns(rows, "component_id")
