@@ -57,11 +57,20 @@ def find_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_dista
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
     """One unchanged row of each component of ``find_near_duplicates``: that with the smallest ``doc_id``.
 
-    Rows that share an id are taken for repeats of one document. Rows without an id go.
+    Rows that share an id are taken for one document, and the row whose JSON form sorts first stands for
+    them. Rows without an id go.
+
+    Only the ids that go or repeat are joined back, so no text moves as long as Spark can broadcast those.
     """
-    components = find_near_duplicates(documents, shingle_words, max_distance)
-    firsts = components.filter(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    return documents.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    identified = documents.filter(F.isnotnull("doc_id"))
+    by_id = find_near_duplicates(identified, shingle_words, max_distance).groupBy("doc_id")
+    ids = by_id.agg(F.bool_or(F.col("doc_id") == F.col("component_id")).alias("stays"), F.count("*").alias("copies"))
+    exceptions = scratch_table(ids.filter("NOT stays OR copies > 1").drop("copies"))
+
+    same_id = identified["doc_id"] == exceptions["doc_id"]
+    repeats = identified.join(exceptions.filter("stays"), same_id, "left_semi").select(F.struct("*").alias("row"))
+    chosen = repeats.groupBy("row.doc_id").agg(F.min_by("row", F.to_json("row")).alias("row"))
+    return identified.join(exceptions, same_id, "left_anti").union(chosen.select("row.*"))
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:

@@ -9,7 +9,7 @@ from xxhash import xxh64_intdigest
 from leaselens.llm import queries
 from leaselens.llm.pivots import meeting_tiles, pivot_families, spanning_links
 from leaselens.llm.simhash import drop_near_duplicates, find_near_duplicates
-from tests.helpers import bag, values
+from tests.helpers import bag, settings, values
 from tests.llm.corpus import Writer, documents, frame, with_extra_columns
 
 pytestmark = pytest.mark.usefixtures("scattered")
@@ -105,6 +105,24 @@ def test_one_row_of_each_group_stays_unchanged(spark):
     assert (kept.columns, sorted(values(kept, "doc_id"))) == (rows.columns, [3, 7, 8])
 
 
+def test_of_different_rows_with_one_id_the_same_stays_in_any_order(spark):
+    rows = [(1, "second text"), (1, "first text"), (2, "alone"), (3, "Alone"), (3, "ALONE")]
+    for ordered in (rows, rows[::-1]):
+        odd = with_extra_columns(documents(spark, ordered), "row", "stays", "a.b").selectExpr("map(1, 2) AS tags", "*")
+        kept = drop_near_duplicates(odd)
+        assert kept.dtypes == odd.dtypes
+        assert bag(kept.select("doc_id", "text").collect()) == bag([(1, "first text"), (2, "alone")])
+
+
+def test_dropping_a_few_documents_shuffles_no_text(spark, tmp_path):
+    documents(spark, [(1, "a b c"), (2, "A b c"), (3, "other")]).write.parquet(f"{tmp_path}/documents")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        kept = drop_near_duplicates(spark.read.parquet(f"{tmp_path}/documents"))
+        assert sorted(row.doc_id for row in kept.collect()) == [1, 3]
+    final_plan = kept._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    assert ("hashpartitioning" in final_plan, final_plan.count("text:string")) == (False, 1)
+
+
 def test_null_ids_and_no_rows(spark):
     found = find_near_duplicates(documents(spark, [(None, "same"), (4, "same"), (None, "alone")]))
     assert bag(found.select("doc_id", "component_id").collect()) == bag([(None, 4), (4, 4), (None, None)])
