@@ -30,7 +30,7 @@ def judge_urls(
     than ``allow`` blocks. Repeated entries count once; a repeated page is answered each time.
     """
     entries = scratch_table(_entries(rules, blocklist))
-    candidates = _candidates(pages.select("url").distinct(), entries)
+    candidates = _candidates(pages.select("url"), entries)
     bloom_filter = build_filter(entries.select("is_rule", "entry"), bits_per_entry)
     possible = bloom_filter.possible_hits(candidates, "is_rule", "entry")
     hits = lookup(possible, entries.hint("shuffle_hash"), ["is_rule", "entry"])
@@ -40,7 +40,8 @@ def judge_urls(
         F.max(F.when(F.col("is_rule"), strength)).alias("winner"), F.bool_or(~F.col("is_rule")).alias("listed")
     )
     listed = F.coalesce("listed", F.lit(False))
-    return lookup(pages.select("page_id", "url"), findings, "url", "left").select(
+    # The findings grow with the pages, so they are never broadcast.
+    return lookup(pages.select("page_id", "url"), findings.hint("merge"), "url", "left").select(
         "page_id",
         url_host("url").alias("host"),
         url_path("url").alias("path"),
