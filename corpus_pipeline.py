@@ -26,7 +26,10 @@ def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut each source's boilerplate lines from its texts and count ``n_chars`` anew. Documents left blank go."""
+    """Cut each source's boilerplate lines from its texts and count ``n_chars`` anew. Documents left blank go.
+
+    The body of a group of copies is no boilerplate: it reaches the next stage in at least one document.
+    """
     cleaned = drop_boilerplate(docs, host="source")
     return cleaned.filter(F.col("text").rlike(r"\S")).withColumn("n_chars", F.length("text").cast("bigint"))
 

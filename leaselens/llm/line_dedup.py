@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from leaselens.distributed.joins import lookup
 from leaselens.distributed.scratch import scratch_table
 from leaselens.functions.columns import ColumnOrName, column
-from leaselens.llm.columns import unused_name
+from leaselens.llm.columns import text_bytes, unused_name
 
 _PADDING = " \t\r"
 
@@ -16,19 +16,14 @@ def find_boilerplate(pages: DataFrame, host: ColumnOrName, max_ratio: float = 0.
 
     Lines of ``text`` are compared by a 64-bit hash, without the spaces, tabs and carriage returns
     around them, and count once per page. A line also has to stand on ``min_pages`` pages, or a
-    site of one page would lose everything. Every row is a page, be it repeated, empty or null.
+    site of one page would lose everything. A site's rows with the same text are one page, so copies
+    don't turn their own lines into boilerplate; a null text counts as the empty one.
     Blank lines are never boilerplate, and pages without a host belong to no site.
 
-    Only hashes are shuffled, and each task counts first, so neither a huge site nor a line that is
-    everywhere makes a hot key.
+    Only hashes are shuffled, and each task counts first, so neither a huge site, nor a text or a line
+    that is everywhere, makes a hot key.
     """
-    sited = pages.select(column(host).alias("host"), "text").dropna(subset="host")
-    hashes = F.array_distinct(F.transform(F.split("text", "\n"), _line_hash))
-    lines = sited.select("host", F.explode(hashes).alias("line_hash"))
-    counts = lines.filter(F.col("line_hash") != _line_hash(F.lit(""))).groupBy("host", "line_hash").count()
-    repeated = counts.withColumnRenamed("count", "pages").filter(F.col("pages") >= min_pages)
-    totals = sited.groupBy("host").agg(F.count("*").alias("host_pages"))
-    return lookup(repeated, totals, "host").filter(F.col("pages") / F.col("host_pages") > max_ratio)
+    return _repeated_lines(_page_lines(pages, host), max_ratio, min_pages)
 
 
 def drop_boilerplate(
@@ -39,21 +34,68 @@ def drop_boilerplate(
     A null text stays null; a text of nothing but boilerplate becomes empty. ``count_as`` names a
     further column for the number of lines dropped.
 
-    Pages are never taken apart and put together again. Each is joined to one sorted array of its
-    site's boilerplate, which can't be longer than the site's mean lines per page over ``max_ratio``.
+    Near copies share their body, which must not vanish with the boilerplate. If most pages with a line
+    would lose over half of their characters, the one that would lose the most stays unchanged, with its
+    exact copies. Ties go to the page with the least left, then to the greatest MD5.
+
+    Pages are never taken apart and put together again. Each is joined to its site's arrays of boilerplate
+    and of spared pages, neither of which can be longer than the site's mean lines per page over ``max_ratio``.
     """
     if not 0 < max_ratio <= 1:
         raise ValueError("max_ratio must lie above 0 and at most at 1")
-    site, banned, lines, kept = (unused_name(pages, stem) for stem in ("site", "banned", "lines", "kept"))
-    by_site = find_boilerplate(pages, host, max_ratio, min_pages).groupBy(F.col("host").alias(site))
-    boilerplate = scratch_table(by_site.agg(_searchable(F.collect_list("line_hash")).alias(banned)))
-
-    joined = lookup(pages.withColumn(site, column(host)), boilerplate, site, "left")
+    working = [unused_name(pages, stem) for stem in ("site", "banned", "spared", "lines", "kept")]
+    site, banned, spared, lines, kept = working
+    page_lines = scratch_table(_page_lines(pages, host))
+    repeated = scratch_table(_repeated_lines(page_lines, max_ratio, min_pages))
+    with_keepers = lookup(repeated, _keepers(page_lines, repeated), ["host", "line_hash"], "left")
+    by_site = with_keepers.groupBy(F.col("host").alias(site)).agg(
+        _searchable(F.collect_list("line_hash")).alias(banned), F.collect_set("keeper").alias(spared)
+    )
+
+    joined = lookup(pages.withColumn(site, column(host)), scratch_table(by_site), site, "left")
     own_lines = F.filter(lines, lambda line: ~_contains(F.col(banned), _line_hash(line)))
-    cleaned = joined.withColumn(lines, F.split("text", "\n")).withColumn(kept, own_lines)
+    staying = F.when(F.array_contains(spared, _text_hash("text")), F.col(lines)).otherwise(own_lines)
+    cleaned = joined.withColumn(lines, F.split("text", "\n")).withColumn(kept, staying)
     if count_as:
         cleaned = cleaned.withColumn(count_as, F.coalesce(F.array_size(lines) - F.array_size(kept), F.lit(0)))
-    return cleaned.withColumn("text", F.array_join(kept, "\n")).drop(site, banned, lines, kept)
+    return cleaned.withColumn("text", F.array_join(kept, "\n")).drop(*working)
+
+
+def _page_lines(pages: DataFrame, host: ColumnOrName) -> DataFrame:
+    """The ``line_hash`` and ``chars`` of each different line in each different text (``page``) of each ``host``."""
+    sited = pages.select(column(host).alias("host"), F.coalesce("text", F.lit("")).alias("text")).dropna(subset="host")
+    hashed = sited.withColumn("page", _text_hash("text"))
+    lines = hashed.select("host", "page", F.explode(F.split("text", "\n")).alias("line"))
+    chars = F.length(F.btrim("line", F.lit(_PADDING)))
+    return lines.select("host", "page", _line_hash(F.col("line")).alias("line_hash"), chars.alias("chars")).distinct()
+
+
+def _repeated_lines(page_lines: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
+    counts = page_lines.filter(F.col("chars") > 0).groupBy("host", "line_hash").agg(F.count("*").alias("pages"))
+    totals = page_lines.groupBy("host").agg(F.count_distinct("page").alias("host_pages"))
+    repeated = lookup(counts.filter(F.col("pages") >= min_pages), totals, "host")
+    return repeated.filter(F.col("pages") / F.col("host_pages") > max_ratio)
+
+
+def _keepers(page_lines: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Each ``host`` and ``line_hash`` that belongs to the body of near copies, and the page that is its ``keeper``."""
+    goes = F.isnotnull("pages")
+    marked = lookup(page_lines, repeated, ["host", "line_hash"], "left")
+    losses = marked.groupBy("host", "page").agg(
+        F.sum("chars").alias("chars"),
+        F.sum(F.when(goes, F.col("chars"))).alias("lost"),
+        F.collect_list(F.when(goes, F.struct("line_hash", "pages"))).alias("lines"),
+    )
+    claim = F.struct("lost", -F.col("chars"), "page").alias("claim")
+    gutted = losses.filter(2 * F.col("lost") > F.col("chars")).select("host", claim, F.inline("lines"))
+    by_line = gutted.groupBy("host", "line_hash", "pages").agg(
+        F.count("*").alias("gutted"), F.max("claim")["page"].alias("keeper")
+    )
+    return by_line.filter(2 * F.col("gutted") > F.col("pages")).select("host", "line_hash", "keeper")
+
+
+def _text_hash(text: ColumnOrName) -> Column:
+    return F.md5(text_bytes(text))
 
 
 def _line_hash(line: Column) -> Column:

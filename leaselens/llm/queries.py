@@ -35,19 +35,34 @@ WINDOW copies AS (PARTITION BY coalesce(text, ''))
 TEXTS_WITHOUT_BOILERPLATE_SQL = """
 WITH lines AS (
     SELECT *, trim(line, ' ' || chr(9) || chr(13)) AS bare
-    FROM (SELECT doc_id, source, unnest(parts) AS line, generate_subscripts(parts, 1) AS number
-          FROM (SELECT *, string_split(text, chr(10)) AS parts FROM documents))
+    FROM (SELECT doc_id, source, page, unnest(parts) AS line, generate_subscripts(parts, 1) AS number
+          FROM (SELECT doc_id, source, md5(text) AS page, string_split(text, chr(10)) AS parts FROM documents))
+), page_lines AS (
+    SELECT DISTINCT source, page, bare FROM lines WHERE bare <> ''
 ), boilerplate AS (
-    SELECT source, bare, true AS goes
-    FROM lines JOIN (SELECT source, count(*) AS total FROM documents GROUP BY source) USING (source)
-    WHERE bare <> ''
+    SELECT source, bare, count(*) AS holders
+    FROM page_lines
+    JOIN (SELECT source, count(DISTINCT coalesce(text, '')) AS total FROM documents GROUP BY source) USING (source)
     GROUP BY source, bare, total
-    HAVING count(DISTINCT doc_id) >= 3 AND count(DISTINCT doc_id) / total > 0.1
+    HAVING count(*) >= 3 AND count(*) / total > 0.1
+), gutted AS (
+    SELECT source, page, sum(length(bare)) AS chars, sum(length(bare)) FILTER (holders IS NOT NULL) AS lost
+    FROM page_lines LEFT JOIN boilerplate USING (source, bare)
+    GROUP BY source, page
+    HAVING 2 * lost > chars
+), keepers AS (
+    SELECT DISTINCT source, first(page ORDER BY lost DESC, chars, page DESC) AS page, true AS spared
+    FROM page_lines JOIN boilerplate USING (source, bare) JOIN gutted USING (source, page)
+    GROUP BY source, bare, holders
+    HAVING 2 * count(*) > holders
+), judged AS (
+    SELECT doc_id, line, number, holders IS NOT NULL AND spared IS NULL AS goes
+    FROM lines LEFT JOIN boilerplate USING (source, bare) LEFT JOIN keepers USING (source, page)
 ), cleaned AS (
     SELECT doc_id,
-           coalesce(string_agg(line, chr(10) ORDER BY number) FILTER (goes IS NULL), '') AS text,
-           count(goes) AS lines_dropped
-    FROM lines LEFT JOIN boilerplate USING (source, bare)
+           coalesce(string_agg(line, chr(10) ORDER BY number) FILTER (NOT goes), '') AS text,
+           count(*) FILTER (goes) AS lines_dropped
+    FROM judged
     GROUP BY doc_id
 )
 SELECT doc_id, source, cleaned.text, coalesce(lines_dropped, 0)::INTEGER AS lines_dropped

@@ -1,5 +1,7 @@
 """Boilerplate is judged within each site."""
 
+from hashlib import md5
+
 import pytest
 
 from leaselens.llm import queries
@@ -11,6 +13,10 @@ from tests.llm.corpus import Writer, documents, frame, sql_rows, with_extra_colu
 pytestmark = pytest.mark.usefixtures("scattered")
 
 
+def cleaned_texts(rows):
+    return dict(drop_boilerplate(rows, "source").select("doc_id", "text").collect())
+
+
 def test_a_line_goes_only_where_it_exceeds_the_ratio(spark):
     cases = [
         ("http://a.example/1", "Menu\nfirst\n\nhalf", "first\n\nhalf"),
@@ -18,8 +24,8 @@ def test_a_line_goes_only_where_it_exceeds_the_ratio(spark):
         ("http://a.example/3", "Menu", ""),
         ("http://a.example/4", None, None),
         ("http://b.example/", "Menu\nMenu\nMenu", "Menu\nMenu\nMenu"),
-        ("http://c.example/", "twice", ""),
-        ("http://c.example/", "twice", ""),
+        ("http://c.example/", "twice", "twice"),
+        ("http://c.example/", "twice", "twice"),
     ]
     pages = with_extra_columns(frame(spark, cases, "url string, text string, wanted string"), "host", "_lines", "a.b")
     cleaned = drop_boilerplate(pages, url_host("url"), max_ratio=0.5, min_pages=2)
@@ -27,6 +33,22 @@ def test_a_line_goes_only_where_it_exceeds_the_ratio(spark):
     assert bag(cleaned.select("url", "text", "wanted").collect()) == bag((url, text, text) for url, _, text in cases)
 
 
+def test_copies_neither_become_boilerplate_nor_hide_it(spark):
+    own = [f"own words {number}" for number in range(3)]
+    texts = [f"Menu\n{text}" for text in own] + ["a story\nin two lines"] * 400
+    rows = documents(spark, [(number, text, None, "site") for number, text in enumerate(texts)])
+    assert cleaned_texts(rows) == dict(enumerate(own + texts[3:]))
+
+
+def test_one_of_a_group_of_near_copies_stays_whole(spark):
+    writer = Writer(2)
+    body, essay = f"{writer.text(20)}\n{writer.text(20)}", writer.text(200)
+    notes = [f"note {number}" for number in range(5)]
+    texts = [body, f"{essay}\n{body}", *(f"{body}\n{note}" for note in notes)]
+    rows = documents(spark, [(number, text, None, "site") for number, text in enumerate(texts)])
+    assert cleaned_texts(rows) == dict(enumerate([body, essay, *notes]))
+
+
 def test_random_sites_agree_with_sql(spark):
     writer = Writer(1)
     pool = ["", " ", *writer.words(60)]
@@ -45,7 +67,9 @@ def test_random_sites_agree_with_sql(spark):
 def test_very_long_pages_and_no_pages(spark):
     shared = "\n".join(f"line {number}" for number in range(30_000))
     rows = documents(spark, [(number, f"{shared}\nown {number}", None, "site") for number in range(3)])
-    assert sorted(row.text for row in drop_boilerplate(rows, "source").collect()) == ["own 0", "own 1", "own 2"]
+    keeper = max(range(3), key=lambda number: md5(f"{shared}\nown {number}".encode()).digest())
+    expected = {0: "own 0", 1: "own 1", 2: "own 2", keeper: f"{shared}\nown {keeper}"}
+    assert cleaned_texts(rows) == expected
     assert drop_boilerplate(documents(spark, []), "source").collect() == []
 
 

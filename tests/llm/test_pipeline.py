@@ -1,9 +1,11 @@
 """Each stage of the corpus pipeline removes what was planted for it, and nothing else."""
 
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from leaselens.distributed.scratch import scratch_table
+from leaselens.llm.tokens import read_tokenizer
 from tests.helpers import values
 from tests.llm.corpus import Writer, documents, frame, with_extra_columns
 
@@ -44,6 +46,20 @@ def test_each_stage_takes_its_own_cases(spark, folder):
     assert sorted((number, size == total) for number, size, total in packed) == [(n, True) for n in [*range(20), 300]]
 
 
+@pytest.mark.parametrize("padding", ["", " "], ids=["exact", "near"])
+def test_a_text_that_holds_a_third_of_the_rows_is_packed_once(spark, folder, padding):
+    writer = Writer(2)
+    body = "\n".join(writer.text(30) for _ in range(3))
+    others = [(number, writer.text(60), "aa", f"site {number % 2}") for number in range(20)]
+    copies = [(number, body + padding * (number // 2 - 10), "aa", f"site {number % 2}") for number in range(20, 30)]
+    documents(spark, others + copies).write.parquet(f"{folder}/documents.parquet")
+
+    packed = dict(corpus_pipeline.run(spark, folder).groupBy("doc_id").sum("length").collect())
+    [(number, text, *_)] = [row for row in copies if row[0] in packed]
+    assert sorted(packed) == [*range(20), number]
+    assert packed[number] == len(Tokenizer.from_str(read_tokenizer()).encode(text, add_special_tokens=False)) + 1
+
+
 def test_no_documents_give_no_pieces(spark, folder):
     documents(spark, []).write.parquet(f"{folder}/documents.parquet")
     assert corpus_pipeline.run(spark, folder).collect() == []
