@@ -11,7 +11,7 @@ from leaselens.llm.columns import text_bytes, unused_name
 _PADDING = " \t\r"
 
 
-def find_boilerplate(pages: DataFrame, host: ColumnOrName, max_ratio: float = 0.1, min_pages: int = 3) -> DataFrame:
+def find_boilerplate(pages: DataFrame, host: ColumnOrName, max_ratio: float = 0.01, min_pages: int = 3) -> DataFrame:
     """Each ``host`` and ``line_hash`` whose ``pages`` are more than ``max_ratio`` of the host's ``host_pages``.
 
     Lines of ``text`` are compared by a 64-bit hash, without the spaces, tabs and carriage returns
@@ -27,7 +27,7 @@ def find_boilerplate(pages: DataFrame, host: ColumnOrName, max_ratio: float = 0.
 
 
 def drop_boilerplate(
-    pages: DataFrame, host: ColumnOrName, max_ratio: float = 0.1, min_pages: int = 3, count_as: str | None = None
+    pages: DataFrame, host: ColumnOrName, max_ratio: float = 0.01, min_pages: int = 3, count_as: str | None = None
 ) -> DataFrame:
     """Every page, with the lines of ``find_boilerplate`` gone from its ``text`` and all else unchanged.
 

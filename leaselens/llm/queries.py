@@ -44,7 +44,7 @@ WITH lines AS (
     FROM page_lines
     JOIN (SELECT source, count(DISTINCT coalesce(text, '')) AS total FROM documents GROUP BY source) USING (source)
     GROUP BY source, bare, total
-    HAVING count(*) >= 3 AND count(*) / total > 0.1
+    HAVING count(*) >= 3 AND count(*) / total > 0.01
 ), gutted AS (
     SELECT source, page, sum(length(bare)) AS chars, sum(length(bare)) FILTER (holders IS NOT NULL) AS lost
     FROM page_lines LEFT JOIN boilerplate USING (source, bare)

@@ -1,6 +1,7 @@
 """Boilerplate is judged within each site."""
 
 from hashlib import md5
+from itertools import zip_longest
 
 import pytest
 
@@ -33,6 +34,15 @@ def test_a_line_goes_only_where_it_exceeds_the_ratio(spark):
     assert bag(cleaned.select("url", "text", "wanted").collect()) == bag((url, text, text) for url, _, text in cases)
 
 
+def test_lines_on_a_few_pages_in_a_hundred_go_and_rarer_ones_stay(spark):
+    writer, shares = Writer(3), {"Home": 150, "Accueil": 40, "Startseite": 15, "Inicio": 6, "a quotation": 5}
+    planted = [line for line, pages in shares.items() for _ in range(pages)]
+    pages = list(zip_longest([writer.text(20) for _ in range(500)], planted, fillvalue=""))
+    rows = documents(spark, [(number, "\n".join(page), None, "site") for number, page in enumerate(pages)])
+    expected = [f"{own}\n{line}" if line in ("", "a quotation") else own for own, line in pages]
+    assert cleaned_texts(rows) == dict(enumerate(expected))
+
+
 def test_copies_neither_become_boilerplate_nor_hide_it(spark):
     own = [f"own words {number}" for number in range(3)]
     texts = [f"Menu\n{text}" for text in own] + ["a story\nin two lines"] * 400
