@@ -3,19 +3,22 @@
 The documents of a source wait in a queue of tokens. Deficit round-robin (see ``mixture``) merges
 the queues into one stream, and the stream is cut into windows, so only the very last is not full.
 A task needs only its own documents and their places in the queues. Those come from a table with a
-row per partition and queue, so the tokens stay where they are as long as Spark can broadcast it.
+row per partition and source, so the tokens stay where they are as long as Spark can broadcast it.
+Only the tokens of sources that share a queue are sorted, to interleave them there.
 """
 
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from leaselens.distributed.joins import lookup
+from leaselens.distributed.ordering import even_blocks
 from leaselens.distributed.scratch import scratch_table
 from leaselens.llm.arrays import Ragged, blocks, bounds_of, from_binary
 from leaselens.llm.columns import text_bytes
@@ -42,12 +45,14 @@ def pack_documents(
     ``length`` and ``ids`` (little-endian 32-bit), and its ``sequence_id`` and ``offset`` there.
 
     By default a source's target is its share of all tokens, so the mixture holds to the end. The
-    sources with the most documents get a queue each, and the rest share the last of ``max_queues``.
+    sources with the most tokens get a queue each, and the rest share the last of ``max_queues``.
     With ``weights``, the named sources get a queue each and the rest share one of ``other_weight``;
     a queue that runs dry leaves its share to the others. Nothing is ever dropped or repeated.
+    However many sources share a queue, each is spread evenly over it, in slices of up to
+    ``window / max_queues`` tokens: by default, the most that such a source is due in a window.
 
     A null source is among the rest. A null or empty text is just ``end_id``, a long one goes on over
-    many sequences, and a repeated row is packed each time. Queues keep the order of the input,
+    many sequences, and a repeated row is packed each time. Sources keep the order of the input,
     so sort or shuffle it first to choose another.
     """
     if window < 1 or max_queues < 1 or min([other_weight, *(weights or {}).values()]) <= 0:
@@ -55,25 +60,33 @@ def pack_documents(
     use_small_batches(documents.sparkSession)
     definition = read_tokenizer(tokenizer_path)
     dtype = id_dtype(definition) if end_id < 1 << 16 else "<u4"
-    sources = sorted(weights or _largest_sources(documents, max_queues - 1))
 
     texts = documents.select("doc_id", "source", text_bytes(F.make_valid_utf8("text")).alias("text"))
     own_columns = ", ".join(f"{name} {kind}" for name, kind in texts.drop("text").dtypes)
-    encode = partial(_encode_partition, definition, dtype, end_id, sources)
-    encoded = texts.mapInArrow(encode, f"{own_columns}, queue int, ahead bigint, doc_tokens bigint, ids binary")
+    encode = partial(_encode_partition, definition, dtype, end_id)
+    encoded = texts.mapInArrow(encode, f"{own_columns}, ahead bigint, doc_tokens bigint, ids binary")
     # Once written, partition numbers and places can't change, whichever executor is lost.
     queued = scratch_table(encoded.withColumn("part", F.spark_partition_id()))
 
-    sizes = queued.groupBy("queue", "part").agg(F.sum("doc_tokens").alias("size"))
-    so_far = F.sum("size").over(Window.partitionBy("queue").orderBy("part"))
-    parts = scratch_table(sizes.withColumn("earlier", so_far - F.col("size")))
-    totals = np.zeros(len(sources) + 1, np.int64)
-    for queue, total in parts.groupBy("queue").sum("size").collect():
-        totals[queue] = total
+    sizes = queued.groupBy("source", "part").agg(F.sum("doc_tokens").alias("size"))
+    same_source = Window.partitionBy("source")
+    earlier = F.sum("size").over(same_source.orderBy("part")) - F.col("size")
+    parts = scratch_table(sizes.withColumns({"earlier": earlier, "total": F.sum("size").over(same_source)}))
+    by_source = parts.filter(F.col("earlier") == 0)
+    sources = sorted(weights or _largest_sources(by_source, max_queues - 1))
+    names, shared = F.lit(sources).cast(ArrayType(texts.schema["source"].dataType)), len(sources)
+    queue = F.coalesce(F.nullifzero(F.array_position(names, F.col("source"))) - 1, F.lit(shared)).alias("queue")
+    totals, members = np.zeros((2, shared + 1), np.int64)
+    for number, total, count in by_source.groupBy(queue).agg(F.sum("total"), F.count("*")).collect():
+        totals[number], members[number] = total, count
     targets = np.array([*map(weights.get, sources), other_weight], float) if weights else totals.astype(float)
 
-    placed = lookup(queued, parts, ["queue", "part"])
-    places = placed.select("doc_id", "source", "queue", (F.col("earlier") + F.col("ahead")).alias("place"), "ids")
+    place, start = (F.col("earlier") + F.col("ahead")).alias("place"), F.lit(0).cast("bigint").alias("start")
+    placed = lookup(queued, parts, ["source", "part"], match_nulls=True)
+    places = placed.select("doc_id", "source", "doc_tokens", "total", queue, place, start, "ids")
+    if members[shared] > 1:
+        mixed = _interleave(places.filter(F.col("queue") == shared), max(window // max_queues, 1), dtype)
+        places = places.filter(F.col("queue") != shared).unionByName(mixed)
     numbers = ", ".join(f"{name} bigint" for name in ("start", "length", "doc_tokens", "sequence_id", "offset"))
     cut = partial(_cut_partition, plan_rounds(totals, targets, window), window, dtype)
     return places.mapInArrow(cut, f"{own_columns}, {numbers}, ids binary")
@@ -93,16 +106,47 @@ def assemble_sequences(pieces: DataFrame, window: int = 1024, pad_id: int = 0) -
     return gathered.select("sequence_id", padded.alias("ids"), "n_tokens", F.col("pieces.offset").alias("offsets"))
 
 
-def _largest_sources(documents: DataFrame, count: int) -> list[str]:
-    sizes = documents.dropna(subset="source").groupBy("source").count()
-    return [row.source for row in sizes.orderBy(F.desc("count"), "source").limit(count).collect()]
+def _largest_sources(by_source: DataFrame, count: int) -> list[str]:
+    largest = by_source.dropna(subset="source").orderBy(F.desc("total"), "source").limit(count)
+    return [row.source for row in largest.collect()]
+
+
+def _interleave(documents: DataFrame, slice_tokens: int, dtype: str) -> DataFrame:
+    """Slice documents that have a ``place`` within their source, and give each slice one in a queue of them all.
+
+    A slice is due when the queue is as far along as the slice is within its source's ``total``. The
+    point of the slice that counts differs by source, or all tiny sources would be due at once.
+    """
+    slices = documents.mapInArrow(partial(_slice_partition, slice_tokens, dtype), documents.schema)
+    size = (F.length("ids") / np.dtype(dtype).itemsize).cast("bigint")
+    point = F.xxhash64("source") / 2.0**64 + 0.5
+    timed = slices.withColumn("due", (F.col("place") + point * size) / F.col("total"))
+    ranged = even_blocks(timed, "due", ["source", "place"])
+
+    sizes = ranged.groupBy("_block").agg(F.sum(size).alias("size"))
+    offsets = sizes.withColumn("earlier", F.sum("size").over(Window.orderBy("_block")) - F.col("size"))
+    ahead = F.sum(size).over(Window.partitionBy("_block").orderBy("due", "source", "place")) - size
+    placed = lookup(ranged, F.broadcast(offsets), "_block").withColumn("place", F.col("earlier") + ahead)
+    return placed.select(*documents.columns)
+
+
+def _slice_partition(slice_tokens: int, dtype: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for rows in blocks(batch["ids"], _ID_BYTES_AT_ONCE):
+            ids = from_binary(batch[rows]["ids"], dtype)
+            sizes = np.diff(ids.bounds)
+            owners, numbers = _spans(np.zeros_like(sizes), (sizes - 1) // slice_tokens)
+            slices, starts = batch[rows].drop_columns("ids").take(owners), numbers * slice_tokens
+            own_ids = Ragged(ids.values, bounds_of(np.minimum(sizes[owners] - starts, slice_tokens)))
+            changed = {"place": slices["place"].to_numpy() + starts, "start": starts, "ids": own_ids.to_binary()}
+            yield pa.record_batch(dict(zip(slices.column_names, slices.columns)) | changed)
 
 
 def _encode_partition(
-    definition: str, dtype: str, end_id: int, sources: list[str], batches: Iterator[pa.RecordBatch]
+    definition: str, dtype: str, end_id: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Each document's ids and queue, and how many of this partition's tokens are ``ahead`` of it there."""
-    encoder, queue_sizes = WordEncoder(definition), np.zeros(len(sources) + 1, np.int64)
+    """Each document's ids, and how many of its source's tokens are ``ahead`` of it in this partition."""
+    encoder, source_sizes = WordEncoder(definition), Counter()
     for batch in batches:
         for rows in blocks(batch["text"], _TEXT_BYTES_AT_ONCE, len(batch)):
             block = batch[rows]
@@ -110,10 +154,11 @@ def _encode_partition(
             release_memory()
             sizes = np.diff(text_ids.bounds) + 1
             ids = Ragged(np.insert(text_ids.values.astype(dtype), text_ids.bounds[1:], end_id), bounds_of(sizes))
-            queues = pd.Index(sources).get_indexer(block["source"].to_pandas()) % len(queue_sizes)
-            ahead = queue_sizes[queues] + pd.Series(sizes).groupby(queues).cumsum().to_numpy() - sizes
-            np.add.at(queue_sizes, queues, sizes)
-            columns = {"queue": queues.astype(np.int32), "ahead": ahead, "doc_tokens": sizes, "ids": ids.to_binary()}
+            ahead = np.zeros(len(block), np.int64)
+            for index, (source, size) in enumerate(zip(block["source"].to_pylist(), sizes.tolist())):
+                ahead[index] = source_sizes[source]
+                source_sizes[source] += size
+            columns = {"ahead": ahead, "doc_tokens": sizes, "ids": ids.to_binary()}
             yield pa.record_batch({"doc_id": block["doc_id"], "source": block["source"], **columns})
     del encoder
     release_memory()
@@ -146,9 +191,9 @@ def _cut(documents: pa.RecordBatch, schedule: Schedule, window: int, dtype: str)
         {
             "doc_id": documents["doc_id"].take(owners),
             "source": documents["source"].take(owners),
-            "start": bounds[:-1] - ids.bounds[owners],
+            "start": documents["start"].to_numpy()[owners] + bounds[:-1] - ids.bounds[owners],
             "length": lengths,
-            "doc_tokens": sizes[owners],
+            "doc_tokens": documents["doc_tokens"].take(owners),
             "sequence_id": sequences,
             "offset": offsets,
             "ids": Ragged(ids.values.astype("<u4"), bounds).to_binary(),

@@ -107,6 +107,22 @@ def test_odd_rows_and_many_sources_are_packed_although_tasks_fail(spark, ids_of)
     assert pack_documents(documents(spark, [])).collect() == []
 
 
+def test_more_sources_than_queues_all_keep_their_share(spark, scattered, ids_of):
+    writer, window = Writer(2), 64
+    rows = [(number, writer.text(20), None, f"source {number // 10}" if number > 9 else None) for number in range(120)]
+    rows.append((120, writer.text(2000), None, "one long text"))
+    ordered = documents(spark, rows).repartitionByRange(3, "doc_id").sortWithinPartitions("doc_id")
+    pieces = pack_documents(ordered, window=window, max_queues=8).collect()
+    stream, ids = stream_of(pieces, window), [[*ids_of(row[1]), 0] for row in rows]
+
+    assert sorted(stream) == [(number, *token) for number, own in enumerate(ids) for token in enumerate(own)]
+    assert all(piece.doc_tokens == len(ids[piece.doc_id]) for piece in pieces)
+    assert max(piece.length for piece in pieces if piece.doc_id == 120) > window / 3
+    for source in {row[3] for row in rows}:
+        is_own = np.array([rows[number][3] == source for number, *_ in stream])
+        assert np.abs(np.cumsum(is_own - is_own.mean())[window - 1 :: window]).max() < window / 4
+
+
 @pytest.mark.parametrize(("words", "padding"), [(10, 5), (11, 0)])
 def test_the_last_sequence_is_padded_unless_its_length_is_a_power_of_two(spark, ids_of, words, padding):
     pieces = pack_documents(documents(spark, [(1, " the" * words)]), window=8, end_id=70_000)
