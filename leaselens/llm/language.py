@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leaselens.distributed.joins import lookup
+from leaselens.distributed.scratch import scratch_table
 from leaselens.functions.columns import ColumnOrName
 from leaselens.llm.arrays import GOLDEN, Ragged, blocks, folded_points, mix
 from leaselens.llm.columns import text_bytes, unused_name
@@ -31,6 +33,10 @@ _POINT_BITS = 21
 # The weight of a trigram that occurs once.
 _WEIGHT_STEPS = 256
 
+# A text must reach this share of the usual score, less so many standard deviations of the vectors' noise.
+_USUAL_SHARE = 0.5
+_NOISE_MARGIN = 3
+
 _TEXTS_AT_ONCE = 256
 _LETTERS_AT_ONCE = 1 << 20
 _TRIGRAMS_AT_ONCE = 512
@@ -87,16 +93,57 @@ def identify_language(text: ColumnOrName, profiles: LanguageProfiles) -> Column:
 def keep_identified(documents: DataFrame, profiles: LanguageProfiles, min_score: float = 0.05) -> DataFrame:
     """The documents, unchanged, whose ``text`` is in one of the learned languages.
 
-    Unrelated profiles have a cosine of about 0 ± 0.02 at 2,048 dimensions, so the default rejects
-    other scripts and texts without letters, but not short texts. If no language was learned,
+    Scores grow with a text's length, also in an unknown language of the same script. So a text must
+    reach about half of the median score that the documents labelled with its closest language, in
+    ``lang``, have at its length. Length is the number of different trigrams, which repetition doesn't raise.
+
+    Every text must also reach ``min_score``, the only bar for a language without labelled documents here.
+    Unrelated profiles have a cosine of about 0 ± 0.02 at 2,048 dimensions. If no language was learned,
     there is nothing to judge by, and every document with a letter stays.
     """
     if not profiles.languages:
         return documents.filter(F.col("text").rlike(r"\p{L}"))
     use_small_batches(documents.sparkSession)
-    guess = unused_name(documents, "guess")
-    judged = documents.withColumn(guess, identify_language("text", profiles))
-    return judged.filter((F.col(guess).lang_pred != UNDETERMINED) & (F.col(guess).score >= min_score)).drop(guess)
+    guess, kind, usual = (unused_name(documents, stem) for stem in ("guess", "kind", "usual"))
+    # Scoring is the costly part, so it is done once for both the medians and the filter.
+    judged = scratch_table(documents.withColumn(guess, _identify_with_band("text", profiles)))
+    found, label = F.col(guess), F.col("lang") if "lang" in documents.columns else F.lit(None)
+    scores = _usual_scores(judged.filter(found.lang_pred == label).select(f"{guess}.*"))
+    by_kind = scores.select(F.struct("lang_pred", "band").alias(kind), F.col("score").alias(usual))
+
+    own_kind = F.struct(found.lang_pred.alias("lang_pred"), found.band.alias("band"))
+    compared = lookup(judged.withColumn(kind, own_kind), F.broadcast(by_kind), kind, "left")
+    bar = _USUAL_SHARE * F.col(usual) - _NOISE_MARGIN / profiles.prototypes.shape[1] ** 0.5
+    is_known = (found.lang_pred != UNDETERMINED) & (found.score >= F.greatest(bar, F.lit(min_score)))
+    return compared.filter(is_known).drop(guess, kind, usual)
+
+
+def _identify_with_band(text: ColumnOrName, profiles: LanguageProfiles) -> Column:
+    """Like ``identify_language``, with the text's ``band`` of length: the bits of its number of different trigrams."""
+
+    def with_band(counts: pd.DataFrame) -> pa.StructArray:
+        _, bands = np.frexp(np.count_nonzero(counts.to_numpy(), axis=0))
+        fields = [*_closest(counts, profiles).flatten(), pa.array(bands, pa.int32())]
+        return pa.StructArray.from_arrays(fields, ["lang_pred", "score", "band"])
+
+    @F.arrow_udf("lang_pred string, score double, band int")
+    def identify(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([with_band(counts) for counts in count_trigrams(texts)])
+
+    return identify(text_bytes(text))
+
+
+def _usual_scores(guesses: DataFrame) -> DataFrame:
+    """The ``score`` to expect for each ``lang_pred`` of the guesses in every ``band``, whether they reach it or not.
+
+    Scores don't fall with length, and grow at most with its square root. Each band's median thus sets a
+    floor for all bands, and a band that holds nothing but mislabelled texts doesn't vouch for itself.
+    """
+    # Rounded scores have few different values, so their exact median takes little memory.
+    medians = guesses.groupBy("lang_pred", F.col("band").alias("seen")).agg(F.median(F.round("score", 2)).alias("mid"))
+    spread = medians.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(3 * _POINT_BITS))))
+    floor = F.col("mid") * F.pow(2, F.least(F.col("band") - F.col("seen"), F.lit(0)) / 2)
+    return spread.groupBy("lang_pred", "band").agg(F.max(floor).alias("score"))
 
 
 def count_trigrams(texts: pa.Array, max_texts: int = _TEXTS_AT_ONCE) -> Iterator[pd.DataFrame]:

@@ -83,6 +83,18 @@ def test_the_filter_keeps_rows_as_they_are(spark, profiles):
     assert (kept.columns, Counter(values(kept, "doc_id"))) == (rows.columns, {1: 2, None: 1})
 
 
+def test_an_unknown_language_in_the_same_script_goes_and_short_texts_stay(spark, profiles):
+    # Made up for the test: a language that shares two syllables with a learned one. One of its texts is mislabelled.
+    writer, syllables = Writer(6), ["ka", "mi", "yö", "hää", "pu", "dz", "wy", "jo", "xe", "fa", "zu", "ot", "by", "ux"]
+    foreign = [" ".join("".join(writer.choices(syllables, k=3)) for _ in range(size)) for size in (30, 100, 2000)]
+    short = [(writer.text(size, lang), None) for lang in SYLLABLES for size in (1, 2, 5)]
+    known = [*TRAINING, *((number, *row) for number, row in enumerate(short, 100))]
+    assert all(score > 0.05 for _, score in guesses(spark, foreign, profiles))
+
+    kept = keep_identified(documents(spark, [*known, *zip((200, 201, 202), foreign, (None, None, "aa"))]), profiles)
+    assert sorted(values(kept, "doc_id")) == [row[0] for row in known]
+
+
 def test_without_labels_nothing_is_identified_and_nothing_with_letters_is_dropped(spark):
     nothing = learn_profiles(documents(spark, []))
     assert guesses(spark, ["text"], nothing) == [("und", 0.0)]
