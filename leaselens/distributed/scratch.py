@@ -1,11 +1,26 @@
-"""Intermediate results in the cluster's shared folder, where they outlive any executor."""
+"""Intermediate results in the cluster's shared folder, where they outlive any executor.
 
+They last as long as the application, unless they are made within a ``scratch_scope``. A job that runs
+for ever does each batch in a scope of its own, so its scratch space doesn't grow with its age.
+"""
+
+import logging
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
-from leaselens.sources.files import temporary_folder
+from leaselens.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The folders that were made in the innermost open scope.
+_made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
+
+_logger = logging.getLogger(__name__)
+
 
 def is_single_machine(spark: SparkSession) -> bool:
     """Whether all tasks run in this process, as with ``local[8]``."""
@@ -14,25 +29,60 @@ def is_single_machine(spark: SparkSession) -> bool:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``; without one, a new folder in the session's warehouse."""
+    """The folder named by ``spark.checkpoint.dir``; without one, a new folder in the session's warehouse.
+
+    Raises RuntimeError on a cluster whose warehouse is a local folder, which its machines needn't share.
+    """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        folder = temporary_folder(spark, spark.conf.get("spark.sql.warehouse.dir"))
+        warehouse = files.qualified(spark, spark.conf.get("spark.sql.warehouse.dir"))
+        if warehouse.startswith("file:") and not is_single_machine(spark):
+            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share; {warehouse} is local")
+        folder = files.new_folder(spark, warehouse)
+        files.remove_at_exit(spark, folder)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch data made in the block when it ends, well or badly. No DataFrame on it may be used later.
+
+    Scopes nest, and reach into the threads of ``run_together``. What other threads make meanwhile is left alone.
+    """
+    made: list[str] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            try:
+                files.remove(spark, folder)
+            except Py4JError:
+                _logger.warning("could not remove the scratch folder %s", folder, exc_info=True)
+
+
 def scratch_folder(spark: SparkSession) -> str:
-    """A new folder in the shared folder that lasts as long as this application."""
-    return temporary_folder(spark, shared_folder(spark))
+    """A new, empty folder in the shared folder."""
+    folder = files.new_folder(spark, shared_folder(spark))
+    if (made := _made_in_scope.get()) is None:
+        files.remove_at_exit(spark, folder)
+    else:
+        made.append(folder)
+    return folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once, into a reliable checkpoint, for a plan that reads them several times."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    saved = rows.checkpoint()
+    if (made := _made_in_scope.get()) is not None:
+        # Left to itself, Spark frees a checkpoint only after a garbage collection, and only if it is set up to.
+        made.append(saved._jdf.logicalPlan().rdd().getCheckpointFile().get())
+    return saved
 
 
 def scratch_table(rows: DataFrame) -> DataFrame:
@@ -41,6 +91,13 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     That suits copies of a whole feed, and loops: a checkpoint keeps the size estimate of its plan,
     and estimates multiply in every join until planning takes longer than the work.
     """
-    path = f"{scratch_folder(rows.sparkSession)}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return scratch_result(rows.sparkSession, lambda: rows)
+
+
+def scratch_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """The result of ``compute`` as a ``scratch_table``. The scratch data that it took to get there is removed."""
+    path = f"{scratch_folder(spark)}/rows"
+    with scratch_scope(spark):
+        rows = compute()
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

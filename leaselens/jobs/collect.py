@@ -98,7 +98,7 @@ def backfill_registry(
     ranges = range_conditions("seq", registry.recall("backfill.cuts"))
     unfinished = range(registry.recall("backfill.done", 0), len(ranges))
     for index in unfinished[:stop_after]:
-        with registry.transaction():
+        with registry.step():
             merge_history(registry, entries.filter(ranges[index]), vendors)
             registry.note("backfill.done", index + 1)
     return len(ranges) - registry.recall("backfill.done", 0)

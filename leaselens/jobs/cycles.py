@@ -19,7 +19,7 @@ def collect_responses(
     registry: Store, lease_docs: DataFrame, system_docs: DataFrame, vendors: DataFrame, interface: str = ALL_INTERFACES
 ) -> None:
     """Collect the lease and system responses that no earlier run took, and publish both as one version."""
-    with registry.transaction():
+    with registry.step():
         run_together(
             registry.spark,
             lambda: collect_new_responses(registry, lease_docs, vendors, interface),
@@ -69,7 +69,7 @@ def nightly_cycle(
     night = as_of.isoformat()
     unfinished = [name for name in jobs if registry.recall(f"nightly.{name}") != night]
     for name in unfinished:
-        with registry.transaction():
+        with registry.step():
             jobs[name]()
             registry.note(f"nightly.{name}", night)
     return unfinished

@@ -62,7 +62,7 @@ def export_on_timer(
     doubles nothing. Use a clock without daylight saving, or exports pause while an hour repeats.
     """
     for tick in ticks:
-        with outbox.transaction():
+        with outbox.step():
             if tick.isoformat() > outbox.recall("last_tick", ""):
                 add_timed_export(outbox, tick, current_messages(registry, tick, settings))
                 outbox.note("last_tick", tick.isoformat())

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -25,7 +26,7 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One cycle generates more classes than the default cache holds, so every batch would compile them anew.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Long-running streams checkpoint in every batch; let Spark drop the files once they are unused.
+    # Let Spark drop the checkpoints made outside a scratch scope once they are unused.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     **STATE_SETTINGS,
 }
@@ -53,10 +54,10 @@ def run_together(spark: SparkSession, *tasks: Callable[[], T]) -> list[T]:
     """Run independent actions at once and return their results in order.
 
     All tasks have ended by the time a failure is raised. Job groups and tags carry over to the
-    threads, so cancelling the caller's jobs cancels these too.
+    threads, so cancelling the caller's jobs cancels these too. So does the caller's scratch scope.
     """
     if len(tasks) < 2:
         return [task() for task in tasks]
     with ThreadPoolExecutor(len(tasks)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(task)) for task in tasks]
     return [future.result() for future in futures]

@@ -11,6 +11,12 @@ def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as Spark understands it: absolute, and with the scheme of the default file system if it has none."""
+    file_system, target = _resolve(spark, path)
+    return file_system.makeQualified(target).toString()
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob, sorted by name."""
     file_system, glob = _resolve(spark, pattern)
@@ -52,10 +58,21 @@ def publish(spark: SparkSession, path: str, text: str) -> None:
     move(spark, draft, path)
 
 
-def temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Make a new folder under ``parent`` that is removed again when this application ends."""
+def new_folder(spark: SparkSession, parent: str) -> str:
+    """Make a folder under ``parent`` whose name nobody else has."""
     path = f"{parent.rstrip('/')}/leaselens-{uuid4().hex}"
     file_system, folder = _resolve(spark, path)
     file_system.mkdirs(folder)
-    file_system.deleteOnExit(folder)
     return path
+
+
+def remove(spark: SparkSession, own_folder: str) -> None:
+    """Remove a scratch folder that this application made."""
+    file_system, folder = _resolve(spark, own_folder)
+    file_system.delete(folder, True)
+
+
+def remove_at_exit(spark: SparkSession, own_folder: str) -> None:
+    """Like ``remove``, but only when this application ends."""
+    file_system, folder = _resolve(spark, own_folder)
+    file_system.deleteOnExit(folder)

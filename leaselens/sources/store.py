@@ -17,7 +17,7 @@ such as HDFS, makes that certain; elsewhere, run one writer per location.
 import json
 import logging
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from copy import deepcopy
 from dataclasses import asdict, dataclass, field
 from functools import partial, reduce
@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from leaselens.distributed.scratch import scratch_scope
 from leaselens.session import run_together
 from leaselens.sources import files
 
@@ -94,6 +95,12 @@ class Store:
         finally:
             self._open = None
 
+    @contextmanager
+    def step(self) -> Iterator[None]:
+        """A transaction whose scratch data is removed once it is published. Within another, it only joins that."""
+        with nullcontext() if self._open else scratch_scope(self.spark), self.transaction():
+            yield
+
     @property
     def version(self) -> int:
         """How many changes have been published."""

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from leaselens.distributed.scratch import scratch_scope
 from leaselens.sources.store import Store, WriteConflict
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -25,9 +26,14 @@ class Schedule:
     interval: str | None = None
 
     def start(self, stream: DataFrame, handle: BatchHandler, output_mode: str = "append") -> StreamingQuery:
-        """Start handing the stream's batches, with their numbers, to ``handle``."""
+        """Start handing the stream's batches, with their numbers, to ``handle``. Its scratch data lasts one batch."""
+
+        def handle_in_scope(batch: DataFrame, number: int) -> None:
+            with scratch_scope(stream.sparkSession):
+                handle(batch, number)
+
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle).trigger(**trigger)
+        writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle_in_scope).trigger(**trigger)
         return writer.start(checkpointLocation=self.checkpoint)
 
 

@@ -5,7 +5,6 @@ from fractions import Fraction
 from itertools import combinations, groupby, pairwise
 from operator import itemgetter
 from random import Random
-from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import Window
@@ -23,7 +22,6 @@ from leaselens.distributed.ordering import (
     with_previous,
 )
 from leaselens.distributed.ranges import even_cuts, range_conditions
-from leaselens.distributed.scratch import shared_folder
 from leaselens.distributed.similarity import similar_pairs, similarity_components
 from tests.helpers import bag, settings
 
@@ -218,13 +216,3 @@ def test_candidates_grow_in_proportion_to_a_ring_of_families(spark, monkeypatch)
         found = similarity_components(members(spark, ring), Fraction(4, 5)).collect()
         assert dict(found) == {number: number % 4 for number in ring}
     assert counts[1] < 2.3 * counts[0]
-
-
-def test_the_shared_folder_comes_from_the_settings(spark, monkeypatch):
-    assert shared_folder(spark) == spark.conf.get("spark.checkpoint.dir")
-
-    chosen = []
-    context = SimpleNamespace(getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
-    session = SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "hdfs://cluster/warehouse"})
-    monkeypatch.setattr("leaselens.distributed.scratch.temporary_folder", lambda _, parent: f"{parent}/new")
-    assert [shared_folder(session)] == chosen == ["hdfs://cluster/warehouse/new"]
