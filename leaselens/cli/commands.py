@@ -15,6 +15,7 @@ from leaselens.operators.leases import accepted_leases
 from leaselens.plans.catalog import all_plans
 from leaselens.schemas import REGISTRY
 from leaselens.sources.database import configured_database
+from leaselens.sources.outbox import read_latest_export
 from leaselens.sources.registry import describe_registry, load_registry
 from leaselens.sources.tables import read_forms, read_table
 from leaselens.streaming import leases as lease_streams
@@ -150,11 +151,18 @@ def fill_outbox(call: Invocation) -> None:
     export.fill_outbox(call.store("registry"), call.store("outbox"), call.as_of(), call.export_settings())
 
 
-@_command("--registry", "--outbox", "--every", "--stop-after", "--per-ip", "--max-logins")
+@_command("--registry", "--outbox", "--every", "--stop-after", "--keep-ticks", "--per-ip", "--max-logins")
 def export_on_timer(call: Invocation) -> None:
     """Add the full mapping to the timed outbox at a fixed interval, whether or not anything has landed."""
     ticks = islice(export.clock_ticks(timedelta(seconds=call.options.every)), call.options.stop_after)
-    export.export_on_timer(call.store("registry"), call.store("outbox"), ticks, call.export_settings())
+    stores = call.store("registry"), call.store("outbox")
+    export.export_on_timer(*stores, ticks, call.export_settings(), call.options.keep_ticks)
+
+
+@_command("--outbox", "--output")
+def latest_export(call: Invocation) -> None:
+    """Show or copy out the messages of the timed outbox's last tick."""
+    _deliver(call, read_latest_export(call.store("outbox")))
 
 
 @_command("--registry", "--outbox", "--system-docs", *_LEASES, *_EXPORT)

@@ -76,6 +76,7 @@ OPTIONS = {
     "--overwrite": _flag("replace the tables that are there"),
     "--traffic": _path("logged traffic records, as Parquet"),
     "--every": _number("seconds between exports", int(EXPORT_INTERVAL.total_seconds())),
+    "--keep-ticks": _number("earlier ticks to keep beside the latest; without it, all"),
     "--group": {"help": "the group whose members or candidates to list"},
     "listing": {"choices": LISTINGS, "help": "the list to show"},
     "table": {"nargs": "?", "help": "the table to show; without it, all tables are listed"},

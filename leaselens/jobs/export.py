@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from leaselens.operators.groups import group_rosters
 from leaselens.operators.identity import exported_devices
 from leaselens.operators.messages import DEFAULT_MAX_LOGINS, build_update_messages
-from leaselens.sources.outbox import add_timed_export, write_outbox, write_xml_messages
+from leaselens.sources.outbox import add_timed_export, last_tick, write_outbox, write_xml_messages
 from leaselens.sources.registry import load_groups
 from leaselens.sources.store import Store
 
@@ -53,19 +53,24 @@ def fill_outbox(registry: Store, outbox: Store, as_of: datetime, settings: Expor
 
 
 def export_on_timer(
-    registry: Store, outbox: Store, ticks: Iterable[datetime], settings: ExportSettings = DEFAULT_EXPORT
+    registry: Store,
+    outbox: Store,
+    ticks: Iterable[datetime],
+    settings: ExportSettings = DEFAULT_EXPORT,
+    keep: int | None = None,
 ) -> None:
     """At every tick, add the full mapping of the registry as then saved to the timed outbox, changed or not.
 
     So logins don't lapse on the firewall while the feed is quiet, and edits and ageing still reach it.
     A tick is saved together with its export, and is skipped unless it is later than the last one, so a restart
     doubles nothing. Use a clock without daylight saving, or exports pause while an hour repeats.
+    With ``keep``, the outbox holds only so many earlier ticks beside the latest.
     """
     for tick in ticks:
         with outbox.step():
-            if tick.isoformat() > outbox.recall("last_tick", ""):
-                add_timed_export(outbox, tick, current_messages(registry, tick, settings))
-                outbox.note("last_tick", tick.isoformat())
+            last = last_tick(outbox)
+            if last is None or tick > last:
+                add_timed_export(outbox, tick, current_messages(registry, tick, settings), keep)
 
 
 def clock_ticks(

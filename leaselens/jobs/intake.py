@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from leaselens.distributed.joins import lookup
 from leaselens.distributed.ranges import within_range_of
 from leaselens.distributed.scratch import materialize, scratch_table
+from leaselens.functions.times import day_of
 from leaselens.operators.leases import sift_entries
 from leaselens.operators.rejects import rejected_rows
 from leaselens.operators.status import latest_and_rejected
@@ -21,8 +22,8 @@ LEASE_ARCHIVE = "leases"
 
 _LAYOUTS = {"lease_docs": LEASE_ENTRY, "system_docs": SYSTEM_INFO}
 
-# The archive has a partition for each polling day, like day-2024-01-30.
-_BY_DAY = "concat_ws('-', 'day', date(polled_at))"
+# The column by which the archive is partitioned: the day of the poll.
+_DAY = "polled_on"
 
 
 def first_deliveries(store: Store, feed: str, documents: DataFrame) -> DataFrame:
@@ -72,23 +73,28 @@ def admit_latest_snapshots(store: Store, documents: DataFrame) -> DataFrame:
 def archive_entries(archive: Store, entries: DataFrame) -> None:
     """Rewrite a history of text entries as the typed table ``leases``, which is far cheaper to scan.
 
-    The entries are parsed and written once. Bad ones go to a partition of their own, and from there to the quarantine.
+    The entries are parsed and written once. Bad ones go to the partition without a day, and on to the quarantine.
     """
-    sifted = sift_entries(entries)
+    sifted = sift_entries(entries).withColumn(_DAY, F.when(F.isnull("rejected"), day_of("polled_at")))
     with archive.transaction():
-        archive.create(LEASE_ARCHIVE, sifted.schema, partitioning=f"IF(rejected IS NULL, {_BY_DAY}, 'rejected')")
+        archive.create(LEASE_ARCHIVE, sifted.schema, partition_by=_DAY)
         archive.replace(LEASE_ARCHIVE, sifted)
-    quarantine(archive, "raw_leases", rejected_rows(archive.read(LEASE_ARCHIVE, "rejected")))
+    quarantine(archive, "raw_leases", rejected_rows(archive.read(LEASE_ARCHIVE).filter(F.isnull(_DAY))))
 
 
 def extend_archive(archive: Store, leases: DataFrame) -> None:
     """Add typed leases to the table ``leases``."""
+    dated = leases.withColumn(_DAY, day_of("polled_at"))
     with archive.transaction():
-        archive.create(LEASE_ARCHIVE, leases.schema, partitioning=_BY_DAY)
-        archive.log(LEASE_ARCHIVE, leases)
+        archive.create(LEASE_ARCHIVE, dated.schema, partition_by=_DAY)
+        archive.log(LEASE_ARCHIVE, dated)
 
 
 def read_archive(archive: Store, days: Iterable[date] | None = None) -> DataFrame:
-    """The archived leases, or only those polled on these days. The files of other days aren't even listed."""
-    partitions = "day*" if days is None else f"day-{{{','.join(day.isoformat() for day in days)}}}"
-    return archive.read(LEASE_ARCHIVE, partitions).drop("rejected")
+    """The archived leases, or only those polled on these days. The files of other days aren't opened."""
+    rows = archive.read(LEASE_ARCHIVE)
+    if "rejected" in rows.columns:
+        rows = rows.filter(F.isnull("rejected"))
+    if days is not None:
+        rows = rows.filter(F.col(_DAY).isin(list(days)))
+    return rows.drop("rejected", _DAY)

@@ -6,6 +6,7 @@ The library sends nothing and stores no credentials; delivery is left to whateve
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from leaselens.functions.times import moment
 from leaselens.operators.messages import with_encoded_form
@@ -26,16 +27,35 @@ def read_outbox(outbox: Store) -> DataFrame:
     return outbox.read(_OUTBOX)
 
 
-def add_timed_export(outbox: Store, tick: datetime, messages: DataFrame) -> None:
-    """Keep the messages of one tick beside those of earlier ticks, each with its ``tick`` and URL-encoded form."""
-    outbox.log(_TIMED_OUTBOX, with_encoded_form(messages).withColumn("tick", moment(tick)))
+def add_timed_export(outbox: Store, tick: datetime, messages: DataFrame, keep: int | None = None) -> None:
+    """Store the messages of the latest ``tick``, with their URL-encoded form, as a partition of their own.
+
+    Earlier ticks are never rewritten. They all stay in the table, or else the last ``keep`` of them.
+    """
+    rows = with_encoded_form(messages).withColumn("tick", moment(tick))
+    with outbox.transaction():
+        outbox.create(_TIMED_OUTBOX, rows.schema, partition_by="tick")
+        outbox.append(_TIMED_OUTBOX, rows, keep)
+        outbox.note("last_tick", tick.isoformat())
+
+
+def last_tick(outbox: Store) -> datetime | None:
+    """The tick of the latest timed export, even if that had nothing to send."""
+    noted = outbox.recall("last_tick")
+    return noted and datetime.fromisoformat(noted)
 
 
 def read_timed_outbox(outbox: Store) -> DataFrame:
-    """The messages of all ticks. A sender takes those of the latest."""
+    """The messages of all ticks."""
     return outbox.read(_TIMED_OUTBOX)
 
 
+def read_latest_export(outbox: Store) -> DataFrame:
+    """The messages of the last tick, which are those to send. No file of an earlier tick is opened."""
+    with outbox.transaction():
+        return read_timed_outbox(outbox).filter(F.col("tick") == moment(last_tick(outbox)))
+
+
 def write_xml_messages(folder: Store, messages: DataFrame) -> None:
     """Store the messages as text files, one XML document to a line."""
     documents = messages.select("xml")

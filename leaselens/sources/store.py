@@ -3,7 +3,7 @@
 Plain Parquet has no transactions, so files are never changed in place. Every write goes to a new
 folder, and a small JSON manifest, published last, says which folders make up each table::
 
-    <location>/devices/00000007-3fa85f64/part-....parquet
+    <location>/devices/write=00000007-3fa85f64/part-....parquet
     <location>/_versions/00000007.json
 
 Readers follow the newest manifest, so a job that stops halfway leaves nothing they can see. A
@@ -25,17 +25,15 @@ from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from leaselens.distributed.scratch import scratch_scope
 from leaselens.session import run_together
 from leaselens.sources import files
+from leaselens.sources.layout import Layout
 
 MAX_LOG_PARTS = 32
 
-_PARTITION = "partition"
-
 _logger = logging.getLogger(__name__)
 
 
@@ -44,12 +42,9 @@ class WriteConflict(Exception):
 
 
 @dataclass
-class _Table:
-    columns: dict[str, str]
-    format: str = "parquet"
+class _Table(Layout):
     folders: list[str] = field(default_factory=list)
     linked: list[str] = field(default_factory=list)
-    partitioning: str | None = None
     folded: int = 0
 
 
@@ -115,18 +110,16 @@ class Store:
         table = self._manifest().tables.get(name)
         return self._paths(table) if table else []
 
-    def read(self, name: str, partitions: str | None = None) -> DataFrame:
-        """A table as it is now, or only the ``partitions`` that match a glob. Later writes don't disturb the result."""
+    def read(self, name: str) -> DataFrame:
+        """A table as it is now. Later writes don't disturb the result."""
         table = self._manifest().tables.get(name)
         if table is None:
             raise LookupError(f"there is no table {name!r} in {self.location}")
-        paths = self._paths(table)
-        if partitions is not None:
-            if not table.partitioning:
-                raise ValueError(f"the table {name!r} has no partitions")
-            patterns = [f"{path}/{_PARTITION}={partitions}" for path in paths]
-            paths = [path for pattern in patterns for path in files.matching_paths(self.spark, pattern)]
-        return self._load(table, paths)
+        return table.load(self.spark, f"{self.location}/{name}", self._paths(table))
+
+    def layout(self, name: str) -> Layout:
+        """How an existing table lies in its folders."""
+        return self._manifest().tables[name]
 
     def recall(self, key: str, default: Any = None) -> Any:
         """The value of a note, including one made earlier in the open transaction."""
@@ -137,26 +130,27 @@ class Store:
         with self.transaction() as change:
             change.draft.notes[key] = value
 
-    def create(self, name: str, schema: StructType, format: str = "parquet", partitioning: str | None = None) -> None:
-        """Create an empty table unless it exists. Later writes are cast to this schema.
-
-        ``partitioning`` is a SQL expression. Each write puts the rows of each of its values in a folder of their own.
-        """
+    def create(self, name: str, schema: StructType, format: str = "parquet", partition_by: str | None = None) -> None:
+        """Create an empty table unless it exists. Later writes are cast to this schema."""
         with self.transaction() as change:
             columns = {column.name: column.dataType.simpleString() for column in schema}
-            change.draft.tables.setdefault(name, _Table(columns, format, partitioning=partitioning))
+            change.draft.tables.setdefault(name, _Table(columns, format, partition_by))
 
     def link(self, name: str, path: str) -> None:
         """Add existing files to a table without copying them. They are only ever read."""
         with self.transaction() as change:
-            change.draft.tables[name].linked.append(path)
+            table = change.draft.tables[name]
+            table.linked, table.buckets = [*table.linked, path], 0
 
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows to a table, creating it if need be."""
+    def append(self, name: str, rows: DataFrame, keep: int | None = None) -> None:
+        """Add rows to a table, creating it if need be. With ``keep``, only so many earlier writes stay part of it."""
         with self.transaction() as change:
             self.create(name, rows.schema)
-            columns = [F.col(column).cast(kind) for column, kind in change.draft.tables[name].columns.items()]
-            change.writes.setdefault(name, []).append(rows.select(*columns))
+            table = change.draft.tables[name]
+            table.buckets = 0
+            if keep is not None:
+                del table.folders[: max(len(table.folders) - keep, 0)]
+            change.writes.setdefault(name, []).append(rows)
 
     def log(self, name: str, rows: DataFrame) -> None:
         """Like ``append``, for tables that grow in every batch. Recent parts are folded into one, which then stays."""
@@ -164,31 +158,25 @@ class Store:
             self.append(name, rows)
             table = change.draft.tables[name]
             if len(recent := table.folders[table.folded :]) >= MAX_LOG_PARTS:
-                self.append(name, self._load(table, [f"{self.location}/{folder}" for folder in recent]))
+                paths = [f"{self.location}/{folder}" for folder in recent]
+                self.append(name, table.load(self.spark, f"{self.location}/{name}", paths))
                 del table.folders[table.folded :]
                 table.folded += 1
 
-    def replace(self, name: str, rows: DataFrame) -> None:
-        """Make the rows the whole content of a table, creating it if need be."""
+    def replace(self, name: str, rows: DataFrame, bucket_by: str | None = None, buckets: int = 0) -> None:
+        """Make the rows the whole content of a table, creating it if need be. Buckets last until its next change."""
         with self.transaction() as change:
             change.writes.pop(name, None)
-            self.append(name, rows)
+            self.append(name, rows, keep=0)
             table = change.draft.tables[name]
-            table.folders, table.linked, table.folded = [], [], 0
+            table.linked, table.folded, table.bucket_by, table.buckets = [], 0, bucket_by, buckets
 
     def unused_folders(self) -> list[str]:
         """Folders of older versions and failed runs. They can be removed once no job is running."""
         used = tuple(f"/{folder}" for table in self._manifest().tables.values() for folder in table.folders)
-        written = files.matching_paths(self.spark, f"{self.location}/*/{'[0-9]' * 8}-{'[0-9a-f]' * 8}")
+        written = files.matching_paths(self.spark, f"{self.location}/*/write=*")
         return [path for path in written if not path.endswith(used)]
 
-    def _load(self, table: _Table, paths: list[str]) -> DataFrame:
-        if paths:
-            schema = ", ".join(f"`{column}` {kind}" for column, kind in table.columns.items())
-            return self.spark.read.load(paths, table.format, schema, recursiveFileLookup=bool(table.partitioning))
-        nulls = [F.lit(None).cast(kind).alias(column) for column, kind in table.columns.items()]
-        return self.spark.range(0).select(*nulls).limit(0)
-
     def _paths(self, table: _Table) -> list[str]:
         return table.linked + [f"{self.location}/{folder}" for folder in table.folders]
 
@@ -223,13 +211,10 @@ class Store:
         draft.version += 1
         saves = []
         for name, parts in change.writes.items():
-            table, folder = draft.tables[name], f"{name}/{draft.version:08d}-{uuid4().hex[:8]}"
+            table, folder = draft.tables[name], f"{name}/write={draft.version:08d}-{uuid4().hex[:8]}"
             table.folders.append(folder)
-            rows = reduce(DataFrame.unionByName, parts)
-            writer = rows.write
-            if table.partitioning:
-                writer = rows.withColumn(_PARTITION, F.expr(table.partitioning)).write.partitionBy(_PARTITION)
-            saves.append(partial(writer.save, f"{self.location}/{folder}", table.format))
+            rows = reduce(DataFrame.union, map(table.conform, parts))
+            saves.append(partial(table.save, rows, f"{self.location}/{folder}"))
         run_together(self.spark, *saves)
         manifest = json.dumps(asdict(draft), indent=1)
         try:

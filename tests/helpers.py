@@ -109,6 +109,16 @@ def values(frame, name):
     return [row[0] for row in frame.select(name).collect()]
 
 
+def files_read(frame):
+    """How many files the DataFrame's only scan opens."""
+    frame.collect()
+    return frame._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numFiles").value()
+
+
+def physical_plan(frame):
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 @contextmanager
 def settings(spark, changes):
     before = {key: spark.conf.get(key, None) for key in changes}

@@ -67,7 +67,7 @@ def test_single_jobs(run, opened):
     assert sorted(values(read_outbox(opened("outbox")), "chunk")) == ["10.0.0.0", "lab"]
     assert "007" in run("show firewall_status --store @/registry")
     assert "quarantine_forms" in run("show --store @/registry")
-    assert "/devices/00000001-" in run("list-unused --store @/registry")
+    assert "/devices/write=00000001-" in run("list-unused --store @/registry")
 
 
 @pytest.mark.parametrize("command", ["refresh", "stream-refresh --checkpoint @/checkpoint --max-files 5"])
@@ -129,6 +129,7 @@ def test_browsing_the_timer_and_traffic(run, opened):
     assert "0.0.0.9" in run(f"browse group_candidates {REGISTRY} --group LAB {NOW}")
     run(f"export-on-timer {REGISTRY} --outbox @/outbox --every 1 --stop-after 2")
     assert names(read_timed_outbox(opened("outbox"))) == ["lab", "lab"]
+    assert run("latest-export --outbox @/outbox").count("|group|") == 1
     run(f"attribute-traffic --store @/results {REGISTRY} --traffic @/traffic.parquet --raw-leases @/raw_leases.parquet")
     assert values(opened("results").read("traffic_usage"), "subject") == ["laptop"]
 

@@ -29,6 +29,7 @@ from tests.helpers import (
     assert_rows,
     bag,
     entry,
+    files_read,
     fill_registry,
     load_tables,
     run_sql,
@@ -294,7 +295,7 @@ def test_the_archive_is_written_once_and_read_by_day(spark, store):
     intake.archive_entries(store, table(spark, "raw_leases", [good, early, entry(3, " cc", "nowhere ", AS_OF)]))
 
     one_day = intake.read_archive(store, [date(2024, 1, 5), date(2024, 1, 6)])
-    assert (values(one_day, "seq"), len(one_day.inputFiles())) == ([2], 1)
+    assert (values(one_day, "seq"), files_read(one_day)) == ([2], 1)
     assert sorted(values(intake.read_archive(store), "seq")) == [1, 2]
     assert read_quarantine(store, "raw_leases").select("mac", "ip", "reject_reason").collect() == [
         (" cc", "nowhere ", "bad_ip")
