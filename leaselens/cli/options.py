@@ -4,8 +4,7 @@ from argparse import Namespace
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql import DataFrame, SparkSession
 
 from leaselens.jobs.browse import LISTINGS
 from leaselens.jobs.export import EXPORT_INTERVAL, ExportSettings
@@ -17,7 +16,7 @@ from leaselens.plans.catalog import all_plans
 from leaselens.schemas import FORMS, TABLES
 from leaselens.sources.database import configured_database
 from leaselens.sources.installation import DumpFolder, Installation, InstalledDatabase
-from leaselens.sources.responses import read_response_files
+from leaselens.sources.responses import list_response_files, stream_response_files
 from leaselens.sources.store import Store
 from leaselens.streaming.runner import Schedule, landing_reader
 
@@ -96,12 +95,18 @@ class Invocation:
         return Store(self.spark, getattr(self.options, option))
 
     def feed(self, name: str) -> DataFrame:
-        """The input table that the option of the same name points at."""
-        return self._read(self.spark.read, name)
+        """The input table that the option of the same name points at. XML files are only listed."""
+        path = getattr(self.options, name)
+        if self._is_xml_files(name):
+            return list_response_files(self.spark, path)
+        return self.spark.read.schema(TABLES[name]).parquet(path)
 
     def stream(self, name: str) -> DataFrame:
         """The same as a stream of landing files."""
-        return self._read(landing_reader(self.spark, self.options.max_files), name)
+        reader, path = landing_reader(self.spark, self.options.max_files), getattr(self.options, name)
+        if self._is_xml_files(name):
+            return stream_response_files(reader, path).select(*TABLES[name].names)
+        return reader.schema(TABLES[name]).parquet(path)
 
     def form_stream(self) -> DataFrame:
         """The landing forms."""
@@ -129,8 +134,5 @@ class Invocation:
         """The stream's checkpoint and interval."""
         return Schedule(self.options.checkpoint, self.options.interval)
 
-    def _read(self, reader: DataFrameReader | DataStreamReader, name: str) -> DataFrame:
-        path = getattr(self.options, name)
-        if "xml" in TABLES[name].names and self.options.xml_files:
-            return read_response_files(reader, path).select(*TABLES[name].names)
-        return reader.schema(TABLES[name]).parquet(path)
+    def _is_xml_files(self, name: str) -> bool:
+        return "xml" in TABLES[name].names and self.options.xml_files

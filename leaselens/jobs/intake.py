@@ -15,7 +15,7 @@ from leaselens.operators.rejects import rejected_rows
 from leaselens.operators.status import latest_and_rejected
 from leaselens.schemas import FEEDS
 from leaselens.sources.quarantine import quarantine
-from leaselens.sources.responses import LEASE_ENTRY, SYSTEM_INFO, parsed_rows, split_responses
+from leaselens.sources.responses import LEASE_ENTRY, SYSTEM_INFO, opened, parsed_rows, split_responses
 from leaselens.sources.store import Store
 
 LEASE_ARCHIVE = "leases"
@@ -44,7 +44,7 @@ def first_deliveries(store: Store, feed: str, documents: DataFrame) -> DataFrame
 
 def split_feed(feed: str, documents: DataFrame) -> DataFrame:
     """``split_responses`` for the documents of ``lease_docs`` or ``system_docs``."""
-    return split_responses(documents.select(*FEEDS[feed].names), _LAYOUTS[feed])
+    return split_responses(opened(documents).select(*FEEDS[feed].names), _LAYOUTS[feed])
 
 
 def extract_rows(store: Store, feed: str, documents: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """The XML responses that a poller has landed, cut into rows.
 
 A table of *documents* has ``doc_id`` (arrival order), ``xml`` and any other columns, which pass
-through. Rows that share a ``doc_id`` are copies of one delivery.
+through. Rows that share a ``doc_id`` are copies of one delivery. A listing of files can stand in for
+documents anywhere; its files are opened only when their turn comes to be parsed.
 
 Spark's XML reader doesn't fit here. ``from_xml`` needs a fixed path to the elements, while they may
 lie at any depth and their order across depths decides ties; the file source keeps the elements
@@ -13,13 +14,15 @@ from typing import NamedTuple
 from xml.etree import ElementTree
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from leaselens.distributed.scratch import scratch_table
+from leaselens.functions.columns import ColumnOrName
 from leaselens.functions.text import stripped
 from leaselens.schemas import STATUS_FIELDS
+from leaselens.sources.listing import list_files, with_content
 
 
 class Layout(NamedTuple):
@@ -34,41 +37,43 @@ SYSTEM_INFO = Layout(
     "system", {name: name.replace("_date", "_release_date").replace("_", "-") for name in STATUS_FIELDS}
 )
 
-_XML_FILES = {"pathGlobFilter": "*.xml", "recursiveFileLookup": True}
 _FILE_NAME = r"/(-?[0-9]+)(?:_([0-9-]+)T([0-9.-]+))?\.xml\z"
 
 
-def read_response_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """Read a folder of XML files as documents, through ``spark.read`` or ``spark.readStream``.
+def list_response_files(spark: SparkSession, folder: str) -> DataFrame:
+    """A folder of XML files as documents that have a ``file_path`` and ``file_size`` in place of their ``xml``.
 
     A file is named ``17.xml`` or ``17_2024-01-30T10-00-00.xml``: its ``doc_id``, then ``polled_at``,
     which otherwise is the time the file was written. A parent folder like ``interface=ethernet1%2F2``
-    gives the ``interface``. A file without a single byte is an empty document; a stream never sees one.
+    gives the ``interface``. A file without a single byte is an empty document.
     """
-    scan = reader.text(folder, wholetext=True, **_XML_FILES)
-    files = scan.select("_metadata.file_path", "_metadata.file_modification_time", F.col("value").alias("xml"))
-    if not scan.isStreaming:
-        files = files.unionByName(_empty_files(scan, folder), allowMissingColumns=True)
-    number, day, clock = (F.regexp_extract("file_path", _FILE_NAME, group) for group in (1, 2, 3))
-    named_time = F.concat_ws(" ", day, F.translate(clock, "-", ":")).try_cast("timestamp_ntz")
-    interface = F.get(F.regexp_extract_all("file_path", F.lit("/interface=([^/]*)/")), 0)
-    return files.select(
-        number.try_cast("long").alias("doc_id"),
-        # The path is a URI, so the escapes in the folder's name are escaped once more.
-        _unescaped(_unescaped(interface)).alias("interface"),
-        F.coalesce(named_time, F.col("file_modification_time").cast("timestamp_ntz")).alias("polled_at"),
-        "xml",
-    )
+    return list_files(spark, folder, ".xml").select(*_delivery("file_path", "modified_at"), "file_path", "file_size")
+
+
+def opened(documents: DataFrame) -> DataFrame:
+    """Documents with their ``xml``, which is read now if they are a listing."""
+    if "xml" in documents.columns:
+        return documents
+    return with_content(documents, "xml").withColumn("xml", F.col("xml").cast("string")).drop("file_path", "file_size")
 
 
-def _empty_files(scan: DataFrame, folder: str) -> DataFrame:
-    """The ``file_path`` of the files that Spark lists but leaves out of every scan. No file is opened."""
-    spark = scan.sparkSession
-    listed = spark.createDataFrame(pa.table({"file_path": pa.array(scan.inputFiles(), pa.string())}))
-    filled = spark.read.load(folder, "binaryFile", **_XML_FILES).select("_metadata.file_path")
-    # The two spell the scheme with different numbers of slashes.
-    place = F.regexp_replace("file_path", r"\A\w+:/+", "").alias("place")
-    return listed.select("*", place).join(filled.select(place), "place", "left_anti").drop("place")
+def stream_response_files(reader: DataStreamReader, folder: str) -> DataFrame:
+    """The documents of ``list_response_files`` as they land. Spark's file streams never show a file without a byte."""
+    scan = reader.text(folder, wholetext=True, pathGlobFilter="*.xml", recursiveFileLookup=True)
+    # The path is a URI, so the escapes in the folders' names are escaped once more.
+    path = _unescaped(F.col("_metadata.file_path"))
+    return scan.select(*_delivery(path, "_metadata.file_modification_time"), F.col("value").alias("xml"))
+
+
+def _delivery(path: ColumnOrName, modified_at: str) -> list[Column]:
+    number, day, clock = (F.regexp_extract(path, _FILE_NAME, group) for group in (1, 2, 3))
+    named_time = F.concat_ws(" ", day, F.translate(clock, "-", ":")).try_cast("timestamp_ntz")
+    interface = F.get(F.regexp_extract_all(path, F.lit("/interface=([^/]*)/")), 0)
+    return [
+        number.try_cast("long").alias("doc_id"),
+        _unescaped(interface).alias("interface"),
+        F.coalesce(named_time, F.col(modified_at).cast("timestamp_ntz")).alias("polled_at"),
+    ]
 
 
 def _unescaped(text: Column) -> Column:
@@ -128,6 +133,7 @@ def split_responses(documents: DataFrame, layout: Layout) -> DataFrame:
     Elements are known by their local names, in any namespace. A column has all text that stands
     directly in its child, and is null if the child is missing. Only unusable documents keep their ``xml``.
     """
+    documents = opened(documents)
     passing = documents.drop("doc_id", "xml").columns
     reason = F.when(F.isnull("doc_id"), "missing_doc_id").otherwise(F.col("parsed.defect"))
     judged = documents.withColumn("parsed", _parsed(F.col("xml"), layout)).select(

@@ -2,11 +2,23 @@
 
 from urllib.parse import quote
 
+import pytest
+
+from leaselens.jobs.collect import collect_new_responses
 from leaselens.jobs.intake import extract_rows
+from leaselens.sources import listing
 from leaselens.sources.quarantine import read_quarantine
-from leaselens.sources.responses import distinct_documents, read_leases, read_response_files, read_system_info
+from leaselens.sources.responses import (
+    distinct_documents,
+    list_response_files,
+    opened,
+    read_leases,
+    read_system_info,
+    stream_response_files,
+)
 from leaselens.sources.tables import read_table
-from tests.helpers import bag, load_tables, table
+from leaselens.streaming.runner import Schedule
+from tests.helpers import AS_OF, bag, fill_registry, load_tables, table, values
 
 
 def documents(spark, *texts):
@@ -60,7 +72,7 @@ def test_files_give_the_same_rows_as_a_table(spark, odd_dir, tmp_path):
     for feed, read in (("lease_docs", read_leases), ("system_docs", read_system_info)):
         (tmp_path / feed).mkdir()
         from_table = read(read_table(spark, odd_dir, feed))
-        from_files = read(read_response_files(spark.read, land_as_files(tmp_path / feed, load_tables(odd_dir)[feed])))
+        from_files = read(list_response_files(spark, land_as_files(tmp_path / feed, load_tables(odd_dir)[feed])))
         assert bag(from_files.select(from_table.columns).collect()) == bag(from_table.collect())
 
 
@@ -71,8 +83,54 @@ def test_a_misnamed_empty_or_undecodable_file_costs_only_itself(spark, store, tm
     for name, content in (files | {"3.xml": b""}).items():
         (landing / name).write_bytes(content)
 
-    rows = extract_rows(store, "lease_docs", distinct_documents(read_response_files(spark.read, str(landing))))
+    rows = extract_rows(store, "lease_docs", distinct_documents(list_response_files(spark, str(landing))))
     assert [(row.doc_id, row.polled_at is None) for row in rows.collect()] == [(1, False)]
     assert bag(read_quarantine(store, "lease_docs").select("doc_id", "reject_reason").collect()) == bag(
         [(2, "malformed_xml"), (3, "empty_document"), (None, "missing_doc_id"), (None, "missing_doc_id")]
     )
+
+
+def test_tasks_list_every_depth_and_nothing_hidden(spark, tmp_path, monkeypatch):
+    shown = ["1.xml", "a b/2.xml", "a b/c%20/d/3.xml", *(f"wide/{number}/4.xml" for number in range(40))]
+    for name in (*shown, "5.xml.tmp", ".6.xml", "_unfinished/7.xml"):
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(name)
+    for to_driver in ("inputFiles", "toArrow", "toLocalIterator"):
+        monkeypatch.setattr(type(spark.range(0)), to_driver, None)
+    monkeypatch.setattr(listing, "_BYTES_PER_BATCH", 50)
+
+    found = listing.with_content(listing.list_files(spark, str(tmp_path), ".xml"), "content")
+    expected = [(f"file:{tmp_path}/{name}", len(name), name) for name in shown]
+    assert bag(found.selectExpr("file_path", "file_size", "string(content)").collect()) == bag(expected)
+
+
+def test_an_empty_folder_has_no_documents_and_a_missing_one_is_an_error(spark, tmp_path):
+    assert read_leases(list_response_files(spark, str(tmp_path))).collect() == []
+    with pytest.raises(FileNotFoundError):
+        list_response_files(spark, str(tmp_path / "mistyped"))
+
+
+def test_files_that_were_taken_or_are_of_another_interface_are_not_opened(spark, store, tmp_path):
+    def land(number, interface):
+        xml = f"<entry><ip>10.0.0.{number}</ip><mac>m{number}</mac></entry>"
+        land_as_files(landing, [{"doc_id": number, "interface": interface, "polled_at": AS_OF, "xml": xml}])
+        return list_response_files(spark, str(landing))
+
+    landing, vendors = tmp_path / "landing", table(spark, "mac_vendors")
+    landing.mkdir()
+    collect_new_responses(fill_registry(store), land(1, "ours"), vendors, "ours")
+    land(2, "theirs")
+    out_of_bounds, listed = list(landing.rglob("*.xml")), land(3, "ours")
+    for path in out_of_bounds:
+        path.unlink()
+    collect_new_responses(store, listed, vendors, "ours")
+    assert sorted(values(store.read("devices"), "mac")) == ["m1", "m3"]
+
+
+def test_a_stream_reads_the_names_of_files_like_a_listing(spark, tmp_path):
+    (tmp_path / "landing").mkdir()
+    row = {"doc_id": -7, "interface": "eth 1/2+%", "polled_at": AS_OF, "xml": "<r/>"}
+    folder, streamed = land_as_files(tmp_path / "landing", [row]), []
+    stream, schedule = stream_response_files(spark.readStream, folder), Schedule(str(tmp_path / "checkpoint"))
+    schedule.start(stream, lambda batch, _: streamed.extend(batch.collect())).awaitTermination()
+    assert streamed == opened(list_response_files(spark, folder)).collect() == [tuple(row.values())]
