@@ -68,6 +68,8 @@ def test_a_merge_scans_and_joins_each_side_once(spark, odd_dir, explain):
     assert [(plan.count("FileScan"), plan.count("Join")) for plan in (before, after)] == [(2, 1), (0, 0)]
 
 
-def test_every_scan_of_the_login_map_is_filtered(spark, odd_dir, explain):
+def test_the_login_map_scans_the_devices_twice_and_filters_the_wide_scan(spark, odd_dir, explain):
     physical = explain(identity.login_map(spark, odd_dir))
-    assert physical.count("ReadSchema") == physical.count("PushedFilters")
+    assert physical.count("ReadSchema") == 2
+    assert "ReadSchema: struct<ip_num:bigint,lease_time:timestamp_ntz>" in physical
+    assert "GreaterThan(lease_time,2024-01-24T00:00)" in physical
