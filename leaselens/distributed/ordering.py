@@ -5,8 +5,8 @@ of a feed. These functions cut each key's rows into *blocks* of neighbours, work
 in parallel, and pass only a row or two per block across the cuts.
 """
 
+from collections import Counter
 from collections.abc import Sequence
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -35,12 +35,28 @@ def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str, start
     Each partition of a range sort counts its own rows and adds the sizes of the partitions before
     it. The sorted rows are checkpointed, so a lost executor can't change a number.
     """
-    ranged = materialize(rows.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()))
-    partition = F.shiftright("_id", _ROW_BITS).cast("int")
-    sizes = dict(ranged.groupBy(partition).count().collect())
-    firsts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=start)
-    first = F.expr(f"array({', '.join(f'{number}L' for number in firsts)})")[partition]
-    return ranged.withColumn(name, first + F.col("_id").bitwiseAND((1 << _ROW_BITS) - 1)).drop("_id")
+    numbered, _ = number_parts(rows.withColumn("_part", F.lit(0)), "_part", order, name)
+    return numbered.withColumn(name, F.col(name) + (start - 1)).drop("_part")
+
+
+def number_parts(
+    rows: DataFrame, part: str, order: Sequence[ColumnOrName], name: str
+) -> tuple[DataFrame, Counter[int]]:
+    """Like ``number_rows``, but from 1 within each ``part`` (0, 1, 2 and so on); also returns their sizes.
+
+    That lets one sort number several tables. The driver gets a count per partition and part, so parts must be few.
+    """
+    ranged = materialize(rows.orderBy(part, *order).withColumn("_id", F.monotonically_increasing_id()))
+    partition = F.shiftright("_id", _ROW_BITS)
+    # Parts and partitions both rise along the sort, so their sum tells the runs of rows apart.
+    runs = ranged.groupBy(partition + F.col(part), part).agg(F.min("_id"), F.count("*")).collect()
+    sizes, shifts = Counter(), {}
+    for run, value, first_id, size in sorted(runs):
+        shifts[run] = sizes[value] + 1 - first_id
+        sizes[value] += size
+    listed = ", ".join(f"{shifts.get(run, 0)}L" for run in range(max(shifts, default=0) + 1))
+    shift = F.expr(f"array({listed})")[(partition + F.col(part)).cast("int")]
+    return ranged.withColumn(name, F.col("_id") + shift).drop("_id"), sizes
 
 
 def rank_within(rows: DataFrame, key: str, order: Sequence[ColumnOrName]) -> DataFrame:

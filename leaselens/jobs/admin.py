@@ -14,14 +14,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leaselens.distributed.joins import lookup
+from leaselens.distributed.ranges import within_range_of
 from leaselens.distributed.scratch import materialize
 from leaselens.operators import additions, deletions, edits
 from leaselens.operators import forms as actions
 from leaselens.operators.form_batches import EDITED_TABLES, apply_in_order
 from leaselens.operators.forms import accepted_forms, is_action, rejected_forms
 from leaselens.operators.groups import group_keys
+from leaselens.operators.keys import FreeKeys
 from leaselens.sources.quarantine import quarantine
-from leaselens.sources.registry import ADDED_ROWS, DETACHED_MEMBERSHIPS, key_marks, load_registry, save_registry
+from leaselens.sources.registry import (
+    ADDED_ROWS,
+    DETACHED_MEMBERSHIPS,
+    free_keys,
+    key_marks,
+    load_registry,
+    retire_keys,
+    save_registry,
+)
 from leaselens.sources.store import Store
 
 HANDLED_FORMS = "handled_forms"
@@ -38,7 +48,8 @@ def _handling(registry: Store, forms: DataFrame) -> Iterator[DataFrame]:
     with registry.transaction():
         pending = forms.dropDuplicates(_FORM_KEY)
         if registry.paths(HANDLED_FORMS):
-            pending = pending.join(registry.read(HANDLED_FORMS), _FORM_KEY, "left_anti")
+            handled = registry.read(HANDLED_FORMS).filter(within_range_of(forms, "seq"))
+            pending = pending.join(handled, _FORM_KEY, "left_anti")
         pending = materialize(pending)
         quarantine(registry, "forms", rejected_forms(pending))
         registry.log(HANDLED_FORMS, pending.select(*_FORM_KEY))
@@ -48,6 +59,7 @@ def _handling(registry: Store, forms: DataFrame) -> Iterator[DataFrame]:
 def _record(registry: Store, added: Mapping[str, additions.Addition]) -> None:
     for name, addition in added.items():
         registry.log(ADDED_ROWS, addition.rows.select(F.lit(name).alias("table_name"), "uid", "form_seq"))
+        retire_keys(registry, name, addition.highest)
     quarantine(registry, "forms", reduce(DataFrame.union, (addition.refused for addition in added.values())))
 
 
@@ -57,16 +69,15 @@ def apply_admin_changes(
     """Apply forms of every kind in arrival order (see ``apply_in_order``) and save the three tables.
 
     New groups get keys that none of the forms names. With ``known_up_to`` more forms are to come, so
-    the keys also lie far from any that a form has named. A later form that hits one all the same
+    the keys also lie far from those of the groups that were known. A later form that hits one all the same
     gets its membership, but that is noted as detached and gives no access (see ``load_groups``).
     """
     with _handling(registry, forms) as pending:
         wanted_groups = accepted_forms(pending, actions.ADD_MEMBER).select("group_uid")
         if known_up_to:
-            nearby = wanted_groups.union(registry.spark.range(1).select(F.lit(known_up_to["device_groups"])))
-            wanted_groups = nearby.select(F.try_add("group_uid", F.lit(GROUP_KEY_GAP)).alias("group_uid"))
-        marks = key_marks(registry, *EDITED_TABLES, new_links=wanted_groups)
-        result = apply_in_order(load_registry(registry), pending, as_of, marks, known_up_to)
+            retire_keys(registry, "device_groups", known_up_to["device_groups"] + GROUP_KEY_GAP)
+        free = free_keys(registry, *EDITED_TABLES, new_links=wanted_groups)
+        result = apply_in_order(load_registry(registry), pending, as_of, free, known_up_to)
         save_registry(registry, result.tables)
         _record(registry, result.additions)
         if known_up_to:
@@ -78,8 +89,8 @@ def apply_admin_changes(
 def apply_bulk_change(registry: Store, forms: DataFrame, action: str, as_of: datetime) -> None:
     """Apply only the forms of one action. This needs no ordering, and additions rewrite nothing."""
 
-    def mark(name: str) -> int:
-        return key_marks(registry, name)[name]
+    def free(name: str) -> FreeKeys:
+        return free_keys(registry, name)[name]
 
     def save_added(name: str, addition: additions.Addition) -> None:
         registry.append(name, addition.rows)
@@ -93,11 +104,11 @@ def apply_bulk_change(registry: Store, forms: DataFrame, action: str, as_of: dat
         devices, groups, links = map(registry.read, EDITED_TABLES)
         match action:
             case actions.ADD_STATIC:
-                save_added("devices", additions.add_static_devices(devices, pending, as_of, mark("devices")))
+                save_added("devices", additions.add_static_devices(devices, pending, as_of, free("devices")))
             case actions.ADD_GROUP:
-                save_added("device_groups", additions.add_groups(groups, pending, mark("device_groups")))
+                save_added("device_groups", additions.add_groups(groups, pending, free("device_groups")))
             case actions.ADD_MEMBER:
-                save_added("memberships", additions.add_members(links, devices, pending, mark("memberships")))
+                save_added("memberships", additions.add_members(links, devices, pending, free("memberships")))
             case actions.EDIT_STATIC:
                 registry.replace("devices", edits.edit_static_devices(devices, pending, as_of))
             case actions.SET_DISPLAY_NAME:

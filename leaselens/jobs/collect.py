@@ -23,7 +23,7 @@ from leaselens.operators.leases import (
 from leaselens.operators.status import last_arrivals, merge_status, newer_snapshots
 from leaselens.operators.vendors import enrich_vendors
 from leaselens.session import run_together
-from leaselens.sources.registry import create_registry, key_marks
+from leaselens.sources.registry import create_registry, free_keys
 from leaselens.sources.store import Store
 
 # Which snapshot each firewall's stored status came from: serial, doc_id and entry_no.
@@ -35,10 +35,10 @@ def _upsert_devices(
 ) -> None:
     with registry.transaction():
         matches = match_winners(registry.read("devices"), lease_winners(sift_entries(entries), arrival))
-        marks, matched = run_together(
-            registry.spark, lambda: key_marks(registry, "devices"), lambda: intake.admit(registry, feed, matches)
+        free, matched = run_together(
+            registry.spark, lambda: free_keys(registry, "devices"), lambda: intake.admit(registry, feed, matches)
         )
-        merged = merge_matched(matched, marks["devices"])
+        merged = merge_matched(matched, free["devices"])
         registry.replace("devices", merged if vendors is None else enrich_vendors(merged, vendors))
 
 
@@ -63,10 +63,10 @@ def collect_new_responses(
 def collect_firewall_status(registry: Store, documents: DataFrame) -> None:
     """Upsert the stored status of each firewall from system responses. One that lands late displaces no newer one."""
     with registry.transaction():
-        mark = key_marks(registry, "firewall_status")["firewall_status"]
+        free = free_keys(registry, "firewall_status")["firewall_status"]
         snapshots = intake.admit_latest_snapshots(registry, documents)
         noted = registry.read(_STATUS_ARRIVALS) if registry.paths(_STATUS_ARRIVALS) else snapshots.limit(0)
-        merged = merge_status(registry.read("firewall_status"), newer_snapshots(snapshots, noted), mark)
+        merged = merge_status(registry.read("firewall_status"), newer_snapshots(snapshots, noted), free)
         registry.replace("firewall_status", merged)
         registry.replace(_STATUS_ARRIVALS, last_arrivals(snapshots, noted))
 

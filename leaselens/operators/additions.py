@@ -1,6 +1,6 @@
 """Bulk additions of manual devices, groups and memberships. Forms come from ``combine_forms``.
 
-New rows get keys in form order, above ``above`` if it is given (see ``assign_uids``). Where one
+New rows get keys in form order, from ``free`` if it is given (see ``assign_uids``). Where one
 batch also deletes devices, ``deletions`` (from ``confirmed_device_deletions``) says when each goes.
 """
 
@@ -13,14 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leaselens.distributed.joins import lookup
-from leaselens.distributed.ordering import number_rows
 from leaselens.distributed.scratch import materialize
 from leaselens.functions.addresses import parse_address
 from leaselens.functions.devices import MANUAL
 from leaselens.functions.text import folded
 from leaselens.functions.times import moment
 from leaselens.operators.forms import ADD_GROUP, ADD_MEMBER, ADD_STATIC, accepted_forms
-from leaselens.operators.keys import highest_uid
+from leaselens.operators.keys import FreeKeys, allocate_keys, keys_after
 from leaselens.operators.rejects import rejected_rows
 from leaselens.schemas import FORMS
 
@@ -29,10 +28,11 @@ STATIC_MAC_PREFIX = "st"
 
 
 class Addition(NamedTuple):
-    """The new ``rows``, each with the ``form_seq`` that asked for it, and the valid forms that were ``refused``."""
+    """New ``rows`` with the ``form_seq`` of each, the valid forms that were ``refused``, and the ``highest`` key."""
 
     rows: DataFrame
     refused: DataFrame
+    highest: int
 
     def appended_to(self, table: DataFrame) -> DataFrame:
         """The table with the new rows."""
@@ -40,29 +40,21 @@ class Addition(NamedTuple):
 
 
 def grant(
-    tables: Mapping[str, DataFrame], requests: Mapping[str, DataFrame], above: Mapping[str, int]
+    tables: Mapping[str, DataFrame], requests: Mapping[str, DataFrame], free: Mapping[str, FreeKeys]
 ) -> dict[str, Addition]:
-    """Turn the requests for each table into its new rows. One sort numbers those of all tables."""
-    labelled = [
-        rows.select("seq", "rejected", F.when(F.isnull("rejected"), name).alias("table"), F.col("row").alias(name))
-        for name, rows in requests.items()
-    ]
-    stacked = reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), labelled)
-    numbered = number_rows(materialize(stacked), ["table", "seq"], "number")
-    firsts = dict(numbered.groupBy("table").min("number").collect())
+    """Turn the requests for each table into its new rows. Those of all tables are judged and numbered together."""
+    labelled = [rows.withColumnRenamed("row", name) for name, rows in requests.items()]
+    judged = materialize(reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), labelled))
+    own = {name: judged.filter(F.isnotnull(name)) for name in requests}
+    granted = {name: own[name].filter(F.isnull("rejected")).selectExpr(f"{name}.*", "seq AS form_seq") for name in own}
+    return {
+        name: Addition(tables[name].limit(0).unionByName(rows, allowMissingColumns=True), rejected_rows(own[name]), top)
+        for name, (rows, top) in allocate_keys(granted, ["form_seq"], free).items()
+    }
 
-    def addition(name: str) -> Addition:
-        uid = F.col("number") + (above[name] + 1 - firsts.get(name, 0))
-        own = numbered.filter(F.col("table") == name)
-        granted = own.select(uid.alias("uid"), f"{name}.*", F.col("seq").alias("form_seq"))
-        rows = tables[name].limit(0).unionByName(granted, allowMissingColumns=True)
-        return Addition(rows, rejected_rows(numbered.filter(F.isnotnull(name))))
 
-    return {name: addition(name) for name in requests}
-
-
-def _grant_one(name: str, table: DataFrame, requests: DataFrame, above: int | None) -> Addition:
-    return grant({name: table}, {name: requests}, {name: highest_uid(table) if above is None else above})[name]
+def _grant_one(name: str, table: DataFrame, requests: DataFrame, free: FreeKeys | None) -> Addition:
+    return grant({name: table}, {name: requests}, {name: free or keys_after(table)})[name]
 
 
 def _requests(judged: DataFrame, row: Column, refusal: Column) -> DataFrame:
@@ -113,16 +105,16 @@ def member_requests(devices: DataFrame, forms: DataFrame, deletions: DataFrame |
     return _requests(judged, F.struct("device_uid", "group_uid"), refusal)
 
 
-def add_static_devices(devices: DataFrame, forms: DataFrame, as_of: datetime, above: int | None = None) -> Addition:
+def add_static_devices(devices: DataFrame, forms: DataFrame, as_of: datetime, free: FreeKeys | None = None) -> Addition:
     """Register the manual devices of ``static_requests``."""
-    return _grant_one("devices", devices, static_requests(devices, forms, as_of), above)
+    return _grant_one("devices", devices, static_requests(devices, forms, as_of), free)
 
 
-def add_groups(groups: DataFrame, forms: DataFrame, above: int | None = None) -> Addition:
+def add_groups(groups: DataFrame, forms: DataFrame, free: FreeKeys | None = None) -> Addition:
     """Create one group per valid form."""
-    return _grant_one("device_groups", groups, group_requests(forms), above)
+    return _grant_one("device_groups", groups, group_requests(forms), free)
 
 
-def add_members(memberships: DataFrame, devices: DataFrame, forms: DataFrame, above: int | None = None) -> Addition:
+def add_members(memberships: DataFrame, devices: DataFrame, forms: DataFrame, free: FreeKeys | None = None) -> Addition:
     """Put devices into groups, as ``member_requests`` allows."""
-    return _grant_one("memberships", memberships, member_requests(devices, forms), above)
+    return _grant_one("memberships", memberships, member_requests(devices, forms), free)

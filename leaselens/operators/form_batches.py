@@ -24,6 +24,7 @@ from leaselens.operators.forms import (
     accepted_forms,
     is_action,
 )
+from leaselens.operators.keys import FreeKeys
 
 EDITED_TABLES = ("devices", "device_groups", "memberships")
 
@@ -39,16 +40,16 @@ def apply_in_order(
     tables: Mapping[str, DataFrame],
     forms: DataFrame,
     as_of: datetime,
-    above: Mapping[str, int],
+    free: Mapping[str, FreeKeys],
     known_up_to: Mapping[str, int] | None = None,
 ) -> BatchResult:
     """Apply the valid forms by ``seq``; on a tie device forms come first, then group, then member forms.
 
-    New rows get keys above their table's mark in ``above``. A key in a form never means a row that
+    New rows get the lowest ``free`` keys of their tables. A key in a form never means a row that
     this batch adds, since whoever filled in the form can't have seen it. ``known_up_to`` extends
     that to earlier batches: stored rows with higher keys are out of reach too.
     """
-    known_up_to = known_up_to or above
+    known_up_to = known_up_to or {name: keys.above for name, keys in free.items()}
     devices, groups, memberships = (tables[name] for name in EDITED_TABLES)
 
     def within_reach(rows: DataFrame, table: str) -> DataFrame:
@@ -61,7 +62,7 @@ def apply_in_order(
         "device_groups": additions.group_requests(forms),
         "memberships": additions.member_requests(within_reach(devices, "devices"), forms, gone),
     }
-    added = additions.grant(tables, requests, above)
+    added = additions.grant(tables, requests, free)
     new_devices, new_groups, new_links = added.values()
 
     links = deletions.remove_members(memberships, member_forms).unionByName(new_links.rows, allowMissingColumns=True)

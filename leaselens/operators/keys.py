@@ -1,24 +1,86 @@
-"""Surrogate keys for new registry rows."""
+"""Surrogate keys for new registry rows.
 
-from collections.abc import Sequence
+Memberships have no foreign keys, so one may point at a key that no row has yet. A new row with that
+key would inherit its rights. Such keys are *blocked*: counting steps over each, and a mistyped pointer
+costs just that one key, however far out it lies.
+"""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leaselens.distributed.ordering import number_rows
+from leaselens.distributed.ordering import number_parts
+
+
+class FreeKeys(NamedTuple):
+    """All keys ``above`` a mark, except those in the only column of ``blocked``, which may repeat or be null."""
+
+    above: int
+    blocked: DataFrame | None = None
+
+
+class Keyed(NamedTuple):
+    """New ``rows`` with their ``uid``, and the ``highest`` key that is spent now."""
+
+    rows: DataFrame
+    highest: int
+
 
+def keys_after(rows: DataFrame) -> FreeKeys:
+    """All positive keys above the highest of these rows."""
+    return FreeKeys(rows.agg(F.greatest(F.max("uid"), F.lit(0))).first()[0])
 
-def highest_uid(rows: DataFrame) -> int:
-    """The highest key, or 0 if there is no positive one."""
-    return rows.agg(F.greatest(F.max("uid"), F.lit(0))).first()[0]
 
+def assign_uids(
+    existing: DataFrame, new_rows: DataFrame, order: Sequence[str], free: FreeKeys | None = None
+) -> DataFrame:
+    """Give new rows the lowest ``free`` keys in ``order``, as the column ``uid``.
+
+    By default those are all keys after the ones in ``existing``. A caller that knows of deleted rows
+    or of pointers passes its own, so that no key is handed out twice and no orphan attaches.
+    """
+    return allocate_keys({"new": new_rows}, order, {"new": free or keys_after(existing)})["new"].rows
 
-def assign_uids(existing: DataFrame, new_rows: DataFrame, order: Sequence[str], above: int | None = None) -> DataFrame:
-    """Give new rows consecutive positive keys in ``order``, as the column ``uid``.
 
-    The keys start after the highest one in ``existing``. A caller that remembers the keys of
-    deleted rows passes its own mark as ``above``, so that those aren't handed out again.
+def allocate_keys(
+    new_rows: Mapping[str, DataFrame], order: Sequence[str], free: Mapping[str, FreeKeys]
+) -> dict[str, Keyed]:
+    """``assign_uids`` for the new rows of several tables at once.
+
+    One sort ranks the rows and the blocked keys. The j-th blocked key has ``key - above - j`` free keys
+    below it, so it belongs right after the row of that rank. A second sort puts it there, and counting
+    through both then gives every row its key. Neither rows nor blocked keys meet in one task.
     """
-    if above is None:
-        above = highest_uid(existing)
-    return number_rows(new_rows, order, "uid", start=above + 1)
+    names = list(new_rows)
+    parts = [
+        rows.select(F.lit(table).alias("part"), F.struct(*order).alias("order"), F.struct("*").alias(names[table]))
+        for table, rows in enumerate(new_rows.values())
+    ]
+    for table, (above, blocked) in enumerate(map(free.get, names)):
+        if blocked is not None:
+            ahead = blocked.toDF("key").filter(F.col("key") > above).distinct()
+            parts.append(ahead.select(F.lit(len(names) + table).alias("part"), (F.col("key") - above).alias("ahead")))
+    stacked = reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
+    ranking = [name for name in ("order", "ahead") if name in stacked.columns]
+    numbered, sizes = number_parts(stacked, "part", ranking, "number")
+
+    if any(sizes[table] and sizes[len(names) + table] for table in range(len(names))):
+        tables = numbered.withColumn("part", F.col("part") % len(names)).withColumn("rank", _row_rank())
+        row_count = F.array(*(F.lit(sizes[table]).cast("long") for table in range(len(names))))[F.col("part")]
+        reached = tables.filter(F.isnull("ahead") | (F.col("rank") < row_count))
+        numbered, sizes = number_parts(reached, "part", ["rank", "ahead"], "number")
+
+    def keyed(table: int, name: str) -> Keyed:
+        row = F.col(name).withField("uid", F.col("number") + free[name].above).alias("row")
+        own = numbered.filter(F.col("part") == table).select(row).select("row.*")
+        return Keyed(own, free[name].above + sizes[table])
+
+    return {name: keyed(table, name) for table, name in enumerate(names)}
+
+
+def _row_rank() -> Column:
+    """A row's own rank, and for a blocked key that of the last row before it."""
+    return F.coalesce(F.col("ahead") - F.col("number"), F.col("number"))

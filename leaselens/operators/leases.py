@@ -16,7 +16,7 @@ from leaselens.functions.columns import ColumnOrName, descending
 from leaselens.functions.devices import COLLECTED
 from leaselens.functions.text import BLANK, folded, or_blank, stripped
 from leaselens.functions.times import RESERVED, is_reserved, moment, parse_lease_time
-from leaselens.operators.keys import assign_uids
+from leaselens.operators.keys import FreeKeys, assign_uids
 from leaselens.operators.rejects import as_rejected, with_reject_reason
 
 ALL_INTERFACES = "all"
@@ -152,18 +152,18 @@ def unseen_devices(matched: DataFrame) -> DataFrame:
     return matched.filter(F.isnull("uid")).select("first", "first.mac", "newest.*").withColumns(fixed)
 
 
-def merge_matched(matched: DataFrame, above: int | None = None) -> DataFrame:
+def merge_matched(matched: DataFrame, free: FreeKeys | None = None) -> DataFrame:
     """The renewed devices and the unseen ones, which get keys in order of their first lease."""
     renewed = renewed_devices(matched)
-    return renewed.unionByName(assign_uids(renewed, unseen_devices(matched), ["first"], above).drop("first"))
+    return renewed.unionByName(assign_uids(renewed, unseen_devices(matched), ["first"], free).drop("first"))
 
 
 def merge_leases(
-    devices: DataFrame, leases: DataFrame, arrival: Sequence[str] = BY_SEQ, above: int | None = None
+    devices: DataFrame, leases: DataFrame, arrival: Sequence[str] = BY_SEQ, free: FreeKeys | None = None
 ) -> DataFrame:
     """Upsert typed leases into the devices by MAC.
 
     Merging the same leases again changes nothing. A reservation is dated 1970, so it can insert a
     device but doesn't overwrite one.
     """
-    return merge_matched(materialize(match_winners(devices, lease_winners(leases, arrival))), above)
+    return merge_matched(materialize(match_winners(devices, lease_winners(leases, arrival))), free)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from leaselens.distributed.ordering import best_per_key
 from leaselens.distributed.scratch import materialize
 from leaselens.functions.columns import holds
-from leaselens.operators.keys import assign_uids
+from leaselens.operators.keys import FreeKeys, assign_uids
 from leaselens.operators.rejects import as_rejected, with_reject_reason
 from leaselens.schemas import STATUS_FIELDS
 
@@ -58,8 +58,8 @@ def current_status(stored: DataFrame, snapshots: DataFrame) -> DataFrame:
     return reports.groupBy("serial").agg(F.max("uid").alias("uid"), last.alias("last")).select("uid", "last.*")
 
 
-def merge_status(stored: DataFrame, snapshots: DataFrame, above: int | None = None) -> DataFrame:
+def merge_status(stored: DataFrame, snapshots: DataFrame, free: FreeKeys | None = None) -> DataFrame:
     """Upsert snapshots into the stored status by serial. New firewalls get keys in serial order."""
     current = materialize(current_status(stored, snapshots))
-    added = assign_uids(stored, current.filter(F.isnull("uid")), ["serial"], above)
+    added = assign_uids(stored, current.filter(F.isnull("uid")), ["serial"], free)
     return current.dropna(subset="uid").unionByName(added)

@@ -12,7 +12,7 @@ from leaselens.operators import keys, leases, vendors
 from leaselens.operators.forms import DELETE_DHCP
 from leaselens.plans.workspace import AS_OF, read_history, trial_registry, trial_store
 from leaselens.sources.quarantine import read_quarantine
-from leaselens.sources.registry import key_marks
+from leaselens.sources.registry import free_keys, key_marks
 from leaselens.sources.responses import distinct_documents
 from leaselens.sources.store import Store
 from leaselens.sources.tables import read_forms, read_table, read_tables
@@ -48,11 +48,11 @@ def classify_leases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def assign_uids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The key that each MAC missing from the devices would get, in order of its first lease."""
+    """The key that each MAC missing from the devices would get: the lowest free ones, in order of first lease."""
     registry = trial_registry(spark, data_dir, "devices", "memberships")
-    devices, mark = registry.read("devices"), key_marks(registry, "devices")["devices"]
+    devices, free = registry.read("devices"), free_keys(registry, "devices")["devices"]
     unseen = leases.unseen_devices(leases.match_winners(devices, leases.lease_winners(read_history(spark, data_dir))))
-    return keys.assign_uids(devices, unseen.select("first.seq", "mac"), ["seq"], mark).select("uid", "mac", "seq")
+    return keys.assign_uids(devices, unseen.select("first.seq", "mac"), ["seq"], free).select("uid", "mac", "seq")
 
 
 def merge_leases(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,13 @@
 """The registry: devices, groups, memberships and firewall status, kept in a ``Store``."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leaselens.functions.text import folded
+from leaselens.operators.keys import FreeKeys
 from leaselens.schemas import REGISTRY
 from leaselens.sources.store import Store
 
@@ -19,9 +20,6 @@ DETACHED_MEMBERSHIPS = "detached_memberships"
 # The membership column that points at each table.
 _POINTERS = {"devices": "device_uid", "device_groups": "group_uid"}
 
-# Counting never gets this far, so a mistyped key beyond it needn't be stepped over.
-_UNREACHABLE_KEY = 2**62
-
 
 def create_registry(registry: Store) -> None:
     """Create those of the four tables that are absent, empty and under their fixed schemas."""
@@ -78,29 +76,36 @@ def check_row_counts(sent: Mapping[str, DataFrame], arrived: Mapping[str, DataFr
         raise RuntimeError(f"the copy has other row counts than its source: {', '.join(faults)}")
 
 
-def key_marks(registry: Store, *names: str, new_links: DataFrame | None = None) -> dict[str, int]:
-    """For each named table, the key above which new rows must be numbered.
+def key_marks(registry: Store, *names: str) -> dict[str, int]:
+    """For each named table, the highest key that a row has or ever had, or else 0.
 
-    A mark covers the keys that the table has or that forms were given, the keys that memberships
-    (and ``new_links``) point at, and the mark saved last time. So a new row never picks up an
-    orphaned membership, and a job that takes the marks before it deletes rows retires their keys.
+    The marks are saved with the open transaction, so a job that takes them before it deletes rows retires their keys.
     """
+    with registry.transaction():
+        keys = [registry.read(name).select(F.lit(name).alias("table"), "uid") for name in names]
+        highest = dict(reduce(DataFrame.union, keys).groupBy("table").max("uid").collect())
+        return {name: retire_keys(registry, name, highest.get(name, 0)) for name in names}
+
+
+def retire_keys(registry: Store, name: str, up_to: int) -> int:
+    """Never give a new row of this table a key up to this one. Returns the table's mark."""
+    with registry.transaction():
+        mark = max(up_to, registry.recall(f"key_mark.{name}", 0))
+        registry.note(f"key_mark.{name}", mark)
+        return mark
+
+
+def free_keys(registry: Store, *names: str, new_links: DataFrame | None = None) -> dict[str, FreeKeys]:
+    """The keys for new rows of each named table: those above its mark at which no membership or new link points."""
 
-    def keys_in_use(name: str) -> Iterator[DataFrame]:
-        yield registry.read(name).select("uid")
-        if registry.paths(ADDED_ROWS):
-            yield registry.read(ADDED_ROWS).filter(F.col("table_name") == name).select("uid")
-        for links in (registry.read("memberships"), new_links):
-            if links is not None and _POINTERS.get(name) in links.columns:
-                yield links.select(_POINTERS[name]).filter(F.col(_POINTERS[name]) < _UNREACHABLE_KEY)
+    def pointers(name: str) -> DataFrame | None:
+        pointing = [rows.select(_POINTERS[name]) for rows in links if _POINTERS.get(name) in rows.columns]
+        return reduce(DataFrame.union, pointing) if pointing else None
 
     with registry.transaction():
-        keys = [part.toDF("key").withColumn("table", F.lit(name)) for name in names for part in keys_in_use(name)]
-        highest = dict(reduce(DataFrame.union, keys).groupBy("table").max("key").collect())
-        marks = {name: max(highest.get(name, 0), registry.recall(f"key_mark.{name}", 0)) for name in names}
-        for name, mark in marks.items():
-            registry.note(f"key_mark.{name}", mark)
-        return marks
+        links = [registry.read("memberships")] if registry.paths("memberships") else []
+        links += [] if new_links is None else [new_links]
+        return {name: FreeKeys(mark, pointers(name)) for name, mark in key_marks(registry, *names).items()}
 
 
 def describe_registry(registry: Store) -> DataFrame:

@@ -37,7 +37,7 @@ TABLES = {
 }
 CASES = {
     leases.classify_leases: ("mac_key seq action", [("aa", 1, "update"), ("bb", 2, "ignore"), ("dd", 3, "insert")]),
-    leases.assign_uids: ("uid mac", [(9, "dd")]),
+    leases.assign_uids: ("uid mac", [(4, "dd")]),
     identity.login_map_delta: (
         "ip old_name new_name change",
         [
