@@ -75,7 +75,7 @@ def allocate_keys(
 
     def keyed(table: int, name: str) -> Keyed:
         row = F.col(name).withField("uid", F.col("number") + free[name].above).alias("row")
-        own = numbered.filter(F.col("part") == table).select(row).select("row.*")
+        own = numbered.filter(F.isnotnull(name)).select(row).select("row.*")
         return Keyed(own, free[name].above + sizes[table])
 
     return {name: keyed(table, name) for table, name in enumerate(names)}
