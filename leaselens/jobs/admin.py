@@ -110,9 +110,9 @@ def apply_bulk_change(registry: Store, forms: DataFrame, action: str, as_of: dat
             case actions.ADD_MEMBER:
                 save_added("memberships", additions.add_members(links, devices, pending, free("memberships")))
             case actions.EDIT_STATIC:
-                registry.replace("devices", edits.edit_static_devices(devices, pending, as_of))
+                save_registry(registry, {"devices": edits.edit_static_devices(devices, pending, as_of)})
             case actions.SET_DISPLAY_NAME:
-                registry.replace("devices", edits.set_display_names(devices, pending))
+                save_registry(registry, {"devices": edits.set_display_names(devices, pending)})
             case actions.EDIT_GROUP:
                 registry.replace("device_groups", edits.edit_groups(groups, pending))
             case actions.DELETE_STATIC:

@@ -7,23 +7,28 @@ in, which saves shuffling the XML.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from leaselens.distributed.ranges import even_cuts, range_conditions
+from leaselens.distributed.scratch import materialize
 from leaselens.jobs import intake
 from leaselens.operators.leases import (
     ALL_INTERFACES,
     BY_DOCUMENT,
     BY_SEQ,
     filter_interface,
+    is_changed,
     lease_winners,
     match_winners,
     merge_matched,
+    renewed_devices,
     sift_entries,
 )
 from leaselens.operators.status import last_arrivals, merge_status, newer_snapshots
-from leaselens.operators.vendors import enrich_vendors
+from leaselens.operators.vendors import awaits_vendor, enrich_vendors
 from leaselens.session import run_together
-from leaselens.sources.registry import create_registry, free_keys
+from leaselens.sources.device_buckets import devices_by_mac, upsert_devices
+from leaselens.sources.registry import create_registry, free_keys, save_registry
 from leaselens.sources.store import Store
 
 # Which snapshot each firewall's stored status came from: serial, doc_id and entry_no.
@@ -33,13 +38,20 @@ _STATUS_ARRIVALS = "status_arrivals"
 def _upsert_devices(
     registry: Store, feed: str, entries: DataFrame, arrival: Sequence[str], vendors: DataFrame | None
 ) -> None:
-    with registry.transaction():
-        matches = match_winners(registry.read("devices"), lease_winners(sift_entries(entries), arrival))
-        free, matched = run_together(
-            registry.spark, lambda: free_keys(registry, "devices"), lambda: intake.admit(registry, feed, matches)
+    """Only the poll's winners and the changes are shuffled and checkpointed; without changes no device is written."""
+    with registry.step():
+        winners, stored, free = run_together(
+            registry.spark,
+            lambda: intake.admit(registry, feed, lease_winners(sift_entries(entries), arrival)),
+            registry.read("devices").count,
+            lambda: free_keys(registry, "devices")["devices"],
         )
-        merged = merge_matched(matched, free["devices"])
-        registry.replace("devices", merged if vendors is None else enrich_vendors(merged, vendors))
+        is_due = is_changed() if vendors is None else is_changed() | awaits_vendor()
+        due = materialize(match_winners(devices_by_mac(registry, winners.count()), winners).filter(is_due))
+        changed, added = due.agg(F.count("*"), F.count_if(F.isnull("uid"))).first()
+        if changed:
+            changes = merge_matched(due, free) if added else renewed_devices(due)
+            upsert_devices(registry, changes if vendors is None else enrich_vendors(changes, vendors), stored + added)
 
 
 def collect_leases(registry: Store, documents: DataFrame, vendors: DataFrame, interface: str = ALL_INTERFACES) -> None:
@@ -79,7 +91,7 @@ def merge_history(registry: Store, entries: DataFrame, vendors: DataFrame | None
 def fill_vendors(registry: Store, vendors: DataFrame) -> None:
     """Look up the maker of every collected device that has none yet."""
     with registry.transaction():
-        registry.replace("devices", enrich_vendors(registry.read("devices"), vendors))
+        save_registry(registry, {"devices": enrich_vendors(registry.read("devices"), vendors)})
 
 
 def backfill_registry(

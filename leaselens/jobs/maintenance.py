@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from leaselens.analytics.history import ip_holder_history
 from leaselens.operators.retention import DEFAULT_RETENTION, Retention, purge_devices, purge_memberships
-from leaselens.sources.registry import key_marks
+from leaselens.sources.registry import key_marks, save_registry
 from leaselens.sources.store import Store
 
 HOLDER_HISTORY = "ip_holder_history"
@@ -17,8 +17,8 @@ def retention_sweep(registry: Store, as_of: datetime, retention: Retention = DEF
     with registry.transaction():
         key_marks(registry, "devices", "memberships")
         devices, memberships = registry.read("devices"), registry.read("memberships")
-        registry.replace("devices", purge_devices(devices, as_of, retention))
-        registry.replace("memberships", purge_memberships(devices, memberships, as_of, retention))
+        links = purge_memberships(devices, memberships, as_of, retention)
+        save_registry(registry, {"devices": purge_devices(devices, as_of, retention), "memberships": links})
 
 
 def write_holder_history(store: Store, leases: DataFrame) -> None:

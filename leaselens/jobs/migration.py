@@ -13,7 +13,7 @@ from leaselens.schemas import REGISTRY
 from leaselens.session import run_together
 from leaselens.sources.installation import Installation
 from leaselens.sources.quarantine import replace_quarantine
-from leaselens.sources.registry import check_keys, check_row_counts, load_groups, load_registry, save_registry
+from leaselens.sources.registry import check_keys, check_row_counts, load_groups, load_into_registry, load_registry
 from leaselens.sources.store import Store
 
 
@@ -31,8 +31,7 @@ def import_installation(registry: Store, source: Installation) -> None:
         tables = source.read()
         tables["firewall_status"] = without_placeholder(tables["firewall_status"])
         fetched = _materialized(registry.spark, tables)
-        check_keys(fetched)
-        save_registry(registry, fetched)
+        load_into_registry(registry, fetched)
         registry.note("imported", True)
     check_row_counts(tables, load_registry(registry))
 

@@ -129,19 +129,28 @@ def lease_winners(leases: DataFrame, arrival: Sequence[str] = BY_SEQ) -> DataFra
     )
 
 
+def with_mac_key(devices: DataFrame) -> DataFrame:
+    """The devices with ``mac_key``, their folded MAC. One that they have stays, as they may be partitioned by it."""
+    return devices if "mac_key" in devices.columns else devices.withColumn("mac_key", folded("mac"))
+
+
 def match_winners(devices: DataFrame, winners: DataFrame) -> DataFrame:
-    """Every device and every winner, side by side where their MACs agree. This is the only join of a merge."""
-    key = F.col("mac_key")
-    if "rejected" in winners.columns:
-        # No folded MAC ends in a space, so these keys match nothing, and they spread the rejected entries evenly.
-        key = F.when(F.isnull("rejected"), key).otherwise(F.concat(F.hash("rejected"), F.lit(" ")))
-    return devices.join(winners, folded("mac") == key, "full").drop("mac_key")
+    """Every device and every winner, side by side where their MACs agree."""
+    return with_mac_key(devices).join(winners, "mac_key", "full").drop("mac_key")
+
+
+def _is_renewed() -> Column:
+    return F.col("newest.lease_time") > F.col("lease_time")
+
+
+def is_changed() -> Column:
+    """Whether a row of ``match_winners`` renews a device or adds one."""
+    return F.isnull("uid") | _is_renewed()
 
 
 def renewed_devices(matched: DataFrame) -> DataFrame:
     """The stored devices, each with its winning lease if that is strictly newer. A null time never renews."""
-    is_newer = F.col("newest.lease_time") > F.col("lease_time")
-    renewed = {name: F.when(is_newer, F.col("newest")[name]).otherwise(F.col(name)) for name in _LEASED}
+    renewed = {name: F.when(_is_renewed(), F.col("newest")[name]).otherwise(F.col(name)) for name in _LEASED}
     return matched.filter(F.isnotnull("uid")).withColumns(renewed).drop("newest", "first")
 
 
@@ -158,6 +167,19 @@ def merge_matched(matched: DataFrame, free: FreeKeys | None = None) -> DataFrame
     return renewed.unionByName(assign_uids(renewed, unseen_devices(matched), ["first"], free).drop("first"))
 
 
+def overlay_devices(devices: DataFrame, changes: DataFrame) -> DataFrame:
+    """The devices with ``mac_key``, where each changed or new row stands in for the one with its MAC.
+
+    A full join keeps the partitions of bucketed devices, which an anti join and a union would not.
+    """
+    devices, changes = with_mac_key(devices), with_mac_key(changes).select("mac_key", F.struct("*").alias("change"))
+    current = {
+        name: F.when(F.isnull("change"), F.col(name)).otherwise(F.col("change")[name])
+        for name in devices.drop("mac_key").columns
+    }
+    return devices.join(changes, "mac_key", "full").withColumns(current).drop("change")
+
+
 def merge_leases(
     devices: DataFrame, leases: DataFrame, arrival: Sequence[str] = BY_SEQ, free: FreeKeys | None = None
 ) -> DataFrame:

@@ -14,13 +14,14 @@ _PREFIX_LENGTH = len("02:00:1a")
 _FULL_WIDTH_COMMA = "，"
 
 
-def _awaits_vendor() -> Column:
+def awaits_vendor() -> Column:
+    """Whether a device was collected and its maker hasn't been looked up yet."""
     return has_source(COLLECTED) & F.isnull("vendor")
 
 
 def vendor_backlog(devices: DataFrame) -> DataFrame:
     """The MACs of collected devices whose maker hasn't been looked up yet."""
-    return devices.filter(_awaits_vendor()).select("mac")
+    return devices.filter(awaits_vendor()).select("mac")
 
 
 def with_maker(rows: DataFrame, vendors: DataFrame, mac: str, name: str) -> DataFrame:
@@ -37,5 +38,5 @@ def with_maker(rows: DataFrame, vendors: DataFrame, mac: str, name: str) -> Data
 
 def enrich_vendors(devices: DataFrame, vendors: DataFrame) -> DataFrame:
     """Fill in the maker of collected devices that have none. A stored maker is never replaced."""
-    looked_up = with_maker(devices.filter(_awaits_vendor()).drop("vendor"), vendors, "mac", "vendor")
-    return devices.filter(~_awaits_vendor()).unionByName(looked_up)
+    looked_up = with_maker(devices.filter(awaits_vendor()).drop("vendor"), vendors, "mac", "vendor")
+    return devices.filter(~awaits_vendor()).unionByName(looked_up)

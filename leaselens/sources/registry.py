@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from leaselens.functions.text import folded
 from leaselens.operators.keys import FreeKeys
 from leaselens.schemas import REGISTRY
+from leaselens.sources.device_buckets import buckets_for, save_in_buckets
 from leaselens.sources.store import Store
 
 # The ledger of keys that forms were given: table_name, uid and form_seq.
@@ -44,11 +45,24 @@ def load_groups(registry: Store) -> tuple[DataFrame, DataFrame, DataFrame]:
 
 
 def save_registry(registry: Store, tables: Mapping[str, DataFrame]) -> None:
-    """Replace the given tables, together or not at all."""
+    """Replace the given tables, together or not at all. Devices that lie in buckets stay in as many."""
     with registry.transaction():
         create_registry(registry)
         for name, rows in tables.items():
-            registry.replace(name, rows)
+            if name == "devices" and registry.paths(name) and (buckets := registry.layout(name).buckets):
+                save_in_buckets(registry, rows, buckets)
+            else:
+                registry.replace(name, rows)
+
+
+def load_into_registry(registry: Store, tables: Mapping[str, DataFrame]) -> None:
+    """Like ``save_registry``, for tables from outside: keys are checked first, and devices dealt into buckets."""
+    check_keys(tables)
+    with registry.transaction():
+        save_registry(registry, tables)
+        if "devices" in tables:
+            devices = tables["devices"].select(*REGISTRY["devices"].names)
+            save_in_buckets(registry, devices, buckets_for(devices.count()))
 
 
 def check_keys(tables: Mapping[str, DataFrame]) -> None:
