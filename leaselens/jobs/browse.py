@@ -24,6 +24,7 @@ def browse(registry: Store, as_of: datetime, listings: Sequence[str] = LISTINGS,
 
     Devices are in address order, groups in key order and members in the order they joined. Members and
     candidates are those of the first group named ``group``; if there is none, both lists are empty.
+    ``uid`` is the key that a form about the row needs: that of the device, of the group or of the membership.
     """
     devices, groups, memberships = load_groups(registry)
     group_uid = groups_named(groups, [group]).agg(F.min("uid")).first()[0]
@@ -34,14 +35,14 @@ def browse(registry: Store, as_of: datetime, listings: Sequence[str] = LISTINGS,
         "static_devices": _shown(devices.filter(has_source(MANUAL)), "ip_num"),
         "dhcp_devices": _shown(devices.filter(has_source(COLLECTED)), "ip_num"),
         "list_groups": list_groups(groups).withColumnRenamed("group_name", "name"),
-        "group_members": _shown(lookup(links, devices, "uid"), "link"),
+        "group_members": _shown(lookup(links, devices, "uid"), "link").withColumn("uid", F.col("order")),
         "group_candidates": _shown(outsiders.filter(is_named()), "ip_num"),
     }
     # Lists that weren't asked for contribute only their columns.
     labelled = [each.withColumn("listing", F.lit(name)).filter(F.lit(name in listings)) for name, each in rows.items()]
     stacked = reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), labelled)
     numbered = rank_within(stacked, "listing", ["order", "uid"])
-    return numbered.select("listing", "position", "name", "ip", "mac", "lease_time", "description")
+    return numbered.select("listing", "position", "uid", "name", "ip", "mac", "lease_time", "description")
 
 
 def _shown(devices: DataFrame, order: str) -> DataFrame:

@@ -62,7 +62,7 @@ def browse_live_registry(
     """Collect one interface; then the saved device and group lists, and one group's members and candidates."""
     registry = trial_registry(spark, data_dir, "devices", "device_groups", "memberships")
     collect.collect_leases(registry, *read_tables(spark, data_dir, "lease_docs", "mac_vendors"), interface)
-    return browse.browse(registry, as_of, group=group)
+    return browse.browse(registry, as_of, group=group).drop("uid")
 
 
 def registry_integrity_audit(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:

@@ -325,6 +325,15 @@ def test_browsing_an_unknown_group_lists_nothing_and_changes_nothing(registry):
     assert registry.version == 1
 
 
+def test_listings_show_the_keys_that_forms_need(store):
+    devices = [{"uid": uid, "mac": f"m{uid}", "hostname": "pc", "source": "FW"} for uid in (7, 8)]
+    link = {"uid": 40, "device_uid": 7, "group_uid": 3}
+    fill_registry(store, devices=devices, device_groups=[{"uid": 3, "group_name": "lab"}], memberships=[link])
+    assert sorted(browse.browse(store, AS_OF, group="lab").select("listing", "uid").collect()) == [
+        ("dhcp_devices", 7), ("dhcp_devices", 8), ("group_candidates", 8), ("group_members", 40), ("list_groups", 3)
+    ]
+
+
 def test_the_clock_waits_for_each_tick_and_leaves_out_those_it_missed():
     elapsed = [100]
     ticks = export.clock_ticks(now=lambda: AS_OF + timedelta(seconds=sum(elapsed)), sleep=elapsed.append)
