@@ -29,6 +29,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(target)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files in a folder."""
+    file_system, target = _resolve(spark, path)
+    return file_system.getContentSummary(target).getLength()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The text of a small file."""
     file_system, target = _resolve(spark, path)

@@ -1,5 +1,6 @@
-"""A stored table that follows a streaming aggregate."""
+"""A stored table whose rows are updated by key, batch after batch."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -8,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from leaselens.distributed.ordering import best_per_key
 from leaselens.session import STATE_SETTINGS, default_settings
+from leaselens.sources import files
 from leaselens.sources.store import Store
 from leaselens.streaming.runner import Schedule
 
@@ -16,8 +18,9 @@ from leaselens.streaming.runner import Schedule
 class LiveTable:
     """The table ``name`` in a store, with one current row for each value of ``keys``.
 
-    A batch appends only the rows that changed, so its cost doesn't grow with the table. Readers take
-    each key's last row, and once there are more than ``max_parts`` parts they are folded into one.
+    A batch appends only the rows that changed, and readers take each key's last row. The parts are folded
+    into one once there are ``max_parts`` of them and the later ones are half as large as the first. So on
+    average a batch writes a few times its own rows, however large the table has grown.
     """
 
     name: str
@@ -32,15 +35,21 @@ class LiveTable:
     def upsert(self, store: Store, changed: DataFrame) -> None:
         """Make these the current rows of their keys. Repeating a batch writes the same rows, which is harmless."""
         with store.transaction():
-            store.append(self.name, changed.withColumn("_version", F.lit(store.version).cast("long")))
-        if len(store.paths(self.name)) > self.max_parts:
-            store.replace(self.name, self._current(store))
-
-    def read(self, store: Store) -> DataFrame:
-        """The current row of every key."""
-        return self._current(store).drop("_version")
-
-    def _current(self, store: Store) -> DataFrame:
+            rows = changed.withColumn("_version", F.lit(store.version).cast("long"))
+            if self._is_worth_folding(store):
+                store.replace(self.name, best_per_key(store.read(self.name).unionByName(rows), self.keys, "_version"))
+            else:
+                store.log(self.name, rows)
+
+    def read(self, store: Store, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The current row of every key. ``narrow`` picks rows first, by columns that never change within a key."""
         with store.transaction():
-            rows = store.read(self.name)
-            return rows if len(store.paths(self.name)) == 1 else best_per_key(rows, self.keys, "_version")
+            rows = narrow(store.read(self.name))
+            current = rows if len(store.paths(self.name)) == 1 else best_per_key(rows, self.keys, "_version")
+        return current.select(*rows.drop("_version").columns)
+
+    def _is_worth_folding(self, store: Store) -> bool:
+        if len(parts := store.paths(self.name)) < self.max_parts:
+            return False
+        first, *later = (files.size(store.spark, part) for part in parts)
+        return 2 * sum(later) >= first
