@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from leaselens.cli.options import Invocation
 from leaselens.jobs import admin, collect, cycles, export, intake, learning, maintenance, migration, setup, traffic
 from leaselens.jobs.browse import browse as browse_registry
+from leaselens.jobs.compaction import COMPACT_LEASES, compact_leases
 from leaselens.operators.leases import accepted_leases
 from leaselens.plans.catalog import all_plans
 from leaselens.schemas import REGISTRY
@@ -39,6 +40,8 @@ _EXPORT = ("--as-of", "--per-ip", "--max-logins")
 _RETENTION = ("--months", "--named-months", "--purge-named")
 _STREAM = ("--checkpoint", "--interval", "--max-files")
 
+_LIVE_TABLES = lease_streams.LIVE_TABLES | {table.name: table for table in (COMPACT_LEASES,)}
+
 
 def _command(*options: str) -> Callable[[_Run], _Run]:
     def register(run: _Run) -> _Run:
@@ -267,6 +270,13 @@ def archive(call: Invocation) -> None:
     maintenance.write_holder_history(store, intake.read_archive(store))
 
 
+@_command("--store", "--raw-leases", "--instalments", "--stop-after")
+def compact_archive(call: Invocation) -> None:
+    """Fold the lease entries that no earlier run took into an archive with one row per lease."""
+    taken = compact_leases(call.store(), call.feed("raw_leases"), call.options.instalments, call.options.stop_after)
+    print(f"{taken} entries taken")
+
+
 @_command("--store", "--registry", "--traffic", "--raw-leases")
 def attribute_traffic(call: Invocation) -> None:
     """Save the device and user behind each traffic record, and the daily usage of users and groups."""
@@ -309,8 +319,8 @@ def show(call: Invocation) -> None:
         print("\n".join(store.tables()))
     elif name == intake.LEASE_ARCHIVE:
         _deliver(call, intake.read_archive(store))
-    elif name in lease_streams.LIVE_TABLES:
-        _deliver(call, lease_streams.LIVE_TABLES[name].read(store))
+    elif name in _LIVE_TABLES:
+        _deliver(call, _LIVE_TABLES[name].read(store))
     else:
         _deliver(call, store.read(name))
 

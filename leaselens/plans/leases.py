@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from leaselens.analytics import audit
 from leaselens.functions.times import moment
-from leaselens.jobs import admin, collect, intake
+from leaselens.jobs import admin, collect, compaction, intake
 from leaselens.operators import keys, leases, vendors
 from leaselens.operators.forms import DELETE_DHCP
 from leaselens.plans.workspace import AS_OF, read_history, trial_registry, trial_store
@@ -37,6 +37,14 @@ def normalize_leases(spark: SparkSession, data_dir: str) -> DataFrame:
     return intake.read_archive(archive).drop("mac_key").unionByName(rejected, allowMissingColumns=True)
 
 
+def compact_lease_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fold the polls that repeat a lease into one row: half of the entries, then a second run; the archive."""
+    location, entries = trial_store(spark).location, read_table(spark, data_dir, "raw_leases")
+    compaction.compact_leases(Store(spark, location), entries, instalments=2, stop_after=1)
+    compaction.compact_leases(Store(spark, location), entries)
+    return compaction.COMPACT_LEASES.read(Store(spark, location))
+
+
 def newest_lease_per_mac(spark: SparkSession, data_dir: str) -> DataFrame:
     """The winning lease of each MAC: the latest, and on a tie the first to arrive."""
     return leases.newest_lease_per_mac(read_history(spark, data_dir))

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from leaselens.distributed.ordering import best_per_key
 from leaselens.session import STATE_SETTINGS, default_settings
@@ -27,6 +28,10 @@ class LiveTable:
     keys: tuple[str, ...]
     max_parts: int = 16
 
+    def create(self, store: Store, schema: StructType) -> None:
+        """Create the table unless it exists, so that it can be read before its first batch."""
+        store.create(self.name, StructType(list(schema)).add("_version", "long"))
+
     def follow(self, aggregate: DataFrame, store: Store, schedule: Schedule) -> StreamingQuery:
         """Start keeping the table equal to a streaming aggregate over the same keys, with its state off the heap."""
         with default_settings(aggregate.sparkSession, STATE_SETTINGS):
@@ -45,7 +50,7 @@ class LiveTable:
         """The current row of every key. ``narrow`` picks rows first, by columns that never change within a key."""
         with store.transaction():
             rows = narrow(store.read(self.name))
-            current = rows if len(store.paths(self.name)) == 1 else best_per_key(rows, self.keys, "_version")
+            current = rows if len(store.paths(self.name)) < 2 else best_per_key(rows, self.keys, "_version")
         return current.select(*rows.drop("_version").columns)
 
     def _is_worth_folding(self, store: Store) -> bool:
