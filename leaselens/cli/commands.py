@@ -285,6 +285,13 @@ def attribute_traffic(call: Invocation) -> None:
     traffic.write_usage_report(store, registry, store.read(traffic.ATTRIBUTED_TRAFFIC))
 
 
+@_command("--store", "--registry", "--traffic", "--raw-leases", "--as-of", "--days")
+def withdrawn_reservations(call: Invocation) -> None:
+    """Save the stored reservations that the firewall no longer reports, with the use of their addresses since."""
+    inputs = call.store(), call.store("registry"), accepted_leases(call.feed("raw_leases")), call.feed("traffic")
+    maintenance.write_withdrawn_reservations(*inputs, call.as_of(), call.options.days)
+
+
 @_command("--store", "--registry", "--raw-leases", "--hide-every")
 def learn(call: Invocation) -> None:
     """Train and save the models for makers, behaviour classes, group suggestions and unusual devices."""

@@ -6,6 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from leaselens.functions.devices import FRESH_DAYS
 from leaselens.jobs.browse import LISTINGS
 from leaselens.jobs.export import EXPORT_INTERVAL, ExportSettings
 from leaselens.operators.forms import ACTIONS
@@ -61,6 +62,7 @@ OPTIONS = {
     },
     "--months": _number("months of silence allowed without a display name", DEFAULT_RETENTION.months),
     "--named-months": _number("months of silence allowed with a display name", DEFAULT_RETENTION.named_months),
+    "--days": _number("days without a report after which a reservation counts as withdrawn", FRESH_DAYS),
     "--purge-named": _flag("also delete expired devices that have a display name"),
     "--per-ip": _flag("export at most one login per address"),
     "--max-logins": _number("most logins in a message; 0 gives one message per /24", DEFAULT_MAX_LOGINS),

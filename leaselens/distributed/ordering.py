@@ -6,7 +6,7 @@ in parallel, and pass only a row or two per block across the cuts.
 """
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -75,24 +75,39 @@ def even_blocks(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
 def with_earlier_max(rows: DataFrame, key: str, order: Sequence[str], **values: Column) -> DataFrame:
     """Add, for each named value, its maximum over the earlier rows of the same key.
 
-    With a struct that starts with the order, this carries the last known value forward. Only the
-    first key of each of the ``even_blocks`` can have rows in earlier ones, so the carry that is
-    broadcast has one row per partition.
+    With a struct that starts with the order, this carries the last known value forward.
     """
+    return _with_earlier(F.max, F.greatest, rows, key, order, values)
+
+
+def with_earlier_sum(rows: DataFrame, key: str, order: Sequence[str], **values: Column) -> DataFrame:
+    """Add, for each named value, its sum over the earlier rows of the same key, or 0."""
+    return _with_earlier(F.sum, lambda own, carry: F.zeroifnull(own) + F.zeroifnull(carry), rows, key, order, values)
+
+
+def _with_earlier(
+    aggregate: Callable[[str], Column],
+    combine: Callable[[Column, Column], Column],
+    rows: DataFrame,
+    key: str,
+    order: Sequence[str],
+    values: dict[str, Column],
+) -> DataFrame:
+    """Only the first key of a block can have rows in earlier ones, so the broadcast carry has a row per partition."""
 
     def earlier(window: WindowSpec) -> WindowSpec:
         return window.rowsBetween(Window.unboundedPreceding, -1)
 
     blocks = even_blocks(rows.withColumns(values), key, order)
-    maxima = blocks.groupBy(key, "_block").agg(*(F.max(name).alias(name) for name in values))
+    totals = blocks.groupBy(key, "_block").agg(*(aggregate(name).alias(name) for name in values))
     across = earlier(Window.partitionBy(key).orderBy("_block"))
-    carry = F.when(F.count("*").over(across) > 0, F.struct(*(F.max(name).over(across).alias(name) for name in values)))
-    carries = maxima.select(key, "_block", carry.alias("_carry")).filter(F.isnotnull("_carry"))
-    carried = lookup(blocks, F.broadcast(carries), [key, "_block"], "left", match_nulls=True)
+    carry = F.struct(*(aggregate(name).over(across).alias(name) for name in values))
+    carries = totals.select(key, "_block", F.when(F.count("*").over(across) > 0, carry).alias("_carry"))
+    carried = lookup(blocks, F.broadcast(carries.dropna(subset="_carry")), [key, "_block"], "left", match_nulls=True)
 
     inside = earlier(Window.partitionBy(key, "_block").orderBy(*order))
-    maximum = {name: F.greatest(F.max(name).over(inside), F.col("_carry")[name]) for name in values}
-    return carried.withColumns(maximum).drop("_block", "_carry")
+    results = {name: combine(aggregate(name).over(inside), F.col("_carry")[name]) for name in values}
+    return carried.withColumns(results).drop("_block", "_carry")
 
 
 def with_previous(rows: DataFrame, key: str, order: str, block: Column, value: str, name: str) -> DataFrame:

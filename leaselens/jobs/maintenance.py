@@ -5,11 +5,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from leaselens.analytics.history import ip_holder_history
+from leaselens.analytics.reservations import withdrawn_reservations
+from leaselens.functions.devices import FRESH_DAYS
 from leaselens.operators.retention import DEFAULT_RETENTION, Retention, purge_devices, purge_memberships
 from leaselens.sources.registry import key_marks, save_registry
 from leaselens.sources.store import Store
 
 HOLDER_HISTORY = "ip_holder_history"
+WITHDRAWN_RESERVATIONS = "withdrawn_reservations"
 
 
 def retention_sweep(registry: Store, as_of: datetime, retention: Retention = DEFAULT_RETENTION) -> None:
@@ -24,3 +27,12 @@ def retention_sweep(registry: Store, as_of: datetime, retention: Retention = DEF
 def write_holder_history(store: Store, leases: DataFrame) -> None:
     """Save who held each address when. Files are sorted, so tracing one address skips most row groups."""
     store.replace(HOLDER_HISTORY, ip_holder_history(leases).sortWithinPartitions("ip", "valid_from"))
+
+
+def write_withdrawn_reservations(
+    store: Store, registry: Store, leases: DataFrame, traffic: DataFrame, as_of: datetime, days: int = FRESH_DAYS
+) -> None:
+    """Save a report of the reservations that no poll has confirmed for so many days. Nothing is deleted."""
+    with store.step():
+        report = withdrawn_reservations(registry.read("devices"), leases, traffic, as_of, days)
+        store.replace(WITHDRAWN_RESERVATIONS, report)

@@ -2,20 +2,10 @@ WITH claims AS (
     SELECT ip_num, lease_time, 0 AS kind, seq AS number, mac_key, hostname FROM $accepted_leases
     UNION ALL
     SELECT ip_num, lease_time, 1, uid, mac_key, hostname FROM $device_facts
-), split AS (
-    SELECT *, CASE WHEN regexp_full_match(address, '[0-9]{1,3}(\.[0-9]{1,3}){3}')
-                   THEN string_split(address, '.') END::BIGINT[] AS octets
-    FROM (SELECT *, trim(src_ip, ' ' || chr(9) || chr(10) || chr(13)) AS address FROM traffic)
-), records AS (
-    SELECT record_id, seen_at, bytes,
-           CASE WHEN list_max(octets) <= 255 THEN array_to_string(octets, '.') END AS ip,
-           CASE WHEN list_max(octets) <= 255
-                THEN ((octets[1] * 256 + octets[2]) * 256 + octets[3]) * 256 + octets[4] END AS ip_num
-    FROM split
 ), latest AS (
     SELECT record_id, seen_at, ip, bytes, lease_time, mac_key, hostname,
            lease_time = TIMESTAMP '1970-01-01 00:00:01' OR lease_time > seen_at - INTERVAL 7 DAY AS held
-    FROM records r LEFT JOIN claims c ON c.ip_num = r.ip_num AND lease_time <= seen_at
+    FROM $traffic_records r LEFT JOIN claims c ON c.ip_num = r.ip_num AND lease_time <= seen_at
     QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY lease_time DESC, kind, number) = 1
 )
 SELECT record_id, seen_at, l.ip, bytes,

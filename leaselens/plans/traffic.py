@@ -1,10 +1,14 @@
 """Plans that trace logged traffic to devices, users and groups."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from leaselens.analytics import traffic as tracing
+from leaselens.functions.devices import FRESH_DAYS
+from leaselens.jobs import maintenance
 from leaselens.jobs import traffic as jobs
-from leaselens.plans.workspace import read_history, trial_registry, trial_store
+from leaselens.plans.workspace import AS_OF, read_history, trial_registry, trial_store
 from leaselens.sources.tables import read_table, read_tables
 
 
@@ -21,3 +25,13 @@ def traffic_usage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     records, leases = read_table(spark, data_dir, "traffic"), read_history(spark, data_dir)
     jobs.write_usage_report(store, registry, tracing.attribute_traffic(records, leases, registry.read("devices")))
     return store.read(jobs.TRAFFIC_USAGE)
+
+
+def withdrawn_reservations(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, days: int = FRESH_DAYS
+) -> DataFrame:
+    """The stored reservations that the firewall no longer reports, and who has used their address since."""
+    store, registry = trial_store(spark), trial_registry(spark, data_dir, "devices")
+    records, leases = read_table(spark, data_dir, "traffic"), read_history(spark, data_dir)
+    maintenance.write_withdrawn_reservations(store, registry, leases, records, as_of, days)
+    return store.read(maintenance.WITHDRAWN_RESERVATIONS)

@@ -19,6 +19,7 @@ from leaselens.distributed.ordering import (
     number_rows,
     rank_within,
     with_earlier_max,
+    with_earlier_sum,
     with_previous,
 )
 from leaselens.distributed.ranges import even_cuts, range_conditions
@@ -58,6 +59,12 @@ def components_by_search(edges):
     return found
 
 
+def test_with_earlier_sum(events):
+    in_one_task = F.zeroifnull(F.sum("value").over(by_key().rowsBetween(Window.unboundedPreceding, -1)))
+    summed = with_earlier_sum(events, "key", ["time"], total=F.col("value"))
+    assert bag(summed.collect()) == bag(events.withColumn("total", in_one_task).collect())
+
+
 def test_number_rows(events):
     numbered = number_rows(events, [F.desc("time")], "number", start=2**40)
     assert all(row.number == 2**40 + 599 - row.time for row in numbered.collect())
