@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leaselens.distributed.joins import lookup
@@ -28,21 +28,45 @@ def attribute_traffic(traffic: DataFrame, leases: DataFrame, devices: DataFrame,
     This is an as-of join. Records and claims share one timeline, cut into even blocks, so a busy
     address is neither handled by one task nor pairs its records with all its claims.
     """
-    records = traffic.withColumn("address", stripped("src_ip")).select(
-        parse_address("address").alias("ip_num"),
-        F.col("seen_at").alias("time"),
-        F.col("record_id").alias("number"),
-        F.lit(True).alias("asks"),
-        "bytes",
-    )
-    stored = devices.filter(is_address()).dropna(subset="lease_time")
-    claims = _claims(leases, "seq", is_lease=True).union(_claims(stored, "uid", is_lease=False))
+    claims = lease_claims(leases).union(device_claims(devices))
+    return with_holder(with_strongest_claim(typed_records(traffic), claims), devices, days).drop("ip_num", "claim")
+
+
+def typed_records(traffic: DataFrame) -> DataFrame:
+    """Each record's ``record_id``, ``seen_at`` and ``bytes``, and its sender's ``ip_num``, which is null if invalid."""
+    addressed = traffic.withColumn("address", stripped("src_ip"))
+    return addressed.select("record_id", "seen_at", "bytes", parse_address("address").alias("ip_num"))
+
+
+def lease_claims(leases: DataFrame) -> DataFrame:
+    """Each lease as a ``claim`` on its ``ip_num``: a struct that is the greater the stronger the claim."""
+    return leases.select("ip_num", _claim("seq", is_lease=True))
+
+
+def device_claims(devices: DataFrame) -> DataFrame:
+    """Like ``lease_claims``, for the stored devices that have an address and a time."""
+    return devices.filter(is_address()).dropna(subset="lease_time").select("ip_num", _claim("uid", is_lease=False))
+
+
+def _claim(number: str, is_lease: bool) -> Column:
+    rank = [F.col("lease_time"), F.lit(is_lease).alias("is_lease"), descending(number).alias("precedence")]
+    return F.struct(*rank, folded("mac").alias("mac_key"), "hostname").alias("claim")
+
+
+def with_strongest_claim(records: DataFrame, claims: DataFrame) -> DataFrame:
+    """Give typed records the strongest ``claim`` on their address up to their time. One that they have competes too."""
+    asking = records.withColumns({"time": F.col("seen_at"), "asks": F.lit(True), "number": F.col("record_id")})
+    claiming = claims.selectExpr("*", "claim.lease_time AS time", "false AS asks", "claim.precedence AS number")
     # A range shuffle samples its input first, which would parse both feeds twice.
-    timeline = scratch_table(records.unionByName(claims, allowMissingColumns=True)).fillna({"asks": False})
-    answered = with_earlier_max(timeline, "ip_num", ["time", "asks", "number"], claim=F.col("claim")).filter("asks")
+    timeline = scratch_table(asking.unionByName(claiming, allowMissingColumns=True))
+    answered = with_earlier_max(timeline, "ip_num", ["time", "asks", "number"], earlier=F.col("claim")).filter("asks")
+    return answered.select(*records.drop("claim").columns, F.greatest("claim", "earlier").alias("claim"))
 
+
+def with_holder(records: DataFrame, devices: DataFrame, days: int = FRESH_DAYS) -> DataFrame:
+    """The columns of ``attribute_traffic`` for records with their strongest claim, then ``ip_num`` and ``claim``."""
     claimed_at = F.col("claim.lease_time")
-    is_held = (claimed_at == moment(RESERVED)) | (claimed_at > F.col("time") - F.lit(timedelta(days=days)))
+    is_held = (claimed_at == moment(RESERVED)) | (claimed_at > F.col("seen_at") - F.lit(timedelta(days=days)))
     status = (
         F.when(F.isnull("ip_num"), "bad_ip")
         .when(F.isnull("claim"), "unclaimed")
@@ -51,9 +75,9 @@ def attribute_traffic(traffic: DataFrame, leases: DataFrame, devices: DataFrame,
     )
     holder = {name: F.when(is_held, F.col("claim")[name]) for name in ("lease_time", "mac_key", "hostname")}
     registered = devices.select(folded("mac").alias("mac_key"), F.col("uid").alias("device_uid"), "display_name")
-    return lookup(answered.withColumns({"status": status, **holder}), registered, "mac_key", "left").select(
-        F.col("number").alias("record_id"),
-        F.col("time").alias("seen_at"),
+    return lookup(records.withColumns({"status": status, **holder}), registered, "mac_key", "left").select(
+        "record_id",
+        "seen_at",
         dotted().alias("ip"),
         "bytes",
         "status",
@@ -61,16 +85,11 @@ def attribute_traffic(traffic: DataFrame, leases: DataFrame, devices: DataFrame,
         "mac_key",
         "device_uid",
         device_name().alias("name"),
+        "ip_num",
+        "claim",
     )
 
 
-def _claims(rows: DataFrame, number: str, is_lease: bool) -> DataFrame:
-    """Each row as a ``claim``, which is the greater the stronger it is."""
-    rank = [F.col("lease_time"), F.lit(is_lease).alias("is_lease"), descending(number).alias("precedence")]
-    claim = F.struct(*rank, folded("mac").alias("mac_key"), "hostname")
-    return rows.select("ip_num", F.col("lease_time").alias("time"), F.col(number).alias("number"), claim.alias("claim"))
-
-
 def traffic_usage_report(
     attributed: DataFrame, devices: DataFrame, groups: DataFrame, memberships: DataFrame
 ) -> DataFrame:

@@ -22,6 +22,7 @@ from leaselens.sources.tables import read_forms, read_table
 from leaselens.streaming import leases as lease_streams
 from leaselens.streaming import registry as registry_streams
 from leaselens.streaming import responses as response_streams
+from leaselens.streaming import traffic as traffic_streams
 
 _Run = Callable[[Invocation], None]
 
@@ -40,7 +41,12 @@ _EXPORT = ("--as-of", "--per-ip", "--max-logins")
 _RETENTION = ("--months", "--named-months", "--purge-named")
 _STREAM = ("--checkpoint", "--interval", "--max-files")
 
-_LIVE_TABLES = lease_streams.LIVE_TABLES | {table.name: table for table in (COMPACT_LEASES,)}
+# The tables whose stored rows aren't yet what a reader wants to see.
+_READERS = {
+    **{table.name: table.read for table in (*lease_streams.LIVE_TABLES.values(), COMPACT_LEASES)},
+    intake.LEASE_ARCHIVE: intake.read_archive,
+    traffic_streams.LIVE_TRAFFIC.name: traffic_streams.read_live_traffic,
+}
 
 
 def _command(*options: str) -> Callable[[_Run], _Run]:
@@ -262,6 +268,13 @@ def stream_new_devices(call: Invocation) -> None:
     lease_streams.stream_new_devices(*inputs, devices, call.feed("mac_vendors")).awaitTermination()
 
 
+@_command("--store", "--registry", "--traffic", "--raw-leases", *_STREAM)
+def stream_traffic(call: Invocation) -> None:
+    """Name the sender of traffic records as they land, and correct them when a lease lands late."""
+    inputs = call.stream("traffic"), call.stream("raw_leases"), call.store(), call.schedule()
+    traffic_streams.stream_traffic_attribution(*inputs, call.store("registry")).awaitTermination()
+
+
 @_command("--store", "--raw-leases")
 def archive(call: Invocation) -> None:
     """Save lease entries as a typed table, and from it the history of who held each address."""
@@ -324,12 +337,8 @@ def show(call: Invocation) -> None:
     store, name = call.store(), call.options.table
     if name is None:
         print("\n".join(store.tables()))
-    elif name == intake.LEASE_ARCHIVE:
-        _deliver(call, intake.read_archive(store))
-    elif name in _LIVE_TABLES:
-        _deliver(call, _LIVE_TABLES[name].read(store))
     else:
-        _deliver(call, store.read(name))
+        _deliver(call, _READERS[name](store) if name in _READERS else store.read(name))
 
 
 @_command("--store")

@@ -19,15 +19,15 @@ from leaselens.schemas import REGISTRY
 from leaselens.sources.outbox import read_outbox
 from leaselens.sources.store import Store
 from leaselens.sources.tables import read_forms, read_table, read_tables
-from leaselens.streaming import leases, registry, responses
-from leaselens.streaming.replay import replay
+from leaselens.streaming import leases, registry, responses, traffic
+from leaselens.streaming.replay import Feed, replay
 from leaselens.streaming.runner import Schedule
 
 _StreamJob = Callable[[DataFrame, Store, Schedule], StreamingQuery]
 
 
 def _replayed(job: _StreamJob, rows: DataFrame, order: str, store: Store, instalments: int) -> Store:
-    replay([rows], order, instalments, lambda stream, schedule: job(stream, store, schedule))
+    replay([Feed(rows, order, instalments)], lambda stream, schedule: job(stream, store, schedule))
     return store
 
 
@@ -92,6 +92,18 @@ def stream_refresh(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF,
         inputs = {"lease_docs": lease_docs, "system_docs": system_docs, "vendors": vendors}
         return registry.stream_refresh(store, outbox, schedule, **inputs, clock=lambda: as_of)
 
-    feeds = [read_table(spark, data_dir, feed) for feed in ("lease_docs", "system_docs")]
-    replay(feeds, "doc_id", instalments, start)
+    feeds = read_tables(spark, data_dir, "lease_docs", "system_docs")
+    replay([Feed(documents, "doc_id", instalments) for documents in feeds], start)
     return message_entries(read_outbox(outbox))
+
+
+def stream_traffic_attribution(spark: SparkSession, data_dir: str, instalments: int = 2) -> DataFrame:
+    """Name the sender of traffic as it lands, while the last leases land after all of it; the corrected records."""
+    store, devices = trial_store(spark), trial_registry(spark, data_dir, "devices")
+
+    def start(records: DataFrame, entries: DataFrame, schedule: Schedule) -> StreamingQuery:
+        return traffic.stream_traffic_attribution(records, entries, store, schedule, devices)
+
+    records, entries = read_tables(spark, data_dir, "traffic", "raw_leases")
+    replay([Feed(records, "record_id", instalments), Feed(entries, "seq", instalments + 1)], start)
+    return traffic.read_live_traffic(store)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,20 +18,28 @@ from leaselens.streaming.runner import Schedule, landing_reader
 _ROW_GROUP_BYTES = 2 * 1024 * 1024
 
 
-def replay(feeds: Sequence[DataFrame], order: str, instalments: int, start: Callable[..., StreamingQuery]) -> None:
-    """Land the feeds' rows unchanged, in instalments of the column ``order``, and run a job after each.
+class Feed(NamedTuple):
+    """Stored ``rows`` that land in so many ``instalments`` of the column ``order``."""
+
+    rows: DataFrame
+    order: str
+    instalments: int
+
+
+def replay(feeds: Sequence[Feed], start: Callable[..., StreamingQuery]) -> None:
+    """Land the next instalment of each feed's rows unchanged, run a job, and so on until all have landed.
 
     ``start`` gets one stream per feed and then a ``Schedule``. The job stops once it has caught up,
     so every run after the first resumes from its checkpoint, as scheduled runs do.
     """
-    spark = feeds[0].sparkSession
-    folders = run_together(spark, *(partial(_stage, rows, order, instalments) for rows in feeds))
+    spark = feeds[0].rows.sparkSession
+    folders = run_together(spark, *(partial(_stage, *feed) for feed in feeds))
     streams = [
-        landing_reader(spark).schema(rows.schema).parquet(f"{folder}/landing", recursiveFileLookup=True)
-        for rows, folder in zip(feeds, folders, strict=True)
+        landing_reader(spark).schema(feed.rows.schema).parquet(f"{folder}/landing", recursiveFileLookup=True)
+        for feed, folder in zip(feeds, folders, strict=True)
     ]
     schedule = Schedule(scratch_folder(spark))
-    for number in range(instalments):
+    for number in range(max(feed.instalments for feed in feeds)):
         for folder in folders:
             for staged in files.matching_paths(spark, f"{folder}/staged/instalment={number}"):
                 files.move(spark, staged, f"{folder}/landing/{number}")
