@@ -56,7 +56,8 @@ def write_back(registry: Store, destination: Installation, overwrite: bool = Fal
     tables = {name: rows.dropna(subset="row").select("row.*") for name, rows in changes.items()}
     refused = stack_tables({name: rejected_rows(rows) for name, rows in changes.items()})
     run_together(spark, lambda: check_keys(tables), lambda: replace_quarantine(registry, "write_back", refused))
-    destination.write(tables)
+    outdated = {name: rows.filter("is_outdated").select("uid") for name, rows in changes.items()}
+    destination.write(tables, outdated=outdated)
     check_row_counts(tables, destination.read())
 
     def report(rows: DataFrame) -> DataFrame:

@@ -7,17 +7,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leaselens.distributed.joins import with_presence
+from leaselens.functions.columns import holds
 from leaselens.functions.text import folded
 from leaselens.schemas import ADDRESS_DIGITS, INSTALLATION, REGISTRY, STATUS_FIELDS
 
 # An installation starts with a status row that has this hostname and nothing else.
-_PLACEHOLDER = "temp"
+PLACEHOLDER = "temp"
 
 
 def without_placeholder(status: DataFrame) -> DataFrame:
     """The status rows that stand for a real firewall."""
     details = [name for name in STATUS_FIELDS if name != "hostname"]
-    return status.filter(~F.col("hostname").eqNullSafe(_PLACEHOLDER) | F.coalesce(*details).isNotNull())
+    return status.filter(~F.col("hostname").eqNullSafe(PLACEHOLDER) | F.coalesce(*details).isNotNull())
+
+
+def whole_seconds(time: Column) -> Column:
+    """A time as an installation holds it, without fractions of a second."""
+    return F.substring_index(time.cast("string"), ".", 1).cast("timestamp_ntz")
+
+
+def in_whole_seconds(rows: DataFrame) -> DataFrame:
+    """The rows of any registry table, with their ``lease_time``, if they have one, in ``whole_seconds``."""
+    return rows.withColumn("lease_time", whole_seconds(F.col("lease_time"))) if "lease_time" in rows.columns else rows
 
 
 def reconcile(name: str, current: DataFrame, installed: DataFrame) -> DataFrame:
@@ -26,12 +37,10 @@ def reconcile(name: str, current: DataFrame, installed: DataFrame) -> DataFrame:
     The action is ``delete``, ``refuse``, ``insert``, ``keep`` or ``update``. Times lose their fractions of a
     second, but no text is cut: a row that doesn't fit is refused, and kept in ``rejected`` with its
     reason. Its old version stays, unless a device that fits now has that MAC. Nothing cascades.
+    ``is_outdated`` marks the keys under which the installation changes at all.
     """
     columns = REGISTRY[name].names
-    judged = current.withColumn("reject_reason", _misfit(name))
-    if "lease_time" in columns:
-        whole_seconds = F.substring_index(F.col("lease_time").cast("string"), ".", 1).cast("timestamp_ntz")
-        judged = judged.withColumn("lease_time", whole_seconds)
+    judged = in_whole_seconds(current).withColumn("reject_reason", misfit(name))
     new = judged.select("uid", F.struct(*columns).alias("new"), "reject_reason")
     old = installed.select("uid", F.struct(*columns).alias("old"))
     if "mac" in columns:
@@ -53,10 +62,11 @@ def reconcile(name: str, current: DataFrame, installed: DataFrame) -> DataFrame:
         action.alias("action"),
         F.when(~is_refused, F.col("new")).when(~F.col("is_displaced"), F.col("old")).alias("row"),
         F.when(is_refused, F.col("new").withField("reject_reason", F.col("reject_reason"))).alias("rejected"),
+        F.when(is_refused, holds(F.col("is_displaced"))).otherwise(action != "keep").alias("is_outdated"),
     )
 
 
-def _misfit(name: str) -> Column:
+def misfit(name: str) -> Column:
     """The first reason why a row doesn't fit the installation's columns, like ``hostname_too_long``."""
     reasons = []
     for column, width in INSTALLATION[name].widths.items():

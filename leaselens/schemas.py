@@ -3,9 +3,19 @@
 from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql.types import DataType, DecimalType, LongType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import (
+    DataType,
+    DecimalType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
 
 _NUMBER = LongType()
+_KEY = IntegerType()
 _TEXT = StringType()
 _TIME = TimestampNTZType()
 
@@ -64,12 +74,14 @@ class TableLayout(NamedTuple):
     """How a database holds a registry table: its name there, and its columns in the registry's order.
 
     ``widths`` has the most characters that fit, by the registry's name of the column. ``dump`` names its Parquet copy.
+    A table with ``own_keys`` gives the next key to a row that is inserted without one.
     """
 
     table: str
     schema: StructType
     widths: Mapping[str, int] = {}
     dump: str | None = None
+    own_keys: bool = True
 
 
 # The names, types and widths that existing single-server MySQL installations use.
@@ -104,4 +116,12 @@ INSTALLATION = {
     ),
 }
 
+# The same with 32-bit keys, as an installation's own program creates them.
+NEW_INSTALLATION = {
+    name: layout._replace(
+        schema=_schema(**{each.name: _KEY if each.dataType == _NUMBER else each.dataType for each in layout.schema})
+    )
+    for name, layout in INSTALLATION.items()
+}
+
 TABLES = {**REGISTRY, **FEEDS, **FORM_TABLES, **{layout.dump: layout.schema for layout in INSTALLATION.values()}}

@@ -20,7 +20,7 @@ from leaselens.distributed.scratch import is_single_machine
 from leaselens.schemas import REGISTRY, TableLayout
 from leaselens.session import run_together
 
-OWN_LAYOUT = {name: TableLayout(name, schema) for name, schema in REGISTRY.items()}
+OWN_LAYOUT = {name: TableLayout(name, schema, own_keys=False) for name, schema in REGISTRY.items()}
 
 # Session settings with this prefix are JDBC options, like spark.leaselens.jdbc.url or .user.
 SETTINGS_PREFIX = "spark.leaselens.jdbc."
@@ -45,23 +45,38 @@ class Database:
             return connection.getMetaData().getTables(connection.getCatalog(), None, table, None).next()
 
     def replace(
-        self, spark: SparkSession, tables: Mapping[str, DataFrame], layouts: Mapping[str, TableLayout] = OWN_LAYOUT
+        self,
+        spark: SparkSession,
+        tables: Mapping[str, DataFrame],
+        layouts: Mapping[str, TableLayout] = OWN_LAYOUT,
+        outdated: Mapping[str, DataFrame] | None = None,
     ) -> None:
         """Make the rows the whole content of these registry tables, together or not at all. Absent tables are created.
 
+        With ``outdated``, only the rows with those values of ``uid`` are deleted and written; no other is touched.
         Tasks fill new staging tables. Once each has the right number of rows, one transaction of the
-        database moves them all over, so a failure at any point leaves the old rows in place.
+        database moves them all over, so a failure at any point leaves the database as it was.
         """
-        staging = {name: f"leaselens_{uuid4().hex}" for name in tables}
-        loads = [partial(self._stage, rows.to(REGISTRY[name]), staging[name]) for name, rows in tables.items()]
+        loads = {(name, "rows"): rows.to(REGISTRY[name]) for name, rows in tables.items()}
+        for name, keys in (outdated or {}).items():
+            loads |= {(name, "rows"): loads[name, "rows"].join(keys, "uid", "left_semi"), (name, "keys"): keys}
+        staging = {load: f"leaselens_{uuid4().hex}" for load in loads}
+        unfinished = list(staging.values())
         try:
-            run_together(spark, *loads)
-            absent = [name for name in tables if not self.has_table(spark, layouts[name].table)]
-            self._execute(spark, [self._creation(name, layouts[name]) for name in absent])
-            self._execute(spark, [each for name in tables for each in self._refill(name, layouts[name], staging[name])])
+            run_together(spark, *(partial(self._stage, rows, staging[load]) for load, rows in loads.items()))
+            for name in tables:
+                if not self.has_table(spark, layouts[name].table):
+                    self._execute(spark, [self._creation(name, layouts[name])])
+                    unfinished.append(layouts[name].table)
+            with self._transaction(spark) as connection:
+                for name in tables:
+                    for sql in self._refill(name, layouts[name], staging[name, "rows"], staging.get((name, "keys"))):
+                        connection.createStatement().execute(sql)
+                    self._advance_keys(connection, layouts[name])
+            unfinished = list(staging.values())
         finally:
-            staged = [table for table in staging.values() if self.has_table(spark, table)]
-            self._execute(spark, [f"DROP TABLE {self._quoted(table)}" for table in staged])
+            made_here = [table for table in unfinished if self.has_table(spark, table)]
+            self._execute(spark, [f"DROP TABLE {self._quoted(table)}" for table in made_here])
 
     def read(self, spark: SparkSession, name: str, layouts: Mapping[str, TableLayout] = OWN_LAYOUT) -> DataFrame:
         """A registry table under its fixed schema, read in parallel by ranges of ``uid``."""
@@ -107,12 +122,14 @@ class Database:
 
     def _creation(self, name: str, layout: TableLayout) -> str:
         # Texts of unlimited length can't be indexed, so only a MAC of limited width is declared unique.
-        rules = {"uid": " NOT NULL PRIMARY KEY", "mac": " NOT NULL UNIQUE" if "mac" in layout.widths else ""}
+        rules = {"mac": " NOT NULL UNIQUE"} if "mac" in layout.widths else {}
+        counting = " AUTO_INCREMENT" if self._is_mysql else " GENERATED BY DEFAULT AS IDENTITY"
+        rules["uid"] = f" NOT NULL{counting if layout.own_keys else ''} PRIMARY KEY"
         parts = zip(REGISTRY[name].names, layout.schema.names, self._column_types(name, layout), strict=True)
         columns = ", ".join(f"{self._quoted(column)} {kind}{rules.get(ours, '')}" for ours, column, kind in parts)
         return f"CREATE TABLE {self._quoted(layout.table)} ({columns})"
 
-    def _refill(self, name: str, layout: TableLayout, staging: str) -> list[str]:
+    def _refill(self, name: str, layout: TableLayout, staging: str, outdated: str | None) -> list[str]:
         def converted(ours: str, kind: str) -> str:
             value = self._quoted(ours)
             # MySQL converts on its own; Derby has to be told, and reads a time only from a short text.
@@ -123,7 +140,21 @@ class Database:
 
         table, columns = self._quoted(layout.table), ", ".join(map(self._quoted, layout.schema.names))
         values = ", ".join(map(converted, REGISTRY[name].names, self._column_types(name, layout)))
-        return [f"DELETE FROM {table}", f"INSERT INTO {table} ({columns}) SELECT {values} FROM {self._quoted(staging)}"]
+        deletion, key = f"DELETE FROM {table}", self._quoted(layout.schema[0].name)
+        if outdated:
+            deletion += f" WHERE {key} IN (SELECT {self._quoted('uid')} FROM {self._quoted(outdated)})"
+        return [deletion, f"INSERT INTO {table} ({columns}) SELECT {values} FROM {self._quoted(staging)}"]
+
+    def _advance_keys(self, connection: JavaObject, layout: TableLayout) -> None:
+        """Let a table that assigns keys go on after its highest. MySQL does that whenever it is given a key."""
+        if self._is_mysql:
+            return
+        table, key = self._quoted(layout.table), self._quoted(layout.schema[0].name)
+        statement = connection.createStatement()
+        if statement.executeQuery(f"SELECT {key} FROM {table} WHERE 1 = 0").getMetaData().isAutoIncrement(1):
+            highest = statement.executeQuery(f"SELECT MAX({key}) FROM {table}")
+            highest.next()
+            statement.execute(f"ALTER TABLE {table} ALTER COLUMN {key} RESTART WITH {max(highest.getLong(1), 0) + 1}")
 
     def _execute(self, spark: SparkSession, statements: list[str]) -> None:
         with self._transaction(spark) as connection:

@@ -13,12 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from leaselens.schemas import INSTALLATION, REGISTRY
+from leaselens.schemas import INSTALLATION, REGISTRY, TableLayout
 from leaselens.session import run_together
 from leaselens.sources import files
 from leaselens.sources.database import Database
 from leaselens.sources.tables import read_table, table_path
 
+Tables = Mapping[str, DataFrame]
+Layouts = Mapping[str, TableLayout]
+
 
 class Installation(Protocol):
     """A place that holds the four tables."""
@@ -29,8 +32,8 @@ class Installation(Protocol):
     def read(self) -> dict[str, DataFrame]:
         """The tables by their names in the registry."""
 
-    def write(self, tables: Mapping[str, DataFrame]) -> None:
-        """Replace all tables, or none if that fails."""
+    def write(self, tables: Tables, layouts: Layouts = INSTALLATION, outdated: Tables | None = None) -> None:
+        """Replace all tables, or none if that fails. Rows whose ``uid`` isn't ``outdated`` may be left in place."""
 
 
 @dataclass(frozen=True)
@@ -46,8 +49,8 @@ class InstalledDatabase:
     def read(self) -> dict[str, DataFrame]:
         return {name: self.database.read(self.spark, name, INSTALLATION) for name in REGISTRY}
 
-    def write(self, tables: Mapping[str, DataFrame]) -> None:
-        self.database.replace(self.spark, tables, INSTALLATION)
+    def write(self, tables: Tables, layouts: Layouts = INSTALLATION, outdated: Tables | None = None) -> None:
+        self.database.replace(self.spark, tables, layouts, outdated)
 
 
 @dataclass(frozen=True)
@@ -71,9 +74,9 @@ class DumpFolder:
             for name, layout in INSTALLATION.items()
         }
 
-    def write(self, tables: Mapping[str, DataFrame]) -> None:
+    def write(self, tables: Tables, layouts: Layouts = INSTALLATION, outdated: Tables | None = None) -> None:
         def dump(name: str) -> None:
-            rows, layout = tables[name].select(*REGISTRY[name].names), INSTALLATION[name]
+            rows, layout = tables[name].select(*REGISTRY[name].names), layouts[name]
             _recast(rows, layout.schema).write.parquet(table_path(f"{staged}/new", layout.dump))
 
         staged = f"{self.folder}/_staged-{uuid4().hex}"

@@ -132,3 +132,13 @@ def settings(spark, changes):
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def execute(spark, database, *statements):
+    """Run SQL in a database, as an installation's own program would."""
+    connection = spark._jvm.java.sql.DriverManager.getConnection(database.url)
+    try:
+        for statement in statements:
+            connection.createStatement().execute(statement)
+    finally:
+        connection.close()

@@ -11,7 +11,7 @@ from leaselens.sources.installation import DumpFolder, InstalledDatabase
 from leaselens.sources.quarantine import read_quarantine
 from leaselens.sources.registry import DETACHED_MEMBERSHIPS
 from leaselens.sources.store import Store
-from tests.helpers import bag, fill_registry, load_tables, values, write_tables
+from tests.helpers import bag, execute, fill_registry, load_tables, values, write_tables
 
 # New York skips this wall-clock time.
 TIME = datetime(2024, 3, 10, 2, 30)
@@ -119,3 +119,25 @@ def test_the_old_layout_survives_a_round_trip_through_a_database(spark, store, d
         ("MacAddr", "string"), ("IPaddr", "decimal(11,0)"), ("LeaseTime", "timestamp")
     )
     assert all(bag(restored.read(name).collect()) == bag(store.read(name).collect()) for name in restored.tables())
+
+
+def test_a_database_gets_only_the_changed_rows_and_goes_on_assigning_keys(spark, store):
+    def devices(**macs):
+        return fill_registry(store, devices=[{"uid": uid, "mac": mac} for mac, uid in macs.items()])
+
+    with embedded_database(spark) as database:
+        installation = InstalledDatabase(spark, database)
+        write_back(devices(kept=1, left=2, right=3, gone=4), installation)
+        execute(
+            spark,
+            database,
+            "CREATE TABLE DELETED (UID BIGINT)",
+            'CREATE TRIGGER NOTING AFTER DELETE ON "DHCP" REFERENCING OLD AS GONE FOR EACH ROW '
+            "INSERT INTO DELETED VALUES (GONE.UID)",
+        )
+        write_back(devices(kept=1, right=2, left=3, new=9), installation, overwrite=True)
+        execute(spark, database, """INSERT INTO "DHCP" ("MacAddr") VALUES ('by hand')""")
+
+        assert sorted(values(spark.read.jdbc(database.url, "DELETED"), "UID")) == [2, 3, 4]
+        installed = dict(installation.read()["devices"].select("uid", "mac").collect())
+    assert installed == {1: "kept", 2: "right", 3: "left", 9: "new", 10: "by hand"}
