@@ -12,6 +12,7 @@ from leaselens.cli.options import Invocation
 from leaselens.jobs import admin, collect, cycles, export, intake, learning, maintenance, migration, setup, traffic
 from leaselens.jobs.browse import browse as browse_registry
 from leaselens.jobs.compaction import COMPACT_LEASES, compact_leases
+from leaselens.jobs.provisioning import provision_installation
 from leaselens.operators.leases import accepted_leases
 from leaselens.plans.catalog import all_plans
 from leaselens.schemas import REGISTRY
@@ -98,6 +99,13 @@ def write_back(call: Invocation) -> None:
     report.groupBy("table_name", "action").count().orderBy("table_name", "action").show()
 
 
+@_command("--registry", "--dumps", "--store")
+def provision(call: Invocation) -> None:
+    """Set up a new installation with 32-bit keys. The store gets the map of keys and the rows that were left out."""
+    report = provision_installation(call.store("registry"), call.installation(), call.store())
+    report.groupBy("table_name", "status", "next_uid").count().orderBy("table_name", "status").show()
+
+
 @_command("listing", "--registry", "--group", "--as-of", "--output")
 def browse(call: Invocation) -> None:
     """List the registry's devices or groups, or one group's members or candidates."""

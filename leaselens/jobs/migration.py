@@ -1,7 +1,7 @@
 """Moving from an existing single-server installation to a registry, and keeping that installation up to date."""
 
 from collections.abc import Mapping
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,14 @@ from leaselens.schemas import REGISTRY
 from leaselens.session import run_together
 from leaselens.sources.installation import Installation
 from leaselens.sources.quarantine import replace_quarantine
-from leaselens.sources.registry import check_keys, check_row_counts, load_groups, load_into_registry, load_registry
+from leaselens.sources.registry import (
+    check_keys,
+    check_row_counts,
+    load_for_installation,
+    load_into_registry,
+    load_registry,
+    stack_tables,
+)
 from leaselens.sources.store import Store
 
 
@@ -41,13 +48,8 @@ def write_back(registry: Store, destination: Installation, overwrite: bool = Fal
 
     The rows that this run refused are the registry's quarantine ``write_back``. Raises FileExistsError
     if the destination holds tables already, unless told to ``overwrite`` them.
-
-    Detached memberships (see ``load_groups``) are left out: an installation can't mark them, and would grant access.
     """
-    with registry.transaction():
-        *_, memberships = load_groups(registry)
-        current = load_registry(registry) | {"memberships": memberships}
-    spark, exists = registry.spark, destination.exists()
+    spark, current, exists = registry.spark, load_for_installation(registry), destination.exists()
     if exists and not overwrite:
         raise FileExistsError("the installation exists, and overwriting it wasn't asked for")
     installed = destination.read() if exists else {name: rows.limit(0) for name, rows in current.items()}
@@ -66,12 +68,6 @@ def write_back(registry: Store, destination: Installation, overwrite: bool = Fal
     return stack_tables({name: report(rows) for name, rows in changes.items()})
 
 
-def stack_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The rows of all tables with their ``table_name``. A column that a table lacks is null."""
-    named = [rows.select(F.lit(name).alias("table_name"), "*") for name, rows in tables.items()]
-    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), named)
-
-
 def _materialized(spark: SparkSession, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     results = run_together(spark, *(partial(materialize, rows) for rows in tables.values()))
     return dict(zip(tables, results, strict=True))

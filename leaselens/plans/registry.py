@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 
 from leaselens.analytics import audit
 from leaselens.distributed.scratch import scratch_folder
-from leaselens.jobs import browse, collect, maintenance, migration, setup
+from leaselens.jobs import browse, collect, maintenance, migration, provisioning, setup
 from leaselens.operators import retention
 from leaselens.operators.retention import Retention
 from leaselens.plans.workspace import AS_OF, surviving_keys, trial_registry, trial_store
 from leaselens.schemas import REGISTRY
 from leaselens.sources.database import embedded_database
 from leaselens.sources.installation import DumpFolder
-from leaselens.sources.registry import describe_registry, load_registry
+from leaselens.sources.registry import describe_registry, load_registry, stack_tables
 from leaselens.sources.tables import read_table, read_tables
 
 
@@ -46,7 +46,7 @@ def import_existing_installation(spark: SparkSession, data_dir: str) -> DataFram
     """Load the dumps of an existing installation into a new registry; the rows of its four tables."""
     registry = trial_store(spark)
     migration.import_installation(registry, DumpFolder(spark, data_dir))
-    return migration.stack_tables(load_registry(registry))
+    return stack_tables(load_registry(registry))
 
 
 def write_back_installation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,6 +56,12 @@ def write_back_installation(spark: SparkSession, data_dir: str) -> DataFrame:
     return migration.write_back(trial_registry(spark, data_dir, *REGISTRY), copy, overwrite=True)
 
 
+def provision_installation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dump the registry as a new installation with gapless 32-bit keys; what became of each row."""
+    registry, dumps = trial_registry(spark, data_dir, *REGISTRY), DumpFolder(spark, scratch_folder(spark))
+    return provisioning.provision_installation(registry, dumps, trial_store(spark))
+
+
 def browse_live_registry(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, interface: str = "ethernet1/2", group: str = "staff"
 ) -> DataFrame:

@@ -45,6 +45,9 @@ REGISTRY = {
     "firewall_status": _schema(uid=_NUMBER, **dict.fromkeys(STATUS_FIELDS, _TEXT)),
 }
 
+# The membership column that points at each table.
+POINTERS = {"devices": "device_uid", "device_groups": "group_uid"}
+
 FEEDS = {
     "raw_leases": _schema(
         seq=_NUMBER, interface=_TEXT, polled_at=_TIME, ip=_TEXT, mac=_TEXT, hostname=_TEXT, leasetime=_TEXT

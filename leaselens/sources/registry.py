@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from leaselens.functions.text import folded
 from leaselens.operators.keys import FreeKeys
-from leaselens.schemas import REGISTRY
+from leaselens.schemas import POINTERS, REGISTRY
 from leaselens.sources.device_buckets import buckets_for, save_in_buckets
 from leaselens.sources.store import Store
 
@@ -18,9 +18,6 @@ ADDED_ROWS = "added_rows"
 # The uid of each membership whose form named a group that was added only after its stream began.
 DETACHED_MEMBERSHIPS = "detached_memberships"
 
-# The membership column that points at each table.
-_POINTERS = {"devices": "device_uid", "device_groups": "group_uid"}
-
 
 def create_registry(registry: Store) -> None:
     """Create those of the four tables that are absent, empty and under their fixed schemas."""
@@ -44,6 +41,13 @@ def load_groups(registry: Store) -> tuple[DataFrame, DataFrame, DataFrame]:
         return devices, groups, memberships
 
 
+def load_for_installation(registry: Store) -> dict[str, DataFrame]:
+    """Like ``load_registry``, without detached memberships: an installation can't mark them, and would obey them."""
+    with registry.transaction():
+        *_, memberships = load_groups(registry)
+        return load_registry(registry) | {"memberships": memberships}
+
+
 def save_registry(registry: Store, tables: Mapping[str, DataFrame]) -> None:
     """Replace the given tables, together or not at all. Devices that lie in buckets stay in as many."""
     with registry.transaction():
@@ -113,7 +117,7 @@ def free_keys(registry: Store, *names: str, new_links: DataFrame | None = None)
     """The keys for new rows of each named table: those above its mark at which no membership or new link points."""
 
     def pointers(name: str) -> DataFrame | None:
-        pointing = [rows.select(_POINTERS[name]) for rows in links if _POINTERS.get(name) in rows.columns]
+        pointing = [rows.select(POINTERS[name]) for rows in links if POINTERS.get(name) in rows.columns]
         return reduce(DataFrame.union, pointing) if pointing else None
 
     with registry.transaction():
@@ -122,6 +126,12 @@ def free_keys(registry: Store, *names: str, new_links: DataFrame | None = None)
         return {name: FreeKeys(mark, pointers(name)) for name, mark in key_marks(registry, *names).items()}
 
 
+def stack_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows of all tables with their ``table_name``. A column that a table lacks is null."""
+    named = [rows.select(F.lit(name).alias("table_name"), "*") for name, rows in tables.items()]
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), named)
+
+
 def describe_registry(registry: Store) -> DataFrame:
     """The ``row_count`` and ``max_uid`` of each table."""
     summaries = [
