@@ -12,6 +12,7 @@ from leaselens.cli.options import Invocation
 from leaselens.jobs import admin, collect, cycles, export, intake, learning, maintenance, migration, setup, traffic
 from leaselens.jobs.browse import browse as browse_registry
 from leaselens.jobs.compaction import COMPACT_LEASES, compact_leases
+from leaselens.jobs.installation_edits import take_installation_edits
 from leaselens.jobs.provisioning import provision_installation
 from leaselens.operators.leases import accepted_leases
 from leaselens.plans.catalog import all_plans
@@ -92,9 +93,17 @@ def import_installation(call: Invocation) -> None:
     describe_registry(call.store("registry")).show()
 
 
-@_command("--registry", "--dumps", "--overwrite")
+@_command("--registry", "--dumps")
+def take_edits(call: Invocation) -> None:
+    """Take in what people edited in an installation since it was last imported or written back."""
+    take_installation_edits(call.store("registry"), call.installation())
+
+
+@_command("--registry", "--dumps", "--overwrite", "--take-edits")
 def write_back(call: Invocation) -> None:
     """Write the registry to an existing installation in its own layout. Rows that don't fit are quarantined."""
+    if call.options.take_edits:
+        take_edits(call)
     report = migration.write_back(call.store("registry"), call.installation(), call.options.overwrite)
     report.groupBy("table_name", "action").count().orderBy("table_name", "action").show()
 

@@ -75,6 +75,7 @@ OPTIONS = {
     "--reach-new-rows": _flag("let forms refer to rows that earlier batches of this stream added"),
     "--dumps": _path("folder of the installation's dumps; without it, the configured database", required=False),
     "--overwrite": _flag("replace the tables that are there"),
+    "--take-edits": _flag("first take in what people edited in the installation"),
     "--traffic": _path("logged traffic records, as Parquet"),
     "--every": _number("seconds between exports", int(EXPORT_INTERVAL.total_seconds())),
     "--keep-ticks": _number("earlier ticks to keep beside the latest; without it, all"),

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leaselens.distributed.scratch import materialize
-from leaselens.operators.installation import reconcile, without_placeholder
+from leaselens.operators.installation import baseline_of, misfit, reconcile, without_placeholder
 from leaselens.operators.rejects import rejected_rows
 from leaselens.schemas import REGISTRY
 from leaselens.session import run_together
+from leaselens.sources.baseline import save_baselines, writing_baselines
 from leaselens.sources.installation import Installation
 from leaselens.sources.quarantine import replace_quarantine
 from leaselens.sources.registry import (
@@ -39,6 +40,7 @@ def import_installation(registry: Store, source: Installation) -> None:
         tables["firewall_status"] = without_placeholder(tables["firewall_status"])
         fetched = _materialized(registry.spark, tables)
         load_into_registry(registry, fetched)
+        save_baselines(registry, {name: baseline_of(rows) for name, rows in fetched.items()})
         registry.note("imported", True)
     check_row_counts(tables, load_registry(registry))
 
@@ -47,7 +49,8 @@ def write_back(registry: Store, destination: Installation, overwrite: bool = Fal
     """Make an installation show the registry (see ``reconcile``), and return each key's ``action`` and resulting row.
 
     The rows that this run refused are the registry's quarantine ``write_back``. Raises FileExistsError
-    if the destination holds tables already, unless told to ``overwrite`` them.
+    if the destination holds tables already, unless told to ``overwrite`` them. That undoes what people
+    edited there, so run ``take_installation_edits`` first; what is written is kept as its next baseline.
     """
     spark, current, exists = registry.spark, load_for_installation(registry), destination.exists()
     if exists and not overwrite:
@@ -59,7 +62,8 @@ def write_back(registry: Store, destination: Installation, overwrite: bool = Fal
     refused = stack_tables({name: rejected_rows(rows) for name, rows in changes.items()})
     run_together(spark, lambda: check_keys(tables), lambda: replace_quarantine(registry, "write_back", refused))
     outdated = {name: rows.filter("is_outdated").select("uid") for name, rows in changes.items()}
-    destination.write(tables, outdated=outdated)
+    with writing_baselines(registry, written_baselines(current)):
+        destination.write(tables, outdated=outdated)
     check_row_counts(tables, destination.read())
 
     def report(rows: DataFrame) -> DataFrame:
@@ -68,6 +72,11 @@ def write_back(registry: Store, destination: Installation, overwrite: bool = Fal
     return stack_tables({name: report(rows) for name, rows in changes.items()})
 
 
+def written_baselines(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """What a write-back of these registry tables leaves an installation with: their rows that fit."""
+    return {name: baseline_of(rows, misfit(name).isNull()) for name, rows in tables.items()}
+
+
 def _materialized(spark: SparkSession, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     results = run_together(spark, *(partial(materialize, rows) for rows in tables.values()))
     return dict(zip(tables, results, strict=True))

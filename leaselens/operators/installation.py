@@ -31,6 +31,12 @@ def in_whole_seconds(rows: DataFrame) -> DataFrame:
     return rows.withColumn("lease_time", whole_seconds(F.col("lease_time"))) if "lease_time" in rows.columns else rows
 
 
+def baseline_of(rows: DataFrame, is_shown: Column | bool = True) -> DataFrame:
+    """The baseline (see ``sources.baseline``) of an installation that shows these rows under their own keys."""
+    row = F.when(F.lit(is_shown), F.struct(*rows.columns)).alias("row")
+    return in_whole_seconds(rows).select(F.col("uid").alias("installed_uid"), "uid", row)
+
+
 def reconcile(name: str, current: DataFrame, installed: DataFrame) -> DataFrame:
     """For each ``uid`` on either side of a table: the ``action``, and the installation's ``row`` afterwards, if any.
 

@@ -8,15 +8,17 @@ from pyspark.sql import functions as F
 
 from leaselens.analytics import audit
 from leaselens.distributed.scratch import scratch_folder
-from leaselens.jobs import browse, collect, maintenance, migration, provisioning, setup
+from leaselens.jobs import admin, browse, collect, installation_edits, maintenance, migration, provisioning, setup
 from leaselens.operators import retention
+from leaselens.operators.form_batches import EDITED_TABLES
 from leaselens.operators.retention import Retention
 from leaselens.plans.workspace import AS_OF, surviving_keys, trial_registry, trial_store
 from leaselens.schemas import REGISTRY
+from leaselens.sources.baseline import save_baselines
 from leaselens.sources.database import embedded_database
 from leaselens.sources.installation import DumpFolder
 from leaselens.sources.registry import describe_registry, load_registry, stack_tables
-from leaselens.sources.tables import read_table, read_tables
+from leaselens.sources.tables import read_forms, read_table, read_tables
 
 
 def setup_registry(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,6 +58,20 @@ def write_back_installation(spark: SparkSession, data_dir: str) -> DataFrame:
     return migration.write_back(trial_registry(spark, data_dir, *REGISTRY), copy, overwrite=True)
 
 
+def resume_after_installation_edits(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Take in an installation's edits after the registry has changed too; every final row with its origin.
+
+    The stored registry counts as last written back, and the dumps as what people have made of it since.
+    The registry's own changes are the device and group forms.
+    """
+    registry = trial_registry(spark, data_dir, *EDITED_TABLES)
+    with registry.step():
+        save_baselines(registry, migration.written_baselines(load_registry(registry)))
+        admin.apply_admin_changes(registry, read_forms(spark, data_dir, "device_changes", "group_changes"), as_of)
+    installation_edits.take_installation_edits(registry, DumpFolder(spark, data_dir))
+    return installation_edits.rows_by_origin(registry)
+
+
 def provision_installation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dump the registry as a new installation with gapless 32-bit keys; what became of each row."""
     registry, dumps = trial_registry(spark, data_dir, *REGISTRY), DumpFolder(spark, scratch_folder(spark))

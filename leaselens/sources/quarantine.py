@@ -23,6 +23,11 @@ def quarantine(store: Store, feed: str, rejected: DataFrame) -> None:
         store.log(_table(feed), rejected.distinct())
 
 
+def extend_quarantine(store: Store, feed: str, rejected: DataFrame) -> None:
+    """Add these rows, for a job that never meets the same input twice."""
+    store.log(_table(feed), rejected)
+
+
 def replace_quarantine(store: Store, feed: str, rejected: DataFrame) -> None:
     """Keep just these rows, for a job that judges all of its input anew in every run."""
     store.replace(_table(feed), rejected)

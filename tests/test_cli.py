@@ -122,6 +122,20 @@ def test_installation_commands(run, opened):
     assert "insert" in run(f"write-back {REGISTRY} --dumps @ --overwrite")
     run("import-installation --registry @/copy --dumps @")
     assert values(opened("copy").read("devices"), "mac") == ["old"]
+    assert "keep" in run(f"write-back {REGISTRY} --dumps @ --overwrite --take-edits")
+    assert "written" in run(f"provision {REGISTRY} --dumps @/fresh --store @/records")
+
+
+def test_the_compact_archive_live_traffic_and_withdrawn_reservations(run, tmp_path):
+    for feed in ("traffic", "raw_leases"):
+        (tmp_path / feed).mkdir()
+        shutil.copy(tmp_path / f"{feed}.parquet", tmp_path / feed)
+    inputs = f"--store @/results {REGISTRY} --traffic @/traffic --raw-leases @/raw_leases"
+    assert run("compact-archive --store @/results --raw-leases @/raw_leases --instalments 1") == "1 entries taken\n"
+    run(f"stream-traffic {inputs} --checkpoint @/checkpoint")
+    run(f"withdrawn-reservations {inputs} {NOW} --days 3")
+    assert all("laptop" in run(f"show {name} --store @/results") for name in ("compact_leases", "live_traffic"))
+    assert "other_macs" in run("show withdrawn_reservations --store @/results")
 
 
 def test_browsing_the_timer_and_traffic(run, opened):
