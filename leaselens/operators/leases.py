@@ -122,16 +122,16 @@ def lease_winners(leases: DataFrame, arrival: Sequence[str] = BY_SEQ) -> DataFra
 
     The ``rejected`` entries of ``sift_entries`` compete with nothing; each comes out once.
     """
-    keys = [name for name in ("mac_key", "rejected") if name in leases.columns]
-    return leases.groupBy(*keys).agg(
+    keys = ["mac_key", "rejected"] if "rejected" in leases.columns else ["mac_key"]
+    return with_mac_key(leases).groupBy(*keys).agg(
         F.max_by(F.struct(*_LEASED), F.struct(*newest_first(arrival))).alias("newest"),
         F.min(F.struct(*arrival, "mac")).alias("first"),
     )
 
 
-def with_mac_key(devices: DataFrame) -> DataFrame:
-    """The devices with ``mac_key``, their folded MAC. One that they have stays, as they may be partitioned by it."""
-    return devices if "mac_key" in devices.columns else devices.withColumn("mac_key", folded("mac"))
+def with_mac_key(rows: DataFrame) -> DataFrame:
+    """The rows with ``mac_key``, their folded MAC. One that they have stays, as they may be partitioned by it."""
+    return rows if "mac_key" in rows.columns else rows.withColumn("mac_key", folded("mac"))
 
 
 def match_winners(devices: DataFrame, winners: DataFrame) -> DataFrame:
