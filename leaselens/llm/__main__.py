@@ -30,6 +30,9 @@ JOBS = {
     "boilerplate": queries.texts_without_boilerplate,
     "archive-trial": queries.archived_pages,
     "packing": queries.packed_pieces,
+    "collocations": queries.collocations,
+    "neighbours": queries.nearest_embeddings,
+    "whitening": queries.whitened_embeddings,
     "chats": formatted_chats,
     "urls": url_verdicts,
 }

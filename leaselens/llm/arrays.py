@@ -90,11 +90,11 @@ def word_hashes(texts: pa.Array) -> Ragged:
     hashes = np.empty(len(starts), np.uint64)
     for number, (begin, end) in enumerate(zip(cuts, cuts[1:])):
         words = slice(number * _WORDS_AT_ONCE, (number + 1) * _WORDS_AT_ONCE)
-        hashes[words] = _polynomial_hashes(points.values[begin:end], starts[words] - begin)
+        hashes[words] = polynomial_hashes(points.values[begin:end], starts[words] - begin)
     return Ragged(hashes, np.searchsorted(starts, points.bounds))
 
 
-def _polynomial_hashes(points: np.ndarray, starts: np.ndarray) -> np.ndarray:
+def polynomial_hashes(points: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Weigh the points by powers of an odd base, sum each word, and divide by its first power modulo 2**64."""
     inverse = np.uint64(pow(int(GOLDEN), -1, 1 << 64))
     sums = np.add.reduceat(points * np.full(len(points), GOLDEN).cumprod(), starts)

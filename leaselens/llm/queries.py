@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leaselens.distributed.scratch import scratch_folder
+from leaselens.llm.collocations import mine_collocations
 from leaselens.llm.columns import in_fold
 from leaselens.llm.decontamination import contamination_report
 from leaselens.llm.exact_dedup import find_exact_duplicates
@@ -13,15 +14,18 @@ from leaselens.llm.language import identify_language, learn_profiles
 from leaselens.llm.line_dedup import drop_boilerplate
 from leaselens.llm.packing import pack_documents
 from leaselens.llm.simhash import find_near_duplicates
+from leaselens.llm.top_k import top_k_search
 from leaselens.llm.toxicity import DEFAULT_THRESHOLD, flag_toxic
+from leaselens.llm.vectors import is_usable, padded, quantized
 from leaselens.llm.warc_reader import read_archives, resolve_revisits
 from leaselens.llm.warc_writer import page_id_of, write_archives
+from leaselens.llm.whitening import fit_whitening
 from leaselens.sources.tables import table_path
 
 # The pages don't say when they were fetched, so their records get this date.
 CAPTURED_AT = datetime(2024, 1, 31)
 
-# DuckDB statements of two results, for the tests.
+# DuckDB statements of some results, for the tests.
 EXACT_DUPLICATES_SQL = """
 SELECT doc_id,
        max(doc_id) OVER copies AS keep_id,
@@ -69,6 +73,54 @@ SELECT doc_id, source, cleaned.text, coalesce(lines_dropped, 0)::INTEGER AS line
 FROM documents LEFT JOIN cleaned USING (doc_id)
 """
 
+COLLOCATIONS_SQL = r"""
+WITH folded AS (
+    SELECT coalesce(lang, 'und') AS lang,
+           translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents
+), pieces AS (
+    SELECT lang, regexp_extract_all(unnest(regexp_split_to_array(text, '[.,;:!?\x0A-\x0D]')), '[^\x20\x09]+') AS piece
+    FROM folded
+), counts AS MATERIALIZED (
+    SELECT lang, words, count(*) AS f
+    FROM (SELECT lang, unnest([piece[i : i + size - 1] FOR i IN range(1, len(piece) - size + 2)]) AS words
+          FROM (SELECT *, unnest([1, 2, 3, 4]) AS size FROM pieces))
+    GROUP BY ALL
+    HAVING f >= 30
+), absorbed AS (
+    SELECT lang, words
+    FROM (SELECT lang, f AS longer, unnest([words[2:], words[:-2], words[3:], words[:-3], words[2:-2]]) AS words
+          FROM counts WHERE len(words) > 2)
+    JOIN counts USING (lang, words)
+    WHERE 100 * longer >= 80 * f
+), scored AS (
+    SELECT c.lang, array_to_string(c.words, ' ') AS phrase, c.f AS a, first.f AS l, rest.f AS r,
+           (2000000::HUGEINT * c.f // (first.f + rest.f))::BIGINT AS score
+    FROM (SELECT *, unnest(range(1, len(words))) AS k FROM counts ANTI JOIN absorbed USING (lang, words)) c
+    JOIN counts first ON first.lang = c.lang AND first.words = c.words[:k]
+    JOIN counts rest ON rest.lang = c.lang AND rest.words = c.words[k + 1:]
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.words ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM scored JOIN (SELECT lang, sum(len(piece))::BIGINT AS n FROM pieces GROUP BY lang) USING (lang)
+QUALIFY rank <= 2000
+"""
+
+NEAREST_EMBEDDINGS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, [floor(256 * x::DOUBLE) FOR x IN embedding] AS vector
+    FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+)
+SELECT q.vec_id AS query_id,
+       row_number() OVER (PARTITION BY q.vec_id ORDER BY list_dot_product(q.vector, c.vector) DESC, c.vec_id)::INTEGER
+           AS rank,
+       c.vec_id, list_dot_product(q.vector, c.vector)::BIGINT AS score
+FROM vectors q JOIN vectors c ON q.vec_id % 50 = 0 AND c.vec_id <> q.vec_id
+QUALIFY rank <= 5
+"""
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the text tables, with whatever further columns it has."""
@@ -131,3 +183,32 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     pieces = pack_documents(read_table(spark, data_dir, "documents"), window=1024, end_id=0)
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "source")
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words keep together most."""
+    return mine_collocations(read_table(spark, data_dir, "documents"), top=2000, min_count=30, max_words=4)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the five others with the highest inner product, in steps of 1/256."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", quantized("embedding", 256).alias("vector"))
+    return top_k_search(vectors.filter(F.col("vec_id") % 50 == 0), vectors, k=5)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding, in steps of 1/64, on each of the 16 leading components, with the quality of the fit."""
+    usable = read_table(spark, data_dir, "embeddings").filter(is_usable("embedding"))
+    width = usable.agg(F.max(F.array_size("embedding"))).first()[0] or 0
+    vectors = usable.select("vec_id", quantized(padded("embedding", width), 64, offset=1_000_000).alias("vector"))
+    fit = fit_whitening(vectors, components=16)
+    measured = vectors.withColumns({"deviation": fit.centre.deviation("vector"), "coordinates": fit.whiten("vector")})
+    return measured.select("vec_id", "deviation", F.posexplode("coordinates").alias("index", "whitened")).select(
+        "vec_id",
+        (F.col("index") + 1).alias("component"),
+        F.lit(fit.centre.count).cast("bigint").alias("n"),
+        "deviation",
+        "whitened",
+        F.lit(fit.explained.tolist()).cast("array<double>")[F.col("index")].alias("explained"),
+        F.lit(fit.identity_error).alias("identity_error"),
+    )
