@@ -10,10 +10,10 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leaselens.distributed.scratch import scratch_table
+from leaselens.distributed.scratch import scratch_result
 from leaselens.llm.decontamination import drop_contaminated
 from leaselens.llm.language import keep_identified, learn_profiles
-from leaselens.llm.line_dedup import drop_boilerplate
+from leaselens.llm.line_dedup import drop_boilerplate, original_pages
 from leaselens.llm.packing import assemble_sequences, pack_documents
 from leaselens.llm.queries import read_table
 from leaselens.llm.simhash import drop_near_duplicates
@@ -28,24 +28,34 @@ def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut each source's boilerplate lines from its texts and count ``n_chars`` anew. Documents left blank go.
 
-    The body of a group of copies is no boilerplate: it reaches the next stage in at least one document.
+    Lines are counted on the original pages only, so copies reach the next stage with their body. A document
+    without a source loses no line, and a repeated row is cleaned each time.
     """
-    cleaned = drop_boilerplate(docs, host="source")
+    cleaned = drop_boilerplate(docs, host="source", counted=original_pages(docs, host="source"))
     return cleaned.filter(F.col("text").rlike(r"\S")).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of exact and near copies, once."""
+    """Keep the document with the smallest id of each group of exact and near copies, once.
+
+    Rows with one id are one document, and those without an id go. Null and empty texts are copies of each other.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the folder's ``benchmark`` table."""
+    """Drop the documents that hold a passage of the folder's ``benchmark`` table.
+
+    Rows with one id, or with none, go together. Null and empty texts stay.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the documents' token ids into the pieces of 1,024-token sequences that all have the corpus's mixture."""
+    """Cut the documents' token ids into the pieces of 1,024-token sequences that all have the corpus's mixture.
+
+    A null text is empty, a null source is a source like any other, and a repeated row is packed each time.
+    """
     return pack_documents(docs, window=1024, end_id=0).withColumn("ids_crc32", F.crc32("ids"))
 
 
@@ -59,11 +69,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents`` and return the packed pieces."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = scratch_table(stage(spark, docs, sf_dir))
-    return docs
+    """Apply all stages to the folder's ``documents`` and return the packed pieces.
+
+    Once a stage is written, its input and all its scratch data are removed.
+    """
+
+    def after(stages: int) -> DataFrame:
+        if not stages:
+            return read_table(spark, sf_dir, "documents")
+        _, stage = STAGES[stages - 1]
+        return scratch_result(spark, lambda: stage(spark, after(stages - 1), sf_dir))
+
+    return after(len(STAGES))
 
 
 def main() -> None:

@@ -1,15 +1,21 @@
 """Remove boilerplate: the lines that stand on a large share of one site's pages. Built-in functions only."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leaselens.distributed.joins import lookup
 from leaselens.distributed.scratch import scratch_table
 from leaselens.functions.columns import ColumnOrName, column
+from leaselens.functions.text import or_empty
 from leaselens.llm.columns import text_bytes, unused_name
 
 _PADDING = " \t\r"
 
+# A line that was edited in a copy is still known by so many characters at one of its ends.
+_END_CHARS = 32
+
 
 def find_boilerplate(pages: DataFrame, host: ColumnOrName, max_ratio: float = 0.01, min_pages: int = 3) -> DataFrame:
     """Each ``host`` and ``line_hash`` whose ``pages`` are more than ``max_ratio`` of the host's ``host_pages``.
@@ -23,83 +29,91 @@ def find_boilerplate(pages: DataFrame, host: ColumnOrName, max_ratio: float = 0.
     Only hashes are shuffled, and each task counts first, so neither a huge site, nor a text or a line
     that is everywhere, makes a hot key.
     """
-    return _repeated_lines(_page_lines(pages, host), max_ratio, min_pages)
+    return _common(pages, host, lambda lines: F.transform(lines, lambda line: F.xxhash64(line)), max_ratio, min_pages)
 
 
 def drop_boilerplate(
-    pages: DataFrame, host: ColumnOrName, max_ratio: float = 0.01, min_pages: int = 3, count_as: str | None = None
+    pages: DataFrame,
+    host: ColumnOrName,
+    max_ratio: float = 0.01,
+    min_pages: int = 3,
+    count_as: str | None = None,
+    counted: DataFrame | None = None,
 ) -> DataFrame:
     """Every page, with the lines of ``find_boilerplate`` gone from its ``text`` and all else unchanged.
 
-    A null text stays null; a text of nothing but boilerplate becomes empty. ``count_as`` names a
-    further column for the number of lines dropped.
+    Lines are counted on all pages, or else on those of ``counted``. A null text stays null, a text of
+    nothing but boilerplate becomes empty, a repeated row is cleaned each time, and no pages give no rows.
+    ``count_as`` names a column for the number of lines dropped, and replaces one of that name; all other
+    columns stay, whatever their names.
 
-    Near copies share their body, which must not vanish with the boilerplate. If most pages with a line
-    would lose over half of their characters, the one that would lose the most stays unchanged, with its
-    exact copies. Ties go to the page with the least left, then to the greatest MD5.
-
-    Pages are never taken apart and put together again. Each is joined to its site's arrays of boilerplate
-    and of spared pages, neither of which can be longer than the site's mean lines per page over ``max_ratio``.
+    Pages of any length are never taken apart and put together again. Each is joined to its site's array
+    of boilerplate, which can't be longer than the site's mean lines per page over ``max_ratio``.
     """
-    if not 0 < max_ratio <= 1:
-        raise ValueError("max_ratio must lie above 0 and at most at 1")
-    working = [unused_name(pages, stem) for stem in ("site", "banned", "spared", "lines", "kept")]
-    site, banned, spared, lines, kept = working
-    page_lines = scratch_table(_page_lines(pages, host))
-    repeated = scratch_table(_repeated_lines(page_lines, max_ratio, min_pages))
-    with_keepers = lookup(repeated, _keepers(page_lines, repeated), ["host", "line_hash"], "left")
-    by_site = with_keepers.groupBy(F.col("host").alias(site)).agg(
-        _searchable(F.collect_list("line_hash")).alias(banned), F.collect_set("keeper").alias(spared)
-    )
-
-    joined = lookup(pages.withColumn(site, column(host)), scratch_table(by_site), site, "left")
-    own_lines = F.filter(lines, lambda line: ~_contains(F.col(banned), _line_hash(line)))
-    staying = F.when(F.array_contains(spared, _text_hash("text")), F.col(lines)).otherwise(own_lines)
-    cleaned = joined.withColumn(lines, F.split("text", "\n")).withColumn(kept, staying)
+    banned, lines, kept = (unused_name(pages, stem) for stem in ("banned", "lines", "kept"))
+    boilerplate = find_boilerplate(pages if counted is None else counted, host, max_ratio, min_pages)
+    own_lines = F.filter(lines, lambda line: ~_contains(F.col(banned), F.xxhash64(_bare(line))))
+    split = _with_site_hashes(pages, host, boilerplate, banned).withColumn(lines, F.split("text", "\n"))
+    cleaned = split.withColumn(kept, own_lines)
     if count_as:
         cleaned = cleaned.withColumn(count_as, F.coalesce(F.array_size(lines) - F.array_size(kept), F.lit(0)))
-    return cleaned.withColumn("text", F.array_join(kept, "\n")).drop(*working)
+    return cleaned.withColumn("text", F.array_join(kept, "\n")).drop(banned, lines, kept)
+
 
+def original_pages(
+    pages: DataFrame, host: ColumnOrName, max_ratio: float = 0.01, min_pages: int = 3, similarity: float = 0.8
+) -> DataFrame:
+    """The pages, unchanged, that are no near copies of what is common on their site.
 
-def _page_lines(pages: DataFrame, host: ColumnOrName) -> DataFrame:
-    """The ``line_hash`` and ``chars`` of each different line in each different text (``page``) of each ``host``."""
-    sited = pages.select(column(host).alias("host"), F.coalesce("text", F.lit("")).alias("text")).dropna(subset="host")
-    hashed = sited.withColumn("page", _text_hash("text"))
-    lines = hashed.select("host", "page", F.explode(F.split("text", "\n")).alias("line"))
-    chars = F.length(F.btrim("line", F.lit(_PADDING)))
-    return lines.select("host", "page", _line_hash(F.col("line")).alias("line_hash"), chars.alias("chars")).distinct()
+    By counts alone, the body of many near copies is boilerplate, and cutting it leaves stubs that no longer
+    look alike. Where near duplicates are removed afterwards, count lines only on these pages.
 
+    A line is common if its start or its end is, by the rule of ``find_boilerplate``. Two pages that each owe
+    a share s of their characters to the same lines have a ``similarity`` of s / (2 - s).
+    """
 
-def _repeated_lines(page_lines: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
-    counts = page_lines.filter(F.col("chars") > 0).groupBy("host", "line_hash").agg(F.count("*").alias("pages"))
-    totals = page_lines.groupBy("host").agg(F.count_distinct("page").alias("host_pages"))
-    repeated = lookup(counts.filter(F.col("pages") >= min_pages), totals, "host")
-    return repeated.filter(F.col("pages") / F.col("host_pages") > max_ratio)
+    def ends(line: Column) -> Column:
+        return F.array(*(F.xxhash64(side(line, F.lit(_END_CHARS))) for side in (F.left, F.right)))
+
+    def chars(some_lines: ColumnOrName) -> Column:
+        return F.aggregate(some_lines, F.lit(0), lambda total, line: total + F.length(line))
+
+    common, lines = (unused_name(pages, stem) for stem in ("common", "lines"))
+    common_ends = _common(pages, host, lambda own: F.flatten(F.transform(own, ends)), max_ratio, min_pages)
+    split = _with_site_hashes(pages, host, common_ends, common).withColumn(lines, _bare_lines("text"))
+    shared = F.filter(lines, lambda line: F.exists(ends(line), lambda end: _contains(F.col(common), end)))
+    is_copy = chars(shared) >= F.greatest(chars(lines), F.lit(1)) * (2 * similarity / (1 + similarity))
+    return split.filter(~is_copy).drop(common, lines)
+
+
+def _common(
+    pages: DataFrame, host: ColumnOrName, hashes_of: Callable[[Column], Column], max_ratio: float, min_pages: int
+) -> DataFrame:
+    """``find_boilerplate`` for any hashes of a page's lines."""
+    if not 0 < max_ratio <= 1:
+        raise ValueError("max_ratio must lie above 0 and at most at 1")
+    hashes = F.array_distinct(hashes_of(_bare_lines("text"))).alias("hashes")
+    different = pages.select(column(host).alias("host"), F.md5(text_bytes("text")), hashes).dropna().distinct()
+    # Every page also has a null hash, whose count is that of the site's pages.
+    line_hash = F.explode(F.array_append("hashes", F.lit(None).cast("bigint"))).alias("line_hash")
+    by_hash = different.select("host", line_hash).groupBy("host", "line_hash").agg(F.count("*").alias("pages"))
+    counts = scratch_table(by_hash.filter(F.col("pages") >= min_pages))
+    totals = counts.filter(F.isnull("line_hash")).selectExpr("host", "pages AS host_pages")
+    return lookup(counts.dropna(), totals, "host").filter(F.col("pages") / F.col("host_pages") > max_ratio)
 
 
-def _keepers(page_lines: DataFrame, repeated: DataFrame) -> DataFrame:
-    """Each ``host`` and ``line_hash`` that belongs to the body of near copies, and the page that is its ``keeper``."""
-    goes = F.isnotnull("pages")
-    marked = lookup(page_lines, repeated, ["host", "line_hash"], "left")
-    losses = marked.groupBy("host", "page").agg(
-        F.sum("chars").alias("chars"),
-        F.sum(F.when(goes, F.col("chars"))).alias("lost"),
-        F.collect_list(F.when(goes, F.struct("line_hash", "pages"))).alias("lines"),
-    )
-    claim = F.struct("lost", -F.col("chars"), "page").alias("claim")
-    gutted = losses.filter(2 * F.col("lost") > F.col("chars")).select("host", claim, F.inline("lines"))
-    by_line = gutted.groupBy("host", "line_hash", "pages").agg(
-        F.count("*").alias("gutted"), F.max("claim")["page"].alias("keeper")
-    )
-    return by_line.filter(2 * F.col("gutted") > F.col("pages")).select("host", "line_hash", "keeper")
+def _with_site_hashes(pages: DataFrame, host: ColumnOrName, common: DataFrame, name: str) -> DataFrame:
+    site = unused_name(pages, "site")
+    by_site = common.groupBy(F.col("host").alias(site)).agg(_searchable(F.collect_list("line_hash")).alias(name))
+    return lookup(pages.withColumn(site, column(host)), scratch_table(by_site), site, "left").drop(site)
 
 
-def _text_hash(text: ColumnOrName) -> Column:
-    return F.md5(text_bytes(text))
+def _bare(line: Column) -> Column:
+    return F.btrim(line, F.lit(_PADDING))
 
 
-def _line_hash(line: Column) -> Column:
-    return F.xxhash64(F.btrim(line, F.lit(_PADDING)))
+def _bare_lines(text: ColumnOrName) -> Column:
+    return F.array_remove(F.transform(F.split(or_empty(text), "\n"), _bare), "")
 
 
 def _searchable(values: Column) -> Column:

@@ -49,19 +49,8 @@ WITH lines AS (
     JOIN (SELECT source, count(DISTINCT coalesce(text, '')) AS total FROM documents GROUP BY source) USING (source)
     GROUP BY source, bare, total
     HAVING count(*) >= 3 AND count(*) / total > 0.01
-), gutted AS (
-    SELECT source, page, sum(length(bare)) AS chars, sum(length(bare)) FILTER (holders IS NOT NULL) AS lost
-    FROM page_lines LEFT JOIN boilerplate USING (source, bare)
-    GROUP BY source, page
-    HAVING 2 * lost > chars
-), keepers AS (
-    SELECT DISTINCT source, first(page ORDER BY lost DESC, chars, page DESC) AS page, true AS spared
-    FROM page_lines JOIN boilerplate USING (source, bare) JOIN gutted USING (source, page)
-    GROUP BY source, bare, holders
-    HAVING 2 * count(*) > holders
 ), judged AS (
-    SELECT doc_id, line, number, holders IS NOT NULL AND spared IS NULL AS goes
-    FROM lines LEFT JOIN boilerplate USING (source, bare) LEFT JOIN keepers USING (source, page)
+    SELECT doc_id, line, number, holders IS NOT NULL AS goes FROM lines LEFT JOIN boilerplate USING (source, bare)
 ), cleaned AS (
     SELECT doc_id,
            coalesce(string_agg(line, chr(10) ORDER BY number) FILTER (NOT goes), '') AS text,

@@ -1,12 +1,12 @@
 """Boilerplate is judged within each site."""
 
-from hashlib import md5
+from collections import Counter
 from itertools import zip_longest
 
 import pytest
 
 from leaselens.llm import queries
-from leaselens.llm.line_dedup import drop_boilerplate
+from leaselens.llm.line_dedup import drop_boilerplate, original_pages
 from leaselens.llm.urls import url_host
 from tests.helpers import bag
 from tests.llm.corpus import Writer, documents, frame, sql_rows, with_extra_columns
@@ -18,6 +18,15 @@ def cleaned_texts(rows):
     return dict(drop_boilerplate(rows, "source").select("doc_id", "text").collect())
 
 
+def by_plain_counting(rows):
+    for row in rows:
+        site = {other.text or "" for other in rows if other.source == row.source and row.source is not None}
+        pages = Counter(line for text in site for line in {line.strip(" \t\r") for line in text.split("\n")} - {""})
+        goes = {line for line, count in pages.items() if count >= 3 and count / len(site) > 0.01}
+        lines = (row.text or "").split("\n")
+        yield row.doc_id, row.text and "\n".join(line for line in lines if line.strip(" \t\r") not in goes)
+
+
 def test_a_line_goes_only_where_it_exceeds_the_ratio(spark):
     cases = [
         ("http://a.example/1", "Menu\nfirst\n\nhalf", "first\n\nhalf"),
@@ -50,16 +59,36 @@ def test_copies_neither_become_boilerplate_nor_hide_it(spark):
     assert cleaned_texts(rows) == dict(enumerate(own + texts[3:]))
 
 
-def test_one_of_a_group_of_near_copies_stays_whole(spark):
-    writer = Writer(2)
-    body, essay = f"{writer.text(20)}\n{writer.text(20)}", writer.text(200)
-    notes = [f"note {number}" for number in range(5)]
-    texts = [body, f"{essay}\n{body}", *(f"{body}\n{note}" for note in notes)]
+def test_a_template_goes_from_every_page_however_much_of_it_that_is(spark):
+    own = [f"own {number}" for number in range(50)]
+    texts = [f"A long menu\n{line}\nA long footer" for line in own] + ["A long menu\nA long footer"] * 200
     rows = documents(spark, [(number, text, None, "site") for number, text in enumerate(texts)])
-    assert cleaned_texts(rows) == dict(enumerate([body, essay, *notes]))
+    assert cleaned_texts(rows) == dict(enumerate(own + [""] * 200))
+
+
+@pytest.mark.parametrize(("min_pages", "dropped"), [(2, 1), (3, 0)])
+def test_a_line_needs_its_least_number_of_pages(spark, min_pages, dropped):
+    rows = documents(spark, [(number, f"Menu\nown {number}", None, "site") for number in range(2)])
+    cleaned = drop_boilerplate(rows, "source", min_pages=min_pages, count_as="n_chars")
+    assert (cleaned.columns, [row.n_chars for row in cleaned.collect()]) == (rows.columns, [dropped] * 2)
+
+
+def test_counting_on_original_pages_leaves_near_copies_their_body_but_not_the_menu(spark):
+    writer = Writer(2)
+    body = [writer.words(60) for _ in range(3)]
+
+    def near_copy(number):
+        words = [list(line) for line in body]
+        words[number % 3][number // 3 * 19] = "edited"
+        return "\n".join(map(" ".join, words))
+
+    texts = [*map(near_copy, range(12)), *(writer.text(20) for _ in range(3)), ""]
+    rows = documents(spark, [(number, f"Menu\n{text}", None, "site") for number, text in enumerate(texts)])
+    cleaned = drop_boilerplate(rows, "source", counted=original_pages(rows, "source"))
+    assert dict(cleaned.select("doc_id", "text").collect()) == dict(enumerate(texts))
 
 
-def test_random_sites_agree_with_sql(spark):
+def test_random_sites_agree_with_plain_counting_and_with_sql(spark):
     writer = Writer(1)
     pool = ["", " ", *writer.words(60)]
     sources = ["big"] * 8 + ["small", "tiny", None]
@@ -71,15 +100,14 @@ def test_random_sites_agree_with_sql(spark):
         spark, [(number, text() if number % 20 else None, None, writer.choice(sources)) for number in range(200)]
     )
     cleaned = drop_boilerplate(rows.select("doc_id", "source", "text"), "source", count_as="lines_dropped")
+    assert dict(cleaned.select("doc_id", "text").collect()) == dict(by_plain_counting(rows.collect()))
     assert bag(cleaned.collect()) == bag(sql_rows(queries.TEXTS_WITHOUT_BOILERPLATE_SQL, documents=rows))
 
 
 def test_very_long_pages_and_no_pages(spark):
     shared = "\n".join(f"line {number}" for number in range(30_000))
     rows = documents(spark, [(number, f"{shared}\nown {number}", None, "site") for number in range(3)])
-    keeper = max(range(3), key=lambda number: md5(f"{shared}\nown {number}".encode()).digest())
-    expected = {0: "own 0", 1: "own 1", 2: "own 2", keeper: f"{shared}\nown {keeper}"}
-    assert cleaned_texts(rows) == expected
+    assert cleaned_texts(rows) == {0: "own 0", 1: "own 1", 2: "own 2"}
     assert drop_boilerplate(documents(spark, []), "source").collect() == []
 
 

@@ -1,10 +1,12 @@
 """Each stage of the corpus pipeline removes what was planted for it, and nothing else."""
 
+from pathlib import Path
+
 import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from leaselens.distributed.scratch import scratch_table
+from leaselens.distributed.scratch import scratch_table, shared_folder
 from leaselens.llm.tokens import read_tokenizer
 from tests.helpers import values
 from tests.llm.corpus import Writer, documents, frame, with_extra_columns
@@ -46,18 +48,20 @@ def test_each_stage_takes_its_own_cases(spark, folder):
     assert sorted((number, size == total) for number, size, total in packed) == [(n, True) for n in [*range(20), 300]]
 
 
-@pytest.mark.parametrize("padding", ["", " "], ids=["exact", "near"])
-def test_a_text_that_holds_a_third_of_the_rows_is_packed_once(spark, folder, padding):
-    writer = Writer(2)
-    body = "\n".join(writer.text(30) for _ in range(3))
-    others = [(number, writer.text(60), "aa", f"site {number % 2}") for number in range(20)]
-    copies = [(number, body + padding * (number // 2 - 10), "aa", f"site {number % 2}") for number in range(20, 30)]
-    documents(spark, others + copies).write.parquet(f"{folder}/documents.parquet")
+def test_large_groups_of_copies_and_a_very_long_text_are_packed_once_and_whole(spark, folder):
+    writer, tokenizer = Writer(2), Tokenizer.from_str(read_tokenizer())
+    exact, padded, near = ("\n".join(writer.text(size) for _ in range(10)) for size in (10, 10, 250))
+    groups = [[exact] * 40, [padded + " " * size for size in range(10)], [f"{near}\nnote {n}" for n in range(30)]]
+    groups += [[writer.text(size)] for size in [60] * 20 + [100_000]]
+    texts = dict(enumerate(text for group in groups for text in group))
+    rows = [(number, text, "aa", f"site {number % 2}") for number, text in texts.items()]
+    documents(spark, rows).write.parquet(f"{folder}/documents.parquet")
 
-    packed = dict(corpus_pipeline.run(spark, folder).groupBy("doc_id").sum("length").collect())
-    [(number, text, *_)] = [row for row in copies if row[0] in packed]
-    assert sorted(packed) == [*range(20), number]
-    assert packed[number] == len(Tokenizer.from_str(read_tokenizer()).encode(text, add_special_tokens=False)) + 1
+    scratch_before = set(Path(shared_folder(spark)).glob("leaselens-*"))
+    packed = corpus_pipeline.run(spark, folder).groupBy("doc_id").sum("length").collect()
+    expected = [(first, len(tokenizer.encode(first, add_special_tokens=False)) + 1) for first, *_ in groups]
+    assert [(texts[number], tokens) for number, tokens in sorted(packed)] == expected
+    assert len(set(Path(shared_folder(spark)).glob("leaselens-*")) - scratch_before) == 1
 
 
 def test_no_documents_give_no_pieces(spark, folder):
