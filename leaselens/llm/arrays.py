@@ -48,6 +48,13 @@ def bounds_of(sizes: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
 
 
+def spans(firsts: np.ndarray, lasts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every number from each first to its last, both included, after the index of the pair it comes from."""
+    counts = lasts - firsts + 1
+    owners = np.repeat(np.arange(len(counts)), counts)
+    return owners, np.arange(len(owners)) + (firsts - bounds_of(counts)[:-1])[owners]
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit numbers one to one, so that every bit depends on every other."""
     values = (values ^ (values >> 30)) * _MULTIPLIERS[0]
@@ -57,10 +64,14 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 def blocks(texts: pa.Array, max_bytes: int = 1 << 18, max_rows: int = 4096) -> Iterator[slice]:
     """Cut a batch into runs of whole texts that are cheap to work on at once. A longer text stands alone."""
-    bounds = bounds_of(pc.binary_length(texts).to_numpy())
-    start = 0
-    while start < len(texts):
-        fitting = int(np.searchsorted(bounds, bounds[start] + max_bytes, side="right")) - 1
+    return runs_of(pc.binary_length(texts).to_numpy(), max_bytes, max_rows)
+
+
+def runs_of(sizes: np.ndarray, max_size: int, max_rows: int) -> Iterator[slice]:
+    """Like ``blocks``, for rows of any known sizes."""
+    bounds, start = bounds_of(sizes), 0
+    while start < len(sizes):
+        fitting = int(np.searchsorted(bounds, bounds[start] + max_size, side="right")) - 1
         stop = min(max(fitting, start + 1), start + max_rows)
         yield slice(start, stop)
         start = stop

@@ -4,19 +4,46 @@ In every round each queue is credited its *quantum*, its target share of a windo
 whole tokens as its credit covers. The fraction left over is its deficit and carries into the next
 round. What a queue has sent after any number of rounds is thus the whole part of its credit, so any
 task can take up the schedule at any round, with the right deficits, without replaying the earlier ones.
+
+Targets are set for a few *groups*, whose queues share their group's quantum by their sizes. A schedule
+therefore stays small, and all that it needs to know of a queue travels with that queue's tokens.
 """
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
+from leaselens.llm.arrays import spans
+
+
+class Queues(NamedTuple):
+    """For each of some queues: its ``group``, its ``total`` of tokens and the ``deficit`` that it opens with."""
+
+    group: np.ndarray
+    total: np.ndarray
+    deficit: np.ndarray
+
+    def take(self, indices: np.ndarray) -> "Queues":
+        """The queues at these indices."""
+        return Queues(*(each[indices] for each in self))
+
+
+class Turns(NamedTuple):
+    """Runs of tokens, cut by when they are sent: the ``run`` of each part, its ``period``, ``place`` and ``size``."""
+
+    run: np.ndarray
+    period: np.ndarray
+    place: np.ndarray
+    size: np.ndarray
+
 
 @dataclass(frozen=True)
 class Schedule:
-    """The rounds fall into phases, because the others share a queue's quantum once it has run dry.
+    """The rounds fall into phases, because the others share a group's quantum once it has run dry.
 
-    ``totals`` has the tokens of each queue, and ``firsts`` the first round of each phase; the last phase
-    is the end. ``credits`` (at its start) and ``quanta`` have a row per phase and a column per queue.
+    ``totals`` has the tokens of each group, and ``firsts`` the first round of each phase; the last phase
+    is the end. ``credits`` (at its start) and ``quanta`` have a row per phase and a column per group.
     """
 
     totals: np.ndarray
@@ -24,13 +51,14 @@ class Schedule:
     credits: np.ndarray
     quanta: np.ndarray
 
-    def sent(self, queues: np.ndarray, rounds: np.ndarray) -> np.ndarray:
+    def sent(self, queues: Queues, rounds: np.ndarray) -> np.ndarray:
         """How many tokens each queue has sent before its round."""
-        phases = np.searchsorted(self.firsts, rounds, side="right") - 1
-        credit = self.credits[phases, queues] + (rounds - self.firsts[phases]) * self.quanta[phases, queues]
-        return np.minimum(credit.astype(np.int64), self.totals[queues])
+        phases, groups = np.searchsorted(self.firsts, rounds, side="right") - 1, queues.group
+        credit = self.credits[phases, groups] + (rounds - self.firsts[phases]) * self.quanta[phases, groups]
+        own = (credit * queues.total / self.totals[groups] + queues.deficit).astype(np.int64)
+        return np.where(credit < self.totals[groups], np.minimum(own, queues.total), queues.total)
 
-    def round_of(self, queues: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    def round_of(self, queues: Queues, tokens: np.ndarray) -> np.ndarray:
         """The round in which each queue sends the token with this number."""
         low, high = np.zeros_like(tokens), np.full_like(tokens, self.firsts[-1])
         while (high - low > 1).any():
@@ -39,18 +67,23 @@ class Schedule:
             low, high = np.where(is_waiting, middle, low), np.where(is_waiting, high, middle)
         return low
 
-    def turn_start(self, queues: np.ndarray, rounds: np.ndarray) -> np.ndarray:
-        """How many tokens all queues together have sent when each queue's turn in its round begins."""
-        distinct, numbers = np.unique(rounds, return_inverse=True)
-        starts = np.zeros_like(rounds)
-        for other in range(len(self.totals)):
-            before, after = self.sent(other, distinct), self.sent(other, distinct + 1)
-            starts += np.where(other < queues, after[numbers], before[numbers])
-        return starts
+    def cut(self, queues: Queues, places: np.ndarray, sizes: np.ndarray, rounds: int = 1) -> Turns:
+        """Cut runs of tokens, at these places of their queues, into what each period of so many ``rounds`` sends.
+
+        A tiny source sends in hardly any period, so a run with fewer tokens than periods looks them up by token.
+        """
+        firsts, lasts = (self.round_of(queues, token) // rounds for token in (places, places + sizes - 1))
+        runs, steps = spans(np.zeros_like(sizes), np.minimum(lasts - firsts, sizes - 1))
+        periods, by_token, own = firsts[runs] + steps, (lasts - firsts >= sizes)[runs], queues.take(runs)
+        periods[by_token] = self.round_of(own.take(by_token), (places[runs] + steps)[by_token]) // rounds
+        begins = np.maximum(self.sent(own, periods * rounds), places[runs])
+        ends = np.minimum(self.sent(own, (periods + 1) * rounds), (places + sizes)[runs])
+        sends = ((steps == 0) | (np.diff(periods, prepend=0) > 0)) & (ends > begins)
+        return Turns(runs[sends], periods[sends], begins[sends], (ends - begins)[sends])
 
 
 def plan_rounds(totals: np.ndarray, weights: np.ndarray, window: int) -> Schedule:
-    """The schedule that empties queues of these sizes, giving out ``window`` tokens a round by positive ``weights``."""
+    """The schedule that empties groups of these sizes, giving out ``window`` tokens a round by positive ``weights``."""
     firsts, credits, quanta = [0], [np.zeros(len(totals))], []
     while (is_waiting := credits[-1] < totals).any():
         quantum = window * np.where(is_waiting, weights, 0) / weights[is_waiting].sum()

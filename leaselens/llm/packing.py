@@ -1,10 +1,12 @@
 """Pack documents into training sequences that each hold the same mixture of sources.
 
-The documents of a source wait in a queue of tokens. Deficit round-robin (see ``mixture``) merges
-the queues into one stream, and the stream is cut into windows, so only the very last is not full.
-A task needs only its own documents and their places in the queues. Those come from a table with a
-row per partition and source, so the tokens stay where they are as long as Spark can broadcast it.
-Only the tokens of sources that share a queue are sorted, to interleave them there.
+The documents of every source wait in a queue of tokens, whose size, quantum and deficit are a row of
+a Spark table. Deficit round-robin (see ``mixture``) merges the queues into one stream, and the stream
+is cut into windows, so only the very last is not full.
+
+A task can tell from a document's place in its queue in which rounds it is sent. So documents are cut
+into *blocks* of consecutive rounds, about a million tokens each, and every block is laid out on its
+own. A block has each source's share and no more, however many sources there are and however large one is.
 """
 
 from collections import Counter
@@ -13,21 +15,22 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from leaselens.distributed.joins import lookup
-from leaselens.distributed.ordering import even_blocks
+from leaselens.distributed.ordering import with_earlier_sum
 from leaselens.distributed.scratch import scratch_table
-from leaselens.llm.arrays import Ragged, blocks, bounds_of, from_binary
+from leaselens.llm.arrays import Ragged, blocks, bounds_of, from_binary, runs_of, spans
 from leaselens.llm.columns import text_bytes
 from leaselens.llm.memory import release_memory, use_small_batches
-from leaselens.llm.mixture import Schedule, plan_rounds
+from leaselens.llm.mixture import Queues, Schedule, Turns, plan_rounds
 from leaselens.llm.tokens import WordEncoder, id_dtype, read_tokenizer
 
 _TEXT_BYTES_AT_ONCE = 6 << 20
-_ID_BYTES_AT_ONCE = 1 << 20
+_BLOCK_TOKENS = 1 << 20
 
 
 def pack_documents(
@@ -37,26 +40,25 @@ def pack_documents(
     end_id: int = 0,
     weights: Mapping[str, float] | None = None,
     other_weight: float = 1.0,
-    max_queues: int = 64,
 ) -> DataFrame:
     """Cut the token ids of every ``text``, each followed by ``end_id``, into pieces and place them in sequences.
 
     A piece has its document's ``doc_id``, ``source`` and ``doc_tokens``, its ``start`` within them, its
     ``length`` and ``ids`` (little-endian 32-bit), and its ``sequence_id`` and ``offset`` there.
 
-    By default a source's target is its share of all tokens, so the mixture holds to the end. The
-    sources with the most tokens get a queue each, and the rest share the last of ``max_queues``.
-    With ``weights``, the named sources get a queue each and the rest share one of ``other_weight``;
-    a queue that runs dry leaves its share to the others. Nothing is ever dropped or repeated.
-    However many sources share a queue, each is spread evenly over it, in slices of up to
-    ``window / max_queues`` tokens: by default, the most that such a source is due in a window.
+    By default a source's target is its share of all tokens, so the mixture holds to the end. With
+    ``weights``, the named sources get those, and the rest share ``other_weight`` by their sizes; a source
+    that runs dry leaves its share to the others. Nothing is ever dropped or repeated.
+
+    In a round, sources take their turns in order of their names. Those that are due less than a token a
+    round open with a deficit, the CRC-32 of their name over 2**32, or equal ones would all send at once.
 
-    A null source is among the rest. A null or empty text is just ``end_id``, a long one goes on over
-    many sequences, and a repeated row is packed each time. Sources keep the order of the input,
-    so sort or shuffle it first to choose another.
+    A null source is the first of them. A null or empty text is just ``end_id``, a long one goes on over
+    many sequences, a repeated row is packed each time, and no documents give no pieces. Other columns are
+    ignored, whatever their names. Sources keep the order of the input, so sort it first to choose another.
     """
-    if window < 1 or max_queues < 1 or min([other_weight, *(weights or {}).values()]) <= 0:
-        raise ValueError("window, max_queues and all weights must be positive")
+    if window < 1 or min([other_weight, *(weights or {}).values()]) <= 0:
+        raise ValueError("window and all weights must be positive")
     use_small_batches(documents.sparkSession)
     definition = read_tokenizer(tokenizer_path)
     dtype = id_dtype(definition) if end_id < 1 << 16 else "<u4"
@@ -72,24 +74,21 @@ def pack_documents(
     same_source = Window.partitionBy("source")
     earlier = F.sum("size").over(same_source.orderBy("part")) - F.col("size")
     parts = scratch_table(sizes.withColumns({"earlier": earlier, "total": F.sum("size").over(same_source)}))
-    by_source = parts.filter(F.col("earlier") == 0)
-    sources = sorted(weights or _largest_sources(by_source, max_queues - 1))
-    names, shared = F.lit(sources).cast(ArrayType(texts.schema["source"].dataType)), len(sources)
-    queue = F.coalesce(F.nullifzero(F.array_position(names, F.col("source"))) - 1, F.lit(shared)).alias("queue")
-    totals, members = np.zeros((2, shared + 1), np.int64)
-    for number, total, count in by_source.groupBy(queue).agg(F.sum("total"), F.count("*")).collect():
-        totals[number], members[number] = total, count
-    targets = np.array([*map(weights.get, sources), other_weight], float) if weights else totals.astype(float)
-
-    place, start = (F.col("earlier") + F.col("ahead")).alias("place"), F.lit(0).cast("bigint").alias("start")
-    placed = lookup(queued, parts, ["source", "part"], match_nulls=True)
-    places = placed.select("doc_id", "source", "doc_tokens", "total", queue, place, start, "ids")
-    if members[shared] > 1:
-        mixed = _interleave(places.filter(F.col("queue") == shared), max(window // max_queues, 1), dtype)
-        places = places.filter(F.col("queue") != shared).unionByName(mixed)
+    schedule, queues = _plan(parts, weights or {}, other_weight, window)
+    placed = lookup(queued, queues, ["source", "part"], match_nulls=True).selectExpr(
+        "doc_id", "source", "doc_tokens", *Queues._fields, "earlier + ahead AS first", "ids"
+    )
+
+    rounds = max(_BLOCK_TOKENS // window, 1)
+    blocked = _in_blocks(placed.drop("ids"), schedule, rounds, dtype).groupBy(F.lit(0).alias("stream"), "block")
+    starts = with_earlier_sum(blocked.agg(F.sum("size").alias("size")), "stream", ["block"], start=F.col("size"))
+
+    def lay_out(segments: pa.Table, block: pa.Table) -> pa.Table:
+        return _lay_out(segments, block["start"][0].as_py(), schedule, window, dtype)
+
     numbers = ", ".join(f"{name} bigint" for name in ("start", "length", "doc_tokens", "sequence_id", "offset"))
-    cut = partial(_cut_partition, plan_rounds(totals, targets, window), window, dtype)
-    return places.mapInArrow(cut, f"{own_columns}, {numbers}, ids binary")
+    by_block = _in_blocks(placed, schedule, rounds, dtype).groupBy("block").cogroup(starts.groupBy("block"))
+    return by_block.applyInArrow(lay_out, f"{own_columns}, {numbers}, ids binary")
 
 
 def assemble_sequences(pieces: DataFrame, window: int = 1024, pad_id: int = 0) -> DataFrame:
@@ -106,40 +105,19 @@ def assemble_sequences(pieces: DataFrame, window: int = 1024, pad_id: int = 0) -
     return gathered.select("sequence_id", padded.alias("ids"), "n_tokens", F.col("pieces.offset").alias("offsets"))
 
 
-def _largest_sources(by_source: DataFrame, count: int) -> list[str]:
-    largest = by_source.dropna(subset="source").orderBy(F.desc("total"), "source").limit(count)
-    return [row.source for row in largest.collect()]
-
+def _plan(parts: DataFrame, weights: Mapping[str, float], other: float, window: int) -> tuple[Schedule, DataFrame]:
+    """The schedule, and the parts with their queue's columns. Each named source is a group, and all others are one."""
+    names = F.lit(list(weights)).cast(ArrayType(parts.schema["source"].dataType))
+    grouped = parts.withColumn("group", F.zeroifnull(F.array_position(names, F.col("source"))).cast("int"))
+    totals = np.zeros(len(weights) + 1, np.int64)
+    for group, total in grouped.groupBy("group").sum("size").collect():
+        totals[group] = total
+    schedule = plan_rounds(totals, np.array([other, *weights.values()], float), window)
 
-def _interleave(documents: DataFrame, slice_tokens: int, dtype: str) -> DataFrame:
-    """Slice documents that have a ``place`` within their source, and give each slice one in a queue of them all.
-
-    A slice is due when the queue is as far along as the slice is within its source's ``total``. The
-    point of the slice that counts differs by source, or all tiny sources would be due at once.
-    """
-    slices = documents.mapInArrow(partial(_slice_partition, slice_tokens, dtype), documents.schema)
-    size = (F.length("ids") / np.dtype(dtype).itemsize).cast("bigint")
-    point = F.xxhash64("source") / 2.0**64 + 0.5
-    timed = slices.withColumn("due", (F.col("place") + point * size) / F.col("total"))
-    ranged = even_blocks(timed, "due", ["source", "place"])
-
-    sizes = ranged.groupBy("_block").agg(F.sum(size).alias("size"))
-    offsets = sizes.withColumn("earlier", F.sum("size").over(Window.orderBy("_block")) - F.col("size"))
-    ahead = F.sum(size).over(Window.partitionBy("_block").orderBy("due", "source", "place")) - size
-    placed = lookup(ranged, F.broadcast(offsets), "_block").withColumn("place", F.col("earlier") + ahead)
-    return placed.select(*documents.columns)
-
-
-def _slice_partition(slice_tokens: int, dtype: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for rows in blocks(batch["ids"], _ID_BYTES_AT_ONCE):
-            ids = from_binary(batch[rows]["ids"], dtype)
-            sizes = np.diff(ids.bounds)
-            owners, numbers = _spans(np.zeros_like(sizes), (sizes - 1) // slice_tokens)
-            slices, starts = batch[rows].drop_columns("ids").take(owners), numbers * slice_tokens
-            own_ids = Ragged(ids.values, bounds_of(np.minimum(sizes[owners] - starts, slice_tokens)))
-            changed = {"place": slices["place"].to_numpy() + starts, "start": starts, "ids": own_ids.to_binary()}
-            yield pa.record_batch(dict(zip(slices.column_names, slices.columns)) | changed)
+    quanta, sizes = (F.lit(each.tolist())[F.col("group")] for each in (schedule.quanta[0], totals.astype(float)))
+    stagger = F.crc32(text_bytes(F.col("source").cast("string"))) / 2**32
+    queues = grouped.withColumn("quantum", quanta * F.col("total") / sizes)
+    return schedule, queues.withColumn("deficit", F.when(F.col("quantum") < 1, stagger).otherwise(0.0))
 
 
 def _encode_partition(
@@ -164,61 +142,49 @@ def _encode_partition(
     release_memory()
 
 
-def _cut_partition(
-    schedule: Schedule, window: int, dtype: str, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for rows in blocks(batch["ids"], _ID_BYTES_AT_ONCE):
-            yield _cut(batch[rows], schedule, window, dtype)
-
-
-def _cut(documents: pa.RecordBatch, schedule: Schedule, window: int, dtype: str) -> pa.RecordBatch:
-    """Cut documents where their queue's turns end, and once more where a turn crosses the end of a window."""
-    ids = from_binary(documents["ids"], dtype)
-    queues, places, sizes = documents["queue"].to_numpy(), documents["place"].to_numpy(), np.diff(ids.bounds)
-
-    owners, rounds = _sending_rounds(schedule, queues, places, sizes)
-    sent_before, sent_after = schedule.sent(queues[owners], rounds), schedule.sent(queues[owners], rounds + 1)
-    to_stream = schedule.turn_start(queues[owners], rounds) - sent_before
-    begins = np.maximum(sent_before, places[owners]) + to_stream
-    ends = np.minimum(sent_after, (places + sizes)[owners]) + to_stream
-
-    turns, sequences = _spans(begins // window, (ends - 1) // window)
-    offsets = np.maximum(begins[turns] - sequences * window, 0)
-    lengths = np.minimum(ends[turns] - sequences * window, window) - offsets
-    owners, bounds = owners[turns], bounds_of(lengths)
-    return pa.record_batch(
+def _turns(schedule: Schedule, rows: pa.RecordBatch, place: str, size: str, rounds: int = 1) -> Turns:
+    queues = Queues(*(rows[name].to_numpy() for name in Queues._fields))
+    return schedule.cut(queues, rows[place].to_numpy(), rows[size].to_numpy(), rounds)
+
+
+def _in_blocks(documents: DataFrame, schedule: Schedule, rounds: int, dtype: str) -> DataFrame:
+    """Each document's segment in every ``block``: its ``place`` in the queue, its ``size`` and any ``ids``."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in runs_of(batch["doc_tokens"].to_numpy(), _BLOCK_TOKENS, len(batch)):
+                turns = _turns(schedule, batch[rows], "first", "doc_tokens", rounds)
+                columns = {name: batch[name][rows].take(turns.run) for name in batch.column_names if name != "ids"}
+                if "ids" in batch.column_names:
+                    ids = from_binary(batch["ids"][rows], dtype).values
+                    columns["ids"] = Ragged(ids, bounds_of(turns.size)).to_binary()
+                yield pa.record_batch(columns | {"block": turns.period, "place": turns.place, "size": turns.size})
+
+    added = {name: F.lit(None).cast("bigint") for name in ("block", "place", "size")}
+    return documents.mapInArrow(cut, documents.withColumns(added).schema)
+
+
+def _lay_out(block: pa.Table, start: int, schedule: Schedule, window: int, dtype: str) -> pa.Table:
+    """Cut a block's segments into turns, put those in order from ``start`` on, and cut again where windows end."""
+    [segments] = block.combine_chunks().to_batches()
+    turns = _turns(schedule, segments, "place", "size")
+    sources = pc.rank(segments["source"], null_placement="at_start", tiebreaker="dense").to_numpy()
+    order, begins = np.lexsort((turns.place, sources[turns.run], turns.period)), np.empty_like(turns.size)
+    begins[order] = start + bounds_of(turns.size[order])[:-1]
+
+    parts, sequences = spans(begins // window, (begins + turns.size - 1) // window)
+    offsets = np.maximum(begins[parts] - sequences * window, 0)
+    lengths = np.minimum((begins + turns.size)[parts] - sequences * window, window) - offsets
+    owners, places = turns.run[parts], (turns.place - begins)[parts] + sequences * window + offsets
+    return pa.table(
         {
-            "doc_id": documents["doc_id"].take(owners),
-            "source": documents["source"].take(owners),
-            "start": documents["start"].to_numpy()[owners] + bounds[:-1] - ids.bounds[owners],
+            "doc_id": segments["doc_id"].take(owners),
+            "source": segments["source"].take(owners),
+            "start": places - segments["first"].to_numpy()[owners],
             "length": lengths,
-            "doc_tokens": documents["doc_tokens"].take(owners),
+            "doc_tokens": segments["doc_tokens"].take(owners),
             "sequence_id": sequences,
             "offset": offsets,
-            "ids": Ragged(ids.values.astype("<u4"), bounds).to_binary(),
+            "ids": Ragged(from_binary(segments["ids"], dtype).values.astype("<u4"), bounds_of(lengths)).to_binary(),
         }
     )
-
-
-def _sending_rounds(
-    schedule: Schedule, queues: np.ndarray, places: np.ndarray, sizes: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each document's index with each round that sends some of its tokens.
-
-    A tiny source sends in hardly any round, so a document with fewer tokens than rounds looks them up by token.
-    """
-    firsts, lasts = schedule.round_of(queues, places), schedule.round_of(queues, places + sizes - 1)
-    owners, steps = _spans(np.zeros_like(sizes), np.minimum(lasts - firsts, sizes - 1))
-    rounds, by_token = firsts[owners] + steps, (lasts - firsts >= sizes)[owners]
-    rounds[by_token] = schedule.round_of(queues[owners][by_token], (places[owners] + steps)[by_token])
-    is_new = (steps == 0) | (np.diff(rounds, prepend=0) > 0)
-    sends = schedule.sent(queues[owners], rounds + 1) > schedule.sent(queues[owners], rounds)
-    return owners[is_new & sends], rounds[is_new & sends]
-
-
-def _spans(firsts: np.ndarray, lasts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Every number from each first to its last, both included, after the index of the pair it comes from."""
-    counts = lasts - firsts + 1
-    owners = np.repeat(np.arange(len(counts)), counts)
-    return owners, np.arange(len(owners)) + (firsts - bounds_of(counts)[:-1])[owners]

@@ -12,8 +12,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from leaselens.llm import queries
-from leaselens.llm.mixture import plan_rounds
+from leaselens.llm import packing, queries
+from leaselens.llm.mixture import Queues, plan_rounds
 from leaselens.llm.packing import assemble_sequences, pack_documents
 from leaselens.llm.tokens import WordEncoder, read_tokenizer
 from tests.llm.corpus import Writer, documents, failing_once, with_extra_columns
@@ -82,45 +82,56 @@ def test_deficits_carry_across_windows_and_partitions(spark, ids_of, partitions)
 def test_any_schedule_sends_every_token_once_and_keeps_its_rounds_full(queues, window):
     totals, weights = map(np.array, zip(*queues))
     schedule = plan_rounds(totals, weights, window)
-    owners, tokens = np.repeat(np.arange(len(totals)), totals), np.concatenate([np.arange(total) for total in totals])
-    rounds = schedule.round_of(owners, tokens)
-    places = schedule.turn_start(owners, rounds) + tokens - schedule.sent(owners, rounds)
-    assert sorted(places) == list(range(totals.sum()))
+    filled = np.flatnonzero(totals)
+    turns = schedule.cut(Queues(filled, totals[filled], weights[filled] % 1), 0 * filled, totals[filled])
+    sent = [(filled[run], place + step) for run, _, place, size in zip(*turns) for step in range(size)]
+    assert sent == [(queue, token) for queue, total in enumerate(totals) for token in range(total)]
     assert schedule.firsts[-1] <= totals.sum() / window + 2 * len(totals)
 
 
 def test_a_schedule_stays_exact_for_trillions_of_tokens():
     totals = np.array([10**13, 2 * 10**13 + 7, 12_345])
-    schedule, queues = plan_rounds(totals, totals.astype(float), 1024), np.arange(3)
-    last_rounds = schedule.round_of(queues, totals - 1)
-    assert (
-        schedule.turn_start(queues, last_rounds) + totals - schedule.sent(queues, last_rounds)
-    ).max() == totals.sum()
+    schedule, queues = plan_rounds(totals.sum(keepdims=True), np.ones(1), 1024), Queues(0 * totals, totals, np.zeros(3))
+    turns = schedule.cut(queues, totals - 5000, np.full(3, 5000))
+    assert np.bincount(turns.run, turns.size).tolist() == [5000] * 3
+    assert (turns.period.max(), set(turns.size[turns.run == 0][1:-1])) == (totals.sum() // 1024, {341, 342})
 
 
 def test_odd_rows_and_many_sources_are_packed_although_tasks_fail(spark, ids_of):
     rows = [(1, None), (2, ""), (3, "twice"), (3, "twice"), (None, "no id"), (4, "long text " * 30_000, None, "big")]
     rows += [(number, "a b c", None, f"source {number}") for number in range(10, 30)]
     table = failing_once(with_extra_columns(documents(spark, rows), "queue", "ids", "start"))
-    stream = stream_of(pack_documents(table, max_queues=4).collect(), 1024)
+    stream = stream_of(pack_documents(table).collect(), 1024)
     assert Counter(stream) == Counter((row[0], *token) for row in rows for token in enumerate([*ids_of(row[1]), 0]))
     assert pack_documents(documents(spark, [])).collect() == []
 
 
-def test_more_sources_than_queues_all_keep_their_share(spark, scattered, ids_of):
-    writer, window = Writer(2), 64
-    rows = [(number, writer.text(20), None, f"source {number // 10}" if number > 9 else None) for number in range(120)]
-    rows.append((120, writer.text(2000), None, "one long text"))
+def token_by_token(queues, window):
+    total = sum(map(len, queues.values()))
+    quanta = {source: Fraction(window * len(queues[source]), total) for source in sorted(queues)}
+    deficits = {source: Fraction(crc32(source.encode()), 2**32) * (quanta[source] < 1) for source in queues}
+    while any(queues.values()):
+        for source, quantum in quanta.items():
+            deficits[source] += quantum
+            while deficits[source] >= 1 and queues[source]:
+                deficits[source] -= 1
+                yield queues[source].popleft()
+
+
+@pytest.mark.parametrize(("sources", "words"), [(200, 30), (5000, 1)])
+def test_every_one_of_many_sources_has_its_own_deficit(spark, scattered, ids_of, monkeypatch, sources, words):
+    writer, queues = Writer(2), defaultdict(deque)
+    rows = [(number, writer.text(words), None, f"source {number % sources}") for number in range(2 * sources)]
+    rows += [(-1, writer.text(6000), None, "a third"), (-2, writer.text(words), None, None)]
+    for number, text, _, source in rows:
+        queues[source or ""].extend((number, *token) for token in enumerate([*ids_of(text), 0]))
+    monkeypatch.setattr(packing, "_BLOCK_TOKENS", 5000)
     ordered = documents(spark, rows).repartitionByRange(3, "doc_id").sortWithinPartitions("doc_id")
-    pieces = pack_documents(ordered, window=window, max_queues=8).collect()
-    stream, ids = stream_of(pieces, window), [[*ids_of(row[1]), 0] for row in rows]
-
-    assert sorted(stream) == [(number, *token) for number, own in enumerate(ids) for token in enumerate(own)]
-    assert all(piece.doc_tokens == len(ids[piece.doc_id]) for piece in pieces)
-    assert max(piece.length for piece in pieces if piece.doc_id == 120) > window / 3
-    for source in {row[3] for row in rows}:
-        is_own = np.array([rows[number][3] == source for number, *_ in stream])
-        assert np.abs(np.cumsum(is_own - is_own.mean())[window - 1 :: window]).max() < window / 4
+    stream = stream_of(pack_documents(ordered).collect(), 1024)
+
+    assert stream == list(token_by_token(queues, 1024))
+    is_large = np.array([number == -1 for number, *_ in stream])
+    assert np.abs(is_large[: len(stream) // 1024 * 1024].reshape(-1, 1024).mean(axis=1) - is_large.mean()).max() < 0.1
 
 
 @pytest.mark.parametrize(("words", "padding"), [(10, 5), (11, 0)])
