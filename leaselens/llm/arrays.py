@@ -14,6 +14,19 @@ _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 _WORDS_AT_ONCE = 1 << 17
 
+# Where the blocks of scripts without spaces begin and end: Thai and Lao, Myanmar, Khmer, and Chinese and Japanese.
+_UNSPACED = np.ravel(
+    [
+        (0x0E00, 0x0F00),
+        (0x1000, 0x10A0),
+        (0x1780, 0x1800),
+        (0x2E80, 0xA000),
+        (0xF900, 0xFB00),
+        (0xFF66, 0xFFA0),
+        (0x20000, 0x40000),
+    ]
+)
+
 
 class Ragged(NamedTuple):
     """The ``values`` of several texts, end to end. Those of text i are ``values[bounds[i]:bounds[i + 1]]``."""
@@ -93,10 +106,15 @@ def _in_word(character: str) -> bool:
 
 
 def word_hashes(texts: pa.Array) -> Ragged:
-    """A 64-bit hash of every word: a run of letters, marks and digits, whatever its case."""
+    """A 64-bit hash of every word: a run of letters, marks and digits, whatever its case.
+
+    In a script that is written without spaces, each character is a word.
+    """
     points = folded_points(texts, _in_word)
     inside = points.values != 0
-    starts = np.flatnonzero(inside[1:] & ~inside[:-1]) + 1
+    joins, high = inside.copy(), np.flatnonzero(points.values >= np.uint32(_UNSPACED[0]))
+    joins[high] = np.searchsorted(_UNSPACED, points.values[high], side="right") % 2 == 0
+    starts = np.flatnonzero(inside[1:] & ~(joins[1:] & joins[:-1])) + 1
     cuts = np.append(starts[::_WORDS_AT_ONCE], len(inside))
     hashes = np.empty(len(starts), np.uint64)
     for number, (begin, end) in enumerate(zip(cuts, cuts[1:])):

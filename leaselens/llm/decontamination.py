@@ -7,13 +7,16 @@ joined on their seeds, and the words around each hit are then compared.
 A phrase that many items share, like a common instruction, would pair all of them with every document
 that uses it. Its seeds are *crowded*, and both sides replace them by *full seeds*: hashes of the whole
 windows around them, one for each choice of ignored words. Those meet only where texts really overlap.
+An item shorter than the window is found the same way, by full seeds around any short run of its words.
 See Ma, Tromp and Li, "PatternHunter" (2002), and Kucherov, Noé and Roytberg, "Multiseed Lossless Filtration" (2005).
 """
 
-from collections.abc import Iterator
+import logging
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import combinations
+from itertools import chain, combinations
+from typing import NamedTuple
 from zlib import crc32
 
 import numpy as np
@@ -27,13 +30,13 @@ from leaselens.distributed.scratch import scratch_table
 from leaselens.llm.arrays import GOLDEN, Ragged, blocks, from_binary, mix, word_hashes
 from leaselens.llm.columns import text_bytes
 from leaselens.llm.memory import use_small_batches
-
-# The sieve has a 64-bit word for each benchmark seed, up to this many (32 MB). Beyond that it only lets more through.
-_MAX_SIEVE_WORDS = 1 << 22
+from leaselens.llm.sieve import build_sieve, passes
 
 # A seed is crowded if the benchmark has it in more places than this. No result depends on the number.
 _MAX_SEED_PLACES = 32
 
+_logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class OverlapRule:
@@ -41,13 +44,19 @@ class OverlapRule:
 
     In the ``masks``, 1 is a word that counts and 0 one that is ignored. They are refused unless they
     are lossless: wherever the substitutions fall, some mask must fit between them.
+
+    A shorter item must occur whole, with its share of the substitutions, rounded down. One of under
+    ``min_words``, like "yes", would condemn every text; see ``unchecked_items``. Set 1 to check even those.
     """
 
     window: int = 13
     substitutions: int = 2
     masks: tuple[str, ...] = ("1111111", "1110100111", "11001110011")
+    min_words: int = 4
 
     def __post_init__(self) -> None:
+        if not 0 < self.min_words <= self.window:
+            raise ValueError("min_words must lie between 1 and the window")
         if not all(mask.startswith("1") and mask.endswith("1") and set(mask) <= {"0", "1"} for mask in self.masks):
             raise ValueError("a mask consists of 0 and 1, and starts and ends with 1")
         placements = [
@@ -64,11 +73,28 @@ class OverlapRule:
         """How many words before a seed a window around it can begin."""
         return self.window - min(map(len, self.masks))
 
-    def full_masks(self) -> Iterator[str]:
-        """The masks that span a whole overlap: a window with each choice of substitutions, or all of a short item."""
-        for replaced in combinations(range(self.window), self.substitutions):
-            yield "".join("0" if place in replaced else "1" for place in range(self.window))
-        yield from ("1" * length for length in range(self.window - self.lead, self.window))
+    def allowance(self, length: int | np.ndarray) -> int | np.ndarray:
+        """The substitutions that an overlap of this length, up to the window, may have."""
+        return length * self.substitutions // self.window
+
+    def full_masks(self, length: int) -> Iterator[str]:
+        """The masks that span a whole overlap of this length, one for each choice of substitutions."""
+        for replaced in combinations(range(length), self.allowance(length)):
+            yield "".join("0" if place in replaced else "1" for place in range(length))
+
+    def families(self, short_lengths: Sequence[int]) -> Iterator["_Family"]:
+        """The masks for items that fill a window, and for shorter ones a run of words that stays intact in any."""
+        yield _Family(self.masks, [self.window])
+        if short_lengths:
+            intact = min(length // (self.allowance(length) + 1) for length in range(self.min_words, self.window))
+            yield _Family(["1" * intact], short_lengths)
+
+
+class _Family(NamedTuple):
+    """The ``masks`` that find overlaps of these ``lengths``."""
+
+    masks: Sequence[str]
+    lengths: Sequence[int]
 
 
 def _counted(mask: str) -> list[int]:
@@ -79,9 +105,10 @@ def find_overlaps(documents: DataFrame, benchmark: DataFrame, rule: OverlapRule
     """One row per alignment of a document (``doc_id``, ``text``) with a benchmark item (``item_id``, ``text``).
 
     The overlap runs from the document's word ``first_word`` (counted from 0) up to ``end_word``, and
-    begins at the item's word ``item_word``. Words are runs of letters and digits, in any case. An item
-    shorter than the window must occur whole and unchanged. One shorter than every mask is too
-    common a phrase to count, so null and empty texts match nothing. Repeated rows change nothing.
+    begins at the item's word ``item_word``. Words are runs of letters and digits, in any case, or
+    single characters of a script without spaces. Null and empty texts match nothing, texts of any length
+    are read whole, and an empty table gives no rows. Repeated rows and other columns, whatever their
+    names, change nothing. A warning is logged if there are ``unchecked_items``.
 
     The corpus is read once and never shuffled. A sieve of bounded size drops nearly all its seeds in
     the task that made them, and those that pass carry along the few words needed to verify them.
@@ -111,6 +138,17 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, rule: OverlapR
     return documents.join(leaked, documents["doc_id"].eqNullSafe(leaked["doc_id"]), "left_anti")
 
 
+def unchecked_items(benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
+    """The ``item_id`` and number of ``words`` of each item that is too short for the rule, null and empty ones too."""
+
+    @F.arrow_udf("bigint")
+    def count_words(texts: pa.Array) -> pa.Array:
+        return pa.array(np.concatenate([np.diff(word_hashes(texts[rows]).bounds) for rows in blocks(texts)]))
+
+    words = count_words.asNondeterministic()(text_bytes("text")).alias("words")
+    return benchmark.select("item_id", words).filter(F.col("words") < rule.min_words)
+
+
 def _leaks(documents: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
     """A row for each contaminated id. A full seed proves an overlap with all its items, so the first is enough."""
     document_seeds, item_seeds = _seed_tables(documents, benchmark, rule)
@@ -124,14 +162,20 @@ def _seed_tables(documents: DataFrame, benchmark: DataFrame, rule: OverlapRule)
     """The documents' seeds that may be in the benchmark, and the benchmark's own, with full seeds for crowded ones."""
     use_small_batches(documents.sparkSession)
     items = benchmark.select(F.col("item_id").alias("id"), "text").distinct()
-    places = scratch_table(_seeds(items, rule).groupBy("seed").count())
+    if unchecked := unchecked_items(benchmark, rule).count():
+        _logger.warning("%d benchmark items have under %d words and are not looked for", unchecked, rule.min_words)
+    length = F.least("words", F.lit(rule.window)).alias("length")
+    places = scratch_table(_seeds(items, rule, range(rule.min_words, rule.window)).groupBy("seed", length).count())
+    is_short = F.col("length") < rule.window
+    lengths = [row.length for row in places.filter(is_short).select("length").distinct().collect()]
     # A seed that is taken for crowded by mistake is so on both sides, and loses nothing.
-    crowded = _sieve(places.filter(F.col("count") > _MAX_SEED_PLACES))
-    item_seeds = scratch_table(_seeds(items, rule, crowded))
+    crowded = _sieve(places.filter(is_short | (F.col("count") > _MAX_SEED_PLACES)))
+    item_seeds = scratch_table(_seeds(items, rule, lengths, crowded))
     known = _sieve(places.select("seed").union(item_seeds.filter("is_full").select("seed")))
 
     # Written first, because a task that both made and verified seeds would need two Python workers.
-    document_seeds = scratch_table(_seeds(documents.select(F.col("doc_id").alias("id"), "text"), rule, crowded, known))
+    texts = documents.select(F.col("doc_id").alias("id"), "text")
+    document_seeds = scratch_table(_seeds(texts, rule, lengths, crowded, known))
     return (
         document_seeds.select(F.col("id").alias("doc_id"), "seed", "at", "context"),
         item_seeds.withColumnsRenamed({name: f"item_{name}" for name in ("id", "at", "words", "context")}),
@@ -148,23 +192,15 @@ def _extent() -> tuple[Column, Column]:
 
 
 def _sieve(seeds: DataFrame) -> Broadcast:
-    """A Bloom filter in which each seed sets three bits of one word. Spark fills the words; ``_passes`` reads them."""
-    size = min(1 << seeds.count().bit_length(), _MAX_SIEVE_WORDS)
-    first, second, third = (F.expr(f"shiftleft(1L, int(shiftright(seed, {shift}) & 63))") for shift in (0, 6, 12))
-    index = F.shiftright("seed", 32).bitwiseAND(size - 1).alias("index")
-    filled = seeds.groupBy(index).agg(F.bit_or(first.bitwiseOR(second).bitwiseOR(third)).alias("bits")).toArrow()
-    words = np.zeros(size, np.int64)
-    words[filled["index"].to_numpy()] = filled["bits"].to_numpy()
-    return seeds.sparkSession.sparkContext.broadcast(words)
-
-
-def _passes(sieve: np.ndarray, seeds: np.ndarray) -> np.ndarray:
-    words = sieve[(seeds >> 32) & (len(sieve) - 1)]
-    return (words >> (seeds & 63)) & (words >> (seeds >> 6 & 63)) & (words >> (seeds >> 12 & 63)) & 1 == 1
+    return build_sieve(seeds.select("seed"), seeds.count())
 
 
 def _seeds(
-    texts: DataFrame, rule: OverlapRule, crowded: Broadcast | None = None, known: Broadcast | None = None
+    texts: DataFrame,
+    rule: OverlapRule,
+    short_lengths: Sequence[int],
+    crowded: Broadcast | None = None,
+    known: Broadcast | None = None,
 ) -> DataFrame:
     """Each ``seed`` with its text's ``id`` and number of ``words``, the word it is ``at``, and its ``context``.
 
@@ -173,16 +209,22 @@ def _seeds(
     """
     id_type = texts.schema["id"].dataType.simpleString()
     schema = f"id {id_type}, seed bigint, at bigint, words bigint, context binary, is_full boolean"
-    return texts.withColumn("text", text_bytes("text")).mapInArrow(partial(_seed_batches, rule, crowded, known), schema)
+    seed_batches = partial(_seed_batches, rule, list(rule.families(short_lengths)), crowded, known)
+    return texts.withColumn("text", text_bytes("text")).mapInArrow(seed_batches, schema)
 
 
 def _seed_batches(
-    rule: OverlapRule, crowded: Broadcast | None, known: Broadcast | None, batches: Iterator[pa.RecordBatch]
+    rule: OverlapRule,
+    families: Sequence[_Family],
+    crowded: Broadcast | None,
+    known: Broadcast | None,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in blocks(batch["text"]):
             words = word_hashes(batch["text"][rows])
-            for seeds, starts, is_full in _seeds_by_mask(words, rule, crowded, known):
+            found = (_seeds_by_mask(words, rule, family, crowded, known) for family in families)
+            for seeds, starts, is_full in chain.from_iterable(found):
                 if len(starts):
                     owners = words.owners(starts)
                     yield pa.record_batch(
@@ -198,33 +240,34 @@ def _seed_batches(
 
 
 def _seeds_by_mask(
-    words: Ragged, rule: OverlapRule, crowded: Broadcast | None, known: Broadcast | None
+    words: Ragged, rule: OverlapRule, family: _Family, crowded: Broadcast | None, known: Broadcast | None
 ) -> Iterator[tuple[np.ndarray, np.ndarray, bool]]:
-    """For each mask in turn: its seeds, the words they start at, and whether they are full."""
-    windows = sliding_window_view(np.pad(words.values, (0, rule.window)), rule.window)[:-1]
-    sizes = np.diff(words.bounds)
+    """For each mask of a family in turn: its seeds, the words they start at, and whether they are full."""
+    window, sizes = rule.window, np.diff(words.bounds)
+    windows = sliding_window_view(np.pad(words.values, (0, window)), window)[:-1]
     words_left = np.repeat(words.bounds[1:], sizes) - np.arange(len(windows))
 
-    def wanted(seeds: np.ndarray, fits: np.ndarray) -> np.ndarray:
-        return np.flatnonzero(fits & _passes(known.value, seeds) if known else fits)
+    def wanted(seeds: np.ndarray, mask: str, lengths: Sequence[int], at: slice | np.ndarray) -> np.ndarray:
+        """A document offers seeds for overlaps of every length, and an item only for its own."""
+        counts = passes(known.value, seeds) if known else np.repeat(np.isin(sizes.clip(max=window), lengths), sizes)[at]
+        return np.flatnonzero(counts & (words_left[at] >= len(mask)))
 
     crowded_starts = []
-    for mask in rule.masks:
+    for mask in family.masks:
         seeds = _hash_under(mask, windows)
-        starts = wanted(seeds, words_left >= len(mask))
-        is_crowded = _passes(crowded.value, seeds[starts]) if crowded else np.zeros(len(starts), bool)
+        starts = wanted(seeds, mask, family.lengths, slice(None))
+        is_crowded = passes(crowded.value, seeds[starts]) if crowded else np.zeros(len(starts), bool)
         crowded_starts.append(starts[is_crowded])
         yield seeds[starts[~is_crowded]], starts[~is_crowded], False
 
-    nearby = np.unique((np.concatenate(crowded_starts)[:, None] - np.arange(rule.lead + 1)).clip(0))
+    lead = window - min(map(len, family.masks))
+    nearby = np.unique((np.concatenate(crowded_starts)[:, None] - np.arange(lead + 1)).clip(0))
     if not len(nearby):
         return
-    windows, words_left, text_sizes = windows[nearby], words_left[nearby], sizes[words.owners(nearby)]
-    for mask in rule.full_masks():
-        seeds, fits = _hash_under(mask, windows), words_left >= len(mask)
-        if not known and len(mask) < rule.window:
-            fits &= text_sizes == len(mask)
-        chosen = wanted(seeds, fits)
+    windows = windows[nearby]
+    for mask in chain.from_iterable(map(rule.full_masks, family.lengths)):
+        seeds = _hash_under(mask, windows)
+        chosen = wanted(seeds, mask, [len(mask)], nearby)
         yield seeds[chosen], nearby[chosen], True
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from leaselens.distributed.scratch import scratch_folder
 from leaselens.llm.collocations import mine_collocations
 from leaselens.llm.columns import in_fold
-from leaselens.llm.decontamination import contamination_report
+from leaselens.llm.decontamination import contamination_report, unchecked_items
 from leaselens.llm.exact_dedup import find_exact_duplicates
 from leaselens.llm.language import identify_language, learn_profiles
 from leaselens.llm.line_dedup import drop_boilerplate
@@ -144,8 +144,10 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every document, whether it holds a passage of the benchmark."""
-    return contamination_report(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    """For every document, whether it holds a passage of the benchmark, and how many items were too short to check."""
+    benchmark = read_table(spark, data_dir, "benchmark")
+    report = contamination_report(read_table(spark, data_dir, "documents"), benchmark)
+    return report.withColumn("unchecked_items", F.lit(unchecked_items(benchmark).count()).cast("bigint"))
 
 
 def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,13 @@ from itertools import combinations
 import pytest
 
 from leaselens.llm import decontamination, queries
-from leaselens.llm.decontamination import OverlapRule, contamination_report, drop_contaminated, find_overlaps
+from leaselens.llm.decontamination import (
+    OverlapRule,
+    contamination_report,
+    drop_contaminated,
+    find_overlaps,
+    unchecked_items,
+)
 from tests.helpers import bag, values
 from tests.llm.corpus import Writer, documents, frame, numbered, with_extra_columns
 
@@ -29,7 +35,7 @@ def overlaps_by_brute_force(text, item):
         equal = {place for place in places if text[place] == item[place - shift]}
         windows = [equal.intersection(places[at : at + 13]) for at in range(len(places) - 12)]
         covered = set().union(*(window for window in windows if len(window) >= 11))
-        if len(equal) == len(item) >= 7:
+        if len(places) == len(item) < 13 and len(equal) / len(item) >= 11 / 13:
             covered = equal
         if covered:
             yield min(covered), max(covered) + 1, min(covered) - shift
@@ -46,7 +52,7 @@ def report_by_brute_force(texts, items):
 def test_random_passages_agree_with_brute_force(spark, monkeypatch, max_places):
     monkeypatch.setattr(decontamination, "_MAX_SEED_PLACES", max_places)
     writer = Writer(1)
-    items, texts = [writer.words(count) for count in (3, 6, 7, 12, 13, 14, 20, 40)] + [["ha"] * 15], []
+    items, texts = [writer.words(count) for count in (1, 2, 3, 6, 7, 9, 12, 13, 14, 20, 40)] + [["ha"] * 15], []
     for _ in range(250):
         passage = writer.choice(items)[writer.choice([0, 0, 1, 5]) :]
         rate = writer.choice([0, 0.1, 0.3])
@@ -58,9 +64,8 @@ def test_random_passages_agree_with_brute_force(spark, monkeypatch, max_places):
         for item_id, item in enumerate(items)
         for span in overlaps_by_brute_force(text, item)
     ]
-    found = find_overlaps(
-        numbered(spark, map(", ".join, texts)), benchmark(spark, (" ".join(item).upper() for item in items))
-    )
+    tables = numbered(spark, map(", ".join, texts)), benchmark(spark, (" ".join(item).upper() for item in items))
+    found = find_overlaps(*tables, OverlapRule(min_words=1))
     assert 50 < len({row[0] for row in expected}) < 200
     assert bag(found.collect()) == bag(expected)
 
@@ -90,13 +95,24 @@ def test_an_instruction_in_every_item_costs_no_pair_of_document_and_item(spark,
 
 @pytest.mark.parametrize("sieve_words", [1, 1 << 22])
 def test_any_two_substitutions_are_caught_and_no_three(spark, monkeypatch, sieve_words):
-    monkeypatch.setattr("leaselens.llm.decontamination._MAX_SIEVE_WORDS", sieve_words)
+    monkeypatch.setattr("leaselens.llm.sieve.MAX_SIEVE_WORDS", sieve_words)
     choices = [places for count in (2, 3) for places in combinations(range(13), count)]
     texts = [" ".join("x" if place in places else word for place, word in enumerate(ITEM)) for places in choices]
     report = sorted(contamination_report(numbered(spark, texts), benchmark(spark, [" ".join(ITEM)])).collect())
     assert [row.contaminated for row in report] == [len(places) == 2 for places in choices]
 
 
+def test_short_items_and_unspaced_scripts_are_found_and_the_rest_is_reported(spark, caplog):
+    # The questions are made up for the test.
+    chinese = "一列火车每小时行驶六十公里那么它三个半小时一共行驶多少公里"
+    items = benchmark(spark, ["who wrote the tale of kalo", " ".join(ITEM[:12]), chinese, "yes", None])
+    quotes = ["So, who wrote the tale of Kalo?", " ".join([*ITEM[:5], "x", *ITEM[6:12]]), f"题目{chinese}答案"]
+    texts = [*quotes, chinese.replace("六", "七"), "yes, who wrote the book of kalo", "一列火车"]
+    report = contamination_report(numbered(spark, texts), items)
+    assert values(report.orderBy("doc_id"), "item_id") == [0, 1, 2, 2, None, None]
+    assert (sorted(unchecked_items(items).collect()), "2 benchmark items" in caplog.text) == ([(3, 1), (4, 0)], True)
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="no mask finds"):
         OverlapRule(masks=("1111111",))
