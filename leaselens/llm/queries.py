@@ -159,8 +159,11 @@ def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all pages to trial WARC files, and describe each page by what is read back from them."""
     folder = scratch_folder(spark)
-    write_archives(read_table(spark, data_dir, "pages"), folder, CAPTURED_AT)
-    return resolve_revisits(read_archives(spark, folder)).select(
+    written = write_archives(read_table(spark, data_dir, "pages"), folder, CAPTURED_AT)
+    records = resolve_revisits(read_archives(spark, folder))
+    if (found := records.count()) != written:
+        raise RuntimeError(f"wrote {written} records, but read {found} back from {folder}")
+    return records.select(
         page_id_of("record_id").alias("page_id"),
         "payload_bytes",
         "payload_digest",

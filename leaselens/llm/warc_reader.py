@@ -23,8 +23,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from leaselens.distributed.joins import lookup
 from leaselens.distributed.scratch import scratch_table
-from leaselens.llm.archive_files import SUFFIX, locate
-from leaselens.llm.warc_writer import digest
+from leaselens.llm.warc_writer import SUFFIX, digest
+from leaselens.sources.listing import locate
 
 DAMAGED = "damaged"
 

@@ -20,11 +20,13 @@ from pyspark.sql import functions as F
 from leaselens.distributed.joins import lookup
 from leaselens.distributed.scratch import scratch_table
 from leaselens.functions.columns import ColumnOrName
-from leaselens.llm.archive_files import SUFFIX, locate
 from leaselens.llm.arrays import blocks
 from leaselens.llm.columns import text_bytes
 from leaselens.llm.memory import use_small_batches
-from leaselens.sources.files import matching_paths
+from leaselens.sources.files import matching_paths, qualified
+from leaselens.sources.listing import locate
+
+SUFFIX = ".warc.gz"
 
 # The profile by which the standard marks a record whose payload is stored in another.
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -44,6 +46,7 @@ def write_archives(pages: DataFrame, folder: str, captured_at: datetime, min_rev
     replaces its own file and a lost one leaves nothing that readers see. Raises FileExistsError if
     the folder holds archives already.
     """
+    folder = qualified(pages.sparkSession, folder)
     if matching_paths(pages.sparkSession, f"{folder}/*{SUFFIX}"):
         raise FileExistsError(f"{folder} already holds archives")
     use_small_batches(pages.sparkSession)
