@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from leaselens.llm import queries
+from leaselens.llm.chat_tables import format_turns
 from leaselens.llm.chat_template import format_chats
 from leaselens.llm.url_filter import judge_urls
 from leaselens.session import build_session
@@ -16,6 +17,11 @@ def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
     return format_chats(queries.read_table(spark, data_dir, "chat_records"), ["record_id"])
 
 
+def formatted_turns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training text and loss mask of every conversation in conversations (conv_id, turn, role, text)."""
+    return format_turns(queries.read_table(spark, data_dir, "conversations"))
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's verdict under url_rules (host, path, verdict) and url_blocklist (url)."""
     return judge_urls(*(queries.read_table(spark, data_dir, name) for name in ("pages", "url_rules", "url_blocklist")))
@@ -34,6 +40,7 @@ JOBS = {
     "neighbours": queries.nearest_embeddings,
     "whitening": queries.whitened_embeddings,
     "chats": formatted_chats,
+    "conversations": formatted_turns,
     "urls": url_verdicts,
 }
 

@@ -6,15 +6,15 @@ the Spark expression that converts it. Supporting a new layout takes a declarati
 """
 
 import json
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from hashlib import sha256
-from itertools import combinations
+from itertools import chain, combinations
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType, VariantType
 
 from leaselens.functions.columns import ColumnOrName, column
 from leaselens.llm.columns import text_bytes
@@ -39,7 +39,8 @@ class Turn:
 class Messages:
     """A turn for each element of the list at ``path``, with ``role`` and ``text`` at these paths within the element.
 
-    ``user`` and ``assistant`` are the layout's names for those roles. Other roles keep theirs.
+    ``user`` and ``assistant`` are the layout's names for those roles. Other roles keep theirs. Where ``text``
+    leads through a list of blocks, ``plain`` may name that list's field as one that can also be a text itself.
     """
 
     path: str
@@ -47,10 +48,22 @@ class Messages:
     text: str
     user: str = "user"
     assistant: str = "assistant"
+    plain: str | None = None
 
     @property
     def fields(self) -> tuple[str, ...]:
-        return f"{self.path}[].{self.role}", f"{self.path}[].{self.text}"
+        return tuple(f"{self.path}[].{field}" for field in (self.role, self.text, self.plain) if field)
+
+
+@dataclass(frozen=True)
+class Exchanges:
+    """Earlier turns as a list of lists at ``path``, in each of which the user and the assistant alternate."""
+
+    path: str
+
+    @property
+    def fields(self) -> tuple[str, ...]:
+        return (f"{self.path}[][]",)
 
 
 @dataclass(frozen=True)
@@ -58,7 +71,7 @@ class Layout:
     """The ``parts`` that make a record's turns, in order, and the field paths that a record may lack."""
 
     name: str
-    parts: tuple[Turn | Messages, ...]
+    parts: tuple[Turn | Messages | Exchanges, ...]
     optional: tuple[str, ...] = ()
 
     @property
@@ -74,7 +87,13 @@ class Layout:
 _SYSTEM = Turn("system", ("system",))
 
 LAYOUTS = (
-    Layout("messages", (_SYSTEM, Messages("messages", "role", "content")), ("system", "messages[].name")),
+    # A prompt beside the messages customarily repeats the first of them.
+    Layout("messages", (_SYSTEM, Messages("messages", "role", "content")), ("system", "messages[].name", "prompt")),
+    Layout(
+        "mixed_content",
+        (_SYSTEM, Messages("messages", "role", "content[].text", plain="content")),
+        ("system", "messages[].content[].type"),
+    ),
     Layout(
         "content_blocks",
         (_SYSTEM, Messages("messages", "role", "content[].text")),
@@ -84,8 +103,13 @@ LAYOUTS = (
     Layout("parts", (Messages("contents", "role", "parts[].text", assistant="model"),)),
     Layout(
         "instruction",
-        (_SYSTEM, Turn("user", ("instruction", "input")), Turn("assistant", ("output",))),
-        ("system", "input"),
+        (_SYSTEM, Exchanges("history"), Turn("user", ("instruction", "input")), Turn("assistant", ("output",))),
+        ("system", "input", "history[][]"),
+    ),
+    Layout(
+        "instruction_response",
+        (_SYSTEM, Turn("user", ("instruction", "context")), Turn("assistant", ("response",))),
+        ("system", "context"),
     ),
     Layout("prompt_completion", (_SYSTEM, Turn("user", ("prompt",)), Turn("assistant", ("completion",))), ("system",)),
     Layout("prompt_response", (_SYSTEM, Turn("user", ("prompt",)), Turn("assistant", ("response",))), ("system",)),
@@ -98,7 +122,8 @@ def canonical_turns(
 ) -> DataFrame:
     """For each row: its ``keys``, and the ``fingerprint``, ``layout`` and ``turns`` of its JSON ``record``.
 
-    Top-level fields that no layout mentions are taken for metadata and ignored. An unknown field
+    Top-level fields that no layout mentions, and null ones that stand in the way of a layout, don't count
+    towards the fingerprint. ``unmapped_fields`` names all that have a value but give no turn. An unknown field
     within a known one could hold content, so such a record gets no layout and no turns; its fingerprint
     shows which records need the same new layout. A record that is null or no JSON object has no
     fingerprint either. Null roles and texts become empty, and repeated rows are converted each time.
@@ -107,36 +132,51 @@ def canonical_turns(
     claimed = [fingerprint for layout in layouts for fingerprint in layout.fingerprints()]
     if len(set(claimed)) < len(claimed):
         raise ValueError("two layouts have the same field paths")
-    top_fields = {path.split(".")[0].removesuffix("[]") for layout in layouts for path in layout.paths}
-
-    @F.arrow_udf("string")
-    def fingerprints(texts: pa.Array) -> pa.Array:
-        return pa.array([_fingerprint(text.as_py(), top_fields) for text in texts], pa.string())
+    top_fields = {_top(path) for layout in layouts for path in layout.paths}
+    mapped = {
+        fingerprint: {_top(path) for part in layout.parts for path in part.fields}
+        for layout in layouts
+        for fingerprint in layout.fingerprints()
+    }
+
+    @F.arrow_udf("fingerprint string, unmapped_fields array<string>")
+    def shapes(texts: pa.Array) -> pa.Array:
+        shape = pa.struct([("fingerprint", pa.string()), ("unmapped_fields", pa.list_(pa.string()))])
+        return pa.array([_shape(text.as_py(), top_fields, mapped) for text in texts], shape)
 
     use_small_batches(records.sparkSession)
     hashed = records.select(
-        F.struct(*keys).alias("keys"),
-        column(record).alias("record"),
-        fingerprints(text_bytes(record)).alias("fingerprint"),
-    )
+        F.struct(*keys).alias("keys"), column(record).alias("record"), shapes(text_bytes(record)).alias("shape")
+    ).select("*", "shape.*")
     selects = {layout: F.col("fingerprint").isin(layout.fingerprints()) for layout in layouts}
     name = F.coalesce(*(F.when(fits, layout.name) for layout, fits in selects.items()))
     turns = F.coalesce(*(F.when(fits, _turns(F.col("record"), layout)) for layout, fits in selects.items()))
-    return hashed.select("keys.*", "fingerprint", name.alias("layout"), turns.alias("turns"))
+    return hashed.select("keys.*", "fingerprint", name.alias("layout"), turns.alias("turns"), "unmapped_fields")
 
 
 def _hash_paths(paths: Iterable[str]) -> str:
     return sha256(json.dumps(sorted(set(paths))).encode()).hexdigest()[:_FINGERPRINT_DIGITS]
 
 
-def _fingerprint(text: bytes, top_fields: set[str]) -> str | None:
+def _top(path: str) -> str:
+    return path.split(".")[0].replace("[]", "")
+
+
+def _shape(text: bytes, top_fields: set[str], mapped: Mapping[str, set[str]]) -> tuple[str | None, list[str] | None]:
+    """A record's fingerprint, and its filled fields beyond those that are ``mapped`` under that fingerprint."""
     try:
         record = json.loads(text.decode())
         if not isinstance(record, dict):
-            return None
-        return _hash_paths(path for name in top_fields & record.keys() for path in _paths(record[name], name))
+            return None, None
+        paths = {name: set(_paths(record[name], name)) for name in top_fields & record.keys()}
     except (ValueError, RecursionError):
-        return None
+        return None, None
+    filled = {name for name, value in record.items() if value is not None}
+    fingerprint = _hash_paths(chain.from_iterable(paths.values()))
+    if fingerprint not in mapped:
+        fingerprint = _hash_paths(path for name in filled & top_fields for path in paths[name])
+    unmapped = sorted(filled - mapped.get(fingerprint, set()))
+    return fingerprint, [name.encode(errors="replace").decode() for name in unmapped]
 
 
 def _paths(value: object, path: str) -> Iterator[str]:
@@ -151,15 +191,17 @@ def _paths(value: object, path: str) -> Iterator[str]:
 
 
 def _schema(paths: Iterable[str]) -> DataType:
-    """The type whose leaves are texts at these paths."""
+    """The type whose leaves are texts at these paths. A field that has two forms is a variant."""
     children: dict[str, list[str]] = {}
     for step, _, rest in sorted(path.partition(".") for path in paths if path):
         children.setdefault(step, []).append(rest)
-    fields = [
-        StructField(step.removesuffix("[]"), ArrayType(_schema(rest)) if step.endswith("[]") else _schema(rest))
-        for step, rest in children.items()
-    ]
-    return StructType(fields) if fields else StringType()
+    fields: dict[str, DataType] = {}
+    for step, rest in children.items():
+        kind = _schema(rest)
+        for _ in range(step.count("[]")):
+            kind = ArrayType(kind)
+        fields[_top(step)] = VariantType() if _top(step) in fields else kind
+    return StructType([StructField(*field) for field in fields.items()]) if fields else StringType()
 
 
 def _at(value: Column, path: str) -> Column:
@@ -184,13 +226,24 @@ def _turns(record: Column, layout: Layout) -> Column:
     return F.transform(F.array(F.from_json(record, _schema(layout.paths), _JSON_OPTIONS)), convert)[0]
 
 
-def _turns_of(parsed: Column, part: Turn | Messages, optional: Sequence[str]) -> Column:
+def _turns_of(parsed: Column, part: Turn | Messages | Exchanges, optional: Sequence[str]) -> Column:
+    if isinstance(part, Exchanges):
+
+        def alternating(text: Column, place: Column) -> Column:
+            return _turn(F.when(place % 2 == 0, "user").otherwise("assistant"), text)
+
+        exchanges = F.transform(F.array_compact(_at(parsed, part.path)), lambda texts: F.transform(texts, alternating))
+        return F.coalesce(F.flatten(exchanges), F.array())
+
     if isinstance(part, Messages):
 
         def turn(message: Column) -> Column:
             role = _at(message, part.role)
             canonical = F.when(role == part.user, "user").when(role == part.assistant, "assistant").otherwise(role)
-            return _turn(canonical, _at(message, part.text))
+            if not part.plain:
+                return _turn(canonical, _at(message, part.text))
+            blocks = F.struct(message[part.plain].try_cast(_schema([part.text])[0].dataType).alias(part.plain))
+            return _turn(canonical, F.coalesce(_at(blocks, part.text), message[part.plain].try_cast("string")))
 
         return F.coalesce(F.transform(_at(parsed, part.path), turn), F.array())
 

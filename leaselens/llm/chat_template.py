@@ -40,15 +40,16 @@ class ChatTemplate:
     def loss_spans(self, turns: ColumnOrName) -> Column:
         """The ``start`` (from 0) and ``length``, in code points, of each trained turn's text in the rendered text."""
 
-        def add(state: Column, piece: Column) -> Column:
-            start, length = state.position + F.length(piece.head), F.length(piece.body)
-            longer = F.array_append(state.spans, F.struct(start.alias("start"), length.alias("length")))
-            spans = F.when(piece.is_trained, longer).otherwise(state.spans)
-            return F.struct((start + length + F.length(piece.tail)).alias("position"), spans.alias("spans"))
+        def span(piece: Column, end: Column) -> Column:
+            start, length = end - F.length(piece.tail) - F.length(piece.body), F.length(piece.body)
+            return F.when(piece.is_trained, F.struct(start.alias("start"), length.alias("length")))
 
-        no_spans = F.array().cast("array<struct<start: int, length: int>>")
-        nothing = F.struct(F.lit(0).alias("position"), no_spans.alias("spans"))
-        return F.aggregate(self._pieces(turns), nothing, add, lambda state: state.spans)
+        def spans(pieces: Column) -> Column:
+            sizes = F.transform(pieces, lambda piece: F.length(F.concat(piece.head, piece.body, piece.tail)))
+            return F.array_compact(F.zip_with(pieces, _running_sums(sizes), span))
+
+        # As the only element of an array, the pieces are made once.
+        return F.transform(F.array(self._pieces(turns)), spans)[0]
 
     def parse(self, text: ColumnOrName) -> Column:
         """The turns of a rendered text."""
@@ -108,8 +109,9 @@ def format_chats(
 ) -> DataFrame:
     """For each row: its ``keys``, ``fingerprint`` and ``layout``, and the ``text`` and ``loss_spans`` to train on.
 
-    Records are read as by ``canonical_turns``; where that gives no turns, text and spans are null. An
-    empty turn is written like any other. Every record is converted on its own, without a shuffle.
+    Records are read as by ``canonical_turns``, which also gives the ``unmapped_fields``; without turns, text and
+    spans are null. An empty turn is written like any other, and no records give no rows. Every record is
+    converted on its own, however long, without a shuffle. Columns that aren't keys are ignored.
     """
     return canonical_turns(records, keys, record, layouts).select(
         *keys,
@@ -117,9 +119,20 @@ def format_chats(
         "layout",
         template.render("turns").alias("text"),
         template.loss_spans("turns").alias("loss_spans"),
+        "unmapped_fields",
     )
 
 
+def _running_sums(numbers: Column) -> Column:
+    """Each number plus all before it, by strides that double. Appending to an array would take quadratic time."""
+
+    def widen(sums: Column, exponent: Column) -> Column:
+        stride = F.pow(2, exponent).cast("int")
+        return F.transform(sums, lambda total, place: total + F.coalesce(F.get(sums, place - stride), F.lit(0)))
+
+    return F.aggregate(F.sequence(F.lit(0), F.length(F.bin(F.array_size(numbers))) - 1), numbers, widen)
+
+
 def _any_of(strings: Sequence[str]) -> str:
     return "|".join(map(re.escape, strings))
 
