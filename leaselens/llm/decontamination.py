@@ -299,7 +299,8 @@ def _verified_span(rule: OverlapRule) -> Column:
         equal = in_both & (ours == theirs)
         matches, present = (sliding_window_view(each, rule.window, axis=1).sum(axis=2) for each in (equal, in_both))
         agrees = (present == rule.window) & (matches >= rule.window - rule.substitutions)
-        agrees |= matches == item_words.to_numpy()[:, None]
+        whole = item_words.to_numpy()[:, None]
+        agrees |= (present == whole) & (matches >= whole - rule.allowance(whole))
 
         places = np.arange(equal.shape[1])
         first, last = agrees.argmax(axis=1)[:, None], rule.lead - agrees[:, ::-1].argmax(axis=1)[:, None]

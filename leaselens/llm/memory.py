@@ -19,7 +19,7 @@ def use_small_batches(spark: SparkSession) -> None:
 
 
 def release_memory() -> None:
-    """Hand freed memory back to the system. The allocators of Arrow and of glibc would keep it while the worker lives."""
+    """Hand freed memory back to the system. Arrow and glibc would keep it for as long as the worker lives."""
     pa.default_memory_pool().release_unused()
     if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
         trim(0)

@@ -1,5 +1,6 @@
 """The vectorised text helpers agree with plain Python."""
 
+import re
 import unicodedata
 from itertools import groupby
 
@@ -10,9 +11,12 @@ from hypothesis import strategies as st
 
 from leaselens.llm.arrays import blocks, from_binary, word_hashes
 
+UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u2e80-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff"
+
 
 def plain_words(text):
-    runs = groupby(text, lambda character: unicodedata.category(character)[0] in "LMN")
+    spaced = re.sub(f"([{UNSPACED}])", r" \1 ", text)
+    runs = groupby(spaced, lambda character: unicodedata.category(character)[0] in "LMN")
     return ["".join(character.lower()[0] for character in run) for is_word, run in runs if is_word]
 
 
