@@ -11,6 +11,8 @@ and adds their children. A language's *bar* is the score of its last place among
 Whatever is bounded below the bar is never expanded, and the search ends when nothing else is left.
 """
 
+from math import ceil
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,8 +26,11 @@ from leaselens.llm.phrase_counts import count_extensions, count_words_and_pairs
 SCALE = 1_000_000
 NO_LANGUAGE = "und"
 
-# Each wave is this many times wider than the one before, so the passes grow with the logarithm of the search.
-_GROWTH = 8
+# The first wave takes this many phrases for each place to fill. Each later one takes twice as many as the last,
+# so the passes grow with the logarithm of the search. No result depends on it.
+_FIRST_WAVE = 5
+
+_PHRASES_PER_TASK = 50_000
 
 # Ties at the bar can be many, so the places are first contested in this many heats.
 _HEATS = 256
@@ -58,17 +63,21 @@ def mine_collocations(
 
     def search() -> DataFrame:
         short = count_words_and_pairs(texts, min_count)
-        nodes = scratch_table(_nodes(short.filter("words = 2"), short, max_words))
-        longer, width = short.limit(0), top * _GROWTH
-        while size := (wave := scratch_table(_reaching(nodes.filter("is_open"), "bound", width))).count():
+        tasks = ceil(short.count() / _PHRASES_PER_TASK) or 1
+
+        def saved(phrases: DataFrame) -> DataFrame:
+            return scratch_table(phrases.coalesce(tasks))
+
+        nodes, longer, width = saved(_nodes(short.filter("words = 2"), short, max_words)), short.limit(0), top
+        while size := (wave := saved(_reaching(nodes.filter("is_open"), "bound", _FIRST_WAVE * width))).count():
             found = count_extensions(texts, wave, 4 * size, min_count)
-            longer = longer.union(found)
+            longer = saved(longer.union(found).distinct())
             grown = lookup(found.withColumn("prefix", _without_last_word()), _as_prefix(wave), ["lang", "prefix"])
-            children = _nodes(grown.drop("prefix"), short.union(longer.distinct()), max_words)
+            children = _nodes(grown.drop("prefix"), short.union(longer), max_words)
             survivors = _survivors(wave, found, absorbing_percent).withColumn("is_open", F.lit(False))
-            known = scratch_table(nodes.join(wave, _PHRASE, "left_anti").unionByName(survivors).unionByName(children))
-            nodes, width = scratch_table(_within_reach_of_the_bar(known, top)), width * _GROWTH
-        return _ranked(nodes, short.filter("words = 0").selectExpr("lang", "count AS n"), top)
+            known = saved(nodes.join(wave, _PHRASE, "left_anti").unionByName(survivors).unionByName(children))
+            nodes, width = saved(_within_reach_of_the_bar(known, top)), 2 * width
+        return _ranked(nodes, short.filter("words = 0").selectExpr("lang", "count AS n"), top).coalesce(tasks)
 
     return scratch_result(documents.sparkSession, search)
 
