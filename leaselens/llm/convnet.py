@@ -3,32 +3,49 @@
 Words are hashed to buckets, and a bucket has an embedding. Filters of several widths slide over the
 embeddings, each keeps its greatest rectified response in the whole text, and a logistic unit
 weighs those. A filter's place is the word that it starts on; beyond the text's end it sees zeros.
+
+Max pooling passes a gradient only to the window that wins already, so from random weights the few
+telling words of a long text would hardly ever get one. Training therefore starts with a soft maximum,
+which passes some to every window, and cools it down to the hard one.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from math import sqrt
 
 import numpy as np
 import pandas as pd
+from numpy.lib.stride_tricks import sliding_window_view
 
 from leaselens.llm.arrays import Ragged, bounds_of
 
 _PLACES_AT_ONCE = 1 << 13
 
+# Smaller shares of a soft maximum count for nothing, and would be slow denormal numbers.
+_LEAST_EXPONENT = -30
+
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    """The shape of a network and how it is fitted. A bucket needs ``min_texts`` training texts to get an embedding."""
+    """The shape of a network and how it is fitted. A bucket needs ``min_texts`` training texts to get an embedding.
+
+    In a step, an embedding moves by at most ``max_move`` and is shortened by ``shrinkage`` over the root
+    of the number of positive examples. So only words that keep proving useful stay apart from zero, and
+    a small sample isn't learned by heart. The soft maximum cools through ``temperatures``.
+    """
 
     widths: tuple[int, ...] = (1, 2, 3)
     filters_per_width: int = 8
     dimensions: int = 8
     min_texts: int = 3
-    steps: int = 300
+    steps: int = 400
     batch_size: int = 32
-    learning_rate: float = 0.003
-    embedding_rate: float = 0.02
-    word_dropout: float = 0.2
+    positive_share: float = 0.0625
+    learning_rate: float = 0.01
+    embedding_rate: float = 100.0
+    max_move: float = 0.1
+    shrinkage: float = 0.024
+    temperatures: tuple[float, float] = (1.0, 0.005)
     seed: int = 0
 
 
@@ -51,33 +68,61 @@ class ConvNet:
     def probabilities(self, texts: Ragged) -> np.ndarray:
         """The probability of class 1 for texts given as the buckets of their words. An empty text excites no filter."""
         rows = self.buckets.get_indexer(texts.values) + 1
-        pooled = np.array([self.pool(rows[begin:end])[0] for begin, end in zip(texts.bounds, texts.bounds[1:])])
+        pooled = np.array([self.pool(rows[begin:end]) for begin, end in zip(texts.bounds, texts.bounds[1:])])
         return _sigmoid((pooled.astype(float) * self.output).sum(axis=1) + self.output_bias)
 
-    def pool(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each filter's greatest rectified response in one text, and the embedding rows of the window that gave it."""
+    def pool(self, rows: np.ndarray) -> np.ndarray:
+        """Each filter's greatest rectified response in one text."""
         width, _, filters = self.kernels.shape
-        padded = np.concatenate([rows, np.zeros(width - 1, rows.dtype)])
-        pooled, winners = np.zeros(filters, np.float32), np.zeros((filters, width), np.int64)
+        padded, pooled = np.concatenate([rows, np.zeros(width - 1, rows.dtype)]), np.zeros(filters, np.float32)
         for start in range(0, len(rows), _PLACES_AT_ONCE):
             windows = padded[np.arange(start, min(start + _PLACES_AT_ONCE, len(rows)))[:, None] + np.arange(width)]
             inputs = self.embeddings.take(windows, axis=0).reshape(len(windows), -1)
-            responses = self.kernels.reshape(-1, filters).T @ inputs.T
-            places = responses.argmax(axis=1)
-            peaks = responses[np.arange(filters), places] + self.kernel_bias
-            higher = peaks > pooled
-            pooled[higher], winners[higher] = peaks[higher], windows[places[higher]]
-        return pooled, winners
+            pooled = np.maximum(pooled, (self.kernels.reshape(-1, filters).T @ inputs.T).max(axis=1) + self.kernel_bias)
+        return pooled
+
+    def loss_and_gradients(
+        self, texts: Sequence[np.ndarray], labels: np.ndarray, temperature: float
+    ) -> tuple[float, list[np.ndarray]]:
+        """The mean logistic loss under a soft maximum, for texts as embedding rows, and its gradient by ``weights``."""
+        width, dimensions, filters = self.kernels.shape
+        # Each text gets one more place, whose response is held at zero: the rectifier.
+        sizes = np.array([len(rows) + 1 for rows in texts])
+        starts, ends = bounds_of(sizes)[:-1], np.cumsum(sizes) - 1
+        windows = np.concatenate([sliding_window_view(np.pad(rows, (0, width)), width) for rows in texts])
+        inputs, kernels = self.embeddings[windows].reshape(len(windows), -1), self.kernels.reshape(-1, filters)
+        responses = kernels.T @ inputs.T + self.kernel_bias[:, None]
+        responses[:, ends] = 0
+
+        peaks = np.maximum.reduceat(responses, starts, axis=1)
+        shares = np.exp(np.maximum((responses - peaks.repeat(sizes, axis=1)) / temperature, _LEAST_EXPONENT))
+        totals = np.add.reduceat(shares, starts, axis=1)
+        pooled = peaks + temperature * np.log(totals / sizes)
+        logits = self.output @ pooled + self.output_bias
+
+        by_logit = ((_sigmoid(logits) - labels) / len(labels)).astype(shares.dtype)
+        by_response = shares * (self.output[:, None] * by_logit / totals).repeat(sizes, axis=1)
+        by_response[:, ends] = 0
+        by_input = (kernels @ by_response).reshape(width, dimensions, -1).swapaxes(0, 1)
+        by_embedding = [np.bincount(windows.T.ravel(), each.ravel(), len(self.embeddings)) for each in by_input]
+        by_kernel = (by_response @ inputs).T.reshape(self.kernels.shape)
+        gradients = [np.transpose(by_embedding), by_kernel, by_response.sum(axis=1), pooled @ by_logit, by_logit.sum()]
+        return np.mean(np.logaddexp(0, logits) - labels * logits), gradients
+
+    @property
+    def weights(self) -> list[np.ndarray]:
+        """All that training changes, the embeddings first."""
+        return [self.embeddings, self.kernels, self.kernel_bias, self.output, self.output_bias]
 
 
 def train(texts: Sequence[np.ndarray], labels: np.ndarray, settings: TrainingSettings = TrainingSettings()) -> ConvNet:
-    """Fit a network to texts, given as the buckets of their words, by backpropagation of the logistic loss.
+    """Fit a network from random weights to texts, given as the buckets of their words, by backpropagation.
 
-    Filters and output follow Adam, and the embeddings of the winning windows plain gradient steps.
+    Filters and output follow Adam, and the embeddings plain gradient steps; both slow down in the second half.
     Without examples of both classes, every text gets the smoothed share of class 1.
     """
     random = np.random.default_rng(settings.seed)
-    network = _untrained(texts, labels, settings, random)
+    network = _untrained(texts, settings, random)
     if len(set(labels)) < 2:
         network.output[:] = 0
         network.output_bias[:] = np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 1))
@@ -85,72 +130,38 @@ def train(texts: Sequence[np.ndarray], labels: np.ndarray, settings: TrainingSet
 
     all_rows = network.buckets.get_indexer(np.concatenate(texts)).astype(np.int32) + 1
     rows = np.split(all_rows, bounds_of([len(text) for text in texts])[1:-1])
-    within_width = network.kernels != 0
-    dense = _Adam([network.kernels, network.kernel_bias, network.output, network.output_bias], settings.learning_rate)
-    for _ in range(settings.steps):
-        batch = random.integers(len(rows), size=settings.batch_size)
-        thinned = (rows[i] * (random.random(len(rows[i])) >= settings.word_dropout) for i in batch)
-        pooled, winners = map(np.array, zip(*map(network.pool, thinned)))
-
-        by_logit = (_sigmoid(pooled @ network.output + network.output_bias) - labels[batch]) / len(batch)
-        by_response = by_logit[:, None] * network.output * (pooled > 0)
-        by_kernel = np.einsum("tfwd,tf->wdf", network.embeddings[winners], by_response) * within_width
-        by_embedding = np.einsum("wdf,tf->tfwd", network.kernels, by_response)
-        dense.step([by_kernel, by_response.sum(axis=0), by_logit @ pooled, by_logit.sum()])
-        np.subtract.at(network.embeddings, winners, (settings.embedding_rate * by_embedding).astype(np.float32))
+    positives = round(settings.positive_share * settings.batch_size)
+    classes = (np.flatnonzero(labels), positives), (np.flatnonzero(labels == 0), settings.batch_size - positives)
+    within_width, dense = network.kernels != 0, _Adam(network.weights[1:])
+    for step, temperature in enumerate(np.geomspace(*settings.temperatures, settings.steps).tolist()):
+        batch, pace = np.concatenate([random.choice(*each) for each in classes]), min(1, 2 - 2 * step / settings.steps)
+        _, gradients = network.loss_and_gradients([rows[number] for number in batch], labels[batch], temperature)
+        by_embedding, by_kernel, *by_rest = gradients
+        dense.step([by_kernel * within_width, *by_rest], pace * settings.learning_rate)
+        network.embeddings -= pace * _at_most(settings.embedding_rate * by_embedding, settings.max_move)
+        network.embeddings -= _at_most(network.embeddings, pace * settings.shrinkage / sqrt(labels.sum()))
         network.embeddings[0] = 0
     return network
 
 
-def _untrained(
-    texts: Sequence[np.ndarray], labels: np.ndarray, settings: TrainingSettings, random: np.random.Generator
-) -> ConvNet:
-    """Small random weights, but for one dimension that tells marker words and one filter of each width that reads it.
-
-    Max pooling passes a gradient only to the window that wins already. From a purely random start,
-    the few telling words of a long text would hardly ever get one.
-    """
-    buckets, marker_chance = _marker_chances(texts, labels, settings.min_texts)
+def _untrained(texts: Sequence[np.ndarray], settings: TrainingSettings, random: np.random.Generator) -> ConvNet:
+    """Random weights, which know nothing of the labels. Every filter starts out as evidence for class 1."""
+    buckets, counts = np.unique(np.concatenate([np.empty(0, np.uint32), *map(np.unique, texts)]), return_counts=True)
+    buckets = pd.Index(buckets[counts >= settings.min_texts])
     embeddings = 0.01 * random.standard_normal((len(buckets) + 1, settings.dimensions), np.float32)
-    embeddings[0], embeddings[1:, 0] = 0, marker_chance
+    embeddings[0] = 0
 
     widths = np.repeat(settings.widths, settings.filters_per_width)
-    kernels = 0.1 * random.standard_normal((widths.max(), settings.dimensions, len(widths)), np.float32)
-    output = 0.1 * random.standard_normal(len(widths), np.float32)
-    readers = slice(None, None, settings.filters_per_width)
-    kernels[:, 0, readers], output[readers] = 1, 6 / len(settings.widths)
-    kernels *= np.arange(widths.max())[:, None, None] < widths
-    return ConvNet(pd.Index(buckets), embeddings, kernels, np.zeros_like(output), output, np.full(1, -3, np.float32))
+    kernels = random.standard_normal((widths.max(), settings.dimensions, len(widths)), np.float32)
+    kernels *= (np.arange(widths.max())[:, None, None] < widths) / np.sqrt(settings.dimensions * widths)
+    output = 0.3 * np.abs(random.standard_normal(len(widths), np.float32))
+    prior = np.log([settings.positive_share / (1 - settings.positive_share)], dtype=np.float32)
+    return ConvNet(buckets, embeddings, kernels, np.zeros_like(output), output, prior)
 
 
-def _marker_chances(texts: Sequence[np.ndarray], labels: np.ndarray, min_texts: int) -> tuple[np.ndarray, np.ndarray]:
-    """The frequent buckets, and the chance that each marks class 1 rather than occurring regardless of class.
-
-    Beforehand one bucket in a hundred is taken for a marker, and 95% of a marker's texts are of
-    class 1. Markers are picked strongest first, and a word has to share the credit for a text with
-    those already found in it, so one that merely accompanies markers doesn't become one.
-    """
-    distinct, nothing = [np.unique(text) for text in texts], np.empty(0, np.uint32)
-    buckets, counts = np.unique(np.concatenate([nothing, *distinct]), return_counts=True)
-    buckets, counts = buckets[counts >= min_texts], counts[counts >= min_texts]
-
-    marked = [distinct[i] for i in np.flatnonzero(labels)]
-    words = pd.Index(buckets).get_indexer(np.concatenate([nothing, *marked]))
-    owners = np.repeat(np.arange(len(marked)), [len(text) for text in marked])[words >= 0]
-    words = words[words >= 0]
-    positive = np.bincount(words, minlength=len(buckets))
-    usual = (positive.sum() + 1) / (counts.sum() + 2)
-    per_text, against = np.log(0.95 / usual), (counts - positive) * np.log(0.05 / (1 - usual)) + np.log(0.01)
-
-    chances, sharers = np.zeros(len(buckets)), np.ones(len(marked))
-    while len(words):
-        log_odds = np.bincount(words, 1 / sharers[owners])[words] * per_text + against[words]
-        strongest = words[log_odds.argmax()]
-        chances[strongest] = _sigmoid(log_odds.max())
-        sharers[owners[words == strongest]] += chances[strongest]
-        is_open = (log_odds > -3) & (words != strongest)
-        words, owners = words[is_open], owners[is_open]
-    return buckets, chances
+def _at_most(rows: np.ndarray, length: float) -> np.ndarray:
+    """The rows, of which those longer than this are scaled down to it."""
+    return rows * (length / np.sqrt(np.einsum("ij,ij->i", rows, rows)).clip(length + 1e-12))[:, None]
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
@@ -160,13 +171,13 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
 class _Adam:
     """Updates arrays in place, with the usual decay rates of 0.9 and 0.999."""
 
-    def __init__(self, weights: list[np.ndarray], rate: float) -> None:
-        self._weights, self._rate, self._steps = weights, rate, 0
+    def __init__(self, weights: list[np.ndarray]) -> None:
+        self._weights, self._steps = weights, 0
         self._moments = [(np.zeros_like(each), np.zeros_like(each)) for each in weights]
 
-    def step(self, gradients: list[np.ndarray]) -> None:
+    def step(self, gradients: list[np.ndarray], rate: float) -> None:
         self._steps += 1
-        rate = self._rate * np.sqrt(1 - 0.999**self._steps) / (1 - 0.9**self._steps)
+        rate *= np.sqrt(1 - 0.999**self._steps) / (1 - 0.9**self._steps)
         for weights, (mean, square), gradient in zip(self._weights, self._moments, gradients):
             mean += 0.1 * (gradient - mean)
             square += 0.001 * (gradient**2 - square)

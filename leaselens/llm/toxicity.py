@@ -27,6 +27,7 @@ def flag_toxic(documents: DataFrame, labels: DataFrame, network: ConvNet | None
     The thresholds, and the network unless one is given, are learned from ``labels`` (``doc_id``,
     ``toxic`` 0 or 1). The score depends on the text alone. A null or empty text is scored as one
     without words, a null language has the default threshold, and a repeated row is answered each time.
+    Texts of any length are read whole, no documents give no rows, and other columns are ignored.
     """
     network = network or fit_classifier(documents, labels)
     score = toxicity_score(documents.sparkSession, "text", network)
@@ -56,7 +57,9 @@ def fit_classifier(
 
     chosen = []
     for label in (0, 1):
-        drawn = candidates.filter(F.col("toxic") == label).orderBy("draw", "size").limit(max_examples // 2).collect()
+        # Written first, or the driver would be sent this many from every partition.
+        first = candidates.filter(F.col("toxic") == label).orderBy("draw", "size").limit(max_examples // 2)
+        drawn = sorted(scratch_table(first).collect())
         chosen += [row for row, total in zip(drawn, accumulate(row.size for row in drawn)) if total <= max_bytes // 2]
     wanted = documents.sparkSession.createDataFrame(chosen, candidates.schema)
     sample = texts.join(F.broadcast(wanted), ["doc_id", "draw"])

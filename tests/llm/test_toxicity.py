@@ -7,7 +7,7 @@ import pytest
 
 from leaselens.llm import queries
 from leaselens.llm.arrays import Ragged, bounds_of
-from leaselens.llm.convnet import TrainingSettings, train
+from leaselens.llm.convnet import ConvNet, TrainingSettings, train
 from leaselens.llm.toxicity import calibrate_thresholds, fit_classifier, flag_toxic
 from tests.llm.corpus import SYLLABLES, Writer, documents, frame, numbered, with_extra_columns
 
@@ -80,8 +80,33 @@ def test_wide_filters_learn_an_order_of_harmless_words():
     labels = np.arange(600) % 2
     texts = [np.insert(random.integers(3, 9, 6), random.integers(6), [1, 2] if label else [2, 1]) for label in labels]
     texts = [text.astype(np.uint32) for text in texts]
-    eager = TrainingSettings(learning_rate=0.03, embedding_rate=0.5, word_dropout=0)
-    assert np.mean((probabilities(train(texts[:400], labels[:400], eager), texts[400:]) >= 0.5) == labels[400:]) > 0.95
+    assert np.mean((probabilities(train(texts[:400], labels[:400]), texts[400:]) >= 0.5) == labels[400:]) > 0.95
+
+
+def test_a_rare_word_in_long_texts_is_found_by_training_alone():
+    random, labels = np.random.default_rng(2), np.arange(800) % 2
+    texts = [random.integers(5, 3000, 300).astype(np.uint32) for _ in labels]
+    for number in np.flatnonzero(labels):
+        texts[number][random.integers(300)] = random.integers(5)
+
+    def ranked_right(steps):
+        found = probabilities(train(texts[:500], labels[:500], TrainingSettings(steps=steps)), texts[500:])
+        return np.mean(found[1::2, None] > found[::2])
+
+    assert 0.4 < ranked_right(0) < 0.6
+    assert ranked_right(400) > 0.99
+
+
+def test_gradients_match_finite_differences():
+    random, labels = np.random.default_rng(3), np.array([0, 1, 1, 0])
+    network = ConvNet(None, *(random.standard_normal(shape) for shape in [(6, 2), (3, 2, 4), 4, 4, 1]))
+    texts = [random.integers(6, size=size) for size in (0, 1, 5, 9)]
+    for weights, gradient in zip(network.weights, network.loss_and_gradients(texts, labels, 0.5)[1], strict=True):
+        nudge, losses = 1e-6 * random.standard_normal(weights.shape), []
+        for move in (1, -2, 1):
+            weights += move * nudge
+            losses.append(network.loss_and_gradients(texts, labels, 0.5)[0])
+        assert (losses[0] - losses[1]) / 2 == pytest.approx(np.sum(gradient * nudge), rel=1e-5)
 
 
 def test_the_forward_pass_is_a_plain_convolution(network):
