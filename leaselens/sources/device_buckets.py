@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame
 from leaselens.operators.leases import overlay_devices, with_mac_key
 from leaselens.sources.store import Store
 
-# About 100 MB of Parquet.
-DEVICES_PER_BUCKET = 2_000_000
+# A task sorts a whole bucket, which takes about 200 MB of memory for so many.
+DEVICES_PER_BUCKET = 500_000
 
 # The greatest power of two among the numbers of buckets that Spark allows.
 _MAX_BUCKETS = 1 << 16

@@ -102,4 +102,4 @@ def test_a_sweep_keeps_the_buckets_and_a_poll_restores_them_after_an_append(spar
 
 
 def test_buckets_double_with_the_registry():
-    assert [buckets_for(millions * 10**6) for millions in (0, 3, 5, 9, 1000, 10**6)] == [2, 2, 4, 8, 512, 65536]
+    assert [buckets_for(millions * 10**6) for millions in (0, 3, 5, 9, 1000, 10**6)] == [2, 8, 16, 32, 2048, 65536]
