@@ -1,7 +1,7 @@
 """Plans that end in update messages. Most return the entries of the messages, read back from what was written."""
 
 from collections.abc import Iterator
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,7 +10,7 @@ from leaselens.operators.leases import ALL_INTERFACES
 from leaselens.operators.messages import message_entries
 from leaselens.plans.workspace import AS_OF, trial_registry, trial_store
 from leaselens.schemas import REGISTRY
-from leaselens.sources.outbox import read_outbox, read_timed_outbox, read_xml_messages
+from leaselens.sources.outbox import read_latest_export, read_outbox, read_timed_outbox, read_xml_messages
 from leaselens.sources.store import Store
 from leaselens.sources.tables import read_forms, read_table
 
@@ -54,6 +54,13 @@ def export_on_timer(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
     return message_entries(read_timed_outbox(outbox), "tick")
 
 
+def latest_timed_export(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Export a day before ``as_of`` and then at it; the entries that a sender reads from the last tick's partition."""
+    registry, outbox = trial_registry(spark, data_dir, *_TABLES), trial_store(spark)
+    export.export_on_timer(registry, outbox, [as_of - timedelta(days=1), as_of])
+    return message_entries(read_latest_export(outbox))
+
+
 def refresh_cycle(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, interface: str = ALL_INTERFACES
 ) -> DataFrame:

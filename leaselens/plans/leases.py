@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leaselens.analytics import audit
+from leaselens.distributed.ranges import even_cuts, range_conditions
 from leaselens.functions.times import moment
-from leaselens.jobs import admin, collect, compaction, intake
+from leaselens.jobs import admin, collect, compaction, intake, setup
 from leaselens.operators import keys, leases, vendors
 from leaselens.operators.forms import DELETE_DHCP
 from leaselens.plans.workspace import AS_OF, read_history, trial_registry, trial_store
@@ -70,6 +71,15 @@ def merge_leases(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry.read("devices")
 
 
+def merge_poll_by_poll(spark: SparkSession, data_dir: str, polls: int = 3) -> DataFrame:
+    """Load the devices into buckets and merge the history in consecutive polls that shuffle none; the devices."""
+    registry, entries = trial_store(spark), read_table(spark, data_dir, "raw_leases")
+    setup.setup_registry(registry, {"devices": read_table(spark, data_dir, "devices")})
+    for poll in range_conditions("seq", even_cuts(entries, "seq", polls)):
+        collect.merge_history(registry, entries.filter(poll))
+    return registry.read("devices")
+
+
 def collect_leases(spark: SparkSession, data_dir: str, interface: str = leases.ALL_INTERFACES) -> DataFrame:
     """Read the lease responses, upsert the devices and fill in their makers; the saved devices."""
     registry = trial_registry(spark, data_dir, "devices")
