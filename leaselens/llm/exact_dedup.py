@@ -46,7 +46,8 @@ def find_exact_duplicates(
     Texts are equal if their bytes are, and null counts as empty. Of equal texts the largest
     ``doc_id`` stays; a null id ranks lowest. A repeated row counts each time and gets the same
     answer each time. The index is left in ``folder``, which must not hold one; by default it goes to
-    the application's scratch space.
+    the application's scratch space. Texts of any length are compared whole, no documents give no rows,
+    and other columns are ignored, whatever their names.
     """
     rows = documents.select("doc_id", text_bytes("text").alias("bytes")).withColumn("key", key(F.col("bytes")))
     index = _build_index(rows, folder or scratch_folder(documents.sparkSession), bucket_capacity)

@@ -99,7 +99,7 @@ def keep_identified(documents: DataFrame, profiles: LanguageProfiles, min_score:
 
     Every text must also reach ``min_score``, the only bar for a language without labelled documents here.
     Unrelated profiles have a cosine of about 0 ± 0.02 at 2,048 dimensions. If no language was learned,
-    there is nothing to judge by, and every document with a letter stays.
+    there is nothing to judge by, and every document with a letter stays. All columns are kept, whatever their names.
     """
     if not profiles.languages:
         return documents.filter(F.col("text").rlike(r"\p{L}"))

@@ -39,7 +39,8 @@ def find_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_dista
 
     Documents are linked if their fingerprints differ in at most ``max_distance`` bits; empty and null
     texts are linked like any other. A repeated row gets the same answer each time. A row without
-    an id links nothing, and has a component only if a row with an id has its fingerprint.
+    an id links nothing, and has a component only if a row with an id has its fingerprint. No documents give
+    no rows, and other columns are ignored, whatever their names.
 
     Documents with one fingerprint are searched as one, so a huge group of copies costs nothing.
     """

@@ -27,7 +27,8 @@ def judge_urls(
     the ``blocklist``. All other pages are allowed, also those whose URL is null or has no host.
 
     A rule without a path covers the whole host, and one without a host fits nothing. A verdict other
-    than ``allow`` blocks. Repeated entries count once; a repeated page is answered each time.
+    than ``allow`` blocks. Repeated entries count once; a repeated page is answered each time. URLs of
+    any length are compared whole, no pages give no rows, and other columns are ignored, whatever their names.
     """
     entries = scratch_table(_entries(rules, blocklist))
     candidates = _candidates(pages.select("url"), entries)

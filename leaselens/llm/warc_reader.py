@@ -63,7 +63,8 @@ def read_archives(spark: SparkSession, folder: str, range_bytes: int = 4 << 20)
 
     ``payload`` is the record's block, without the headers if it is an HTTP message, and ``payload_digest``
     is computed from it. A revisit record has neither. Bytes that are no valid record are not
-    skipped silently: each such stretch gives a row of type ``damaged``.
+    skipped silently: each such stretch gives a row of type ``damaged``. So does a file that was gzipped as a
+    whole instead of record by record. A task holds one whole gzip member in memory.
     """
     files = spark.read.load(folder, "binaryFile", pathGlobFilter=f"*{SUFFIX}").select("path", "length")
     starts = F.sequence(F.lit(0), F.col("length") - 1, F.lit(range_bytes))

@@ -40,7 +40,7 @@ def write_archives(pages: DataFrame, folder: str, captured_at: datetime, min_rev
     Of equal payloads with at least ``min_revisit_bytes``, the smallest ``page_id`` gets a response record
     and the others revisit records that point at it. Null HTML is an empty payload and a null URL is
     ``about:blank``. A repeated row is written each time. A page without an id is always a response,
-    under a random record id. No rows make no files.
+    under a random record id. No rows make no files, and other columns are ignored, whatever their names.
 
     Each task writes one file under a hidden name and renames it when done, so a retried task
     replaces its own file and a lost one leaves nothing that readers see. Raises FileExistsError if
