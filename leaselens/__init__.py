@@ -4,7 +4,7 @@ import sys
 
 from pyspark import cloudpickle
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"
 
 # Python code that runs in tasks travels with them, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
