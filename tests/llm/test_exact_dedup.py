@@ -51,3 +51,9 @@ def test_repeated_rows_null_ids_and_no_rows(spark):
 def test_the_sample_documents(spark, sample_dir):
     rows = queries.read_table(spark, sample_dir, "documents")
     assert bag(queries.exact_duplicates(spark, sample_dir).collect()) == expected(rows)
+
+
+def test_groups_are_those_of_comparing_every_two_texts(spark):
+    copies = [[number for number, other in enumerate(TEXTS) if (other or "") == (text or "")] for text in TEXTS]
+    found = find_exact_duplicates(numbered(spark, TEXTS), bucket_capacity=8).drop("text_sha256")
+    assert sorted(found.collect()) == [(n, max(own), len(own), n == max(own)) for n, own in enumerate(copies)]

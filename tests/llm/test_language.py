@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 
 from leaselens.llm import queries
+from leaselens.llm.arrays import GOLDEN, mix
 from leaselens.llm.language import count_trigrams, identify_language, keep_identified, learn_profiles
 from tests.helpers import values
 from tests.llm.corpus import SYLLABLES, Writer, documents, numbered, with_extra_columns
@@ -33,6 +34,28 @@ def trigram_weights(texts):
     return {trigram: sqrt(count / counts.total()) for trigram, count in counts.items()}
 
 
+def hypervector(texts, lanes=32):
+    """Bind and bundle one trigram at a time, with vectors of 1 and -1."""
+
+    def letter(character):
+        bits = mix((np.arange(1, lanes + 1, dtype=np.uint64) + ord(character) * lanes) * GOLDEN)
+        return 1 - 2.0 * np.unpackbits(bits.view(np.uint8))
+
+    counts = Counter(f"\0{word}\0"[at : at + 3] for text in texts for word in text.split() for at in range(len(word)))
+    bundle = sum(
+        round(256 * sqrt(count)) * np.prod([np.roll(letter(each), 64 * at) for at, each in enumerate(trigram)], axis=0)
+        for trigram, count in counts.items()
+    )
+    return bundle / np.linalg.norm(bundle)
+
+
+def test_scores_are_the_cosines_of_vectors_built_one_trigram_at_a_time(spark, profiles):
+    prototypes = {lang: hypervector(row[1] for row in TRAINING if row[2] == lang) for lang in SYLLABLES}
+    texts = [Writer(5).text(count, lang) for lang in SYLLABLES for count in (1, 30)]
+    best = [max((hypervector([text]) @ prototype, lang) for lang, prototype in prototypes.items()) for text in texts]
+    assert guesses(spark, texts, profiles) == [(lang, pytest.approx(score, abs=1e-5)) for score, lang in best]
+
+
 def test_unseen_texts_get_their_language_and_about_the_exact_cosine(spark, profiles):
     writer = Writer(2)
     unseen = [(lang, writer.text(count, lang)) for lang in SYLLABLES for count in (4, 10, 200)]
