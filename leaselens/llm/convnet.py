@@ -10,7 +10,7 @@ which passes some to every window, and cools it down to the hard one.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from math import sqrt
 
 import numpy as np
@@ -141,7 +141,8 @@ def train(texts: Sequence[np.ndarray], labels: np.ndarray, settings: TrainingSet
         network.embeddings -= pace * _at_most(settings.embedding_rate * by_embedding, settings.max_move)
         network.embeddings -= _at_most(network.embeddings, pace * settings.shrinkage / sqrt(labels.sum()))
         network.embeddings[0] = 0
-    return network
+    in_use = network.embeddings[1:].any(axis=1)
+    return replace(network, buckets=network.buckets[in_use], embeddings=network.embeddings[np.append(True, in_use)])
 
 
 def _untrained(texts: Sequence[np.ndarray], settings: TrainingSettings, random: np.random.Generator) -> ConvNet:
@@ -161,7 +162,8 @@ def _untrained(texts: Sequence[np.ndarray], settings: TrainingSettings, random:
 
 def _at_most(rows: np.ndarray, length: float) -> np.ndarray:
     """The rows, of which those longer than this are scaled down to it."""
-    return rows * (length / np.sqrt(np.einsum("ij,ij->i", rows, rows)).clip(length + 1e-12))[:, None]
+    lengths = np.sqrt(np.einsum("ij,ij->i", rows, rows))[:, None]
+    return rows * np.divide(length, lengths, out=np.ones_like(lengths), where=lengths > length)
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
