@@ -43,8 +43,8 @@ def hypervector(texts, lanes=32):
 
     counts = Counter(f"\0{word}\0"[at : at + 3] for text in texts for word in text.split() for at in range(len(word)))
     bundle = sum(
-        round(256 * sqrt(count)) * np.prod([np.roll(letter(each), 64 * at) for at, each in enumerate(trigram)], axis=0)
-        for trigram, count in counts.items()
+        round(256 * sqrt(count)) * np.roll(letter(first), 128) * np.roll(letter(second), 64) * letter(third)
+        for (first, second, third), count in counts.items()
     )
     return bundle / np.linalg.norm(bundle)
 
