@@ -11,7 +11,7 @@ which passes some to every window, and cools it down to the hard one.
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from math import sqrt
+from math import ceil, sqrt
 
 import numpy as np
 import pandas as pd
@@ -40,7 +40,7 @@ class TrainingSettings:
     min_texts: int = 3
     steps: int = 400
     batch_size: int = 32
-    positive_share: float = 0.0625
+    max_positives: int = 4
     learning_rate: float = 0.01
     embedding_rate: float = 100.0
     max_move: float = 0.1
@@ -130,7 +130,9 @@ def train(texts: Sequence[np.ndarray], labels: np.ndarray, settings: TrainingSet
 
     all_rows = network.buckets.get_indexer(np.concatenate(texts)).astype(np.int32) + 1
     rows = np.split(all_rows, bounds_of([len(text) for text in texts])[1:-1])
-    positives = round(settings.positive_share * settings.batch_size)
+    # A batch has fewer of a small class, whose texts would otherwise come up again and again.
+    positives = min(ceil(sqrt(labels.sum()) / 4), settings.max_positives)
+    network.output_bias[:] = np.log(positives / (settings.batch_size - positives))
     classes = (np.flatnonzero(labels), positives), (np.flatnonzero(labels == 0), settings.batch_size - positives)
     within_width, dense = network.kernels != 0, _Adam(network.weights[1:])
     for step, temperature in enumerate(np.geomspace(*settings.temperatures, settings.steps).tolist()):
@@ -156,8 +158,7 @@ def _untrained(texts: Sequence[np.ndarray], settings: TrainingSettings, random:
     kernels = random.standard_normal((widths.max(), settings.dimensions, len(widths)), np.float32)
     kernels *= (np.arange(widths.max())[:, None, None] < widths) / np.sqrt(settings.dimensions * widths)
     output = 0.3 * np.abs(random.standard_normal(len(widths), np.float32))
-    prior = np.log([settings.positive_share / (1 - settings.positive_share)], dtype=np.float32)
-    return ConvNet(buckets, embeddings, kernels, np.zeros_like(output), output, prior)
+    return ConvNet(buckets, embeddings, kernels, np.zeros_like(output), output, np.zeros(1, np.float32))
 
 
 def _at_most(rows: np.ndarray, length: float) -> np.ndarray:
