@@ -10,6 +10,7 @@ before the break in a cut-off document. So each task runs a strict parser over A
 """
 
 from collections.abc import Mapping
+from datetime import datetime, timedelta, timezone
 from typing import NamedTuple
 from xml.etree import ElementTree
 
@@ -40,14 +41,18 @@ SYSTEM_INFO = Layout(
 _FILE_NAME = r"/(-?[0-9]+)(?:_([0-9-]+)T([0-9.-]+))?\.xml\z"
 
 
-def list_response_files(spark: SparkSession, folder: str) -> DataFrame:
+def list_response_files(spark: SparkSession, folder: str, min_age: timedelta | None = None) -> DataFrame:
     """A folder of XML files as documents that have a ``file_path`` and ``file_size`` in place of their ``xml``.
 
     A file is named ``17.xml`` or ``17_2024-01-30T10-00-00.xml``: its ``doc_id``, then ``polled_at``,
     which otherwise is the time the file was written. A parent folder like ``interface=ethernet1%2F2``
-    gives the ``interface``. A file without a single byte is an empty document.
+    gives the ``interface``. A file without a single byte is an empty document. Files that were
+    changed within the last ``min_age`` are left for a later listing.
     """
-    return list_files(spark, folder, ".xml").select(*_delivery("file_path", "modified_at"), "file_path", "file_size")
+    listing = list_files(spark, folder, ".xml")
+    if min_age:
+        listing = listing.filter(F.col("modified_at") <= datetime.now(timezone.utc) - min_age)
+    return listing.select(*_delivery("file_path", "modified_at"), "file_path", "file_size")
 
 
 def opened(documents: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ folder, and a small JSON manifest, published last, says which folders make up ea
 
 Readers follow the newest manifest, so a job that stops halfway leaves nothing they can see. A
 manifest also carries *notes*, where jobs record their progress in the same step as their data.
-Nothing is ever deleted. Data folders can be (see ``unused_folders``), but all manifests must stay.
+Data folders can be deleted (see ``unused_folders`` and ``own_folders``), but all manifests must stay.
 
 Of two overlapping writers the slower one fails. Only a file system whose rename refuses to overwrite,
 such as HDFS, makes that certain; elsewhere, run one writer per location.
@@ -16,8 +16,8 @@ such as HDFS, makes that certain; elsewhere, run one writer per location.
 
 import json
 import logging
-from collections.abc import Iterator
-from contextlib import contextmanager, nullcontext
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, nullcontext, suppress
 from copy import deepcopy
 from dataclasses import asdict, dataclass, field
 from functools import partial, reduce
@@ -31,9 +31,12 @@ from leaselens.distributed.scratch import scratch_scope
 from leaselens.session import run_together
 from leaselens.sources import files
 from leaselens.sources.layout import Layout
+from leaselens.sources.own_folders import OwnFolders
 
 MAX_LOG_PARTS = 32
 
+_RETRIES = 3
+
 _logger = logging.getLogger(__name__)
 
 
@@ -41,6 +44,14 @@ class WriteConflict(Exception):
     """Another job published a version first. Nothing was changed, and the work can be done again."""
 
 
+def despite_conflicts(work: Callable[[], None]) -> None:
+    """Do the work, and a few times again if it ends in a WriteConflict."""
+    for _ in range(_RETRIES):
+        with suppress(WriteConflict):
+            return work()
+    return work()
+
+
 @dataclass
 class _Table(Layout):
     folders: list[str] = field(default_factory=list)
@@ -65,11 +76,12 @@ class _Transaction:
 class Store:
     """The tables kept under one location. An instance holds its open transaction, so give each job its own."""
 
-    def __init__(self, spark: SparkSession, location: str) -> None:
+    def __init__(self, spark: SparkSession, location: str, keep_versions: int | None = None) -> None:
         self.spark = spark
         self.location = str(location).rstrip("/")
         self._open: _Transaction | None = None
         self._last_seen = 0
+        self._own = None if keep_versions is None else OwnFolders(spark, keep_versions)
 
     @contextmanager
     def transaction(self) -> Iterator[_Transaction]:
@@ -215,6 +227,8 @@ class Store:
             table.folders.append(folder)
             rows = reduce(DataFrame.union, map(table.conform, parts))
             saves.append(partial(table.save, rows, f"{self.location}/{folder}"))
+            if self._own:
+                self._own.add(f"{self.location}/{folder}")
         run_together(self.spark, *saves)
         manifest = json.dumps(asdict(draft), indent=1)
         try:
@@ -222,3 +236,6 @@ class Store:
         except FileExistsError as taken:
             raise WriteConflict(f"version {draft.version} of {self.location} was written by another job") from taken
         _logger.info("published version %d of %s with %s", draft.version, self.location, list(change.writes))
+        if self._own:
+            used = {path for table in draft.tables.values() for path in self._paths(table)}
+            self._own.remove_superseded(draft.version, used)

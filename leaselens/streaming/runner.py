@@ -1,19 +1,16 @@
 """Starting a stream, and making its batches take effect exactly once."""
 
 from collections.abc import Callable
-from contextlib import suppress
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from leaselens.distributed.scratch import scratch_scope
-from leaselens.sources.store import Store, WriteConflict
+from leaselens.sources.store import Store, despite_conflicts
 
 BatchHandler = Callable[[DataFrame, int], None]
 
-_RETRIES = 3
-
 
 @dataclass(frozen=True)
 class Schedule:
@@ -64,10 +61,4 @@ def once_per_batch(store: Store, step: str, work: Callable[[DataFrame], None]) -
                 work(batch)
                 store.note(key, number)
 
-    def handle(batch: DataFrame, number: int) -> None:
-        for _ in range(_RETRIES):
-            with suppress(WriteConflict):
-                return attempt(batch, number)
-        return attempt(batch, number)
-
-    return handle
+    return lambda batch, number: despite_conflicts(lambda: attempt(batch, number))
