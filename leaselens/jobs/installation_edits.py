@@ -1,5 +1,6 @@
 """Taking in the edits that people made in an installation, so that the next write-back doesn't undo them."""
 
+from collections.abc import Collection, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -31,10 +32,19 @@ def take_installation_edits(registry: Store, source: Installation) -> None:
     takes no edit twice. Edits that aren't taken go to the quarantine ``installation_edits``.
     """
     with registry.step():
-        # People may go on editing, so every step has to see the same copy.
-        tables = source.read()
-        copies = run_together(registry.spark, *(partial(scratch_table, tables[name]) for name in EDITED_TABLES))
-        installed = dict(zip(EDITED_TABLES, copies, strict=True))
+        merge_edits(registry, snapshot(source, EDITED_TABLES))
+
+
+def snapshot(source: Installation, names: Collection[str]) -> dict[str, DataFrame]:
+    """Scratch copies of an installation's tables. People may go on editing, and every step has to see the same rows."""
+    tables = source.read()
+    copies = run_together(tables["devices"].sparkSession, *(partial(scratch_table, tables[name]) for name in names))
+    return dict(zip(names, copies, strict=True))
+
+
+def merge_edits(registry: Store, installed: Mapping[str, DataFrame]) -> None:
+    """``take_installation_edits`` from a ``snapshot``."""
+    with registry.step():
         baselines, free = load_baselines(registry, installed), free_keys(registry, *EDITED_TABLES)
         merged = merge_installation(load_registry(registry), baselines, installed, free)
 

@@ -65,6 +65,11 @@ def write_back(registry: Store, destination: Installation, overwrite: bool = Fal
     with writing_baselines(registry, written_baselines(current)):
         destination.write(tables, outdated=outdated)
     check_row_counts(tables, destination.read())
+    return action_report(changes)
+
+
+def action_report(changes: Mapping[str, DataFrame]) -> DataFrame:
+    """The results of ``reconcile`` for several tables in one layout: each key's ``action`` and resulting row."""
 
     def report(rows: DataFrame) -> DataFrame:
         return rows.withColumn("row", F.col("row").dropFields("uid")).select("action", "uid", "row.*")

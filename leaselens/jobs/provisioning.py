@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from leaselens.operators.groups import intact_memberships
 from leaselens.operators.provisioning import NewTable, renumber
-from leaselens.schemas import NEW_INSTALLATION
+from leaselens.schemas import NEW_INSTALLATION, REGISTRY
 from leaselens.session import run_together
+from leaselens.sources.baseline import NARROW_KEYS, save_baselines
 from leaselens.sources.installation import Installation
 from leaselens.sources.quarantine import replace_quarantine
 from leaselens.sources.registry import check_keys, check_row_counts, load_for_installation, stack_tables
@@ -16,12 +17,17 @@ from leaselens.sources.store import Store
 KEY_MAP = "installation_keys"
 
 
-def provision_installation(registry: Store, destination: Installation, records: Store) -> DataFrame:
+def provision_installation(
+    registry: Store, destination: Installation, records: Store, follow: bool = False
+) -> DataFrame:
     """Create an installation's four tables (see ``renumber``), and return what became of each registry row.
 
     The registry stays as it is. ``records`` gets the ``KEY_MAP`` and the quarantine ``provisioning``; they are
     saved first, so a run that fails can simply be repeated. Raises FileExistsError if any of the tables
     exists, and RuntimeError if what is read back has other row counts or a link that leads nowhere.
+
+    To ``follow`` the new installation with ``sync_installation``, the registry also keeps what is written
+    as its baseline, in place of that of any other installation.
     """
     if destination.exists():
         raise FileExistsError("there is an installation already")
@@ -31,6 +37,10 @@ def provision_installation(registry: Store, destination: Installation, records:
     with records.transaction():
         records.replace(KEY_MAP, stack_tables({name: new[name].written.select("uid", "new_uid") for name in new}))
         replace_quarantine(records, "provisioning", stack_tables({name: new[name].left_out for name in new}))
+    if follow:
+        with registry.transaction():
+            save_baselines(registry, {name: _baseline(name, table) for name, table in new.items()})
+            registry.note(NARROW_KEYS, True)
     contents = {name: table.content for name, table in new.items()}
     destination.write(contents, NEW_INSTALLATION)
 
@@ -40,6 +50,11 @@ def provision_installation(registry: Store, destination: Installation, records:
     return stack_tables({name: _report(table) for name, table in new.items()})
 
 
+def _baseline(name: str, table: NewTable) -> DataFrame:
+    row = F.struct("new_uid", *REGISTRY[name].names[1:]).cast(REGISTRY[name]).alias("row")
+    return table.written.select(F.col("new_uid").cast("long").alias("installed_uid"), "uid", row)
+
+
 def _report(table: NewTable) -> DataFrame:
     written = table.written.withColumn("status", F.lit("written"))
     rows = written.unionByName(table.left_out.select("uid", "status"), allowMissingColumns=True)

@@ -3,7 +3,7 @@
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leaselens.distributed.joins import with_presence
@@ -15,6 +15,11 @@ from leaselens.schemas import ADDRESS_DIGITS, INSTALLATION, REGISTRY, STATUS_FIE
 PLACEHOLDER = "temp"
 
 
+def placeholder_row(spark: SparkSession) -> DataFrame:
+    """The ``uid`` and ``hostname`` of the only row of a status table that knows no firewall."""
+    return spark.range(1, 2).toDF("uid").withColumn("hostname", F.lit(PLACEHOLDER))
+
+
 def without_placeholder(status: DataFrame) -> DataFrame:
     """The status rows that stand for a real firewall."""
     details = [name for name in STATUS_FIELDS if name != "hostname"]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from leaselens.distributed.joins import lookup, with_presence
 from leaselens.distributed.ordering import number_parts
 from leaselens.distributed.scratch import materialize
-from leaselens.operators.installation import PLACEHOLDER, in_whole_seconds, misfit
+from leaselens.operators.installation import in_whole_seconds, misfit, placeholder_row
 from leaselens.schemas import POINTERS, REGISTRY
 
 HIGHEST_KEY = 2**31 - 1
@@ -63,8 +63,7 @@ def renumber(tables: Mapping[str, DataFrame]) -> dict[str, NewTable]:
         left_out = judged[name].filter(F.isnotnull("reject_reason")).withColumn("status", status)
         content = written[name].withColumn("uid", F.col("new_uid")).drop("new_uid")
         if name == "firewall_status" and not size:
-            placeholder = content.sparkSession.range(1, 2).toDF("uid").withColumn("hostname", F.lit(PLACEHOLDER))
-            content, size = content.unionByName(placeholder, allowMissingColumns=True), 1
+            content, size = content.unionByName(placeholder_row(content.sparkSession), allowMissingColumns=True), 1
         return NewTable(written[name], left_out, content, size + 1)
 
     return {name: new_table(name, sizes[part]) for part, name in enumerate(judged)}

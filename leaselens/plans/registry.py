@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 from leaselens.analytics import audit
 from leaselens.distributed.scratch import scratch_folder
 from leaselens.jobs import admin, browse, collect, installation_edits, maintenance, migration, provisioning, setup
+from leaselens.jobs.installation_sync import sync_installation
 from leaselens.operators import retention
 from leaselens.operators.form_batches import EDITED_TABLES
+from leaselens.operators.forms import ADD_GROUP, SET_DISPLAY_NAME
 from leaselens.operators.retention import Retention
 from leaselens.plans.workspace import AS_OF, surviving_keys, trial_registry, trial_store
-from leaselens.schemas import REGISTRY
+from leaselens.schemas import REGISTRY, STATUS_FIELDS
 from leaselens.sources.baseline import save_baselines
 from leaselens.sources.database import embedded_database
 from leaselens.sources.installation import DumpFolder
@@ -78,6 +80,20 @@ def provision_installation(spark: SparkSession, data_dir: str) -> DataFrame:
     return provisioning.provision_installation(registry, dumps, trial_store(spark))
 
 
+def sync_provisioned_installation(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Keep a new installation in step with the registry; what became of each of its device, group and membership keys.
+
+    Between setting it up and the sync, the registry is swept, devices are named and groups are added.
+    """
+    registry, dumps = trial_registry(spark, data_dir, *REGISTRY), DumpFolder(spark, scratch_folder(spark))
+    provisioning.provision_installation(registry, dumps, trial_store(spark), follow=True)
+    maintenance.retention_sweep(registry, as_of)
+    for table, action in (("device_changes", SET_DISPLAY_NAME), ("group_changes", ADD_GROUP)):
+        admin.apply_bulk_change(registry, read_forms(spark, data_dir, table), action, as_of)
+    report = sync_installation(registry, dumps).filter(F.col("table_name").isin(*EDITED_TABLES))
+    return report.drop(*(name for name in STATUS_FIELDS if name != "hostname"))
+
+
 def browse_live_registry(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, interface: str = "ethernet1/2", group: str = "staff"
 ) -> DataFrame:

@@ -14,7 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leaselens.operators.form_batches import EDITED_TABLES
-from leaselens.sources.store import Store
+from leaselens.sources.store import Store, WriteConflict
+
+# The note that the installation was made with 32-bit keys, so its dumps have to keep that type.
+NARROW_KEYS = "baseline.narrow_keys"
 
 # Baselines are kept in two slots, so that a new one can be saved before the write that makes it true.
 _SLOT = "baseline.slot"
@@ -29,11 +32,18 @@ def save_baselines(registry: Store, baselines: Mapping[str, DataFrame]) -> None:
 
 @contextmanager
 def writing_baselines(registry: Store, baselines: Mapping[str, DataFrame]) -> Iterator[None]:
-    """Around a write to the installation, which can't share a transaction with the registry."""
+    """Around a write to the installation, which can't share a transaction with the registry.
+
+    A WriteConflict from the block says that nothing was written. After any other error, that is in doubt.
+    """
     with registry.transaction():
         slot = _fill_other_slot(registry, baselines)
         registry.note(_IN_DOUBT, True)
-    yield
+    try:
+        yield
+    except WriteConflict:
+        registry.note(_IN_DOUBT, False)
+        raise
     with registry.transaction():
         _confirm(registry, slot)
 
