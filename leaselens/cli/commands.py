@@ -1,7 +1,7 @@
 """One function per command. Its name is the command, and its docstring the help text."""
 
-from collections.abc import Callable
-from datetime import timedelta
+from collections.abc import Callable, Iterator
+from datetime import datetime, timedelta
 from inspect import signature
 from itertools import islice
 from typing import NamedTuple
@@ -13,7 +13,9 @@ from leaselens.jobs import admin, collect, cycles, export, intake, learning, mai
 from leaselens.jobs.browse import browse as browse_registry
 from leaselens.jobs.compaction import COMPACT_LEASES, compact_leases
 from leaselens.jobs.installation_edits import take_installation_edits
+from leaselens.jobs.installation_sync import sync_installation
 from leaselens.jobs.provisioning import provision_installation
+from leaselens.jobs.watch import watch_folders
 from leaselens.operators.leases import accepted_leases
 from leaselens.plans.catalog import all_plans
 from leaselens.schemas import REGISTRY
@@ -39,9 +41,11 @@ class Command(NamedTuple):
 COMMANDS: dict[str, Command] = {}
 
 _LEASES = ("--lease-docs", "--xml-files", "--mac-vendors", "--interface")
+_FOLDERS = ("--lease-docs", "--system-docs", "--settle")
 _EXPORT = ("--as-of", "--per-ip", "--max-logins")
 _RETENTION = ("--months", "--named-months", "--purge-named")
-_STREAM = ("--checkpoint", "--interval", "--max-files")
+_STREAM = ("--checkpoint", "--interval", "--max-files", "--keep-versions")
+_TIMER = ("--every", "--stop-after", "--keep-versions", "--per-ip", "--max-logins")
 
 # The tables whose stored rows aren't yet what a reader wants to see.
 _READERS = {
@@ -66,6 +70,10 @@ def _deliver(call: Invocation, rows: DataFrame) -> None:
         rows.show(truncate=60)
 
 
+def _ticks(call: Invocation) -> Iterator[datetime]:
+    return islice(export.clock_ticks(timedelta(seconds=call.options.every)), call.options.stop_after)
+
+
 @_command("--registry", "--load-from")
 def setup_registry(call: Invocation) -> None:
     """Create the registry's tables where they are absent, and load existing contents."""
@@ -108,13 +116,20 @@ def write_back(call: Invocation) -> None:
     report.groupBy("table_name", "action").count().orderBy("table_name", "action").show()
 
 
-@_command("--registry", "--dumps", "--store")
+@_command("--registry", "--dumps", "--store", "--follow")
 def provision(call: Invocation) -> None:
     """Set up a new installation with 32-bit keys. The store gets the map of keys and the rows that were left out."""
-    report = provision_installation(call.store("registry"), call.installation(), call.store())
+    report = provision_installation(call.store("registry"), call.installation(), call.store(), call.options.follow)
     report.groupBy("table_name", "status", "next_uid").count().orderBy("table_name", "status").show()
 
 
+@_command("--registry", "--dumps")
+def sync(call: Invocation) -> None:
+    """Take in an installation's edits and write the registry's changes to it, under the installation's own keys."""
+    report = sync_installation(call.store("registry"), call.installation())
+    report.groupBy("table_name", "action").count().orderBy("table_name", "action").show()
+
+
 @_command("listing", "--registry", "--group", "--as-of", "--output")
 def browse(call: Invocation) -> None:
     """List the registry's devices or groups, or one group's members or candidates."""
@@ -177,12 +192,11 @@ def fill_outbox(call: Invocation) -> None:
     export.fill_outbox(call.store("registry"), call.store("outbox"), call.as_of(), call.export_settings())
 
 
-@_command("--registry", "--outbox", "--every", "--stop-after", "--keep-ticks", "--per-ip", "--max-logins")
+@_command("--registry", "--outbox", "--keep-ticks", *_TIMER)
 def export_on_timer(call: Invocation) -> None:
     """Add the full mapping to the timed outbox at a fixed interval, whether or not anything has landed."""
-    ticks = islice(export.clock_ticks(timedelta(seconds=call.options.every)), call.options.stop_after)
     stores = call.store("registry"), call.store("outbox")
-    export.export_on_timer(*stores, ticks, call.export_settings(), call.options.keep_ticks)
+    export.export_on_timer(*stores, _ticks(call), call.export_settings(), call.options.keep_ticks)
 
 
 @_command("--outbox", "--output")
@@ -206,6 +220,22 @@ def refresh(call: Invocation) -> None:
     )
 
 
+@_command("--registry", "--outbox", *_FOLDERS, "--mac-vendors", "--interface", *_TIMER)
+def watch(call: Invocation) -> None:
+    """Run the polling cycle at a fixed interval on folders of XML files, which tasks list and open."""
+    watch_folders(
+        call.store("registry"),
+        call.store("outbox"),
+        _ticks(call),
+        lease_folder=call.options.lease_docs,
+        system_folder=call.options.system_docs,
+        vendors=call.feed("mac_vendors"),
+        interface=call.options.interface,
+        settings=call.export_settings(),
+        settling_time=timedelta(seconds=call.options.settle),
+    )
+
+
 @_command("--registry", "--export", "--forms", *_LEASES, *_RETENTION, *_EXPORT)
 def nightly(call: Invocation) -> None:
     """Apply forms, collect leases, sweep and export. Give the same --as-of again to resume a stopped night."""

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from leaselens.functions.devices import FRESH_DAYS
 from leaselens.jobs.browse import LISTINGS
 from leaselens.jobs.export import EXPORT_INTERVAL, ExportSettings
+from leaselens.jobs.watch import SETTLING_TIME
 from leaselens.operators.forms import ACTIONS
 from leaselens.operators.leases import ALL_INTERFACES
 from leaselens.operators.messages import DEFAULT_MAX_LOGINS
@@ -79,6 +80,9 @@ OPTIONS = {
     "--traffic": _path("logged traffic records, as Parquet"),
     "--every": _number("seconds between exports", int(EXPORT_INTERVAL.total_seconds())),
     "--keep-ticks": _number("earlier ticks to keep beside the latest; without it, all"),
+    "--keep-versions": _number("remove the data that this run wrote once it is so many versions out of date"),
+    "--settle": _number("seconds for which a file must be unchanged to be taken", int(SETTLING_TIME.total_seconds())),
+    "--follow": _flag("let the registry remember the new installation, so that sync can keep both in step"),
     "--group": {"help": "the group whose members or candidates to list"},
     "listing": {"choices": LISTINGS, "help": "the list to show"},
     "table": {"nargs": "?", "help": "the table to show; without it, all tables are listed"},
@@ -95,7 +99,7 @@ class Invocation:
 
     def store(self, option: str = "store") -> Store:
         """The store at the location that an option names."""
-        return Store(self.spark, getattr(self.options, option))
+        return Store(self.spark, getattr(self.options, option), getattr(self.options, "keep_versions", None))
 
     def feed(self, name: str) -> DataFrame:
         """The input table that the option of the same name points at. XML files are only listed."""
