@@ -8,6 +8,8 @@ Naor, "Optimal Aggregation Algorithms for Middleware" (2001).
 
 Candidates are dealt into shards and queries into blocks by the hash of their ids, so copies of one
 vector spread evenly. A task searches one shard for one block, and Spark merges the shards' winners.
+Each side is shuffled once per part of the other, so both are as large as a task can hold. The task sorts
+its shard in short runs, and a run's outsiders also have to beat the k-th score of the runs before it.
 """
 
 from functools import partial
@@ -25,6 +27,12 @@ from leaselens.distributed.scratch import scratch_table
 from leaselens.llm.vectors import as_matrix, is_usable
 from leaselens.session import run_together
 
+# The entries of a shard's vectors, and of a block's: 32 MB each.
+_ENTRIES_PER_SIDE = 1 << 22
+
+# The candidates whose lists are sorted and searched together.
+_RUN_ROWS = 4096
+
 # How many bounds, one per query and candidate, a task holds at once.
 _BOUNDS_AT_ONCE = 1 << 20
 
@@ -33,7 +41,7 @@ _DEEPENING = 4
 
 
 def top_k_search(
-    queries: DataFrame, candidates: DataFrame, k: int = 5, shard_rows: int = 4096, block_rows: int = 16_384
+    queries: DataFrame, candidates: DataFrame, k: int = 5, shard_rows: int | None = None, block_rows: int | None = None
 ) -> DataFrame:
     """The ``k`` best candidates of each query: ``query_id``, ``rank`` from 1, ``vec_id`` and their ``score``.
 
@@ -44,12 +52,12 @@ def top_k_search(
     A row takes no part if its id or vector is null or the vector holds a null. Rows of one side that
     share an id are one, with the greatest of their vectors. A shorter vector, or an empty one, goes on
     with zeros. Other columns are ignored, whatever their names. ``shard_rows`` and ``block_rows`` set what
-    a task holds, and change no result.
+    a task holds, and change no result; by default they follow from the vectors' length.
     """
-    if min(k, shard_rows, block_rows) < 1:
+    if any(size is not None and size < 1 for size in (k, shard_rows, block_rows)):
         raise ValueError("k, shard_rows and block_rows must be positive")
     queries, candidates = run_together(queries.sparkSession, partial(_usable, queries), partial(_usable, candidates))
-    blocks, shards = ceil(queries.count() / block_rows) or 1, ceil(candidates.count() / shard_rows) or 1
+    blocks, shards = _tiling(queries, candidates, block_rows, shard_rows)
 
     def in_tiles(rows: DataFrame, own: str, parts: int, other: str, other_parts: int) -> DataFrame:
         every_other = F.explode(F.sequence(F.lit(0), F.lit(other_parts - 1)))
@@ -83,13 +91,17 @@ class SortedLists:
         self._rows = np.argsort(-entries, axis=0, kind="stable")
         self._values = np.take_along_axis(entries, self._rows, axis=0)
 
-    def search(self, queries: np.ndarray, k: int) -> Winners:
-        """Each query's ``k`` best rows, with ties to the earlier row. A query leaves as soon as it is settled."""
+    def search(self, queries: np.ndarray, k: int, to_beat: np.ndarray | None = None) -> Winners:
+        """Each query's ``k`` best rows, with ties to the earlier row. A query leaves as soon as it is settled.
+
+        Where fewer rows score more than a query's ``to_beat``, any others fill up its ``k``.
+        """
         size, lists = self._rows.shape
         k, weights = min(k, size), np.hstack([np.maximum(queries, 0), np.maximum(-queries, 0)])
         # Scores are spread out to make room for the row's place, so no two bounds are ever equal.
         spread, precedence = weights * size, np.arange(size)[::-1].astype(weights.dtype)
         least, is_seen = np.tile(self._values[-1], (size, 1)), np.zeros((size, lists), bool)
+        floor = spread @ self._values[-1] if to_beat is None else (to_beat.astype(weights.dtype) + 1) * size
 
         best, depths = np.zeros((len(queries), k), np.intp), np.zeros(len(queries), np.intp)
         waiting, depth = np.arange(len(queries)), 0
@@ -97,12 +109,17 @@ class SortedLists:
             read, depth = depth, min(max(depth, k) * _DEEPENING, size)
             np.put_along_axis(least, self._rows[read:depth], self._values[read:depth], axis=0)
             np.put_along_axis(is_seen, self._rows[read:depth], True, axis=0)
-            most = np.where(is_seen, least, self._values[depth - 1])
-            lower, upper = (spread[waiting] @ entries.T + precedence for entries in (least, most))
+            lower, depths[waiting] = spread[waiting] @ least.T + precedence, depth
+
+            # No upper bound is below that of a row which no list has shown yet. Until that is beaten, none is needed.
+            may_stop = np.maximum(lower.max(axis=1), floor[waiting]) >= spread[waiting] @ self._values[depth - 1]
+            close, lower, most = waiting[may_stop], lower[may_stop], np.where(is_seen, least, self._values[depth - 1])
+            upper = lower if depth == size else spread[close] @ most.T + precedence
 
-            best[waiting], depths[waiting] = np.argpartition(lower, size - k, axis=1)[:, size - k :], depth
-            bar = np.take_along_axis(lower, best[waiting, :1], axis=1)
-            waiting = waiting[(upper >= bar).sum(axis=1) > k]
+            best[close] = np.argpartition(lower, size - k, axis=1)[:, size - k :]
+            outsiders = upper >= np.maximum(np.take_along_axis(lower, best[close, :1], axis=1), floor[close, None])
+            np.put_along_axis(outsiders, best[close], False, axis=1)
+            waiting = np.append(waiting[~may_stop], close[outsiders.any(axis=1)])
 
         self._read_rest(least, best, depth)
         scores = (weights[:, None, :] * least[best]).sum(axis=2)
@@ -121,25 +138,50 @@ def _usable(rows: DataFrame) -> DataFrame:
     return scratch_table(usable.groupBy("vec_id").agg(F.max(F.col("vector").cast("array<bigint>")).alias("vector")))
 
 
+def _tiling(
+    queries: DataFrame, candidates: DataFrame, block_rows: int | None, shard_rows: int | None
+) -> tuple[int, int]:
+    """The numbers of blocks and of shards. Shards are smaller than a task could hold only to keep all cores busy."""
+    sizes = (side.agg(F.count("*"), F.max(F.array_size("vector"))).first() for side in (queries, candidates))
+    (asking, offered), widths = zip(*sizes, strict=True)
+    fitting = ceil(_ENTRIES_PER_SIDE / max(width or 1 for width in widths))
+    blocks = ceil(asking / (block_rows or fitting)) or 1
+    per_core = offered * blocks / (2 * queries.sparkSession.sparkContext.defaultParallelism)
+    return blocks, ceil(offered / (shard_rows or min(fitting, max(per_core, _RUN_ROWS)))) or 1
+
+
 def _search_tile(block: pa.Table, shard: pa.Table, k: int) -> pa.Table:
     """One more than ``k`` is looked for, since a query may be among its own best."""
-    found = [np.zeros((3, 0), np.int64)]
+    pairs = np.zeros((3, 0), np.int64)
     if len(block) and len(shard):
         sides = block, shard.sort_by("vec_id")
         width = max(pc.max(pc.list_value_length(side["vector"])).as_py() or 1 for side in sides)
         query_ids, ids = (side["vec_id"].to_numpy() for side in sides)
-        queries, candidates = _exactly(*(as_matrix(side["vector"].combine_chunks(), width) for side in sides))
-        lists, step = SortedLists(candidates), max(_BOUNDS_AT_ONCE // max(len(ids), 2 * width * k), 1)
-        for start in range(0, len(queries), step):
-            winners = lists.search(queries[start : start + step], k + 1)
-            found.append(np.stack([query_ids[start + winners.query], ids[winners.row], winners.score]))
-    pairs = np.hstack(found)
+        rows, scores = search_in_runs(*(as_matrix(side["vector"].combine_chunks(), width) for side in sides), k + 1)
+        pairs = np.stack([query_ids.repeat(rows.shape[1]), ids[rows.ravel()], scores.ravel()])
     return pa.table(list(pairs[:, pairs[0] != pairs[1]]), ["query_id", "vec_id", "score"])
 
 
+def search_in_runs(queries: np.ndarray, candidates: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each query, the numbers and the scores of its ``k`` best candidates, best first. Ties go to the earlier."""
+    queries, candidates = _exactly(queries, candidates)
+    step = max(_BOUNDS_AT_ONCE // max(min(len(candidates), _RUN_ROWS), 2 * candidates.shape[1] * k), 1)
+    parts = [slice(first, first + step) for first in range(0, len(queries), step)]
+    rows = scores = np.zeros((len(queries), 0), np.int64)
+    for start in range(0, len(candidates), _RUN_ROWS):
+        lists = SortedLists(candidates[start : start + _RUN_ROWS])
+        found = [lists.search(queries[part], k, scores[part, -1] if start >= k else None) for part in parts]
+        rows = np.hstack([rows, start + np.concatenate([each.row for each in found]).reshape(len(queries), -1)])
+        scores = np.hstack([scores, np.concatenate([each.score for each in found]).reshape(len(queries), -1)])
+        # Unlike negating, inverting can't overflow.
+        order = np.lexsort((rows, ~scores))[:, :k]
+        rows, scores = np.take_along_axis(rows, order, axis=1), np.take_along_axis(scores, order, axis=1)
+    return rows, scores
+
+
 def _exactly(queries: np.ndarray, candidates: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Both matrices in the fastest type that holds every bound without rounding or overflow."""
     first, second = (max(int(matrix.max()), -int(matrix.min())) + 1 for matrix in (queries, candidates))
-    largest = first * second * candidates.size
+    largest = first * second * candidates[:_RUN_ROWS].size
     kind = np.float64 if largest < 2**53 else np.int64 if largest < 2**63 else object
     return queries.astype(kind), candidates.astype(kind)
