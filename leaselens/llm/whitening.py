@@ -8,7 +8,7 @@ dozen, travel between the tasks and the driver.
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from math import ceil
+from math import ceil, isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +28,9 @@ _ENTRIES_PER_TASK = 1 << 20
 # Partial sums are added up in a tree, so that neither a task nor the driver gets more than this many.
 _FAN_IN = 64
 
+# The greatest number whose square fits 64 bits.
+_MAX_ROOT = isqrt(2**63 - 1)
+
 
 @dataclass(frozen=True)
 class Centre:
@@ -44,14 +47,28 @@ class Centre:
         return matrix - rough - [float(mean - Fraction(part)) for mean, part in zip(means, rough.tolist(), strict=True)]
 
     def deviation(self, vector: ColumnOrName) -> Column:
-        """The exact sum of ``(count * x - sum)²`` over a vector of integers; null if it doesn't fit 64 bits."""
+        """The exact sum of ``(count * x - sum)²`` over a ``fitting`` vector of integers; null beyond 64 bits.
+
+        Products may wrap around on the way, which does no harm as long as the true difference is small.
+        Whether it is can be told beforehand, from the range in which the entry lies.
+        """
+        count, sums = self.count, [int(total) for total in self.sums]
+        lowest = np.array([max(-((_MAX_ROOT - total) // count), -(2**63)) for total in sums], np.int64)
+        highest = np.array([min((_MAX_ROOT + total) // count, 2**63 - 1) for total in sums], np.int64)
+        wrapped = np.array([total % 2**64 for total in sums], np.uint64).view(np.int64)
+
+        @F.arrow_udf("bigint")
+        def sum_squares(vectors: pa.Array) -> pa.Array:
+            matrix = as_matrix(vectors.fill_null([]), len(sums)).astype(np.int64)
+            squares = np.square(matrix * count - wrapped)
+            overflows = ((matrix < lowest) | (matrix > highest) | (squares.cumsum(axis=1) < 0)).any(axis=1)
+            return pa.array(squares.sum(axis=1), mask=overflows | vectors.is_null().to_numpy(zero_copy_only=False))
 
-        def square(entry: Column, total: Column) -> Column:
-            difference = (entry.cast("decimal(20)") * self.count - total).try_cast("bigint")
-            return F.try_multiply(difference, difference)
+        return sum_squares.asNondeterministic()(self.fitting(vector))
 
-        sums = F.lit([str(total) for total in self.sums]).cast("array<decimal(38)>")
-        return F.aggregate(F.zip_with(padded(vector, len(self.sums)), sums, square), F.lit(0).cast("bigint"), F.try_add)
+    def fitting(self, vector: ColumnOrName) -> Column:
+        """The vector, unless it holds null or no number, or has more entries than those of the centre."""
+        return F.when(is_usable(vector) & (F.array_size(vector) <= len(self.sums)), column(vector))
 
 
 @dataclass(frozen=True)
@@ -77,9 +94,8 @@ class Whitening:
             offsets = bounds_of(projection.shape[1] * vectors.is_valid().to_numpy(zero_copy_only=False))
             return pa.ListArray.from_arrays(offsets, coordinates.ravel(), mask=vectors.is_null())
 
-        fitting = F.when(is_usable(vector) & (F.array_size(vector) <= len(centre.sums)), column(vector))
         # Marked as nondeterministic only so that no filter gets a copy of it.
-        return project.asNondeterministic()(fitting)
+        return project.asNondeterministic()(centre.fitting(vector))
 
 
 def fit_whitening(rows: DataFrame, vector: ColumnOrName = "vector", components: int = 16) -> Whitening:

@@ -1,5 +1,7 @@
 """Whitening agrees with a dense eigendecomposition, also where the spectrum is awkward."""
 
+from itertools import product
+
 import numpy as np
 import pytest
 
@@ -88,3 +90,16 @@ def test_there_are_only_as_many_components_as_directions(spark, vectors, expecte
 def test_a_deviation_beyond_64_bits_is_null(spark):
     rows = frame(spark, [([-(2**40)],), ([0],), ([2**40],)], "vector array<bigint>")
     assert {row[0] for row in rows.select(fit_whitening(rows).centre.deviation("vector")).collect()} == {0, None}
+
+
+@pytest.mark.parametrize(("count", "mean"), [(1, 0), (7, 2**62), (10**9, -(10**12)), (3, 2**63 - 1)])
+def test_deviations_equal_those_of_unbounded_integers_up_to_the_last_that_fits(spark, count, mean):
+    centre, edge = whitening.Centre(count, (count * mean - count // 2,) * 3), 3_037_000_499 // count
+    steps = [0, 1, -1, edge // 2, edge - 1, edge, edge + 1, -edge, -edge - 1, -(2**32)]
+    vectors = [[mean + step for step in each] for each in product(steps, repeat=3) if mean + max(each) < 2**63]
+    exact = [sum((count * entry - centre.sums[0]) ** 2 for entry in vector) for vector in vectors]
+
+    odd = [None, [mean, None, mean], [mean] * 4]
+    rows = frame(spark, list(enumerate(vectors + odd)), "vec_id bigint, vector array<bigint>")
+    found = [deviation for _, deviation in sorted(rows.select("vec_id", centre.deviation("vector")).collect())]
+    assert found == [total if total < 2**63 else None for total in exact] + [None] * 3
