@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from leaselens.distributed.joins import lookup, with_presence
 from leaselens.distributed.scratch import scratch_folder, scratch_table
+from leaselens.llm.bloom import build_filter
 from leaselens.llm.columns import text_bytes
 
 KeyFunction = Callable[[Column], Column]
@@ -78,14 +79,14 @@ def _slot(depth: int) -> Column:
 
 def _build_index(rows: DataFrame, folder: str, capacity: int) -> HashIndex:
     spark = rows.sparkSession
-    keys = scratch_table(rows.groupBy("key").count())
+    keys = scratch_table(rows.groupBy("key").agg(F.count("*").alias("count"), F.max("doc_id").alias("keep_id")))
     n_keys, n_rows = keys.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
     depth, directory = _grow_directory(keys, n_keys, capacity)
     directory.write.parquet(f"{folder}/directory")
 
     share = max(capacity, n_rows * _HOT_SHARE)
     hot_keys = keys.filter(F.col("count") > share).select("key", F.ceil(F.col("count") / share).alias("helpers"))
-    entries = _distinct_texts(rows, depth, hot_keys).withColumn("slot", _slot(depth))
+    entries = _entries(rows, keys, depth, hot_keys).withColumn("slot", _slot(depth))
     placed = lookup(entries, spark.read.parquet(f"{folder}/directory"), "slot").repartition("bucket")
     chained = placed.withColumn("link", F.row_number().over(Window.partitionBy("bucket", "key").orderBy("bytes")) - 1)
     stored_bytes = F.when(F.col("link") > 0, F.col("bytes")).alias("bytes")
@@ -117,6 +118,17 @@ def _grow_directory(keys: DataFrame, n_keys: int, capacity: int) -> tuple[int, D
     return depth, slots.select("slot", bucket.alias("bucket"), "local_depth")
 
 
+def _entries(rows: DataFrame, keys: DataFrame, depth: int, hot_keys: DataFrame) -> DataFrame:
+    """Like ``_distinct_texts``, but a text that is alone under its key has none to be compared with, and doesn't move.
+
+    A Bloom filter of bounded size picks the others. The few lone texts that slip through are dropped again.
+    """
+    lone = keys.filter("count = 1").withColumnRenamed("count", "group_size")
+    repeated = build_filter(keys.filter("count > 1").select("key")).possible_hits(rows, "key")
+    compared = _distinct_texts(repeated, depth, hot_keys).filter(F.isnotnull("bytes") | (F.col("group_size") > 1))
+    return compared.unionByName(lone, allowMissingColumns=True)
+
+
 def _distinct_texts(rows: DataFrame, depth: int, hot_keys: DataFrame) -> DataFrame:
     """Each distinct text's ``key``, ``keep_id`` and ``group_size``, and its ``bytes`` if the key may not be its alone.
 

@@ -5,7 +5,8 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from leaselens.llm import queries
+from leaselens.llm import exact_dedup, queries
+from leaselens.llm.bloom import build_filter
 from leaselens.llm.exact_dedup import find_exact_duplicates, open_index
 from tests.helpers import bag
 from tests.llm.corpus import Writer, documents, numbered, sql_rows, with_extra_columns
@@ -42,6 +43,12 @@ def test_colliding_keys_are_chained_and_told_apart_by_their_bytes(spark, tmp_pat
     assert open_index(spark, str(tmp_path)).chains.count() > 100
 
 
+def test_lone_texts_that_slip_through_the_filter_are_entered_once(spark, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "build_filter", lambda keys: build_filter(keys, max_blocks=1))
+    rows = numbered(spark, [str(number) for number in [*range(600), *range(300)]])
+    assert bag(find_exact_duplicates(rows).collect()) == expected(rows)
+
+
 def test_repeated_rows_null_ids_and_no_rows(spark):
     found = find_exact_duplicates(documents(spark, [(1, "a"), (1, "a"), (None, "a"), (None, "b")])).drop("text_sha256")
     assert bag(found.collect()) == bag([(1, 1, 3, True), (1, 1, 3, True), (None, 1, 3, False), (None, None, 1, True)])
