@@ -52,6 +52,7 @@ _VERSION = b"WARC/1."
 _BLANK_LINE = b"\r\n\r\n"
 _FIELD = re.compile(r"\r\n([^:\s]+):[ \t]*([^\r]*)")
 
+_MAX_HEAD_BYTES = 1 << 20
 _READ_BYTES = 1 << 20
 _INFLATE_BYTES = 1 << 13
 _BATCH_BYTES = 1 << 22
@@ -64,7 +65,8 @@ def read_archives(spark: SparkSession, folder: str, range_bytes: int = 4 << 20)
     ``payload`` is the record's block, without the headers if it is an HTTP message, and ``payload_digest``
     is computed from it. A revisit record has neither. Bytes that are no valid record are not
     skipped silently: each such stretch gives a row of type ``damaged``. So does a file that was gzipped as a
-    whole instead of record by record. A task holds one whole gzip member in memory.
+    whole instead of record by record. A task holds one record in memory: inflating stops as soon as a member
+    outgrows the length that its header states, or has shown no valid header within a megabyte.
     """
     files = spark.read.load(folder, "binaryFile", pathGlobFilter=f"*{SUFFIX}").select("path", "length")
     starts = F.sequence(F.lit(0), F.col("length") - 1, F.lit(range_bytes))
@@ -87,6 +89,13 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     return stored.unionByName(lookup(revisits, originals.select("refers_to", "facts.*"), "refers_to", "left"))
 
 
+class _Head(NamedTuple):
+    """A record's header ``fields`` by lower-case name, and where in the record they say that its ``block`` lies."""
+
+    fields: dict[str, str]
+    block: slice
+
+
 class _Member(NamedTuple):
     """A valid record: its header ``fields`` by lower-case name, its ``block``, and the offset where it ``end``s."""
 
@@ -139,7 +148,7 @@ class ArchiveScanner:
         return True
 
     def _member_at(self, offset: int) -> _Member | None:
-        inflater, record = zlib.decompressobj(_GZIP_FORMAT), bytearray()
+        inflater, record, head = zlib.decompressobj(_GZIP_FORMAT), bytearray(), None
         while not inflater.eof:
             data = self._read(offset, _INFLATE_BYTES)
             try:
@@ -148,13 +157,23 @@ class ArchiveScanner:
                 return None
             if not data or not _VERSION.startswith(record[: len(_VERSION)]):
                 return None
+            head = head or _head_of(record)
+            if len(record) > (head.block.stop + len(_BLANK_LINE) if head else _MAX_HEAD_BYTES):
+                return None
             offset += len(data)
-        head, _, rest = bytes(record).partition(_BLANK_LINE)
-        fields = {name.lower(): value.strip() for name, value in _FIELD.findall(head.decode(errors="replace"))}
-        block = rest.removesuffix(_BLANK_LINE)
-        if "warc-type" not in fields or fields.get("content-length") != str(len(block)):
+        if not head or len(record) < head.block.stop or record[head.block.stop :] not in (b"", _BLANK_LINE):
             return None
-        return _Member(fields, block, offset - len(inflater.unused_data))
+        return _Member(head.fields, bytes(memoryview(record)[head.block]), offset - len(inflater.unused_data))
+
+
+def _head_of(record: bytearray) -> _Head | None:
+    if (size := record.find(_BLANK_LINE, 0, _MAX_HEAD_BYTES)) < 0:
+        return None
+    fields = {name.lower(): value.strip() for name, value in _FIELD.findall(record[:size].decode(errors="replace"))}
+    if "warc-type" not in fields or not re.fullmatch("[0-9]{1,18}", fields.get("content-length", "")):
+        return None
+    start = size + len(_BLANK_LINE)
+    return _Head(fields, slice(start, start + int(fields["content-length"])))
 
 
 def _describe(member: _Member) -> dict[str, Any]:

@@ -1,6 +1,7 @@
 """WARC files survive a round trip and any split. The pages and the damage are made up for the tests."""
 
 import gzip
+import tracemalloc
 from base64 import b32encode
 from hashlib import sha1
 from random import Random
@@ -105,3 +106,18 @@ def test_the_sample_pages(spark, sample_dir):
         first = firsts.setdefault(html or "", number)
         expected.append((number, *facts(html), *(("response", None) if first == number else ("revisit", first))))
     assert bag(queries.archived_pages(spark, sample_dir).collect()) == bag(expected)
+
+
+@pytest.mark.parametrize("head", [b"WARC/1.1\r\nWARC-Type: resource\r\nContent-Length: 2\r\n\r\n", b"WARC/1.1\r\n"])
+def test_a_member_that_outgrows_its_header_is_damaged_and_never_held_whole(head):
+    # Both records are made up: the first is deliberately overlong.
+    overlong = gzip.compress(head + bytes(100 << 20))
+    sound = gzip.compress(b"WARC/1.1\r\nWARC-Type: resource\r\nContent-Length: 2\r\n\r\nok\r\n\r\n")
+    tracemalloc.start()
+    try:
+        rows = list(ArchiveScanner(pa.BufferReader(overlong + sound)).records(0, len(overlong + sound)))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert [(row["record_type"], row.get("payload")) for row in rows] == [("damaged", None), ("resource", b"ok")]
+    assert peak < 40 << 20
