@@ -9,6 +9,7 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime
 from functools import reduce
+from itertools import compress
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from leaselens.operators.form_batches import EDITED_TABLES, apply_in_order
 from leaselens.operators.forms import accepted_forms, is_action, rejected_forms
 from leaselens.operators.groups import group_keys
 from leaselens.operators.keys import FreeKeys
+from leaselens.session import run_together
 from leaselens.sources.quarantine import quarantine
 from leaselens.sources.registry import (
     ADDED_ROWS,
@@ -41,6 +43,14 @@ GROUP_KEY_GAP = 1_000_000
 
 _FORM_KEY = ["form_table", "seq"]
 
+# The actions that can change each table.
+_CASCADING = (actions.DELETE_STATIC, actions.DELETE_DHCP, actions.DELETE_GROUP)
+_CHANGED_BY = {
+    "devices": actions.ACTIONS["device_changes"],
+    "device_groups": actions.ACTIONS["group_changes"],
+    "memberships": (*actions.ACTIONS["member_changes"], *_CASCADING),
+}
+
 
 @contextmanager
 def _handling(registry: Store, forms: DataFrame) -> Iterator[DataFrame]:
@@ -63,10 +73,15 @@ def _record(registry: Store, added: Mapping[str, additions.Addition]) -> None:
     quarantine(registry, "forms", reduce(DataFrame.union, (addition.refused for addition in added.values())))
 
 
+def _touched_tables(forms: DataFrame) -> list[str]:
+    flags = forms.agg(*(F.bool_or(is_action(*_CHANGED_BY[name])) for name in EDITED_TABLES)).first()
+    return list(compress(EDITED_TABLES, flags))
+
+
 def apply_admin_changes(
     registry: Store, forms: DataFrame, as_of: datetime, known_up_to: Mapping[str, int] | None = None
 ) -> None:
-    """Apply forms of every kind in arrival order (see ``apply_in_order``) and save the three tables.
+    """Apply forms of every kind in arrival order (see ``apply_in_order``) and save the tables that they can change.
 
     New groups get keys that none of the forms names. With ``known_up_to`` more forms are to come, so
     the keys also lie far from those of the groups that were known. A later form that hits one all the same
@@ -76,9 +91,13 @@ def apply_admin_changes(
         wanted_groups = accepted_forms(pending, actions.ADD_MEMBER).select("group_uid")
         if known_up_to:
             retire_keys(registry, "device_groups", known_up_to["device_groups"] + GROUP_KEY_GAP)
-        free = free_keys(registry, *EDITED_TABLES, new_links=wanted_groups)
+        free, touched = run_together(
+            registry.spark,
+            lambda: free_keys(registry, *EDITED_TABLES, new_links=wanted_groups),
+            lambda: _touched_tables(pending),
+        )
         result = apply_in_order(load_registry(registry), pending, as_of, free, known_up_to)
-        save_registry(registry, result.tables)
+        save_registry(registry, {name: result.tables[name] for name in touched})
         _record(registry, result.additions)
         if known_up_to:
             out_of_reach = registry.read("device_groups").filter(F.col("uid") > known_up_to["device_groups"])
