@@ -123,7 +123,14 @@ def test_installation_commands(run, opened):
     run("import-installation --registry @/copy --dumps @")
     assert values(opened("copy").read("devices"), "mac") == ["old"]
     assert "keep" in run(f"write-back {REGISTRY} --dumps @ --overwrite --take-edits")
-    assert "written" in run(f"provision {REGISTRY} --dumps @/fresh --store @/records")
+    assert "written" in run(f"provision {REGISTRY} --dumps @/fresh --store @/records --follow")
+    assert "keep" in run(f"sync {REGISTRY} --dumps @/fresh")
+
+
+def test_watching_folders(run, opened):
+    folders = "--lease-docs @/leases --system-docs @/systems --settle 0"
+    run(f"watch {REGISTRY} --outbox @/outbox {folders} {VENDORS} --stop-after 1 --keep-versions 1")
+    assert names(read_outbox(opened("outbox"))) == ["printer"]
 
 
 def test_the_compact_archive_live_traffic_and_withdrawn_reservations(run, tmp_path):
