@@ -51,9 +51,9 @@ def read_timed_outbox(outbox: Store) -> DataFrame:
 
 
 def read_latest_export(outbox: Store) -> DataFrame:
-    """The messages of the last tick, which are those to send. No file of an earlier tick is opened."""
+    """The messages of the last tick, which are those to send. No earlier tick is opened, or even listed."""
     with outbox.transaction():
-        return read_timed_outbox(outbox).filter(F.col("tick") == moment(last_tick(outbox)))
+        return outbox.read(_TIMED_OUTBOX, last_write=True).filter(F.col("tick") == moment(last_tick(outbox)))
 
 
 def write_xml_messages(folder: Store, messages: DataFrame) -> None:

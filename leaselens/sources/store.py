@@ -122,12 +122,12 @@ class Store:
         table = self._manifest().tables.get(name)
         return self._paths(table) if table else []
 
-    def read(self, name: str) -> DataFrame:
-        """A table as it is now. Later writes don't disturb the result."""
+    def read(self, name: str, last_write: bool = False) -> DataFrame:
+        """A table as it is now, or just the rows of its ``last_write``. Later writes don't disturb the result."""
         table = self._manifest().tables.get(name)
         if table is None:
             raise LookupError(f"there is no table {name!r} in {self.location}")
-        return table.load(self.spark, f"{self.location}/{name}", self._paths(table))
+        return table.load(self.spark, f"{self.location}/{name}", self._paths(table)[-1 if last_write else 0 :])
 
     def layout(self, name: str) -> Layout:
         """How an existing table lies in its folders."""

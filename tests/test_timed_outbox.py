@@ -25,6 +25,7 @@ def test_old_ticks_are_neither_rewritten_nor_read(registry, store, monkeypatch):
     latest = read_latest_export(store)
     assert "PartitionFilters: [isnotnull(tick" in physical_plan(latest)
     assert (values(latest, "tick"), files_read(latest)) == (TICKS[-1:], 1)
+    assert len(latest.inputFiles()) == 1
     assert sorted(values(read_timed_outbox(store), "tick")) == TICKS
     assert (len(list(Path(store.location).rglob("*.parquet"))), store.unused_folders()) == (len(TICKS), [])
 
