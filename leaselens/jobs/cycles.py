@@ -18,7 +18,10 @@ from leaselens.sources.store import Store
 def collect_responses(
     registry: Store, lease_docs: DataFrame, system_docs: DataFrame, vendors: DataFrame, interface: str = ALL_INTERFACES
 ) -> None:
-    """Collect the lease and system responses that no earlier run took, and publish both as one version."""
+    """Collect the lease and system responses that no earlier run took, and publish both as one version.
+
+    While nothing new lands, no table is written, so a quiet feed doesn't make the registry grow.
+    """
     with registry.step():
         run_together(
             registry.spark,

@@ -38,7 +38,8 @@ def first_deliveries(store: Store, feed: str, documents: DataFrame) -> DataFrame
         ids = scratch_table(ids.join(taken, "doc_id", "left_anti"))
         nearby = documents.filter(within_range_of(ids, "doc_id"))
         documents = lookup(nearby, ids, "doc_id", "left_semi", match_nulls=True)
-    store.log(ledger, ids.dropna())
+    if not store.paths(ledger) or not ids.dropna().isEmpty():
+        store.log(ledger, ids.dropna())
     return documents
 
 

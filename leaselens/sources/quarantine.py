@@ -15,12 +15,12 @@ def quarantine(store: Store, feed: str, rejected: DataFrame) -> None:
 
     Rows are compared only with earlier ones in their own range of ``seq``, or of ``doc_id`` for responses.
     """
-    if store.paths(_table(feed)):
+    if not store.paths(_table(feed)):
+        store.log(_table(feed), rejected.distinct())
+    elif not rejected.isEmpty():
         arrival = "seq" if "seq" in rejected.columns else "doc_id"
         known = read_quarantine(store, feed).filter(within_range_of(rejected, arrival))
         store.log(_table(feed), rejected.select(*known.columns).subtract(known))
-    else:
-        store.log(_table(feed), rejected.distinct())
 
 
 def extend_quarantine(store: Store, feed: str, rejected: DataFrame) -> None:
