@@ -5,7 +5,7 @@ Two ledgers are saved with the tables: ``handled_forms``, so that no form is app
 the registry refuses are quarantined as ``forms``.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime
 from functools import reduce
@@ -16,14 +16,21 @@ from pyspark.sql import functions as F
 
 from leaselens.distributed.joins import lookup
 from leaselens.distributed.ranges import within_range_of
-from leaselens.distributed.scratch import materialize
+from leaselens.distributed.scratch import materialize, scratch_table
 from leaselens.operators import additions, deletions, edits
 from leaselens.operators import forms as actions
-from leaselens.operators.form_batches import EDITED_TABLES, apply_in_order
+from leaselens.operators.form_batches import (
+    EDITED_TABLES,
+    apply_in_order,
+    as_changes,
+    device_references,
+    referenced_devices,
+)
 from leaselens.operators.forms import accepted_forms, is_action, rejected_forms
 from leaselens.operators.groups import group_keys
 from leaselens.operators.keys import FreeKeys
 from leaselens.session import run_together
+from leaselens.sources.device_buckets import bucket_count, patch_buckets
 from leaselens.sources.quarantine import quarantine
 from leaselens.sources.registry import (
     ADDED_ROWS,
@@ -78,6 +85,20 @@ def _touched_tables(forms: DataFrame) -> list[str]:
     return list(compress(EDITED_TABLES, flags))
 
 
+def _devices_to_edit(registry: Store, forms: DataFrame) -> tuple[DataFrame, Callable[[DataFrame], None]]:
+    """The devices to apply the forms to, and how to save them afterwards.
+
+    Out of buckets, only those that the forms refer to are taken, and later put back. The references are
+    written first, so that Spark knows their size and broadcasts them if they are few.
+    """
+    if not bucket_count(registry):
+        return registry.read("devices"), lambda after: save_registry(registry, {"devices": after})
+    references = scratch_table(device_references(forms))
+    before = scratch_table(referenced_devices(registry.read("devices"), references))
+    # A name that is freed and taken again makes two changes.
+    return before, lambda after: patch_buckets(registry, as_changes(before, after), 2 * references.count())
+
+
 def apply_admin_changes(
     registry: Store, forms: DataFrame, as_of: datetime, known_up_to: Mapping[str, int] | None = None
 ) -> None:
@@ -91,13 +112,16 @@ def apply_admin_changes(
         wanted_groups = accepted_forms(pending, actions.ADD_MEMBER).select("group_uid")
         if known_up_to:
             retire_keys(registry, "device_groups", known_up_to["device_groups"] + GROUP_KEY_GAP)
-        free, touched = run_together(
+        free, touched, (devices, save_devices) = run_together(
             registry.spark,
             lambda: free_keys(registry, *EDITED_TABLES, new_links=wanted_groups),
             lambda: _touched_tables(pending),
+            lambda: _devices_to_edit(registry, pending),
         )
-        result = apply_in_order(load_registry(registry), pending, as_of, free, known_up_to)
-        save_registry(registry, {name: result.tables[name] for name in touched})
+        result = apply_in_order(load_registry(registry) | {"devices": devices}, pending, as_of, free, known_up_to)
+        save_registry(registry, {name: result.tables[name] for name in touched if name != "devices"})
+        if "devices" in touched:
+            save_devices(result.tables["devices"])
         _record(registry, result.additions)
         if known_up_to:
             out_of_reach = registry.read("device_groups").filter(F.col("uid") > known_up_to["device_groups"])

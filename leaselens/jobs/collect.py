@@ -27,7 +27,7 @@ from leaselens.operators.leases import (
 from leaselens.operators.status import last_arrivals, merge_status, newer_snapshots
 from leaselens.operators.vendors import awaits_vendor, enrich_vendors
 from leaselens.session import run_together
-from leaselens.sources.device_buckets import devices_by_mac, upsert_devices
+from leaselens.sources.device_buckets import devices_by_mac, hashed_if_few, upsert_devices
 from leaselens.sources.registry import create_registry, free_keys, save_registry
 from leaselens.sources.store import Store
 
@@ -47,11 +47,14 @@ def _upsert_devices(
             lambda: free_keys(registry, "devices")["devices"],
         )
         is_due = is_changed() if vendors is None else is_changed() | awaits_vendor()
-        due = materialize(match_winners(devices_by_mac(registry, winners.count()), winners).filter(is_due))
+        polled = winners.count()
+        matched = match_winners(devices_by_mac(registry, polled), hashed_if_few(registry, winners, polled))
+        due = materialize(matched.filter(is_due))
         changed, added = due.agg(F.count("*"), F.count_if(F.isnull("uid"))).first()
         if changed:
             changes = merge_matched(due, free) if added else renewed_devices(due)
-            upsert_devices(registry, changes if vendors is None else enrich_vendors(changes, vendors), stored + added)
+            changes = changes if vendors is None else enrich_vendors(changes, vendors)
+            upsert_devices(registry, changes, changed, stored + added)
 
 
 def collect_leases(registry: Store, documents: DataFrame, vendors: DataFrame, interface: str = ALL_INTERFACES) -> None:
@@ -75,8 +78,10 @@ def collect_new_responses(
 def collect_firewall_status(registry: Store, documents: DataFrame) -> None:
     """Upsert the stored status of each firewall from system responses. One that lands late displaces no newer one."""
     with registry.transaction():
-        free = free_keys(registry, "firewall_status")["firewall_status"]
         snapshots = intake.admit_latest_snapshots(registry, documents)
+        if snapshots.isEmpty():
+            return
+        free = free_keys(registry, "firewall_status")["firewall_status"]
         noted = registry.read(_STATUS_ARRIVALS) if registry.paths(_STATUS_ARRIVALS) else snapshots.limit(0)
         merged = merge_status(registry.read("firewall_status"), newer_snapshots(snapshots, noted), free)
         registry.replace("firewall_status", merged)

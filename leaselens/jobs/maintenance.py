@@ -3,11 +3,13 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from leaselens.analytics.history import ip_holder_history
 from leaselens.analytics.reservations import withdrawn_reservations
 from leaselens.functions.devices import FRESH_DAYS
-from leaselens.operators.retention import DEFAULT_RETENTION, Retention, purge_devices, purge_memberships
+from leaselens.operators.retention import DEFAULT_RETENTION, Retention, purge_memberships
+from leaselens.sources.device_buckets import keep_devices
 from leaselens.sources.registry import key_marks, save_registry
 from leaselens.sources.store import Store
 
@@ -16,12 +18,19 @@ WITHDRAWN_RESERVATIONS = "withdrawn_reservations"
 
 
 def retention_sweep(registry: Store, as_of: datetime, retention: Retention = DEFAULT_RETENTION) -> None:
-    """Delete the memberships of all expired devices, and those expired devices that may go."""
+    """Delete the memberships of all expired devices, and those expired devices that may go.
+
+    Devices are written only if one of them goes, and nothing is if none has expired.
+    """
     with registry.transaction():
-        key_marks(registry, "devices", "memberships")
         devices, memberships = registry.read("devices"), registry.read("memberships")
-        links = purge_memberships(devices, memberships, as_of, retention)
-        save_registry(registry, {"devices": purge_devices(devices, as_of, retention), "memberships": links})
+        silent = devices.filter(retention.is_expired(as_of))
+        expired, purged = silent.agg(F.count("*"), F.count_if(retention.is_purged(as_of))).first()
+        if expired:
+            key_marks(registry, "devices", "memberships")
+            save_registry(registry, {"memberships": purge_memberships(devices, memberships, as_of, retention)})
+        if purged:
+            keep_devices(registry, ~retention.is_purged(as_of))
 
 
 def write_holder_history(store: Store, leases: DataFrame) -> None:

@@ -70,11 +70,16 @@ def _with_deletion_time(devices: DataFrame, deletions: DataFrame | None) -> Data
     return devices.join(deletions, "device_uid", "left")
 
 
+def static_mac() -> Column:
+    """The MAC that an ``add_static`` form asks for."""
+    return F.concat(F.lit(STATIC_MAC_PREFIX), "display_name")
+
+
 def static_requests(
     devices: DataFrame, forms: DataFrame, as_of: datetime, deletions: DataFrame | None = None
 ) -> DataFrame:
     """The requests for manual devices, dated ``as_of``. The first form gets a free name; others are ``name_taken``."""
-    mac = F.concat(F.lit(STATIC_MAC_PREFIX), "display_name")
+    mac = static_mac()
     wanted = accepted_forms(forms, ADD_STATIC).withColumn("mac_key", folded(mac))
     owners = _with_deletion_time(devices, deletions).select(
         folded("mac").alias("mac_key"), F.col("device_uid").alias("owner"), "deleted_at"

@@ -15,13 +15,16 @@ from pyspark.sql import functions as F
 
 from leaselens.distributed.ordering import with_earlier_max
 from leaselens.distributed.scratch import materialize
+from leaselens.functions.text import folded
 from leaselens.operators import additions, deletions, edits
 from leaselens.operators.forms import (
+    ADD_STATIC,
     DELETE_DHCP,
     DELETE_STATIC,
     EDIT_STATIC,
     SET_DISPLAY_NAME,
     accepted_forms,
+    device_mentions,
     is_action,
 )
 from leaselens.operators.keys import FreeKeys
@@ -92,3 +95,22 @@ def device_deletions(devices: DataFrame, forms: DataFrame) -> DataFrame:
         "current_ip": edits.changed("current_ip", "moved"),
     }
     return deletions.confirmed_device_deletions(requests.withColumns(as_edited))
+
+
+def device_references(forms: DataFrame) -> DataFrame:
+    """What the forms say about devices, each once: a ``uid``, or the ``mac_key`` that a manual device would take."""
+    macs = accepted_forms(forms, ADD_STATIC).select(folded(additions.static_mac()).alias("mac_key"))
+    return device_mentions(forms).select("uid").unionByName(macs, allowMissingColumns=True).distinct()
+
+
+def referenced_devices(devices: DataFrame, references: DataFrame) -> DataFrame:
+    """The devices behind ``device_references``. No other can affect those forms, or be affected by them."""
+    by_key = devices.join(references.select("uid"), "uid", "left_semi")
+    by_mac = devices.join(references.select("mac_key"), folded("mac") == F.col("mac_key"), "left_semi")
+    return by_key.unionByName(by_mac).distinct()
+
+
+def as_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Some devices after a batch of forms, and as ``is_deleted`` the key and MAC of those that it took away."""
+    both = before.select("uid", "mac").join(after.withColumn("is_deleted", F.lit(False)), ["uid", "mac"], "full")
+    return both.fillna(True, ["is_deleted"])

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from leaselens.distributed.ordering import best_per_key
 from leaselens.distributed.scratch import materialize
 from leaselens.functions.addresses import parse_address
-from leaselens.functions.columns import ColumnOrName, descending
+from leaselens.functions.columns import ColumnOrName, descending, holds
 from leaselens.functions.devices import COLLECTED
 from leaselens.functions.text import BLANK, folded, or_blank, stripped
 from leaselens.functions.times import RESERVED, is_reserved, moment, parse_lease_time
@@ -168,16 +168,20 @@ def merge_matched(matched: DataFrame, free: FreeKeys | None = None) -> DataFrame
 
 
 def overlay_devices(devices: DataFrame, changes: DataFrame) -> DataFrame:
-    """The devices with ``mac_key``, where each changed or new row stands in for the one with its MAC.
+    """The devices with ``mac_key``, where each change stands in for the row with its MAC and key, or is a new one.
 
-    A full join keeps the partitions of bucketed devices, which an anti join and a union would not.
+    A change that ``is_deleted`` takes its row away. A full join keeps the partitions of bucketed devices,
+    which an anti join and a union would not.
     """
-    devices, changes = with_mac_key(devices), with_mac_key(changes).select("mac_key", F.struct("*").alias("change"))
-    current = {
-        name: F.when(F.isnull("change"), F.col(name)).otherwise(F.col("change")[name])
-        for name in devices.drop("mac_key").columns
-    }
-    return devices.join(changes, "mac_key", "full").withColumns(current).drop("change")
+    devices, changes = with_mac_key(devices), with_mac_key(changes)
+    change = F.col("change")
+    # Stated as a range, because Spark would shuffle both sides by any key that is compared for equality.
+    is_same = (F.col("mac_key") == change.mac_key) & F.col("uid").between(change.uid, change.uid)
+    joined = devices.join(changes.select(F.struct("*").alias("change")), is_same, "full")
+    if "is_deleted" in changes.columns:
+        joined = joined.filter(~holds(change.is_deleted))
+    current = {name: F.when(change.isNull(), F.col(name)).otherwise(change[name]) for name in devices.columns}
+    return joined.withColumns(current).drop("change")
 
 
 def merge_leases(

@@ -41,6 +41,10 @@ class Retention:
         too_old = (nameless & older_than(self.months)) | (~nameless & older_than(self.named_months))
         return F.isnotnull("lease_time") & too_old & ~is_reserved()
 
+    def is_purged(self, as_of: datetime) -> Column:
+        """Whether a device has expired and may be deleted. Never null."""
+        return self.is_expired(as_of) & (F.isnull("display_name") | F.lit(self.purge_named))
+
 
 DEFAULT_RETENTION = Retention()
 
@@ -70,5 +74,4 @@ def purge_memberships(
 
 def purge_devices(devices: DataFrame, as_of: datetime, retention: Retention = DEFAULT_RETENTION) -> DataFrame:
     """The devices that retention keeps."""
-    may_go = F.isnull("display_name") | F.lit(retention.purge_named)
-    return devices.filter(~(retention.is_expired(as_of) & may_go))
+    return devices.filter(~retention.is_purged(as_of))

@@ -1,6 +1,6 @@
-"""The devices in Spark buckets by folded MAC, so that merging a poll moves only the poll."""
+"""The devices in Spark buckets by folded MAC, so that a poll, a batch of forms or a sweep moves no other device."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from leaselens.operators.leases import overlay_devices, with_mac_key
 from leaselens.sources.store import Store
@@ -11,12 +11,21 @@ DEVICES_PER_BUCKET = 500_000
 # The greatest power of two among the numbers of buckets that Spark allows.
 _MAX_BUCKETS = 1 << 16
 
+# A hash table can't spill, and takes about 25 MB for so many rows.
+_HASHED_PER_BUCKET = 100_000
+
 
 def buckets_for(devices: int) -> int:
     """The buckets for so many devices: a power of two, so a growing registry is dealt anew only when it doubles."""
     return min(2 << (devices // (2 * DEVICES_PER_BUCKET)).bit_length(), _MAX_BUCKETS)
 
 
+def bucket_count(registry: Store) -> int:
+    """How many buckets the stored devices lie in; 0 if they are plain files, or there are none."""
+    with registry.transaction():
+        return registry.layout("devices").buckets if registry.paths("devices") else 0
+
+
 def save_in_buckets(registry: Store, devices: DataFrame, buckets: int) -> None:
     """Replace the stored devices, dealing them into this many buckets."""
     registry.replace("devices", with_mac_key(devices).repartition(buckets, "mac_key"), "mac_key", buckets)
@@ -36,15 +45,34 @@ def devices_by_mac(registry: Store, meeting: int = 0) -> DataFrame:
         return layout.load_buckets(registry.spark, folder)
 
 
-def upsert_devices(registry: Store, changes: DataFrame, total: int) -> None:
-    """Save changed and new devices, which brings the table to ``total`` rows.
+def hashed_if_few(registry: Store, rows: DataFrame, count: int) -> DataFrame:
+    """Up to ``count`` rows with different MACs, for a join with ``devices_by_mac``.
+
+    If each bucket's share of them fits a hash table, the devices stream past it. Otherwise both sides are sorted.
+    """
+    return rows.hint("shuffle_hash") if count < bucket_count(registry) * _HASHED_PER_BUCKET else rows
+
+
+def patch_buckets(registry: Store, changes: DataFrame, count: int) -> None:
+    """Save up to ``count`` changes (see ``overlay_devices``). Each task merges one bucket and writes it as one file."""
+    with registry.transaction():
+        merged = overlay_devices(devices_by_mac(registry), hashed_if_few(registry, changes, count))
+        registry.replace("devices", merged, "mac_key", bucket_count(registry))
+
+
+def upsert_devices(registry: Store, changes: DataFrame, count: int, total: int) -> None:
+    """Save ``count`` changed and new devices, which brings the table to ``total`` rows.
 
-    Each task merges one bucket with its changes and writes it as one file. The stored devices are
-    shuffled only if they have outgrown their buckets, or have none yet.
+    The stored devices are shuffled only if they have outgrown their buckets, or have none yet.
     """
     with registry.transaction():
-        merged, buckets = overlay_devices(devices_by_mac(registry, total), changes), registry.layout("devices").buckets
-        if buckets < buckets_for(total):
-            save_in_buckets(registry, merged, buckets_for(total))
+        if bucket_count(registry) < buckets_for(total):
+            save_in_buckets(registry, overlay_devices(registry.read("devices"), changes), buckets_for(total))
         else:
-            registry.replace("devices", merged, "mac_key", buckets)
+            patch_buckets(registry, changes, count)
+
+
+def keep_devices(registry: Store, stays: Column) -> None:
+    """Delete the devices that don't meet a condition. The others stay in their buckets, without a shuffle."""
+    with registry.transaction():
+        registry.replace("devices", devices_by_mac(registry).filter(stays), "mac_key", bucket_count(registry))

@@ -30,8 +30,7 @@ class Layout:
         """Write conformed rows to a new folder. Rows for buckets should be partitioned like them already."""
         if self.buckets:
             with _catalog_name(rows.sparkSession) as name:
-                writer = rows.write.bucketBy(self.buckets, self.bucket_by).sortBy(self.bucket_by)
-                writer.saveAsTable(name, self.format, path=path)
+                rows.write.bucketBy(self.buckets, self.bucket_by).saveAsTable(name, self.format, path=path)
         elif self.partition_by:
             # Otherwise every task would write a file for every partition. Large partitions are split all the same.
             rows.hint("rebalance", self.partition_by).write.save(path, self.format, partitionBy=self.partition_by)

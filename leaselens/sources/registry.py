@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from leaselens.functions.text import folded
 from leaselens.operators.keys import FreeKeys
 from leaselens.schemas import POINTERS, REGISTRY
-from leaselens.sources.device_buckets import buckets_for, save_in_buckets
+from leaselens.sources.device_buckets import bucket_count, buckets_for, save_in_buckets
 from leaselens.sources.store import Store
 
 # The ledger of keys that forms were given: table_name, uid and form_seq.
@@ -53,7 +53,7 @@ def save_registry(registry: Store, tables: Mapping[str, DataFrame]) -> None:
     with registry.transaction():
         create_registry(registry)
         for name, rows in tables.items():
-            if name == "devices" and registry.paths(name) and (buckets := registry.layout(name).buckets):
+            if name == "devices" and (buckets := bucket_count(registry)):
                 save_in_buckets(registry, rows, buckets)
             else:
                 registry.replace(name, rows)

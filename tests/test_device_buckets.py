@@ -7,12 +7,14 @@ from pathlib import Path
 import pytest
 
 from leaselens.jobs import admin, collect, maintenance, setup
+from leaselens.operators.form_batches import EDITED_TABLES
 from leaselens.operators.forms import combine_forms
 from leaselens.sources import device_buckets
-from leaselens.sources.device_buckets import buckets_for
+from leaselens.sources.device_buckets import buckets_for, save_in_buckets
 from leaselens.sources.quarantine import read_quarantine
 from leaselens.sources.store import Store
-from tests.helpers import AS_OF, entry, physical_plan, table, values
+from leaselens.sources.tables import read_forms
+from tests.helpers import AS_OF, bag, entry, fill_registry, load_tables, physical_plan, table, values
 
 LATER = AS_OF + timedelta(hours=1)
 DEVICES = [{"uid": n, "mac": f"M{n} ", "lease_time": AS_OF, "source": "FW", "vendor": "Acme"} for n in range(1, 21)]
@@ -47,7 +49,8 @@ def steps_after_the_scan(plan):
     return steps
 
 
-def test_a_poll_shuffles_no_device_and_checkpoints_only_the_changes(registry, scattered, monkeypatch):
+@pytest.mark.parametrize(("room", "join"), [(100, "ShuffledHashJoin"), (1, "SortMergeJoin")])
+def test_a_poll_shuffles_no_device_and_checkpoints_only_the_changes(registry, scattered, monkeypatch, room, join):
     def watched(rows, materialize=collect.materialize):
         plans.append(physical_plan(rows))
         checkpointed.append(rows.count())
@@ -55,12 +58,14 @@ def test_a_poll_shuffles_no_device_and_checkpoints_only_the_changes(registry, sc
 
     plans, checkpointed = [], []
     monkeypatch.setattr(collect, "materialize", watched)
+    monkeypatch.setattr(device_buckets, "_HASHED_PER_BUCKET", room)
     with registry.transaction() as change:
         poll(registry, ("m1", "0.0.0.1", LATER), ("m2", "0.0.0.2", AS_OF), ("new", "0.0.0.3", AS_OF))
         plans.append(physical_plan(change.writes["devices"][0]))
 
     for steps in map(steps_after_the_scan, plans):
-        assert "SortMergeJoin" in steps and "Exchange" not in steps
+        assert join in steps and "Exchange" not in steps
+        assert ("Sort" in steps) == (join == "SortMergeJoin")
     assert (checkpointed, bucket_files(registry)) == ([2], 2)
     addresses = dict(registry.read("devices").select("uid", "ip_num").collect())
     assert addresses == dict.fromkeys(range(2, 21)) | {1: 1, 21: 3}
@@ -101,5 +106,55 @@ def test_a_sweep_keeps_the_buckets_and_a_poll_restores_them_after_an_append(spar
     assert values(registry.read("devices").dropna(subset="ip_num"), "ip_num") == [7]
 
 
+def test_stored_devices_that_share_a_mac_are_renewed_one_by_one(spark, store):
+    twins = [{"uid": uid, "mac": "m", "lease_time": time} for uid, time in enumerate([AS_OF, AS_OF, None], start=1)]
+    fill_registry(store, devices=twins)
+    for number in (1, 2):
+        poll(store, ("M", f"0.0.0.{number}", LATER + timedelta(number)))
+        assert sorted(store.read("devices").select("uid", "ip_num").collect()) == [(1, number), (2, number), (3, None)]
+
+
+def test_a_sweep_writes_nothing_until_a_device_expires_and_then_shuffles_none(registry):
+    poll(registry, ("m1", "0.0.0.1", AS_OF + timedelta(40)))
+    version = registry.version
+    maintenance.retention_sweep(registry, AS_OF)
+    assert registry.version == version
+
+    with registry.transaction() as change:
+        maintenance.retention_sweep(registry, AS_OF + timedelta(41))
+        assert "Exchange" not in physical_plan(change.writes["devices"][0])
+    poll(registry, ("m1", "0.0.0.2", AS_OF + timedelta(42)), ("m20", "0.0.0.3", AS_OF + timedelta(42)))
+    assert sorted(registry.read("devices").select("uid", "ip_num").collect()) == [(1, 2), (21, 3)]
+
+
+def test_forms_shuffle_no_bucket_and_can_free_and_take_a_name_in_one_batch(spark, registry):
+    def submit(*forms):
+        batch = combine_forms({"device_changes": table(spark, "device_changes", forms)})
+        admin.apply_admin_changes(registry, batch, AS_OF)
+
+    nas = {"action": "add_static", "display_name": "nas", "ip": "0.0.0.9"}
+    submit(nas | {"seq": 1})
+    submit(nas | {"seq": 2, "display_name": "NAS"})
+    with registry.transaction() as change:
+        renaming = {"seq": 5, "action": "set_display_name", "uid": 2, "display_name": "printer"}
+        submit(nas | {"seq": 3, "action": "delete_static", "uid": 21}, nas | {"seq": 4}, renaming)
+        assert "Exchange" not in steps_after_the_scan(physical_plan(change.writes["devices"][0]))
+
+    names = dict(registry.read("devices").select("uid", "display_name").collect())
+    assert names == dict.fromkeys(range(1, 21)) | {2: "printer", 22: "nas"}
+    assert (values(read_quarantine(registry, "forms"), "seq"), bucket_files(registry)) == ([2], 2)
+
+
+def test_forms_have_the_same_effect_on_buckets_as_on_plain_files(spark, tmp_path, data_dir):
+    given, outcomes = load_tables(data_dir), []
+    for buckets in (0, 4):
+        store = fill_registry(Store(spark, tmp_path / str(buckets)), **{name: given[name] for name in EDITED_TABLES})
+        if buckets:
+            save_in_buckets(store, store.read("devices"), buckets)
+        admin.apply_admin_changes(store, read_forms(spark, data_dir), AS_OF)
+        outcomes.append({name: bag(store.read(name).collect()) for name in store.tables()})
+    assert outcomes[0] == outcomes[1]
+
+
 def test_buckets_double_with_the_registry():
     assert [buckets_for(millions * 10**6) for millions in (0, 3, 5, 9, 1000, 10**6)] == [2, 8, 16, 32, 2048, 65536]

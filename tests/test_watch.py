@@ -47,16 +47,19 @@ def test_settled_files_are_taken_once_and_every_tick_exports(spark, tmp_path):
         land(leases / "1.xml", response(9))
         yield AS_OF
         assert exported() == ["host-1", "host-3"]
-        devices = registry.paths("devices")
+        stored = {name: registry.paths(name) for name in registry.tables()}
         yield AS_OF
-        assert registry.paths("devices") == devices
+        assert {name: registry.paths(name) for name in registry.tables()} == stored
+        version = registry.version
+        yield AS_OF
+        assert registry.version == version
 
     before = {*shared.glob("leaselens-*"), *shared.glob("*/rdd-*")}
     places = {"lease_folder": str(leases), "system_folder": str(systems)}
     watch_folders(registry, outbox, ticks(), **places, vendors=table(spark, "mac_vendors"))
 
     assert {*shared.glob("leaselens-*"), *shared.glob("*/rdd-*")} <= before
-    assert (outbox.version, len(folders(outbox, "outbox")), exported()) == (3, 2, ["host-1", "host-3"])
+    assert (outbox.version, len(folders(outbox, "outbox")), exported()) == (4, 2, ["host-1", "host-3"])
     assert dict(read_quarantine(registry, "lease_docs").select("doc_id", "reject_reason").collect()) == {
         2: "empty_document"
     }
