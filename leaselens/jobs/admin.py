@@ -130,21 +130,27 @@ def apply_admin_changes(
 
 
 def apply_bulk_change(registry: Store, forms: DataFrame, action: str, as_of: datetime) -> None:
-    """Apply only the forms of one action. This needs no ordering, and additions rewrite nothing."""
+    """Apply only the forms of one action. This needs no ordering, and additions rewrite nothing but buckets."""
 
     def free(name: str) -> FreeKeys:
         return free_keys(registry, name)[name]
 
     def save_added(name: str, addition: additions.Addition) -> None:
-        registry.append(name, addition.rows)
+        if name == "devices" and bucket_count(registry):
+            save_devices(addition.appended_to(devices))
+        else:
+            registry.append(name, addition.rows)
         _record(registry, {name: addition})
 
     def save_survivors(**tables: DataFrame) -> None:
         key_marks(registry, *tables)
+        if "devices" in tables:
+            save_devices(tables.pop("devices"))
         save_registry(registry, tables)
 
     with _handling(registry, forms.filter(is_action(action))) as pending:
-        devices, groups, links = map(registry.read, EDITED_TABLES)
+        devices, save_devices = _devices_to_edit(registry, pending)
+        groups, links = registry.read("device_groups"), registry.read("memberships")
         match action:
             case actions.ADD_STATIC:
                 save_added("devices", additions.add_static_devices(devices, pending, as_of, free("devices")))
@@ -153,9 +159,9 @@ def apply_bulk_change(registry: Store, forms: DataFrame, action: str, as_of: dat
             case actions.ADD_MEMBER:
                 save_added("memberships", additions.add_members(links, devices, pending, free("memberships")))
             case actions.EDIT_STATIC:
-                save_registry(registry, {"devices": edits.edit_static_devices(devices, pending, as_of)})
+                save_devices(edits.edit_static_devices(devices, pending, as_of))
             case actions.SET_DISPLAY_NAME:
-                save_registry(registry, {"devices": edits.set_display_names(devices, pending)})
+                save_devices(edits.set_display_names(devices, pending))
             case actions.EDIT_GROUP:
                 registry.replace("device_groups", edits.edit_groups(groups, pending))
             case actions.DELETE_STATIC:

@@ -97,9 +97,8 @@ def test_a_registry_that_outgrows_its_buckets_is_dealt_anew(registry, monkeypatc
 def test_a_sweep_keeps_the_buckets_and_a_poll_restores_them_after_an_append(spark, registry):
     maintenance.retention_sweep(registry, AS_OF)
     assert registry.layout("devices").buckets == 2
-    form = {"seq": 1, "action": "add_static", "display_name": "nas", "ip": "0.0.0.9"}
-    forms = combine_forms({"device_changes": table(spark, "device_changes", [form])})
-    admin.apply_bulk_change(registry, forms, "add_static", AS_OF)
+    registry.append("devices", table(spark, "devices", [{"uid": 21, "mac": "stnas", "lease_time": AS_OF}]))
+    assert registry.layout("devices").buckets == 0
     poll(registry, ("STNAS", "0.0.0.7", LATER))
 
     assert (registry.layout("devices").buckets, registry.read("devices").count()) == (2, 21)
@@ -145,6 +144,20 @@ def test_forms_shuffle_no_bucket_and_can_free_and_take_a_name_in_one_batch(spark
     assert (values(read_quarantine(registry, "forms"), "seq"), bucket_files(registry)) == ([2], 2)
 
 
+def test_forms_of_one_action_keep_the_buckets_and_all_other_devices(spark, registry):
+    steps = [
+        ({"action": "add_static", "display_name": "nas", "ip": "0.0.0.9"}, ["nas"], 21),
+        ({"action": "edit_static", "uid": 21, "display_name": "box", "ip": "0.0.0.8"}, ["box"], 21),
+        ({"action": "set_display_name", "uid": 2, "display_name": "tv"}, ["box", "tv"], 21),
+        ({"action": "delete_static", "uid": 21, "display_name": "box", "ip": "0.0.0.8"}, ["tv"], 20),
+    ]
+    for seq, (form, names, count) in enumerate(steps):
+        forms = combine_forms({"device_changes": table(spark, "device_changes", [form | {"seq": seq}])})
+        admin.apply_bulk_change(registry, forms, form["action"], AS_OF)
+        stored = values(registry.read("devices"), "display_name")
+        assert (sorted(filter(None, stored)), len(stored), registry.layout("devices").buckets) == (names, count, 2)
+
+
 def test_forms_have_the_same_effect_on_buckets_as_on_plain_files(spark, tmp_path, data_dir):
     given, outcomes = load_tables(data_dir), []
     for buckets in (0, 4):
