@@ -1,16 +1,28 @@
 """Embeddings as columns, and as matrices inside tasks."""
 
+from collections.abc import Iterator
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from leaselens.functions.columns import ColumnOrName, holds
+from leaselens.functions.columns import ColumnOrName, column, holds
+from leaselens.llm.arrays import Ragged, from_binary
 
 
 def is_usable(vector: ColumnOrName) -> Column:
     """Whether there is a vector and all its entries are finite numbers."""
-    return holds(F.forall(vector, lambda entry: F.abs(entry.cast("double")) < float("inf")))
+    # Unlike forall, this runs in generated code. A search in vain is null if the vector holds a null.
+    return holds(~F.arrays_overlap(column(vector).cast("array<double>"), F.lit([np.nan, np.inf, -np.inf])))
+
+
+def usable_rows(rows: DataFrame, vector: ColumnOrName) -> DataFrame:
+    """Just the ``vector`` of the rows where it ``is_usable``."""
+    # Filters aren't pushed through a generator, so a computed vector is computed only once.
+    return rows.select(F.explode(F.array(vector)).alias("vector")).filter(is_usable("vector"))
 
 
 def quantized(vector: ColumnOrName, scale: int, offset: int = 0) -> Column:
@@ -24,8 +36,58 @@ def padded(vector: ColumnOrName, width: int) -> Column:
 
 
 def as_matrix(vectors: pa.Array, width: int) -> np.ndarray:
-    """A row for each vector, none of them null or wider than ``width``, filled up with zeros."""
+    """A row for each vector, none of them null or wider than ``width``, filled up with zeros. It may be read-only."""
     entries = vectors.flatten().to_numpy()
+    if len(entries) == len(vectors) * width:
+        return entries.reshape(len(vectors), width)
     matrix = np.zeros((len(vectors), width), entries.dtype)
     matrix[np.arange(width) < vectors.value_lengths().to_numpy()[:, None]] = entries
     return matrix
+
+
+class VectorBytes(NamedTuple):
+    """A lossless form of vectors as bytes: ``width`` entries of one ``kind``, each less the ``base``.
+
+    Spark hashes, shuffles and hands over such a value in one piece, but an array entry by entry.
+    Quantized embeddings also shrink from eight bytes an entry to one or two. Equal vectors have equal bytes.
+    """
+
+    width: int
+    base: np.int64 | np.float64
+    kind: np.dtype
+
+    @classmethod
+    def covering(cls, rows: DataFrame) -> "VectorBytes":
+        """The narrowest form that holds the ``vector`` of all these rows, which must be usable."""
+        size, low, high = F.array_size("vector"), F.array_min("vector"), F.array_max("vector")
+        extremes = rows.agg(F.min(size), F.max(size), F.min(low), F.max(high)).first()
+        shortest, width, lowest, highest = (value or 0 for value in extremes)
+        if shortest < width:
+            lowest, highest = min(lowest, 0), max(highest, 0)
+        if isinstance(rows.schema["vector"].dataType.elementType, IntegralType):
+            return cls(width, np.int64(lowest), np.min_scalar_type(highest - lowest))
+        return cls(width, np.float64(0), np.dtype(np.float64))
+
+    @property
+    def is_integral(self) -> bool:
+        """Whether the entries are integers."""
+        return self.kind != np.float64
+
+    def encode(self, rows: DataFrame) -> DataFrame:
+        """The rows with their ``vector`` as bytes. A shorter one goes on with zeros."""
+
+        def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                # Adding zero turns -0.0 into 0.0.
+                entries = (as_matrix(batch["vector"], self.width) - self.base + 0).astype(self.kind)
+                encoded = Ragged(entries.ravel(), self.width * np.arange(len(batch) + 1)).to_binary()
+                yield batch.set_column(batch.schema.get_field_index("vector"), "vector", encoded)
+
+        uniform = F.col("vector").cast("array<bigint>" if self.is_integral else "array<double>")
+        schema = rows.withColumn("vector", F.lit(None).cast("binary")).schema
+        return rows.withColumn("vector", uniform).mapInArrow(encode_batches, schema)
+
+    def decode(self, vectors: pa.Array) -> np.ndarray:
+        """Inside a task: a row for each encoded vector."""
+        entries = from_binary(vectors, self.kind).values
+        return entries.reshape(len(vectors), self.width).astype(self.base.dtype) + self.base

@@ -7,6 +7,7 @@ dozen, travel between the tasks and the driver.
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from decimal import Decimal
 from fractions import Fraction
 from math import ceil, isqrt
 
@@ -14,14 +15,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
 
 from leaselens.distributed.scratch import scratch_scope, scratch_table
 from leaselens.functions.columns import ColumnOrName, column
 from leaselens.llm.arrays import bounds_of
 from leaselens.llm.memory import use_small_batches
 from leaselens.llm.subspace import TOLERANCE, leading_eigenpairs
-from leaselens.llm.vectors import as_matrix, is_usable, padded
+from leaselens.llm.vectors import VectorBytes, as_matrix, is_usable, usable_rows
 
 _ENTRIES_PER_TASK = 1 << 20
 
@@ -39,10 +39,9 @@ class Centre:
     count: int
     sums: tuple[Fraction, ...]
 
-    def centred(self, vectors: pa.Array) -> np.ndarray:
-        """The vectors less the mean. That is taken off in two parts, so a large common offset costs no digits."""
+    def centred(self, matrix: np.ndarray) -> np.ndarray:
+        """The rows less the mean. That is taken off in two parts, so a large common offset costs no digits."""
         means = [total / self.count for total in self.sums]
-        matrix = as_matrix(vectors, len(means))
         rough = np.array([float(mean) for mean in means]).astype(matrix.dtype)
         return matrix - rough - [float(mean - Fraction(part)) for mean, part in zip(means, rough.tolist(), strict=True)]
 
@@ -90,7 +89,7 @@ class Whitening:
 
         @F.arrow_udf("array<double>")
         def project(vectors: pa.Array) -> pa.Array:
-            coordinates = centre.centred(vectors.drop_null()) @ projection
+            coordinates = centre.centred(as_matrix(vectors.drop_null(), len(centre.sums))) @ projection
             offsets = bounds_of(projection.shape[1] * vectors.is_valid().to_numpy(zero_copy_only=False))
             return pa.ListArray.from_arrays(offsets, coordinates.ravel(), mask=vectors.is_null())
 
@@ -110,7 +109,7 @@ def fit_whitening(rows: DataFrame, vector: ColumnOrName = "vector", components:
         raise ValueError("there must be at least one component")
     use_small_batches(rows.sparkSession)
     with scratch_scope(rows.sparkSession):
-        vectors = _FitList(rows.select(column(vector).alias("vector")).filter(is_usable("vector")))
+        vectors = _FitList(usable_rows(rows, vector))
         dimensions = len(vectors.centre.sums)
         if vectors.centre.count < 2:
             return Whitening(vectors.centre, np.empty((dimensions, 0)), np.empty(0), np.empty(0))
@@ -132,30 +131,42 @@ def fit_whitening(rows: DataFrame, vector: ColumnOrName = "vector", components:
 
 
 class _FitList:
-    """The different vectors, written to the shared folder once and read in every pass."""
+    """The different vectors, written to the shared folder once, as bytes, and read in every pass."""
 
     def __init__(self, vectors: DataFrame) -> None:
-        is_integral = isinstance(vectors.schema["vector"].dataType.elementType, IntegralType)
-        width = vectors.agg(F.max(F.array_size("vector"))).first()[0] or 0
-        uniform = padded("vector", width).cast("array<bigint>" if is_integral else "array<double>")
-        distinct = scratch_table(vectors.select(uniform.alias("vector")).distinct())
-
-        total = F.sum(F.col("col").cast("decimal(28)" if is_integral else "double"))
-        sums = distinct.select(F.posexplode("vector")).groupBy("pos").agg(total).collect()
-        self.centre = Centre(distinct.count(), tuple(Fraction(total) for _, total in sorted(sums)))
-        self._tasks = ceil(self.centre.count * width / _ENTRIES_PER_TASK) or 1
+        self._form = VectorBytes.covering(vectors)
+        distinct = scratch_table(self._form.encode(vectors).distinct())
+        self.centre = Centre(distinct.count(), _sums(distinct, self._form))
+        self._tasks = ceil(self.centre.count * self._form.width / _ENTRIES_PER_TASK) or 1
         self._vectors = distinct.coalesce(self._tasks)
 
     def mean_of(self, block_sum: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
         """One pass: the flat sum of a function over all blocks of centred vectors, divided by their number."""
-        centre, tasks = self.centre, self._tasks
-        partial_sums = _summed(self._vectors, lambda batch: block_sum(centre.centred(batch["vector"])))
+        centre, form, tasks = self.centre, self._form, self._tasks
+        partial_sums = _summed(self._vectors, lambda batch: block_sum(centre.centred(form.decode(batch["vector"]))))
         while tasks > _FAN_IN:
             tasks = ceil(tasks / _FAN_IN)
             partial_sums = _summed(partial_sums.repartition(tasks), lambda batch: _total(batch["sum"].to_pylist()))
         return _total([row.sum for row in partial_sums.collect()]) / centre.count
 
 
+def _sums(vectors: DataFrame, form: VectorBytes) -> tuple[Fraction, ...]:
+    """The sums by dimension of encoded vectors. Integers are added in two halves, neither of which can overflow."""
+
+    def batch_sums(matrix: np.ndarray) -> pa.Array:
+        if not form.is_integral:
+            return pa.array(matrix.sum(axis=0))
+        high, low = (half.sum(axis=0).astype(object) for half in np.divmod(matrix, 2**32))
+        return pa.array(map(Decimal, high * 2**32 + low), pa.decimal128(38))
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch({"pos": np.arange(form.width), "sum": batch_sums(form.decode(batch["vector"]))})
+
+    partial_sums = vectors.mapInArrow(add_up, f"pos bigint, sum {'decimal(38)' if form.is_integral else 'double'}")
+    return tuple(Fraction(total) for _, total in sorted(partial_sums.groupBy("pos").sum("sum").collect()))
+
+
 def _summed(rows: DataFrame, term: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = sum(term(batch) for batch in batches)
