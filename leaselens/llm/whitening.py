@@ -5,6 +5,7 @@ each task centres its rows X and adds up Xᵀ(XQ). Only Q and sums of its shape,
 dozen, travel between the tasks and the driver.
 """
 
+import json
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from decimal import Decimal
@@ -13,7 +14,7 @@ from math import ceil, isqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leaselens.distributed.scratch import scratch_scope, scratch_table
@@ -22,6 +23,7 @@ from leaselens.llm.arrays import bounds_of
 from leaselens.llm.memory import use_small_batches
 from leaselens.llm.subspace import TOLERANCE, leading_eigenpairs
 from leaselens.llm.vectors import VectorBytes, as_matrix, is_usable, usable_rows
+from leaselens.sources import files
 
 _ENTRIES_PER_TASK = 1 << 20
 
@@ -96,6 +98,21 @@ class Whitening:
         # Marked as nondeterministic only so that no filter gets a copy of it.
         return project.asNondeterministic()(centre.fitting(vector))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the fit, without rounding, to a new JSON file. Raises FileExistsError if the name is taken."""
+        centre = {"count": self.centre.count, "sums": [str(total) for total in self.centre.sums]}
+        arrays = {name: getattr(self, name).tolist() for name in ("components", "variances", "explained")}
+        files.publish(spark, path, json.dumps(centre | arrays | {"identity_error": self.identity_error}))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Whitening":
+        """A saved fit, which puts later vectors, such as queries, into the same coordinates as the fitted ones."""
+        saved = json.loads(files.read_text(spark, path))
+        centre = Centre(saved["count"], tuple(map(Fraction, saved["sums"])))
+        variances, explained = np.array(saved["variances"]), np.array(saved["explained"])
+        components = np.reshape(saved["components"], (len(centre.sums), len(variances)))
+        return cls(centre, components, variances, explained, saved["identity_error"])
+
 
 def fit_whitening(rows: DataFrame, vector: ColumnOrName = "vector", components: int = 16) -> Whitening:
     """Fit on each different vector once, so that a crowd of copies doesn't become a component of its own.

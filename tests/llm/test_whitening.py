@@ -7,7 +7,7 @@ import pytest
 
 from leaselens.llm import queries, whitening
 from leaselens.llm.subspace import leading_eigenpairs
-from leaselens.llm.whitening import fit_whitening
+from leaselens.llm.whitening import Whitening, fit_whitening
 from tests.llm.corpus import failing_once, frame, with_extra_columns
 
 SPECTRA = {
@@ -87,6 +87,19 @@ def test_there_are_only_as_many_components_as_directions(spark, vectors, expecte
     assert [point for _, point in sorted(whitened.collect())] == [each and pytest.approx(each) for each in expected]
 
 
+@pytest.mark.parametrize("vectors", [[], [[2**60, 1], [2**60 + 3, 5], [2**60 + 1, -7]]])
+def test_a_saved_fit_gives_later_vectors_the_same_coordinates(spark, tmp_path, vectors):
+    fit, path = fit_whitening(frame(spark, list(zip(vectors)), "vector array<bigint>")), f"{tmp_path}/fit.json"
+    fit.save(spark, path)
+    loaded, later = Whitening.load(spark, path), frame(spark, [([2**60 + 2, 4],)], "vector array<bigint>")
+    before, after = later.select(fit.whiten("vector").alias("before"), loaded.whiten("vector")).first()
+
+    assert loaded.centre == fit.centre and np.array_equal(loaded.components, fit.components)
+    assert after == (pytest.approx(before, rel=1e-14) if vectors else None)
+    with pytest.raises(FileExistsError):
+        fit.save(spark, path)
+
+
 def test_a_deviation_beyond_64_bits_is_null(spark):
     rows = frame(spark, [([-(2**40)],), ([0],), ([2**40],)], "vector array<bigint>")
     assert {row[0] for row in rows.select(fit_whitening(rows).centre.deviation("vector")).collect()} == {0, None}
