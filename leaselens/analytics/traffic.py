@@ -5,9 +5,9 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leaselens.distributed.crowds import running_max
 from leaselens.distributed.joins import lookup
-from leaselens.distributed.ordering import with_earlier_max
-from leaselens.distributed.scratch import materialize, scratch_table
+from leaselens.distributed.scratch import COMPACT, materialize, scratch_table
 from leaselens.functions.addresses import dotted, is_address, parse_address
 from leaselens.functions.columns import descending, holds
 from leaselens.functions.devices import FRESH_DAYS, device_name
@@ -25,11 +25,13 @@ def attribute_traffic(traffic: DataFrame, leases: DataFrame, devices: DataFrame,
     is ``unclaimed``, and an unreadable one is a ``bad_ip``. The holder's ``name`` is the display name that
     its MAC has in the registry, else the hostname of the claim.
 
-    This is an as-of join. Records and claims share one timeline, cut into even blocks, so a busy
-    address is neither handled by one task nor pairs its records with all its claims.
+    This is an as-of join. Records and claims share one timeline, on which a busy address is cut into even
+    blocks, so it is neither handled by one task nor pairs its records with all its claims.
     """
-    claims = lease_claims(leases).union(device_claims(devices))
-    return with_holder(with_strongest_claim(typed_records(traffic), claims), devices, days).drop("ip_num", "claim")
+    # The timeline is read more than once, which would parse both feeds again.
+    records = scratch_table(typed_records(traffic), COMPACT)
+    claims = scratch_table(lease_claims(leases).union(device_claims(devices)), COMPACT)
+    return with_holder(with_strongest_claim(records, claims), devices, days).drop("ip_num", "claim")
 
 
 def typed_records(traffic: DataFrame) -> DataFrame:
@@ -38,9 +40,9 @@ def typed_records(traffic: DataFrame) -> DataFrame:
     return addressed.select("record_id", "seen_at", "bytes", parse_address("address").alias("ip_num"))
 
 
-def lease_claims(leases: DataFrame) -> DataFrame:
+def lease_claims(leases: DataFrame, *passing: str) -> DataFrame:
     """Each lease as a ``claim`` on its ``ip_num``: a struct that is the greater the stronger the claim."""
-    return leases.select("ip_num", _claim("seq", is_lease=True))
+    return leases.select("ip_num", _claim("seq", is_lease=True), *passing)
 
 
 def device_claims(devices: DataFrame) -> DataFrame:
@@ -53,14 +55,31 @@ def _claim(number: str, is_lease: bool) -> Column:
     return F.struct(*rank, folded("mac").alias("mac_key"), "hostname").alias("claim")
 
 
-def with_strongest_claim(records: DataFrame, claims: DataFrame) -> DataFrame:
-    """Give typed records the strongest ``claim`` on their address up to their time. One that they have competes too."""
-    asking = records.withColumns({"time": F.col("seen_at"), "asks": F.lit(True), "number": F.col("record_id")})
-    claiming = claims.selectExpr("*", "claim.lease_time AS time", "false AS asks", "claim.precedence AS number")
-    # A range shuffle samples its input first, which would parse both feeds twice.
-    timeline = scratch_table(asking.unionByName(claiming, allowMissingColumns=True))
-    answered = with_earlier_max(timeline, "ip_num", ["time", "asks", "number"], earlier=F.col("claim")).filter("asks")
-    return answered.select(*records.drop("claim").columns, F.greatest("claim", "earlier").alias("claim"))
+def with_strongest_claim(records: DataFrame, claims: DataFrame, settled: DataFrame | None = None) -> DataFrame:
+    """Give typed records the strongest ``claim`` on their address up to their time. All input is read more than once.
+
+    ``settled`` records have a claim already, and may come in several rows, of which the greatest ``_version``
+    counts. They are returned only if a lease outdoes that claim.
+    """
+    asking, order = records, ["time", "asks", "number"]
+    # A claim travels in pieces, so that its time and number aren't shuffled twice.
+    claim = F.expr("struct(time AS lease_time, is_lease, number AS precedence, mac_key, hostname)")
+    carried = {"claim": F.when(~F.col("asks"), claim)}
+    if settled is not None:
+        versions = settled.select(*records.columns, F.col("claim").alias("before"), descending("_version").alias("age"))
+        asking, order = records.unionByName(versions, allowMissingColumns=True), [*order, "age"]
+        carried |= {"lease": F.when(F.col("is_lease"), claim), "asked": F.expr("IF(asks, struct(time, number), NULL)")}
+
+    asking = asking.withColumnsRenamed({"seen_at": "time", "record_id": "number"}).withColumn("asks", F.lit(True))
+    pieces = claims.select("ip_num", "claim.*", F.lit(False).alias("asks"))
+    claiming = pieces.withColumnsRenamed({"lease_time": "time", "precedence": "number"})
+    timeline = asking.unionByName(claiming, allowMissingColumns=True)
+    answered = running_max(timeline, "ip_num", order, **carried).filter("asks")
+    if settled is not None:
+        is_outdone = "NOT asked <=> struct(time, number) AND NOT greatest(lease, before) <=> before"
+        strongest = F.when(F.isnull("age"), F.col("claim")).otherwise(F.col("lease"))
+        answered = answered.filter(f"age IS NULL OR {is_outdone}").withColumn("claim", strongest)
+    return answered.withColumnsRenamed({"time": "seen_at", "number": "record_id"}).select(*records.columns, "claim")
 
 
 def with_holder(records: DataFrame, devices: DataFrame, days: int = FRESH_DAYS) -> DataFrame:
@@ -75,7 +94,8 @@ def with_holder(records: DataFrame, devices: DataFrame, days: int = FRESH_DAYS)
     )
     holder = {name: F.when(is_held, F.col("claim")[name]) for name in ("lease_time", "mac_key", "hostname")}
     registered = devices.select(folded("mac").alias("mac_key"), F.col("uid").alias("device_uid"), "display_name")
-    return lookup(records.withColumns({"status": status, **holder}), registered, "mac_key", "left").select(
+    matched = lookup(records.withColumn("mac_key", holder["mac_key"]), registered, "mac_key", "left")
+    return matched.withColumns({"status": status, **holder}).select(
         "record_id",
         "seen_at",
         dotted().alias("ip"),

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +14,7 @@ class Layout:
     """A table's ``columns`` with their SQL types, its file ``format``, and the column to ``partition_by``, if any.
 
     A Parquet table may instead lie in ``buckets`` by ``bucket_by``: a text that its files hold beside the columns.
+    Its files are written with the writer's ``options``.
     """
 
     columns: dict[str, str]
@@ -21,6 +22,7 @@ class Layout:
     partition_by: str | None = None
     bucket_by: str | None = None
     buckets: int = 0
+    options: dict[str, str] = field(default_factory=dict)
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """The rows with just the columns that the files hold, cast to their types."""
@@ -28,14 +30,16 @@ class Layout:
 
     def save(self, rows: DataFrame, path: str) -> None:
         """Write conformed rows to a new folder. Rows for buckets should be partitioned like them already."""
+        options = self.options | {"path": path}
         if self.buckets:
             with _catalog_name(rows.sparkSession) as name:
-                rows.write.bucketBy(self.buckets, self.bucket_by).saveAsTable(name, self.format, path=path)
+                rows.write.bucketBy(self.buckets, self.bucket_by).saveAsTable(name, self.format, **options)
         elif self.partition_by:
             # Otherwise every task would write a file for every partition. Large partitions are split all the same.
-            rows.hint("rebalance", self.partition_by).write.save(path, self.format, partitionBy=self.partition_by)
+            balanced = rows.hint("rebalance", self.partition_by)
+            balanced.write.save(format=self.format, partitionBy=self.partition_by, **options)
         else:
-            rows.write.save(path, self.format)
+            rows.write.save(format=self.format, **options)
 
     def load(self, spark: SparkSession, root: str, paths: Sequence[str]) -> DataFrame:
         """The rows in these folders. Those of a partitioned table lie under ``root``, and are named like partitions."""

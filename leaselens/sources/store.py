@@ -142,11 +142,13 @@ class Store:
         with self.transaction() as change:
             change.draft.notes[key] = value
 
-    def create(self, name: str, schema: StructType, format: str = "parquet", partition_by: str | None = None) -> None:
-        """Create an empty table unless it exists. Later writes are cast to this schema."""
+    def create(
+        self, name: str, schema: StructType, format: str = "parquet", partition_by: str | None = None, **options: str
+    ) -> None:
+        """Create an empty table unless it exists. Later writes are cast to this schema, and use these ``options``."""
         with self.transaction() as change:
             columns = {column.name: column.dataType.simpleString() for column in schema}
-            change.draft.tables.setdefault(name, _Table(columns, format, partition_by))
+            change.draft.tables.setdefault(name, _Table(columns, format, partition_by, options=options))
 
     def link(self, name: str, path: str) -> None:
         """Add existing files to a table without copying them. They are only ever read."""

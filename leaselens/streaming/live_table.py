@@ -28,20 +28,23 @@ class LiveTable:
     keys: tuple[str, ...]
     max_parts: int = 16
 
-    def create(self, store: Store, schema: StructType) -> None:
+    def create(self, store: Store, schema: StructType, **options: str) -> None:
         """Create the table unless it exists, so that it can be read before its first batch."""
-        store.create(self.name, StructType(list(schema)).add("_version", "long"))
+        store.create(self.name, StructType(list(schema)).add("_version", "long"), **options)
 
     def follow(self, aggregate: DataFrame, store: Store, schedule: Schedule) -> StreamingQuery:
         """Start keeping the table equal to a streaming aggregate over the same keys, with its state off the heap."""
         with default_settings(aggregate.sparkSession, STATE_SETTINGS):
             return schedule.start(aggregate, lambda changed, _: self.upsert(store, changed), "update")
 
-    def upsert(self, store: Store, changed: DataFrame) -> None:
-        """Make these the current rows of their keys. Repeating a batch writes the same rows, which is harmless."""
+    def upsert(self, store: Store, changed: DataFrame, fold: bool = False) -> None:
+        """Make these the current rows of their keys. Repeating a batch writes the same rows, which is harmless.
+
+        With ``fold``, no superseded row stays in the table.
+        """
         with store.transaction():
             rows = changed.withColumn("_version", F.lit(store.version).cast("long"))
-            if self._is_worth_folding(store):
+            if fold or self._is_worth_folding(store):
                 store.replace(self.name, best_per_key(store.read(self.name).unionByName(rows), self.keys, "_version"))
             else:
                 store.log(self.name, rows)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from leaselens.distributed.ranges import even_cuts, range_conditions
-from leaselens.distributed.scratch import scratch_folder
+from leaselens.distributed.scratch import COMPACT, scratch_folder
 from leaselens.session import run_together
 from leaselens.sources import files
 from leaselens.streaming.runner import Schedule, landing_reader
@@ -52,6 +52,6 @@ def _stage(rows: DataFrame, order: str, instalments: int) -> str:
     ranges = range_conditions(order, even_cuts(rows, order, instalments))
     instalment = F.coalesce(*(F.when(due, number) for number, due in enumerate(ranges)))
     writer = rows.withColumn("instalment", instalment).write.option("parquet.block.size", _ROW_GROUP_BYTES)
-    writer.parquet(f"{folder}/staged", partitionBy="instalment")
+    writer.options(**COMPACT).parquet(f"{folder}/staged", partitionBy="instalment")
     rows.limit(0).write.parquet(f"{folder}/landing")
     return folder

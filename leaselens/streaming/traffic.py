@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from leaselens.analytics.traffic import device_claims, lease_claims, typed_records, with_holder, with_strongest_claim
+from leaselens.distributed.crowds import best_within, crowded_keys
 from leaselens.distributed.joins import lookup
-from leaselens.distributed.scratch import scratch_table
-from leaselens.functions.columns import holds
+from leaselens.distributed.ranges import within_range_of
+from leaselens.distributed.scratch import COMPACT, scratch_table
+from leaselens.functions.addresses import parse_address
 from leaselens.functions.devices import FRESH_DAYS
+from leaselens.functions.text import stripped
 from leaselens.functions.times import moment
 from leaselens.operators.leases import sift_entries
 from leaselens.operators.rejects import rejected_rows
@@ -29,6 +32,12 @@ LIVE_TRAFFIC = LiveTable("live_traffic", ("record_id",))
 
 _CLAIMS = "address_claims"
 
+# Narrowing the stored claims down takes a join, which pays once they are so many times the rows of a batch.
+_LONG_HISTORY = 4
+
+# The times of new claims are broadcast for at most so many groups of addresses. It is prime, to mix the subnets.
+_ADDRESS_GROUPS = 1_048_573
+
 
 def stream_traffic_attribution(
     traffic: DataFrame, entries: DataFrame, store: Store, schedule: Schedule, registry: Store, days: int = FRESH_DAYS
@@ -51,7 +60,11 @@ def stream_traffic_attribution(
 
 def read_live_traffic(store: Store) -> DataFrame:
     """Every record once, with the columns of ``attribute_traffic``."""
-    return LIVE_TRAFFIC.read(store).drop("ip_num", "claim")
+    with store.transaction():
+        rows, parts = store.read(LIVE_TRAFFIC.name).drop("claim"), store.paths(LIVE_TRAFFIC.name)
+    if len(parts) > 1:
+        rows = best_within(rows, "ip_num", crowded_keys(rows, "ip_num"), ["record_id"], "_version")
+    return rows.drop("ip_num", "_version")
 
 
 def attribute_batch(
@@ -59,39 +72,64 @@ def attribute_batch(
 ) -> None:
     """Take in one batch of records and text lease entries. Taking it again changes no value."""
     with store.step():
-        records, new_claims = run_together(
-            store.spark,
-            lambda: scratch_table(typed_records(traffic).dropDuplicates(["record_id"])),
-            lambda: _take_claims(store, entries),
+        (records, count), new_claims = run_together(
+            store.spark, lambda: _distinct_records(traffic), lambda: _take_claims(store, entries)
         )
-        standing = device_claims(devices)
-        if store.paths(_CLAIMS):
-            standing = standing.union(store.read(_CLAIMS))
-        claims = _claims_around(records, standing).union(new_claims)
+        claims = new_claims.union(_standing_claims(store, devices, records, count)) if count else new_claims
+        contested, has_moved = None, False
+        if store.paths(LIVE_TRAFFIC.name):
+            stored = store.read(LIVE_TRAFFIC.name)
+            contested = _contested_records(stored, new_claims)
+            if count and not (nearby := stored.filter(within_range_of(records, "record_id"))).isEmpty():
+                has_moved = _has_moved(nearby, records)
+                contested = contested and scratch_table(contested.join(records, "record_id", "left_anti"), COMPACT)
+
+        changed = with_holder(with_strongest_claim(records, claims, contested), devices, days)
+        LIVE_TRAFFIC.create(store, changed.schema, **COMPACT)
+        # A record's rows meet by address and time, so none may stay behind where the record no longer is.
+        LIVE_TRAFFIC.upsert(store, changed, fold=has_moved)
 
-        asking = records.withColumn("is_new", F.lit(True))
-        contested = _contested_records(store, new_claims, records).withColumn("before", F.col("claim"))
-        answered = with_strongest_claim(asking.unionByName(contested, allowMissingColumns=True), claims)
-        changed = answered.filter(F.col("is_new") | ~F.col("claim").eqNullSafe(F.col("before")))
-        LIVE_TRAFFIC.upsert(store, with_holder(changed, devices, days))
+
+def _distinct_records(traffic: DataFrame) -> tuple[DataFrame, int]:
+    """The typed records, each once, and their number. Unless one is repeated, only their ids are shuffled."""
+    records = scratch_table(typed_records(traffic), COMPACT)
+    count, repeated = records.groupBy("record_id").count().agg(F.count("*"), F.count_if(F.col("count") > 1)).first()
+    return scratch_table(records.dropDuplicates(["record_id"]), COMPACT) if repeated else records, count
 
 
 def _take_claims(store: Store, entries: DataFrame) -> DataFrame:
     """Keep and return the entries' claims that can change anything. Most only repeat a lease of an earlier poll."""
-    sifted = scratch_table(sift_entries(entries))
-    quarantine(store, "raw_leases", rejected_rows(sifted))
-    by_time = lease_claims(sifted.filter(F.isnull("rejected"))).groupBy("ip_num", "claim.lease_time")
-    claims = by_time.agg(F.max("claim").alias("claim")).select("ip_num", "claim")
+    # With its address read beforehand, an entry is parsed only on the way that it takes through ``best_within``.
+    addressed = entries.withColumn("address", stripped("ip")).withColumn("address", parse_address("address"))
+    sifted = sift_entries(addressed).withColumn("ip_num", F.col("address"))
+    offers = lease_claims(sifted, "rejected").select("ip_num", "claim.*", "rejected").drop("is_lease")
+    offers = offers.withColumn("is_known", F.lit(False))
     if store.paths(_CLAIMS):
-        # Narrowing the stored claims first lets Spark broadcast the batch instead of shuffling the history.
-        outdoes = F.expr("known_ip = ip_num AND known.lease_time = claim.lease_time AND known >= claim")
-        rivals = store.read(_CLAIMS).toDF("known_ip", "known").join(claims, outdoes, "left_semi")
-        claims = claims.join(rivals, outdoes, "left_anti")
-    claims = scratch_table(claims)
+        rivals = store.read(_CLAIMS).selectExpr("ip_num", "claim.lease_time", "claim.precedence", "true AS is_known")
+        if rivals.count() > _LONG_HISTORY * entries.count():
+            times = scratch_table(offers.select("ip_num", "lease_time"), COMPACT)
+            rivals = scratch_table(rivals.join(times, times.columns, "left_semi"), COMPACT)
+        offers = offers.unionByName(rivals, allowMissingColumns=True)
+
+    crowded, rank = crowded_keys(addressed, "address"), ("precedence", "is_known", "mac_key", "hostname")
+    best = best_within(offers, "ip_num", crowded, ["lease_time", "rejected"], *rank)
+    taken = scratch_table(best.filter("NOT is_known"), COMPACT)
+    quarantine(store, "raw_leases", rejected_rows(taken).drop("address"))
+    claim = "struct(lease_time, true AS is_lease, precedence, mac_key, hostname) AS claim"
+    claims = taken.filter(F.isnull("rejected")).selectExpr("ip_num", claim)
+    store.create(_CLAIMS, claims.schema, **COMPACT)
     store.log(_CLAIMS, claims)
     return claims
 
 
+def _standing_claims(store: Store, devices: DataFrame, records: DataFrame, count: int) -> DataFrame:
+    """The claims of the devices and of earlier batches: at least those that can win one of these ``count`` records."""
+    claims = device_claims(devices)
+    if store.paths(_CLAIMS):
+        claims = claims.union(store.read(_CLAIMS))
+    return scratch_table(_claims_around(records, claims), COMPACT) if claims.count() > _LONG_HISTORY * count else claims
+
+
 def _claims_around(records: DataFrame, claims: DataFrame) -> DataFrame:
     """The claims that can win one of the records: on each address, those among its records and the last before."""
     spans = records.groupBy("ip_num").agg(F.min("seen_at").alias("first"), F.max("seen_at").alias("last"))
@@ -100,17 +138,20 @@ def _claims_around(records: DataFrame, claims: DataFrame) -> DataFrame:
     return by_time.agg(F.max("claim").alias("claim")).select("ip_num", "claim")
 
 
-def _contested_records(store: Store, new_claims: DataFrame, landed: DataFrame) -> DataFrame:
-    """The stored records, with their claims, that a new claim may win. Those that landed again are left out."""
-    earliest = new_claims.agg(F.min("claim.lease_time")).first()[0] if store.paths(LIVE_TRAFFIC.name) else None
+def _contested_records(stored: DataFrame, new_claims: DataFrame) -> DataFrame | None:
+    """All stored rows of the records that a new claim may win, found without a shuffle. None without new claims."""
+    earliest = new_claims.agg(F.min("claim.lease_time")).first()[0]
     if earliest is None:
-        return landed.limit(0).withColumn("claim", F.lit(None).cast(new_claims.schema["claim"].dataType))
-    spans = new_claims.groupBy("ip_num").agg(F.min("claim.lease_time").alias("first"), F.max("claim").alias("best"))
-
-    def within_reach(stored: DataFrame) -> DataFrame:
-        # The plain time lets the scan skip the parts that hold only older records.
-        recent = stored.filter(F.col("seen_at") >= moment(earliest))
-        return lookup(recent, spans, "ip_num").filter(F.col("seen_at") >= F.col("first"))
-
-    contested = LIVE_TRAFFIC.read(store, within_reach).filter(~holds(F.col("claim") >= F.col("best")))
-    return contested.join(landed, "record_id", "left_anti").select(*landed.columns, "claim")
+        return None
+    group = F.pmod("ip_num", F.lit(_ADDRESS_GROUPS))
+    starts = scratch_table(new_claims.groupBy(group.alias("group")).agg(F.min("claim.lease_time").alias("first")))
+    # The plain time lets the scan skip the parts that hold only older records.
+    recent = stored.filter(F.col("seen_at") >= moment(earliest)).withColumn("group", group)
+    return recent.join(F.broadcast(starts), "group").filter(F.col("seen_at") >= F.col("first")).select(*stored.columns)
+
+
+def _has_moved(stored: DataFrame, landed: DataFrame) -> bool:
+    """Whether a stored record has landed again with another address or time."""
+    place = F.struct("ip_num", "seen_at")
+    both = stored.select("record_id", place.alias("was")).join(landed, "record_id")
+    return not both.filter(~F.col("was").eqNullSafe(place)).isEmpty()
