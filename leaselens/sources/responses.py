@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from leaselens.distributed.batches import map_texts, use_small_batches
 from leaselens.distributed.scratch import scratch_table
 from leaselens.functions.columns import ColumnOrName
 from leaselens.functions.text import stripped
@@ -126,7 +127,7 @@ def _parsed(xml: Column, layout: Layout) -> Column:
 
     @F.arrow_udf(f"elements array<struct<{fields}>>, defect string")
     def parse_documents(documents: pa.Array) -> pa.Array:
-        return pa.array([_parse(document, layout) for document in documents.to_pylist()], result)
+        return map_texts(documents, lambda document: _parse(document, layout), result)
 
     # Marked as nondeterministic only so that no filter gets a copy of the parser.
     return parse_documents.asNondeterministic()(xml.cast("binary"))
@@ -138,6 +139,7 @@ def split_responses(documents: DataFrame, layout: Layout) -> DataFrame:
     Elements are known by their local names, in any namespace. A column has all text that stands
     directly in its child, and is null if the child is missing. Only unusable documents keep their ``xml``.
     """
+    use_small_batches(documents.sparkSession)
     documents = opened(documents)
     passing = documents.drop("doc_id", "xml").columns
     reason = F.when(F.isnull("doc_id"), "missing_doc_id").otherwise(F.col("parsed.defect"))
