@@ -53,7 +53,8 @@ def list_response_files(spark: SparkSession, folder: str, min_age: timedelta | N
     listing = list_files(spark, folder, ".xml")
     if min_age:
         listing = listing.filter(F.col("modified_at") <= datetime.now(timezone.utc) - min_age)
-    return listing.select(*_delivery("file_path", "modified_at"), "file_path", "file_size")
+    # Finding the new documents takes several passes, each of which would parse every name again.
+    return scratch_table(listing.select(*_delivery("file_path", "modified_at"), "file_path", "file_size"))
 
 
 def opened(documents: DataFrame) -> DataFrame:
