@@ -6,8 +6,9 @@ import pyarrow as pa
 import pytest
 
 from leaselens.distributed.batches import map_texts
+from leaselens.jobs import collect
 from leaselens.sources import responses
-from tests.helpers import AS_OF, table
+from tests.helpers import AS_OF, fill_registry, table
 
 RESPONSES, PADDING = 120, 100_000
 
@@ -45,3 +46,8 @@ def test_a_large_batch_never_becomes_python_objects_at_once():
 
 def test_responses_are_read_in_small_batches(feed, only_small_batches):
     assert responses.read_leases(feed).count() == RESPONSES
+
+
+def test_leases_are_collected_in_small_batches(spark, store, feed, only_small_batches):
+    collect.collect_leases(fill_registry(store), feed, table(spark, "mac_vendors"))
+    assert store.read("devices").count() == RESPONSES
