@@ -51,3 +51,10 @@ def test_responses_are_read_in_small_batches(feed, only_small_batches):
 def test_leases_are_collected_in_small_batches(spark, store, feed, only_small_batches):
     collect.collect_leases(fill_registry(store), feed, table(spark, "mac_vendors"))
     assert store.read("devices").count() == RESPONSES
+
+
+def test_responses_that_no_run_took_are_collected_in_small_batches(spark, store, feed, only_small_batches):
+    vendors = table(spark, "mac_vendors")
+    collect.collect_new_responses(fill_registry(store), feed.filter("doc_id = 0"), vendors)
+    collect.collect_new_responses(store, feed, vendors)
+    assert store.read("devices").count() == RESPONSES
