@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leaselens.distributed.ordering import best_per_key, with_earlier_max
+from leaselens.distributed.scratch import COMPACT, scratch_table
 from leaselens.functions.columns import ColumnOrName, holds
 
 # A key with fewer rows is never worth the extra jobs.
@@ -19,11 +20,23 @@ _SAMPLED_SHARE = 0.01
 
 def crowded_keys(rows: DataFrame, key: str) -> list:
     """The keys, null included, that by a sample overfill a shuffle partition. They are fewer than the partitions."""
+    return crowds_and_size(rows, key)[0]
+
+
+def crowds_and_size(rows: DataFrame, key: str) -> tuple[list, float]:
+    """The ``crowded_keys``, and about how many rows there are by the same sample. A few rows may count as none."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sizes = rows.select(key).sample(_SAMPLED_SHARE, seed=0).rollup(key).agg(F.count("*").alias("size"), F.grouping(key))
     largest = sizes.orderBy(F.desc("size")).take(partitions + 1)
-    most = max(_LEAST_CROWD * _SAMPLED_SHARE, largest[0]["size"] / partitions if largest else 0)
-    return [value for value, size, is_total in largest if size > most and not is_total]
+    sampled = largest[0]["size"] if largest else 0
+    most = max(_LEAST_CROWD * _SAMPLED_SHARE, sampled / partitions)
+    return [value for value, size, is_total in largest if size > most and not is_total], sampled / _SAMPLED_SHARE
+
+
+def is_crowded(key: str, crowded: Sequence) -> Column:
+    """Whether a row's key is one of the ``crowded``. Never null."""
+    listed = holds(F.col(key).isin([value for value in crowded if value is not None]))
+    return listed | F.isnull(key) if None in crowded else listed
 
 
 def running_max(rows: DataFrame, key: str, order: Sequence[str], **values: Column) -> DataFrame:
@@ -34,7 +47,8 @@ def running_max(rows: DataFrame, key: str, order: Sequence[str], **values: Colum
         key,
         crowded_keys(rows, key),
         lambda whole: whole.withColumns({name: F.max(value).over(earlier) for name, value in values.items()}),
-        lambda crowds: with_earlier_max(crowds, key, order, **values),
+        # A range shuffle reads its input twice, which would pick the crowds out of all rows twice.
+        lambda crowds: with_earlier_max(scratch_table(crowds, COMPACT), key, order, **values),
     )
 
 
@@ -54,8 +68,6 @@ def _apart(
     for_whole_keys: Callable[[DataFrame], DataFrame],
     for_crowds: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    is_crowded = holds(F.col(key).isin([value for value in crowded if value is not None]))
-    if None in crowded:
-        is_crowded |= F.isnull(key)
-    result = for_whole_keys(rows.filter(~is_crowded).repartition(key))
-    return result.unionByName(for_crowds(rows.filter(is_crowded))) if crowded else result
+    in_crowd = is_crowded(key, crowded)
+    result = for_whole_keys(rows.filter(~in_crowd).repartition(key))
+    return result.unionByName(for_crowds(rows.filter(in_crowd))) if crowded else result

@@ -6,14 +6,13 @@ won it. A record's claim can only get stronger. So a correction needs just the n
 result depends neither on the order of the batches nor on where they are cut.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from leaselens.analytics.traffic import device_claims, lease_claims, typed_records, with_holder, with_strongest_claim
-from leaselens.distributed.crowds import best_within, crowded_keys
+from leaselens.distributed.crowds import best_within, crowded_keys, crowds_and_size, is_crowded
 from leaselens.distributed.joins import lookup
-from leaselens.distributed.ranges import within_range_of
 from leaselens.distributed.scratch import COMPACT, scratch_table
 from leaselens.functions.addresses import parse_address
 from leaselens.functions.devices import FRESH_DAYS
@@ -63,8 +62,11 @@ def read_live_traffic(store: Store) -> DataFrame:
     with store.transaction():
         rows, parts = store.read(LIVE_TRAFFIC.name).drop("claim"), store.paths(LIVE_TRAFFIC.name)
     if len(parts) > 1:
-        rows = best_within(rows, "ip_num", crowded_keys(rows, "ip_num"), ["record_id"], "_version")
-    return rows.drop("ip_num", "_version")
+        # A record has few rows, so dealing a crowded address out by record leaves no crowd to scan for apart.
+        is_busy = is_crowded("ip_num", crowded_keys(rows, "ip_num"))
+        place = F.when(is_busy, F.col("record_id")).otherwise(F.col("ip_num"))
+        rows = best_within(rows.withColumn("place", place), "place", [], ["ip_num", "record_id"], "_version")
+    return rows.drop("place", "ip_num", "_version")
 
 
 def attribute_batch(
@@ -72,15 +74,16 @@ def attribute_batch(
 ) -> None:
     """Take in one batch of records and text lease entries. Taking it again changes no value."""
     with store.step():
-        (records, count), new_claims = run_together(
-            store.spark, lambda: _distinct_records(traffic), lambda: _take_claims(store, entries)
+        history = store.read(_CLAIMS).count() if store.paths(_CLAIMS) else 0
+        (records, count, is_nearby), new_claims = run_together(
+            store.spark, lambda: _distinct_records(traffic), lambda: _take_claims(store, entries, history)
         )
-        claims = new_claims.union(_standing_claims(store, devices, records, count)) if count else new_claims
+        claims = new_claims.union(_standing_claims(store, devices, history, records, count)) if count else new_claims
         contested, has_moved = None, False
         if store.paths(LIVE_TRAFFIC.name):
             stored = store.read(LIVE_TRAFFIC.name)
             contested = _contested_records(stored, new_claims)
-            if count and not (nearby := stored.filter(within_range_of(records, "record_id"))).isEmpty():
+            if count and not (nearby := stored.filter(is_nearby)).isEmpty():
                 has_moved = _has_moved(nearby, records)
                 contested = contested and scratch_table(contested.join(records, "record_id", "left_anti"), COMPACT)
 
@@ -90,31 +93,39 @@ def attribute_batch(
         LIVE_TRAFFIC.upsert(store, changed, fold=has_moved)
 
 
-def _distinct_records(traffic: DataFrame) -> tuple[DataFrame, int]:
-    """The typed records, each once, and their number. Unless one is repeated, only their ids are shuffled."""
+def _distinct_records(traffic: DataFrame) -> tuple[DataFrame, int, Column]:
+    """The typed records, each once, their number, and their range of ids. Without repeats, only ids are shuffled."""
     records = scratch_table(typed_records(traffic), COMPACT)
-    count, repeated = records.groupBy("record_id").count().agg(F.count("*"), F.count_if(F.col("count") > 1)).first()
-    return scratch_table(records.dropDuplicates(["record_id"]), COMPACT) if repeated else records, count
+    facts = F.count("*"), F.count_if(F.col("count") > 1), F.min("record_id"), F.max("record_id")
+    count, repeated, lowest, highest = records.groupBy("record_id").count().agg(*facts).first()
+    if repeated:
+        records = scratch_table(records.dropDuplicates(["record_id"]), COMPACT)
+    return records, count, F.col("record_id").between(lowest, highest) | F.isnull("record_id")
 
 
-def _take_claims(store: Store, entries: DataFrame) -> DataFrame:
-    """Keep and return the entries' claims that can change anything. Most only repeat a lease of an earlier poll."""
+def _take_claims(store: Store, entries: DataFrame, history: int) -> DataFrame:
+    """Keep and return the entries' claims that can change anything, given the number of claims in the ``history``.
+
+    Most entries only repeat a lease of an earlier poll.
+    """
     # With its address read beforehand, an entry is parsed only on the way that it takes through ``best_within``.
     addressed = entries.withColumn("address", stripped("ip")).withColumn("address", parse_address("address"))
     sifted = sift_entries(addressed).withColumn("ip_num", F.col("address"))
     offers = lease_claims(sifted, "rejected").select("ip_num", "claim.*", "rejected").drop("is_lease")
     offers = offers.withColumn("is_known", F.lit(False))
-    if store.paths(_CLAIMS):
+    crowded, size = crowds_and_size(addressed, "address")
+    if history:
         rivals = store.read(_CLAIMS).selectExpr("ip_num", "claim.lease_time", "claim.precedence", "true AS is_known")
-        if rivals.count() > _LONG_HISTORY * entries.count():
+        if history > _LONG_HISTORY * size:
             times = scratch_table(offers.select("ip_num", "lease_time"), COMPACT)
             rivals = scratch_table(rivals.join(times, times.columns, "left_semi"), COMPACT)
         offers = offers.unionByName(rivals, allowMissingColumns=True)
 
-    crowded, rank = crowded_keys(addressed, "address"), ("precedence", "is_known", "mac_key", "hostname")
+    rank = "precedence", "is_known", "mac_key", "hostname"
     best = best_within(offers, "ip_num", crowded, ["lease_time", "rejected"], *rank)
     taken = scratch_table(best.filter("NOT is_known"), COMPACT)
-    quarantine(store, "raw_leases", rejected_rows(taken).drop("address"))
+    # The quarantine reads its rows several times, and they are few among the claims.
+    quarantine(store, "raw_leases", scratch_table(rejected_rows(taken).drop("address")))
     claim = "struct(lease_time, true AS is_lease, precedence, mac_key, hostname) AS claim"
     claims = taken.filter(F.isnull("rejected")).selectExpr("ip_num", claim)
     store.create(_CLAIMS, claims.schema, **COMPACT)
@@ -122,12 +133,13 @@ def _take_claims(store: Store, entries: DataFrame) -> DataFrame:
     return claims
 
 
-def _standing_claims(store: Store, devices: DataFrame, records: DataFrame, count: int) -> DataFrame:
+def _standing_claims(store: Store, devices: DataFrame, history: int, records: DataFrame, count: int) -> DataFrame:
     """The claims of the devices and of earlier batches: at least those that can win one of these ``count`` records."""
     claims = device_claims(devices)
-    if store.paths(_CLAIMS):
+    is_long = history > _LONG_HISTORY * count or history + claims.count() > _LONG_HISTORY * count
+    if history:
         claims = claims.union(store.read(_CLAIMS))
-    return scratch_table(_claims_around(records, claims), COMPACT) if claims.count() > _LONG_HISTORY * count else claims
+    return scratch_table(_claims_around(records, claims), COMPACT) if is_long else claims
 
 
 def _claims_around(records: DataFrame, claims: DataFrame) -> DataFrame:
@@ -140,11 +152,11 @@ def _claims_around(records: DataFrame, claims: DataFrame) -> DataFrame:
 
 def _contested_records(stored: DataFrame, new_claims: DataFrame) -> DataFrame | None:
     """All stored rows of the records that a new claim may win, found without a shuffle. None without new claims."""
-    earliest = new_claims.agg(F.min("claim.lease_time")).first()[0]
-    if earliest is None:
-        return None
     group = F.pmod("ip_num", F.lit(_ADDRESS_GROUPS))
     starts = scratch_table(new_claims.groupBy(group.alias("group")).agg(F.min("claim.lease_time").alias("first")))
+    earliest = starts.agg(F.min("first")).first()[0]
+    if earliest is None:
+        return None
     # The plain time lets the scan skip the parts that hold only older records.
     recent = stored.filter(F.col("seen_at") >= moment(earliest)).withColumn("group", group)
     return recent.join(F.broadcast(starts), "group").filter(F.col("seen_at") >= F.col("first")).select(*stored.columns)

@@ -115,6 +115,17 @@ def files_read(frame):
     return frame._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numFiles").value()
 
 
+def tally(frame):
+    """The same rows, behind a source that no filter reaches into, and an accumulator of how many were read."""
+    read = frame.sparkSession.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    return frame.sparkSession.createDataFrame(frame.rdd.map(counted), frame.schema), read
+
+
 def physical_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 

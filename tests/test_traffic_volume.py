@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from leaselens.analytics.traffic import lease_claims, typed_records, with_strongest_claim
 from leaselens.distributed.crowds import best_within, crowded_keys, running_max
 from leaselens.distributed.ordering import best_per_key
-from leaselens.streaming.traffic import attribute_batch, read_live_traffic
-from tests.helpers import AS_OF, address, bag, entry, leases, physical_plan, table, values
+from leaselens.sources.quarantine import read_quarantine
+from leaselens.streaming.traffic import LIVE_TRAFFIC, attribute_batch, read_live_traffic
+from tests.helpers import AS_OF, address, bag, entry, leases, physical_plan, table, tally, values
 
 HOUR = timedelta(hours=1)
 
@@ -42,6 +43,43 @@ def test_only_a_stronger_lease_corrects_a_record_where_it_last_landed(store):
     assert after(entries=[entry(3, "weak", "10.0.0.2", AS_OF - 2 * HOUR)], devices=[device]) == [("10.0.0.2", "strong")]
 
 
+def test_a_batch_reads_its_records_once_and_its_entries_twice(spark, store):
+    take(store, entries=[entry(seq, "aa", "10.0.0.1", AS_OF - seq * HOUR) for seq in range(3)])
+    landed = [entry(seq, "bb", "10.0.0.2", AS_OF - seq * HOUR) for seq in range(3, 2003)]
+    entries, entries_read = tally(table(spark, "raw_leases", landed))
+    records, records_read = tally(table(spark, "traffic", [{"record_id": 1, "seen_at": AS_OF, "src_ip": "10.0.0.1"}]))
+    attribute_batch(store, records, entries, table(spark, "devices"))
+    assert (records_read.value, entries_read.value) == (1, 2 * len(landed))
+    assert values(read_live_traffic(store), "mac_key") == ["aa"]
+
+
+def test_empty_batches_repeats_and_missing_values_leave_each_row_once(store):
+    records = [{"record_id": 1, "seen_at": AS_OF, "src_ip": "10.0.0.1"}, {"record_id": 2, "seen_at": AS_OF}]
+    bad = [entry(1, "aa", None, AS_OF), entry(2, "bb", "10.0.0.256", AS_OF)]
+    take(store)
+    take(store, records * 2, bad * 2)
+    take(store, records, [*bad, entry(3, None, "10.0.0.1", None)])
+    found = read_live_traffic(store).select("record_id", "status", "mac_key")
+    assert sorted(found.collect()) == [(1, "held", "blank"), (2, "bad_ip", None)]
+    assert sorted(values(read_quarantine(store, "raw_leases"), "reject_reason")) == ["bad_ip", "missing_ip"]
+
+
+def test_live_records_of_busy_and_missing_addresses_are_read_in_one_scan(spark, store):
+    sender = "CASE WHEN id % 5 < 2 THEN NULL WHEN id % 5 < 4 THEN 7 ELSE id END AS ip_num"
+    records = spark.range(60_000).selectExpr("id AS record_id", sender, "'first' AS name")
+    LIVE_TRAFFIC.upsert(store, records)
+    LIVE_TRAFFIC.upsert(store, records.filter("record_id % 3 = 0").withColumn("name", F.lit("corrected")))
+    current = read_live_traffic(store)
+    assert physical_plan(current).count("FileScan") == 1
+    assert bag(current.collect()) == bag((number, "first" if number % 3 else "corrected") for number in range(60_000))
+
+
+def test_crowds_are_picked_out_of_the_rows_once(spark):
+    rows, read = tally(spark.range(60_000).selectExpr("IF(id % 2 = 0, -1, id) AS key", "id"))
+    assert running_max(rows, "key", ["id"], most=F.col("id")).agg(F.count("most")).first()[0] == 29_999
+    assert read.value == 3 * 60_000
+
+
 def test_crowded_keys_are_found_and_change_no_result(spark, scattered):
     key = "CASE WHEN id % 5 < 2 THEN NULL WHEN id % 5 < 4 THEN -1 ELSE id % 101 END AS key"
     rows = spark.range(60_000).selectExpr(key, "id", "hash(id) AS value", "id % 7 AS kind")
