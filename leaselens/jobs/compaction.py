compact_lease_archive: read each range of entries fewer times

Symptom: Each range was shuffled twice before it was parsed, and its ledger rows and parsed entries were read back three to five times.
Evidence: On 2.5 million entries the query read 29,641,763 rows in 22 Parquet scans. The event log shows 392 of 1,008 shuffled MB in the join with the due entries and the removal of copies, and the parsed range rescanned for its few rejects.
Fix: A range leaves out what is already taken, normally next to nothing, instead of joining all that is due. Copies are removed only if the ledger pass saw a repeated seq, and rejects are picked out once.
Effect: at 1 GB of input CPU 1296 -> 1116 s, shuffle 7.51 -> 5.26 GB, spill 0.00 -> 0.00 GB, read 4.46 -> 4.06 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 464 -> 336 MB; at 6 GB of input CPU 5655 -> 4399 s, shuffle 56.77 -> 31.44 GB, spill 0.00 -> 0.00 GB, read 26.79 -> 24.34 GB, longest task 13 -> 22 s, peak JVM execution memory of a task 370 -> 537 MB; with hot keys, at 1 GB of input CPU 1159 -> 1170 s, shuffle 7.42 -> 5.39 GB, spill 0.00 -> 0.00 GB, read 4.39 -> 3.99 GB, longest task 10 -> 15 s, peak JVM execution memory of a task 397 -> 369 MB.

@@ -37,35 +37,49 @@ def compact_leases(archive: Store, landed: DataFrame, instalments: int = 1, stop
     """
     COMPACT_LEASES.create(archive, single_sightings(sift_entries(landed)).schema)
     with scratch_scope(archive.spark):
-        waiting = materialize(_not_taken(archive, materialize(_ledger_of(landed))))
+        waiting = materialize(_ledger_of(landed))
+        if archive.paths(_LEDGER):
+            waiting = materialize(_not_taken(waiting, _taken_near(archive, waiting)))
         ranges = range_conditions("word", even_cuts(waiting, "word", instalments))
         return sum(_take(archive, landed, waiting.filter(due)) for due in ranges[:stop_after])
 
 
 def _ledger_of(entries: DataFrame) -> DataFrame:
-    return entries.groupBy(F.expr(_WORD).alias("word")).agg(F.bit_or(F.expr(_BIT)).alias("bits"))
+    """The entries as rows of the ledger, each with ``repeats``: whether a ``seq`` in it has landed more than once."""
+    bits = F.bit_or(F.expr(_BIT))
+    repeats = F.count("*") > F.bit_count(bits)
+    return entries.groupBy(F.expr(_WORD).alias("word")).agg(bits.alias("bits"), repeats.alias("repeats"))
 
 
-def _not_taken(archive: Store, ledger: DataFrame) -> DataFrame:
-    if not archive.paths(_LEDGER):
-        return ledger
+def _taken_near(archive: Store, ledger: DataFrame) -> DataFrame:
+    """The bits that are ``taken`` in each saved word within the range of this ledger."""
     nearby = archive.read(_LEDGER).filter(within_range_of(ledger, "word"))
-    taken = nearby.groupBy("word").agg(F.bit_or("bits").alias("taken"))
-    return ledger.join(taken, "word", "left").selectExpr("word", "bits & ~nvl(taken, 0) AS bits").filter("bits != 0")
+    return nearby.groupBy("word").agg(F.bit_or("bits").alias("taken"))
+
+
+def _not_taken(rows: DataFrame, taken: DataFrame) -> DataFrame:
+    """Clear the taken ``bits`` in each row's ``word``, and keep the rows that have some left."""
+    left = rows.join(taken, "word", "left").withColumn("bits", F.expr("bits & ~nvl(taken, 0)"))
+    return left.filter("bits != 0").drop("taken")
 
 
 def _take(archive: Store, landed: DataFrame, waiting: DataFrame) -> int:
     with archive.step():
-        # Another run may have taken some of them since this one began.
-        due = scratch_table(_not_taken(archive, waiting))
-        first, last, count = due.agg(F.min("word"), F.max("word"), F.sum(F.bit_count("bits"))).first()
+        due, entries = waiting, landed
+        if archive.paths(_LEDGER):
+            # Another run may have taken some of them since this one began. Unless entries land late,
+            # next to nothing is taken within their range, so leaving that out needs no shuffle.
+            taken = scratch_table(_taken_near(archive, waiting))
+            placed = landed.withColumns({"word": F.expr(_WORD), "bits": F.expr(_BIT)})
+            due, entries = _not_taken(waiting, taken), _not_taken(placed, taken).drop("word", "bits")
+        facts = F.min("word"), F.max("word"), F.sum(F.bit_count("bits")), F.bool_or("repeats")
+        first, last, count, repeats = due.agg(*facts).first()
         if not count:
             return 0
-        nearby = landed.filter(F.col("seq").between(64 * first, 64 * last + 63))
-        entries = nearby.join(due, F.expr(f"word = {_WORD} AND bits & {_BIT} != 0"), "left_semi")
-        sifted = scratch_table(sift_entries(entries.distinct()))
+        entries = entries.filter(F.col("seq").between(64 * first, 64 * last + 63))
+        sifted = scratch_table(sift_entries(entries.distinct() if repeats else entries))
 
-        rejected, seen = rejected_rows(sifted), single_sightings(sifted.filter(F.isnull("rejected")))
+        rejected, seen = materialize(rejected_rows(sifted)), single_sightings(sifted.filter(F.isnull("rejected")))
         known = materialize(_archived(archive, seen))
         folded = materialize(fold_sightings(seen.unionByName(known)))
         signed = folded.select("sightings").union(known.select(-F.col("sightings"))).union(rejected.select(F.lit(1)))
@@ -74,7 +88,7 @@ def _take(archive: Store, landed: DataFrame, waiting: DataFrame) -> int:
 
         COMPACT_LEASES.upsert(archive, folded)
         quarantine(archive, "raw_leases", rejected)
-        archive.log(_LEDGER, due)
+        archive.log(_LEDGER, due.drop("repeats"))
     return count
 
 

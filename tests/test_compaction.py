@@ -6,12 +6,12 @@ import pytest
 
 from leaselens.jobs import compaction
 from leaselens.jobs.compaction import COMPACT_LEASES, compact_leases
-from leaselens.operators.leases import merge_leases
+from leaselens.operators.leases import merge_leases, sift_entries
 from leaselens.plans.sql import statement
 from leaselens.sources.quarantine import read_quarantine
 from leaselens.sources.tables import read_tables
 from tests import row_model
-from tests.helpers import AS_OF, bag, entry, load_tables, run_sql, table, values
+from tests.helpers import AS_OF, bag, entry, load_tables, physical_plan, run_sql, table, values
 
 DAY = timedelta(days=1)
 
@@ -46,6 +46,27 @@ def test_a_repeat_joins_its_row_and_another_spelling_does_not(spark, store):
     ]
 
 
+def test_new_entries_reach_the_parser_without_a_shuffle(spark, store, monkeypatch):
+    def sift(entries):
+        plans.append(physical_plan(entries))
+        return sift_entries(entries)
+
+    plans, rows = [], [entry(seq, "aa", "0.0.0.1", AS_OF) for seq in range(200)]
+    monkeypatch.setattr(compaction, "sift_entries", sift)
+    assert [compact_leases(store, table(spark, "raw_leases", rows[:end])) for end in (100, 200)] == [100, 100]
+    assert plans and not any("hashpartitioning" in plan for plan in plans)
+    assert values(COMPACT_LEASES.read(store), "sightings") == [200]
+
+
+def test_copies_gaps_and_missing_values_count_once_without_broadcasts(spark, store, scattered):
+    rows = [entry(seq, None, "0.0.0.1" if seq % 10 else None, None) for seq in range(200)]
+    landings = [], rows[::3], rows[:150] + rows[95:105], rows * 2
+    assert [compact_leases(store, table(spark, "raw_leases", landed), 2) for landed in landings] == [0, 67, 100, 33]
+    shown = COMPACT_LEASES.read(store).select("interface", "mac", "seq", "last_seq", "sightings")
+    assert shown.collect() == [(None, "blank", 1, 199, 180)]
+    assert sorted(values(read_quarantine(store, "raw_leases"), "seq")) == list(range(0, 200, 10))
+
+
 def test_sightings_that_do_not_add_up_are_not_saved(spark, store):
     clashing = [entry(1, mac, "0.0.0.1", AS_OF) for mac in ("aa", "bb")]
     with pytest.raises(RuntimeError, match="took 1 entries"):
