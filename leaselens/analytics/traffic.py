@@ -1,11 +1,12 @@
 """Whose traffic it was: each logged connection traced to the device that held its address at the time."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leaselens.distributed.crowds import running_max
+from leaselens.distributed.crowds import crowded_keys, running_max
 from leaselens.distributed.joins import lookup
 from leaselens.distributed.scratch import COMPACT, materialize, scratch_table
 from leaselens.functions.addresses import dotted, is_address, parse_address
@@ -28,10 +29,12 @@ def attribute_traffic(traffic: DataFrame, leases: DataFrame, devices: DataFrame,
     This is an as-of join. Records and claims share one timeline, on which a busy address is cut into even
     blocks, so it is neither handled by one task nor pairs its records with all its claims.
     """
-    # The timeline is read more than once, which would parse both feeds again.
     records = scratch_table(typed_records(traffic), COMPACT)
-    claims = scratch_table(lease_claims(leases).union(device_claims(devices)), COMPACT)
-    return with_holder(with_strongest_claim(records, claims), devices, days).drop("ip_num", "claim")
+    # The claims aren't copied: writing their texts costs more than the second parse that busy addresses need.
+    claims = lease_claims(leases).union(device_claims(devices))
+    numbered = records.selectExpr("ip_num", "record_id AS number").union(claims.select("ip_num", "claim.precedence"))
+    crowded = crowded_keys(numbered, "ip_num", drawn_by="number")
+    return with_holder(with_strongest_claim(records, claims, crowded=crowded), devices, days).drop("ip_num", "claim")
 
 
 def typed_records(traffic: DataFrame) -> DataFrame:
@@ -55,11 +58,14 @@ def _claim(number: str, is_lease: bool) -> Column:
     return F.struct(*rank, folded("mac").alias("mac_key"), "hostname").alias("claim")
 
 
-def with_strongest_claim(records: DataFrame, claims: DataFrame, settled: DataFrame | None = None) -> DataFrame:
-    """Give typed records the strongest ``claim`` on their address up to their time. All input is read more than once.
+def with_strongest_claim(
+    records: DataFrame, claims: DataFrame, settled: DataFrame | None = None, crowded: Sequence | None = None
+) -> DataFrame:
+    """Give typed records the strongest ``claim`` on their address up to their time.
 
     ``settled`` records have a claim already, and may come in several rows, of which the greatest ``_version``
-    counts. They are returned only if a lease outdoes that claim.
+    counts. They are returned only if a lease outdoes that claim. All input is read more than once,
+    unless the ``crowded`` addresses are given and there are none.
     """
     asking, order = records, ["time", "asks", "number"]
     # A claim travels in pieces, so that its time and number aren't shuffled twice.
@@ -74,7 +80,7 @@ def with_strongest_claim(records: DataFrame, claims: DataFrame, settled: DataFra
     pieces = claims.select("ip_num", "claim.*", F.lit(False).alias("asks"))
     claiming = pieces.withColumnsRenamed({"lease_time": "time", "precedence": "number"})
     timeline = asking.unionByName(claiming, allowMissingColumns=True)
-    answered = running_max(timeline, "ip_num", order, **carried).filter("asks")
+    answered = running_max(timeline, "ip_num", order, crowded, **carried).filter("asks")
     if settled is not None:
         is_outdone = "NOT asked <=> struct(time, number) AND NOT greatest(lease, before) <=> before"
         strongest = F.when(F.isnull("age"), F.col("claim")).otherwise(F.col("lease"))

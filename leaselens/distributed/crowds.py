@@ -18,15 +18,22 @@ _LEAST_CROWD = 10_000
 _SAMPLED_SHARE = 0.01
 
 
-def crowded_keys(rows: DataFrame, key: str) -> list:
-    """The keys, null included, that by a sample overfill a shuffle partition. They are fewer than the partitions."""
-    return crowds_and_size(rows, key)[0]
+def crowded_keys(rows: DataFrame, key: str, drawn_by: str | None = None) -> list:
+    """The keys, null included, that by a sample overfill a shuffle partition. They are fewer than the partitions.
 
+    A sample that is ``drawn_by`` a column of ids is a plain filter, so only its own rows have their key computed.
+    """
+    return crowds_and_size(rows, key, drawn_by)[0]
 
-def crowds_and_size(rows: DataFrame, key: str) -> tuple[list, float]:
+
+def crowds_and_size(rows: DataFrame, key: str, drawn_by: str | None = None) -> tuple[list, float]:
     """The ``crowded_keys``, and about how many rows there are by the same sample. A few rows may count as none."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sizes = rows.select(key).sample(_SAMPLED_SHARE, seed=0).rollup(key).agg(F.count("*").alias("size"), F.grouping(key))
+    if drawn_by:
+        sample = rows.filter(F.pmod(F.xxhash64(drawn_by), F.lit(round(1 / _SAMPLED_SHARE))) == 0)
+    else:
+        sample = rows.select(key).sample(_SAMPLED_SHARE, seed=0)
+    sizes = sample.rollup(key).agg(F.count("*").alias("size"), F.grouping(key))
     largest = sizes.orderBy(F.desc("size")).take(partitions + 1)
     sampled = largest[0]["size"] if largest else 0
     most = max(_LEAST_CROWD * _SAMPLED_SHARE, sampled / partitions)
@@ -39,13 +46,18 @@ def is_crowded(key: str, crowded: Sequence) -> Column:
     return listed | F.isnull(key) if None in crowded else listed
 
 
-def running_max(rows: DataFrame, key: str, order: Sequence[str], **values: Column) -> DataFrame:
-    """Like ``with_earlier_max``, whose second shuffle and checkpoint are left to the crowded keys."""
+def running_max(
+    rows: DataFrame, key: str, order: Sequence[str], crowded: Sequence | None = None, **values: Column
+) -> DataFrame:
+    """Like ``with_earlier_max``, whose second shuffle and checkpoint are left to the ``crowded`` keys.
+
+    Unless they are given, they are found by a sample. With an empty list, the rows are read only once.
+    """
     earlier = Window.partitionBy(key).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     return _apart(
         rows,
         key,
-        crowded_keys(rows, key),
+        crowded_keys(rows, key) if crowded is None else crowded,
         lambda whole: whole.withColumns({name: F.max(value).over(earlier) for name, value in values.items()}),
         # A range shuffle reads its input twice, which would pick the crowds out of all rows twice.
         lambda crowds: with_earlier_max(scratch_table(crowds, COMPACT), key, order, **values),

@@ -5,9 +5,10 @@ from datetime import timedelta
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from leaselens.analytics.traffic import lease_claims, typed_records, with_strongest_claim
+from leaselens.analytics.traffic import attribute_traffic, lease_claims, typed_records, with_strongest_claim
 from leaselens.distributed.crowds import best_within, crowded_keys, running_max
 from leaselens.distributed.ordering import best_per_key
+from leaselens.operators.leases import accepted_leases
 from leaselens.sources.quarantine import read_quarantine
 from leaselens.streaming.traffic import LIVE_TRAFFIC, attribute_batch, read_live_traffic
 from tests.helpers import AS_OF, address, bag, entry, leases, physical_plan, table, tally, values
@@ -29,6 +30,38 @@ def test_ordinary_addresses_take_one_shuffle_and_no_copy(spark):
     assert values(answered, "claim.mac_key") == ["m3"]
 
 
+def test_leases_are_not_copied_and_repeats_and_missing_values_stay(spark):
+    record = {"record_id": 1, "seen_at": AS_OF, "src_ip": "10.0.0.1"}
+    records = table(spark, "traffic", [record, record, record | {"record_id": 2, "src_ip": None}])
+    sightings = [(None, "10.0.0.1", None)] * 2 + [("aa", None, AS_OF)]
+    attributed = attribute_traffic(records, leases(spark, sightings), table(spark, "devices"))
+    assert physical_plan(attributed).count("FileScan") == 1
+    found = attributed.select("record_id", "status", "name")
+    assert sorted(found.collect()) == [(1, "held", "blank"), (1, "held", "blank"), (2, "bad_ip", None)]
+
+
+def test_an_address_that_is_busy_with_leases_is_cut_into_blocks(spark):
+    landed = [entry(seq, f"m{seq}", "10.0.0.1", AS_OF - seq * timedelta(seconds=1)) for seq in range(20_000)]
+    records = [{"record_id": hours, "seen_at": AS_OF - hours * HOUR, "src_ip": "10.0.0.1"} for hours in (0, 5, 6)]
+    feeds = table(spark, "traffic", records), accepted_leases(table(spark, "raw_leases", landed))
+    attributed = attribute_traffic(*feeds, table(spark, "devices"))
+    plan = physical_plan(attributed)
+    assert "_block" in plan and plan.count("FileScan") == 1
+    assert values(attributed.orderBy("record_id"), "mac_key") == ["m0", "m18000", None]
+
+
+def test_a_sample_drawn_by_id_computes_only_its_own_keys(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def key(number):
+        computed.add(1)
+        return None if number % 2 else number
+
+    assert crowded_keys(spark.range(60_000).withColumn("key", key("id")), "key", drawn_by="id") == [None]
+    assert computed.value < 1_000
+
+
 def test_only_a_stronger_lease_corrects_a_record_where_it_last_landed(store):
     def after(**batch):
         take(store, **batch)
